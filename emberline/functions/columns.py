@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.profiles import Satellite
@@ -19,6 +19,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly ``value`` that later filters refer to.
+
+    Spark would copy the expression into each of those filters. It does not look through a
+    generator, so a one-element ``explode`` has it computed once; other filters still reach the scan.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and without conditions."""
     return reduce(operator.and_, conditions, F.lit(True))

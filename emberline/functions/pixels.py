@@ -19,14 +19,10 @@ def eastward(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(span < 0, span + 360).otherwise(span)
 
 
-def grid_column(degrees_east: Column) -> Column:
-    """The pixel column that lies ``degrees_east`` of the scene's west edge."""
-    return F.floor(F.try_divide(degrees_east, eastward("west", "east")) * F.col("grid_size"))
-
-
 def pixel_x(longitude: ColumnOrName = "longitude") -> Column:
     """The pixel column under a longitude, which may be off the grid."""
-    return grid_column(eastward("west", longitude))
+    share = F.try_divide(eastward("west", longitude), eastward("west", "east"))
+    return F.floor(share * F.col("grid_size"))
 
 
 def pixel_y(latitude: ColumnOrName = "latitude") -> Column:

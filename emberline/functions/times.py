@@ -61,7 +61,8 @@ def epoch_millis_to_iso(millis: ColumnOrName) -> Column:
     seconds = F.timestamp_add("SECOND", F.floor(millis / 1000), epoch).cast("string")
     micros = F.pmod(millis, F.lit(1000)) * 1000
     fraction = F.when(micros > 0, F.lpad(micros.cast("string"), 6, "0"))
-    return F.when(millis.isNotNull(), F.concat_ws(".", F.translate(seconds, " ", "T"), fraction))
+    text = F.concat_ws(".", F.replace(seconds, F.lit(" "), F.lit("T")), fraction)
+    return F.when(millis.isNotNull(), text)
 
 
 def utc_day(millis: ColumnOrName) -> Column:

@@ -92,20 +92,17 @@ def block_statistics(blocks: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def stack_medians(blocks: pa.RecordBatch, sizes: np.ndarray, keep: Sequence[str]) -> pa.RecordBatch:
-    """Reduce each group of blocks to its ``keep`` columns, its number of distinct ``scenes`` and
+    """Reduce each group of blocks to its ``keep`` columns, its number of ``scenes`` and
     each pixel's median over them."""
     samples = list_matrix(blocks["samples"], BLOCK_SIDE**2)
-    layers = np.column_stack((np.repeat(np.arange(len(sizes)), sizes), column(blocks, "scene_id")))
-    layers, rows = np.unique(layers, axis=0, return_index=True)
-    depths = np.bincount(layers[:, 0])
-    starts, medians = starts_of(depths), np.empty((len(sizes), BLOCK_SIDE**2))
-    for depth in np.unique(depths):
-        alike = np.flatnonzero(depths == depth)
-        ranked = np.sort(samples[rows[starts[alike, None] + np.arange(depth)]], axis=1)
+    starts, medians = starts_of(sizes), np.empty((len(sizes), BLOCK_SIDE**2))
+    for depth in np.unique(sizes):
+        alike = np.flatnonzero(sizes == depth)
+        ranked = np.sort(samples[starts[alike, None] + np.arange(depth)], axis=1)
         known = np.isfinite(ranked).sum(axis=1, keepdims=True)
         middle = np.concatenate(((known - 1) // 2, known // 2), axis=1)
         medians[alike] = np.take_along_axis(ranked, middle, axis=1).mean(axis=1)
     offsets = np.arange(len(sizes) + 1) * BLOCK_SIDE**2
     lists = pa.ListArray.from_arrays(offsets, pa.array(medians.ravel(), from_pandas=True))
-    result = blocks.select(keep).take(starts_of(sizes))
-    return result.append_column("scenes", pa.array(depths)).append_column("medians", lists)
+    result = blocks.select(keep).take(starts)
+    return result.append_column("scenes", pa.array(sizes)).append_column("medians", lists)

@@ -7,15 +7,16 @@ import numpy as np
 from emberline.kernels.arrays import expand_ranges, starts_of
 
 # Pairs of boxes examined in one step of a search. This bounds the search's memory.
-PAIRS_PER_STEP = 50_000
+PAIRS_PER_STEP = 16_384
 
 
 class BoxTree:
     """A k-d tree for each of consecutive groups of items, where an item is a point or a box.
 
     Node ``i`` is the root of group ``i``. A node has corners ``low`` and ``high``, its widest
-    scaled side ``width``, one ``item`` from inside it and the sum of its items' ``weights``. Its
+    scaled side ``width``, one ``item`` from inside it and the sums of its items' ``weights``. Its
     children are ``left`` and ``left + 1``; a leaf, whose items all coincide, has ``left`` -1.
+    Corners and weights have a row for each axis or weight, and a column for each item or node.
     """
 
     def __init__(
@@ -26,40 +27,47 @@ class BoxTree:
         scale: np.ndarray | float = 1.0,
         weights: np.ndarray | None = None,
     ) -> None:
-        weights = np.ones(len(low), int) if weights is None else weights
-        items, levels, nodes = np.arange(len(low)), [], 0
+        items, levels, nodes = np.arange(sizes.sum()), [], 0
+        weights = np.empty((0, len(items))) if weights is None else weights
         while len(sizes):
             starts = starts_of(sizes)
-            box_low = np.minimum.reduceat(low[items], starts)
-            box_high = np.maximum.reduceat(high[items], starts)
+            box_low = np.minimum.reduceat(low.take(items, axis=1), starts, axis=1)
+            box_high = np.maximum.reduceat(high.take(items, axis=1), starts, axis=1)
+            weight = np.add.reduceat(weights.take(items, axis=1), starts, axis=1)
             sides = (box_high - box_low) * scale
-            width = sides.max(axis=1)
-            splits = (sizes > 1) & (width > 0)
+            width = sides.max(axis=0)
+            split = np.flatnonzero((sizes > 1) & (width > 0))
             nodes += len(sizes)
-            left = np.where(splits, nodes + 2 * (np.cumsum(splits) - 1), -1)
-            weight = np.add.reduceat(weights[items], starts)
-            levels.append((box_low, box_high, width, left, items[starts], weight))
+            left = np.full(len(sizes), -1)
+            left[split] = nodes + 2 * np.arange(len(split))
+            levels.append((box_low, box_high, weight, width, left, items[starts]))
 
-            sizes = sizes[splits]
-            owner, position = expand_ranges(starts[splits], sizes)
+            # One sort orders the items of all nodes, each node's along its own widest axis.
+            sizes, axis = sizes[split], sides[:, split].argmax(axis=0)
+            start, length = box_low[axis, split], (box_high - box_low)[axis, split]
+            owner, position = expand_ranges(starts[split], sizes)
             items = items[position]
-            along_widest = low[items, sides[splits].argmax(axis=1)[owner]]
-            items = items[np.lexsort((along_widest, owner))]
+            along = (low[axis[owner], items] - start[owner]) / length[owner]
+            items = items[np.argsort(2 * owner + along)]
             sizes = np.column_stack((sizes // 2, sizes - sizes // 2)).ravel()
-        columns = (np.concatenate(values) for values in zip(*levels))
-        self.low, self.high, self.width, self.left, self.item, self.weights = columns
+        fields = (np.concatenate(values, axis=-1) for values in zip(*levels))
+        self.low, self.high, self.weights, self.width, self.left, self.item = fields
+
+    def corners(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The low and high corners of some nodes."""
+        return self.low.take(nodes, axis=1), self.high.take(nodes, axis=1)
 
 
 def least_square_distance(ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
     """Squared gap between boxes a and b, from ``b.low - a.high`` and ``b.high - a.low``."""
     gap = np.maximum(np.maximum(ahead, -behind), 0)
-    return np.einsum("ij,ij->i", gap, gap)
+    return np.einsum("ij,ij->j", gap, gap)
 
 
 def greatest_square_distance(ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
     """Squared distance between the far corners of the same two boxes."""
     span = np.maximum(behind, -ahead)
-    return np.einsum("ij,ij->i", span, span)
+    return np.einsum("ij,ij->j", span, span)
 
 
 def in_steps(*columns: np.ndarray) -> list[tuple[np.ndarray, ...]]:

@@ -39,8 +39,8 @@ def label_tiles(points: pa.RecordBatch, sizes: np.ndarray, period_gap: int) -> p
 
     slack = column(points, "_slack")[order, None]
     root, doubtful = _link_cells(
-        centre[order] - slack,
-        centre[order] + slack,
+        np.ascontiguousarray((centre[order] - slack).T),
+        np.ascontiguousarray((centre[order] + slack).T),
         cell_sizes,
         *_neighbouring_cells(codes, strides, period_gap),
     )
@@ -101,12 +101,15 @@ def _link_cells(
     pending = in_steps(a, b)
     while pending:
         a, b = pending.pop()
-        gap = least_square_distance(tree.low[b] - tree.high[a], tree.high[b] - tree.low[a])
-        possible = (gap <= LINK_CELLS**2) & (root[cell[a]] != root[cell[b]])
+        apart = root[cell[a]] != root[cell[b]]
+        a, b = a[apart], b[apart]
+        (a_low, a_high), (b_low, b_high) = tree.corners(a), tree.corners(b)
+        possible = least_square_distance(b_low - a_high, b_high - a_low) <= LINK_CELLS**2
         a, b = a[possible], b[possible]
 
         p, q = tree.item[a], tree.item[b]
-        linked = greatest_square_distance(low[q] - high[p], high[q] - low[p]) <= LINK_CELLS**2
+        span = greatest_square_distance(low[:, q] - high[:, p], high[:, q] - low[:, p])
+        linked = span <= LINK_CELLS**2
         root = merge_components(root, cell[a[linked]], cell[b[linked]])
         a, b = a[~linked], b[~linked]
 

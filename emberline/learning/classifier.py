@@ -62,7 +62,10 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Classifier:
         """The newest model in ``model_dir``."""
-        return cls(**SnapshotTable(spark, model_dir).read().first().asDict())
+        saved = SnapshotTable(spark, model_dir, cls._SCHEMA).read().first()
+        if saved is None:
+            raise FileNotFoundError(f"No model has been saved in {model_dir}")
+        return cls(**saved.asDict())
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,11 @@ from emberline.functions.pixels import block_of, pixel_x, pixel_y
 from emberline.functions.times import utc_day
 from emberline.kernels.blocks import BLOCK_STATISTICS, block_statistics
 from emberline.learning.classifier import HELD_OUT_FROM, Classifier, Training, train_and_score
+from emberline.operators.blocks import BLOCK, pick_bands, stack_blocks
 from emberline.operators.detections import usable_detections
 from emberline.operators.grouping import extended_schema
 from emberline.operators.matching import hours_to_ms
-from emberline.operators.rasters import BLOCK, BURN_BANDS, stack_bands
+from emberline.operators.rasters import BURN_BANDS
 from emberline.operators.scene_join import SAME_VIEW, join_scene_candidates
 from emberline.operators.scenes import flatten_scenes
 from emberline.profiles import SENTINEL_2
@@ -34,7 +35,7 @@ def block_features(blocks: DataFrame) -> DataFrame:
 
     statistics = ", ".join(f"{name} double" for name in BLOCK_STATISTICS)
     schema = extended_schema(blocks.select(*BLOCK), statistics)
-    return stack_bands(blocks, _BANDS).mapInArrow(describe, schema)
+    return pick_bands(stack_blocks(blocks, _BANDS.values()), _BANDS).mapInArrow(describe, schema)
 
 
 def blocks_with_fire(detections: DataFrame, flat: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def _label_with_spots(
     grain = _FIRST_GRAIN
     copies = tiles.label(sparse.unionByName(_spots(dense, grain), allowMissingColumns=True))
     spot_labels = copies.where("_home AND _spot_x IS NOT NULL").select(*_SPOT, "_scope", "_label")
-    dense = _with_spot(dense, grain).join(lookup_table(spot_labels), _SPOT)
+    dense = _with_spot(dense, grain).join(lookup_table(spot_labels), _SPOT).drop("_slack")
     labelled = copies.where("_home AND _spot_x IS NULL").select(dense.columns).union(dense)
 
     links = _seams(copies)

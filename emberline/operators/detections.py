@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import lookup_profile
+from emberline.functions.columns import lookup_profile, with_column_once
 from emberline.functions.geo import is_located
 from emberline.functions.numbers import nan_to_null
 from emberline.functions.times import acquisition_day, day_millis, minute_of_day
@@ -50,19 +50,20 @@ def filter_bbox(detections: DataFrame, sector: Sector = DEFAULT_SECTOR) -> DataF
 
 def with_detection_time(detections: DataFrame) -> DataFrame:
     """Add each detection's ``day`` and ``time_ms``; either is null where it is not valid."""
-    return detections.withColumn("day", acquisition_day()).withColumn(
-        "time_ms", day_millis("day", minute_of_day())
-    )
+    dated = with_column_once(detections, "day", acquisition_day())
+    return dated.withColumn("time_ms", day_millis("day", minute_of_day()))
 
 
 def usable_detections(detections: DataFrame, *columns: str) -> DataFrame:
     """The detections with a valid place and time: ``detection_id``, coordinates, ``day``,
     ``time_ms`` and the further ``columns``."""
-    return (
-        with_detection_time(detections.where(is_located()))
-        .where("time_ms IS NOT NULL")
-        .select("detection_id", "latitude", "longitude", "day", "time_ms", *columns)
-    )
+    return keep_usable(with_detection_time(detections), "detection_id", *columns)
+
+
+def keep_usable(timed: DataFrame, *columns: str) -> DataFrame:
+    """The coordinates, ``day``, ``time_ms`` and ``columns`` of the rows that have valid ones."""
+    usable = timed.where(is_located() & F.isnotnull("time_ms"))
+    return usable.select(*columns, "latitude", "longitude", "day", "time_ms")
 
 
 def judge_detections(detections: DataFrame) -> DataFrame:
@@ -82,16 +83,16 @@ def judge_detections(detections: DataFrame) -> DataFrame:
 
 
 def in_mission(satellites: Sequence[Satellite]) -> Column:
-    """True for detections dated on or after their satellite's first day; null for undated ones."""
-    return acquisition_day() >= lookup_profile(satellites, lambda each: F.lit(each.mission_start))
+    """True for rows whose ``day`` is not before their satellite's first; null for undated ones."""
+    return F.col("day") >= lookup_profile(satellites, lambda each: F.lit(each.mission_start))
 
 
 def filter_mission_start(
     detections: DataFrame, satellite: str, satellites: Sequence[Satellite] = SATELLITES
 ) -> DataFrame:
     """Drop detections that are undated or older than the mission; none for an unknown one."""
-    named = [each for each in satellites if each.name == satellite]
-    return detections.where(in_mission(named)) if named else detections
+    start = next((each.mission_start for each in satellites if each.name == satellite), None)
+    return detections if start is None else detections.where(acquisition_day() >= F.lit(start))
 
 
 def newest_first() -> list[Column]:

@@ -128,7 +128,7 @@ def fire_imagery_coverage(
 ) -> DataFrame:
     """Per country and year, how many daily fires there were and how many a run gets an image of."""
     satellites = [settings.profile()]
-    points = usable_detections(detections.where(in_mission(satellites)), "country")
+    points = usable_detections(detections, "country").where(in_mission(satellites))
     rows = cluster_detections(points, max_km)
     matches = match_scenes(rows, scenes, satellites, settings)
     return (

@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from emberline.functions.times import utc_day
 from emberline.kernels.blocks import burned_patches, stack_medians
 from emberline.kernels.chips import BLOCK_SIDE
+from emberline.operators.blocks import (
+    BLOCK,
+    pick_bands,
+    positions_in,
+    scenes_of,
+    stack_blocks,
+    stack_scenes,
+)
 from emberline.operators.components import connected_components, replace_by_root
 from emberline.operators.grouping import extended_schema, map_groups
-from emberline.operators.rasters import BLOCK, BURN_BANDS, stack_bands, with_satellite
+from emberline.operators.rasters import BURN_BANDS
 from emberline.operators.scenes import filter_cloud, flatten_scenes
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.session import lookup_table, materialize, materialize_counted
@@ -23,6 +31,7 @@ from emberline.settings import CLOUD_LIMIT
 # Most blocks of one place and year whose medians a task takes in memory: about 10 MB of samples.
 TASK_STACK = 10_000
 
+_PLACE = ["tile_code", "year", "block_x", "block_y"]
 _STACK = ["tile_code", "year", "band", "block_x", "block_y"]
 
 _PATCHES = """scene_id bigint, block_x int, block_y int, first_y int, first_x int, pixels bigint,
@@ -36,14 +45,13 @@ def burn_scars(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
     each block and then joined where they touch, so no task ever holds a scene or a scar.
     """
     infrared = {name: BURN_BANDS[name] for name in ("nir", "swir")}
-    stacked = stack_bands(with_satellite(blocks, scenes, [SENTINEL_2]), infrared)
+    stacked = stack_scenes(blocks, scenes_of(scenes, [SENTINEL_2]), infrared.values())
 
     def find_patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(burned_patches, batches)
 
-    patches = materialize(stacked.mapInArrow(find_patches, _PATCHES)).withColumn(
-        "scar", F.expr("shiftleft(bigint(first_y), 32) + first_x")
-    )
+    patches = materialize(pick_bands(stacked, infrared).mapInArrow(find_patches, _PATCHES))
+    patches = patches.withColumn("scar", F.expr("shiftleft(bigint(first_y), 32) + first_x"))
     seam = "(seam_x, seam_y, upright, {bits})"
     leaving = patches.selectExpr(
         "scene_id AS scope",
@@ -90,15 +98,17 @@ def yearly_median_composite(
     """
     clear = filter_cloud(flatten_scenes(scenes, [satellite]), cloud_limit)
     dated = clear.select("scene_id", "tile_code", F.year(utc_day("time_start_ms")).alias("year"))
-    layers = blocks.where(F.col("band").isin(*satellite.rgb_bands)).join(dated.dropna(), "scene_id")
-    deep, deep_stacks = materialize_counted(
-        layers.groupBy(*_STACK).count().where(F.col("count") > task_stack)
+    positions = materialize(positions_in(blocks, dated.dropna()))
+    stacked = stack_blocks(blocks, satellite.rgb_bands).join(positions.hint("merge"), BLOCK)
+    layers = stacked.select(*_PLACE, F.inline("layers"))
+    deep, deep_places = materialize_counted(
+        positions.groupBy(*_PLACE).count().where(F.col("count") > task_stack)
     )
-    if not deep_stacks:
+    if not deep_places:
         return _medians_by_stack(layers)
     deep = lookup_table(deep)
-    shallow = _medians_by_stack(layers.join(deep, _STACK, "left_anti"))
-    return shallow.unionByName(_medians_by_pixel(layers.join(deep, _STACK, "left_semi")))
+    shallow = _medians_by_stack(layers.join(deep, _PLACE, "left_anti"))
+    return shallow.unionByName(_medians_by_pixel(layers.join(deep, _PLACE, "left_semi")))
 
 
 def _medians_by_stack(layers: DataFrame) -> DataFrame:
@@ -109,8 +119,7 @@ def _medians_by_stack(layers: DataFrame) -> DataFrame:
 def _medians_by_pixel(layers: DataFrame) -> DataFrame:
     """Spark's median keeps a count per distinct value, which a sensor's bit depth bounds."""
     return (
-        layers.dropDuplicates([*BLOCK, "band"])
-        .withColumn("pixel", F.expr(f"explode(sequence(0, {BLOCK_SIDE**2 - 1}))"))
+        layers.withColumn("pixel", F.expr(f"explode(sequence(0, {BLOCK_SIDE**2 - 1}))"))
         .groupBy(*_STACK, "pixel")
         .agg(F.expr("count(*) AS scenes"), F.expr("median(get(samples, pixel)) AS median"))
         .groupBy(*_STACK, "scenes")

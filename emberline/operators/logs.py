@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.geo import is_located
+from emberline.functions.columns import with_column_once
 from emberline.functions.names import is_thumbnail, split_source, thumbnail_index, thumbnail_rank
 from emberline.functions.times import iso_to_epoch_millis, utc_day
+from emberline.operators.detections import keep_usable
 
 # What links a log row to its image. Names recur between runs.
 IMAGE = ["run_id", "thumbnail_file"]
@@ -17,14 +18,14 @@ IMAGE = ["run_id", "thumbnail_file"]
 
 def with_log_time(rows: DataFrame, text: str = "firms_date") -> DataFrame:
     """Add the ``time_ms`` and ``day`` written in column ``text``; null where it is not valid."""
-    return rows.withColumn("time_ms", iso_to_epoch_millis(text)).withColumn("day", utc_day("time_ms"))
+    timed = with_column_once(rows, "time_ms", iso_to_epoch_millis(text))
+    return timed.withColumn("day", utc_day("time_ms"))
 
 
 def usable_rows(rows: DataFrame, *columns: str, time: str = "firms_date") -> DataFrame:
     """The log or dataset rows with a valid place and time: ``columns``, coordinates, ``day`` and
     ``time_ms``."""
-    timed = with_log_time(rows.where(is_located()), time).where("time_ms IS NOT NULL")
-    return timed.select(*columns, "latitude", "longitude", "day", "time_ms")
+    return keep_usable(with_log_time(rows, time), *columns)
 
 
 def thumbnails_among(files: DataFrame) -> DataFrame:

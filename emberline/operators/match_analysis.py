@@ -8,7 +8,6 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import lookup_profile
 from emberline.functions.geo import is_located
 from emberline.functions.rings import footprint_edges, ring_holds
 from emberline.functions.times import HOUR_MS
@@ -72,7 +71,7 @@ def match_funnel(
     then moved to their outcome. The many without one thus never leave the join.
     """
     group = ["satellite", "firms_sensor", "outcome"]
-    early = F.col("day") < lookup_profile(satellites, lambda each: F.lit(each.mission_start))
+    early = ~in_mission(satellites)
     fit = F.coalesce(is_located() & F.isnotnull("time_ms"), F.lit(False))
     screened = for_each_satellite(with_detection_time(detections), satellites).withColumn(
         "outcome",
@@ -116,7 +115,7 @@ def match_parameter_sweep(
     strictest = F.coalesce(*(F.when(is_clear(limit), limit) for limit in sorted(cloud_limits)))
     flat = filter_cloud(flatten_scenes(scenes, [satellite]), max(cloud_limits))
     views = distinct_views(flat.withColumn("clear_under", strictest), "has_bands", per=["clear_under"])
-    points = usable_detections(detections.where(in_mission([satellite])))
+    points = usable_detections(detections).where(in_mission([satellite]))
     pairs = join_scene_candidates(points, views, [satellite], hours_to_ms(max(hours)))
     choices = ", ".join(
         f"""struct({window} AS max_hours, {limit} AS cloud_limit,

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import lookup, lookup_profile
 from emberline.functions.geo import buffer_bounds, is_located
-from emberline.functions.pixels import block_of, display_level, eastward, on_grid, pixel_x, pixel_y
+from emberline.functions.pixels import block_of, display_level, on_grid, pixel_x, pixel_y
 from emberline.kernels.chips import BLOCK_SIDE, CHANNELS, ThumbnailRenderer, crop_windows
+from emberline.operators.blocks import BLOCK, fetch_blocks, pick_bands, scenes_of, stack_scenes
 from emberline.operators.grouping import extended_schema, map_groups
 from emberline.profiles import DEFAULT_BUFFER_M, SENTINEL_2, Satellite
-from emberline.session import lookup_table
+from emberline.session import prefilter
 
-BLOCK = ["scene_id", "block_x", "block_y"]
 CHANNEL_SUMS = [f"{channel}_sum" for channel in CHANNELS]
 
 # The sentinel-2 bands for red, near-infrared and short-wave infrared light.
@@ -38,19 +38,6 @@ def chip_bounds(features: DataFrame, satellites: Sequence[Satellite]) -> DataFra
     )
 
 
-def stack_bands(
-    blocks: DataFrame, bands: Mapping[str, str | Column], per: Sequence[str] = ()
-) -> DataFrame:
-    """One row per block position that has all ``bands``, with each one's samples as a column."""
-    band, samples = F.col("band"), F.col("samples")
-    picks = (
-        F.first(F.when(band == wanted, samples), ignorenulls=True).alias(name)
-        for name, wanted in bands.items()
-    )
-    stacked = blocks.where(band.isin(*bands.values())).groupBy(*BLOCK, *per).agg(*picks)
-    return stacked.dropna(subset=list(bands))
-
-
 def rgb_bands(satellites: Sequence[Satellite]) -> dict[str, Column]:
     """The band that each row's satellite shows in each colour channel."""
     bands = lookup_profile(satellites, lambda each: F.lit(list(each.rgb_bands)))
@@ -67,78 +54,73 @@ def display_settings(satellites: Sequence[Satellite]) -> dict[str, Column]:
     }
 
 
-def with_satellite(
-    blocks: DataFrame, scenes: DataFrame, satellites: Sequence[Satellite]
-) -> DataFrame:
-    """The blocks of the scenes of ``satellites``, each with its ``satellite``."""
-    known = scenes.where(F.col("satellite").isin([each.name for each in satellites]))
-    return blocks.join(known.select("scene_id", "satellite"), "scene_id")
+def _display_bands(satellites: Sequence[Satellite]) -> set[str]:
+    return {band for each in satellites for band in each.rgb_bands}
 
 
 def stretch_rgb(blocks: DataFrame, scenes: DataFrame, satellites: Sequence[Satellite]) -> DataFrame:
     """Every block position that has its satellite's three display bands, as colour levels."""
-    shown = blocks.where(F.col("band").isin([b for each in satellites for b in each.rgb_bands]))
-    stacked = stack_bands(
-        with_satellite(shown, scenes, satellites), rgb_bands(satellites), per=["satellite"]
-    )
+    stacked = stack_scenes(blocks, scenes_of(scenes, satellites), _display_bands(satellites))
     settings = display_settings(satellites)
     levels = (
         F.transform(channel, lambda v: display_level(v, *map(F.col, settings))).alias(channel)
         for channel in CHANNELS
     )
-    return stacked.withColumns(settings).select(*BLOCK, *levels)
+    return pick_bands(stacked, rgb_bands(satellites)).withColumns(settings).select(*BLOCK, *levels)
 
 
 def with_chip_window(matches: DataFrame, buffer_m: Column) -> DataFrame:
-    """Add the ``chip`` and the pixels it spans, ``x_min`` to ``y_max``, cut to the scene's grid."""
-    first_x, last_x = pixel_x("chip.west"), pixel_x("chip.east")
-    first_y, last_y = pixel_y("chip.north"), pixel_y("chip.south")
-    centre, last = eastward("west", "longitude"), F.col("grid_size") - 1
-    past_west = eastward("west", "chip.west") > centre
-    past_east = (last_x > last) | (eastward("west", "chip.east") < centre)
-    window = {
-        "x_min": F.when(past_west, 0).otherwise(first_x),
-        "y_min": F.when(first_y < 0, 0).otherwise(first_y),
-        "x_max": F.when(past_east, last).otherwise(last_x),
-        "y_max": F.when(last_y > last, last).otherwise(last_y),
+    """Add the ``chip``, the pixels under its edges, and those cut to the grid: ``x_min`` to ``y_max``."""
+    edges = {
+        "centre_x": pixel_x(),
+        "west_x": pixel_x("chip.west"),
+        "east_x": pixel_x("chip.east"),
+        "north_y": pixel_y("chip.north"),
+        "south_y": pixel_y("chip.south"),
     }
-    chips = matches.withColumn("chip", buffer_bounds(buffer_m))
-    return chips.withColumns({name: edge.try_cast("int") for name, edge in window.items()})
-
+    # Columns count eastward all the way around, so one just west of the scene is very large.
+    return (
+        matches.withColumn("chip", buffer_bounds(buffer_m))
+        .withColumns(edges)
+        .selectExpr(
+            "*",
+            "int(if(west_x > centre_x, 0, west_x)) AS x_min",
+            "int(if(north_y < 0, 0, north_y)) AS y_min",
+            "int(if(east_x >= grid_size OR east_x < centre_x, grid_size - 1, east_x)) AS x_max",
+            "int(if(south_y >= grid_size, grid_size - 1, south_y)) AS y_max",
+        )
+    )
 
-def _blocks_between(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(block_of(first), block_of(last))).otherwise(F.array())
 
+def _blocks_of_windows(windows: DataFrame, wrap: bool = False) -> DataFrame:
+    """One row for each block under a window; with ``wrap``, also for those in which its chip
+    continues at the other side of a scene that circles the globe."""
 
-def _blocks_of_windows(windows: DataFrame, more_columns: Column | None = None) -> DataFrame:
-    columns = _blocks_between(F.col("x_min"), F.col("x_max"))
-    if more_columns is not None:
-        columns = F.array_union(columns, more_columns)
-    rows = _blocks_between(F.col("y_min"), F.col("y_max"))
-    return windows.withColumn("block_x", F.explode(columns)).withColumn("block_y", F.explode(rows))
+    def between(first: str, last: str) -> str:
+        blocks = f"sequence(int({first} div {BLOCK_SIDE}), int(({last}) div {BLOCK_SIDE}))"
+        return f"if({first} <= {last}, {blocks}, array())"
 
+    columns = between("x_min", "x_max")
+    if wrap:
+        sides = between("west_x", "grid_size - 1"), between("0", "least(east_x, grid_size - 1)")
+        columns = f"if(west_x > east_x, array_union({', '.join(sides)}), {columns})"
+    return windows.selectExpr("*", f"explode({columns}) AS block_x").selectExpr(
+        "*", f"explode({between('y_min', 'y_max')}) AS block_y"
+    )
 
-def _fetch(wanted: DataFrame, blocks: DataFrame, bands: Mapping[str, str | Column]) -> DataFrame:
-    """Add the samples of ``bands`` to the rows that want a block which has them all.
 
-    Blocks that nobody wants are dropped before any pixels are regrouped. The stacks are grouped on
-    more than the join key, so the join shuffles both sides and a much-wanted block can be split.
-    """
-    needed = lookup_table(wanted.select(*BLOCK, "satellite").distinct())
-    stacked = stack_bands(blocks.join(needed, BLOCK), bands, per=["satellite"])
-    return wanted.join(stacked.drop("satellite").hint("merge"), BLOCK)
+def _with_stored_scene(matches: DataFrame, blocks: DataFrame) -> DataFrame:
+    return prefilter(matches, blocks.select("scene_id"))
 
 
 def crop_chips(
     matches: DataFrame, blocks: DataFrame, keys: Sequence[str], buffer_m: int = DEFAULT_BUFFER_M
 ) -> DataFrame:
     """For each match and stored band, the raw ``samples`` of the chip's window, row by row."""
-    windows = with_chip_window(matches, F.lit(buffer_m))
+    windows = with_chip_window(_with_stored_scene(matches, blocks), F.lit(buffer_m))
     frame = ["x_min", "y_min", "x_max - x_min + 1 AS width", "y_max - y_min + 1 AS height"]
     wanted = _blocks_of_windows(windows).selectExpr(*keys, *BLOCK, *frame)
-    needed = lookup_table(wanted.select(*BLOCK).distinct())
-    stored = blocks.join(needed, BLOCK, "left_semi").dropDuplicates([*BLOCK, "band"])
-    pieces = wanted.join(stored.hint("merge"), BLOCK)
+    pieces = fetch_blocks(wanted, blocks).select(*wanted.columns, F.inline("layers"))
     keep = [*keys, "band", "scene_id", "x_min", "y_min", "width", "height"]
     schema = extended_schema(pieces.select(*keep), "samples array<int>")
     return map_groups(pieces, [*keys, "band"], partial(crop_windows, keep=keep), schema)
@@ -160,15 +142,15 @@ def render_thumbnails(
     qualified ``folder``, computing the result writes each image there under the match's
     ``file_name`` instead of returning it. A task holds only the blocks under one batch of chips.
     """
-    windows = with_chip_window(matches, lookup_profile(satellites, lambda each: each.buffer_m))
-    # In a scene that circles the globe, a chip can continue at the grid's other side.
-    first_x, last_x, last = pixel_x("chip.west"), pixel_x("chip.east"), F.col("grid_size") - 1
-    wrapped = F.concat(_blocks_between(first_x, last), _blocks_between(F.lit(0), F.least(last_x, last)))
-    wanted = _blocks_of_windows(windows, F.when(first_x > last_x, wrapped).otherwise(F.array()))
+    buffer_m = lookup_profile(satellites, lambda each: each.buffer_m)
+    windows = with_chip_window(_with_stored_scene(matches, blocks), buffer_m)
+    wanted = _blocks_of_windows(windows, wrap=True)
     keep = [*keys, *carry]
     settings = {"file_name": F.expr("file_name" if folder else "''"), **display_settings(satellites)}
     columns = dict.fromkeys([*keep, *BLOCK, "satellite", "file_name", *ThumbnailRenderer.SETTINGS])
-    pieces = _fetch(wanted.withColumns(settings).select(*columns), blocks, rgb_bands(satellites))
+    wanted = wanted.withColumns(settings).select(*columns)
+    stacks = fetch_blocks(wanted, blocks, _display_bands(satellites))
+    pieces = pick_bands(stacks, rgb_bands(satellites))
     added = ", ".join([*(f"{name} bigint" for name in CHANNEL_SUMS), "png binary"])
     schema = extended_schema(pieces.select(*keep), added)
     rendered = map_groups(pieces, keys, ThumbnailRenderer(keep, size, folder), schema)
@@ -209,7 +191,8 @@ def missing_block_plan(
 
 def burn_ratios(matches: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The normalised burn and vegetation ratios at each sentinel-2 match's own pixel."""
-    pixels = matches.withColumns({"pixel_x": pixel_x(), "pixel_y": pixel_y()})
+    position = {"pixel_x": pixel_x(), "pixel_y": pixel_y()}
+    pixels = _with_stored_scene(matches, blocks).withColumns(position)
     wanted = pixels.where(on_grid("pixel_x") & on_grid("pixel_y")).select(
         *keys,
         "satellite",
@@ -221,7 +204,7 @@ def burn_ratios(matches: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> D
     )
     element = F.expr(f"pixel_y % {BLOCK_SIDE} * {BLOCK_SIDE} + pixel_x % {BLOCK_SIDE}")
     return (
-        _fetch(wanted, blocks, BURN_BANDS)
+        pick_bands(fetch_blocks(wanted, blocks, BURN_BANDS.values()), BURN_BANDS)
         .withColumns({name: F.get(name, element).cast("double") for name in BURN_BANDS})
         .dropna(subset=list(BURN_BANDS))
         .selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import all_of, lookup
 from emberline.functions.names import source_label, source_name, underscored
 from emberline.functions.times import acquisition_day
-from emberline.operators.detections import index_detections
+from emberline.operators.detections import index_detections, with_detection_time
 from emberline.operators.logs import pending_points
 from emberline.operators.matching import RUN_LIMITS
 from emberline.profiles import INSTRUMENTS, Satellite
@@ -94,6 +94,6 @@ def is_resumable() -> Column:
 def pending_detections(settings: DataFrame, detections: DataFrame, log: DataFrame) -> DataFrame:
     """The detections that each resumable run has not logged, under their original ``point_idx``."""
     inputs = lookup_table(settings.where(is_resumable()).select("run_id", *SOURCE, "mission_start"))
-    work = detections.join(inputs, SOURCE).where(acquisition_day() >= F.col("mission_start"))
+    work = with_detection_time(detections.join(inputs, SOURCE)).where("day >= mission_start")
     indexed = index_detections(work.drop("mission_start"), per=["run_id"])
     return pending_points(indexed, log.join(inputs, "run_id", "left_semi"), per=["run_id"])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import map_cell
+from emberline.operators.blocks import scenes_of, stack_scenes
 from emberline.operators.detections import usable_detections
-from emberline.operators.rasters import BLOCK, display_settings, with_satellite
+from emberline.operators.rasters import display_settings
 from emberline.profiles import Satellite
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
@@ -42,14 +43,11 @@ def burning_cell_totals(sketches: DataFrame) -> DataFrame:
     return subtotals.unionByName(sketches.agg(*totals), allowMissingColumns=True)
 
 
-def _quantiles(value: str, levels: Mapping[str, float]) -> list:
-    estimates = F.percentile_approx(value, list(levels.values()), _RANK_ACCURACY)
-    return [estimates[position].alias(name) for position, name in enumerate(levels)]
-
-
 def cloud_lag_quantiles(features: DataFrame) -> DataFrame:
     """Quantiles of cloud cover and of the hours between detection and image, per source."""
     labels = ["satellite_image_source", "firms_sensor"]
+    levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    estimates = F.percentile_approx("value", list(levels.values()), _RANK_ACCURACY)
     return (
         features.withColumn("abs_lag_hours", F.abs("date_diff_hours"))
         .unpivot(labels, ["cloud_pct", "abs_lag_hours"], "measure", "value")
@@ -57,22 +55,37 @@ def cloud_lag_quantiles(features: DataFrame) -> DataFrame:
         .groupBy(*labels, "measure")
         .agg(
             F.count("*").alias("value_count"),
-            *_quantiles("value", {"p10": 0.1, "p50": 0.5, "p90": 0.9}),
+            *(estimates[position].alias(name) for position, name in enumerate(levels)),
         )
     )
 
 
-def stretch_limits(blocks: DataFrame, scenes: DataFrame, satellites: Sequence[Satellite]) -> DataFrame:
-    """Per satellite and band, quantiles of the raw samples and how many the display clips."""
-    stored = with_satellite(blocks, scenes, satellites).dropDuplicates([*BLOCK, "band"])
+def stretch_limits(
+    blocks: DataFrame, scenes: DataFrame, satellites: Sequence[Satellite]
+) -> DataFrame:
+    """Per satellite and band, quantiles of the raw samples and how many the display clips.
+
+    The summary is a count per distinct sample. A sensor's bit depth keeps that small, and it is
+    both exact and much cheaper to build than a quantile sketch.
+    """
+    band = Window.partitionBy("satellite", "band")
+    quantiles = (
+        F.expr(f"min(sample) FILTER (WHERE at_or_below >= {level} * total) AS {name}")
+        for name, level in {"p02": 0.02, "p50": 0.5, "p98": 0.98}.items()
+    )
     return (
-        stored.withColumns(display_settings(satellites))
-        .withColumn("sample", F.explode("samples"))
+        stack_scenes(blocks, scenes_of(scenes, satellites))
+        .select("satellite", F.inline("layers"))
+        .select("satellite", "band", F.explode("samples").alias("sample"))
         .where("sample IS NOT NULL")
+        .groupBy("satellite", "band", "sample")
+        .count()
+        .withColumn("at_or_below", F.sum("count").over(band.orderBy("sample")))
+        .withColumns({"total": F.sum("count").over(band), **display_settings(satellites)})
         .groupBy("satellite", "band")
         .agg(
-            F.count("*").alias("sample_count"),
-            F.expr("count_if(sample * gain + bias NOT BETWEEN 0 AND stretch_max) AS clipped"),
-            *_quantiles("sample", {"p02": 0.02, "p50": 0.5, "p98": 0.98}),
+            F.sum("count").alias("sample_count"),
+            F.expr("sum(if(sample * gain + bias BETWEEN 0 AND stretch_max, 0, count)) AS clipped"),
+            *quantiles,
         )
     )

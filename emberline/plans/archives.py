@@ -19,9 +19,9 @@ from emberline.operators.archive import (
     union_archives,
     yearly_name_parts,
 )
-from emberline.operators.detections import in_mission, index_detections, usable_detections
+from emberline.operators.detections import in_mission, index_detections, keep_usable
 from emberline.operators.matching import match_scenes, project_features
-from emberline.plans.match_runs import run_name, write_runs
+from emberline.plans.match_runs import POINT, run_name, work_columns, write_runs
 from emberline.profiles import ALL_INSTRUMENTS, find_instruments
 from emberline.schemas import ARCHIVE_READINGS, DETECTION_CORE, ddl
 from emberline.session import materialize, run_together
@@ -138,9 +138,9 @@ def match_archive(
     spark, satellites = scenes.sparkSession, [settings.profile()]
     instrument = settings.instrument or ALL_INSTRUMENTS
     paths = ensure_merged(spark, archive_dir, f"{output_dir}/merged", instrument, settings.country)
-    work = _scan_merged(spark, list(paths.values())).where(in_mission(satellites))
+    work = work_columns(_scan_merged(spark, list(paths.values()))).where(in_mission(satellites))
     indexed = index_detections(work, per=["detecion_source"])
-    points = usable_detections(indexed, "point_idx", "detecion_source")
+    points = keep_usable(indexed, *POINT)
     keys = ["detection_id", "detecion_source"]
     matches = materialize(project_features(match_scenes(points, scenes, satellites, settings, keys)))
 

@@ -23,6 +23,7 @@ from emberline.operators.detections import (
 from emberline.operators.proximity import RADIUS_KM, exclude_near_points
 from emberline.operators.runs import SOURCE
 from emberline.profiles import SENSOR_CODES
+from emberline.schemas import DETECTIONS, ddl
 from emberline.session import counted, materialize_counted, run_together
 from emberline.sources.csv_tables import parse, scan_csv, union_by_name, write_csv
 from emberline.sources.files import Storage
@@ -149,47 +150,46 @@ class DetectionStore:
 
     def __init__(self, spark: SparkSession, path: str, period: str = "year") -> None:
         """``period`` is ``year``, ``month`` or ``day``, and must stay the same for one ``path``."""
-        self.spark, self.path = spark, path
-        self._period = period_label(utc_day(F.unix_millis("detected_at")), period)
+        partition = period_label(utc_day(F.unix_millis("detected_at")), period)
+        added = "detected_at timestamp, deliveries bigint, first_landed_at timestamp"
+        schema = f"{ddl(DETECTIONS)}, {added}"
+        self.table = PartitionedTable(spark, f"{path}/observations", partition, schema)
+        self.ledger = AppendTable(spark, f"{path}/ledger", "detection_id bigint, period string")
 
     def read(self) -> DataFrame:
         """The current observations."""
-        return self._observations().read()
+        return self.table.read()
 
     def merge(self, detections: DataFrame) -> Upsert:
         """Insert the new observations among ``detections`` and update the known ones."""
-        table, ledger = self._observations(), AppendTable(self.spark, f"{self.path}/ledger", _LEDGER)
-        version = table.next_version()
-        judged = judge_detections(detections)
-        tally = dict(judged.groupBy(F.when(F.expr("verdict = 'ok'"), self._period)).count().collect())
-        rejected = tally.pop(None, 0)
-
-        known = ledger.read(before=version).where(F.col("period").isin(list(tally)))
-        usable = judged.where("verdict = 'ok'").drop("verdict")
-        fresh = usable.join(known, "detection_id", "left_anti")
+        version, period = self.table.next_version(), self.table.partition
+        judged = judge_detections(detections.select(*DETECTIONS))
+        is_usable = F.expr("verdict = 'ok'")
+        periods = dict(judged.groupBy(F.when(is_usable, period)).count().collect())
+        rejected = periods.pop(None, 0)
+
+        known = self.ledger.read(before=version).where(F.col("period").isin(list(periods)))
+        fresh = judged.where(is_usable).drop("verdict").join(known, "detection_id", "left_anti")
         # The ledger is written first, but counts only once the table has the same version.
-        entries = fresh.select("detection_id", self._period.alias("period"))
-        ledger.write(entries.sortWithinPartitions("period"), version)
+        self.ledger.write(fresh.select("detection_id", period.alias("period")), version)
 
-        arrivals = fresh.selectExpr("*", "1L AS deliveries", "landed_at AS first_landed_at")
-        stored = self._observations(arrivals.schema).read(only=tally)
+        arrivals = fresh.selectExpr(
+            "*", "1L AS deliveries", "landed_at AS first_landed_at", "false AS was_stored"
+        )
+        stored = self.table.read(only=periods).withColumn("was_stored", F.lit(True))
+        changes = Observation()
         merged = latest_deliveries(
-            arrivals.selectExpr("*", "false AS was_stored").union(stored.selectExpr("*", "true")),
+            arrivals.unionByName(stored),
             deliveries=F.sum("deliveries"),
             first_landed_at=F.min("first_landed_at"),
             was_stored=F.expr("max(was_stored)"),
             has_news=F.expr("max(NOT was_stored)"),
+        ).observe(
+            changes,
+            F.expr("count_if(NOT was_stored) AS inserted"),
+            F.expr("count_if(was_stored AND has_news) AS updated"),
         )
-        changes = Observation()
-        counts = "count_if(NOT was_stored) inserted", "count_if(was_stored AND has_news) updated"
-        observed = merged.observe(changes, *map(F.expr, counts))
-        table.write(observed.drop("was_stored", "has_news"), version)
+        self.table.write(merged.drop("was_stored", "has_news"), version)
         outcome = Upsert(rejected=rejected, **changes.get)
-        log.info("Merged deliveries into %s: %s", self.path, outcome)
+        log.info("Merged deliveries into %s: %s", self.table.path, outcome)
         return outcome
-
-    def _observations(self, schema=None) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/observations", self._period, schema)
-
-
-_LEDGER = "detection_id bigint, period string"

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberline.functions.names import source_name
-from emberline.operators.detections import in_mission, index_detections, usable_detections
+from emberline.operators.detections import (
+    in_mission,
+    index_detections,
+    keep_usable,
+    with_detection_time,
+)
 from emberline.operators.logs import pending_points
 from emberline.operators.matching import match_scenes, match_scenes_per_run, project_features
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
@@ -28,6 +33,11 @@ log = logging.getLogger(__name__)
 
 FINGERPRINT_KEY = "INPUT_FINGERPRINT"
 
+_INPUT = ["detection_id", *DETECTION_CORE, "detecion_source"]
+
+# What a match must keep of its work list's row to become a log row.
+POINT = ["detection_id", "point_idx", "detecion_source"]
+
 
 class InputChangedError(ValueError):
     """The detections differ from those the run was started with, so its indexes no longer hold."""
@@ -52,10 +62,10 @@ def run_name(source: str, satellite: str) -> str:
 
 
 def work_columns(detections: DataFrame) -> DataFrame:
-    """The columns of detections that a run needs, with their ``detecion_source``."""
+    """The columns of detections that a run needs, with their time and ``detecion_source``."""
     if "detecion_source" not in detections.columns:
         detections = detections.withColumn("detecion_source", source_name())
-    return detections.select("detection_id", *DETECTION_CORE, "detecion_source")
+    return with_detection_time(detections.select(*_INPUT))
 
 
 def run_match(
@@ -99,7 +109,7 @@ def run_match(
         work = pending_points(work, folder.read_log())
     if share < 1:
         work = work.where(F.col("point_idx") < share * audit.points)
-    points = usable_detections(work, "point_idx", "detecion_source")
+    points = keep_usable(work, *POINT)
     matches = materialize(project_features(match_scenes(points, scenes, [satellite], settings)))
 
     outcome, written = matches, None
@@ -115,7 +125,7 @@ def run_match(
 
 def _audit_input(detections: DataFrame, satellite: Satellite) -> Row:
     """Count the detections by fate, and fingerprint them regardless of their order."""
-    content = F.bit_xor(F.xxhash64(*detections.columns))
+    content = F.bit_xor(F.xxhash64(*_INPUT))
     return (
         detections.withColumn("kept", in_mission([satellite]))
         .select(
@@ -154,7 +164,7 @@ def match_every_satellite(
     """The log rows of one run per satellite, each with its own work list, computed together."""
     work = for_each_satellite(work_columns(detections), satellites).where(in_mission(satellites))
     indexed = index_detections(work, per=["satellite"])
-    points = usable_detections(indexed, "satellite", "point_idx", "detecion_source")
+    points = keep_usable(indexed, *POINT, "satellite")
     return project_features(match_scenes(points, scenes, satellites, settings))
 
 
@@ -236,10 +246,7 @@ def resume_runs(
 
     needed = detections.select("detection_id", *SOURCE, *DETECTION_CORE)
     pending = pending_detections(settings, needed, collection.logs(run_ids))
-    points = usable_detections(
-        pending.withColumn("detecion_source", source_name()),
-        *("run_id", "point_idx", "detecion_source"),
-    )
+    points = keep_usable(pending.withColumn("detecion_source", source_name()), *POINT, "run_id")
     matches = match_scenes_per_run(points, scenes, satellites, settings.where(is_resumable()))
     appended = materialize(project_features(matches))
     _finish_runs(collection, appended, run_ids)

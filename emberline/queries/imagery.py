@@ -25,7 +25,7 @@ def _imagery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _matches(detections: DataFrame, scenes: DataFrame) -> DataFrame:
     """The pairs of a default run. Without thumbnail names they need no numbering."""
-    points = usable_detections(detections.where(in_mission([SENTINEL_2])))
+    points = usable_detections(detections).where(in_mission([SENTINEL_2]))
     return match_scenes(points, scenes, [SENTINEL_2])
 
 

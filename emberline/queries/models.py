@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.learning import forecast, regimes
 from emberline.learning.fire_blocks import train_fire_blocks
 from emberline.learning.static_sources import train_static_sources
-from emberline.operators.rasters import BLOCK
+from emberline.operators.blocks import BLOCK
 from emberline.session import new_workspace
 from emberline.sources.tables import read_table, read_tables
 

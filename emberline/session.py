@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 # Most rows that a lookup table may have to be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 300_000
 
+# Splits the join partition of a very large fire or scene even where that costs another shuffle.
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Split the join partitions of a very large fire or scene even if that costs a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -78,11 +80,26 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Prepare a derived table of narrow rows for a join with a larger one.
 
-    It is broadcast only if its measured size allows. Otherwise both sides are shuffled afresh,
-    the shape of join in which adaptive execution can split the partitions of hot keys.
+    It is broadcast only if its measured size allows. Otherwise both sides are shuffled, and
+    adaptive execution is told, unless the session says otherwise, to always split hot keys.
     """
     stored, rows = materialize_counted(frame)
-    return F.broadcast(stored) if rows <= BROADCAST_ROWS else stored.hint("merge")
+    if rows <= BROADCAST_ROWS:
+        return F.broadcast(stored)
+    conf = frame.sparkSession.conf
+    conf.set(_SPLIT_HOT_KEYS, conf.get(_SPLIT_HOT_KEYS, "true"))
+    return stored.hint("merge")
+
+
+def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop early the rows that a later join would drop, those not among ``keys``, if that is cheap.
+
+    With too many distinct keys to broadcast, ``frame`` is returned as it is.
+    """
+    stored, rows = materialize_counted(keys.distinct())
+    if rows > BROADCAST_ROWS:
+        return frame
+    return frame.join(F.broadcast(stored), keys.columns, "left_semi")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

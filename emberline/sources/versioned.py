@@ -15,23 +15,24 @@ from emberline.sources.files import Storage, glob_escape
 from emberline.sources.tables import small_table, write_table
 
 
+def next_version(storage: Storage, path: str) -> int:
+    """The number after that of the newest complete version in the folder ``path``."""
+    return max(_complete_versions(storage, path), default=-1) + 1
+
+
+def _complete_versions(storage: Storage, path: str) -> list[int]:
+    marks = storage.find(path, "version=*/_SUCCESS")
+    return sorted(int(mark.split("/")[0].removeprefix("version=")) for mark in marks)
+
+
 class AppendTable:
     """A table that holds the rows of all its versions."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None
-    ) -> None:
-        """``schema`` is needed only to read a table that may have no rows yet."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark, self.path, self.schema, self.storage = spark, path, schema, Storage(spark)
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete versions, in ascending order."""
-        marks = self.storage.find(self.path, "version=*/_SUCCESS")
-        numbers = sorted(int(mark.split("/")[0].removeprefix("version=")) for mark in marks)
-        return [number for number in numbers if before is None or number < before]
-
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        return next_version(self.storage, self.path)
 
     def write(self, rows: DataFrame, version: int) -> int:
         """Store ``rows`` as ``version``, in place of any earlier attempt at it, and count them."""
@@ -39,17 +40,17 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it was before a version."""
-        return self._scan(self._folder(version) for version in self.versions(before))
+        return self._scan(self._folder(version) for version in self._versions(before))
+
+    def _versions(self, before: int | None) -> list[int]:
+        numbers = _complete_versions(self.storage, self.path)
+        return [number for number in numbers if before is None or number < before]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [glob_escape(folder) for folder in folders]
-        if self.schema is None:
-            if not paths:
-                raise FileNotFoundError(f"No rows have been stored in {self.path}")
-            return self.spark.read.parquet(*paths)
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -60,18 +61,14 @@ class SnapshotTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it was before a version."""
-        return self._scan(self._folder(version) for version in self.versions(before)[-1:])
+        return self._scan(self._folder(version) for version in self._versions(before)[-1:])
 
 
 class PartitionedTable(AppendTable):
     """A table in which a version replaces the partitions it has rows for, and leaves the others."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: Column,
-        schema: StructType | str | None = None,
+        self, spark: SparkSession, path: str, partition: Column, schema: StructType | str
     ) -> None:
         """``partition`` gives each row's partition, as a non-null value fit for a folder name."""
         super().__init__(spark, path, schema)
@@ -88,6 +85,6 @@ class PartitionedTable(AppendTable):
     def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
         """The table, or what it was before a version; all partitions or ``only`` some."""
         newest: dict[str, str] = {}
-        for version in self.versions(before):
+        for version in self._versions(before):
             newest.update(self.storage.partitions(self._folder(version), "part"))
         return self._scan(path for name, path in newest.items() if only is None or name in only)

@@ -29,7 +29,7 @@ class LiveMatcher:
     ) -> None:
         self.spark, self.job_dir = detections.sparkSession, job_dir
         self.scenes, self.settings, self.satellites = scenes, settings, [settings.profile()]
-        self.points = usable_detections(detections.where(in_mission(self.satellites)))
+        self.points = usable_detections(detections).where(in_mission(self.satellites))
         schema = """detection_id bigint, scene_id bigint, detected_at timestamp,
             scene_time timestamp, cloud_pct double"""
         self.table = AppendTable(self.spark, f"{job_dir}/matches", schema)

@@ -8,53 +8,67 @@ from pyspark.sql import functions as F
 from emberline.operators.grids import monthly_detections
 from emberline.session import materialize
 
-# The share of a month's seasonal weight that it passes to each neighbour, as seasons shift a little.
+# Seasons shift a little, so a month passes this much of its share to each of its neighbours.
 _SEASON_BLUR = 0.1
 
 
 def forecast_monthly_detections(
     detections: DataFrame, year: int | None = None, recent_years: int = 5
 ) -> DataFrame:
-    """Each country's ``expected_detections`` in each month of ``year``, by default the one after
-    the last in the data, beside that month's ``recent_min`` and ``recent_max``.
+    """Forecast each country's months of ``year``, by default the one after the last in the data.
 
-    The forecast is a yearly level times a seasonal share. The level is the median of the recent
-    years' totals, which follows new sensors and ignores a single disaster. The shares come from
-    all earlier years, each weighted by the root of its total, so that no one year dictates them.
-    Years are counted back from the last month with data, so a part year does not lower the level.
+    Counts are lumpy, so there are two figures. ``likely_detections`` aims at an ordinary year and
+    ignores a single disaster: it is halfway between the month's median over the recent years and
+    its seasonal share of their median total. ``budget_detections`` is that share of their mean
+    total, which allows for large fires and is the one to add up when planning capacity.
+    ``recent_min`` and ``recent_max`` give the month's range.
     """
-    months = monthly_detections(detections, "country").withColumn("serial", F.expr("year * 12 + month - 1"))
-    history = materialize(months if year is None else months.where(F.col("year") < year))
+    months = monthly_detections(detections, "country")
+    known = months if year is None else months.where(F.col("year") < year)
+    history = materialize(known.selectExpr("country", "year * 12 + month - 1 serial", "detections"))
     first, last = history.agg(F.expr("nvl(min(serial), 0)"), F.expr("nvl(max(serial), 0)")).first()
     recent = min(recent_years, max((last - first + 1) // 12, 1))
-
-    # Months without a detection count as zero, so each country gets a row for every recent one.
-    calendar = history.select("country").distinct().selectExpr(
-        "country", f"explode(sequence({last - 12 * recent + 1}, {last})) AS serial", "0L AS detections"
+    return _with_season_share(_summarize_months(history, last, recent)).selectExpr(
+        "country",
+        f"{year or last // 12 + 1} AS year",
+        "month",
+        "(month_median + share * median_total) / 2 AS likely_detections",
+        "share * mean_total AS budget_detections",
+        "recent_min",
+        "recent_max",
     )
-    country = Window.partitionBy("country")
-    per_month = (
-        calendar.unionByName(history.select(calendar.columns))
-        .groupBy("country", F.expr(f"({last} - serial) div 12 AS age"), F.expr("pmod(serial, 12) + 1 month"))
+
+
+def _summarize_months(history: DataFrame, last: int, recent: int) -> DataFrame:
+    """Twelve rows per country, with the month's seasonal weight and its recent years' statistics.
+
+    Years are counted back from the ``last`` month with data, so a part year lowers no total. Each
+    weighs in with the root of its total, so that no one year dictates the season.
+    """
+    quiet_months = f"explode(sequence({last - 12 * recent + 1}, {last})) AS serial"
+    zeros = history.select("country").distinct().selectExpr("country", quiet_months, "0L")
+    lately = f"FILTER (WHERE age < {recent})"
+    return (
+        history.union(zeros)
+        .selectExpr("*", f"({last} - serial) div 12 AS age", "pmod(serial, 12) + 1 AS month")
+        .groupBy("country", "age", "month")
         .agg(F.sum("detections").alias("detections"))
         .withColumn("total", F.sum("detections").over(Window.partitionBy("country", "age")))
         .groupBy("country", "month")
         .agg(
             F.expr("sum(detections / sqrt(greatest(total, 1))) AS weight"),
-            F.expr(f"median(total) FILTER (WHERE age < {recent}) AS level"),
-            F.expr(f"min(detections) FILTER (WHERE age < {recent}) AS recent_min"),
-            F.expr(f"max(detections) FILTER (WHERE age < {recent}) AS recent_max"),
+            F.expr(f"median(total) {lately} AS median_total"),
+            F.expr(f"avg(total) {lately} AS mean_total"),
+            F.expr(f"median(detections) {lately} AS month_median"),
+            F.expr(f"min(detections) {lately} AS recent_min"),
+            F.expr(f"max(detections) {lately} AS recent_max"),
         )
-        .withColumn("share", F.col("weight") / F.sum("weight").over(country))
-        .withColumn("shares", F.map_from_entries(F.collect_list(F.struct("month", "share")).over(country)))
-    )
-    neighbours = F.expr("shares[month % 12 + 1] + shares[(month + 10) % 12 + 1]")
-    blurred = F.col("share") * (1 - 2 * _SEASON_BLUR) + neighbours * _SEASON_BLUR
-    return per_month.select(
-        "country",
-        F.lit(year or last // 12 + 1).alias("year"),
-        "month",
-        (F.col("level") * blurred).alias("expected_detections"),
-        "recent_min",
-        "recent_max",
     )
+
+
+def _with_season_share(months: DataFrame) -> DataFrame:
+    country = Window.partitionBy("country")
+    weights = F.map_from_entries(F.collect_list(F.struct("month", "weight")).over(country))
+    neighbours = weights[F.expr("month % 12 + 1")] + weights[F.expr("(month + 10) % 12 + 1")]
+    blurred = F.col("weight") * (1 - 2 * _SEASON_BLUR) + neighbours * _SEASON_BLUR
+    return months.withColumn("share", blurred / F.sum("weight").over(country))

@@ -36,11 +36,22 @@ def match_scenes(
     Adds the scene's columns, ``image_rank`` and ``n_images``. Bands are checked only after the
     choice, so an incomplete scene uses up its place and leaves a gap in the ranks.
     """
+    return filter_required_bands(rank_scenes(points, scenes, satellites, settings, keys))
+
+
+def rank_scenes(
+    points: DataFrame,
+    scenes: DataFrame,
+    satellites: Sequence[Satellite],
+    settings: MatchSettings = MatchSettings(),
+    keys: Sequence[str] = ("detection_id",),
+) -> DataFrame:
+    """The pairs that ``match_scenes`` chooses, before their bands are checked."""
     clear = filter_cloud(flatten_scenes(scenes, satellites), settings.cloud_limit)
     candidates = _first_copies(clear.select(*_SCENE_COLUMNS), settings.max_images)
     pairs = join_scene_candidates(points, candidates, satellites, hours_to_ms(settings.max_hours))
     per = [*keys, "satellite"] if len(satellites) > 1 else keys
-    return filter_required_bands(earliest_k_scenes(pairs, per, settings.max_images))
+    return earliest_k_scenes(pairs, per, settings.max_images)
 
 
 def match_scenes_per_run(

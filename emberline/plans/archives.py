@@ -127,6 +127,23 @@ def ensure_merged(
     }
 
 
+def detections_path(
+    spark: SparkSession, settings: MatchSettings, archive_dir: str | None, merged_dir: str
+) -> str:
+    """The input of a run: its ``csv_path``, or else the merged table of its instrument and
+    country, which is first made from ``archive_dir`` if it is absent."""
+    if settings.csv_path:
+        return settings.csv_path
+    if not settings.country or settings.instrument in (None, ALL_INSTRUMENTS):
+        raise ValueError("A run needs a detection file, or else a country and one instrument")
+    path = merged_path(merged_dir, find_instruments(settings.instrument)[0].code, settings.country)
+    if archive_dir and not Storage(spark).exists(path):
+        merge_archives(spark, archive_dir, merged_dir, settings.instrument, settings.country)
+    if not Storage(spark).exists(path):
+        raise FileNotFoundError(f"There is no {path}, nor readable yearly files to make it from")
+    return path
+
+
 def match_archive(
     archive_dir: str, scenes: DataFrame, output_dir: str, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:

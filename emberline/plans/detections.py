@@ -25,7 +25,7 @@ from emberline.operators.runs import SOURCE
 from emberline.profiles import SENSOR_CODES
 from emberline.schemas import DETECTIONS, ddl
 from emberline.session import counted, materialize_counted, run_together
-from emberline.sources.csv_tables import parse, scan_csv, union_by_name, write_csv
+from emberline.sources.csv_tables import parse, scan_csv, table_name, union_by_name, write_csv
 from emberline.sources.files import Storage
 from emberline.sources.tables import small_table, write_table
 from emberline.sources.versioned import AppendTable, PartitionedTable
@@ -53,8 +53,7 @@ def cut_sector(
 
     Every field keeps its text, and the output of an earlier call is replaced.
     """
-    name = csv_path.rstrip("/").rpartition("/")[2].removesuffix(".csv").rpartition("=")[2]
-    path = f"{output_dir}/{name}_filtered.csv"
+    path = f"{output_dir}/{table_name(csv_path)}_filtered.csv"
     text, rows_in = counted(scan_csv(spark, csv_path))
     kept = write_csv(filter_bbox(text, sector), path)
     log.info("Kept %d of %d detections in %s", kept, rows_in(), path)

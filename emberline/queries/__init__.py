@@ -9,12 +9,34 @@ folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
 _SQL = files(__name__) / "sql"
 
 
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's public modules."""
+    names = (info.name for info in pkgutil.iter_modules(__path__) if not info.name.startswith("_"))
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_plain_sql(name: str) -> bool:
+    """Whether ``sql/`` has a statement of that name."""
+    return (_SQL / f"{name}.sql").is_file()
+
+
 def plain_sql(name: str) -> str:
     """The DuckDB statement of that name, with each ``{{part}}`` filled in from ``sql/shared``."""
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")

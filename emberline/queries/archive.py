@@ -6,26 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import archive as operators
 from emberline.plans.archives import match_archive, merge_archives
+from emberline.queries._inputs import archive_as_files, stored_archive
 from emberline.schemas import ARCHIVE_READINGS, LOG
 from emberline.session import new_workspace
 from emberline.sources import archive as sources
-from emberline.sources.tables import read_table, read_tables
-
-
-def stored_archive(spark: SparkSession, data_dir: str) -> operators.Archive:
-    """The archive as the data folder holds it, in two tables."""
-    return operators.Archive(*read_tables(spark, data_dir, "archive_files", "archive_lines"))
-
-
-def _downloads(spark: SparkSession, data_dir: str) -> str:
-    folder = new_workspace(spark, "downloads")
-    sources.write_archive(stored_archive(spark, data_dir), folder)
-    return folder
+from emberline.sources.tables import read_table
 
 
 def merge_yearly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the readable yearly files into one CSV per sensor and country; return their rows."""
-    folder = _downloads(spark, data_dir)
+    folder = archive_as_files(spark, data_dir)
     merged = merge_archives(spark, folder, f"{folder}/merged")
     return merged.detections.select(*operators.YEARLY_FILE, *ARCHIVE_READINGS)
 
@@ -34,12 +24,12 @@ def match_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each source's yearly files and give it a matching run; return all log rows."""
     scenes = read_table(spark, data_dir, "scenes")
     output_dir = new_workspace(spark, "archive-runs")
-    return match_archive(_downloads(spark, data_dir), scenes, output_dir).select(*LOG)
+    return match_archive(archive_as_files(spark, data_dir), scenes, output_dir).select(*LOG)
 
 
 def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded file as a merge would see it: its rows, or why it would be skipped."""
-    judged = operators.judge_files(sources.scan_archive(spark, _downloads(spark, data_dir)))
+    judged = operators.judge_files(sources.scan_archive(spark, archive_as_files(spark, data_dir)))
     return judged.select("file_name", *operators.YEARLY_FILE, "row_count", "problem")
 
 

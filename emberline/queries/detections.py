@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,13 @@ from emberline.operators import grids, proximity
 from emberline.operators.runs import SOURCE
 from emberline.plans import detections as plans
 from emberline.profiles import LANDSAT_8, SENSOR_CODES
+from emberline.queries._inputs import FIRST_LOAD_UNTIL, table_as_csv
 from emberline.schemas import DETECTION_CORE
 from emberline.session import new_workspace
 from emberline.sources import csv_tables
 from emberline.sources.files import partition_folder
 from emberline.sources.tables import read_table, read_tables
 
-# The upsert queries load what arrived before this moment first, and then merge in the rest.
-FIRST_LOAD_UNTIL = datetime(2020, 9, 10, tzinfo=timezone.utc)
-
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "detections")
@@ -29,9 +25,8 @@ def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_detections_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the detections, as a CSV table, down to the default sector; return the rows written."""
-    folder = new_workspace(spark, "sector")
-    csv_tables.write_csv(_detections(spark, data_dir), f"{folder}/detections.csv")
-    sector = plans.cut_sector(spark, f"{folder}/detections.csv", folder)
+    csv_path = table_as_csv(spark, data_dir, "detections")
+    sector = plans.cut_sector(spark, csv_path, new_workspace(spark, "sector"))
     return csv_tables.scan_detections(spark, sector.path).select(
         "detection_id", *SOURCE, *DETECTION_CORE, "brightness", "confidence", "frp"
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import reports, sketches
 from emberline.plans.report import write_report
+from emberline.queries._inputs import table_as_csv
 from emberline.session import new_workspace
-from emberline.sources.csv_tables import scan_features, write_csv
+from emberline.sources.csv_tables import scan_features
 from emberline.sources.tables import read_table
 
 
@@ -15,16 +16,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fire_features")
 
 
-def features_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged dataset as the jobs hand it to each other: written as CSV and read from there."""
-    path = new_workspace(spark, "merged-csv")
-    write_csv(_features(spark, data_dir), path)
-    return scan_features(spark, path)
-
-
 def dataset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole report folder; return its four summary metrics."""
-    return write_report(features_from_csv(spark, data_dir), new_workspace(spark, "report"))
+    features = scan_features(spark, table_as_csv(spark, data_dir, "fire_features"))
+    return write_report(features, new_workspace(spark, "report"))
 
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators import scenes as operators
 from emberline.plans.catalog import SceneStore, publish_flat_catalog
-from emberline.queries.detections import FIRST_LOAD_UNTIL
+from emberline.queries._inputs import FIRST_LOAD_UNTIL
 from emberline.session import new_workspace
 from emberline.sources import tables
 

@@ -1,13 +1,7 @@
-WITH samples AS (
-    SELECT row_order AS id, latitude, longitude, country, firms_sensor, thumbnail_file,
-           f.t // 1000 * 1000 - 86400000 * (
-               30 * (('0x' || md5('0:' || row_order)[1:8])::BIGINT % 13 + 1)
-               + ('0x' || md5('0:' || row_order)[9:16])::BIGINT % 31) AS t
-    FROM {{usable_features}} f),
+WITH samples AS (SELECT * FROM {{drawn_samples}}),
 requests AS (SELECT *, 1024 AS cells FROM {{nearest_scenes}})
 SELECT id AS row_order, p.latitude, p.longitude,
-       strftime(epoch_ms(p.t), '%Y-%m-%dT%H:%M:%S') AS image_date, scene_id, red_sum IS NOT NULL AS ok,
-       'no_fire_' || coalesce(replace(p.country, ' ', '_'), 'unknown_country') || '_'
-           || coalesce(p.thumbnail_file, 'point_' || id || '.png') AS thumbnail_file,
-       'sentinel-2' AS satellite_image_source, p.country, p.firms_sensor
+       strftime(epoch_ms(p.t), '%Y-%m-%dT%H:%M:%S') AS image_date, scene_id,
+       red_sum IS NOT NULL AS ok, p.thumbnail_file, 'sentinel-2' AS satellite_image_source,
+       p.country, p.firms_sensor
 FROM samples p LEFT JOIN requests USING (id) LEFT JOIN {{thumbnail_sums}} USING (id)

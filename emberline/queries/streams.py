@@ -14,7 +14,7 @@ from emberline.functions.geo import is_located
 from emberline.functions.numbers import without_nan
 from emberline.operators.archive import Archive
 from emberline.operators.detections import OBSERVATION
-from emberline.queries.archive import stored_archive
+from emberline.queries._inputs import stored_archive
 from emberline.schemas import DETECTION_CORE
 from emberline.session import new_workspace, run_together
 from emberline.sources.archive import write_archive

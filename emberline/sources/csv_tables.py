@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.names import source_label, split_source
+from emberline.functions.names import split_source
 from emberline.functions.numbers import nan_to_null
 from emberline.operators.numbering import number_rows
 from emberline.schemas import DETECTION_CORE, DETECTIONS, FEATURES, Schema
@@ -20,6 +21,12 @@ from emberline.sources.files import Storage, glob_escape
 DIALECT = {"header": True, "escape": '"'}
 
 
+def table_name(path: str) -> str:
+    """The name of the table at ``path``: ``x`` for ``a/x.csv`` and for ``a/source=x``."""
+    name = path.rstrip("/").rpartition("/")[2]
+    return unquote(name.partition("=")[2]) if "=" in name else name.replace(".csv", "")
+
+
 def write_csv(
     frame: DataFrame, path: str, mode: str = "overwrite", by: Sequence[str] = (), **options: str
 ) -> int:
@@ -107,7 +114,7 @@ def scan_detections(spark: SparkSession, path: str) -> DataFrame:
     """
     text = with_file_order(scan_csv(spark, path), "detection_id")
     if not {"firms_sensor", "country"} <= set(text.columns):
-        label = F.substring_index(source_label(F.lit(path.rstrip("/"))), "=", -1)
+        label = F.lit(table_name(path))
         named = {"detecion_source": label, **split_source(label)}
         text = text.withColumns({k: v for k, v in named.items() if k not in text.columns})
     return typed(text, DETECTIONS, required=DETECTION_CORE)

@@ -17,9 +17,14 @@ from emberline.session import counted
 MOST_SATELLITES = 256
 
 
+def scan_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the table ``name``."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read the table ``{data_dir}/{name}.parquet``."""
+    return scan_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

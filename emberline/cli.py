@@ -161,7 +161,9 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--country")
     sector = command("sector", _sector, "detections output")
     edges = ("NORTH", "SOUTH", "EAST", "WEST")
-    sector.add_argument("--box", nargs=4, type=float, default=astuple(DEFAULT_SECTOR), metavar=edges)
+    sector.add_argument(
+        "--box", nargs=4, type=float, default=astuple(DEFAULT_SECTOR), metavar=edges
+    )
     exclude = command("exclude", _exclude, "detections places output")
     exclude.add_argument("--radius-km", type=float, default=RADIUS_KM)
     command("match", _match, "config scenes output", optional="blocks archive")

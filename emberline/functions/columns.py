@@ -23,7 +23,7 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly ``value`` that later filters refer to.
 
     Spark would copy the expression into each of those filters. It does not look through a
-    generator, so a one-element ``explode`` has it computed once; other filters still reach the scan.
+    generator, so a one-element ``explode`` has it computed once. Other filters still pass.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
 

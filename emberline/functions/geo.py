@@ -22,7 +22,9 @@ GEODESIC_RANGE_KM = 300.0
 Vector = tuple[Column, Column, Column]
 
 
-def is_located(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
+def is_located(
+    latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
+) -> Column:
     """True where both coordinates are in range. NaN is not, and null gives null."""
     return as_column(latitude).between(-90.0, 90.0) & as_column(longitude).between(-180.0, 180.0)
 

@@ -58,7 +58,7 @@ class ThumbnailRenderer:
     """
 
     # What a group's first row must say about the scene's grid, its display and the chip.
-    SETTINGS = ("west", "south", "east", "north", "grid_size", "gain", "bias", "stretch_max", "chip")
+    SETTINGS = "west south east north grid_size gain bias stretch_max chip".split()
 
     def __init__(self, keep: Sequence[str], size: int, folder: str | None) -> None:
         self.keep, self.size, self.folder = list(keep), size, folder

@@ -2,29 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from emberline.kernels.arrays import column, group_sizes, matrix, owners_of, starts_of
+from emberline.kernels.arrays import group_sizes, matrix, owners_of, starts_of
 
 _CORNERS = np.array([(-0.5, -0.5), (0.5, -0.5), (0.5, 0.5), (-0.5, 0.5)])
+_HELD_CORNERS = 100_000
 
 
-def outer_corners(pixels: pa.RecordBatch) -> pa.RecordBatch:
-    """Of the corners of pixels, ``width`` by ``height`` radians, those on their fire's outline.
+def outer_corners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the corners of a task's pixels, those that may lie on their fire's outline.
 
-    The outline of several outlines is that of all their points, so any batches will do.
+    The outline of several outlines is that of all their points. Each batch is therefore reduced by
+    itself and then again with the others, which leaves a few corners of even the largest fire.
     """
-    pixels = pixels.sort_by("first_id")
+    held: list[pa.RecordBatch] = []
+    for pixels in filter(len, batches):
+        held.append(_on_outline(_corners(pixels)))
+        if sum(map(len, held)) > _HELD_CORNERS:
+            yield _on_outline(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _on_outline(pa.concat_batches(held))
+
+
+def _corners(pixels: pa.RecordBatch) -> pa.RecordBatch:
+    """The four corners of each pixel, which is ``width`` by ``height`` radians."""
     centre = matrix(pixels, "xyz")
-    east, north = _east_and_north(centre)
-    sides = np.stack((east, north), axis=1) * matrix(pixels, ("width", "height"))[..., None]
-    corners = (centre[:, None] + _CORNERS @ sides).reshape(-1, 3)
-    ring, _, _ = _hulls(corners, 4 * group_sizes(pixels, ["first_id"]))
-    kept = pixels.select(["first_id", "day"]).take(ring // 4)
-    for axis, values in zip("xyz", corners[ring].T):
-        kept = kept.append_column(axis, pa.array(values))
-    return kept
+    sides = np.stack(_east_and_north(centre), axis=1)
+    sides *= matrix(pixels, ("width", "height"))[..., None]
+    corners = pixels.select(["first_id", "day"]).take(np.arange(len(pixels)).repeat(4))
+    for axis, values in zip("xyz", (centre[:, None] + _CORNERS @ sides).reshape(-1, 3).T):
+        corners = corners.append_column(axis, pa.array(values))
+    return corners
+
+
+def _on_outline(corners: pa.RecordBatch) -> pa.RecordBatch:
+    corners = corners.sort_by("first_id")
+    ring, _, _ = _hulls(matrix(corners, "xyz"), group_sizes(corners, ["first_id"]))
+    return corners.take(ring)
 
 
 def outlines(corners: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
@@ -39,10 +58,11 @@ def outlines(corners: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
     x, y, z = points[np.insert(ring, starts + ring_sizes, ring[starts])].T
     lon, lat = np.degrees([np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
     vertices = pa.StructArray.from_arrays([lon, lat], ["lon", "lat"])
+    rings = pa.ListArray.from_arrays(np.r_[0, (ring_sizes + 1).cumsum()], vertices)
     return (
         corners.select(["first_id", "day"])
         .take(starts_of(sizes))
-        .append_column("outline", pa.ListArray.from_arrays(np.r_[0, (ring_sizes + 1).cumsum()], vertices))
+        .append_column("outline", rings)
         .append_column("area", pa.array(np.add.reduceat(x0 * y1 - x1 * y0, starts) / 2))
         .append_column("perimeter", pa.array(np.add.reduceat(np.hypot(x1 - x0, y1 - y0), starts)))
     )
@@ -63,7 +83,8 @@ def _hulls(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     group = owners_of(sizes)
     middle = np.add.reduceat(points, starts_of(sizes))
     middle /= np.linalg.norm(middle, axis=1, keepdims=True)
-    along = [np.einsum("ij,ij->i", points, axis[group]) for axis in (*_east_and_north(middle), middle)]
+    axes = (*_east_and_north(middle), middle)
+    along = [np.einsum("ij,ij->i", points, axis[group]) for axis in axes]
     flat = np.column_stack(along[:2]) / along[2][:, None]
 
     order = np.lexsort((flat[:, 1], flat[:, 0], group))

@@ -44,13 +44,15 @@ class Classifier:
             return cls(math.log((positives + 1) / (total - positives + 1)), {}, {})
         means = {name: average or 0.0 for name, average in zip(features, averages)}
         vector = array_to_vector(F.array(*(F.nvl(name, F.lit(means[name])) for name in features)))
-        training = examples.select(F.col(label).cast("double").alias("label"), vector.alias("features"))
+        training = examples.select(F.col(label).cast("double"), vector).toDF("label", "features")
         model = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(training)
-        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())), means)
+        weights = dict(zip(features, model.coefficients.toArray().tolist()))
+        return cls(model.intercept, weights, means)
 
     def score(self) -> Column:
         """The probability of the label, for rows that have the feature columns."""
-        terms = (F.nvl(name, F.lit(self.means[name])) * w for name, w in sorted(self.weights.items()))
+        weighted = sorted(self.weights.items())
+        terms = (F.nvl(name, F.lit(self.means[name])) * weight for name, weight in weighted)
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
@@ -80,7 +82,7 @@ class Training:
 def train_and_score(
     examples: DataFrame, label: str, features: Sequence[str], model_dir: str
 ) -> Training:
-    """Fit on the labelled examples that are not ``held_out``, save the model, and score them all."""
+    """Fit on the labelled examples that are not ``held_out``, save the model and score all."""
     labelled = examples.dropna(subset=label)
     model = Classifier.fit(labelled.where("NOT held_out"), label, features)
     model.save(examples.sparkSession, model_dir)

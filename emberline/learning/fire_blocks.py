@@ -1,4 +1,4 @@
-"""Telling blocks of sentinel-2 imagery with a fire from those without, with detections as labels."""
+"""Telling sentinel-2 blocks with a fire from those without, with detections as labels."""
 
 from __future__ import annotations
 
@@ -42,7 +42,8 @@ def blocks_with_fire(detections: DataFrame, flat: DataFrame) -> DataFrame:
     """The distinct blocks of flat scenes that hold a detection of about the scene's time."""
     grid = [*SAME_VIEW, "grid_size"]
     points = usable_detections(detections)
-    pairs = join_scene_candidates(points, flat.select(*grid).distinct(), [SENTINEL_2], hours_to_ms(MAX_HOURS))
+    views = flat.select(*grid).distinct()
+    pairs = join_scene_candidates(points, views, [SENTINEL_2], hours_to_ms(MAX_HOURS))
     burning = pairs.select(
         *grid, block_of(pixel_x()).alias("block_x"), block_of(pixel_y()).alias("block_y")
     )
@@ -59,8 +60,10 @@ def train_fire_blocks(
     """Learn ``has_fire`` from the blocks of earlier scenes, and score every block."""
     flat = flatten_scenes(scenes, [SENTINEL_2]).dropna(subset=SAME_VIEW)
     held_out = (utc_day("time_start_ms") >= F.lit(held_out_from)).alias("held_out")
-    described = materialize(block_features(blocks).join(flat.select("scene_id", held_out), "scene_id"))
-    burning = blocks_with_fire(detections, flat.join(described.select("scene_id").distinct(), "scene_id"))
+    split = flat.select("scene_id", held_out)
+    described = materialize(block_features(blocks).join(split, "scene_id"))
+    stored = flat.join(described.select("scene_id").distinct(), "scene_id")
+    burning = blocks_with_fire(detections, stored)
     examples = described.join(burning.withColumn("has_fire", F.lit(True)), BLOCK, "left")
     labelled = materialize(examples.fillna(False, subset="has_fire"))
     return train_and_score(labelled, "has_fire", BLOCK_STATISTICS, model_dir)

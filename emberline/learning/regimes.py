@@ -31,10 +31,11 @@ def fire_regime_clusters(detections: DataFrame, regimes: int = 6, seed: int = 0)
     """The ``season_profiles`` with their ``regime``: one of that many non-empty k-means clusters,
     or of fewer if there are fewer distinct profiles."""
     profiles = materialize(season_profiles(detections).orderBy("cell_y", "cell_x"))
-    distinct = sorted(row[0] for row in profiles.select("month_shares").distinct().take(regimes + 1))
+    distinct = sorted(profiles.select("month_shares").distinct().take(regimes + 1))
     if len(distinct) <= regimes:
-        each = F.array(*map(F.lit, distinct)).cast("array<array<double>>")
-        return profiles.withColumn("regime", (F.array_position(each, F.col("month_shares")) - 1).cast("int"))
+        each = F.array(*(F.lit(row.month_shares) for row in distinct)).cast("array<array<double>>")
+        place = F.array_position(each, F.col("month_shares")).cast("int")
+        return profiles.withColumn("regime", place - 1)
 
     vectors = profiles.withColumn("features", array_to_vector("month_shares"))
     for start in range(_STARTS):

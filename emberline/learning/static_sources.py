@@ -12,18 +12,18 @@ from emberline.functions.times import acquisition_day
 from emberline.learning.classifier import HELD_OUT_FROM, Classifier, Training, train_and_score
 
 # Percentages that stand for the low, nominal and high confidence of the viirs sensors.
-_CONFIDENCE_LEVELS = {"l": 20.0, "n": 55.0, "h": 90.0}
+_LEVELS = {"l": 20.0, "n": 55.0, "h": 90.0}
 
 
 def reading_features() -> dict[str, Column]:
     """What the model sees of a detection. Implausible readings count as unknown."""
-    confidence = F.col("confidence")
+    percent, level = F.col("confidence").try_cast("double"), lookup("confidence", _LEVELS)
     readings = {
         "_brightness": F.col("brightness"),
         "_background": F.col("background"),
         "_log_power": F.log1p("frp"),
         "_pixel_area": F.col("scan_km") * F.col("track_km"),
-        "_confidence": F.coalesce(lookup(confidence, _CONFIDENCE_LEVELS), confidence.try_cast("double")),
+        "_confidence": F.coalesce(level, percent),
         "_at_night": (F.col("daynight") == "N").cast("double"),
         "_is_modis": (F.col("firms_sensor") == "modis").cast("double"),
     }
@@ -42,7 +42,8 @@ def train_static_sources(
             **features,
         }
     )
-    return train_and_score(examples.dropna(subset="held_out"), "is_static", list(features), model_dir)
+    dated = examples.dropna(subset="held_out")
+    return train_and_score(dated, "is_static", list(features), model_dir)
 
 
 def score_static_sources(detections: DataFrame, model_dir: str) -> DataFrame:

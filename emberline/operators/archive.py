@@ -110,7 +110,10 @@ def archive_coverage(
     arrived = (
         judge_files(archive)
         .groupBy(*YEARLY_FILE)
-        .agg(F.expr("count(*) AS files"), F.expr("sum(if(problem IS NULL, row_count, NULL)) AS rows"))
+        .agg(
+            F.count("*").alias("files"),
+            F.expr("sum(row_count) FILTER (WHERE problem IS NULL) AS rows"),
+        )
     )
     status = (
         F.when(F.isnull("files"), "missing")

@@ -25,8 +25,10 @@ def stack_blocks(blocks: DataFrame, bands: Iterable[str] | None = None) -> DataF
 
 def pick_bands(stacked: DataFrame, bands: Mapping[str, str | Column]) -> DataFrame:
     """Keep the stacks that have all ``bands``, with each one's samples as a column."""
-    places = {name: F.array_position("layers.band", band) for name, band in bands.items()}
-    samples = {name: F.get("layers", place.cast("int") - 1).samples for name, place in places.items()}
+    samples = {
+        name: F.get("layers", F.array_position("layers.band", band).cast("int") - 1).samples
+        for name, band in bands.items()
+    }
     return stacked.withColumns(samples).dropna(subset=list(bands)).drop("layers")
 
 

@@ -21,7 +21,7 @@ from emberline.functions.geo import EARTH_RADIUS_KM, sphere_xyz
 from emberline.kernels.linking import LINK_CELLS, REACH_CELLS, label_tiles
 from emberline.operators.components import TASK_EDGES, connected_components, replace_by_root
 from emberline.operators.grouping import extended_schema, map_groups
-from emberline.session import lookup_table, materialize, materialize_counted
+from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 
 _AXES = ("_period", "_x", "_y", "_z")
 _TILE = [f"_tile{axis}" for axis in _AXES]
@@ -78,7 +78,8 @@ def cluster_points(
         tiles.with_home(placed).groupBy(*_TILE).count().where(f"count > {tiling.task_rows}")
     )
     if crowded_tiles:
-        labelled, links = _label_with_spots(placed, lookup_table(crowded), tiles)
+        crowded = broadcast_if_small(crowded, crowded_tiles)
+        labelled, links = _label_with_spots(placed, crowded, tiles)
     else:
         copies = tiles.label(placed)
         labelled, links = copies.where("_home"), _seams(copies)

@@ -111,8 +111,9 @@ def index_detections(detections: DataFrame, per: Sequence[str] = ()) -> DataFram
 
 
 def deliveries(detections: DataFrame) -> DataFrame:
-    """The usable detections with all their columns, and ``detected_at``."""
-    return judge_detections(detections).where("verdict = 'ok'").drop("verdict")
+    """The usable detections with all their columns, their ``day`` and ``detected_at``."""
+    usable = with_detection_time(detections).where(is_located() & F.isnotnull("time_ms"))
+    return usable.withColumn("detected_at", F.timestamp_millis("time_ms")).drop("time_ms")
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:

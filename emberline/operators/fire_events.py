@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +31,12 @@ def cluster_detections(points: DataFrame, max_km: float = LINK_KM, day_gap: int
 def daily_fire_catalog(detections: DataFrame, max_km: float = LINK_KM) -> DataFrame:
     """One row per daily fire: where it was first reported, its size, time span and peak power."""
     points = usable_detections(detections, "country", "firms_sensor", "frp")
+    of_first = ["latitude", "longitude", "country"]
     return (
         cluster_detections(points, max_km)
         .groupBy(F.col("first_id").alias("first_detection_id"), "day")
         .agg(
-            *(F.min_by(name, "detection_id").alias(name) for name in ("latitude", "longitude", "country")),
+            *(F.min_by(name, "detection_id").alias(name) for name in of_first),
             F.count("*").alias("detections"),
             F.count_distinct("firms_sensor").alias("sensors"),
             F.timestamp_millis(F.min("time_ms")).alias("first_seen"),
@@ -148,8 +146,8 @@ def fire_perimeters(detections: DataFrame, max_km: float = LINK_KM) -> DataFrame
     """Each daily fire's ``outline``, the convex hull of its pixels, with its area and length.
 
     A pixel is ``scan_km`` from west to east by ``track_km``, so a lone detection has an area too.
-    The hull bridges unburned bays, which makes the area an upper estimate. Each batch is reduced
-    to its own outline corners before the shuffle, so a huge fire sends only those to its task.
+    The hull bridges unburned bays, which makes the area an upper estimate. Each task reduces its
+    pixels to their outline corners before the shuffle, so a huge fire sends only those.
     """
     points = usable_detections(detections, "firms_sensor", "scan_km", "track_km")
     nominal = F.when(F.col("firms_sensor") == "modis", MODIS_PIXEL_KM).otherwise(VIIRS_PIXEL_KM)
@@ -159,13 +157,9 @@ def fire_perimeters(detections: DataFrame, max_km: float = LINK_KM) -> DataFrame
     )
     sized = points.select("detection_id", "latitude", "longitude", "day", *sides)
     pixels = cluster_detections(sized, max_km).withColumns(dict(zip("xyz", sphere_xyz(1.0))))
-
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(outer_corners, filter(len, batches))
-
     fire = "first_id bigint, day date"
     corners = pixels.select("first_id", "day", *"xyz", "width", "height").mapInArrow(
-        reduce_batches, f"{fire}, x double, y double, z double"
+        outer_corners, f"{fire}, x double, y double, z double"
     )
     schema = f"{fire}, outline array<struct<lon:double,lat:double>>, area double, perimeter double"
     return map_groups(corners, ["first_id"], outlines, schema).select(

@@ -43,7 +43,7 @@ def number_fires(grouped: DataFrame) -> DataFrame:
     fires = grouped.where("row_order = first_id").select("day", "first_id")
     numbers = number_rows(fires, "fire_id", ["day", "first_id"]).drop("day")
     numbered = grouped.join(lookup_table(numbers), "first_id", "left")
-    return numbered.select(*grouped.columns, F.nvl("fire_id", F.lit(UNPLACED_FIRE)).alias("fire_id"))
+    return numbered.select(*grouped.columns, "fire_id").fillna(UNPLACED_FIRE, subset="fire_id")
 
 
 def assign_fire_ids(features: DataFrame, max_km: float = LINK_KM) -> DataFrame:

@@ -91,10 +91,8 @@ def fire_season_anomalies(detections: DataFrame, baseline_years: int = 5) -> Dat
         monthly_detections(detections, *source)
         .withColumn("is_first", F.row_number().over(whole_record.orderBy("year", "month")) == 1)
         .withColumn("last_year", F.max("year").over(whole_record))
-        .selectExpr(
-            *source,
-            f"inline(array_append(if(is_first, {zeros}, array()), struct(year, month, detections)))",
-        )
+        .withColumn("zeros", F.expr(f"if(is_first, {zeros}, array())"))
+        .selectExpr(*source, "inline(array_append(zeros, struct(year, month, detections)))")
         .groupBy(*source, "year", "month")
         .agg(F.sum("detections").alias("detections"))
         .withColumn("baseline", F.avg("detections").over(earlier_years))

@@ -25,7 +25,7 @@ from emberline.operators.grouping import extended_schema, map_groups
 from emberline.operators.rasters import BURN_BANDS
 from emberline.operators.scenes import filter_cloud, flatten_scenes
 from emberline.profiles import SENTINEL_2, Satellite
-from emberline.session import lookup_table, materialize, materialize_counted
+from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 from emberline.settings import CLOUD_LIMIT
 
 # Most blocks of one place and year whose medians a task takes in memory: about 10 MB of samples.
@@ -106,7 +106,7 @@ def yearly_median_composite(
     )
     if not deep_places:
         return _medians_by_stack(layers)
-    deep = lookup_table(deep)
+    deep = broadcast_if_small(deep, deep_places)
     shallow = _medians_by_stack(layers.join(deep, _PLACE, "left_anti"))
     return shallow.unionByName(_medians_by_pixel(layers.join(deep, _PLACE, "left_semi")))
 

@@ -114,7 +114,10 @@ def latest_log_rows(log: DataFrame) -> DataFrame:
     return (
         log.dropna(subset="thumbnail_file")
         .groupBy(*IMAGE)
-        .agg(F.max_by(F.struct("log_id", *others), "log_id").alias("last"), F.expr("count(*) copies"))
+        .agg(
+            F.max_by(F.struct("log_id", *others), "log_id").alias("last"),
+            F.count("*").alias("copies"),
+        )
         .select(*IMAGE, "last.*", "copies")
         .withColumns({"point_idx": thumbnail_index(), "image_rank": thumbnail_rank()})
     )

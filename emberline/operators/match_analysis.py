@@ -114,15 +114,11 @@ def match_parameter_sweep(
     settings = list(product(hours, cloud_limits))
     strictest = F.coalesce(*(F.when(is_clear(limit), limit) for limit in sorted(cloud_limits)))
     flat = filter_cloud(flatten_scenes(scenes, [satellite]), max(cloud_limits))
-    views = distinct_views(flat.withColumn("clear_under", strictest), "has_bands", per=["clear_under"])
+    classed = flat.withColumn("clear_under", strictest)
+    views = distinct_views(classed, "has_bands", per=["clear_under"])
     points = usable_detections(detections).where(in_mission([satellite]))
     pairs = join_scene_candidates(points, views, [satellite], hours_to_ms(max(hours)))
-    choices = ", ".join(
-        f"""struct({window} AS max_hours, {limit} AS cloud_limit,
-            min(struct(offset_ms, scene_id, has_bands)) FILTER (WHERE clear_under <= {limit}
-                AND offset_ms >= {-window * HOUR_MS} AND offset_ms < {window * HOUR_MS}) AS chosen)"""
-        for window, limit in settings
-    )
+    choices = ", ".join(_earliest_under(*each) for each in settings)
     setting = ["max_hours", "cloud_limit"]
     yields = (
         pairs.withColumn("offset_ms", F.expr("time_start_ms - time_ms"))
@@ -139,3 +135,11 @@ def match_parameter_sweep(
     )
     grid = small_table(detections.sparkSession, settings, "max_hours int, cloud_limit int")
     return grid.join(yields, setting, "left").fillna(0, subset=["matches", "scenes_used"])
+
+
+def _earliest_under(max_hours: int, cloud_limit: int) -> str:
+    """An aggregate over a detection's pairs: the setting, and the scene ``chosen`` under it."""
+    window = max_hours * HOUR_MS
+    allowed = f"clear_under <= {cloud_limit} AND offset_ms >= {-window} AND offset_ms < {window}"
+    chosen = f"min(struct(offset_ms, scene_id, has_bands)) FILTER (WHERE {allowed})"
+    return f"struct({max_hours} AS max_hours, {cloud_limit} AS cloud_limit, {chosen} AS chosen)"

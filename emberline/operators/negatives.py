@@ -13,7 +13,9 @@ from emberline.operators.matching import nearest_scene
 from emberline.profiles import SENTINEL_2, Satellite
 
 
-def project_negatives(features: DataFrame, seed: int, satellite: Satellite = SENTINEL_2) -> DataFrame:
+def project_negatives(
+    features: DataFrame, seed: int, satellite: Satellite = SENTINEL_2
+) -> DataFrame:
     """A no-fire log row for each usable dataset row, with its ``row_order`` and drawn ``time_ms``.
 
     ``image_date`` is the drawn time, not that of a scene.
@@ -40,9 +42,9 @@ def scenes_of_negatives(
 def negative_name_collisions(features: DataFrame) -> DataFrame:
     """The no-fire names that several rows would get, and from how many places and sources."""
     located = is_located()
-    place = (F.when(located, F.col(name)).alias(name) for name in ("latitude", "longitude"))
+    place = {name: F.when(located, F.col(name)) for name in ("latitude", "longitude")}
     return (
-        features.select(negative_name().alias("negative_file"), "row_order", "detecion_source", *place)
+        features.withColumns({"negative_file": negative_name(), **place})
         .groupBy("negative_file")
         .agg(
             F.count("*").alias("row_count"),

@@ -6,7 +6,7 @@ Matches are read twice, first to learn which blocks they need, so pass them mate
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +70,7 @@ def stretch_rgb(blocks: DataFrame, scenes: DataFrame, satellites: Sequence[Satel
 
 
 def with_chip_window(matches: DataFrame, buffer_m: Column) -> DataFrame:
-    """Add the ``chip``, the pixels under its edges, and those cut to the grid: ``x_min`` to ``y_max``."""
+    """Add the ``chip``, the pixels under its edges, and its window: those cut to the grid."""
     edges = {
         "centre_x": pixel_x(),
         "west_x": pixel_x("chip.west"),
@@ -146,7 +146,8 @@ def render_thumbnails(
     windows = with_chip_window(_with_stored_scene(matches, blocks), buffer_m)
     wanted = _blocks_of_windows(windows, wrap=True)
     keep = [*keys, *carry]
-    settings = {"file_name": F.expr("file_name" if folder else "''"), **display_settings(satellites)}
+    file_name = F.col("file_name") if folder else F.lit("")
+    settings = {"file_name": file_name, **display_settings(satellites)}
     columns = dict.fromkeys([*keep, *BLOCK, "satellite", "file_name", *ThumbnailRenderer.SETTINGS])
     wanted = wanted.withColumns(settings).select(*columns)
     stacks = fetch_blocks(wanted, blocks, _display_bands(satellites))
@@ -157,9 +158,11 @@ def render_thumbnails(
     return rendered.drop("png") if folder else rendered
 
 
-def with_thumbnail_outcome(matches: DataFrame, rendered: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_thumbnail_outcome(
+    matches: DataFrame, rendered: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Add ``ok`` and the channel sums, null on failure, to every match."""
-    outcome = rendered.select(*keys, *CHANNEL_SUMS).hint("merge")
+    outcome = rendered.select(*keys, *CHANNEL_SUMS)
     return matches.join(outcome, list(keys), "left").withColumn("ok", F.isnotnull("red_sum"))
 
 

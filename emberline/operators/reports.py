@@ -29,11 +29,13 @@ def country_counts(features: DataFrame) -> DataFrame:
 def cloud_stats(features: DataFrame) -> DataFrame:
     """The count, mean and sample deviation of cloud cover, and the mean less and plus that."""
     cloud = nan_to_null("cloud_pct")
-    return features.agg(
+    stats = features.agg(
         F.count(cloud).alias("value_count"),
         F.avg(cloud).alias("cloud_mean"),
         F.stddev_samp(cloud).alias("cloud_std"),
-    ).selectExpr("*", "cloud_mean - cloud_std AS lower_line", "cloud_mean + cloud_std AS upper_line")
+    )
+    lines = "cloud_mean - cloud_std AS lower_line", "cloud_mean + cloud_std AS upper_line"
+    return stats.selectExpr("*", *lines)
 
 
 def cloud_histogram(features: DataFrame, bins: int = 10) -> DataFrame:

@@ -86,13 +86,10 @@ def distinct_views(flat: DataFrame, *columns: str, per: Sequence[str] = ()) -> D
     The row has the smallest ``scene_id``, that scene's ``columns`` and the number of ``copies``.
     Scenes that differ in a ``per`` column stay apart.
     """
-    return (
-        flat.groupBy(*SAME_VIEW, *per)
-        .agg(
-            F.expr("min(scene_id) AS scene_id"),
-            F.expr("count(*) AS copies"),
-            *(F.expr(f"min_by({name}, scene_id) AS {name}") for name in columns),
-        )
+    return flat.groupBy(*SAME_VIEW, *per).agg(
+        F.min("scene_id").alias("scene_id"),
+        F.count("*").alias("copies"),
+        *(F.min_by(name, "scene_id").alias(name) for name in columns),
     )
 
 
@@ -107,9 +104,8 @@ def _bucket(millis: str) -> str:
 
 def _list_under_cells(flat: DataFrame) -> DataFrame:
     west, east = _cell("west", 180), _cell("east", 180)
-    wrapped = (
-        f"array_union(sequence({west}, {_cell('180', 180)}), sequence({_cell('-180', 180)}, {east}))"
-    )
+    far_west, far_east = _cell("-180", 180), _cell("180", 180)
+    wrapped = f"array_union(sequence({west}, {far_east}), sequence({far_west}, {east}))"
     first, last = _bucket("time_start_ms - _window_ms"), _bucket("time_start_ms + _window_ms")
     return (
         flat.where(_CAN_COVER)

@@ -34,9 +34,11 @@ def burning_cell_sketches(detections: DataFrame, per_degree: int = 100) -> DataF
 def burning_cell_totals(sketches: DataFrame) -> DataFrame:
     """Detections and estimated distinct ``cells`` per country and year, either being null in a
     subtotal. A country and year may have several sketches, such as one per delivery."""
+    merged = F.hll_union_agg("sketch")
+    # A sketch that was never united with another estimates by the order in which it saw its cells.
     totals = [
         F.expr("coalesce(sum(detections), 0) AS detections"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS cells"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("cells"),
     ]
     groupings = [["country", "year"], ["country"], ["year"]]
     subtotals = sketches.groupingSets(groupings, "country", "year").agg(*totals)

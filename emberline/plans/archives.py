@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.names import source_name
+from emberline.functions.names import source_label, source_name
 from emberline.operators.archive import (
     Archive,
     distinct_names,
@@ -26,9 +26,9 @@ from emberline.profiles import ALL_INSTRUMENTS, find_instruments
 from emberline.schemas import ARCHIVE_READINGS, DETECTION_CORE, ddl
 from emberline.session import materialize, run_together
 from emberline.settings import MatchSettings
-from emberline.sources.archive import scan_archive
-from emberline.sources.csv_tables import scan_by_layout, typed, union_by_name, write_csv
-from emberline.sources.files import Storage, decoded, partition_folder
+from emberline.sources.archive import file_name_of, scan_archive
+from emberline.sources.csv_tables import scan_by_layout, typed, union_by_name, write_csv_per_key
+from emberline.sources.files import Storage, glob_escape
 from emberline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -44,11 +44,6 @@ class MergedArchive:
     skipped: dict[str, str]
 
 
-def merged_path(merged_dir: str, sensor: str, country: str) -> str:
-    """Where the merged CSV of a sensor code and country lies."""
-    return partition_folder(merged_dir, "source", f"{sensor}_{country.replace(' ', '_')}")
-
-
 def typed_readings(archive: Archive, judged: DataFrame) -> DataFrame:
     """The records of the readable files, with the readings that all jobs know parsed."""
     columns = {name: name for name in ARCHIVE_READINGS}
@@ -63,7 +58,7 @@ def merge_archives(
     country: str | None = None,
     leave: Collection[str] = (),
 ) -> MergedArchive:
-    """Write a CSV table with all rows and columns of each sensor and country's yearly files.
+    """Write all rows and columns of each source's yearly files to ``{sensor}_{country}.csv``.
 
     The table of a source that is merged again is replaced; sources named in ``leave`` are not
     touched. Unreadable files are reported and skipped. Only yearly files are opened, so earlier
@@ -71,7 +66,8 @@ def merge_archives(
     """
     archive = scan_archive(spark, archive_dir, _wanted_files(instrument, country, leave))
     judged = materialize(judge_files(archive))
-    files = judged.withColumn("source", source_name()).sort("file_name").collect()
+    files = judged.withColumn("source", source_name()).collect()
+    files.sort(key=lambda file: file.file_name)
     skipped = {file.file_name: file.problem for file in files if file.problem}
     for name, problem in skipped.items():
         log.warning("Skipped %s: %s", name, problem)
@@ -83,16 +79,14 @@ def merge_archives(
     for source, its_headers in headers.items():
         sources_by_layout[frozenset().union(*its_headers)].append(source)
 
+    def place(source: str, table: str) -> None:
+        Storage(spark).replace(table, f"{merged_dir}/{source}.csv")
+
     def write(sources: list[str]) -> int:
         alike = judged.where(source_name().isin(sources))
-        columns = distinct_names(headers[sources[0]])
-        rows = union_archives(archive, alike, columns).withColumn("source", source_name())
-        rows = rows.drop("firms_sensor", "country")
-        written = write_csv(rows, merged_dir, by=["source"], partitionOverwriteMode="dynamic")
-        for source in set(sources) - {file.source for file in readable if file.row_count}:
-            header_only = small_table(spark, [], rows.drop("source").schema)
-            write_csv(header_only, partition_folder(merged_dir, "source", source))
-        return written
+        aligned = union_archives(archive, alike, distinct_names(headers[sources[0]]))
+        labelled = aligned.withColumn("source", source_name()).drop("firms_sensor", "country")
+        return write_csv_per_key(labelled, "source", merged_dir, place, sources)
 
     rows = sum(run_together(spark, *(partial(write, each) for each in sources_by_layout.values())))
     log.info("Merged %d rows of %d files into %s", rows, len(readable), merged_dir)
@@ -115,16 +109,15 @@ def ensure_merged(
     country: str | None = None,
 ) -> dict[str, str]:
     """Merge the requested sources that have no merged table yet; return the path of each."""
-    storage = Storage(spark)
-    present = storage.partitions(merged_dir, "source")
-    merge_archives(spark, archive_dir, merged_dir, instrument, country, leave=present)
-    codes = [each.code for each in find_instruments(instrument)]
-    return {
-        source: path
-        for source, path in storage.partitions(merged_dir, "source").items()
-        if (sensor := source.partition("_")[0]) in codes
-        and (country is None or path == merged_path(merged_dir, sensor, country))
-    }
+
+    def merged_sources() -> list[str]:
+        place = "*" if country is None else glob_escape(country.replace(" ", "_"))
+        patterns = (f"{each.code}_{place}.csv" for each in find_instruments(instrument))
+        names = (name for pattern in patterns for name in Storage(spark).find(merged_dir, pattern))
+        return [name.removesuffix(".csv") for name in names]
+
+    merge_archives(spark, archive_dir, merged_dir, instrument, country, leave=merged_sources())
+    return {source: f"{merged_dir}/{source}.csv" for source in merged_sources()}
 
 
 def detections_path(
@@ -136,7 +129,8 @@ def detections_path(
         return settings.csv_path
     if not settings.country or settings.instrument in (None, ALL_INSTRUMENTS):
         raise ValueError("A run needs a detection file, or else a country and one instrument")
-    path = merged_path(merged_dir, find_instruments(settings.instrument)[0].code, settings.country)
+    (instrument,) = find_instruments(settings.instrument)
+    path = f"{merged_dir}/{instrument.code}_{settings.country.replace(' ', '_')}.csv"
     if archive_dir and not Storage(spark).exists(path):
         merge_archives(spark, archive_dir, merged_dir, settings.instrument, settings.country)
     if not Storage(spark).exists(path):
@@ -159,7 +153,8 @@ def match_archive(
     indexed = index_detections(work, per=["detecion_source"])
     points = keep_usable(indexed, *POINT)
     keys = ["detection_id", "detecion_source"]
-    matches = materialize(project_features(match_scenes(points, scenes, satellites, settings, keys)))
+    pairs = match_scenes(points, scenes, satellites, settings, keys)
+    matches = materialize(project_features(pairs))
 
     suffix, runs = run_name("", settings.satellite), {}
     for source, path in paths.items():
@@ -174,8 +169,7 @@ def match_archive(
 def _scan_merged(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The detections of merged tables, each labelled with its table's source."""
     schema = {"detection_id": "bigint", **DETECTION_CORE}
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/source=", -1), "/", 1)
-    source = decoded(decoded(folder)).alias("detecion_source")
+    source = source_label(file_name_of("_metadata.file_path")).alias("detecion_source")
     layouts = (typed(text.select(*schema, source), schema) for text in scan_by_layout(spark, paths))
     nothing = small_table(spark, [], f"{ddl(schema)}, detecion_source string")
     return union_by_name([nothing, *layouts])

@@ -53,7 +53,7 @@ class SceneStore:
         return self.current.read()
 
     def merge(self, scenes: DataFrame) -> None:
-        """Insert new acquisitions, replace reprocessed ones, and set aside unidentifiable scenes."""
+        """Insert new acquisitions and replace reprocessed ones; quarantine the unidentifiable."""
         identified = F.expr("tile_code IS NOT NULL AND properties.time_start IS NOT NULL")
         rewritten, set_aside = run_together(
             scenes.sparkSession,

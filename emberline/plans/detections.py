@@ -1,4 +1,4 @@
-"""Jobs on detection tables: cutting out a sector, validating, excluding and keeping them current."""
+"""Jobs that filter, validate and summarise detection tables, and keep them current."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from emberline.operators.proximity import RADIUS_KM, exclude_near_points
 from emberline.operators.runs import SOURCE
 from emberline.profiles import SENSOR_CODES
 from emberline.schemas import DETECTIONS, ddl
-from emberline.session import counted, materialize_counted, run_together
+from emberline.session import counted, materialize, materialize_counted, run_together
 from emberline.sources.csv_tables import parse, scan_csv, table_name, union_by_name, write_csv
 from emberline.sources.files import Storage
 from emberline.sources.tables import small_table, write_table
@@ -79,26 +79,28 @@ def validate_detections(detections: DataFrame, output_dir: str) -> Filtered:
 def prepare_work_lists(detections: DataFrame, satellite: str) -> tuple[DataFrame, int]:
     """Number each source's detections for a satellite's runs; also return how many were dropped
     as older than its mission. An unknown satellite drops none."""
-    dated = detections.where(acquisition_day().isNotNull())
-    indexed, with_date, within_mission = run_together(
+    days = detections.groupBy("acq_date").count().where(acquisition_day().isNotNull())
+
+    def count_dropped() -> int:
+        dated = materialize(days)
+        too_early = dated.exceptAll(filter_mission_start(dated, satellite))
+        return too_early.agg(F.sum("count")).first()[0] or 0
+
+    indexed, dropped = run_together(
         detections.sparkSession,
         lambda: index_detections(filter_mission_start(detections, satellite), per=SOURCE),
-        dated.count,
-        filter_mission_start(dated, satellite).count,
+        count_dropped,
     )
-    log.info("Dropped %d detections older than %s", with_date - within_mission, satellite)
-    return indexed, with_date - within_mission
+    log.info("Dropped %d detections older than %s", dropped, satellite)
+    return indexed, dropped
 
 
 def exclude_places(
     detections: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM
 ) -> tuple[DataFrame, int]:
     """Return the detections that are not near one of ``places``, and how many were."""
-    (remaining, kept), rows_in = run_together(
-        detections.sparkSession,
-        lambda: materialize_counted(exclude_near_points(detections, places, radius_km)),
-        detections.count,
-    )
+    remaining = exclude_near_points(detections, places, radius_km)
+    kept, rows_in = run_together(detections.sparkSession, remaining.count, detections.count)
     log.info("Excluded %d of %d detections", rows_in - kept, rows_in)
     return remaining, rows_in - kept
 
@@ -110,7 +112,8 @@ def compare_sensor_hours(spark: SparkSession, csv_paths: Mapping[str, str]) -> D
         if code not in csv_paths or not storage.exists(csv_paths[code]):
             log.warning("There is no detection file for %s; its counts are zero", code)
             continue
-        columns = F.lit(code).alias("firms_sensor"), parse(F.col("acq_time"), "int").alias("acq_time")
+        clock = parse(F.col("acq_time"), "int").alias("acq_time")
+        columns = F.lit(code).alias("firms_sensor"), clock
         tables.append(scan_csv(spark, csv_paths[code]).select(*columns))
     return reports.hourly_by_sensor(union_by_name(tables))
 

@@ -25,7 +25,7 @@ from emberline.operators.runs import SOURCE, is_resumable, pending_detections, r
 from emberline.operators.scene_join import for_each_satellite
 from emberline.profiles import SATELLITES, Satellite
 from emberline.schemas import DETECTION_CORE
-from emberline.session import materialize, materialize_counted
+from emberline.session import broadcast_if_small, materialize, materialize_counted
 from emberline.settings import MatchSettings
 from emberline.sources.run_folders import RunCollection, RunFolder
 
@@ -152,7 +152,7 @@ def _write_thumbnails(
     rendered, written = materialize_counted(
         render_thumbnails(named, blocks, [satellite], keys, settings.thumb_size, folder=target)
     )
-    return with_thumbnail_outcome(matches, rendered, keys), written
+    return with_thumbnail_outcome(matches, broadcast_if_small(rendered, written), keys), written
 
 
 def match_every_satellite(
@@ -195,8 +195,8 @@ def render_every_satellite(
     images = materialize(
         render_thumbnails(matches, blocks, satellites, keys, settings.thumb_size, carry)
     )
-    balance = matches.selectExpr("satellite", "1 AS open").union(images.selectExpr("satellite", "-1"))
-    failed = dict(balance.groupBy("satellite").sum("open").collect())
+    asked, done = (dict(rows.groupBy("satellite").count().collect()) for rows in (matches, images))
+    failed = {name: count - done.get(name, 0) for name, count in asked.items()}
     log.info("Failed thumbnails per satellite: %s", failed)
     return images, failed
 

@@ -17,9 +17,9 @@ from emberline.operators.negatives import project_negatives, scenes_of_negatives
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.schemas import NO_FIRE_LOG
-from emberline.session import materialize, materialize_counted
+from emberline.session import lookup_table, materialize_counted
 from emberline.settings import THUMB_SIZE
-from emberline.sources.csv_tables import write_csv
+from emberline.sources.csv_tables import append_csv
 from emberline.sources.files import Storage
 
 log = logging.getLogger(__name__)
@@ -62,9 +62,9 @@ def sample_no_fire_images(
         folder = Storage(features.sparkSession).qualified(output_dir)
         keys = ["row_order"]
         rendered = render_thumbnails(with_scene, blocks, [satellite], keys, size, folder=folder)
-        samples = with_thumbnail_outcome(samples, materialize(rendered), keys)
+        samples = with_thumbnail_outcome(samples, lookup_table(rendered), keys)
     entries = samples.where("ok").withColumn("thumbnail_file", F.col("file_name"))
-    logged = write_csv(entries.select(*NO_FIRE_LOG), f"{output_dir}/{NO_FIRE_LOG_NAME}", "append")
+    logged = append_csv(entries.select(*NO_FIRE_LOG), f"{output_dir}/{NO_FIRE_LOG_NAME}")
     found = with_scene.count()
     log.info("Logged %d samples; %d had no scene, %d failed", logged, total - found, found - logged)
     return NoFireSample(samples, logged, total - found, found - logged)

@@ -10,12 +10,12 @@ from emberline.operators import detections as operators
 from emberline.operators import grids, proximity
 from emberline.operators.runs import SOURCE
 from emberline.plans import detections as plans
-from emberline.profiles import LANDSAT_8, SENSOR_CODES
+from emberline.profiles import LANDSAT_8
 from emberline.queries._inputs import FIRST_LOAD_UNTIL, table_as_csv
 from emberline.schemas import DETECTION_CORE
 from emberline.session import new_workspace
 from emberline.sources import csv_tables
-from emberline.sources.files import partition_folder
+from emberline.sources.files import Storage
 from emberline.sources.tables import read_table, read_tables
 
 
@@ -37,8 +37,7 @@ def hourly_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "sensors")
     times = _detections(spark, data_dir).select("firms_sensor", "acq_date", "acq_time")
     csv_tables.write_csv(times, folder, by=["firms_sensor"])
-    paths = {code: partition_folder(folder, "firms_sensor", code) for code in SENSOR_CODES}
-    return plans.compare_sensor_hours(spark, paths)
+    return plans.compare_sensor_hours(spark, Storage(spark).partitions(folder, "firms_sensor"))
 
 
 def validate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,8 @@ def index_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_near_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detections that are not within 3 km of a listed flare, volcano or the like."""
-    remaining, _ = plans.exclude_places(*read_tables(spark, data_dir, "detections", "exclusion_points"))
+    detections, places = read_tables(spark, data_dir, "detections", "exclusion_points")
+    remaining, _ = plans.exclude_places(detections, places)
     return remaining.select("detection_id", *SOURCE, "acq_date", "acq_time")
 
 
@@ -85,7 +85,8 @@ def fire_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistent_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for the exclusion list: places that were hot in at least six months."""
-    return grids.persistent_hotspots(*read_tables(spark, data_dir, "detections", "exclusion_points"))
+    detections, places = read_tables(spark, data_dir, "detections", "exclusion_points")
+    return grids.persistent_hotspots(detections, places)
 
 
 def fire_season_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def fire_season_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_burning_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct burning ground per country and year, with subtotals from stored sketches."""
+    """The distinct ground that burned per country and year, estimated from stored sketches."""
     return plans.add_burning_cells(_detections(spark, data_dir), new_workspace(spark, "sketches"))
 
 

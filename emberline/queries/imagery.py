@@ -33,7 +33,8 @@ def collect_fire_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the matcher through to PNG files; return each match's outcome and channel sums."""
     detections, scenes, blocks = _inputs(spark, data_dir)
     run = run_match(detections, scenes, new_workspace(spark, "run"), blocks=blocks)
-    return run.matches.select("detection_id", "scene_id", "thumbnail_file", "ok", *rasters.CHANNEL_SUMS)
+    outcome = ["thumbnail_file", "ok", *rasters.CHANNEL_SUMS]
+    return run.matches.select("detection_id", "scene_id", *outcome)
 
 
 def detections_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def detections_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_all_satellite_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PNG images of a run on all satellites, each with its own radius, bands and stretch."""
-    settings, satellites = MatchSettings(max_images=3, thumb_size=256), read_satellites(spark, data_dir)
+    settings = MatchSettings(max_images=3, thumb_size=256)
+    satellites = read_satellites(spark, data_dir)
     images, _ = render_every_satellite(*_inputs(spark, data_dir), settings, satellites)
     return images
 

@@ -20,7 +20,7 @@ def classify_fire_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_static_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to recognise fixed heat sources from the years before 2022, and score every detection."""
+    """Learn to tell fixed heat sources from the years before 2022, and score every detection."""
     detections = read_table(spark, data_dir, "detections")
     training = train_static_sources(detections, new_workspace(spark, "static-source-model"))
     return training.scored.select("detection_id", "is_static", "held_out", "score")

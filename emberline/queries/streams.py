@@ -45,11 +45,12 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = delivery_number(files, F.unix_micros("fetched_at"))
 
     def lay_out(number: int) -> None:
-        write_archive(Archive(files.where(delivery == number), lines), replay.waiting_folder(number))
+        arriving = Archive(files.where(delivery == number), lines)
+        write_archive(arriving, replay.waiting_folder(number))
 
     run_together(spark, *(partial(lay_out, number) for number in range(replay.deliveries)))
     job = ArchiveIngest(spark, replay.watched, new_workspace(spark, "ingest"))
-    play(job.start, replay)
+    play(job, replay)
     return (
         job.detections.read()
         .groupBy("firms_sensor", "country", "acq_date")
@@ -61,7 +62,7 @@ def stream_dedupe_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each observation in the feed."""
     replay, feed = _detection_feed(spark, data_dir)
     job = FirstDeliveries(feed, new_workspace(spark, "first-deliveries"))
-    play(job.start, replay)
+    play(job, replay)
     return without_nan(job.table.read().select("detection_id", *OBSERVATION, "frp", "landed_at"))
 
 
@@ -69,7 +70,7 @@ def stream_match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of arriving detections with the standing catalog."""
     replay, feed = _detection_feed(spark, data_dir)
     job = LiveMatcher(feed, read_table(spark, data_dir, "scenes"), new_workspace(spark, "matches"))
-    play(job.start, replay)
+    play(job, replay)
     return job.table.read()
 
 
@@ -79,7 +80,7 @@ def stream_imagery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     detection_replay, detections = _detection_feed(spark, data_dir)
     scene_replay, scenes = _replay(catalog, F.unix_micros("published_at"))
     job = ImageryAlerts(detections, scenes, new_workspace(spark, "alerts"))
-    play(job.start, detection_replay, scene_replay)
+    play(job, detection_replay, scene_replay)
     return job.read()
 
 
@@ -87,7 +88,7 @@ def stream_hourly_sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Running counts of timely and late detections per sensor and clock hour."""
     replay, feed = _detection_feed(spark, data_dir)
     job = HourlySensorCounts(feed, new_workspace(spark, "hourly"))
-    play(job.start, replay)
+    play(job, replay)
     return job.table.read()
 
 
@@ -95,7 +96,7 @@ def stream_burn_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells of burning per map cell, finished or still open."""
     replay, feed = _detection_feed(spark, data_dir)
     job = BurnSessions(feed, new_workspace(spark, "sessions"))
-    job.report_dropped(*play(job.start, replay))
+    job.report_dropped(*play(job, replay))
     return job.read()
 
 
@@ -105,7 +106,7 @@ def stream_reconcile_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame
     listing = read_table(spark, data_dir, "run_files")
     file_replay, files = _replay(listing, F.unix_micros("modified_at"))
     job = ThumbnailReconciler(log, files, new_workspace(spark, "reconciled"))
-    play(job.start, log_replay, file_replay)
+    play(job, log_replay, file_replay)
     return job.released.read().select("log_id", "run_id", "thumbnail_file", "size_bytes")
 
 
@@ -113,5 +114,5 @@ def stream_daily_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily fires, kept current as detections arrive."""
     replay, feed = _detection_feed(spark, data_dir)
     job = DailyFires(feed, new_workspace(spark, "daily-fires"))
-    play(job.start, replay)
+    play(job, replay)
     return job.table.read()

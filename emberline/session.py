@@ -25,6 +25,11 @@ SESSION_DEFAULTS = {
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Keeps the state of streams on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,7 +41,8 @@ def build_session(
     conf: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Return a session with the settings that suit these jobs; ``conf`` overrides them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})})
+    settings = {**SESSION_DEFAULTS, **(conf or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -78,15 +84,19 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
-    """Prepare a derived table of narrow rows for a join with a larger one.
+    """Materialize a derived table of narrow rows for a join with a larger one."""
+    return broadcast_if_small(*materialize_counted(frame))
 
-    It is broadcast only if its measured size allows. Otherwise both sides are shuffled, and
-    adaptive execution is told, unless the session says otherwise, to always split hot keys.
+
+def broadcast_if_small(stored: DataFrame, rows: int) -> DataFrame:
+    """Have a table broadcast only if its counted ``rows`` allow.
+
+    Otherwise both sides of its join are shuffled, and adaptive execution is told, unless the
+    session says otherwise, to always split hot keys.
     """
-    stored, rows = materialize_counted(frame)
     if rows <= BROADCAST_ROWS:
         return F.broadcast(stored)
-    conf = frame.sparkSession.conf
+    conf = stored.sparkSession.conf
     conf.set(_SPLIT_HOT_KEYS, conf.get(_SPLIT_HOT_KEYS, "true"))
     return stored.hint("merge")
 

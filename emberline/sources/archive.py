@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 from emberline.kernels.arrays import group_sizes, starts_of
 from emberline.kernels.folders import SharedFolder
 from emberline.operators.archive import Archive
-from emberline.session import lookup_table, materialize
+from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 from emberline.sources.files import Storage, decoded, glob_escape
 from emberline.sources.tables import small_table
 
@@ -40,7 +40,8 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def file_name_of(path: str = "path") -> Column:
     """The name of the file, or of the folder of parts, that a scanned path belongs to."""
-    return decoded(F.substring_index(F.regexp_replace(path, _PART, ""), "/", -1))
+    tail = F.regexp_replace(F.substring_index(path, "/", -2), _PART, "")
+    return decoded(F.substring_index(tail, "/", -1))
 
 
 def split_headers(text: DataFrame) -> Archive:
@@ -48,7 +49,7 @@ def split_headers(text: DataFrame) -> Archive:
     text = materialize(text.withColumn("row", F.monotonically_increasing_id()))
     same_file = Window.partitionBy(F.regexp_replace("path", _PART, ""))
     same_name = Window.partitionBy("file_name").orderBy("path", "block")
-    blocks = materialize(
+    blocks, block_count = materialize_counted(
         text.groupBy("path", "block")
         .agg(
             F.expr("min(row) AS first_row"),
@@ -64,8 +65,9 @@ def split_headers(text: DataFrame) -> Archive:
         .groupBy("file_id", "file_name")
         .agg(F.expr("min_by(first_line, path) AS header_line"))
     )
+    offsets = broadcast_if_small(blocks.drop("first_line", "file_name"), block_count)
     lines = (
-        text.join(lookup_table(blocks.drop("first_line", "file_name")), ["path", "block"])
+        text.join(offsets, ["path", "block"])
         .where("block > 0 OR row > first_row")
         .selectExpr("file_id", "lines_before + row - first_row AS line_id", "line_text")
     )
@@ -80,7 +82,7 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_archive(spark: SparkSession, folder: str, wanted: Column | None = None) -> Archive:
-    """Read the files below ``folder``. Those whose ``file_name`` is not ``wanted`` stay unopened."""
+    """Read the files below ``folder``; only those whose ``file_name`` is ``wanted`` are opened."""
     wanted = F.lit(True) if wanted is None else wanted
     text = scan_lines(spark.read, folder).withColumn("file_name", file_name_of())
     files, lines = split_headers(text.where(wanted).drop("file_name"))
@@ -93,11 +95,12 @@ def write_archive(archive: Archive, folder: str, part_lines: int = PART_LINES) -
     sizes = archive.lines.groupBy("file_id").count()
     copy = F.row_number().over(Window.partitionBy("folder", "file_name").orderBy("file_id"))
     apart = F.when(copy > 1, F.expr("concat('copy-', file_id)"))
+    head = F.expr("if(header_line IS NULL AND count IS NULL, '', nvl(header_line, '') || '\n')")
     files = lookup_table(
         archive.files.join(sizes, "file_id", "left").select(
             "file_id",
             F.concat_ws("/", "folder", apart, "file_name").alias("path"),
-            F.expr("if(header_line IS NULL AND count IS NULL, '', nvl(header_line, '') || '\n') head"),
+            head.alias("head"),
             "count",
         )
     )

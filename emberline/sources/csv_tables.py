@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +24,16 @@ DIALECT = {"header": True, "escape": '"'}
 
 
 def table_name(path: str) -> str:
-    """The name of the table at ``path``: ``x`` for ``a/x.csv`` and for ``a/source=x``."""
-    name = path.rstrip("/").rpartition("/")[2]
-    return unquote(name.partition("=")[2]) if "=" in name else name.replace(".csv", "")
+    """The last part of a table's path, without ``.csv``."""
+    return path.rstrip("/").rpartition("/")[2].replace(".csv", "")
 
 
-def write_csv(
-    frame: DataFrame, path: str, mode: str = "overwrite", by: Sequence[str] = (), **options: str
-) -> int:
-    """Write a CSV table, divided into folders ``by`` some columns, and return its row count."""
+def append_csv(frame: DataFrame, path: str, by: Sequence[str] = ()) -> int:
+    """Add parts to a CSV table, divided into folders ``by`` some columns, and count their rows."""
     frame, rows = counted(frame)
-    frame.write.partitionBy(*by).options(**options).csv(
+    frame.write.partitionBy(*by).csv(
         path,
-        mode=mode,
+        mode="append",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -43,6 +42,37 @@ def write_csv(
     return rows()
 
 
+def write_csv(frame: DataFrame, path: str, by: Sequence[str] = ()) -> int:
+    """Write a CSV table in place of any earlier one, and return its row count."""
+    with Storage(frame.sparkSession).replacing(path) as target:
+        return append_csv(frame, target, by)
+
+
+def write_csv_per_key(
+    frame: DataFrame,
+    key: str,
+    folder: str,
+    place: Callable[[str, str], None],
+    expected: Iterable[str] = (),
+) -> int:
+    """Write a CSV table for each value of column ``key`` in one job, and count all their rows.
+
+    The tables are prepared in ``folder``, and ``place(value, table)`` must move each to where it
+    belongs. An ``expected`` value without rows gets a table with only a header.
+    """
+    storage, header = Storage(frame.sparkSession), io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(frame.drop(key).columns)
+    with storage.staging(folder) as staging:
+        rows = append_csv(frame, staging, by=[key])
+        tables = storage.partitions(staging, key)
+        for number, value in enumerate(set(expected) - set(tables)):
+            tables[value] = f"{staging}/empty-{number}"
+            storage.write_text(f"{tables[value]}/part-{uuid.uuid4()}.csv", header.getvalue())
+        for value, table in tables.items():
+            place(value, table)
+    return rows
+
+
 def scan_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Read tables with the same header as text. An empty field is null unless it is quoted.
 

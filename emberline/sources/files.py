@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyarrow.fs import FileSelector
@@ -75,8 +77,7 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
-        folder = path.rpartition("/")[0]
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
         system, location = self._locate(draft)
         if system.getScheme() == "file":
             # A checksum beside the file would make it unreadable once someone edits it.
@@ -98,6 +99,27 @@ class Storage:
         if not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Put ``source`` at ``target``. What was there is kept, in ``_replaced`` beside it."""
+        if self.exists(target):
+            parent, name = posixpath.split(self.qualified(target))
+            stamp = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
+            self.move(target, f"{parent}/_replaced/{stamp}_{name}")
+        self.move(source, target)
+
+    @contextmanager
+    def replacing(self, target: str) -> Iterator[str]:
+        """A free path at which to write the table that is to be at ``target``.
+
+        An earlier table stays in place until the new one is complete.
+        """
+        if not self.exists(target):
+            yield target
+            return
+        with self.staging(posixpath.dirname(self.qualified(target))) as staging:
+            yield f"{staging}/table"
+            self.replace(f"{staging}/table", target)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden folder in ``parent`` to prepare files in; it is removed afterwards."""
@@ -115,12 +137,6 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def partition_folder(table: str, column: str, value: str) -> str:
-    """The folder in which Spark stores one value of a partition column."""
-    escaped = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
-    return f"{table}/{column}={escaped}"
-
-
 def decoded(path: Column) -> Column:
     """A piece of ``_metadata.file_path`` without its percent-encoding."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -13,7 +13,7 @@ from emberline.functions.names import is_thumbnail
 from emberline.functions.numbers import without_nan
 from emberline.kernels.folders import SharedFolder
 from emberline.schemas import LOG, ddl
-from emberline.sources.csv_tables import DIALECT, write_csv
+from emberline.sources.csv_tables import DIALECT, append_csv, write_csv_per_key
 from emberline.sources.files import Storage, decoded, glob_escape
 from emberline.sources.tables import small_table
 
@@ -54,7 +54,7 @@ class RunFolder:
 
     def append_log(self, rows: DataFrame) -> int:
         """Add the log columns of ``rows`` as new parts, and return how many rows they are."""
-        return write_csv(rows.select(*LOG), self.log_folder(), mode="append")
+        return append_csv(rows.select(*LOG), self.log_folder())
 
     def read_log(self) -> DataFrame:
         """The nine log columns; no rows if nothing has been logged."""
@@ -117,16 +117,10 @@ class RunCollection:
         Each of ``run_ids`` has a log afterwards, if only a header.
         """
         rows = rows.select("run_id", *LOG).hint("rebalance", "run_id")
-        with self.storage.staging(self.path) as staging:
-            written = write_csv(rows, staging, mode="append", by=["run_id"])
-            for run_id, parts in self.storage.partitions(staging, "run_id").items():
-                self._add_parts(parts, self.folder(run_id).log_folder())
-        for log in (f"{self.path}/{run_id}/{LOG_NAME}" for run_id in run_ids):
-            if not self.storage.exists(log):
-                self.storage.write_text(f"{log}/part-header.csv", ",".join(LOG) + "\n")
-        return written
-
-    def _add_parts(self, parts: str, log: str) -> None:
+        return write_csv_per_key(rows, "run_id", self.path, self._add_parts, run_ids)
+
+    def _add_parts(self, run_id: str, parts: str) -> None:
+        log = self.folder(run_id).log_folder()
         if not self.storage.exists(log):
             self.storage.move(parts, log)
             return

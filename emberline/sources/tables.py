@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from emberline.profiles import Satellite
 from emberline.schemas import TABLES, ddl
 from emberline.session import counted
+from emberline.sources.files import Storage
 
 # Satellites are settings that become constants in a plan, so their table must stay this small.
 MOST_SATELLITES = 256
@@ -38,13 +39,13 @@ def write_table(frame: DataFrame, path: str, by: Sequence[str] = ()) -> int:
     Rebalancing gives a small folder one file and spreads a very large one over many tasks.
     """
     frame, rows = counted(frame.hint("rebalance", *by) if by else frame)
-    writer = frame.write.partitionBy(*by).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    with Storage(frame.sparkSession).replacing(path) as target:
+        frame.write.parquet(target, partitionBy=list(by))
     return rows()
 
 
 def scan_scenes(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """Read a nested scene catalog from ``parquet`` or ``json`` lines, by default as its name says."""
+    """Read a nested scene catalog as ``parquet`` or ``json`` lines; by default as it is named."""
     if file_format is None:
         file_format = "json" if path.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
     if file_format not in ("parquet", "json"):

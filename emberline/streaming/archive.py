@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.operators.archive import Archive, judge_files
 from emberline.plans.archives import typed_readings
@@ -14,26 +14,27 @@ from emberline.sources.archive import scan_lines, split_headers
 from emberline.sources.files import Storage
 from emberline.sources.tables import small_table
 from emberline.sources.versioned import AppendTable
-from emberline.streaming import feeds
+from emberline.streaming.feeds import StreamingJob
 
 
-class ArchiveIngest:
+class ArchiveIngest(StreamingJob):
     """Appends the rows of each readable yearly file to ``detections``, exactly once.
 
     Files must be moved into the landing folder whole.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, job_dir: str) -> None:
-        self.spark, self.landing_dir, self.job_dir = spark, landing_dir, job_dir
+        super().__init__(spark, job_dir)
+        self.landing_dir = landing_dir
         source = "firms_sensor string, country string, file_year int, detection_id bigint"
         self.detections = AppendTable(
             spark, f"{job_dir}/detections", f"{source}, {ddl(ARCHIVE_READINGS)}"
         )
         self.skipped = AppendTable(spark, f"{job_dir}/skipped", "file_name string, problem string")
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def _writer(self) -> DataStreamWriter:
         lines = scan_lines(self.spark.readStream, self.landing_dir)
-        return feeds.start(self.spark, lines.writeStream.foreachBatch(self._ingest), self.job_dir, every)
+        return lines.writeStream.foreachBatch(self._ingest)
 
     def _ingest(self, text: DataFrame, batch: int) -> None:
         files, lines = split_headers(text)

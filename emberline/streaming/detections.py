@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.times import HOUR_MS, period_label, utc_day
 from emberline.operators.detections import (
@@ -15,10 +15,10 @@ from emberline.operators.detections import (
 )
 from emberline.session import materialize
 from emberline.sources.versioned import AppendTable, PartitionedTable
-from emberline.streaming import feeds
+from emberline.streaming.feeds import StreamingJob, same_days_as
 
 
-class FirstDeliveries:
+class FirstDeliveries(StreamingJob):
     """Appends each observation to ``table`` once, as it was first delivered.
 
     A repeat may come after any delay, so no watermark could expire a state store. The stored
@@ -26,22 +26,21 @@ class FirstDeliveries:
     """
 
     def __init__(self, detections: DataFrame, job_dir: str) -> None:
-        self.spark, self.job_dir = detections.sparkSession, job_dir
-        self.usable = deliveries(detections).withColumn("day", utc_day(F.unix_millis("detected_at")))
+        super().__init__(detections.sparkSession, job_dir)
+        self.usable = deliveries(detections)
         self.table = AppendTable(self.spark, f"{job_dir}/first_deliveries", self.usable.schema)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.usable.writeStream.foreachBatch(self._pass_on)
-        return feeds.start(self.spark, writer, self.job_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        return self.usable.writeStream.foreachBatch(self._pass_on)
 
     def _pass_on(self, arrivals: DataFrame, batch: int) -> None:
         firsts = materialize(first_deliveries(arrivals))
-        seen = self.table.read(before=batch).where(feeds.same_days_as(firsts))
+        seen = self.table.read(before=batch).where(same_days_as(firsts))
         new = firsts.join(seen, OBSERVATION, "left_anti")
         self.table.write(new.sortWithinPartitions("day"), batch)
 
 
-class HourlySensorCounts:
+class HourlySensorCounts(StreamingJob):
     """Keeps in ``table`` how many detections of each sensor and clock hour were on time or late.
 
     The state is one row per sensor and hour, so old hours can stay open for late rows.
@@ -50,8 +49,7 @@ class HourlySensorCounts:
     def __init__(
         self, detections: DataFrame, job_dir: str, late_hours: float = 24, period: str = "year"
     ) -> None:
-        self.spark: SparkSession = detections.sparkSession
-        self.job_dir = job_dir
+        super().__init__(detections.sparkSession, job_dir)
         time = F.col("time_ms")
         late = F.col("landed_at") > F.timestamp_millis(time + int(late_hours * HOUR_MS))
         hour_start = F.timestamp_millis(time - F.pmod(time, F.lit(HOUR_MS)))
@@ -62,11 +60,12 @@ class HourlySensorCounts:
             .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
         )
         partition = period_label(utc_day(F.unix_millis("hour_start")), period)
-        self.table = PartitionedTable(self.spark, f"{job_dir}/counts", partition, self.counts.schema)
+        self.table = PartitionedTable(
+            self.spark, f"{job_dir}/counts", partition, self.counts.schema
+        )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.counts.writeStream.outputMode("update").foreachBatch(self._update)
-        return feeds.start(self.spark, writer, self.job_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        return self.counts.writeStream.outputMode("update").foreachBatch(self._update)
 
     def _update(self, changed: DataFrame, batch: int) -> None:
         changed = materialize(changed)

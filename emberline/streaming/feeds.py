@@ -1,13 +1,9 @@
-"""Feeds: folders into which rows are delivered as files, read as streams.
-
-Every job in this package starts a query that handles whatever has been delivered and then stops.
-Started again on the same folder it carries on from its saved progress, so it can be run on a
-schedule. Given an interval as ``every``, it keeps running instead.
-"""
+"""Feeds, which are folders that receive rows as files, and the jobs that follow them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +24,25 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> Dat
     return reader.parquet(glob_escape(folder))
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Start a job whose progress and state are kept in ``{job_dir}/progress``."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_partitions(spark):
-        return writer.option("checkpointLocation", f"{job_dir}/progress").trigger(**trigger).start()
+class StreamingJob(ABC):
+    """A job that keeps its progress, its state and its tables in ``job_dir``."""
+
+    def __init__(self, spark: SparkSession, job_dir: str) -> None:
+        self.spark, self.job_dir, self.progress_dir = spark, job_dir, f"{job_dir}/progress"
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Carry on from the saved progress, handle whatever has been delivered, and stop.
+
+        Given an interval as ``every``, such as "5 minutes", the query keeps running instead.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self._writer().option("checkpointLocation", self.progress_dir)
+        with _state_partitions(self.spark):
+            return writer.trigger(**trigger).start()
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter:
+        """The job's stream, with its sink."""
 
 
 @contextmanager
@@ -93,12 +101,12 @@ class Replay:
             self.storage.move(self.waiting_folder(number), f"{self.watched}/delivery-{number}")
 
 
-def play(start_job: Callable[[], StreamingQuery], *replays: Replay) -> list[StreamingQuery]:
+def play(job: StreamingJob, *replays: Replay) -> list[StreamingQuery]:
     """Run a job after each delivery, as a scheduler would, and return the finished queries."""
     queries = []
     for number in range(max(replay.deliveries for replay in replays)):
         for replay in replays:
             replay.deliver(number)
-        queries.append(start_job())
+        queries.append(job.start())
         queries[-1].awaitTermination()
     return queries

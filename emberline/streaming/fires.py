@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from emberline.functions.geo import map_cell
 from emberline.functions.numbers import nan_to_null
@@ -17,14 +17,14 @@ from emberline.operators.fires import LINK_KM
 from emberline.session import materialize
 from emberline.sources.files import Storage
 from emberline.sources.versioned import AppendTable, PartitionedTable
-from emberline.streaming import feeds
+from emberline.streaming.feeds import StreamingJob, same_days_as
 
 log = logging.getLogger(__name__)
 
 _CELL = ["cell_y", "cell_x"]
 
 
-class BurnSessions:
+class BurnSessions(StreamingJob):
     """Tracks the spells in which a map cell burns with gaps of at most ``gap_hours``.
 
     A spell is written once no row could extend it any more. Rows that land more than
@@ -39,7 +39,8 @@ class BurnSessions:
         late_hours: int = 72,
         cells_per_degree: int = 10,
     ) -> None:
-        self.spark, self.job_dir, self.path = detections.sparkSession, job_dir, f"{job_dir}/sessions"
+        super().__init__(detections.sparkSession, job_dir)
+        self.path = f"{job_dir}/sessions"
         delay = "unix_micros(landed_at) - time_ms * 1000"
         too_early, too_late = F.expr(f"{delay} < 0"), F.expr(f"{delay} > {late_hours} * 3600e6")
         drops = F.count_if(too_late).alias("too_late"), F.count_if(too_early).alias("too_early")
@@ -49,7 +50,8 @@ class BurnSessions:
             usable_detections(detections, "frp", "landed_at")
             .observe("dropped", *drops)
             .where(~too_early & ~too_late)
-            .select(*map_cell(cells_per_degree), F.expr("timestamp_millis(time_ms) detected_at"), "frp")
+            .withColumn("detected_at", F.timestamp_millis("time_ms"))
+            .select(*map_cell(cells_per_degree), "detected_at", "frp")
             .withWatermark("detected_at", f"{late_hours} hours 1 second")
             .groupBy(*_CELL, session)
             .agg(
@@ -61,15 +63,14 @@ class BurnSessions:
             .drop("session_window")
         )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.sessions.writeStream.format("parquet").option("path", self.path)
-        return feeds.start(self.spark, writer, self.job_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        return self.sessions.writeStream.format("parquet").option("path", self.path)
 
     @staticmethod
     def report_dropped(*queries: StreamingQuery) -> dict[str, int]:
         """How many rows the recent batches of ``queries`` dropped as too late and too early."""
-        batches = (each.observedMetrics.get("dropped") for q in queries for each in q.recentProgress)
-        tallies = [batch for batch in batches if batch]
+        batches = (batch.observedMetrics for query in queries for batch in query.recentProgress)
+        tallies = [metrics["dropped"] for metrics in batches if "dropped" in metrics]
         dropped = {kind: sum(t[kind] for t in tallies) for kind in ("too_late", "too_early")}
         log.info("Rows dropped from burn sessions: %s", dropped)
         return dropped
@@ -88,7 +89,7 @@ class BurnSessions:
         return self.finished().union(totals)
 
 
-class DailyFires:
+class DailyFires(StreamingJob):
     """Keeps ``table`` at one row per daily fire, however late its detections arrive.
 
     Fires never span days, so a batch clusters anew just the days that it has rows for. Their new
@@ -98,7 +99,8 @@ class DailyFires:
     def __init__(
         self, detections: DataFrame, job_dir: str, max_km: float = LINK_KM, period: str = "year"
     ) -> None:
-        self.spark, self.job_dir, self.max_km = detections.sparkSession, job_dir, max_km
+        super().__init__(detections.sparkSession, job_dir)
+        self.max_km = max_km
         self.usable = usable_detections(detections)
         self.points = AppendTable(self.spark, f"{job_dir}/points", self.usable.schema)
         schema = "first_detection_id bigint, day date, detections bigint, last_seen timestamp"
@@ -106,13 +108,12 @@ class DailyFires:
             self.spark, f"{job_dir}/fires", period_label("day", period), schema
         )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.usable.writeStream.foreachBatch(self._update)
-        return feeds.start(self.spark, writer, self.job_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        return self.usable.writeStream.foreachBatch(self._update)
 
     def _update(self, arrivals: DataFrame, batch: int) -> None:
         arrivals = materialize(arrivals)
-        touched = feeds.same_days_as(arrivals)
+        touched = same_days_as(arrivals)
         self.points.write(arrivals.sortWithinPartitions("day"), batch)
         points = arrivals.union(self.points.read(before=batch).where(touched))
         fires = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.times import HOUR_MS
 from emberline.operators.detections import in_mission, usable_detections
@@ -14,10 +14,10 @@ from emberline.operators.scenes import filter_cloud, filter_required_bands, flat
 from emberline.session import materialize
 from emberline.settings import MatchSettings
 from emberline.sources.versioned import AppendTable
-from emberline.streaming import feeds
+from emberline.streaming.feeds import StreamingJob
 
 
-class LiveMatcher:
+class LiveMatcher(StreamingJob):
     """Matches arriving detections to a standing catalog, and appends the pairs to ``table``."""
 
     def __init__(
@@ -27,16 +27,15 @@ class LiveMatcher:
         job_dir: str,
         settings: MatchSettings = MatchSettings(),
     ) -> None:
-        self.spark, self.job_dir = detections.sparkSession, job_dir
+        super().__init__(detections.sparkSession, job_dir)
         self.scenes, self.settings, self.satellites = scenes, settings, [settings.profile()]
         self.points = usable_detections(detections).where(in_mission(self.satellites))
         schema = """detection_id bigint, scene_id bigint, detected_at timestamp,
             scene_time timestamp, cloud_pct double"""
         self.table = AppendTable(self.spark, f"{job_dir}/matches", schema)
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.points.writeStream.foreachBatch(self._match)
-        return feeds.start(self.spark, writer, self.job_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        return self.points.writeStream.foreachBatch(self._match)
 
     def _match(self, points: DataFrame, batch: int) -> None:
         points = materialize(points)
@@ -56,7 +55,7 @@ class LiveMatcher:
         self.table.write(pairs, batch)
 
 
-class ImageryAlerts:
+class ImageryAlerts(StreamingJob):
     """Announces each good scene of a detection once both have arrived, in either order.
 
     Partners that arrive more than ``patience_hours`` apart are given up, which lets Spark forget
@@ -74,7 +73,8 @@ class ImageryAlerts:
         disorder: str = "1 hour",
         salts: int = 4,
     ) -> None:
-        self.spark, self.job_dir, self.path = detections.sparkSession, job_dir, f"{job_dir}/alerts"
+        super().__init__(detections.sparkSession, job_dir)
+        self.path = f"{job_dir}/alerts"
         satellites = [settings.profile()]
         points = (
             usable_detections(detections, "landed_at")
@@ -90,15 +90,17 @@ class ImageryAlerts:
             .withWatermark("published_at", disorder)
         )
         patience = f"INTERVAL {patience_hours} HOURS"
+        window = hours_to_ms(settings.max_hours)
         self.alerts = (
-            join_scene_candidates(points, good, satellites, hours_to_ms(settings.max_hours), ["salt"])
-            .where(f"published_at >= landed_at - {patience} AND published_at <= landed_at + {patience}")
-            .selectExpr("detection_id", "scene_id", "greatest(landed_at, published_at) available_at")
+            join_scene_candidates(points, good, satellites, window, on=["salt"])
+            .where(f"published_at >= landed_at - {patience}")
+            .where(f"published_at <= landed_at + {patience}")
+            .withColumn("available_at", F.greatest("landed_at", "published_at"))
+            .select("detection_id", "scene_id", "available_at")
         )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.alerts.writeStream.format("parquet").option("path", self.path)
-        return feeds.start(self.spark, writer, self.job_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        return self.alerts.writeStream.format("parquet").option("path", self.path)
 
     def read(self) -> DataFrame:
         """The pairs announced so far."""

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.operators.grouping import extended_schema
 from emberline.operators.logs import IMAGE, thumbnails_among
 from emberline.session import materialize, run_together
 from emberline.sources.versioned import AppendTable, SnapshotTable
-from emberline.streaming import feeds
+from emberline.streaming.feeds import StreamingJob
 
 
-class ThumbnailReconciler:
+class ThumbnailReconciler(StreamingJob):
     """Appends each log row to ``released`` as soon as its thumbnail has appeared too.
 
     Either may come first, by any margin, so a join of the streams would keep every row in state
@@ -21,7 +21,7 @@ class ThumbnailReconciler:
     """
 
     def __init__(self, feature_log: DataFrame, run_files: DataFrame, job_dir: str) -> None:
-        self.spark, self.job_dir = feature_log.sparkSession, job_dir
+        super().__init__(feature_log.sparkSession, job_dir)
         named, images = feature_log.dropna(subset="thumbnail_file"), thumbnails_among(run_files)
         self.log_columns = named.columns
         self.arrivals = named.unionByName(images, allowMissingColumns=True)
@@ -31,15 +31,15 @@ class ThumbnailReconciler:
             self.spark, f"{job_dir}/released", extended_schema(named, "size_bytes bigint")
         )
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        writer = self.arrivals.writeStream.foreachBatch(self._release)
-        return feeds.start(self.spark, writer, self.job_dir, every)
+    def _writer(self) -> DataStreamWriter:
+        return self.arrivals.writeStream.foreachBatch(self._release)
 
     def _release(self, arrivals: DataFrame, batch: int) -> None:
         arrivals = materialize(arrivals)
         new_images = arrivals.where("size_bytes IS NOT NULL").select(*IMAGE, "size_bytes")
         new_rows = arrivals.where("size_bytes IS NULL").select(*self.log_columns)
-        active_runs = F.col("run_id").between(*arrivals.agg(F.min("run_id"), F.max("run_id")).first())
+        first_run, last_run = arrivals.agg(F.min("run_id"), F.max("run_id")).first()
+        active_runs = F.col("run_id").between(first_run, last_run)
         images = new_images.union(self.thumbnails.read(before=batch).where(active_runs))
         rows = new_rows.union(self.waiting.read(before=batch))
         looked_up = materialize(rows.join(images, IMAGE, "left"))

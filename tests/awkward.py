@@ -72,7 +72,7 @@ def write_awkward_tables(spark: SparkSession, folder: Path, seed: int = 0) -> No
             for number in range(120)
         ],
         "run_files": [
-            {"run_id": run, "file_name": name, "size_bytes": size, "modified_at": at(run % 5 + size)}
+            dict(run_id=run, file_name=name, size_bytes=size, modified_at=at(run % 5 + size))
             for run in range(2, 16)
             for size, name in enumerate(dice.sample([*NAMES[1:], "a/point_7.png", "x.jpg"], 4))
         ],

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from emberline.operators.archive import Archive, archive_coverage
-from emberline.plans.archives import match_archive, merge_archives, merged_path
+from emberline.plans.archives import match_archive, merge_archives
 from emberline.plans.detections import compare_sensor_hours, cut_sector
 from emberline.sources.archive import scan_archive, write_archive
 from emberline.sources.csv_tables import scan_detections
@@ -54,14 +54,14 @@ def test_a_merge_aligns_columns_skips_bad_files_and_can_be_repeated(spark, downl
         "modis_2018_Atlantis.csv": "lacks columns",
         "modis_2019_Atlantis.csv": "no header",
     }
-    written = records(merged_path(f"{downloads}/merged", "modis", "Atlantis"))
+    written = records(f"{downloads}/merged/modis_Atlantis.csv")
     assert sorted((r["latitude"], r["acq_time"], r["frp"], r["orbit"]) for r in written) == [
         ("10.5", "0005", "n/a", ""),
         ("10.6", "", "", ""),
         ("10.7", "1200", "", "77"),
     ]
-    assert Path(merged_path(f"{downloads}/merged", "viirs-jpss1", "Atlantis")).exists()
-    accented = scan_detections(spark, merged_path(f"{downloads}/merged", "viirs-snpp", "Côte d'Or"))
+    assert scan_detections(spark, f"{downloads}/merged/viirs-jpss1_Atlantis.csv").isEmpty()
+    accented = scan_detections(spark, f"{downloads}/merged/viirs-snpp_Côte_d'Or.csv")
     assert rows_of(accented, "latitude", "country") == [(10.8, "Côte_d'Or")]
 
 
@@ -100,7 +100,10 @@ def test_files_in_parts_and_splits_keep_their_line_order(spark, data_dir, tmp_pa
     stored = Archive(*read_tables(spark, data_dir, "archive_files", "archive_lines"))
     write_archive(stored, str(tmp_path), part_lines=128)
     assert any(tmp_path.rglob("part-*"))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "5000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with spark_settings(spark, small_splits):
         assert contents(scan_archive(spark, str(tmp_path))) == contents(stored)
 
@@ -111,7 +114,8 @@ def test_a_sector_keeps_every_column_as_written(spark, tmp_path):
     for _ in range(2):
         sector = cut_sector(spark, str(path), str(tmp_path))
     assert (sector.rows_in, sector.kept, sector.dropped) == (3, 1, 2)
-    assert [list(r.values()) for r in records(sector.path)] == [[' a, "b" ', "-30.50", "-50", "x", "0005"]]
+    (kept,) = records(sector.path)
+    assert list(kept.values()) == [' a, "b" ', "-30.50", "-50", "x", "0005"]
     assert records(cut_sector(spark, sector.path, str(tmp_path)).path) == records(sector.path)
 
 

@@ -43,7 +43,8 @@ def cluster(spark, points, **options) -> dict:
 
 def test_rows_are_numbered_across_partitions_of_a_hot_group(spark):
     dice = Random(1)
-    rows = [(dice.choice("aaaabc"), dice.choice([0, 0, 0, 1]), n) for n in dice.sample(range(9000), 900)]
+    ids = dice.sample(range(9000), 900)
+    rows = [(dice.choice("aaaabc"), dice.choice([0, 0, 0, 1]), n) for n in ids]
     frame = small_table(spark, rows, "letter string, rank int, id bigint")
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         per_letter = number_rows(frame, "n", [F.desc("rank"), "id"], per=["letter"])
@@ -64,7 +65,8 @@ def test_components_of_a_path_a_star_and_a_random_graph(spark, task_edges):
         2: [(dice.randrange(300), dice.randrange(300)) for _ in range(200)],
     }
     edges = [(scope, *edge) for scope, graph in graphs.items() for edge in graph]
-    roots = connected_components(small_table(spark, edges, "scope long, a long, b long"), task_edges)
+    frame = small_table(spark, edges, "scope bigint, a bigint, b bigint")
+    roots = connected_components(frame, task_edges)
     assert rows_of(roots, "scope", "node", "root") == sorted(
         (scope, node, root)
         for scope, graph in graphs.items()
@@ -107,7 +109,8 @@ def test_crowded_fires_link_by_their_nearest_points(spark, gap_km, fire_count):
 
 
 def test_fires_follow_chains_but_not_midnight(spark):
-    front = [feature(100 + n, 0.0, 0.02 * at) for n, at in enumerate(Random(5).sample(range(500), 500))]
+    shuffled = Random(5).sample(range(500), 500)
+    front = [feature(100 + n, 0.0, 0.02 * step) for n, step in enumerate(shuffled)]
     others = [
         feature(1, 5.0, 5.0, hours=12.02),
         feature(2, 5.0, 5.0, hours=11.98),

@@ -56,7 +56,8 @@ def test_burning_cells_are_near_the_true_counts(spark, folder):
 def test_stored_sketches_count_a_repeated_delivery_once(spark, tmp_path):
     delivery = table(spark, "detections", [detection(1, 1.0), detection(2, 2.0)])
     add_burning_cells(delivery, str(tmp_path))
-    assert set(rows_of(add_burning_cells(delivery, str(tmp_path)), "detections", "cells")) == {(4, 2)}
+    totals = add_burning_cells(delivery, str(tmp_path))
+    assert set(rows_of(totals, "detections", "cells")) == {(4, 2)}
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark, folder):
@@ -118,15 +119,18 @@ def test_every_outline_encloses_the_detections_of_its_fire(spark, folder):
 def test_fixed_sources_are_recognised_in_later_years(spark, data_dir, tmp_path):
     detections = read_table(spark, data_dir, "detections")
     training = train_static_sources(detections, f"{tmp_path}/model")
-    quality = exact_auc(training.scored.select("is_static", "held_out", "score").toPandas(), "is_static")
+    scored = training.scored.select("is_static", "held_out", "score")
+    quality = exact_auc(scored.toPandas(), "is_static")
     assert quality > 0.8 and training.held_out_auc == pytest.approx(quality, abs=0.005)
 
     scores = dict(rows_of(training.scored, "detection_id", "score"))
-    reloaded = dict(rows_of(score_static_sources(detections, f"{tmp_path}/model"), "detection_id", "score"))
+    rescored = score_static_sources(detections, f"{tmp_path}/model")
+    reloaded = dict(rows_of(rescored, "detection_id", "score"))
     assert scores.items() <= reloaded.items()
 
     swapped = F.expr("if(acq_date >= '2022', 3 - hotspot_type, hotspot_type)")
-    again = train_static_sources(detections.withColumn("hotspot_type", swapped), f"{tmp_path}/model")
+    relabelled = detections.withColumn("hotspot_type", swapped)
+    again = train_static_sources(relabelled, f"{tmp_path}/model")
     assert dict(rows_of(again.scored, "detection_id", "score")) == pytest.approx(scores, abs=1e-9)
 
 
@@ -164,14 +168,16 @@ def test_regimes_are_a_tight_fixed_point_of_k_means(spark, data_dir):
 def test_few_distinct_profiles_give_few_regimes(spark):
     cells = [(1.5, 0, 20), (2.5, 0, 25), (3.5, 2000, 20), (4.5, 4000, 19)]
     rows = [detection(0, lat, hours=hours) for lat, hours, count in cells for _ in range(count)]
-    regimes = dict(rows_of(fire_regime_clusters(table(spark, "detections", rows)), "cell_y", "regime"))
+    clustered = fire_regime_clusters(table(spark, "detections", rows))
+    regimes = dict(rows_of(clustered, "cell_y", "regime"))
     assert regimes in ({1: 0, 2: 0, 3: 1}, {1: 1, 2: 1, 3: 0})
 
 
 @pytest.mark.parametrize("year", [2022, 2023, 2024])
 def test_the_forecast_beats_repeating_the_year_before(spark, large_data_dir, year):
     detections = read_table(spark, large_data_dir, "detections")
-    actual = defaultdict(int, {r[:3]: r[3] for r in monthly_detections(detections, "country").collect()})
+    months = monthly_detections(detections, "country").collect()
+    actual = defaultdict(int, {row[:3]: row.detections for row in months})
     forecast = forecast_monthly_detections(detections, year).collect()
     error = sum(abs(row.likely_detections - actual[row[:3]]) for row in forecast)
     naive = sum(abs(actual[row.country, year - 1, row.month] - actual[row[:3]]) for row in forecast)
@@ -184,7 +190,8 @@ def test_the_forecast_ignores_one_disaster_and_a_part_year(spark):
     dates = [f"{year}-08-01" for year in range(2014, 2021) for _ in range(10)]
     dates += ["2019-08-02"] * 500 + ["2021-02-01", "2021-02-30", None]
     detections = table(spark, "detections", [detection(0, acq_date=day) for day in dates])
-    forecast = rows_of(forecast_monthly_detections(detections), "year", "month", "likely_detections")
+    next_year = forecast_monthly_detections(detections)
+    forecast = rows_of(next_year, "year", "month", "likely_detections")
     assert [row[:2] for row in forecast] == [(2022, month) for month in range(1, 13)]
     assert sum(row[2] for row in forecast) == pytest.approx(10)
     assert max(forecast, key=lambda row: row[2])[1] == 8

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from math import nan
 
 import numpy as np
@@ -53,7 +53,7 @@ def test_iso_text_shows_a_fraction_only_if_there_is_one(apply):
 def test_times_that_the_session_zone_skips_survive(apply):
     text = "2021-10-03T02:30:00"
     parsed = times.iso_to_epoch_millis("v")
-    assert apply(parsed, "string", [text]) == [millis(datetime(2021, 10, 3, 2, 30, 0, 0, timezone.utc))]
+    assert apply(parsed, "string", [text]) == [millis(datetime.fromisoformat(f"{text}+00:00"))]
     assert apply(times.epoch_millis_to_iso(parsed), "string", [text]) == [text]
     parts = F.struct(*times.calendar_parts(parsed).values())
     assert tuple(apply(parts, "string", [text])[0]) == (date(2021, 10, 3), 2021, 10, 2)
@@ -106,7 +106,7 @@ def test_chips_wrap_at_the_antimeridian_and_end_at_the_poles(apply):
 def test_thumbnail_names_can_be_read_back(apply):
     name = names.thumbnail_name(F.lit(7), F.lit(2), "v")
     assert apply(name, "int", [1, 2]) == ["point_7.png", "point_7_2.png"]
-    others = ["point_7.PNG", "point_.png", "point_7_2_1.png", "a/point_7.png", "point_7.png\n", None]
+    others = ["point_7.PNG", "point_.png", "point_7_2_1.png", "_point_7.png", "point_7.png\n", None]
     parts = F.array(names.thumbnail_index("v"), names.thumbnail_rank("v"))
     parsed = apply(parts, "string", ["point_7.png", "point_7_2.png", *others])
     assert parsed == [[7, 1], [7, 2]] + [[None, None]] * len(others)
@@ -115,7 +115,8 @@ def test_thumbnail_names_can_be_read_back(apply):
 def test_sources_are_named_after_their_file(apply):
     paths = ["a/viirs-snpp_New_Atlantis.csv", "modis.csv.csv", None]
     parts = F.array(*names.split_source(names.source_label("v")).values())
-    assert apply(parts, "string", paths) == [["viirs-snpp", "New_Atlantis"], ["modis", ""], [None] * 2]
+    expected = [["viirs-snpp", "New_Atlantis"], ["modis", ""], [None, None]]
+    assert apply(parts, "string", paths) == expected
 
 
 def test_no_fire_names_have_defaults(apply):

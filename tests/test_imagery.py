@@ -134,8 +134,9 @@ def test_no_fire_images_of_one_name_get_a_file_each(spark, weekly_imagery, tmp_p
 
 
 def test_logged_samples_without_a_name_are_rendered_too(spark, weekly_imagery, tmp_path):
+    drawn = "2021-03-01T00:00:00"
     samples = [
-        feature(0, latitude, negative_id=number, image_date="2021-03-01T00:00:00", thumbnail_file=None)
+        {**feature(0, latitude, thumbnail_file=None), "negative_id": number, "image_date": drawn}
         for number, latitude in enumerate([10.5, 10.5, 10.0])
     ]
     log = table(spark, "no_fire_log", samples)

@@ -107,7 +107,8 @@ def test_every_satellite_gets_a_complete_folder(spark, detections, scenes, tmp_p
 
 
 def test_interrupted_runs_are_finished_together_and_once(spark, detections, scenes, tmp_path):
-    collection, source = RunCollection(spark, str(tmp_path)), {"country": "Atlantis", "instrument": "MODIS"}
+    collection = RunCollection(spark, str(tmp_path))
+    source = {"country": "Atlantis", "instrument": "MODIS"}
     run_match(detections, scenes, f"{tmp_path}/wide", MatchSettings(**source), share=0.4)
     collection.folder("near [d'à] 1%+").save_config(MatchSettings(max_hours=2, **source).to_json())
     collection.folder("own file").save_config(MatchSettings(csv_path="x.csv", **source).to_json())
@@ -139,7 +140,8 @@ def test_a_campaign_skips_its_finished_stages(spark, detections, scenes, tmp_pat
 
 
 def test_settings_take_the_radius_of_their_satellite():
-    config = {"IMAGES_SATELLITE": "aqua", "BUFFER_METERS": {"default": 1, "aqua": 2}, "CSV_PATH": "NULL"}
+    radii = {"default": 1, "aqua": 2}
+    config = {"IMAGES_SATELLITE": "aqua", "BUFFER_METERS": radii, "CSV_PATH": "NULL"}
     assert MatchSettings.from_json(json.dumps(config)) == MatchSettings("aqua", buffer_m=2)
     assert MatchSettings("aqua").profile().buffer_m == 30000
     with pytest.raises(ValueError, match="max_images"):

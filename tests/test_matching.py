@@ -60,7 +60,8 @@ def test_cloud_must_be_known_and_below_the_limit_unless_the_satellite_reports_no
 
 
 def test_the_nearest_scene_is_chosen_among_the_displayable_ones(spark, point):
-    scenes = [scene(1, -48), scene(3, 24, cloud=99.0), scene(4, 24), scene(2, 1, bands=("B3", "B4"))]
+    without_blue = scene(2, 1, bands=("B3", "B4"))
+    scenes = [scene(1, -48), without_blue, scene(3, 24, cloud=99.0), scene(4, 24)]
     nearest = nearest_scene(point, table(spark, "scenes", scenes))
     assert rows_of(nearest, "scene_id", "candidates") == [(3, 3)]
 

@@ -46,15 +46,15 @@ def test_geodesic_distance_is_right_to_a_millimetre(spark):
     for km in (0.0, 3.0, 50.0, geo.GEODESIC_RANGE_KM) * 40:
         start = dice.uniform(-80, 80), dice.choice([0.0, 179.99, -60.0])
         rows.append((*start, *walk_geodesic(*start, dice.uniform(0, 360), km), km))
-    frame = small_table(spark, rows, "lat1 double, lon1 double, lat2 double, lon2 double, km double")
-    ends = frame.select(*geo.ellipsoid_xyz("lat1", "lon1"), *geo.ellipsoid_xyz("lat2", "lon2"), "km")
+    frame = small_table(spark, rows, "y1 double, x1 double, y2 double, x2 double, km double")
+    ends = frame.select(*geo.ellipsoid_xyz("y1", "x1"), *geo.ellipsoid_xyz("y2", "x2"), "km")
     measured = geo.geodesic_km([*map(F.col, "abc")], [*map(F.col, "xyz")])
     errors = ends.toDF(*"abcxyz", "km").select(F.abs(measured - F.col("km")).alias("error"))
     assert max(rows_of(errors, "error")) < 1e-6
 
 
 def test_exclusion_measures_on_the_ellipsoid(spark):
-    coordinates = [(0.027, 0.0), (0.0, 0.027), (5.0, -179.99), (None, 0.0), (0.0, 360.0), (90.0, 7.0)]
+    coordinates = [(0.027, 0), (0, 0.027), (5, -179.99), (None, 0), (0, 360), (90, 7)]
     detections = table(spark, "detections", [detection(n, *at) for n, at in enumerate(coordinates)])
     listed = places(spark, (0.0, 0.0), (0.0, 0.0), (5.0, 179.995), (None, 0.0), (89.99, -100.0))
     remaining, excluded = exclude_places(detections, listed)
@@ -70,7 +70,8 @@ def test_hotspots_need_six_distinct_months(spark):
     visits = [(at, month) for at, months in sites.items() for month in [0, *range(months)]]
     rows = [detection(n, *at, hours=730 * month) for n, (at, month) in enumerate(visits)]
     hotspots = persistent_hotspots(table(spark, "detections", rows), places(spark, (5.0, -179.99)))
-    assert rows_of(hotspots, *hotspots.columns) == [(500, 17999, 6, 7, True), (600, 600, 7, 8, False)]
+    expected = [(500, 17999, 6, 7, True), (600, 600, 7, 8, False)]
+    assert rows_of(hotspots, *hotspots.columns) == expected
 
 
 @pytest.mark.parametrize("task_sites", [100_000, 60], ids=["whole tiles", "dealt-out tiles"])

@@ -45,7 +45,7 @@ def test_matching_is_an_equi_join_over_pruned_and_filtered_scans(spark, data_dir
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
     assert "EqualTo(satellite,sentinel-2)" in pushed and "LessThanOrEqual(latitude,90.0)" in pushed
     assert "LessThan(properties.cloudy_pixel_percentage,85.0)" in pushed
-    assert not re.search("footprint|cloud_cover|brightness", " ".join(re.findall("ReadSchema.*", plan)))
+    assert not re.search("ReadSchema: .*(footprint|cloud_cover|brightness)", plan)
 
 
 def test_planning_missing_blocks_reads_no_samples(spark, data_dir):
@@ -83,7 +83,9 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
         assert join in plan_of(spark.range(100).join(session.lookup_table(spark.range(rows)), "id"))
 
 
-@pytest.mark.parametrize("name", ["collect_fire_thumbnails", "fire_event_growth", "exclude_near_points"])
+@pytest.mark.parametrize(
+    "name", ["collect_fire_thumbnails", "fire_event_growth", "exclude_near_points"]
+)
 def test_results_are_the_same_when_nothing_is_broadcast(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -14,7 +14,7 @@ from emberline.plans.detections import (
     validate_detections,
 )
 from emberline.plans.report import write_report
-from emberline.sources.csv_tables import scan_csv, scan_features
+from emberline.sources.csv_tables import scan_csv, scan_features, write_csv
 from emberline.sources.run_folders import RunCollection
 from emberline.sources.versioned import PartitionedTable
 from tests.builders import at, detection, feature, rows_of, scene, table
@@ -42,6 +42,20 @@ def log_row(log_id: int, run_id: int, name: str | None, **others) -> dict:
     return feature(0, log_id=log_id, run_id=run_id, thumbnail_file=name, **others)
 
 
+def test_a_table_is_replaced_only_by_a_complete_one_and_is_then_kept_aside(spark, tmp_path):
+    path = f"{tmp_path}/numbers.csv"
+    write_csv(spark.range(1), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        write_csv(spark.range(1).selectExpr("string(raise_error('made-up failure')) id"), path)
+    assert rows_of(scan_csv(spark, path), "id") == ["0"]
+
+    write_csv(spark.range(1, 2), path)
+    assert rows_of(scan_csv(spark, path), "id") == ["1"]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_replaced", "numbers.csv"]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert rows_of(scan_csv(spark, str(earlier)), "id") == ["0"]
+
+
 def test_validation_splits_the_input_and_replaces_its_outputs(spark, tmp_path):
     validate_detections(table(spark, "detections", [detection(9, country="Mu")]), str(tmp_path))
     rows = [detection(1), detection(2, latitude=91.0), detection(3, acq_time=1260)]
@@ -51,7 +65,8 @@ def test_validation_splits_the_input_and_replaces_its_outputs(spark, tmp_path):
     assert (tmp_path / "accepted/firms_sensor=modis/country=Atlantis/year=2021").is_dir()
     assert rows_of(spark.read.parquet(outcome.path), "detection_id") == [1]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
-    assert rows_of(quarantine, "acq_time", "verdict") == [(1200, "bad_position"), (1260, "bad_time")]
+    verdicts = rows_of(quarantine, "acq_time", "verdict")
+    assert verdicts == [(1200, "bad_position"), (1260, "bad_time")]
 
 
 def test_work_lists_report_what_the_mission_filter_dropped(spark):
@@ -86,7 +101,8 @@ def test_an_older_scene_never_replaces_a_newer(spark, tmp_path, stop_before_comm
     stop_before_commit(lambda: store.merge(older))
     store.merge(older)
     store.merge(older)
-    current = rows_of(store.read(), "scene_id", "properties.cloudy_pixel_percentage", "replaced_ids")
+    cloud = "properties.cloudy_pixel_percentage"
+    current = rows_of(store.read(), "scene_id", cloud, "replaced_ids")
     assert current == [(1, 5.0, [2, 3]), (7, 10.0, [])]
     assert rows_of(store.quarantine.read(), "scene_id") == [8]
 
@@ -120,7 +136,8 @@ def test_the_clean_dataset_follows_the_files_in_each_folder(spark, tmp_path):
         (1, "point_2.png", "Atlantis"),
         (2, "point_10.png", "Atlantis"),
     ]
-    assert scan_csv(spark, f"{tmp_path}/firms_features_filtered.csv/run_id=1").count() == 3
+    for run, rows in (("1", 3), ("2", 0)):
+        assert scan_csv(spark, f"{tmp_path}/runs/{run}/firms_features_filtered.csv").count() == rows
     nothing = build_clean_dataset(spark, f"{tmp_path}/absent", f"{tmp_path}/other")
     assert nothing.rows.isEmpty() and nothing.rows.dtypes == clean.rows.dtypes
 
@@ -150,7 +167,8 @@ def test_a_refresh_replaces_whole_sources(spark, tmp_path, stop_before_commit):
     assert rows_of(store.read(), "origin_id") == [1, 2, 3]
     for _ in range(2):
         assert store.refresh(*inputs) == Refresh(removed=1, added=1, untouched=2)
-    assert rows_of(store.read(), "origin_id", "origin") == [(1, "stored"), (3, "stored"), (7, "new")]
+    origins = rows_of(store.read(), "origin_id", "origin")
+    assert origins == [(1, "stored"), (3, "stored"), (7, "new")]
 
 
 def test_the_tables_of_a_report_agree(spark, tmp_path):

@@ -96,7 +96,8 @@ def test_alerts_wait_for_either_partner_and_then_forget(spark, feed, tmp_path):
     feed.deliver(detection(2, landed_at=at(74)), detection(3, 50.0, hours=900))
     catalog.deliver(scene(8, published_at=at(73)), scene(9, published_at=at(73.01)), scene(6, 900))
     progress = catch_up(job).recentProgress
-    assert rows_of(job.read(), "detection_id", "scene_id") == [(1, 7), (1, 8), (2, 7), (2, 8), (2, 9)]
+    pairs = rows_of(job.read(), "detection_id", "scene_id")
+    assert pairs == [(1, 7), (1, 8), (2, 7), (2, 8), (2, 9)]
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in progress) > 0
 
 
@@ -112,7 +113,8 @@ def test_a_late_row_updates_its_own_hour(feed, tmp_path):
 
 def test_a_row_out_of_order_joins_two_spells(feed, tmp_path):
     job = BurnSessions(feed.stream, f"{tmp_path}/job")
-    feed.deliver(detection(1), detection(2, hours=48), detection(3, 50.0, hours=96, landed_at=at(96)))
+    elsewhere = detection(3, 50.0, hours=96, landed_at=at(96))
+    feed.deliver(detection(1), detection(2, hours=48), elsewhere)
     catch_up(job)
     assert (job.finished().count(), job.read().count()) == (0, 3)
 
@@ -123,7 +125,8 @@ def test_a_row_out_of_order_joins_two_spells(feed, tmp_path):
     )
     assert job.report_dropped(catch_up(job)) == {"too_late": 1, "too_early": 0}
     catch_up_twice(job)
-    assert rows_of(job.finished(), "cell_y", "detections", "max_frp") == [(105, 3, 7.0), (500, 1, None)]
+    finished = rows_of(job.finished(), "cell_y", "detections", "max_frp")
+    assert finished == [(105, 3, 7.0), (500, 1, None)]
     assert rows_of(job.read(), "detections") == [1, 1, 3]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators.detections import DEFAULT_SECTOR, Sector
 from emberline.operators.fires import LINK_KM
 from emberline.operators.proximity import RADIUS_KM
-from emberline.plans import archives, dataset, detections, match_runs, negatives
+from emberline.plans import archives, bulk_runs, dataset, detections, match_runs, negatives
 from emberline.plans.campaign import run_campaign
 from emberline.plans.report import write_report
 from emberline.profiles import ALL_INSTRUMENTS, SENSOR_CODES, SENTINEL_2
@@ -71,9 +71,9 @@ def _match(spark: SparkSession, args: Namespace) -> None:
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
-    """Finish the logs of all interrupted runs in a folder, each by its saved settings."""
-    scenes = scan_scenes(spark, args.scenes)
-    match_runs.resume_runs(_detections(spark, args.detections), scenes, args.runs)
+    """Finish all interrupted runs in a folder, each by its saved settings."""
+    inputs = _detections(spark, args.detections), scan_scenes(spark, args.scenes)
+    bulk_runs.resume_runs(*inputs, args.runs, blocks=_blocks(spark, args))
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -167,7 +167,7 @@ def _parser() -> ArgumentParser:
     exclude = command("exclude", _exclude, "detections places output")
     exclude.add_argument("--radius-km", type=float, default=RADIUS_KM)
     command("match", _match, "config scenes output", optional="blocks archive")
-    command("resume", _resume, "runs detections scenes")
+    command("resume", _resume, "runs detections scenes", optional="blocks")
     command("clean", _clean, "runs output")
     no_fire = command("no-fire", _no_fire, "dataset scenes output", optional="blocks")
     no_fire.add_argument("--seed", type=int, default=0)

@@ -15,7 +15,7 @@ from emberline.operators.logs import pending_points
 from emberline.operators.matching import RUN_LIMITS
 from emberline.profiles import INSTRUMENTS, Satellite
 from emberline.session import lookup_table
-from emberline.settings import CONFIG_KEYS, UNSET_PATHS
+from emberline.settings import CONFIG_KEYS, FINGERPRINT_KEY, UNSET_PATHS
 
 SOURCE = ["firms_sensor", "country"]
 
@@ -52,7 +52,8 @@ def read_settings(runs: DataFrame, satellites: Sequence[Satellite]) -> DataFrame
         "firms_sensor": lookup(_text("instrument"), codes),
         "country": underscored(_text("country")),
         "csv_path": F.when(~F.lower(path).isin(*UNSET_PATHS), path),
-        **{name: _whole_number(name) for name in RUN_LIMITS},
+        "fingerprint": _setting(FINGERPRINT_KEY, "^STRING", "string"),
+        **{name: _whole_number(name) for name in (*RUN_LIMITS, "thumb_size")},
     }
     sound = all_of(F.isnotnull(name) for name in ("mission_start", *SOURCE, *RUN_LIMITS))
     parsed = runs.withColumn("config", F.try_parse_json("config_json")).withColumns(settings)
@@ -86,14 +87,13 @@ def resolve_run_configs(
     return settings.join(per_source, SOURCE, "left").select("run_id", "sound", *if_sound)
 
 
-def is_resumable() -> Column:
-    """True for ``read_settings`` rows of unfinished runs whose input is in the detections table."""
-    return F.expr("NOT job_completed AND sound AND csv_path IS NULL")
-
-
 def pending_detections(settings: DataFrame, detections: DataFrame, log: DataFrame) -> DataFrame:
-    """The detections that each resumable run has not logged, under their original ``point_idx``."""
-    inputs = lookup_table(settings.where(is_resumable()).select("run_id", *SOURCE, "mission_start"))
+    """The detections that each unfinished run has not logged, under their original ``point_idx``.
+
+    Runs with unsound settings or a detection file of their own are left out.
+    """
+    resumable = settings.where("NOT job_completed AND sound AND csv_path IS NULL")
+    inputs = lookup_table(resumable.select("run_id", *SOURCE, "mission_start"))
     work = with_detection_time(detections.join(inputs, SOURCE)).where("day >= mission_start")
     indexed = index_detections(work.drop("mission_start"), per=["run_id"])
     return pending_points(indexed, log.join(inputs, "run_id", "left_semi"), per=["run_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import all_of, lookup_profile
 from emberline.functions.numbers import nan_to_null
-from emberline.functions.times import DAY_MS, HOUR_MS, epoch_millis_to_iso, utc_day
+from emberline.functions.times import HOUR_MS, epoch_millis_to_iso, utc_day
 from emberline.profiles import Satellite
 from emberline.settings import CLOUD_LIMIT
 
@@ -112,11 +112,11 @@ def scene_revisit_gaps(
 ) -> DataFrame:
     """Per ground tile, the number of clear passes and the median, longest and long gaps.
 
-    Passes are ordered within stretches of about a year, so no task sorts a tile's whole history;
-    each stretch's first pass then takes its gap from the end of the stretch before.
+    Passes are ordered within stretches of an hour, and each stretch's first pass then takes its
+    gap from the end of the stretch before. Time thus bounds both windows, however busy a tile is.
     """
     tile = ["satellite", "tile_code"]
-    stretch = Window.partitionBy(*tile, F.floor(F.col("time_start_ms") / (365 * DAY_MS)))
+    stretch = Window.partitionBy(*tile, F.floor(F.col("time_start_ms") / HOUR_MS))
     passes = (
         filter_cloud(flatten_scenes(scenes, satellites), cloud_limit)
         .select(*ACQUISITION)

@@ -21,7 +21,8 @@ from emberline.operators.archive import (
 )
 from emberline.operators.detections import in_mission, index_detections, keep_usable
 from emberline.operators.matching import match_scenes, project_features
-from emberline.plans.match_runs import POINT, run_name, work_columns, write_runs
+from emberline.plans.bulk_runs import write_runs
+from emberline.plans.match_runs import POINT, run_name, work_columns
 from emberline.profiles import ALL_INSTRUMENTS, find_instruments
 from emberline.schemas import ARCHIVE_READINGS, DETECTION_CORE, ddl
 from emberline.session import materialize, run_together
@@ -139,7 +140,11 @@ def detections_path(
 
 
 def match_archive(
-    archive_dir: str, scenes: DataFrame, output_dir: str, settings: MatchSettings = MatchSettings()
+    archive_dir: str,
+    scenes: DataFrame,
+    output_dir: str,
+    settings: MatchSettings = MatchSettings(),
+    blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Give each sensor and country of the archive a new run, and return all their matches.
 
@@ -162,7 +167,7 @@ def match_archive(
         name = find_instruments(sensor)[0].name
         runs[source + suffix] = replace(settings, instrument=name, country=country, csv_path=path)
     run_id = F.concat("detecion_source", F.lit(suffix))
-    write_runs(matches.withColumn("run_id", run_id), f"{output_dir}/runs", runs)
+    write_runs(matches.withColumn("run_id", run_id), f"{output_dir}/runs", runs, blocks)
     return matches
 
 

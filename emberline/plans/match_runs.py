@@ -1,14 +1,14 @@
-"""Matching runs: from detections and a scene catalog to run folders with logs and thumbnails."""
+"""A matching run: from detections and a scene catalog to a folder with a log and thumbnails."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberline.functions.names import source_name
@@ -19,20 +19,16 @@ from emberline.operators.detections import (
     with_detection_time,
 )
 from emberline.operators.logs import pending_points
-from emberline.operators.matching import match_scenes, match_scenes_per_run, project_features
+from emberline.operators.matching import match_scenes, project_features
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
-from emberline.operators.runs import SOURCE, is_resumable, pending_detections, read_settings
-from emberline.operators.scene_join import for_each_satellite
 from emberline.profiles import SATELLITES, Satellite
 from emberline.schemas import DETECTION_CORE
 from emberline.session import broadcast_if_small, materialize, materialize_counted
-from emberline.settings import MatchSettings
-from emberline.sources.run_folders import RunCollection, RunFolder
+from emberline.settings import FINGERPRINT_KEY, MatchSettings
+from emberline.sources.run_folders import RunFolder
 
 log = logging.getLogger(__name__)
 
-FINGERPRINT_KEY = "INPUT_FINGERPRINT"
-
 _INPUT = ["detection_id", *DETECTION_CORE, "detecion_source"]
 
 # What a match must keep of its work list's row to become a log row.
@@ -68,6 +64,12 @@ def work_columns(detections: DataFrame) -> DataFrame:
     return with_detection_time(detections.select(*_INPUT))
 
 
+def fingerprint() -> Column:
+    """An aggregate over ``work_columns`` that changes with any of them, but not with row order."""
+    content = F.bit_xor(F.xxhash64(*_INPUT))
+    return F.concat_ws("-", F.count("*"), F.hex(content)).alias("fingerprint")
+
+
 def run_match(
     detections: DataFrame,
     scenes: DataFrame,
@@ -124,15 +126,14 @@ def run_match(
 
 
 def _audit_input(detections: DataFrame, satellite: Satellite) -> Row:
-    """Count the detections by fate, and fingerprint them regardless of their order."""
-    content = F.bit_xor(F.xxhash64(*_INPUT))
+    """Count the detections by their fate under the mission filter, and fingerprint them."""
     return (
         detections.withColumn("kept", in_mission([satellite]))
         .select(
             F.expr("count_if(kept) AS points"),
             F.expr("count_if(NOT kept) AS before_mission"),
             F.expr("count_if(kept IS NULL) AS undated"),
-            F.concat_ws("-", F.count("*"), F.hex(content)).alias("fingerprint"),
+            fingerprint(),
         )
         .first()
     )
@@ -153,101 +154,3 @@ def _write_thumbnails(
         render_thumbnails(named, blocks, [satellite], keys, settings.thumb_size, folder=target)
     )
     return with_thumbnail_outcome(matches, broadcast_if_small(rendered, written), keys), written
-
-
-def match_every_satellite(
-    detections: DataFrame,
-    scenes: DataFrame,
-    satellites: Sequence[Satellite],
-    settings: MatchSettings,
-) -> DataFrame:
-    """The log rows of one run per satellite, each with its own work list, computed together."""
-    work = for_each_satellite(work_columns(detections), satellites).where(in_mission(satellites))
-    indexed = index_detections(work, per=["satellite"])
-    points = keep_usable(indexed, *POINT, "satellite")
-    return project_features(match_scenes(points, scenes, satellites, settings))
-
-
-def run_every_satellite(
-    detections: DataFrame,
-    scenes: DataFrame,
-    runs_dir: str,
-    settings: MatchSettings = MatchSettings(),
-    satellites: Sequence[Satellite] = SATELLITES,
-) -> DataFrame:
-    """Write a run folder for each satellite, named after it, and return all their matches."""
-    matches = materialize(match_every_satellite(detections, scenes, satellites, settings))
-    runs = {s.name: replace(settings, satellite=s.name, buffer_m=s.buffer_m) for s in satellites}
-    write_runs(matches.withColumn("run_id", F.col("satellite")), runs_dir, runs)
-    return matches
-
-
-def render_every_satellite(
-    detections: DataFrame,
-    scenes: DataFrame,
-    blocks: DataFrame,
-    settings: MatchSettings = MatchSettings(),
-    satellites: Sequence[Satellite] = SATELLITES,
-) -> tuple[DataFrame, dict[str, int]]:
-    """Return the thumbnails of all satellites' matches as rows, and how many failed for each."""
-    matches = materialize(match_every_satellite(detections, scenes, satellites, settings))
-    keys, carry = ["satellite", "thumbnail_file"], ["detection_id", "scene_id"]
-    images = materialize(
-        render_thumbnails(matches, blocks, satellites, keys, settings.thumb_size, carry)
-    )
-    asked, done = (dict(rows.groupBy("satellite").count().collect()) for rows in (matches, images))
-    failed = {name: count - done.get(name, 0) for name, count in asked.items()}
-    log.info("Failed thumbnails per satellite: %s", failed)
-    return images, failed
-
-
-def write_runs(matches: DataFrame, runs_dir: str, runs: Mapping[str, MatchSettings]) -> None:
-    """Write new, complete run folders from matches that name theirs in ``run_id``."""
-    collection = RunCollection(matches.sparkSession, runs_dir)
-    for run_id, settings in runs.items():
-        collection.folder(run_id).save_config(settings.to_json())
-    _finish_runs(collection, matches, list(runs))
-
-
-def _finish_runs(collection: RunCollection, matches: DataFrame, run_ids: Sequence[str]) -> None:
-    logged = collection.append_logs(matches, run_ids)
-    for run_id in run_ids:
-        collection.folder(run_id).mark_complete()
-    log.info("Logged %d matches and completed %d runs in %s", logged, len(run_ids), collection.path)
-
-
-@dataclass(frozen=True)
-class ResumedRuns:
-    """The rows that ``resume_runs`` appended, the runs it finished, and why it left others."""
-
-    appended: DataFrame
-    finished: list[str]
-    not_resumable: dict[str, str]
-
-
-def resume_runs(
-    detections: DataFrame,
-    scenes: DataFrame,
-    runs_dir: str,
-    satellites: Sequence[Satellite] = SATELLITES,
-) -> ResumedRuns:
-    """Finish the logs of all interrupted runs in ``runs_dir`` at once, each by its own settings.
-
-    A run's input is the part of ``detections`` with its sensor and country.
-    """
-    collection = RunCollection(detections.sparkSession, runs_dir)
-    settings = materialize(read_settings(collection.runs().where("NOT job_completed"), satellites))
-    obstacle = F.when(~is_resumable(), F.expr("if(sound, 'it reads its own file', 'bad settings')"))
-    obstacles = dict(settings.select("run_id", obstacle).collect())
-    not_resumable = {run_id: reason for run_id, reason in obstacles.items() if reason}
-    for run_id, reason in not_resumable.items():
-        log.warning("Run %s cannot be resumed here: %s", run_id, reason)
-    run_ids = sorted(obstacles.keys() - not_resumable.keys())
-
-    needed = detections.select("detection_id", *SOURCE, *DETECTION_CORE)
-    pending = pending_detections(settings, needed, collection.logs(run_ids))
-    points = keep_usable(pending.withColumn("detecion_source", source_name()), *POINT, "run_id")
-    matches = match_scenes_per_run(points, scenes, satellites, settings.where(is_resumable()))
-    appended = materialize(project_features(matches))
-    _finish_runs(collection, appended, run_ids)
-    return ResumedRuns(appended, run_ids, not_resumable)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators import imagery, rasters, sketches
 from emberline.operators.detections import in_mission, usable_detections
 from emberline.operators.matching import match_scenes
+from emberline.plans.bulk_runs import render_every_satellite
 from emberline.plans.campaign import run_campaign
-from emberline.plans.match_runs import render_every_satellite, run_match
+from emberline.plans.match_runs import run_match
 from emberline.profiles import SENTINEL_2
 from emberline.session import materialize, new_workspace
 from emberline.settings import MatchSettings

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.operators import logs
 from emberline.operators import runs as operators
 from emberline.plans import dataset
-from emberline.plans.match_runs import resume_runs
+from emberline.plans.bulk_runs import resume_runs
 from emberline.schemas import LOG
 from emberline.session import new_workspace
 from emberline.sources.run_folders import RunCollection

@@ -25,6 +25,9 @@ CONFIG_KEYS = {
     "cloud_limit": "CLOUD_FILTER_PERCENTAGE",
 }
 
+# Saved beside the settings, to tell later whether a run is being continued on the same input.
+FINGERPRINT_KEY = "INPUT_FINGERPRINT"
+
 # Lower-cased spellings of CSV_PATH that mean "no path given".
 UNSET_PATHS = ("", "null")
 

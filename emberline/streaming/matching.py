@@ -11,9 +11,9 @@ from emberline.operators.detections import in_mission, usable_detections
 from emberline.operators.matching import hours_to_ms, match_scenes
 from emberline.operators.scene_join import SAME_VIEW, join_scene_candidates
 from emberline.operators.scenes import filter_cloud, filter_required_bands, flatten_scenes
-from emberline.session import materialize
+from emberline.session import materialize, run_together
 from emberline.settings import MatchSettings
-from emberline.sources.versioned import AppendTable
+from emberline.sources.versioned import AppendTable, SnapshotTable
 from emberline.streaming.feeds import StreamingJob
 
 
@@ -56,52 +56,66 @@ class LiveMatcher(StreamingJob):
 
 
 class ImageryAlerts(StreamingJob):
-    """Announces each good scene of a detection once both have arrived, in either order.
+    """Appends each good scene of a detection to ``table`` once both have arrived, in either order.
 
-    Partners that arrive more than ``patience_hours`` apart are given up, which lets Spark forget
-    rows after that long. A feed may be out of arrival order by up to ``disorder``. Adaptive
-    execution does not split a stream's state, so each map cell is salted ``salts`` ways.
+    Partners that arrive more than ``patience_hours`` apart are given up. A row is therefore
+    forgotten once the other feed has moved on by that much, plus the ``disorder_hours`` by which a
+    feed may be out of arrival order.
+
+    The rows still ``waiting`` are a table and not the state of a join of the streams. That way a
+    batch is an ordinary join, in which busy map cells can be split and scenes are stored once.
     """
 
+    _POINT = ["detection_id", "latitude", "longitude", "time_ms", "landed_at"]
+    _SCENE = ["scene_id", *SAME_VIEW, "published_at"]
+
     def __init__(
         self,
         detections: DataFrame,
         scenes: DataFrame,
         job_dir: str,
         settings: MatchSettings = MatchSettings(),
-        patience_hours: int = 72,
-        disorder: str = "1 hour",
-        salts: int = 4,
+        patience_hours: float = 72,
+        disorder_hours: float = 1,
     ) -> None:
         super().__init__(detections.sparkSession, job_dir)
-        self.path = f"{job_dir}/alerts"
-        satellites = [settings.profile()]
-        points = (
-            usable_detections(detections, "landed_at")
-            .drop("day")
-            .withColumn("salt", F.pmod(F.hash("detection_id"), F.lit(salts)))
-            .withWatermark("landed_at", disorder)
-        )
-        flat = flatten_scenes(scenes, satellites)
-        good = (
-            filter_required_bands(filter_cloud(flat, settings.cloud_limit))
-            .select(*SAME_VIEW, "scene_id", "published_at")
-            .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-            .withWatermark("published_at", disorder)
+        self.settings, self.satellites = settings, [settings.profile()]
+        self.patience_us = int(patience_hours * HOUR_MS * 1000)
+        self.memory_us = int((patience_hours + disorder_hours) * HOUR_MS * 1000)
+        flat = flatten_scenes(scenes, self.satellites)
+        good = filter_required_bands(filter_cloud(flat, settings.cloud_limit)).select(self._SCENE)
+        points = usable_detections(detections, "landed_at").select(self._POINT)
+        self.arrivals = points.unionByName(good, allowMissingColumns=True)
+        self.waiting = SnapshotTable(self.spark, f"{job_dir}/waiting", self.arrivals.schema)
+        schema = "detection_id bigint, scene_id bigint, available_at timestamp"
+        self.table = AppendTable(self.spark, f"{job_dir}/alerts", schema)
+
+    def _writer(self) -> DataStreamWriter:
+        return self.arrivals.writeStream.foreachBatch(self._announce)
+
+    def _announce(self, arrivals: DataFrame, batch: int) -> None:
+        earlier = self.waiting.read(before=batch).withColumn("is_new", F.lit(False))
+        rows = materialize(arrivals).withColumn("is_new", F.lit(True)).union(earlier)
+        run_together(
+            self.spark,
+            lambda: self.table.write(self._new_pairs(rows), batch),
+            lambda: self.waiting.write(self._still_waiting(rows), batch),
         )
-        patience = f"INTERVAL {patience_hours} HOURS"
-        window = hours_to_ms(settings.max_hours)
-        self.alerts = (
-            join_scene_candidates(points, good, satellites, window, on=["salt"])
-            .where(f"published_at >= landed_at - {patience}")
-            .where(f"published_at <= landed_at + {patience}")
+
+    def _new_pairs(self, rows: DataFrame) -> DataFrame:
+        points = rows.dropna(subset="detection_id").selectExpr(*self._POINT, "is_new AS new_point")
+        scenes = rows.dropna(subset="scene_id").selectExpr(*self._SCENE, "is_new AS new_scene")
+        window = hours_to_ms(self.settings.max_hours)
+        return (
+            join_scene_candidates(points, scenes, self.satellites, window)
+            .where("new_point OR new_scene")
+            .where(f"abs(unix_micros(published_at) - unix_micros(landed_at)) <= {self.patience_us}")
             .withColumn("available_at", F.greatest("landed_at", "published_at"))
             .select("detection_id", "scene_id", "available_at")
         )
 
-    def _writer(self) -> DataStreamWriter:
-        return self.alerts.writeStream.format("parquet").option("path", self.path)
-
-    def read(self) -> DataFrame:
-        """The pairs announced so far."""
-        return self.spark.read.schema(self.alerts.schema).parquet(self.path)
+    def _still_waiting(self, rows: DataFrame) -> DataFrame:
+        landed, published = F.unix_micros("landed_at"), F.unix_micros("published_at")
+        last_landed, last_published = rows.agg(F.max(landed), F.max(published)).first()
+        other_feed_ahead = F.coalesce(last_published - landed, last_landed - published, F.lit(0))
+        return rows.where(other_feed_ahead <= self.memory_us).drop("is_new")

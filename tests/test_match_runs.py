@@ -7,12 +7,8 @@ import json
 import pytest
 
 from emberline.plans import campaign
-from emberline.plans.match_runs import (
-    InputChangedError,
-    resume_runs,
-    run_every_satellite,
-    run_match,
-)
+from emberline.plans.bulk_runs import resume_runs, run_every_satellite
+from emberline.plans.match_runs import InputChangedError, run_match
 from emberline.schemas import LOG
 from emberline.settings import MatchSettings
 from emberline.sources.run_folders import RunCollection, RunFolder
@@ -113,10 +109,14 @@ def test_interrupted_runs_are_finished_together_and_once(spark, detections, scen
     collection.folder("near [d'à] 1%+").save_config(MatchSettings(max_hours=2, **source).to_json())
     collection.folder("own file").save_config(MatchSettings(csv_path="x.csv", **source).to_json())
     collection.folder("cut").save_config('{"IMAGES_SAT')
+    collection.folder("changed").save_config(MatchSettings(**source).to_json(INPUT_FINGERPRINT="1"))
 
-    resumed = resume_runs(detections, scenes, str(tmp_path))
+    blocks = table(spark, "scene_blocks", grey_blocks(1))
+    resumed = resume_runs(detections, scenes, str(tmp_path), blocks=blocks)
+    assert sorted(path.name for path in tmp_path.glob("wide/*.png")) == NAMES[2:4]
+    assert sorted(path.name for path in tmp_path.glob("near*/*.png")) == NAMES[:2]
     assert resumed.finished == ["near [d'à] 1%+", "wide"]
-    assert sorted(resumed.not_resumable) == ["cut", "own file"]
+    assert sorted(resumed.not_resumable) == ["changed", "cut", "own file"]
     assert resume_runs(detections, scenes, str(tmp_path)).appended.isEmpty()
     assert rows_of(collection.logs(), "run_id", "thumbnail_file") == [
         *(("near [d'à] 1%+", name) for name in NAMES[:2]),

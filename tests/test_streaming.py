@@ -89,16 +89,17 @@ def test_alerts_wait_for_either_partner_and_then_forget(spark, feed, tmp_path):
     catalog = Feed(spark, tmp_path, "scenes")
     job = ImageryAlerts(feed.stream, catalog.stream, f"{tmp_path}/job")
     feed.deliver(detection(1, landed_at=at(1)))
+    catch_up(job)
     catalog.deliver(scene(7, published_at=at(2)))
     catch_up(job)
-    assert rows_of(job.read(), "detection_id", "scene_id") == [(1, 7)]
+    assert rows_of(job.table.read(), "detection_id", "scene_id") == [(1, 7)]
 
     feed.deliver(detection(2, landed_at=at(74)), detection(3, 50.0, hours=900))
     catalog.deliver(scene(8, published_at=at(73)), scene(9, published_at=at(73.01)), scene(6, 900))
-    progress = catch_up(job).recentProgress
-    pairs = rows_of(job.read(), "detection_id", "scene_id")
+    catch_up_twice(job)
+    pairs = rows_of(job.table.read(), "detection_id", "scene_id")
     assert pairs == [(1, 7), (1, 8), (2, 7), (2, 8), (2, 9)]
-    assert sum(batch.stateOperators[0].numRowsRemoved for batch in progress) > 0
+    assert rows_of(job.waiting.read(), "detection_id", "scene_id") == [(3, None), (None, 6)]
 
 
 def test_a_late_row_updates_its_own_hour(feed, tmp_path):

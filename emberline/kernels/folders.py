@@ -7,10 +7,14 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import groupby
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 
+from emberline.kernels.arrays import group_sizes, starts_of
+
 
 class SharedFolder:
     """A folder on storage that all executors reach, given as a fully qualified Hadoop path."""
@@ -51,3 +55,23 @@ class SharedFolder:
             for info in self.storage.get_file_info(fs.FileSelector(self.root)):
                 if info.is_file:
                     yield info.base_name, info.size, info.mtime_ns // 1000
+
+
+def write_text_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by ``path``, write each file as its ``head`` and then each ``line``."""
+    target = SharedFolder(folder)
+    for path, pieces in groupby(_text_pieces(batches), key=lambda piece: piece[0]):
+        target.write(path, (text.encode() for _, text in pieces))
+        yield pa.record_batch({"path": [path]})
+
+
+def _text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    current = None
+    for batch in filter(len, batches):
+        sizes = group_sizes(batch, ["path"])
+        for start, size in zip(starts_of(sizes), sizes):
+            path = batch["path"][start].as_py()
+            if path != current:
+                current = path
+                yield path, batch["head"][start].as_py()
+            yield path, "".join(batch["line"].slice(start, size).to_pylist())

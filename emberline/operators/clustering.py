@@ -84,7 +84,7 @@ def cluster_points(
         copies = tiles.label(placed)
         labelled, links = copies.where("_home"), _seams(copies)
     roots = lookup_table(connected_components(links, tiling.task_edges))
-    merged = replace_by_root(labelled, "_scope", "_label", roots)
+    merged = replace_by_root(labelled, "_label", roots, scope="_scope")
     return merged.select(*points.columns, F.col("_label").alias("first_id"))
 
 

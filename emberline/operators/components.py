@@ -28,18 +28,17 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     while size > task_edges and _largest_scope(edges) > task_edges:
         contraction = lookup_table(_pick_leaders(edges, seed=len(contractions)))
         contractions.append(contraction)
-        merged = _rename(_rename(edges, "a", contraction), "b", contraction).where("a <> b")
-        edges, size = materialize_counted(
-            merged.selectExpr("scope", "least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
+        merged = replace_by_root(replace_by_root(edges, "a", contraction), "b", contraction)
+        ordered = merged.selectExpr("scope", "least(a, b) AS a", "greatest(a, b) AS b")
+        edges, size = materialize_counted(ordered.where("a <> b").distinct())
     roots = map_groups(edges, ["scope"], label_edges, "scope bigint, node bigint, root bigint")
     if not contractions:
         return roots
     for contraction in reversed(contractions):
-        roots = _rename(contraction, "root", lookup_table(roots))
+        roots = replace_by_root(contraction, "root", lookup_table(roots))
     roots = lookup_table(roots)
     smallest = roots.groupBy("scope", "root").agg(F.min("node")).toDF("scope", "node", "root")
-    return _rename(roots, "root", lookup_table(smallest)).where("node <> root")
+    return replace_by_root(roots, "root", lookup_table(smallest)).where("node <> root")
 
 
 def _largest_scope(edges: DataFrame) -> int:
@@ -59,11 +58,9 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _rename(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    return replace_by_root(frame, "scope", column, roots)
-
-
-def replace_by_root(frame: DataFrame, scope: str, column: str, roots: DataFrame) -> DataFrame:
+def replace_by_root(
+    frame: DataFrame, column: str, roots: DataFrame, scope: str = "scope"
+) -> DataFrame:
     """Replace the nodes in ``column`` by their entry in ``roots``, where they have one."""
     renamed = roots.selectExpr(f"scope AS {scope}", f"node AS {column}", "root AS _root")
     return (

@@ -57,16 +57,10 @@ def first_row_per_fire(grouped: DataFrame) -> DataFrame:
     return grouped.where("row_order = first_id").union(unplaced)
 
 
-def fire_map_points(grouped: DataFrame) -> DataFrame:
-    """One point per fire, at its first row."""
-    firsts = first_row_per_fire(grouped)
-    if "fire_id" not in grouped.columns:
-        placed = firsts.withColumn("placed", F.isnotnull("first_id"))
-        firsts = number_rows(placed, "number", ["day", "first_id"], per=["placed"])
-        firsts = firsts.withColumn("fire_id", F.expr(f"if(placed, number, {UNPLACED_FIRE})"))
-    return without_nan(
-        firsts.select("fire_id", "row_order", "day", "longitude", "latitude", "country")
-    )
+def fire_map_points(numbered: DataFrame) -> DataFrame:
+    """One point for each fire of ``number_fires``, at its first row."""
+    columns = ["fire_id", "row_order", "day", "longitude", "latitude", "country"]
+    return without_nan(first_row_per_fire(numbered).select(columns))
 
 
 def country_total_vs_unique(grouped: DataFrame) -> DataFrame:

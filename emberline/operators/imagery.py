@@ -70,8 +70,9 @@ def burn_scars(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
         .join(entering.where("bits_b <> 0").hint("merge"), ["scope", "seam_x", "seam_y", "upright"])
         .where("bits_a & bits_b <> 0")
     )
+    roots = lookup_table(connected_components(touching))
     return (
-        replace_by_root(patches, "scene_id", "scar", lookup_table(connected_components(touching)))
+        replace_by_root(patches, "scar", roots, scope="scene_id")
         .groupBy("scene_id", "scar")
         .agg(
             F.min("first_y").alias("first_y"),

@@ -198,7 +198,6 @@ def burn_ratios(matches: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> D
     pixels = _with_stored_scene(matches, blocks).withColumns(position)
     wanted = pixels.where(on_grid("pixel_x") & on_grid("pixel_y")).select(
         *keys,
-        "satellite",
         "scene_id",
         F.expr("int(pixel_x) AS pixel_x"),
         F.expr("int(pixel_y) AS pixel_y"),

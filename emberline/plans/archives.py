@@ -28,7 +28,13 @@ from emberline.schemas import ARCHIVE_READINGS, DETECTION_CORE, ddl
 from emberline.session import materialize, run_together
 from emberline.settings import MatchSettings
 from emberline.sources.archive import file_name_of, scan_archive
-from emberline.sources.csv_tables import scan_by_layout, typed, union_by_name, write_csv_per_key
+from emberline.sources.csv_tables import (
+    scan_by_layout,
+    typed,
+    union_by_name,
+    with_file_order,
+    write_csv_per_key,
+)
 from emberline.sources.files import Storage, glob_escape
 from emberline.sources.tables import small_table
 
@@ -174,7 +180,10 @@ def match_archive(
 def _scan_merged(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The detections of merged tables, each labelled with its table's source."""
     schema = {"detection_id": "bigint", **DETECTION_CORE}
-    source = source_label(file_name_of("_metadata.file_path")).alias("detecion_source")
-    layouts = (typed(text.select(*schema, source), schema) for text in scan_by_layout(spark, paths))
+    source = source_label(file_name_of("_metadata.file_path"))
+    layouts = []
+    for text in scan_by_layout(spark, paths):
+        ordered = with_file_order(text.withColumn("detecion_source", source), "detection_id")
+        layouts.append(typed(ordered.select(*schema, "detecion_source"), schema))
     nothing = small_table(spark, [], f"{ddl(schema)}, detecion_source string")
     return union_by_name([nothing, *layouts])

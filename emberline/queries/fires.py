@@ -30,7 +30,8 @@ def assign_fire_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fire_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point for each of the dataset's fires, for the world map."""
-    return fires.fire_map_points(fires.group_into_fires(_places(spark, data_dir, "country")))
+    grouped = fires.group_into_fires(_places(spark, data_dir, "country"))
+    return fires.fire_map_points(fires.number_fires(grouped))
 
 
 def country_fire_shares(spark: SparkSession, data_dir: str) -> DataFrame:

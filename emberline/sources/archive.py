@@ -8,17 +8,13 @@ any CSV table here, a file may also be a folder of parts that each start with th
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from emberline.kernels.arrays import group_sizes, starts_of
-from emberline.kernels.folders import SharedFolder
+from emberline.kernels.folders import write_text_files
 from emberline.operators.archive import Archive
 from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 from emberline.sources.files import Storage, decoded, glob_escape
@@ -83,11 +79,11 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_archive(spark: SparkSession, folder: str, wanted: Column | None = None) -> Archive:
     """Read the files below ``folder``; only those whose ``file_name`` is ``wanted`` are opened."""
-    wanted = F.lit(True) if wanted is None else wanted
-    text = scan_lines(spark.read, folder).withColumn("file_name", file_name_of())
-    files, lines = split_headers(text.where(wanted).drop("file_name"))
-    with_empty_files = list_archive(spark, folder).where(wanted).join(files, "file_name", "left")
-    return Archive(with_empty_files, lines)
+    listed = list_archive(spark, folder).where(F.lit(True) if wanted is None else wanted)
+    names = [row.file_name for row in listed.collect()]
+    files, lines = split_headers(scan_lines(spark.read, folder).where(file_name_of().isin(names)))
+    # An empty file yields no line, so only the listing knows of it.
+    return Archive(listed.join(files, "file_name", "left"), lines)
 
 
 def write_archive(archive: Archive, folder: str, part_lines: int = PART_LINES) -> None:
@@ -111,23 +107,6 @@ def write_archive(archive: Archive, folder: str, part_lines: int = PART_LINES) -
     bare = files.where("count IS NULL").selectExpr("path", "head", "0L AS line_id", "'' AS line")
     storage = Storage(archive.files.sparkSession)
     storage.make_folder(folder)
-    root = storage.qualified(folder)
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        current = None
-        for batch in filter(len, batches):
-            sizes = group_sizes(batch, ["path"])
-            for start, size in zip(starts_of(sizes), sizes):
-                path = batch["path"][start].as_py()
-                head = "" if path == current else batch["head"][start].as_py()
-                current = path
-                yield path, (head + "".join(batch["line"].slice(start, size).to_pylist())).encode()
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = SharedFolder(root)
-        for path, chunks in groupby(stretches(batches), key=itemgetter(0)):
-            target.write(path, map(itemgetter(1), chunks))
-            yield pa.record_batch({"path": [path]})
-
+    write = partial(write_text_files, folder=storage.qualified(folder))
     ordered = lines.union(bare).repartition("path").sortWithinPartitions("path", "line_id")
-    ordered.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
+    ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()

@@ -28,12 +28,10 @@ def table_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2].replace(".csv", "")
 
 
-def append_csv(frame: DataFrame, path: str, by: Sequence[str] = ()) -> int:
-    """Add parts to a CSV table, divided into folders ``by`` some columns, and count their rows."""
+def _write_parts(frame: DataFrame, free_path: str, by: Sequence[str] = ()) -> int:
     frame, rows = counted(frame)
     frame.write.partitionBy(*by).csv(
-        path,
-        mode="append",
+        free_path,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -45,7 +43,20 @@ def append_csv(frame: DataFrame, path: str, by: Sequence[str] = ()) -> int:
 def write_csv(frame: DataFrame, path: str, by: Sequence[str] = ()) -> int:
     """Write a CSV table in place of any earlier one, and return its row count."""
     with Storage(frame.sparkSession).replacing(path) as target:
-        return append_csv(frame, target, by)
+        return _write_parts(frame, target, by)
+
+
+def append_csv(frame: DataFrame, path: str) -> int:
+    """Add parts to a CSV table, and return their row count.
+
+    They are prepared elsewhere: appending in place would also commit the files that the tasks of
+    an earlier, killed job had left there.
+    """
+    storage = Storage(frame.sparkSession)
+    with storage.staging(storage.parent(path)) as staging:
+        rows = _write_parts(frame, f"{staging}/parts")
+        storage.add_parts(f"{staging}/parts", path)
+    return rows
 
 
 def write_csv_per_key(
@@ -63,8 +74,8 @@ def write_csv_per_key(
     storage, header = Storage(frame.sparkSession), io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(frame.drop(key).columns)
     with storage.staging(folder) as staging:
-        rows = append_csv(frame, staging, by=[key])
-        tables = storage.partitions(staging, key)
+        rows = _write_parts(frame, f"{staging}/parts", by=[key])
+        tables = storage.partitions(f"{staging}/parts", key)
         for number, value in enumerate(set(expected) - set(tables)):
             tables[value] = f"{staging}/empty-{number}"
             storage.write_text(f"{tables[value]}/part-{uuid.uuid4()}.csv", header.getvalue())

@@ -33,6 +33,9 @@ class Storage:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def parent(self, path: str) -> str:
+        return posixpath.dirname(self.qualified(path))
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -99,6 +102,14 @@ class Storage:
         if not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}")
 
+    def add_parts(self, source: str, table: str) -> None:
+        """Move the parts of the table ``source`` into ``table``, which need not exist yet."""
+        if not self.exists(table):
+            self.move(source, table)
+            return
+        for name in self.find(source, "part-*"):
+            self.move(f"{source}/{name}", f"{table}/{name}")
+
     def replace(self, source: str, target: str) -> None:
         """Put ``source`` at ``target``. What was there is kept, in ``_replaced`` beside it."""
         if self.exists(target):
@@ -116,7 +127,7 @@ class Storage:
         if not self.exists(target):
             yield target
             return
-        with self.staging(posixpath.dirname(self.qualified(target))) as staging:
+        with self.staging(self.parent(target)) as staging:
             yield f"{staging}/table"
             self.replace(f"{staging}/table", target)
 

@@ -120,12 +120,7 @@ class RunCollection:
         return write_csv_per_key(rows, "run_id", self.path, self._add_parts, run_ids)
 
     def _add_parts(self, run_id: str, parts: str) -> None:
-        log = self.folder(run_id).log_folder()
-        if not self.storage.exists(log):
-            self.storage.move(parts, log)
-            return
-        for name in self.storage.find(parts, "part-*"):
-            self.storage.move(f"{parts}/{name}", f"{log}/{name}")
+        self.storage.add_parts(parts, self.folder(run_id).log_folder())
 
     def restore(self, runs: DataFrame, log: DataFrame) -> None:
         """Lay out the folders of ``runs`` from tables of their settings and log rows."""

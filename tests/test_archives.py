@@ -10,6 +10,7 @@ import pytest
 from emberline.operators.archive import Archive, archive_coverage
 from emberline.plans.archives import match_archive, merge_archives
 from emberline.plans.detections import compare_sensor_hours, cut_sector
+from emberline.settings import MatchSettings
 from emberline.sources.archive import scan_archive, write_archive
 from emberline.sources.csv_tables import scan_detections
 from emberline.sources.run_folders import RunCollection
@@ -91,6 +92,15 @@ def test_matching_merges_only_the_sources_that_are_not_merged_yet(spark, downloa
     ]
 
 
+def test_a_merged_file_from_elsewhere_is_matched_as_it_is(spark, downloads, tmp_path):
+    (tmp_path / "merged").mkdir()
+    lines = (f"{latitude},20.5,2021-06-15,1200\n" for latitude in (10.9, 10.1))
+    (tmp_path / "merged/modis_Atlantis.csv").write_text(f"{CORE}\n{''.join(lines)}")
+    scenes, settings = table(spark, "scenes", [scene(1)]), MatchSettings(instrument="MODIS")
+    matches = match_archive(downloads, scenes, str(tmp_path), settings)
+    assert rows_of(matches, "point_idx", "latitude") == [(0, 10.9), (1, 10.1)]
+
+
 def test_files_in_parts_and_splits_keep_their_line_order(spark, data_dir, tmp_path):
     def contents(archive: Archive) -> list[tuple]:
         lines = archive.files.join(archive.lines, "file_id", "left")

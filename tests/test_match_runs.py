@@ -81,6 +81,15 @@ def test_a_stopped_run_continues_with_its_saved_settings(detections, scenes, tmp
     assert all(part.read_bytes() == content for part, content in parts.items())
 
 
+def test_uncommitted_parts_of_a_killed_job_never_enter_the_log(detections, scenes, tmp_path):
+    leftover = tmp_path / "firms_features.csv/_temporary/0/task_1_m_0/part-0.csv"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_text(f"{','.join(LOG)}\n,,,,,,point_0.png,,\n")
+    (tmp_path / "config.json").write_text(MatchSettings().to_json())
+    log = run_match(detections, scenes, str(tmp_path)).folder.read_log()
+    assert rows_of(log, "thumbnail_file") == NAMES
+
+
 def test_a_plain_log_file_with_gaps_is_completed_beside_it(detections, scenes, tmp_path):
     lines = [",".join(LOG), *(f",,,,,,point_{index}.png,," for index in (0, 3, 1))]
     (tmp_path / "firms_features.csv").write_text("\n".join(lines) + "\n")

@@ -33,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("emberline").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"emberline {args.command}")
+    conf = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(f"emberline {args.command}", conf=conf)
     args.run(spark, args)
 
 
@@ -152,6 +153,9 @@ def _parser() -> ArgumentParser:
     def command(name: str, run: Callable, required: str, optional: str = "") -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
+        options.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         for path in (*required.split(), *optional.split()):
             options.add_argument(f"--{path}", required=path in required.split(), help=_PATHS[path])
         return options

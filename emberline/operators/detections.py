@@ -40,6 +40,7 @@ class Sector:
         return latitude.between(self.south, self.north) & across
 
 
+# The edges, in degrees, of the sector that is cut out unless another is named.
 DEFAULT_SECTOR = Sector(north=-27.5, south=-33.8, east=-49.0, west=-57.5)
 
 

@@ -20,6 +20,7 @@ from emberline.operators.numbering import number_rows
 from emberline.session import lookup_table
 from emberline.sources.tables import small_table
 
+# Rows at most this far apart belong to one fire.
 LINK_KM = 3.0
 
 # Rows without a valid place or time share this id, and count as one fire.

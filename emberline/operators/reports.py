@@ -20,7 +20,10 @@ def row_count_audit(rows: DataFrame, keep: Column, *per: str) -> DataFrame:
 
 
 def country_counts(features: DataFrame) -> DataFrame:
-    """Images per country, and each country's ``position`` from the largest down."""
+    """Images per country, and each country's ``position`` from the largest down.
+
+    The ranking sees one row per country, so it needs no partitioning.
+    """
     counts = features.dropna(subset="country").groupBy("country").agg(F.count("*").alias("images"))
     largest_first = Window.orderBy(F.desc("images"), "country")
     return counts.withColumn("position", F.row_number().over(largest_first))

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 
 from emberline.profiles import SATELLITES, Satellite, find_satellite
 
+# The default time window in hours, cloud limit in percent and thumbnail side in pixels.
 MAX_HOURS = 10
 CLOUD_LIMIT = 85
 THUMB_SIZE = 1024

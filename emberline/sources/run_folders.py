@@ -17,6 +17,7 @@ from emberline.sources.csv_tables import DIALECT, append_csv, write_csv_per_key
 from emberline.sources.files import Storage, decoded, glob_escape
 from emberline.sources.tables import small_table
 
+# The names of the settings, the completion marker and the log in a run folder.
 CONFIG_NAME = "config.json"
 MARKER_NAME = "job_completed"
 LOG_NAME = "firms_features.csv"

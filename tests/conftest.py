@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # In one JVM, tasks can then reuse the classes that planning has already compiled.
+        "spark.sql.artifact.isolation.enabled": "false",
         # No result may depend on the session's time zone, so the tests use an unlikely one.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

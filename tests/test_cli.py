@@ -16,16 +16,20 @@ def run(command: str, **options: object) -> None:
     main([*command.split(), *flags])
 
 
+def yearly_file(*latitudes: float) -> str:
+    """The text of a made-up download with a detection at each latitude."""
+    lines = (f"{latitude},20.5,2021-06-15,1300\n" for latitude in latitudes)
+    return "latitude,longitude,acq_date,acq_time\n" + "".join(lines)
+
+
 def test_from_downloads_to_a_report(spark, tmp_path):
     scenes, blocks, config = tmp_path / "scenes.json", tmp_path / "blocks", tmp_path / "run.json"
     weeks = range(62)
     table(spark, "scenes", [scene(week, -168 * week) for week in weeks]).write.json(str(scenes))
     table(spark, "scene_blocks", grey_blocks(0)).write.parquet(str(blocks))
     (tmp_path / "downloads").mkdir()
-    (tmp_path / "downloads/viirs-snpp_2021_New_Atlantis.csv").write_text(
-        "latitude,longitude,acq_date,acq_time\n"
-        + "".join(f"{latitude},20.5,2021-06-15,1300\n" for latitude in (10.0, 10.5, 10.51, 10.8))
-    )
+    downloaded = yearly_file(10.0, 10.5, 10.51, 10.8)
+    (tmp_path / "downloads/viirs-snpp_2021_New_Atlantis.csv").write_text(downloaded)
     settings = {"COUNTRY": "New Atlantis", "FIRMS_INSTRUMENT": "VIIRS S-NPP", "THUMB_SIZE": 8}
     inputs = {"config": config, "scenes": scenes, "blocks": blocks, "output": tmp_path}
 
@@ -47,6 +51,29 @@ def test_from_downloads_to_a_report(spark, tmp_path):
     assert (metrics["images_count"], metrics["unique_wildfires"]) == ("3.0", "2.0")
 
 
+def test_preparing_detections_and_running_a_campaign(spark, tmp_path):
+    scenes, blocks, places = (tmp_path / name for name in ("scenes", "blocks", "places"))
+    table(spark, "scenes", [scene(0)]).write.parquet(str(scenes))
+    table(spark, "scene_blocks", grey_blocks(0)).write.parquet(str(blocks))
+    flare = {"latitude": 10.8, "longitude": 20.5}
+    table(spark, "exclusion_points", [flare]).write.parquet(str(places))
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads/modis_2021_Mu.csv").write_text(yearly_file(10.5, 10.8, 30.0))
+    (tmp_path / "run.json").write_text('{"THUMB_SIZE": 4}')
+
+    run("merge", archive=tmp_path / "downloads", output=tmp_path, country="Mu")
+    run("sector --box 11 -1 21 -1", detections=tmp_path / "modis_Mu.csv", output=tmp_path)
+    run("exclude", detections=tmp_path / "modis_Mu_filtered.csv", places=places, output=tmp_path)
+    inputs = {"detections": tmp_path / "modis_Mu_filtered_cleaned.csv", "scenes": scenes}
+    run("sensor-hours", modis=inputs["detections"], output=tmp_path)
+    run("campaign", config=tmp_path / "run.json", blocks=blocks, output=tmp_path, **inputs)
+    run("resume", runs=tmp_path / "runs", **inputs)
+
+    hours = scan_csv(spark, f"{tmp_path}/hourly_by_sensor.csv").where("modis <> '0'")
+    assert rows_of(hours, "hour", "modis") == [("13", "1")]
+    assert rows_of(scan_csv(spark, f"{tmp_path}/country_report.csv"), "count_total") == ["1"]
+
+
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
     run("query hourly_counts", data=data_dir, output=tmp_path / "hours")
     assert spark.read.parquet(f"{tmp_path}/hours").count() == 24

@@ -76,6 +76,18 @@ def test_a_repeat_is_suppressed_however_late_and_a_first_delivery_never(feed, tm
     assert rows_of(job.table.read(), "detection_id") == [1, 3, 5]
 
 
+def test_a_job_can_keep_running(feed, tmp_path):
+    job = FirstDeliveries(feed.stream, f"{tmp_path}/job")
+    query = job.start(every="1 second")
+    try:
+        for number, latitude in enumerate([10.0, 10.0, 11.0]):
+            feed.deliver(detection(number, latitude))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.table.read(), "detection_id") == [0, 2]
+
+
 def test_matches_are_appended_once(spark, feed, tmp_path):
     job = LiveMatcher(feed.stream, table(spark, "scenes", [scene(7, -10)]), f"{tmp_path}/job")
     feed.deliver(detection(1, latitude=None))

@@ -1,0 +1,17 @@
+"""The tables of a corpus folder, and the vocabulary that ready-made jobs use."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from emberline.llm.vocabulary import Vocabulary, tokenizer_file
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``documents``, ``labels`` or ``pages`` with whatever columns it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def default_vocabulary() -> Vocabulary:
+    """The byte-level BPE of 50,257 ids in ``TOKENIZER_DIR``, with id 0 after each document."""
+    return Vocabulary(tokenizer_file("byte_bpe_50k.json"))

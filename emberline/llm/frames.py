@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.kernels.texts import chunks
+from emberline.llm.kernels.texts import CHUNK_BYTES, chunks
 from emberline.session import materialize, new_workspace
 
 # Most keys that one join treats as hot, and so most rows that it broadcasts.
@@ -45,7 +45,13 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def per_text(kernel: Callable[..., Sequence], fields: str, text: Column, *more: Column) -> Column:
+def per_text(
+    kernel: Callable[..., Sequence],
+    fields: str,
+    text: Column,
+    *more: Column,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """A struct of ``fields`` per row, for each of which ``kernel(texts, *more)`` gives an array.
 
     Arrow batches are cut by bytes, so the kernel's memory does not depend on how long rows are.
@@ -54,7 +60,7 @@ def per_text(kernel: Callable[..., Sequence], fields: str, text: Column, *more:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for rows in chunks(columns[0]):
+            for rows in chunks(columns[0], chunk_bytes):
                 arrays = kernel(*(values[rows] for values in columns))
                 yield pa.StructArray.from_arrays(arrays, names)
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from emberline.kernels.arrays import owners_of, starts_of
-from emberline.llm.kernels.texts import mix, split_words
+from emberline.llm.kernels.texts import mix, sorted_distinct, split_words
 
 _EMPTY = np.uint64(2**64 - 1)
 _PROBES_AT_ONCE = 1 << 16
@@ -27,12 +27,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     for ahead in range(1, width):
         shingles = np.where(remaining > ahead, mix(shingles + np.roll(hashes, -ahead)), shingles)
     sizes = np.maximum(words.counts - width + 1, words.counts > 0)
-    return [_distinct(shingles[at : at + size]) for at, size in zip(starts_of(words.counts), sizes)]
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+    spans = zip(starts_of(words.counts).tolist(), sizes.tolist())
+    return [sorted_distinct(shingles[start : start + size]) for start, size in spans]
 
 
 def signatures(sets: list[np.ndarray], bins: int) -> np.ndarray:

@@ -21,9 +21,9 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of values with at most ``CHUNK_BYTES``, or else one longer value."""
-    return runs_within(np.r_[0, np.cumsum(byte_lengths(values))], CHUNK_BYTES)
+def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive runs of values with at most ``limit`` bytes, or else one longer value."""
+    return runs_within(np.r_[0, np.cumsum(byte_lengths(values))], limit)
 
 
 def runs_within(bounds: np.ndarray, limit: int) -> Iterator[slice]:
@@ -49,15 +49,22 @@ def cut_values(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def byte_class(members: bytes) -> np.ndarray:
-    """A table that tells for each byte value whether it is one of ``members``."""
-    return np.isin(np.arange(256), list(members))
-
-
-def count_bytes(texts: pa.Array, members: bytes) -> np.ndarray:
-    """How many of each text's bytes are among ``members``."""
+def count_bytes(texts: pa.Array, *classes: bytes) -> np.ndarray:
+    """For each of some disjoint classes of bytes, how many of them each text has."""
     data, bounds = flat_bytes(texts)
-    return np.diff(np.searchsorted(np.flatnonzero(byte_class(members).take(data)), bounds))
+    table = np.zeros(256, np.uint8)
+    for number, members in enumerate(classes, 1):
+        table[list(members)] = number
+    kinds = np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
+    found = np.flatnonzero(kinds > 0)
+    cells = owners_of(np.diff(np.searchsorted(found, bounds))) * len(classes) + kinds[found] - 1
+    return np.bincount(cells, minlength=len(texts) * len(classes)).reshape(len(texts), -1).T
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What ``numpy.unique`` gives, but by a plain sort, which is several times faster."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm import presets
 from emberline.llm.exact_dedup import find_exact_copies
+from emberline.llm.frames import id_and_text
+from emberline.llm.html_text import extract_main_text
 from emberline.llm.near_dedup import Similarity, find_near_copies
 from emberline.llm.packing import pack_documents, padded_length
+from emberline.llm.presets import read_table
+from emberline.llm.quality import fit_quality_model, quality_features, score_quality
 from emberline.llm.repetition import apply_repetition_rules
-from emberline.llm.tables import default_vocabulary, read_table
+from emberline.llm.sentence_pieces import decode_pieces, sample_segmentations
 from emberline.llm.token_files import read_token_files, write_token_files
+from emberline.llm.toxicity import fit_toxicity_model, score_toxicity
+from emberline.llm.url_filter import judge_urls
 from emberline.session import new_workspace
 
 
@@ -32,7 +39,7 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 ids, with its checksum."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), default_vocabulary())
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), presets.vocabulary())
     return pieces.select(
         "doc_id",
         "start",
@@ -48,7 +55,43 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files; return each document's place and checksum as read back."""
     folder = new_workspace(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), folder, default_vocabulary())
+    write_token_files(read_table(spark, data_dir, "documents"), folder, presets.vocabulary())
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, found with the wrapper of its host."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by a rule, or else by the models that the rules train."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), presets.URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct segmentations of each document, and whether each decodes to its text."""
+    model = presets.piece_model()
+    sampled = sample_segmentations(id_and_text(read_table(spark, data_dir, "documents")), model)
+    decoded = decode_pieces(sampled, model)
+    return decoded.withColumn("round_trip", F.expr("decoded = text")).drop("text", "decoded")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a ranking learnt from three quarters of the labels."""
+    featured = quality_features(read_table(spark, data_dir, "documents"))
+    model = fit_quality_model(featured, presets.quality_labels(spark, data_dir))
+    held_out = presets.QUALITY_HOLD_OUT.flag().alias("held_out")
+    return score_quality(featured, model).select("doc_id", held_out, "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier learnt from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, presets.toxicity_labels(spark, data_dir))
+    held_out = presets.TOXICITY_HOLD_OUT.flag().alias("held_out")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")

@@ -81,7 +81,7 @@ def _measure(texts: pa.Array, lengths: list[int]) -> list[np.ndarray]:
     return [
         words.counts,
         word_chars,
-        count_bytes(texts, SYMBOLS),
+        *count_bytes(texts, SYMBOLS),
         lines.total(again),
         words.total(covered(words, repeats[REPEAT_WINDOW].every, REPEAT_WINDOW)),
         lines.total(line_lengths * again) / np.maximum(lines.total(line_lengths), 1),

@@ -112,10 +112,12 @@ def _article(region: _Region) -> list[_Region]:
             region.children = _spanned(region.children, prose + parts)
             break
         before = region.children[: region.children.index(best)]
-        title = [found for sibling in before for found in _titles(sibling, region)][-1:] or title
+        passed = (found for sibling in before for found in _titles(sibling, region))
+        # A heading that never changes is the site's name, unless the article never does either.
+        title = [h for h in passed if best.peer.is_constant() or not h.peer.is_constant()] or title
         region = best
     has_title = any(node.tag == "h1" for node in region.node.walk())
-    return [region] if has_title or region.node.tag == "article" else [*title, region]
+    return [region] if has_title or region.node.tag == "article" else [*title[-1:], region]
 
 
 def _continues(box: _Region, best: _Region, has_prose: bool) -> bool:
@@ -140,10 +142,9 @@ def _spanned(siblings: list[_Region], core: list[_Region]) -> list[_Region]:
 
 
 def _titles(region: _Region, parent: _Region) -> Iterator[_Region]:
-    """The main headings in here that change from page to page, or may do so."""
+    """The main headings in here, but for those in the page's header if no other page is known."""
     if region.node.tag == "h1":
-        if not region.peer.is_constant():
-            yield region
+        yield region
     elif not region.is_header or region.peer.pages > 1 or parent.node.tag != "page":
         for child in region.children:
             yield from _titles(child, region)

@@ -82,7 +82,7 @@ class BitFile:
         first, last = start // self._block_tokens, (stop - 1) // self._block_tokens
         offsets = self._offsets[first : last + 2].tolist()
         blocks = [
-            unpack_bits(self._source.read_at(end - offset, offset), self.bits)
+            unpack_bits(self._source.read_at(end - offset, offset), self.bits)[: self._block_tokens]
             for offset, end in zip(offsets, offsets[1:])
         ]
         return np.concatenate(blocks)[start % self._block_tokens :][: stop - start]

@@ -1,7 +1,12 @@
-"""Ready-made queries: each operator with its usual settings, on the tables of a data folder."""
+"""Ready-made queries: each operator with its usual settings, on the tables of a data folder.
+
+``sql/`` restates some results in plain, brute-force DuckDB SQL, against which they are tested.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,11 @@ from emberline.llm.url_filter import judge_urls
 from emberline.session import new_workspace
 
 
+def plain_sql(name: str) -> str:
+    """The DuckDB statement that restates the query of that name."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: those linked by 80% of their two-word shingles."""
     return find_near_copies(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))

@@ -28,6 +28,11 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of the columns that, unlike Spark's own, also tells which of them is null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and without conditions."""
     return reduce(operator.and_, conditions, F.lit(True))

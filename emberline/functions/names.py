@@ -66,7 +66,11 @@ def negative_name(
 
 
 def unique_png_name(name: ColumnOrName, row_id: ColumnOrName) -> Column:
-    """``{stem}.{row id}.png``: a file name that no other row gets and any file system takes."""
+    """``{stem}.{row id}.png``: a file name that no other row gets and any file system takes.
+
+    A very long stem is cut to fit the usual limit of 255 bytes, and a missing one reads ``image``.
+    """
     stem = F.regexp_replace(F.regexp_replace(name, r"(?i)\.png\z", ""), r"[^\p{L}\p{N}_-]", "_")
-    usable = F.when(F.octet_length(stem).between(1, 200), stem).otherwise("image")
+    cut = F.make_valid_utf8(F.substring(stem.cast("binary"), 1, 200).cast("string"))
+    usable = F.coalesce(F.nullif(F.replace(cut, F.lit("\ufffd")), F.lit("")), F.lit("image"))
     return F.concat_ws(".", usable, row_id, F.lit("png"))

@@ -12,6 +12,9 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+# A no-fire sample lies 1 to 13 thirty-day months plus 0 to 30 days before its fire.
+PAST_MONTHS, PAST_DAYS = 13, 31
+
 _DATE = r"^\d{4}-\d\d?-\d\d?\z"
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
@@ -94,6 +97,11 @@ def random_past_date(millis: ColumnOrName, row_id: ColumnOrName, seed: int) -> C
     Both draws hash the seed with the row's id, so retries and partitioning cannot change them.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(row_id).cast("string")))
-    months = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 13 + 1
-    days = F.conv(F.substring(digest, 9, 8), 16, 10).cast("bigint") % 31
+    months = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % PAST_MONTHS + 1
+    days = F.conv(F.substring(digest, 9, 8), 16, 10).cast("bigint") % PAST_DAYS
+    return past_date(millis, months, days)
+
+
+def past_date(millis: ColumnOrName, months: Column, days: Column) -> Column:
+    """The same second of the day, that many thirty-day months and days earlier."""
     return F.floor(as_column(millis) / 1000) * 1000 - (months * 30 + days) * DAY_MS

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from emberline.kernels.arrays import group_sizes, whole_groups
 
-GroupKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+GroupKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch | Iterator[pa.RecordBatch]]
 
 
 def map_groups(
@@ -26,7 +26,8 @@ def map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, keys):
-            yield kernel(batch, group_sizes(batch, keys))
+            result = kernel(batch, group_sizes(batch, keys))
+            yield from [result] if isinstance(result, pa.RecordBatch) else result
 
     return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 

@@ -12,13 +12,10 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
+PLACE: Schema = {"latitude": "double", "longitude": "double"}
+
 # What a detection file must have for its rows to be matched.
-DETECTION_CORE: Schema = {
-    "latitude": "double",
-    "longitude": "double",
-    "acq_date": "string",
-    "acq_time": "int",
-}
+DETECTION_CORE: Schema = {**PLACE, "acq_date": "string", "acq_time": "int"}
 
 DETECTIONS: Schema = {
     "detection_id": "bigint",
@@ -87,6 +84,14 @@ SCENES: Schema = {
     "published_at": "timestamp",
 }
 
+BLOCKS: Schema = {
+    "scene_id": "bigint",
+    "band": "string",
+    "block_x": "int",
+    "block_y": "int",
+    "samples": "array<int>",
+}
+
 FILE_LISTING: Schema = {"file_name": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
 
 TABLES: Mapping[str, Schema] = {
@@ -99,7 +104,7 @@ TABLES: Mapping[str, Schema] = {
         "fetched_at": "timestamp",
     },
     "archive_lines": {"line_id": "bigint", "file_id": "bigint", "line_text": "string"},
-    "exclusion_points": {"point_id": "bigint", "latitude": "double", "longitude": "double"},
+    "exclusion_points": {"point_id": "bigint", **PLACE},
     "satellites": {
         "satellite": "string",
         "mission_start": "date",
@@ -112,13 +117,9 @@ TABLES: Mapping[str, Schema] = {
         "buffer_m": "int",
     },
     "scenes": SCENES,
-    "scene_blocks": {
-        "scene_id": "bigint",
-        "band": "string",
-        "block_x": "int",
-        "block_y": "int",
-        "samples": "array<int>",
-    },
+    "scene_blocks": BLOCKS,
+    "run_scenes": SCENES,
+    "run_blocks": BLOCKS,
     "runs": {
         "run_id": "bigint",
         "run_dir": "string",

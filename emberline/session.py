@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 # Most rows that a lookup table may have to be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 300_000
 
-# Splits the join partition of a very large fire or scene even where that costs another shuffle.
-_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# The setting that names where ready-made queries put the runs, reports and models that they write.
+OUTPUT_DIR = "spark.emberline.output.dir"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    _SPLIT_HOT_KEYS: "true",
+    # Splits the join partition of a very large fire or scene even where that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -63,8 +64,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path under the session's ``OUTPUT_DIR``, or else in the shared folder."""
+    return _unused_path(spark.conf.get(OUTPUT_DIR, None) or shared_folder(spark), label)
+
+
+def _unused_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def store(frame: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that readers skip columns and ``by`` folders."""
+    spark = frame.sparkSession
+    path = _unused_path(shared_folder(spark), label)
+    frame.write.parquet(path, partitionBy=list(by))
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -90,17 +103,14 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(*materialize_counted(frame))
 
 
-def broadcast_if_small(stored: DataFrame, rows: int) -> DataFrame:
-    """Have a table broadcast only if its counted ``rows`` allow.
+def is_small(rows: int) -> bool:
+    """Whether a table of that many narrow rows may be broadcast."""
+    return rows <= BROADCAST_ROWS
 
-    Otherwise both sides of its join are shuffled, and adaptive execution is told, unless the
-    session says otherwise, to always split hot keys.
-    """
-    if rows <= BROADCAST_ROWS:
-        return F.broadcast(stored)
-    conf = stored.sparkSession.conf
-    conf.set(_SPLIT_HOT_KEYS, conf.get(_SPLIT_HOT_KEYS, "true"))
-    return stored.hint("merge")
+
+def broadcast_if_small(stored: DataFrame, rows: int) -> DataFrame:
+    """Have a table broadcast if its counted ``rows`` allow, and both sides shuffled if not."""
+    return F.broadcast(stored) if is_small(rows) else stored.hint("merge")
 
 
 def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
@@ -109,7 +119,7 @@ def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
     With too many distinct keys to broadcast, ``frame`` is returned as it is.
     """
     stored, rows = materialize_counted(keys.distinct())
-    if rows > BROADCAST_ROWS:
+    if not is_small(rows):
         return frame
     return frame.join(F.broadcast(stored), keys.columns, "left_semi")
 

@@ -13,15 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.names import split_source
-from emberline.functions.numbers import nan_to_null
 from emberline.operators.numbering import number_rows
-from emberline.schemas import DETECTION_CORE, DETECTIONS, FEATURES, Schema
+from emberline.schemas import DETECTION_CORE, DETECTIONS, FEATURES, PLACE, Schema, ddl
 from emberline.session import counted, run_together
 from emberline.sources.files import Storage, glob_escape
+from emberline.sources.tables import small_table
+
+# A table, the path of a CSV or Parquet table, or pairs of latitude and longitude.
+Places = DataFrame | str | Iterable[tuple[float, float]]
 
 # Quotes inside a field are doubled, as spreadsheets and pandas expect.
 DIALECT = {"header": True, "escape": '"'}
 
+# A cast alone would also take "12d", "0x1p3" and "inf" for numbers.
+_DECIMAL = r"^\s*[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?\s*\z"
+
 
 def table_name(path: str) -> str:
     """The last part of a table's path, without ``.csv``."""
@@ -112,12 +118,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def parse(text: Column, kind: str) -> Column:
-    """Text as the type ``kind``; null if it is no such value, or NaN."""
+    """Text as the type ``kind``; null if it is no such value. Numbers must be decimal."""
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     if kind == "int":
         # Tools that hold missing values as NaN write whole numbers as "930.0".
-        number = text.try_cast("double")
-        return F.when(number % 1 == 0, number.try_cast("int"))
-    return nan_to_null(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
+        return F.coalesce(text.try_cast(kind), F.when(number % 1 == 0, number.try_cast(kind)))
+    return number if kind == "double" else text.try_cast(kind)
 
 
 def typed(text: DataFrame, schema: Schema, required: Iterable[str] = ()) -> DataFrame:
@@ -165,3 +171,14 @@ def scan_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a merged dataset. Unless it has a ``row_order``, that is the position in the file."""
     text = with_file_order(scan_csv(spark, path), "row_order")
     return typed(text, FEATURES, required=("latitude", "longitude", "firms_date"))
+
+
+def scan_places(spark: SparkSession, places: Places) -> DataFrame:
+    """The ``latitude`` and ``longitude`` of places, given in any of the forms of ``Places``."""
+    if isinstance(places, str) and places.rstrip("/").lower().endswith(".csv"):
+        places = typed(scan_csv(spark, places), PLACE, required=PLACE)
+    elif isinstance(places, str):
+        places = spark.read.parquet(places)
+    elif not isinstance(places, DataFrame):
+        places = small_table(spark, list(places), ddl(PLACE))
+    return places.select(*(F.col(name).cast(kind) for name, kind in PLACE.items()))

@@ -13,11 +13,20 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
-import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from emberline.profiles import SATELLITES, SENSOR_CODES
-from tests.builders import ALL_BANDS, at, blocks_of, box, detection, feature, millis, scene, table
+from tests.builders import (
+    ALL_BANDS,
+    at,
+    blocks_of,
+    box,
+    detection,
+    feature,
+    millis,
+    scene,
+    write_data_dir,
+)
 
 PLACES = [
     (10.5, 20.5),
@@ -80,10 +89,7 @@ def write_awkward_tables(spark: SparkSession, folder: Path, seed: int = 0) -> No
         "archive_files": files,
         "archive_lines": lines,
     }
-    for name, rows in tables.items():
-        # Parquet statistics leave out NaN, and DuckDB would conclude from them that there is none.
-        content = table(spark, name, rows).toArrow()
-        pq.write_table(content, folder / f"{name}.parquet", write_statistics=False)
+    write_data_dir(spark, folder, **tables, run_scenes=scenes, run_blocks=tables["scene_blocks"])
 
 
 def _place(dice: Random) -> tuple:
@@ -177,6 +183,7 @@ def _run(dice: Random, number: int) -> dict:
         "MAX_IMAGES_PER_POINT": dice.choice([1, 2, 5]),
         "MAX_TIME_DIFF_HOURS": dice.choice([0, 1, 10, 24, 24]),
         "CLOUD_FILTER_PERCENTAGE": dice.choice([60, 85]),
+        "THUMB_SIZE": [4, 7, -1, 16, 2.5][number % 5],
     }
     damaged = [
         None,

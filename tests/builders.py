@@ -7,11 +7,15 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.profiles import SENTINEL_2
 from emberline.schemas import TABLES, ddl
 from emberline.sources.tables import small_table
 
@@ -34,6 +38,16 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return small_table(spark, [tuple(map(row.get, schema)) for row in rows], ddl(schema))
 
 
+def write_data_dir(spark: SparkSession, folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Write these tables of a data folder. Unless others are given, its satellite is sentinel-2."""
+    tables.setdefault("satellites", [{**asdict(SENTINEL_2), "satellite": SENTINEL_2.name}])
+    for name, rows in tables.items():
+        # Parquet statistics leave out NaN, and DuckDB would conclude from them that there is none.
+        content = table(spark, name, rows).toArrow()
+        pq.write_table(content, folder / f"{name}.parquet", write_statistics=False)
+    return str(folder)
+
+
 def detection(number: int, latitude=10.5, longitude=20.5, hours: float = 0, **others) -> dict:
     moment = at(hours)
     return {

@@ -96,7 +96,8 @@ def stream_burn_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells of burning per map cell, finished or still open."""
     replay, feed = _detection_feed(spark, data_dir)
     job = BurnSessions(feed, new_workspace(spark, "sessions"))
-    job.report_dropped(*play(job, replay))
+    play(job, replay)
+    job.report_dropped()
     return job.read()
 
 

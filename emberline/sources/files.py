@@ -10,12 +10,9 @@ from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.kernels.folders import SharedFolder
-
 
 class Storage:
     """The few operations on markers, settings and folders that Spark's writers do not offer."""
@@ -63,13 +60,6 @@ class Storage:
         names = self.find(table, f"{column}=*")
         return {unquote(name.partition("=")[2]): f"{table}/{name}" for name in names}
 
-    def empty_files(self, folder: str) -> list[str]:
-        """The names of the visible files of no bytes anywhere below ``folder``."""
-        root = SharedFolder(self.qualified(folder))
-        found = root.storage.get_file_info(FileSelector(root.root, recursive=True))
-        names = (info.base_name for info in found if info.is_file and info.size == 0)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or ``None`` if there is no such file."""
         system, location = self._locate(path)
@@ -110,13 +100,24 @@ class Storage:
         for name in self.find(source, "part-*"):
             self.move(f"{source}/{name}", f"{table}/{name}")
 
+    def set_aside(self, path: str) -> str | None:
+        """Move what is at ``path``, if anything, into ``_replaced`` beside it; return its place."""
+        if not self.exists(path):
+            return None
+        parent, name = posixpath.split(self.qualified(path))
+        kept = f"{parent}/_replaced/{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}_{name}"
+        self.move(path, kept)
+        return kept
+
     def replace(self, source: str, target: str) -> None:
-        """Put ``source`` at ``target``. What was there is kept, in ``_replaced`` beside it."""
-        if self.exists(target):
-            parent, name = posixpath.split(self.qualified(target))
-            stamp = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
-            self.move(target, f"{parent}/_replaced/{stamp}_{name}")
-        self.move(source, target)
+        """Put ``source`` at ``target``. What was there is set aside, or put back if this fails."""
+        kept = self.set_aside(target)
+        try:
+            self.move(source, target)
+        except BaseException:
+            if kept and not self.exists(target):
+                self.move(kept, target)
+            raise
 
     @contextmanager
     def replacing(self, target: str) -> Iterator[str]:

@@ -1,11 +1,13 @@
 """Parquet tables that change by adding whole versions, so that a stop never damages them.
 
-A version is a folder ``version=N`` that counts once Spark has marked it as written. Earlier
-versions are never changed or removed. A table must have only one writer at a time.
+Versions are folders ``version=N``, numbered from 0 without gaps, and count once they have their
+marker. Earlier versions are never changed or removed. A table must have only one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,24 +17,28 @@ from emberline.sources.files import Storage, glob_escape
 from emberline.sources.tables import small_table, write_table
 
 
-def next_version(storage: Storage, path: str) -> int:
-    """The number after that of the newest complete version in the folder ``path``."""
-    return max(_complete_versions(storage, path), default=-1) + 1
+def next_version(storage: Storage, path: str, marker: str = "_SUCCESS") -> int:
+    """The number of complete versions in the folder ``path``, found without listing them."""
 
+    def is_open(version: int) -> bool:
+        return not storage.exists(f"{path}/version={version}/{marker}")
 
-def _complete_versions(storage: Storage, path: str) -> list[int]:
-    marks = storage.find(path, "version=*/_SUCCESS")
-    return sorted(int(mark.split("/")[0].removeprefix("version=")) for mark in marks)
+    beyond = 0
+    while not is_open(beyond):
+        beyond = 2 * beyond + 1
+    return bisect_left(range(beyond), True, key=is_open)
 
 
 class AppendTable:
     """A table that holds the rows of all its versions."""
 
+    _MARKER = "_SUCCESS"
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark, self.path, self.schema, self.storage = spark, path, schema, Storage(spark)
 
     def next_version(self) -> int:
-        return next_version(self.storage, self.path)
+        return next_version(self.storage, self.path, self._MARKER)
 
     def write(self, rows: DataFrame, version: int) -> int:
         """Store ``rows`` as ``version``, in place of any earlier attempt at it, and count them."""
@@ -40,11 +46,10 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it was before a version."""
-        return self._scan(self._folder(version) for version in self._versions(before))
+        return self._scan(map(self._folder, self._versions(before)))
 
-    def _versions(self, before: int | None) -> list[int]:
-        numbers = _complete_versions(self.storage, self.path)
-        return [number for number in numbers if before is None or number < before]
+    def _versions(self, before: int | None) -> range:
+        return range(self.next_version() if before is None else before)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -61,11 +66,17 @@ class SnapshotTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or what it was before a version."""
-        return self._scan(self._folder(version) for version in self._versions(before)[-1:])
+        return self._scan(map(self._folder, self._versions(before)[-1:]))
 
 
 class PartitionedTable(AppendTable):
-    """A table in which a version replaces the partitions it has rows for, and leaves the others."""
+    """A table in which a version replaces the partitions it has rows for, and leaves the others.
+
+    A version's marker is an index of the folders that hold each partition, so reading a partition
+    touches no other, however many versions there are.
+    """
+
+    _MARKER = "_index.json"
 
     def __init__(
         self, spark: SparkSession, path: str, partition: Column, schema: StructType | str
@@ -78,13 +89,67 @@ class PartitionedTable(AppendTable):
         """The partitions that ``rows`` fall in."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def write(self, rows: DataFrame, version: int) -> int:
-        """Replace the partitions that ``rows`` fall in, all at once, and count the rows."""
-        return write_table(rows.withColumn("part", self.partition), self._folder(version), ["part"])
+    def write(self, rows: DataFrame, version: int, also: Collection[str] = ()) -> int:
+        """Replace the partitions that ``rows`` fall in, all at once, and count the rows.
+
+        Partitions named in ``also`` are emptied if there are no rows for them.
+        """
+        count, written = self._write_parts(rows, version)
+        index = {name: held for name, held in self._index(version).items() if name not in also}
+        self._commit(version, index | {name: [(version, 1)] for name in written})
+        return count
 
     def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
         """The table, or what it was before a version; all partitions or ``only`` some."""
-        newest: dict[str, str] = {}
-        for version in self._versions(before):
-            newest.update(self.storage.partitions(self._folder(version), "part"))
-        return self._scan(path for name, path in newest.items() if only is None or name in only)
+        index = self._index(before)
+        return self._scan_parts(index if only is None else {n: index.get(n, []) for n in only})
+
+    def _index(self, before: int | None) -> dict[str, list]:
+        """Per partition, the versions that hold it, each with how many writes it contains."""
+        for newest in self._versions(before)[-1:]:
+            return json.loads(self.storage.read_text(f"{self._folder(newest)}/{self._MARKER}"))
+        return {}
+
+    def _scan_parts(self, index: dict[str, list]) -> DataFrame:
+        held = ((version, name) for name in index for version, _ in index[name])
+        return self._scan(f"{self._folder(version)}/part={name}" for version, name in held)
+
+    def _write_parts(self, rows: DataFrame, version: int) -> tuple[int, Collection[str]]:
+        folder = self._folder(version)
+        count = write_table(rows.withColumn("part", self.partition), folder, ["part"])
+        return count, self.storage.partitions(folder, "part")
+
+    def _commit(self, version: int, index: dict[str, list]) -> None:
+        self.storage.write_text(f"{self._folder(version)}/{self._MARKER}", json.dumps(index))
+
+
+class GrowingTable(PartitionedTable):
+    """A partitioned table to which each version adds rows.
+
+    Every ``FAN_IN`` writes to a partition are merged into one folder, as are that many such merges,
+    and so on. A partition thus has few folders, and a row is rewritten only a few times.
+    """
+
+    FAN_IN = 8
+
+    def write(self, rows: DataFrame, version: int) -> int:
+        """Add ``rows`` as ``version``, and count the rows written with those that were merged."""
+        index = self._index(version)
+        due = {name: tail for name, held in index.items() if (tail := self._to_merge(held))}
+        if due:
+            due = {name: due[name] for name in due.keys() & self.partitions_of(rows)}
+            rows = rows.unionByName(self._scan_parts(due))
+        count, written = self._write_parts(rows, version)
+        for name in written:
+            merged = due.get(name, [])
+            left = [held for held in index.get(name, []) if held not in merged]
+            index[name] = [*left, (version, 1 + sum(writes for _, writes in merged))]
+        self._commit(version, index)
+        return count
+
+    def _to_merge(self, held: list) -> list:
+        """The newest folders of a partition that the next write completes a merge of."""
+        kept, size, others = len(held), 1, self.FAN_IN - 1
+        while kept >= others and held[kept - others][1] == size:
+            kept, size = kept - others, size * self.FAN_IN
+        return held[kept:]

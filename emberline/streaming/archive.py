@@ -10,22 +10,24 @@ from emberline.operators.archive import Archive, judge_files
 from emberline.plans.archives import typed_readings
 from emberline.schemas import ARCHIVE_READINGS, ddl
 from emberline.session import materialize, run_together
-from emberline.sources.archive import scan_lines, split_headers
-from emberline.sources.files import Storage
-from emberline.sources.tables import small_table
+from emberline.sources.archive import file_name_of, scan_lines, split_headers
+from emberline.sources.files import glob_escape
 from emberline.sources.versioned import AppendTable
-from emberline.streaming.feeds import StreamingJob
+from emberline.streaming.feeds import StreamingJob, watch
 
 
 class ArchiveIngest(StreamingJob):
     """Appends the rows of each readable yearly file to ``detections``, exactly once.
 
-    Files must be moved into the landing folder whole.
+    Files must be moved into the landing folder whole. ``batch_bytes`` divides a backlog into
+    batches; leave it out if files come as folders of parts, which must be judged together.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, job_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, landing_dir: str, job_dir: str, batch_bytes: int | None = None
+    ) -> None:
         super().__init__(spark, job_dir)
-        self.landing_dir = landing_dir
+        self.landing_dir, self.batch_bytes = landing_dir, batch_bytes
         source = "firms_sensor string, country string, file_year int, detection_id bigint"
         self.detections = AppendTable(
             spark, f"{job_dir}/detections", f"{source}, {ddl(ARCHIVE_READINGS)}"
@@ -33,17 +35,13 @@ class ArchiveIngest(StreamingJob):
         self.skipped = AppendTable(spark, f"{job_dir}/skipped", "file_name string, problem string")
 
     def _writer(self) -> DataStreamWriter:
-        lines = scan_lines(self.spark.readStream, self.landing_dir)
+        lines = scan_lines(watch(self.spark, self.batch_bytes), self.landing_dir)
         return lines.writeStream.foreachBatch(self._ingest)
 
     def _ingest(self, text: DataFrame, batch: int) -> None:
         files, lines = split_headers(text)
-        # An empty file has no line to announce it in the stream, so the folder is asked for those.
-        empty = [(name,) for name in Storage(self.spark).empty_files(self.landing_dir)]
-        unrecorded = small_table(text.sparkSession, empty, "file_name string").join(
-            self.skipped.read(before=batch), "file_name", "left_anti"
-        )
-        archive = Archive(files.unionByName(unrecorded, allowMissingColumns=True), lines)
+        empty = self._names_in(text.sparkSession, batch).join(files, "file_name", "left_anti")
+        archive = Archive(files.unionByName(empty, allowMissingColumns=True), lines)
         judged = materialize(judge_files(archive))
         skipped = judged.select("file_name", "problem").where(F.isnotnull("problem"))
         run_together(
@@ -51,3 +49,10 @@ class ArchiveIngest(StreamingJob):
             lambda: self.detections.write(typed_readings(archive, judged), batch),
             lambda: self.skipped.write(skipped, batch),
         )
+
+    def _names_in(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The files that the saved progress gives a batch; an empty one has no line to show it."""
+        record = f"{glob_escape(self.progress_dir)}/sources/0/{{{batch},{batch}.compact}}"
+        entries = spark.read.schema("path string, batchId bigint").json(record)
+        names = entries.where(F.col("batchId") == batch).select(file_name_of().alias("file_name"))
+        return names.distinct()

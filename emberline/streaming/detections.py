@@ -14,7 +14,7 @@ from emberline.operators.detections import (
     with_detection_time,
 )
 from emberline.session import materialize
-from emberline.sources.versioned import AppendTable, PartitionedTable
+from emberline.sources.versioned import GrowingTable, PartitionedTable
 from emberline.streaming.feeds import StreamingJob, same_days_as
 
 
@@ -25,19 +25,20 @@ class FirstDeliveries(StreamingJob):
     table is the memory instead, and a batch reads only the days that it has rows for.
     """
 
-    def __init__(self, detections: DataFrame, job_dir: str) -> None:
+    def __init__(self, detections: DataFrame, job_dir: str, period: str = "month") -> None:
         super().__init__(detections.sparkSession, job_dir)
         self.usable = deliveries(detections)
-        self.table = AppendTable(self.spark, f"{job_dir}/first_deliveries", self.usable.schema)
+        path, partition = f"{job_dir}/first_deliveries", period_label("day", period)
+        self.table = GrowingTable(self.spark, path, partition, self.usable.schema)
 
     def _writer(self) -> DataStreamWriter:
         return self.usable.writeStream.foreachBatch(self._pass_on)
 
     def _pass_on(self, arrivals: DataFrame, batch: int) -> None:
         firsts = materialize(first_deliveries(arrivals))
-        seen = self.table.read(before=batch).where(same_days_as(firsts))
-        new = firsts.join(seen, OBSERVATION, "left_anti")
-        self.table.write(new.sortWithinPartitions("day"), batch)
+        seen = self.table.read(before=batch, only=self.table.partitions_of(firsts))
+        new = firsts.join(seen.where(same_days_as(firsts)), OBSERVATION, "left_anti")
+        self.table.write(new, batch)
 
 
 class HourlySensorCounts(StreamingJob):

@@ -8,20 +8,34 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from emberline.sources.files import Storage, glob_escape
 
 DELIVERIES = 3
 
+# A backlog is worked off in batches of about this size, oldest files first.
+BATCH_BYTES = 32 << 30
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def watch(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader that takes every file of a folder tree once, however old the file says it is."""
+    # Spark would otherwise pass over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650000d")
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+
+
+def read_feed(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(glob_escape(folder))
+    return watch(spark, batch_bytes).schema(schema).parquet(glob_escape(folder))
 
 
 class StreamingJob(ABC):
@@ -93,7 +107,8 @@ class Replay:
         """Prepare the deliveries of ``table`` in ``arrival`` order, and return their stream."""
         numbered = table.withColumn("delivery", delivery_number(table, arrival, self.deliveries))
         numbered.write.partitionBy("delivery").parquet(self.waiting)
-        return read_feed(self.spark, self.watched, table.schema)
+        # The files of one delivery are in no order, so they must be one batch.
+        return read_feed(self.spark, self.watched, table.schema, batch_bytes=None)
 
     def deliver(self, number: int) -> None:
         """Let all files of one delivery appear at once."""

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.geo import map_cell
 from emberline.functions.numbers import nan_to_null
@@ -16,7 +16,7 @@ from emberline.operators.fire_events import cluster_detections
 from emberline.operators.fires import LINK_KM
 from emberline.session import materialize
 from emberline.sources.files import Storage
-from emberline.sources.versioned import AppendTable, PartitionedTable
+from emberline.sources.versioned import GrowingTable, PartitionedTable, SnapshotTable
 from emberline.streaming.feeds import StreamingJob, same_days_as
 
 log = logging.getLogger(__name__)
@@ -24,11 +24,23 @@ log = logging.getLogger(__name__)
 _CELL = ["cell_y", "cell_x"]
 
 
+class _RunningTotals(StreamingJob):
+    """Keeps the one row of a stream's aggregate in ``table``."""
+
+    def __init__(self, totals: DataFrame, job_dir: str) -> None:
+        super().__init__(totals.sparkSession, job_dir)
+        self.totals = totals
+        self.table = SnapshotTable(self.spark, f"{job_dir}/totals", totals.schema)
+
+    def _writer(self) -> DataStreamWriter:
+        return self.totals.writeStream.outputMode("complete").foreachBatch(self.table.write)
+
+
 class BurnSessions(StreamingJob):
     """Tracks the spells in which a map cell burns with gaps of at most ``gap_hours``.
 
     A spell is written once no row could extend it any more. Rows that land more than
-    ``late_hours`` after their time, or before it, are dropped and counted in the query's progress.
+    ``late_hours`` after their time, or before it, are dropped; ``report_dropped`` counts them.
     """
 
     def __init__(
@@ -46,10 +58,10 @@ class BurnSessions(StreamingJob):
         drops = F.count_if(too_late).alias("too_late"), F.count_if(too_early).alias("too_early")
         # Times are whole minutes, so an extra second makes both limits inclusive and no wider.
         session = F.session_window("detected_at", f"{gap_hours} hours 1 second")
+        usable = usable_detections(detections, "frp", "landed_at")
+        self._dropped = _RunningTotals(usable.agg(*drops), f"{job_dir}/dropped")
         self.sessions = (
-            usable_detections(detections, "frp", "landed_at")
-            .observe("dropped", *drops)
-            .where(~too_early & ~too_late)
+            usable.where(~too_early & ~too_late)
             .withColumn("detected_at", F.timestamp_millis("time_ms"))
             .select(*map_cell(cells_per_degree), "detected_at", "frp")
             .withWatermark("detected_at", f"{late_hours} hours 1 second")
@@ -66,12 +78,14 @@ class BurnSessions(StreamingJob):
     def _writer(self) -> DataStreamWriter:
         return self.sessions.writeStream.format("parquet").option("path", self.path)
 
-    @staticmethod
-    def report_dropped(*queries: StreamingQuery) -> dict[str, int]:
-        """How many rows the recent batches of ``queries`` dropped as too late and too early."""
-        batches = (batch.observedMetrics for query in queries for batch in query.recentProgress)
-        tallies = [metrics["dropped"] for metrics in batches if "dropped" in metrics]
-        dropped = {kind: sum(t[kind] for t in tallies) for kind in ("too_late", "too_early")}
+    def report_dropped(self) -> dict[str, int]:
+        """How many of all rows delivered so far were too late, and how many too early.
+
+        The counts are stored, and each call reads only what has arrived since the last.
+        """
+        self._dropped.start().awaitTermination()
+        totals = self._dropped.table.read().first()
+        dropped = totals.asDict() if totals else {"too_late": 0, "too_early": 0}
         log.info("Rows dropped from burn sessions: %s", dropped)
         return dropped
 
@@ -97,29 +111,28 @@ class DailyFires(StreamingJob):
     """
 
     def __init__(
-        self, detections: DataFrame, job_dir: str, max_km: float = LINK_KM, period: str = "year"
+        self, detections: DataFrame, job_dir: str, max_km: float = LINK_KM, period: str = "month"
     ) -> None:
         super().__init__(detections.sparkSession, job_dir)
         self.max_km = max_km
         self.usable = usable_detections(detections)
-        self.points = AppendTable(self.spark, f"{job_dir}/points", self.usable.schema)
+        partition = period_label("day", period)
+        self.points = GrowingTable(self.spark, f"{job_dir}/points", partition, self.usable.schema)
         schema = "first_detection_id bigint, day date, detections bigint, last_seen timestamp"
-        self.table = PartitionedTable(
-            self.spark, f"{job_dir}/fires", period_label("day", period), schema
-        )
+        self.table = PartitionedTable(self.spark, f"{job_dir}/fires", partition, schema)
 
     def _writer(self) -> DataStreamWriter:
         return self.usable.writeStream.foreachBatch(self._update)
 
     def _update(self, arrivals: DataFrame, batch: int) -> None:
         arrivals = materialize(arrivals)
-        touched = same_days_as(arrivals)
-        self.points.write(arrivals.sortWithinPartitions("day"), batch)
-        points = arrivals.union(self.points.read(before=batch).where(touched))
+        touched, periods = same_days_as(arrivals), self.table.partitions_of(arrivals)
+        self.points.write(arrivals, batch)
+        points = arrivals.union(self.points.read(before=batch, only=periods).where(touched))
         fires = (
             cluster_detections(points, self.max_km)
             .groupBy(F.col("first_id").alias("first_detection_id"), "day")
             .agg(F.expr("count(*) detections"), F.expr("timestamp_millis(max(time_ms)) last_seen"))
         )
-        stored = self.table.read(before=batch, only=self.table.partitions_of(arrivals))
+        stored = self.table.read(before=batch, only=periods)
         self.table.write(fires.union(stored.where(~touched)), batch)

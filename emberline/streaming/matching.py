@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+from heapq import nlargest
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberline.functions.times import HOUR_MS
+from emberline.functions.times import DAY_MS, HOUR_MS
 from emberline.operators.detections import in_mission, usable_detections
 from emberline.operators.matching import hours_to_ms, match_scenes
 from emberline.operators.scene_join import SAME_VIEW, join_scene_candidates
@@ -16,6 +20,9 @@ from emberline.settings import MatchSettings
 from emberline.sources.versioned import AppendTable, SnapshotTable
 from emberline.streaming.feeds import StreamingJob
 
+# Most stretches of time that a scan of the catalog is asked for.
+_SCAN_RANGES = 32
+
 
 class LiveMatcher(StreamingJob):
     """Matches arriving detections to a standing catalog, and appends the pairs to ``table``."""
@@ -39,12 +46,8 @@ class LiveMatcher(StreamingJob):
 
     def _match(self, points: DataFrame, batch: int) -> None:
         points = materialize(points)
-        first, last = points.agg(F.min("time_ms"), F.max("time_ms")).first()
-        if first is None:
-            return
-        window = int(self.settings.max_hours * HOUR_MS)
-        in_reach = F.col("properties.time_start").between(first - window, last + window)
-        matches = match_scenes(points, self.scenes.where(in_reach), self.satellites, self.settings)
+        scenes = self.scenes.where(self._in_reach_of(points))
+        matches = match_scenes(points, scenes, self.satellites, self.settings)
         pairs = matches.selectExpr(
             "detection_id",
             "scene_id",
@@ -54,6 +57,18 @@ class LiveMatcher(StreamingJob):
         )
         self.table.write(pairs, batch)
 
+    def _in_reach_of(self, points: DataFrame) -> Column:
+        """True for scenes around the points' days; the scan skips the widest gaps between those."""
+        days = sorted(row[0] for row in points.select(F.unix_date("day")).distinct().collect())
+        gaps = sorted(nlargest(_SCAN_RANGES - 1, zip(days, days[1:]), lambda gap: gap[1] - gap[0]))
+        ends = [*days[:1], *(day for gap in gaps for day in gap), *days[-1:]]
+        start, window = F.col("properties.time_start"), int(self.settings.max_hours * HOUR_MS)
+        stretches = (
+            start.between(first * DAY_MS - window, (last + 1) * DAY_MS + window)
+            for first, last in zip(ends[::2], ends[1::2])
+        )
+        return reduce(operator.or_, stretches, F.lit(False))
+
 
 class ImageryAlerts(StreamingJob):
     """Appends each good scene of a detection to ``table`` once both have arrived, in either order.

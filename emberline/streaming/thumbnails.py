@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberline.operators.grouping import extended_schema
 from emberline.operators.logs import IMAGE, thumbnails_among
 from emberline.session import materialize, run_together
-from emberline.sources.versioned import AppendTable, SnapshotTable
+from emberline.sources.versioned import AppendTable, GrowingTable, PartitionedTable
 from emberline.streaming.feeds import StreamingJob
 
 
@@ -18,6 +18,7 @@ class ThumbnailReconciler(StreamingJob):
 
     Either may come first, by any margin, so a join of the streams would keep every row in state
     for ever. This keeps only the names of the ``thumbnails`` and the log rows still ``waiting``.
+    Both are divided by run, and a batch touches only the runs that it has rows for.
     """
 
     def __init__(self, feature_log: DataFrame, run_files: DataFrame, job_dir: str) -> None:
@@ -25,8 +26,9 @@ class ThumbnailReconciler(StreamingJob):
         named, images = feature_log.dropna(subset="thumbnail_file"), thumbnails_among(run_files)
         self.log_columns = named.columns
         self.arrivals = named.unionByName(images, allowMissingColumns=True)
-        self.thumbnails = AppendTable(self.spark, f"{job_dir}/thumbnails", images.schema)
-        self.waiting = SnapshotTable(self.spark, f"{job_dir}/waiting", named.schema)
+        run = F.col("run_id")
+        self.thumbnails = GrowingTable(self.spark, f"{job_dir}/thumbnails", run, images.schema)
+        self.waiting = PartitionedTable(self.spark, f"{job_dir}/waiting", run, named.schema)
         self.released = AppendTable(
             self.spark, f"{job_dir}/released", extended_schema(named, "size_bytes bigint")
         )
@@ -38,14 +40,13 @@ class ThumbnailReconciler(StreamingJob):
         arrivals = materialize(arrivals)
         new_images = arrivals.where("size_bytes IS NOT NULL").select(*IMAGE, "size_bytes")
         new_rows = arrivals.where("size_bytes IS NULL").select(*self.log_columns)
-        first_run, last_run = arrivals.agg(F.min("run_id"), F.max("run_id")).first()
-        active_runs = F.col("run_id").between(first_run, last_run)
-        images = new_images.union(self.thumbnails.read(before=batch).where(active_runs))
-        rows = new_rows.union(self.waiting.read(before=batch))
+        runs = self.waiting.partitions_of(arrivals)
+        images = new_images.union(self.thumbnails.read(before=batch, only=runs))
+        rows = new_rows.union(self.waiting.read(before=batch, only=runs))
         looked_up = materialize(rows.join(images, IMAGE, "left"))
         run_together(
             self.spark,
-            lambda: self.thumbnails.write(new_images.sortWithinPartitions("run_id"), batch),
-            lambda: self.waiting.write(looked_up.where("size_bytes IS NULL"), batch),
+            lambda: self.thumbnails.write(new_images, batch),
+            lambda: self.waiting.write(looked_up.where("size_bytes IS NULL"), batch, also=runs),
             lambda: self.released.write(looked_up.where("size_bytes IS NOT NULL"), batch),
         )

@@ -1,31 +1,47 @@
-"""Streaming jobs, delivery by delivery, with a crash before each batch is recorded as done."""
+"""Streaming jobs, delivery by delivery, with a crash before each batch is recorded as done.
+
+Every delivery is dated a year before the one it follows, as files that are moved in may be.
+"""
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from emberline.schemas import TABLES, ddl
+from emberline.sources.versioned import AppendTable
 from emberline.streaming.archive import ArchiveIngest
 from emberline.streaming.detections import FirstDeliveries, HourlySensorCounts
 from emberline.streaming.feeds import read_feed
 from emberline.streaming.fires import BurnSessions, DailyFires
 from emberline.streaming.matching import ImageryAlerts, LiveMatcher
 from emberline.streaming.thumbnails import ThumbnailReconciler
-from tests.builders import at, detection, feature, rows_of, scene, table
+from tests.builders import at, detection, feature, rows_of, scene, spark_settings, table
+
+
+def backdate(path: Path, years: int) -> None:
+    then = time.time() - years * 365 * 86400
+    os.utime(path, (then, then))
 
 
 class Feed:
     """A watched folder for one table."""
 
-    def __init__(self, spark, folder: Path, name: str) -> None:
-        self.spark, self.folder, self.name = spark, folder / name, name
+    def __init__(self, spark, folder: Path, name: str, **options) -> None:
+        self.spark, self.folder, self.name, self.deliveries = spark, folder / name, name, 0
         self.folder.mkdir()
-        self.stream = read_feed(spark, str(self.folder), ddl(TABLES[name]))
+        self.stream = read_feed(spark, str(self.folder), ddl(TABLES[name]), **options)
 
     def deliver(self, *rows: dict) -> None:
-        table(self.spark, self.name, rows).coalesce(1).write.parquet(str(self.folder), "append")
+        draft = self.folder / ".draft"
+        pq.write_table(table(self.spark, self.name, rows).toArrow(), draft)
+        backdate(draft, self.deliveries)
+        self.deliveries += 1
+        draft.rename(self.folder / f"{self.deliveries}.parquet")
 
 
 @pytest.fixture
@@ -58,6 +74,7 @@ def test_files_are_ingested_or_skipped_once(spark, tmp_path):
     catch_up(job)
     (landing / "modis_2022_Mu.csv").write_text("acq_time,acq_date,longitude,latitude\n6,y,4,3\n")
     (landing / "modis_Mu.csv").write_text("latitude,longitude,acq_date,acq_time\n1,2,x,5\n")
+    backdate(landing / "modis_2022_Mu.csv", 1)
     catch_up_twice(job)
     assert rows_of(job.detections.read(), "latitude", "acq_time") == [(1.0, 5), (3.0, 6)]
     assert rows_of(job.skipped.read(), "file_name", "problem") == [
@@ -136,8 +153,8 @@ def test_a_row_out_of_order_joins_two_spells(feed, tmp_path):
         detection(5, hours=23, landed_at=at(96)),
         detection(6, hours=300),
     )
-    assert job.report_dropped(catch_up(job)) == {"too_late": 1, "too_early": 0}
     catch_up_twice(job)
+    assert job.report_dropped() == {"too_late": 1, "too_early": 0}
     finished = rows_of(job.finished(), "cell_y", "detections", "max_frp")
     assert finished == [(105, 3, 7.0), (500, 1, None)]
     assert rows_of(job.read(), "detections") == [1, 1, 3]
@@ -169,3 +186,37 @@ def test_a_log_row_is_released_whichever_comes_first(spark, tmp_path):
     catch_up_twice(job)
     assert rows_of(job.released.read(), "log_id", "size_bytes") == [(1, 9), (4, 0), (5, 0)]
     assert rows_of(job.waiting.read(), "log_id") == [2]
+
+
+def test_dropped_rows_are_counted_across_restarts_and_any_number_of_batches(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "detections", batch_bytes=1)
+    with spark_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1"}):
+        for total in (2, 4):
+            for _ in range(2):
+                feed.deliver(detection(1, landed_at=at(73)), detection(2, landed_at=at(-1)))
+            job = BurnSessions(feed.stream, f"{tmp_path}/job")
+            assert job.report_dropped() == {"too_late": total, "too_early": total}
+    assert len(list(tmp_path.glob("job/dropped/totals/version=*"))) == 4
+
+
+@pytest.mark.parametrize("make_job", [FirstDeliveries, DailyFires])
+def test_a_batch_reads_and_rewrites_only_its_own_month(spark, tmp_path, monkeypatch, make_job):
+    feed = Feed(spark, tmp_path, "detections", batch_bytes=1)
+    job = make_job(feed.stream, f"{tmp_path}/job")
+    for month in range(3):
+        feed.deliver(detection(month, hours=730 * month))
+    catch_up(job)
+
+    read, scan = [], AppendTable._scan
+
+    def recording_scan(table, folders):
+        frame = scan(table, folders)
+        read.extend(Path(file).parent.name for file in frame.inputFiles())
+        return frame
+
+    monkeypatch.setattr(AppendTable, "_scan", recording_scan)
+    feed.deliver(detection(9, 50.0))
+    catch_up(job)
+    written = [path.name for path in tmp_path.glob("job/*/version=3/part=*")]
+    assert read == written and set(read) == {"part=2021-06"}
+    assert job.table.read().count() == 4

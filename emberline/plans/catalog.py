@@ -41,7 +41,7 @@ class SceneStore:
     Batches may come in any order and more than once. A merge rewrites only the periods it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "year") -> None:
+    def __init__(self, spark: SparkSession, path: str, period: str = "month") -> None:
         """``period`` is ``year``, ``month`` or ``day``, and must stay the same for one ``path``."""
         partition = F.coalesce(period_label(utc_day("time_start_ms"), period), F.lit("other"))
         schema = f"{ddl(SCENES)}, time_start_ms bigint, replaced_ids array<bigint>"

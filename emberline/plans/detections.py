@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import row_hash
 from emberline.functions.times import acquisition_day, period_label, utc_day
 from emberline.operators import fire_events, reports, sketches
 from emberline.operators.detections import (
@@ -24,11 +25,11 @@ from emberline.operators.proximity import RADIUS_KM, exclude_near_points
 from emberline.operators.runs import SOURCE
 from emberline.profiles import SENSOR_CODES
 from emberline.schemas import DETECTIONS, ddl
-from emberline.session import counted, materialize, materialize_counted, run_together
+from emberline.session import counted, materialize, materialize_counted, run_together, store
 from emberline.sources.csv_tables import parse, scan_csv, table_name, union_by_name, write_csv
 from emberline.sources.files import Storage
 from emberline.sources.tables import small_table, write_table
-from emberline.sources.versioned import AppendTable, PartitionedTable
+from emberline.sources.versioned import AppendTable, GrowingTable, PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +61,16 @@ def cut_sector(
     return Filtered(path, rows_in(), kept)
 
 
-def validate_detections(detections: DataFrame, output_dir: str) -> Filtered:
+@dataclass(frozen=True)
+class Validated(Filtered):
+    """Also every input row with its ``detected_at`` and ``verdict``."""
+
+    judged: DataFrame
+
+
+def validate_detections(detections: DataFrame, output_dir: str) -> Validated:
     """Replace the tables ``accepted``, divided by sensor, country and year, and ``quarantine``."""
-    judged = judge_detections(detections)
+    judged = store(judge_detections(detections), "judged")
     year = F.year(utc_day(F.unix_millis("detected_at")))
     accepted = judged.where("verdict = 'ok'").drop("verdict").withColumn("year", year)
     quarantined = judged.where("verdict <> 'ok'").drop("detected_at")
@@ -73,7 +81,7 @@ def validate_detections(detections: DataFrame, output_dir: str) -> Filtered:
         lambda: write_table(quarantined, f"{output_dir}/quarantine"),
     )
     log.info("Read %d detections: kept %d, quarantined %d", kept + dropped, kept, dropped)
-    return Filtered(path, kept + dropped, kept)
+    return Validated(path, kept + dropped, kept, judged)
 
 
 def prepare_work_lists(detections: DataFrame, satellite: str) -> tuple[DataFrame, int]:
@@ -99,10 +107,10 @@ def exclude_places(
     detections: DataFrame, places: DataFrame, radius_km: float = RADIUS_KM
 ) -> tuple[DataFrame, int]:
     """Return the detections that are not near one of ``places``, and how many were."""
-    remaining = exclude_near_points(detections, places, radius_km)
-    kept, rows_in = run_together(detections.sparkSession, remaining.count, detections.count)
-    log.info("Excluded %d of %d detections", rows_in - kept, rows_in)
-    return remaining, rows_in - kept
+    detections, rows_in = counted(detections)
+    remaining, kept = materialize_counted(exclude_near_points(detections, places, radius_km))
+    log.info("Excluded %d of %d detections", rows_in() - kept, rows_in())
+    return remaining, rows_in() - kept
 
 
 def compare_sensor_hours(spark: SparkSession, csv_paths: Mapping[str, str]) -> DataFrame:
@@ -146,17 +154,19 @@ class Upsert:
 class DetectionStore:
     """A stored table with one row per observation, holding the readings of its latest delivery.
 
-    A merge rewrites only the periods it touches. A ledger of the ids merged so far makes
-    repeated and overlapping batches harmless.
+    A merge rewrites only the periods it touches. A ledger of the deliveries merged so far makes
+    repeated and overlapping batches harmless. It knows a delivery by its id and a hash of all its
+    columns, since files without ids all get the same ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "year") -> None:
+    def __init__(self, spark: SparkSession, path: str, period: str = "month") -> None:
         """``period`` is ``year``, ``month`` or ``day``, and must stay the same for one ``path``."""
         partition = period_label(utc_day(F.unix_millis("detected_at")), period)
         added = "detected_at timestamp, deliveries bigint, first_landed_at timestamp"
         schema = f"{ddl(DETECTIONS)}, {added}"
         self.table = PartitionedTable(spark, f"{path}/observations", partition, schema)
-        self.ledger = AppendTable(spark, f"{path}/ledger", "detection_id bigint, period string")
+        entry = "detection_id bigint, content bigint, detected_at timestamp"
+        self.ledger = GrowingTable(spark, f"{path}/ledger", partition, entry)
 
     def read(self) -> DataFrame:
         """The current observations."""
@@ -170,12 +180,13 @@ class DetectionStore:
         periods = dict(judged.groupBy(F.when(is_usable, period)).count().collect())
         rejected = periods.pop(None, 0)
 
-        known = self.ledger.read(before=version).where(F.col("period").isin(list(periods)))
-        fresh = judged.where(is_usable).drop("verdict").join(known, "detection_id", "left_anti")
+        usable = judged.where(is_usable).withColumn("content", row_hash(*DETECTIONS))
+        known = self.ledger.read(before=version, only=periods)
+        fresh = materialize(usable.join(known, ["detection_id", "content"], "left_anti"))
         # The ledger is written first, but counts only once the table has the same version.
-        self.ledger.write(fresh.select("detection_id", period.alias("period")), version)
+        self.ledger.write(fresh.select(*known.columns), version)
 
-        arrivals = fresh.selectExpr(
+        arrivals = fresh.drop("verdict", "content").selectExpr(
             "*", "1L AS deliveries", "landed_at AS first_landed_at", "false AS was_stored"
         )
         stored = self.table.read(only=periods).withColumn("was_stored", F.lit(True))

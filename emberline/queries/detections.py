@@ -35,16 +35,15 @@ def filter_detections_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """At what hours each sensor detects fires, from one CSV table per sensor."""
     folder = new_workspace(spark, "sensors")
-    times = _detections(spark, data_dir).select("firms_sensor", "acq_date", "acq_time")
-    csv_tables.write_csv(times, folder, by=["firms_sensor"])
+    csv_tables.write_csv(_detections(spark, data_dir), folder, by=["firms_sensor"])
     return plans.compare_sensor_hours(spark, Storage(spark).partitions(folder, "firms_sensor"))
 
 
 def validate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accepted and the quarantined detections; return each one's time and verdict."""
-    detections = _detections(spark, data_dir)
-    plans.validate_detections(detections, new_workspace(spark, "validated"))
-    return operators.judge_detections(detections).select("detection_id", "detected_at", "verdict")
+    folder = new_workspace(spark, "validated")
+    judged = plans.validate_detections(_detections(spark, data_dir), folder).judged
+    return judged.select("detection_id", "detected_at", "verdict")
 
 
 def upsert_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,8 @@ def index_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclude_near_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detections that are not within 3 km of a listed flare, volcano or the like."""
     detections, places = read_tables(spark, data_dir, "detections", "exclusion_points")
-    remaining, _ = plans.exclude_places(detections, places)
+    needed = detections.select("detection_id", *SOURCE, *DETECTION_CORE)
+    remaining, _ = plans.exclude_places(needed, places)
     return remaining.select("detection_id", *SOURCE, "acq_date", "acq_time")
 
 

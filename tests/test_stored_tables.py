@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.plans.catalog import SceneStore, publish_flat_catalog
 from emberline.plans.dataset import DatasetStore, Refresh, build_clean_dataset, compact_run_logs
@@ -14,9 +15,9 @@ from emberline.plans.detections import (
     validate_detections,
 )
 from emberline.plans.report import write_report
-from emberline.sources.csv_tables import scan_csv, scan_features, write_csv
+from emberline.sources.csv_tables import scan_csv, scan_detections, scan_features, write_csv
 from emberline.sources.run_folders import RunCollection
-from emberline.sources.versioned import PartitionedTable
+from emberline.sources.versioned import GrowingTable, PartitionedTable
 from tests.builders import at, detection, feature, rows_of, scene, table
 
 
@@ -93,6 +94,28 @@ def test_detection_merges_may_overlap_repeat_and_stop(spark, tmp_path, stop_befo
     assert [path.name for path in rewritten] == ["part=2021-06"]
 
 
+def test_files_without_ids_all_get_merged_and_each_only_once(spark, tmp_path):
+    store, outcomes = DetectionStore(spark, f"{tmp_path}/store"), []
+    header = "latitude,longitude,acq_date,acq_time"
+    for latitudes in ((1, 2), (3, 4), (1, 2)):
+        lines = (f"\n{latitude},20,2021-06-15,1200" for latitude in latitudes)
+        (tmp_path / "modis_Mu.csv").write_text(header + "".join(lines))
+        outcomes.append(store.merge(scan_detections(spark, f"{tmp_path}/modis_Mu.csv")))
+    assert outcomes == [Upsert(2, 0, 0), Upsert(2, 0, 0), Upsert(0, 0, 0)]
+    assert rows_of(store.read(), "latitude", "deliveries") == [(n, 1) for n in (1, 2, 3, 4)]
+
+
+def test_a_growing_partition_keeps_to_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(GrowingTable, "FAN_IN", 2)
+    stored, folders = GrowingTable(spark, str(tmp_path), F.expr("id = 2"), "id bigint"), []
+    for version in range(7):
+        stored.write(spark.range(version, version + 1), stored.next_version())
+        folders.append(len(stored.read(only=["false"]).inputFiles()))
+    assert folders == [1, 1, 1, 2, 1, 2, 2]
+    assert rows_of(stored.read(), "id") == list(range(7))
+    assert rows_of(stored.read(before=4), "id") == list(range(4))
+
+
 def test_an_older_scene_never_replaces_a_newer(spark, tmp_path, stop_before_commit):
     newer = table(spark, "scenes", [scene(1, cloud=5.0, published_at=at(99)), scene(7, 24)])
     older = table(spark, "scenes", [scene(3), scene(2), scene(8, tile_code=None)])

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions import geo
 from emberline.operators.grids import persistent_hotspots
-from emberline.operators.proximity import exclude_near_points, summarize_neighbours
+from emberline.operators.neighbours import summarize_neighbours
+from emberline.operators.proximity import exclude_near_points
 from emberline.plans.detections import exclude_places
 from emberline.sources.tables import small_table
 from tests.builders import detection, distance_km, rows_of, table
@@ -74,13 +75,17 @@ def test_hotspots_need_six_distinct_months(spark):
     assert rows_of(hotspots, *hotspots.columns) == expected
 
 
-@pytest.mark.parametrize("task_sites", [100_000, 60], ids=["whole tiles", "dealt-out tiles"])
-def test_neighbour_summaries_equal_brute_force(spark, task_sites):
-    dice, window = Random(2), (-1000, 999)
+@pytest.mark.parametrize(
+    ("task_sites", "spread", "period"),
+    [(100_000, 0.03, 2000), (60, 0.03, 2000), (16, 0.006, 500)],
+    ids=["whole tiles", "cells", "cells wholly in reach"],
+)
+def test_neighbour_summaries_equal_brute_force(spark, task_sites, spread, period):
+    dice, window, times = Random(2), (-1000, 999), range(-period, period, 250)
 
     def sites(count):
         drawn = [
-            (dice.gauss(0, 0.03), dice.gauss(0, 0.03) % 360 - 180, dice.randrange(-2000, 2000, 250))
+            (dice.gauss(0, spread), dice.gauss(0, spread) % 360 - 180, dice.choice(times))
             for _ in range(count)
         ]
         return [(number, *site) for number, site in enumerate(drawn + drawn[:1] * (count // 2))]

@@ -1,19 +1,28 @@
-"""Assembling the stored blocks around a point into a window of samples or a thumbnail."""
+"""Assembling the stored blocks around points into windows of samples or thumbnails.
+
+A *tile* is a group of rows: some requests, and once each the blocks that any of them needs.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from emberline.kernels.arrays import list_matrix, matrix, starts_of
+from emberline.kernels.arrays import column, list_matrix, matrix, starts_of
 from emberline.kernels.folders import SharedFolder
 from emberline.kernels.png import PngEncoder
 
 BLOCK_SIDE = 16
 CHANNELS = ("red", "green", "blue")
 
+# A thumbnail with more cells a side than most viewers accept counts as failed.
+MAX_SIDE = 65_535
+
+_RESULTS_PER_BATCH = 128
+
 
 def block_samples(blocks: pa.RecordBatch, name: str) -> np.ndarray:
     """A column of sample lists as blocks x rows x columns, with NaN for missing samples."""
@@ -25,69 +34,80 @@ def gather(samples: np.ndarray, at: np.ndarray, ys: np.ndarray, xs: np.ndarray)
     window = np.full((len(ys), len(xs), *samples.shape[3:]), np.nan)
     top, bottom = np.searchsorted(ys, (at[:, 0] * BLOCK_SIDE, (at[:, 0] + 1) * BLOCK_SIDE))
     left, right = np.searchsorted(xs, (at[:, 1] * BLOCK_SIDE, (at[:, 1] + 1) * BLOCK_SIDE))
-    for block, y0, y1, x0, x1 in zip(samples, top, bottom, left, right):
-        window[y0:y1, x0:x1] = block[ys[y0:y1, None] % BLOCK_SIDE, xs[x0:x1] % BLOCK_SIDE]
+    for block in np.flatnonzero((top < bottom) & (left < right)):
+        down, across = slice(top[block], bottom[block]), slice(left[block], right[block])
+        window[down, across] = samples[block][ys[down, None] % BLOCK_SIDE, xs[across] % BLOCK_SIDE]
     return window
 
 
-def crop_windows(blocks: pa.RecordBatch, sizes: np.ndarray, keep: Sequence[str]) -> pa.RecordBatch:
-    """Reduce each group of blocks to its ``keep`` columns and the ``samples`` of its window.
-
-    A window without any sample gives no row.
-    """
-    samples, at = block_samples(blocks, "samples"), matrix(blocks, ("block_y", "block_x"))
-    starts = starts_of(sizes)
-    frames = matrix(blocks, ("y_min", "height", "x_min", "width"))[starts]
-    kept, windows = [], [np.empty(0)]
-    for start, size, (y, height, x, width) in zip(starts, sizes, frames):
-        rows = slice(start, start + size)
-        window = gather(samples[rows], at[rows], np.arange(y, y + height), np.arange(x, x + width))
-        if not np.isnan(window).all():
-            kept.append(start)
-            windows.append(window.ravel())
-    values = pa.array(np.concatenate(windows), from_pandas=True).cast(pa.int32())
-    lists = pa.ListArray.from_arrays(np.cumsum([len(window) for window in windows]), values)
-    return blocks.select(keep).take(np.array(kept, int)).append_column("samples", lists)
+def crop_windows(
+    tiles: pa.RecordBatch, sizes: np.ndarray, keep: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Each request's ``keep`` columns, with each ``band`` that has ``samples`` in its window."""
+    requests, blocks, spans = _split_tiles(tiles, sizes)
+    layers = pa.RecordBatch.from_struct_array(blocks["layers"].flatten())
+    block_of = blocks["layers"].value_parent_indices().to_numpy()
+    samples, bands = block_samples(layers, "samples"), column(layers, "band")
+    at = matrix(blocks, ("block_y", "block_x"))[block_of]
+
+    def windows() -> Iterator[tuple]:
+        frames = matrix(requests, ("y_min", "height", "x_min", "width"))
+        for request, (y, height, x, width) in enumerate(frames):
+            rows = np.arange(*np.searchsorted(block_of, spans[request]))
+            for band in set(bands[rows]):
+                own = rows[bands[rows] == band]
+                window = gather(samples[own], at[own], y + np.arange(height), x + np.arange(width))
+                if not np.isnan(window).all():
+                    yield request, band, pa.array(window.ravel(), from_pandas=True).cast(pa.int32())
+
+    for request, band, values in _in_batches(windows()):
+        offsets = np.cumsum([0, *map(len, values)])
+        lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(values))
+        kept = requests.select(keep).take(request)
+        yield kept.append_column("band", pa.array(band)).append_column("samples", lists)
 
 
 class ThumbnailRenderer:
-    """Reduces each group of blocks to its ``keep`` columns, channel sums and ``png``.
+    """Turns each request into its ``keep`` columns, channel sums and ``png``.
 
-    A group that lacks a needed sample gives no row. With a ``folder``, the image is written there
-    under the group's ``file_name`` and ``png`` is null.
+    A request that lacks a needed sample gives no row. With a ``folder``, the image is written there
+    under the request's ``file_name``, and ``written`` tells in place of ``png`` if that worked.
     """
 
-    # What a group's first row must say about the scene's grid, its display and the chip.
-    SETTINGS = "west south east north grid_size gain bias stretch_max chip".split()
+    # What a request must say about the scene's grid, its display and the chip.
+    SETTINGS = "west south east north grid_size gain bias stretch_max chip cells file_name".split()
 
-    def __init__(self, keep: Sequence[str], size: int, folder: str | None) -> None:
-        self.keep, self.size, self.folder = list(keep), size, folder
-        self.encoder = PngEncoder(size)
+    def __init__(self, keep: Sequence[str], folder: str | None) -> None:
+        self.keep, self.folder = list(keep), folder
+        self._encoders: dict[int, PngEncoder] = {}
 
-    def __call__(self, blocks: pa.RecordBatch, sizes: np.ndarray) -> pa.RecordBatch:
+    def __call__(self, tiles: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        requests, blocks, spans = _split_tiles(tiles, sizes)
         samples = np.stack([block_samples(blocks, name) for name in CHANNELS], axis=-1)
-        at, starts = matrix(blocks, ("block_y", "block_x")), starts_of(sizes)
-        requests = blocks.select([*self.SETTINGS, "file_name"]).take(starts).to_pylist()
+        at = matrix(blocks, ("block_y", "block_x"))
         folder = SharedFolder(self.folder) if self.folder else None
-        kept, sums, images = [], [], []
-        for start, size, request in zip(starts, sizes, requests):
-            rows = slice(start, start + size)
-            if rendered := self._render(request, samples[rows], at[rows]):
-                channel_sums, png = rendered
-                if folder:
-                    folder.write(request["file_name"], [png])
-                kept.append(start)
-                sums.append(channel_sums)
-                images.append(None if folder else png)
-        result = blocks.select(self.keep).take(np.array(kept, int))
-        for name, values in zip(CHANNELS, np.array(sums, np.int64).reshape(-1, 3).T):
-            result = result.append_column(f"{name}_sum", pa.array(values))
-        return result.append_column("png", pa.array(images, pa.binary()))
+
+        def images() -> Iterator[tuple]:
+            served = np.flatnonzero(spans[:, 0] < spans[:, 1])
+            settings = requests.select(self.SETTINGS).take(served)
+            for row, request in zip(served, settings.to_pylist()):
+                own = slice(*spans[row])
+                if rendered := self._render(request, samples[own], at[own]):
+                    sums, png = rendered
+                    yield row, *sums, folder.try_write(request["file_name"], png) if folder else png
+
+        names = [*(f"{name}_sum" for name in CHANNELS), "written" if folder else "png"]
+        for rows, *added in _in_batches(images()):
+            kept = requests.select(self.keep).take(rows)
+            yield pa.record_batch([*kept.columns, *added], [*self.keep, *names])
 
     def _render(
         self, request: dict, samples: np.ndarray, at: np.ndarray
     ) -> tuple[np.ndarray, bytes] | None:
-        (ys, heights), (xs, widths) = map(_runs, self._pixels_under_cells(request))
+        cells = request["cells"]
+        if not 0 < cells <= MAX_SIDE:
+            return None
+        (ys, heights), (xs, widths) = map(_runs, _pixels_under_cells(request))
         if min(ys.min(), xs.min()) < 0 or max(ys.max(), xs.max()) >= request["grid_size"]:
             return None
         ascending, shown = np.unique(xs, return_inverse=True)
@@ -96,19 +116,38 @@ class ThumbnailRenderer:
             return None
         share = (window * request["gain"] + request["bias"]) / request["stretch_max"]
         levels = np.floor(255 * share.clip(0, 1) + 0.5).astype(np.uint8)
-        png = self.encoder.encode(levels.repeat(widths, axis=1), heights)
+        encoder = self._encoders.setdefault(cells, PngEncoder(cells))
+        png = encoder.encode(levels.repeat(widths, axis=1), heights)
         return np.einsum("y,yxc,x->c", heights, levels, widths), png
 
-    def _pixels_under_cells(self, request: dict) -> tuple[np.ndarray, np.ndarray]:
-        """The scene's pixel row under each row of cells, and its column under each column."""
-        chip, centres = request["chip"], np.arange(self.size) + 0.5
-        latitude = chip["north"] - centres * (chip["north"] - chip["south"]) / self.size
-        longitude = chip["west"] + centres * _eastward(chip["west"], chip["east"]) / self.size
-        longitude[longitude > 180] -= 360
-        down = (request["north"] - latitude) / (request["north"] - request["south"])
-        across = _eastward(request["west"], longitude) / _eastward(request["west"], request["east"])
-        ys, xs = np.floor(np.array([down, across]) * request["grid_size"]).astype(np.int64)
-        return ys, xs
+
+def _split_tiles(
+    tiles: pa.RecordBatch, sizes: np.ndarray
+) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
+    """All requests, all blocks, and for each request where its tile's blocks start and end."""
+    is_block = tiles["block_x"].is_valid().to_numpy(zero_copy_only=False)
+    before, starts = np.r_[0, np.cumsum(is_block)], starts_of(sizes)
+    spans = np.column_stack((before[starts], before[starts + sizes])).repeat(sizes, axis=0)
+    return tiles.filter(~is_block), tiles.filter(is_block), spans[~is_block]
+
+
+def _in_batches(rows: Iterator[tuple]) -> Iterator[list[list]]:
+    """The columns of a few rows at a time."""
+    while some := list(islice(rows, _RESULTS_PER_BATCH)):
+        yield list(map(list, zip(*some)))
+
+
+def _pixels_under_cells(request: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The scene's pixel row under each row of cells, and its column under each column."""
+    chip, cells = request["chip"], request["cells"]
+    centres = np.arange(cells) + 0.5
+    latitude = chip["north"] - centres * (chip["north"] - chip["south"]) / cells
+    longitude = chip["west"] + centres * _eastward(chip["west"], chip["east"]) / cells
+    longitude[longitude > 180] -= 360
+    down = (request["north"] - latitude) / (request["north"] - request["south"])
+    across = _eastward(request["west"], longitude) / _eastward(request["west"], request["east"])
+    ys, xs = np.floor(np.array([down, across]) * request["grid_size"]).astype(np.int64)
+    return ys, xs
 
 
 def _eastward(start: float, end: np.ndarray | float) -> np.ndarray | float:

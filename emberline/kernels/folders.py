@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import posixpath
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
@@ -15,6 +17,9 @@ from pyarrow import fs
 
 from emberline.kernels.arrays import group_sizes, starts_of
 
+# Seconds to wait before each attempt at writing a file that may fail.
+_PAUSES = (0, 0.05, 0.25)
+
 
 class SharedFolder:
     """A folder on storage that all executors reach, given as a fully qualified Hadoop path."""
@@ -39,11 +44,25 @@ class SharedFolder:
             with self.storage.open_output_stream(draft, compression=None) as stream:
                 stream.writelines(chunks)
             self.storage.move(draft, target)
-        except OSError:
+        except (OSError, ValueError):
             with suppress(OSError):
                 self.storage.delete_file(draft)
             raise
 
+    def try_write(self, name: str, content: bytes) -> bool:
+        """Write a file and tell if that worked. Only a folder that takes no file at all raises."""
+        for pause in _PAUSES:
+            time.sleep(pause)
+            try:
+                self.write(name, [content])
+                return True
+            except (OSError, ValueError) as error:
+                logging.getLogger("emberline").warning("Could not write %s: %s", name, error)
+        trial = f".{uuid.uuid4().hex}.trial"
+        self.write(trial, [content])
+        self.storage.delete_file(f"{self.root}/{trial}")
+        return False
+
     def files(self) -> Iterator[tuple[str, int, int]]:
         """The name, size and modification time in microseconds of each file directly inside."""
         if isinstance(self.storage, fs.LocalFileSystem):

@@ -1,6 +1,6 @@
 """The stored pixel blocks, brought together by position.
 
-Pixels are the bulk of the data, so they are shuffled once, by block position. That key spreads a
+Pixels are the bulk of the data. Their bands meet in a shuffle by block position: that key spreads a
 large scene evenly, and copies of a block are folded before they are sent.
 """
 
@@ -12,9 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.profiles import Satellite
-from emberline.session import lookup_table, materialize
+from emberline.session import (
+    broadcast_if_small,
+    is_small,
+    lookup_table,
+    materialize,
+    materialize_counted,
+    prefilter,
+)
 
 BLOCK = ["scene_id", "block_x", "block_y"]
+TILE = ["scene_id", "tile_x", "tile_y", "salt"]
+
+# The side of a tile in pixels, and about how many windows share one copy of its blocks.
+TILE_PIXELS = 512
+TILE_WINDOWS = 256
 
 
 def stack_blocks(blocks: DataFrame, bands: Iterable[str] | None = None) -> DataFrame:
@@ -62,5 +74,35 @@ def fetch_blocks(
     execution split the rows of a much-wanted block.
     """
     needed = lookup_table(wanted.select(*BLOCK).distinct())
-    stacks = materialize(stack_blocks(blocks, bands).join(needed, BLOCK, "left_semi"))
+    of_scenes = prefilter(blocks, needed.select("scene_id"))
+    stacks = materialize(stack_blocks(of_scenes, bands).join(needed, BLOCK, "left_semi"))
     return wanted.join(stacks.hint("merge"), BLOCK)
+
+
+def assign_tiles(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``TILE`` in which each window starts. A crowded tile is salted by ``keys``."""
+    place = TILE[:-1]
+    tiled = windows.withColumns({f"tile_{a}": F.expr(f"{a}_min div {TILE_PIXELS}") for a in "xy"})
+    salts = F.ceil(F.count("*") / TILE_WINDOWS).alias("_salts")
+    crowded = lookup_table(tiled.groupBy(*place).agg(salts).where("_salts > 1"))
+    salt = F.coalesce(F.pmod(F.xxhash64(*keys), "_salts"), F.lit(0))
+    return tiled.join(crowded, place, "left").withColumn("salt", salt).drop("_salts")
+
+
+def blocks_for_tiles(
+    wanted: DataFrame,
+    blocks: DataFrame,
+    bands: Iterable[str] | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """One copy of each stored block's ``layers`` for each ``TILE`` that wants its position.
+
+    Unwanted positions are dropped before any pixel is shuffled, or unwanted scenes if the
+    positions are too many to broadcast. ``carry`` names columns of the scene to keep.
+    """
+    needed, rows = materialize_counted(wanted.select(*TILE, *BLOCK[1:], *carry).distinct())
+    if is_small(rows):
+        blocks = blocks.join(F.broadcast(needed), BLOCK, "left_semi")
+    else:
+        blocks = prefilter(blocks, needed.select("scene_id"))
+    return stack_blocks(blocks, bands).join(broadcast_if_small(needed, rows), BLOCK)

@@ -1,7 +1,8 @@
 """Reading stored pixels at matched points: windows, thumbnails and band ratios.
 
 A *match* here is a point with the ``satellite``, ``scene_id``, box and ``grid_size`` of its scene.
-Matches are read twice, first to learn which blocks they need, so pass them materialized.
+Matches are read more than once, so pass them materialized. Chips are cut tile by tile: the matches
+of one fire lie over the same blocks, which are sent once per tile and not once per match.
 """
 
 from __future__ import annotations
@@ -12,11 +13,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import lookup, lookup_profile
+from emberline.functions.columns import lookup, lookup_profile, with_column_once
 from emberline.functions.geo import buffer_bounds, is_located
 from emberline.functions.pixels import block_of, display_level, on_grid, pixel_x, pixel_y
 from emberline.kernels.chips import BLOCK_SIDE, CHANNELS, ThumbnailRenderer, crop_windows
-from emberline.operators.blocks import BLOCK, fetch_blocks, pick_bands, scenes_of, stack_scenes
+from emberline.operators.blocks import (
+    BLOCK,
+    TILE,
+    assign_tiles,
+    blocks_for_tiles,
+    fetch_blocks,
+    pick_bands,
+    scenes_of,
+    stack_scenes,
+)
 from emberline.operators.grouping import extended_schema, map_groups
 from emberline.profiles import DEFAULT_BUFFER_M, SENTINEL_2, Satellite
 from emberline.session import prefilter
@@ -113,17 +123,27 @@ def _with_stored_scene(matches: DataFrame, blocks: DataFrame) -> DataFrame:
     return prefilter(matches, blocks.select("scene_id"))
 
 
+def _tiled_windows(
+    matches: DataFrame, blocks: DataFrame, keys: Sequence[str], buffer_m: Column
+) -> DataFrame:
+    windows = with_chip_window(_with_stored_scene(matches, blocks), buffer_m)
+    # Computed apart, since Spark would copy the chip's trigonometry into every use of the window.
+    usable = with_column_once(windows, "_usable", F.expr("x_min <= x_max AND y_min <= y_max"))
+    return assign_tiles(usable.where("_usable"), keys)
+
+
 def crop_chips(
     matches: DataFrame, blocks: DataFrame, keys: Sequence[str], buffer_m: int = DEFAULT_BUFFER_M
 ) -> DataFrame:
     """For each match and stored band, the raw ``samples`` of the chip's window, row by row."""
-    windows = with_chip_window(_with_stored_scene(matches, blocks), F.lit(buffer_m))
+    windows = _tiled_windows(matches, blocks, keys, F.lit(buffer_m))
     frame = ["x_min", "y_min", "x_max - x_min + 1 AS width", "y_max - y_min + 1 AS height"]
-    wanted = _blocks_of_windows(windows).selectExpr(*keys, *BLOCK, *frame)
-    pieces = fetch_blocks(wanted, blocks).select(*wanted.columns, F.inline("layers"))
-    keep = [*keys, "band", "scene_id", "x_min", "y_min", "width", "height"]
-    schema = extended_schema(pieces.select(*keep), "samples array<int>")
-    return map_groups(pieces, [*keys, "band"], partial(crop_windows, keep=keep), schema)
+    stacks = blocks_for_tiles(_blocks_of_windows(windows), blocks)
+    tiles = windows.selectExpr(*keys, *TILE, *frame).unionByName(stacks, allowMissingColumns=True)
+    place = ["scene_id", "x_min", "y_min", "width", "height"]
+    schema = extended_schema(tiles.select(*keys, *place), "band string, samples array<int>")
+    cropped = map_groups(tiles, TILE, partial(crop_windows, keep=[*keys, *place]), schema)
+    return cropped.select(*keys, "band", *place, "samples")
 
 
 def render_thumbnails(
@@ -131,31 +151,39 @@ def render_thumbnails(
     blocks: DataFrame,
     satellites: Sequence[Satellite],
     keys: Sequence[str],
-    size: int,
+    size: int | Column,
     carry: Sequence[str] = (),
     folder: str | None = None,
+    buffer_m: Column | None = None,
+    unwritten: bool = False,
 ) -> DataFrame:
     """Render each match's chip as an RGB image of ``size`` cells a side, by nearest neighbour.
 
     Returns the ``keys``, the ``carry`` columns, the channel sums and the ``png`` of those that
-    succeed; a match without a chip, or with a needed sample missing, gives no row. Given a fully
-    qualified ``folder``, computing the result writes each image there under the match's
-    ``file_name`` instead of returning it. A task holds only the blocks under one batch of chips.
+    succeed; a match without a chip, or with a needed sample missing, gives no row. The chip's
+    radius is ``buffer_m``, or else the satellite's.
+
+    Given a fully qualified ``folder``, computing the result writes each image there under the
+    match's ``file_name`` instead of returning it. A file that cannot be written has failed too, and
+    with ``unwritten`` keeps a row whose ``written`` is false.
     """
-    buffer_m = lookup_profile(satellites, lambda each: each.buffer_m)
-    windows = with_chip_window(_with_stored_scene(matches, blocks), buffer_m)
-    wanted = _blocks_of_windows(windows, wrap=True)
-    keep = [*keys, *carry]
+    if buffer_m is None:
+        buffer_m = lookup_profile(satellites, lambda each: each.buffer_m)
+    windows, keep = _tiled_windows(matches, blocks, keys, buffer_m), [*keys, *carry]
     file_name = F.col("file_name") if folder else F.lit("")
-    settings = {"file_name": file_name, **display_settings(satellites)}
-    columns = dict.fromkeys([*keep, *BLOCK, "satellite", "file_name", *ThumbnailRenderer.SETTINGS])
-    wanted = wanted.withColumns(settings).select(*columns)
-    stacks = fetch_blocks(wanted, blocks, _display_bands(satellites))
-    pieces = pick_bands(stacks, rgb_bands(satellites))
-    added = ", ".join([*(f"{name} bigint" for name in CHANNEL_SUMS), "png binary"])
-    schema = extended_schema(pieces.select(*keep), added)
-    rendered = map_groups(pieces, keys, ThumbnailRenderer(keep, size, folder), schema)
-    return rendered.drop("png") if folder else rendered
+    settings = {"file_name": file_name, "cells": F.lit(size), **display_settings(satellites)}
+    columns = dict.fromkeys([*keep, *TILE, *ThumbnailRenderer.SETTINGS])
+    requests = windows.withColumns(settings).select(*columns)
+
+    wanted = _blocks_of_windows(windows, wrap=True)
+    stacks = blocks_for_tiles(wanted, blocks, _display_bands(satellites), carry=["satellite"])
+    channels = pick_bands(stacks, rgb_bands(satellites))
+    tiles = requests.unionByName(channels, allowMissingColumns=True)
+    image = "written boolean" if folder else "png binary"
+    added = ", ".join([*(f"{name} bigint" for name in CHANNEL_SUMS), image])
+    schema = extended_schema(tiles.select(*keep), added)
+    rendered = map_groups(tiles, TILE, ThumbnailRenderer(keep, folder), schema)
+    return rendered.where("written").drop("written") if folder and not unwritten else rendered
 
 
 def with_thumbnail_outcome(

@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline import session
-from emberline.operators.blocks import fetch_blocks
+from emberline.kernels.neighbours import Reach
+from emberline.operators.blocks import assign_tiles, blocks_for_tiles, fetch_blocks
 from emberline.operators.detections import usable_detections
 from emberline.operators.matching import match_scenes
+from emberline.operators.neighbours import place_in_tiles, visit_cells
 from emberline.profiles import SENTINEL_2
 from emberline.queries import all_queries
 from emberline.sources.tables import read_tables
@@ -77,12 +79,43 @@ def test_a_much_wanted_block_is_split_among_tasks(spark):
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_thousand_chips_of_one_place_share_a_few_copies_of_its_block(spark):
+    windows = spark.range(1000).selectExpr(
+        "id", "0L scene_id", "3 x_min", "3 y_min", "0 block_x", "0 block_y"
+    )
+    blocks = table(spark, "scene_blocks", grey_blocks(0))
+    copies = blocks_for_tiles(assign_tiles(windows, ["id"]), blocks)
+    assert sorted(row.salt for row in copies.collect()) == [0, 1, 2, 3]
+
+
+def test_a_denser_patch_sends_a_falling_share_of_its_cells(spark):
+    def visits(sites: int) -> int:
+        patch = spark.range(sites).selectExpr(
+            "10.3 + rand(1) * 0.04 AS latitude",
+            "20.3 + rand(2) * 0.04 AS longitude",
+            "5000L AS time_ms",
+            "id % 2 = 0 AS is_probe",
+            "id % 2 AS weight",
+        )
+        reach = Reach(3.0, -1000, 1000)
+        return visit_cells(place_in_tiles(patch, reach), ["weight"], reach, sites_per_cell).count()
+
+    # Sending every cell to every other would take 16 times the rows for 4 times the sites.
+    sites_per_cell, few, many = 250, 16_000, 64_000
+    assert visits(many) < min(11 * visits(few), many / 4)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(session, "BROADCAST_ROWS", 10)
     for rows, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
         assert join in plan_of(spark.range(100).join(session.lookup_table(spark.range(rows)), "id"))
 
 
+def test_outputs_can_have_a_root_of_their_own():
+    spark = SimpleNamespace(conf={session.OUTPUT_DIR: "hdfs:///results"})
+    assert session.new_workspace(spark, "run").startswith("hdfs:///results/run-")
+
+
 @pytest.mark.parametrize(
     "name", ["collect_fire_thumbnails", "fire_event_growth", "exclude_near_points"]
 )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from emberline.operators import fires, reports
-from emberline.session import materialize, run_together
+from emberline.session import materialize, run_together, store
 from emberline.sources.csv_tables import write_csv
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,7 @@ def write_report(features: DataFrame, report_dir: str, max_km: float = fires.LIN
 
     ``metrics.csv`` is written last, so a report that has it is complete.
     """
-    rows = materialize(fires.number_fires(fires.group_into_fires(features, max_km)))
+    rows = store(fires.number_fires(fires.group_into_fires(features, max_km)), "fires")
     tables = {
         "firms_with_fire_id": lambda: rows.drop("first_id"),
         "country_counts": lambda: fires.country_shares(fires.country_total_vs_unique(rows)),

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from emberline.kernels.folders import write_text_files
 from emberline.operators.archive import Archive
-from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
+from emberline.operators.numbering import number_rows
+from emberline.session import broadcast_if_small, lookup_table, materialize_counted, store
 from emberline.sources.files import Storage, decoded, glob_escape
 from emberline.sources.tables import small_table
 
@@ -40,9 +41,18 @@ def file_name_of(path: str = "path") -> Column:
     return decoded(F.substring_index(tail, "/", -1))
 
 
+def shelf_of(file_name: Column) -> Column:
+    """A number that all yearly files of one sensor and country share."""
+    return F.hash(F.regexp_replace(file_name, "_[0-9]{4}_", "_"))
+
+
 def split_headers(text: DataFrame) -> Archive:
-    """Separate the output of ``scan_lines`` into files with their headers, and numbered lines."""
-    text = materialize(text.withColumn("row", F.monotonically_increasing_id()))
+    """Separate the output of ``scan_lines`` into files with their headers, and numbered lines.
+
+    The lines are stored once, divided by ``shelf``, so a filter on that reads only those sources.
+    """
+    placed = {"row": F.monotonically_increasing_id(), "shelf": shelf_of(file_name_of())}
+    text = store(text.withColumns(placed), "lines", by=["shelf"])
     same_file = Window.partitionBy(F.regexp_replace("path", _PART, ""))
     same_name = Window.partitionBy("file_name").orderBy("path", "block")
     blocks, block_count = materialize_counted(
@@ -65,7 +75,7 @@ def split_headers(text: DataFrame) -> Archive:
     lines = (
         text.join(offsets, ["path", "block"])
         .where("block > 0 OR row > first_row")
-        .selectExpr("file_id", "lines_before + row - first_row AS line_id", "line_text")
+        .selectExpr("file_id", "lines_before + row - first_row AS line_id", "line_text", "shelf")
     )
     return Archive(files, lines)
 
@@ -100,10 +110,13 @@ def write_archive(archive: Archive, folder: str, part_lines: int = PART_LINES) -
             "count",
         )
     )
-    part = f"if(count > {part_lines}, printf('/part-%019d', line_id div {part_lines}), '')"
-    lines = archive.lines.join(files, "file_id").selectExpr(
-        f"path || {part} AS path", "head", "line_id", "line_text || '\n' AS line"
-    )
+    lines = archive.lines.join(files, "file_id")
+    is_large = F.col("count") > part_lines
+    if not files.where(is_large).isEmpty():
+        numbered = number_rows(lines.where(is_large), "number", ["line_id"], per=["file_id"])
+        part = F.expr(f"printf('%s/part-%019d', path, number div {part_lines})")
+        lines = lines.where(~is_large).unionByName(numbered.withColumn("path", part).drop("number"))
+    lines = lines.selectExpr("path", "head", "line_id", "line_text || '\n' AS line")
     bare = files.where("count IS NULL").selectExpr("path", "head", "0L AS line_id", "'' AS line")
     storage = Storage(archive.files.sparkSession)
     storage.make_folder(folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from emberline.functions.names import is_thumbnail
 from emberline.functions.numbers import without_nan
 from emberline.kernels.folders import SharedFolder
 from emberline.schemas import LOG, ddl
-from emberline.sources.csv_tables import DIALECT, append_csv, write_csv_per_key
+from emberline.sources.csv_tables import DIALECT, append_csv, union_by_name, write_csv_per_key
 from emberline.sources.files import Storage, decoded, glob_escape
 from emberline.sources.tables import small_table
 
@@ -59,7 +59,7 @@ class RunFolder:
 
     def read_log(self) -> DataFrame:
         """The nine log columns; no rows if nothing has been logged."""
-        return _scan_logs(self.spark, self.path, self.storage.find(self.path, _LOGS)).drop("run_id")
+        return _scan_logs(self.spark, self.path, _LOGS).select(*LOG)
 
 
 class RunCollection:
@@ -77,16 +77,27 @@ class RunCollection:
 
     def runs(self) -> DataFrame:
         """One row per folder, with its ``config_json`` and whether it is ``job_completed``."""
-        folders = {run_id: self.folder(run_id) for run_id in self.run_ids()}
-        rows = [(name, run.saved_config(), run.is_complete()) for name, run in folders.items()]
-        schema = "run_id string, config_json string, job_completed boolean"
-        return small_table(self.spark, rows, schema)
-
-    def logs(self, run_ids: Iterable[str] | None = None) -> DataFrame:
-        """The log rows of some or all runs, in one scan. A run without a log adds none."""
+        complete = set(self._having(MARKER_NAME))
+        rows = [(run_id, run_id in complete) for run_id in self.run_ids()]
+        runs = small_table(self.spark, rows, "run_id string, job_completed boolean")
+        if not self._having(CONFIG_NAME):
+            return runs.selectExpr("run_id", "string(NULL) AS config_json", "job_completed")
+        saved = self.spark.read.text(f"{glob_escape(self.path)}/*/{CONFIG_NAME}", wholetext=True)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        configs = saved.select(decoded(folder), "value").toDF("run_id", "config_json")
+        return runs.join(configs, "run_id", "left").select(*configs.columns, "job_completed")
+
+    def _having(self, name: str) -> list[str]:
+        return [path.split("/")[0] for path in self.storage.find(self.path, f"*/{name}")]
+
+    def logs(self, run_ids: Iterable[str] | None = None, ordered: bool = False) -> DataFrame:
+        """The log rows of some or all runs. A run without a log adds none.
+
+        With ``ordered``, they have a ``log_id`` that sorts them as they were appended.
+        """
         wanted = set(self.run_ids() if run_ids is None else run_ids)
-        logs = self.storage.find(self.path, f"*/{_LOGS}")
-        return _scan_logs(self.spark, self.path, [p for p in logs if p.split("/")[0] in wanted])
+        rows = _scan_logs(self.spark, self.path, f"*/{_LOGS}", wanted)
+        return rows if ordered else rows.drop("log_id")
 
     def files(self) -> DataFrame:
         """The name, size and time of the files directly in each run, empty ones included.
@@ -135,11 +146,20 @@ class RunCollection:
                 folder.mark_complete()
 
 
-def _scan_logs(spark: SparkSession, root: str, logs: Sequence[str]) -> DataFrame:
-    if not logs:
-        return small_table(spark, [], f"run_id string, {ddl(LOG)}")
-    paths = [glob_escape(f"{root}/{log}") for log in logs]
-    rows = spark.read.csv(paths, schema=ddl(LOG), multiLine=True, **DIALECT)
+def _scan_logs(
+    spark: SparkSession, root: str, pattern: str, run_ids: Collection[str] | None = None
+) -> DataFrame:
+    """A plain file is read by many tasks, so unlike a part it cannot hold line breaks in fields."""
+    storage = Storage(spark)
+    in_parts = set(storage.find(root, pattern, folders_only=True))
+    logs = [p for p in storage.find(root, pattern) if run_ids is None or p.split("/")[0] in run_ids]
     run_path = F.substring_index("_metadata.file_path", f"/{LOG_NAME.removesuffix('csv')}", 1)
-    run_id = decoded(F.substring_index(run_path, "/", -1))
-    return without_nan(rows.select(run_id.alias("run_id"), "*"))
+    run_id = decoded(F.substring_index(run_path, "/", -1)).alias("run_id")
+    written = F.unix_micros("_metadata.file_modification_time")
+    log_id = F.array(written, "_metadata.file_block_start", F.monotonically_increasing_id())
+    scans = [small_table(spark, [], f"run_id string, {ddl(LOG)}, log_id array<bigint>")]
+    for parts in (True, False):
+        if paths := [glob_escape(f"{root}/{log}") for log in logs if (log in in_parts) == parts]:
+            rows = spark.read.csv(paths, schema=ddl(LOG), multiLine=parts, **DIALECT)
+            scans.append(rows.select(run_id, "*", log_id.alias("log_id")))
+    return without_nan(union_by_name(scans))

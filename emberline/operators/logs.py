@@ -46,8 +46,12 @@ def label_sources(log: DataFrame) -> DataFrame:
 
 
 def pending_points(points: DataFrame, log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The indexed points that no log row names, wherever they lie among the logged ones."""
-    logged = log.select(*per, thumbnail_index().alias("point_idx")).dropna().distinct()
+    """The indexed points that no log row names, wherever they lie among the logged ones.
+
+    An index with leading zeros is not one that a run writes, so it names no point.
+    """
+    plain = log.where(~F.col("thumbnail_file").rlike("^point_0[0-9]"))
+    logged = plain.select(*per, thumbnail_index().alias("point_idx")).dropna().distinct()
     return points.join(logged, [*per, "point_idx"], "left_anti")
 
 

@@ -21,6 +21,9 @@ NEAREST_DAYS = 7
 # The settings that may differ between runs which are matched together.
 RUN_LIMITS = ["max_hours", "cloud_limit", "max_images"]
 
+# A window this wide reaches every scene, and a wider one would overflow.
+_ALL_TIME_HOURS = 10**9
+
 _SCENE_COLUMNS = [*SAME_VIEW, "scene_id", "grid_size", "cloud_pct", "has_bands"]
 
 
@@ -70,12 +73,12 @@ def match_scenes_per_run(
         points.join(limits, "run_id"),
         _first_copies(clear, most_images, RUN_LIMITS),
         satellites,
-        F.col("max_hours").cast("bigint") * HOUR_MS,
+        F.expr(f"least(greatest(max_hours, 0), {_ALL_TIME_HOURS}) * {HOUR_MS}L"),
         on=RUN_LIMITS,
     )
     ranked = earliest_k_scenes(pairs, ["run_id", "detection_id"], most_images)
     within_limit = ranked.where("image_rank <= max_images").withColumn(
-        "n_images", F.least("n_images", "max_images")
+        "n_images", F.least("n_images", "max_images").cast("int")
     )
     return filter_required_bands(within_limit).drop(*RUN_LIMITS)
 
@@ -125,11 +128,13 @@ def nearest_scene(
     then the smaller scene id. Under ``how="left"`` a point without a candidate stays, with nulls.
     """
     flat = filter_required_bands(flatten_scenes(scenes, [satellite]), satellite.rgb_bands)
-    pairs = join_scene_candidates(
-        points, distinct_views(flat, "grid_size"), [satellite], hours_to_ms(24 * max_days), how=how
-    )
+    views, window = distinct_views(flat, "grid_size"), hours_to_ms(24 * max_days)
+    pairs = join_scene_candidates(points, views, [satellite], window)
+    if how == "left":
+        pairs = _with_every_point(pairs, points)
     distance = F.expr("abs(time_start_ms - time_ms) AS _distance_ms")
     choice = F.struct(distance, "time_start_ms", "scene_id", "satellite", *BOX, "grid_size")
+    choice = F.when(F.isnotnull("scene_id"), choice)
     return (
         pairs.groupBy(*points.columns)
         .agg(F.min(choice).alias("nearest"), F.sum("copies").alias("candidates"))
@@ -138,6 +143,11 @@ def nearest_scene(
     )
 
 
+def _with_every_point(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """Add a row without a scene per point. An outer join could not split a busy cell's scenes."""
+    return pairs.unionByName(points, allowMissingColumns=True)
+
+
 def before_after_scenes(
     points: DataFrame,
     scenes: DataFrame,
@@ -150,9 +160,8 @@ def before_after_scenes(
     """For each point, the last good scene before it and the first one after it, with their
     distance in hours. Scenes within ``skip_hours`` show the fire itself and are passed over."""
     good = filter_required_bands(filter_cloud(flatten_scenes(scenes, [satellite]), cloud_limit))
-    pairs = join_scene_candidates(
-        points, distinct_views(good), [satellite], hours_to_ms(24 * max_days), how="left"
-    )
+    views, window = distinct_views(good), hours_to_ms(24 * max_days)
+    pairs = _with_every_point(join_scene_candidates(points, views, [satellite], window), points)
     offset, skip_ms = F.expr("time_start_ms - time_ms"), hours_to_ms(skip_hours)
     choice = F.struct(F.abs(offset), "scene_id", (offset / HOUR_MS).alias("hours"))
     return (

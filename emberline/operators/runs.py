@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import all_of, lookup
+from emberline.functions.columns import all_of, lookup, with_column_once
 from emberline.functions.names import source_label, source_name, underscored
 from emberline.functions.times import acquisition_day
 from emberline.operators.detections import index_detections, with_detection_time
 from emberline.operators.logs import pending_points
 from emberline.operators.matching import RUN_LIMITS
 from emberline.profiles import INSTRUMENTS, Satellite
-from emberline.session import lookup_table
+from emberline.session import broadcast_if_small, materialize_counted
 from emberline.settings import CONFIG_KEYS, FINGERPRINT_KEY, UNSET_PATHS
 
 SOURCE = ["firms_sensor", "country"]
 
 
-def _setting(path: str, json_type: str, kind: str) -> Column:
-    """The entry of the parsed ``config`` at ``path``, unless it has another JSON type."""
-    value = f"try_variant_get(config, '$.{path}')"
-    fits = f"schema_of_variant({value}) RLIKE '{json_type}'"
-    return F.expr(f"if({fits}, try_cast({value} AS {kind}), NULL)")
+def _parsed(text: Column, fields: Mapping[str, str]) -> Column:
+    """The ``fields`` of a JSON object, of which the last counts if a key is repeated.
+
+    The text is wrapped in another object, so that anything after its end spoils it.
+    """
+    declared = ", ".join(f"`{name.replace('`', '``')}`: {kind}" for name, kind in fields.items())
+    wrapped = F.concat(F.lit('{"whole": '), text, F.lit(', "end": true}'))
+    schema = f"whole struct<{declared}>, `end` boolean"
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    return F.when(parsed["end"], parsed["whole"])
+
+
+def _typed(value: Column, json_type: str, kind: str) -> Column:
+    """A variant as ``kind``, unless it has another JSON type."""
+    return F.when(F.schema_of_variant(value).rlike(json_type), value.try_cast(kind))
 
 
 def _text(name: str) -> Column:
-    return _setting(CONFIG_KEYS[name], "^STRING", "string")
+    return _typed(F.col("config")[CONFIG_KEYS.get(name, name)], "^STRING", "string")
 
 
-def _whole_number(name: str) -> Column:
-    return _setting(CONFIG_KEYS[name], "^BIGINT|^DECIMAL.*,0.$", "int")
+def _whole_number(value: Column, kind: str = "bigint") -> Column:
+    return _typed(value, "^BIGINT|^DECIMAL.*,0.$", kind)
 
 
 def read_settings(runs: DataFrame, satellites: Sequence[Satellite]) -> DataFrame:
@@ -43,21 +53,28 @@ def read_settings(runs: DataFrame, satellites: Sequence[Satellite]) -> DataFrame
     """
     codes = {instrument.name: instrument.code for instrument in INSTRUMENTS}
     starts = {each.name: F.lit(each.mission_start) for each in satellites}
-    radii = F.try_variant_get("config", f"$.{CONFIG_KEYS['buffer_m']}", "map<string,int>")
     satellite, path = _text("satellite"), _text("csv_path")
+    own_radius = lookup(satellite, {name: F.col("radii")[name] for name in starts})
     settings = {
         "satellite": satellite,
         "mission_start": lookup(satellite, starts).cast("date"),
-        "buffer_m": F.coalesce(radii[satellite], radii["default"]),
+        "buffer_m": _whole_number(F.coalesce(own_radius, F.col("radii.default")), "int"),
         "firms_sensor": lookup(_text("instrument"), codes),
         "country": underscored(_text("country")),
         "csv_path": F.when(~F.lower(path).isin(*UNSET_PATHS), path),
-        "fingerprint": _setting(FINGERPRINT_KEY, "^STRING", "string"),
-        **{name: _whole_number(name) for name in (*RUN_LIMITS, "thumb_size")},
+        "fingerprint": _text(FINGERPRINT_KEY),
+    } | {
+        name: _whole_number(F.col("config")[CONFIG_KEYS[name]])
+        for name in (*RUN_LIMITS, "thumb_size")
     }
     sound = all_of(F.isnotnull(name) for name in ("mission_start", *SOURCE, *RUN_LIMITS))
-    parsed = runs.withColumn("config", F.try_parse_json("config_json")).withColumns(settings)
-    return parsed.withColumn("sound", sound).drop("config", "config_json")
+
+    radii = CONFIG_KEYS["buffer_m"]
+    keys = dict.fromkeys([*CONFIG_KEYS.values(), FINGERPRINT_KEY], "variant") | {radii: "string"}
+    by_satellite = _parsed(F.col("config")[radii], dict.fromkeys([*starts, "default"], "variant"))
+    parsed = with_column_once(runs, "config", _parsed(F.col("config_json"), keys))
+    judged = parsed.withColumn("radii", by_satellite).withColumns(settings)
+    return judged.withColumn("sound", sound).drop("config", "radii", "config_json")
 
 
 def resolve_run_configs(
@@ -90,10 +107,13 @@ def resolve_run_configs(
 def pending_detections(settings: DataFrame, detections: DataFrame, log: DataFrame) -> DataFrame:
     """The detections that each unfinished run has not logged, under their original ``point_idx``.
 
-    Runs with unsound settings or a detection file of their own are left out.
+    Runs with unsound settings or a detection file of their own are left out. Runs of one source
+    and mission share a work list, which is numbered once.
     """
+    shared = [*SOURCE, "mission_start"]
     resumable = settings.where("NOT job_completed AND sound AND csv_path IS NULL")
-    inputs = lookup_table(resumable.select("run_id", *SOURCE, "mission_start"))
-    work = with_detection_time(detections.join(inputs, SOURCE)).where("day >= mission_start")
-    indexed = index_detections(work.drop("mission_start"), per=["run_id"])
-    return pending_points(indexed, log.join(inputs, "run_id", "left_semi"), per=["run_id"])
+    stored, count = materialize_counted(resumable.select("run_id", *shared))
+    runs, lists = (broadcast_if_small(t, count) for t in (stored, stored.drop("run_id").distinct()))
+    work = with_detection_time(detections.join(lists, SOURCE)).where("day >= mission_start")
+    indexed = index_detections(work, per=shared).join(runs, shared).drop("mission_start")
+    return pending_points(indexed, log.join(runs, "run_id", "left_semi"), per=["run_id"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,15 +19,14 @@ from emberline.operators.archive import (
     union_archives,
     yearly_name_parts,
 )
-from emberline.operators.detections import in_mission, index_detections, keep_usable
-from emberline.operators.matching import match_scenes, project_features
-from emberline.plans.bulk_runs import write_runs
-from emberline.plans.match_runs import POINT, run_name, work_columns
-from emberline.profiles import ALL_INSTRUMENTS, find_instruments
+from emberline.operators.scene_join import for_each_satellite
+from emberline.plans.bulk_runs import RunReport, advance_runs
+from emberline.plans.match_runs import work_columns
+from emberline.profiles import ALL_INSTRUMENTS, Satellite, find_instruments
 from emberline.schemas import ARCHIVE_READINGS, DETECTION_CORE, ddl
 from emberline.session import materialize, run_together
 from emberline.settings import MatchSettings
-from emberline.sources.archive import file_name_of, scan_archive
+from emberline.sources.archive import file_name_of, scan_archive, shelf_of
 from emberline.sources.csv_tables import (
     scan_by_layout,
     typed,
@@ -73,7 +72,8 @@ def merge_archives(
     """
     archive = scan_archive(spark, archive_dir, _wanted_files(instrument, country, leave))
     judged = materialize(judge_files(archive))
-    files = judged.withColumn("source", source_name()).collect()
+    labels = {"source": source_name(), "shelf": shelf_of(F.col("file_name"))}
+    files = judged.withColumns(labels).collect()
     files.sort(key=lambda file: file.file_name)
     skipped = {file.file_name: file.problem for file in files if file.problem}
     for name, problem in skipped.items():
@@ -91,7 +91,9 @@ def merge_archives(
 
     def write(sources: list[str]) -> int:
         alike = judged.where(source_name().isin(sources))
-        aligned = union_archives(archive, alike, distinct_names(headers[sources[0]]))
+        shelves = {file.shelf for file in readable if file.source in sources}
+        own = archive._replace(lines=archive.lines.where(F.col("shelf").isin(shelves)))
+        aligned = union_archives(own, alike, distinct_names(headers[sources[0]]))
         labelled = aligned.withColumn("source", source_name()).drop("firms_sensor", "country")
         return write_csv_per_key(labelled, "source", merged_dir, place, sources)
 
@@ -152,32 +154,42 @@ def match_archive(
     settings: MatchSettings = MatchSettings(),
     blocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each sensor and country of the archive a new run, and return all their matches.
+    """Start or continue a run for each sensor and country, and return the matches logged.
 
     The settings' ``instrument`` and ``country`` narrow the sources. Merged tables are kept in
     ``{output_dir}/merged`` and reused; the run folders go to ``{output_dir}/runs``.
     """
-    spark, satellites = scenes.sparkSession, [settings.profile()]
-    instrument = settings.instrument or ALL_INSTRUMENTS
+    spark, instrument = scenes.sparkSession, settings.instrument or ALL_INSTRUMENTS
     paths = ensure_merged(spark, archive_dir, f"{output_dir}/merged", instrument, settings.country)
-    work = work_columns(_scan_merged(spark, list(paths.values()))).where(in_mission(satellites))
-    indexed = index_detections(work, per=["detecion_source"])
-    points = keep_usable(indexed, *POINT)
-    keys = ["detection_id", "detecion_source"]
-    pairs = match_scenes(points, scenes, satellites, settings, keys)
-    matches = materialize(project_features(pairs))
-
-    suffix, runs = run_name("", settings.satellite), {}
+    detections, satellites = scan_merged(spark, list(paths.values())), [settings.profile()]
+    runs_dir = f"{output_dir}/runs"
+    return run_sources(detections, paths, scenes, runs_dir, settings, satellites, blocks).matches
+
+
+def run_sources(
+    detections: DataFrame,
+    paths: Mapping[str, str],
+    scenes: DataFrame,
+    runs_dir: str,
+    settings: MatchSettings,
+    satellites: Sequence[Satellite],
+    blocks: DataFrame | None = None,
+    shares: Sequence[float] = (1.0,),
+) -> RunReport:
+    """Advance the run ``{source}_{satellite}`` of each merged table in ``paths`` and satellite."""
+    runs = {}
     for source, path in paths.items():
         sensor, _, country = source.partition("_")
-        name = find_instruments(sensor)[0].name
-        runs[source + suffix] = replace(settings, instrument=name, country=country, csv_path=path)
-    run_id = F.concat("detecion_source", F.lit(suffix))
-    write_runs(matches.withColumn("run_id", run_id), f"{output_dir}/runs", runs, blocks)
-    return matches
+        origin = {"instrument": find_instruments(sensor)[0].name, "country": country}
+        for each in satellites:
+            imagery = {"satellite": each.name, "buffer_m": each.buffer_m}
+            runs[f"{source}_{each.name}"] = replace(settings, csv_path=path, **origin, **imagery)
+    work = for_each_satellite(work_columns(detections), satellites)
+    named = work.withColumn("run_id", F.concat_ws("_", "detecion_source", "satellite"))
+    return advance_runs(named, scenes, runs_dir, runs, satellites, blocks, shares)
 
 
-def _scan_merged(spark: SparkSession, paths: list[str]) -> DataFrame:
+def scan_merged(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The detections of merged tables, each labelled with its table's source."""
     schema = {"detection_id": "bigint", **DETECTION_CORE}
     source = source_label(file_name_of("_metadata.file_path"))

@@ -81,7 +81,9 @@ def test_coverage_of_one_instrument_up_to_a_year(spark, downloads):
 def test_matching_merges_only_the_sources_that_are_not_merged_yet(spark, downloads, tmp_path):
     merge_archives(spark, downloads, f"{tmp_path}/merged", "MODIS")
     earlier = set((tmp_path / "merged").rglob("part-*"))
-    match_archive(downloads, table(spark, "scenes", [scene(1)]), str(tmp_path))
+    for logged in (2, 0):
+        matches = match_archive(downloads, table(spark, "scenes", [scene(1)]), str(tmp_path))
+        assert matches.count() == logged
 
     assert earlier < set((tmp_path / "merged").rglob("part-*"))
     runs = RunCollection(spark, f"{tmp_path}/runs")
@@ -118,6 +120,24 @@ def test_files_in_parts_and_splits_keep_their_line_order(spark, data_dir, tmp_pa
         assert contents(scan_archive(spark, str(tmp_path))) == contents(stored)
 
 
+def test_parts_are_cut_by_line_count_however_sparse_the_ids(spark, tmp_path):
+    file = {"file_id": 1, "folder": "a", "file_name": "b.csv", "header_line": "head"}
+    lines = [{"file_id": 1, "line_id": n * 1000, "line_text": str(n)} for n in range(5)]
+    archive = Archive(table(spark, "archive_files", [file]), table(spark, "archive_lines", lines))
+    write_archive(archive, str(tmp_path), part_lines=3)
+    parts = [part.read_text().split() for part in sorted(tmp_path.glob("a/b.csv/part-*"))]
+    assert parts == [["head", "0", "1", "2"], ["head", "3", "4"]]
+
+
+def test_only_decimal_numbers_are_numbers(spark, tmp_path):
+    fields = {"12d": None, "7F": None, "inf": None, "NaN": None, "0x1p3": None, "-Infinity": None}
+    fields |= {"0930": 930, " -5. ": -5, "+.1e2": 10}
+    (tmp_path / "modis_2020_Mu.csv").write_text(CORE + "".join(f"\n{f},0,x{f},{f}" for f in fields))
+    merged = merge_archives(spark, str(tmp_path), f"{tmp_path}/merged").detections
+    expected = [(f"x{text}", number, number) for text, number in sorted(fields.items())]
+    assert rows_of(merged, "acq_date", "latitude", "acq_time") == expected
+
+
 def test_a_sector_keeps_every_column_as_written(spark, tmp_path):
     path = tmp_path / "modis_Atlantis.csv"
     path.write_text(f'note,{CORE}\n" a, ""b"" ",-30.50,-50,x,0005\nout,0,0,x,1\nbad,n/a,-50,x,1\n')

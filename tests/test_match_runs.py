@@ -6,13 +6,15 @@ import json
 
 import pytest
 
+from emberline.kernels.folders import SharedFolder
+from emberline.operators.logs import pending_points
 from emberline.plans import campaign
 from emberline.plans.bulk_runs import resume_runs, run_every_satellite
 from emberline.plans.match_runs import InputChangedError, run_match
 from emberline.schemas import LOG
 from emberline.settings import MatchSettings
 from emberline.sources.run_folders import RunCollection, RunFolder
-from tests.builders import decode_png, detection, grey_blocks, rows_of, scene, table
+from tests.builders import decode_png, detection, grey_blocks, rows_of, scene, spark_settings, table
 
 NAMES = [f"point_{index}.png" for index in range(5)]
 
@@ -100,6 +102,57 @@ def test_a_plain_log_file_with_gaps_is_completed_beside_it(detections, scenes, t
     assert (tmp_path / "firms_features.csv").read_text().splitlines() == lines
 
 
+def test_a_name_with_leading_zeros_does_not_count_as_logged(spark):
+    names = ["point_0.png", "point_001.png", "point_2_01.png", "point_00_1.png", "point_3.PNG"]
+    log = table(spark, "feature_log", [{"thumbnail_file": name} for name in names])
+    assert rows_of(pending_points(spark.range(4).toDF("point_idx"), log), "point_idx") == [1, 3]
+
+
+def test_a_large_plain_log_is_read_by_many_tasks(spark, tmp_path):
+    lines = [",".join(LOG), *(f",,,,,,point_{index}.png,," for index in range(2000))]
+    (tmp_path / "firms_features.csv").write_text("\n".join(lines))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        log = RunFolder(spark, str(tmp_path)).read_log().selectExpr("spark_partition_id() AS task")
+        tasks = rows_of(log, "task")
+    assert len(tasks) == 2000 and len(set(tasks)) > 10
+
+
+def test_one_unwritable_thumbnail_does_not_stop_the_run(spark, detections, scenes, tmp_path):
+    (tmp_path / "point_1.png/in the way").mkdir(parents=True)
+    blocks = table(spark, "scene_blocks", grey_blocks(1))
+    run = run_match(detections, scenes, str(tmp_path), MatchSettings(thumb_size=4), blocks)
+    assert (run.logged, run.failed_thumbnails, run.folder.is_complete()) == (5, 2, True)
+    assert rows_of(run.matches.where("ok"), "point_idx") == [0, 2, 3]
+    assert not list(tmp_path.glob(".*"))
+    with pytest.raises(OSError):
+        SharedFolder(f"file:{tmp_path}/config.json").try_write("point_0.png", b"")
+
+
+def test_all_satellites_continue_after_a_stop(detections, scenes, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunFolder, "mark_complete", stop)
+        run_every_satellite(detections, scenes, str(tmp_path))
+    assert run_every_satellite(detections, scenes, str(tmp_path)).isEmpty()
+    collection = RunCollection(scenes.sparkSession, str(tmp_path))
+    assert rows_of(collection.logs(), "thumbnail_file") == NAMES
+    assert rows_of(collection.runs(), "job_completed") == [True] * 4
+
+
+def test_an_impossible_thumbnail_size_holds_up_only_its_run_and_only_images(
+    spark, detections, scenes, tmp_path
+):
+    collection = RunCollection(spark, str(tmp_path))
+    settings = MatchSettings(country="Atlantis", instrument="MODIS", thumb_size=4)
+    collection.folder("odd").save_config(settings.to_json(THUMB_SIZE=-1))
+    huge = {"MAX_IMAGES_PER_POINT": 3 * 10**9, "MAX_TIME_DIFF_HOURS": 10**18}
+    collection.folder("wide").save_config(settings.to_json(**huge))
+    blocks = table(spark, "scene_blocks", grey_blocks(1))
+    rendered = resume_runs(detections, scenes, str(tmp_path), blocks=blocks)
+    assert (rendered.finished, list(rendered.not_resumable)) == (["wide"], ["odd"])
+    assert resume_runs(detections, scenes, str(tmp_path)).finished == ["odd"]
+    assert rows_of(collection.logs(), "thumbnail_file") == sorted(NAMES * 2)
+
+
 def test_every_satellite_gets_a_complete_folder(spark, detections, scenes, tmp_path):
     run_every_satellite(detections, scenes, str(tmp_path))
     collection = RunCollection(spark, str(tmp_path))

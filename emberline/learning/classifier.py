@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ log = logging.getLogger(__name__)
 # Examples from this day on are kept out of training and measure the model's quality.
 HELD_OUT_FROM = date(2022, 1, 1)
 
-_SCORE_BINS = 10_000
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -93,10 +92,8 @@ def train_and_score(
 
 
 def area_under_roc(scored: DataFrame, label: str) -> float | None:
-    """The chance that a positive outscores a negative, from a fine histogram of the scores."""
-    bins = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS))
-    area = positives = negatives = 0
-    for _, hits, rows in sorted(bins.agg(F.count_if(label), F.count("*")).collect()):
-        area += hits * (negatives + (rows - hits) / 2)
-        positives, negatives = positives + hits, negatives + rows - hits
-    return area / (positives * negatives) if positives and negatives else None
+    """The chance that a positive outscores a negative; ``None`` unless there are both."""
+    rows = scored.select("score", F.col(label).cast("double").alias("label"))
+    if not rows.select(F.min("label") < F.max("label")).first()[0]:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(rows)

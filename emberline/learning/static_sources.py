@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ _LEVELS = {"l": 20.0, "n": 55.0, "h": 90.0}
 
 
 def reading_features() -> dict[str, Column]:
-    """What the model sees of a detection. Implausible readings count as unknown."""
+    """What the model sees of a detection. Readings that are not finite count as unknown."""
     percent, level = F.col("confidence").try_cast("double"), lookup("confidence", _LEVELS)
     readings = {
         "_brightness": F.col("brightness"),
@@ -27,7 +28,7 @@ def reading_features() -> dict[str, Column]:
         "_at_night": (F.col("daynight") == "N").cast("double"),
         "_is_modis": (F.col("firms_sensor") == "modis").cast("double"),
     }
-    return {name: F.when(value.between(0, 1000), value) for name, value in readings.items()}
+    return {name: F.when(F.abs(value) < math.inf, value) for name, value in readings.items()}
 
 
 def train_static_sources(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from emberline.operators.matching import match_scenes
 from emberline.session import lookup_table
 from emberline.settings import MatchSettings
 
-# Pixel sides straight below the sensor in km, for detections that report no plausible size.
+# Pixel sides straight below the sensor in km, for detections that report no size.
 MODIS_PIXEL_KM, VIIRS_PIXEL_KM = 1.0, 0.375
 
 
@@ -152,7 +154,7 @@ def fire_perimeters(detections: DataFrame, max_km: float = LINK_KM) -> DataFrame
     points = usable_detections(detections, "firms_sensor", "scan_km", "track_km")
     nominal = F.when(F.col("firms_sensor") == "modis", MODIS_PIXEL_KM).otherwise(VIIRS_PIXEL_KM)
     sides = (
-        (F.when(km.between(0.01, 50), km).otherwise(nominal) / EARTH_RADIUS_KM).alias(name)
+        (F.when((km > 0) & (km < math.inf), km).otherwise(nominal) / EARTH_RADIUS_KM).alias(name)
         for name, km in (("width", F.col("scan_km")), ("height", F.col("track_km")))
     )
     sized = points.select("detection_id", "latitude", "longitude", "day", *sides)

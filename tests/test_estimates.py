@@ -121,7 +121,7 @@ def test_fixed_sources_are_recognised_in_later_years(spark, data_dir, tmp_path):
     training = train_static_sources(detections, f"{tmp_path}/model")
     scored = training.scored.select("is_static", "held_out", "score")
     quality = exact_auc(scored.toPandas(), "is_static")
-    assert quality > 0.8 and training.held_out_auc == pytest.approx(quality, abs=0.005)
+    assert quality > 0.8 and training.held_out_auc == pytest.approx(quality, abs=1e-9)
 
     scores = dict(rows_of(training.scored, "detection_id", "score"))
     rescored = score_static_sources(detections, f"{tmp_path}/model")
@@ -186,6 +186,19 @@ def test_the_forecast_beats_repeating_the_year_before(spark, large_data_dir, yea
     assert sum(row.budget_detections for row in forecast) == pytest.approx(total, rel=0.2)
 
 
+def test_the_forecast_recovers_a_season_that_it_was_not_shaped_on(spark):
+    season = 4 + 60 * np.exp(-(((np.arange(12) - 2) / 1.5) ** 2))
+    counts = np.random.default_rng(7).poisson(season, (10, 12))
+    rows = [
+        detection(0, acq_date=f"{2010 + year}-{month + 1}-1")
+        for (year, month), count in np.ndenumerate(counts)
+        for _ in range(count)
+    ]
+    forecast = forecast_monthly_detections(table(spark, "detections", rows))
+    likely = np.array(rows_of(forecast, "month", "likely_detections"))[:, 1]
+    assert abs(likely - season).sum() < min(0.12 * season.sum(), abs(counts[-1] - season).sum())
+
+
 def test_the_forecast_ignores_one_disaster_and_a_part_year(spark):
     dates = [f"{year}-08-01" for year in range(2014, 2021) for _ in range(10)]
     dates += ["2019-08-02"] * 500 + ["2021-02-01", "2021-02-30", None]

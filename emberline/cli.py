@@ -15,13 +15,22 @@ from emberline.operators.detections import DEFAULT_SECTOR, Sector
 from emberline.operators.fires import LINK_KM
 from emberline.operators.proximity import RADIUS_KM
 from emberline.plans import archives, bulk_runs, dataset, detections, match_runs, negatives
+from emberline.plans.archive_campaign import run_archive_campaign
 from emberline.plans.campaign import run_campaign
+from emberline.plans.repairs import repair_run_folders
 from emberline.plans.report import write_report
+from emberline.plans.run_updates import update_run
 from emberline.profiles import ALL_INSTRUMENTS, SENSOR_CODES, SENTINEL_2
 from emberline.queries import all_queries
 from emberline.session import build_session
 from emberline.settings import THUMB_SIZE, MatchSettings
-from emberline.sources.csv_tables import scan_detections, scan_features, table_name, write_csv
+from emberline.sources.csv_tables import (
+    scan_detections,
+    scan_features,
+    scan_places,
+    table_name,
+    write_csv,
+)
 from emberline.sources.run_folders import RunFolder
 from emberline.sources.tables import scan_parquet, scan_scenes
 
@@ -50,7 +59,7 @@ def _sector(spark: SparkSession, args: Namespace) -> None:
 
 def _exclude(spark: SparkSession, args: Namespace) -> None:
     """Drop the detections near listed places, such as flares and volcanoes."""
-    places = scan_parquet(spark, args.places, "exclusion_points")
+    places = _places(spark, args)
     kept, _ = detections.exclude_places(_detections(spark, args.detections), places, args.radius_km)
     write_csv(kept, f"{args.output}/{table_name(args.detections)}_cleaned.csv")
 
@@ -77,6 +86,23 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
     bulk_runs.resume_runs(*inputs, args.runs, blocks=_blocks(spark, args))
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Add detections to a finished run, and correct its matches by today's catalog."""
+    update_run(_detections(spark, args.detections), scan_scenes(spark, args.scenes), args.folder)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Render again the thumbnails that the runs in a folder have logged but lack."""
+    repair_run_folders(args.runs, scan_scenes(spark, args.scenes), _blocks(spark, args))
+
+
+def _match_archive(spark: SparkSession, args: Namespace) -> None:
+    """Match every source of an archive against every satellite, or continue doing so."""
+    settings = MatchSettings.from_json(Path(args.config).read_text(encoding="utf-8"))
+    job = args.archive, scan_scenes(spark, args.scenes), args.output, settings
+    run_archive_campaign(*job, _places(spark, args), args.radius_km, blocks=_blocks(spark, args))
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Merge the log rows of all runs whose thumbnail exists into one dataset."""
     dataset.build_clean_dataset(spark, args.runs, args.output)
@@ -128,6 +154,11 @@ def _detections(spark: SparkSession, path: str) -> DataFrame:
     return scan_detections(spark, path)
 
 
+def _places(spark: SparkSession, args: Namespace) -> DataFrame:
+    listed = scan_places(spark, args.place)
+    return listed.union(scan_places(spark, args.places)) if args.places else listed
+
+
 def _blocks(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return scan_parquet(spark, args.blocks, "scene_blocks") if args.blocks else None
 
@@ -139,8 +170,9 @@ _PATHS = {
     "data": "folder of Parquet tables",
     "dataset": "merged dataset, as CSV",
     "detections": "detections, as CSV or as a table whose name ends in .parquet",
+    "folder": "folder of one run",
     "output": "folder for the results",
-    "places": "Parquet table of latitudes and longitudes",
+    "places": "latitudes and longitudes to exclude, as CSV or Parquet",
     "runs": "folder of run folders",
     "scenes": "scene catalog, as Parquet or as JSON lines",
 }
@@ -168,10 +200,18 @@ def _parser() -> ArgumentParser:
     sector.add_argument(
         "--box", nargs=4, type=float, default=astuple(DEFAULT_SECTOR), metavar=edges
     )
-    exclude = command("exclude", _exclude, "detections places output")
-    exclude.add_argument("--radius-km", type=float, default=RADIUS_KM)
+    for excluding in (
+        command("exclude", _exclude, "detections output", optional="places"),
+        command("match-archive", _match_archive, "config archive scenes output", "places blocks"),
+    ):
+        excluding.add_argument("--radius-km", type=float, default=RADIUS_KM)
+        excluding.add_argument(
+            "--place", nargs=2, type=float, action="append", default=[], metavar=("LAT", "LON")
+        )
     command("match", _match, "config scenes output", optional="blocks archive")
     command("resume", _resume, "runs detections scenes", optional="blocks")
+    command("update", _update, "folder detections scenes")
+    command("repair", _repair, "runs scenes blocks")
     command("clean", _clean, "runs output")
     no_fire = command("no-fire", _no_fire, "dataset scenes output", optional="blocks")
     no_fire.add_argument("--seed", type=int, default=0)

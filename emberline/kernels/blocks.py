@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ def burned_patches(blocks: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each side-connected patch of burned pixels within a block of ``nir``, ``swir``.
 
     Besides its size and extent it has, for each side of the block, a bit for every pixel at which
-    it touches that side.
+    it touches that side, and in ``mask`` a number per row with a bit for each of its pixels.
     """
     nir, swir = block_samples(blocks, "nir"), block_samples(blocks, "swir")
     burned = (nir > 0) & (swir > nir)
@@ -50,7 +50,8 @@ def burned_patches(blocks: pa.RecordBatch) -> pa.RecordBatch:
 
     scene_x = x + BLOCK_SIDE * column(blocks, "block_x")[block]
     scene_y = y + BLOCK_SIDE * column(blocks, "block_y")[block]
-    last = BLOCK_SIDE - 1
+    last, mask = BLOCK_SIDE - 1, np.zeros((len(first), BLOCK_SIDE), np.int32)
+    np.add.at(mask, (patch, y), (1 << x).astype(np.int32))
     return pa.record_batch(
         {
             **{key: blocks[key].take(block[first]) for key in _KEYS},
@@ -64,6 +65,7 @@ def burned_patches(blocks: pa.RecordBatch) -> pa.RecordBatch:
             "east": per_patch(np.bitwise_or, (x == last) << y),
             "north": per_patch(np.bitwise_or, (y == 0) << x),
             "south": per_patch(np.bitwise_or, (y == last) << x),
+            "mask": _as_lists(mask),
         }
     )
 
@@ -102,7 +104,37 @@ def stack_medians(blocks: pa.RecordBatch, sizes: np.ndarray, keep: Sequence[str]
         known = np.isfinite(ranked).sum(axis=1, keepdims=True)
         middle = np.concatenate(((known - 1) // 2, known // 2), axis=1)
         medians[alike] = np.take_along_axis(ranked, middle, axis=1).mean(axis=1)
-    offsets = np.arange(len(sizes) + 1) * BLOCK_SIDE**2
-    lists = pa.ListArray.from_arrays(offsets, pa.array(medians.ravel(), from_pandas=True))
-    result = blocks.select(keep).take(starts)
-    return result.append_column("scenes", pa.array(sizes)).append_column("medians", lists)
+    result = blocks.select(keep).take(starts).append_column("scenes", pa.array(sizes))
+    return result.append_column("medians", _as_lists(medians))
+
+
+def severities_in_time(
+    batches: Iterator[pa.RecordBatch], place: Sequence[str], max_age_ms: int, burned_from: float
+) -> Iterator[pa.RecordBatch]:
+    """Compare each ``judged`` block with the newest earlier rows of its ``place`` that are not."""
+    here = baseline = since = None
+    for blocks in batches:
+        nir, swir = (list_matrix(blocks[band], BLOCK_SIDE**2) for band in ("nir", "swir"))
+        ratios = (nir - swir) / np.where((nir > 0) & (swir > 0), nir + swir, np.nan)
+        severities = np.full_like(ratios, np.nan)
+        events = blocks.select(["judged", "time_start_ms", *place]).to_pydict().values()
+        for row, (judged, start, *position) in enumerate(zip(*events)):
+            if position != here:
+                here, (baseline, since) = position, np.full((2, BLOCK_SIDE**2), np.nan)
+            if judged:
+                recent = start - since <= max_age_ms
+                severities[row, recent] = (baseline - ratios[row])[recent]
+            else:
+                known = ~np.isnan(ratios[row])
+                baseline[known], since[known] = ratios[row, known], start
+        kept = np.flatnonzero(np.isfinite(severities).any(axis=1))
+        found = severities[kept]
+        counts = (flags.sum(1, np.int32) for flags in (np.isfinite(found), found >= burned_from))
+        names = [*_KEYS, "severities", "compared_pixels", "burned_pixels"]
+        yield pa.record_batch([*blocks.select(_KEYS).take(kept), _as_lists(found), *counts], names)
+
+
+def _as_lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists, with null for NaN."""
+    offsets = np.arange(len(rows) + 1) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel(), from_pandas=True))

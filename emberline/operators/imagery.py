@@ -31,11 +31,13 @@ from emberline.settings import CLOUD_LIMIT
 # Most blocks of one place and year whose medians a task takes in memory: about 10 MB of samples.
 TASK_STACK = 10_000
 
+INFRARED = {name: BURN_BANDS[name] for name in ("nir", "swir")}
+
 _PLACE = ["tile_code", "year", "block_x", "block_y"]
 _STACK = ["tile_code", "year", "band", "block_x", "block_y"]
 
 _PATCHES = """scene_id bigint, block_x int, block_y int, first_y int, first_x int, pixels bigint,
-    x_min int, x_max int, y_max int, west int, east int, north int, south int"""
+    x_min int, x_max int, y_max int, west int, east int, north int, south int, mask array<int>"""
 
 
 def burn_scars(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -44,13 +46,17 @@ def burn_scars(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
     A pixel is burned if it reflects more short-wave than near infrared. Patches are found within
     each block and then joined where they touch, so no task ever holds a scene or a scar.
     """
-    infrared = {name: BURN_BANDS[name] for name in ("nir", "swir")}
-    stacked = stack_scenes(blocks, scenes_of(scenes, [SENTINEL_2]), infrared.values())
+    return summarize_scars(patches_of_scars(blocks, scenes)).drop("scar")
+
+
+def patches_of_scars(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The burned patches of each block, with the number of their ``scar`` in its scene."""
+    stacked = stack_scenes(blocks, scenes_of(scenes, [SENTINEL_2]), INFRARED.values())
 
     def find_patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(burned_patches, batches)
 
-    patches = materialize(pick_bands(stacked, infrared).mapInArrow(find_patches, _PATCHES))
+    patches = materialize(pick_bands(stacked, INFRARED).mapInArrow(find_patches, _PATCHES))
     patches = patches.withColumn("scar", F.expr("shiftleft(bigint(first_y), 32) + first_x"))
     seam = "(seam_x, seam_y, upright, {bits})"
     leaving = patches.selectExpr(
@@ -71,9 +77,13 @@ def burn_scars(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
         .where("bits_a & bits_b <> 0")
     )
     roots = lookup_table(connected_components(touching))
+    return replace_by_root(patches, "scar", roots, scope="scene_id")
+
+
+def summarize_scars(patches: DataFrame) -> DataFrame:
+    """One row for each ``scar`` of ``patches_of_scars``."""
     return (
-        replace_by_root(patches, "scar", roots, scope="scene_id")
-        .groupBy("scene_id", "scar")
+        patches.groupBy("scene_id", "scar")
         .agg(
             F.min("first_y").alias("first_y"),
             F.expr("int(scar - shiftleft(bigint(min(first_y)), 32)) AS first_x"),
@@ -82,7 +92,6 @@ def burn_scars(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
             F.max("x_max").alias("x_max"),
             F.max("y_max").alias("y_max"),
         )
-        .drop("scar")
     )
 
 

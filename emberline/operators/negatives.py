@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from emberline.functions.geo import is_located
 from emberline.functions.names import negative_name
-from emberline.functions.times import epoch_millis_to_iso, random_past_date
+from emberline.functions.times import (
+    PAST_DAYS,
+    PAST_MONTHS,
+    epoch_millis_to_iso,
+    past_date,
+    random_past_date,
+)
 from emberline.operators.logs import usable_rows
 from emberline.operators.matching import nearest_scene
+from emberline.operators.proximity import with_nearby_fires
 from emberline.profiles import SENTINEL_2, Satellite
+from emberline.session import materialize
+
+# Nearly every sample finds a quiet date within this many draws.
+_FIRST_DRAWS = 4
 
 
 def project_negatives(
@@ -39,6 +50,39 @@ def scenes_of_negatives(
     return nearest_scene(samples.drop("day"), scenes, satellite)
 
 
+def redraw_burning_negatives(
+    no_fire_log: DataFrame, detections: DataFrame, seed: int = 0
+) -> DataFrame:
+    """Each sample near a fire, with its ``old_date`` and a quiet earlier ``time_ms``, or null.
+
+    A hash of the seed and the sample's id puts all possible draws in order, and the first quiet one
+    is taken, which is the same as drawing until one is quiet. Only the samples whose first few
+    draws all fail try the rest, so two searches settle every sample.
+    """
+    logged = no_fire_log.withColumn("old_date", F.col("image_date"))
+    samples = usable_rows(logged, "negative_id", "old_date", time="image_date").drop("day")
+    flagged = with_nearby_fires(samples, detections, how="inner")
+    burning = materialize(flagged.select(samples.columns))
+
+    every = PAST_MONTHS * PAST_DAYS
+    turn = f"struct(md5(concat_ws(':', {seed}, negative_id, draw)) AS turn, draw)"
+    in_order = F.expr(f"sort_array(transform(sequence(0L, {every - 1}), draw -> {turn})).draw")
+    drawn = past_date("time_ms", F.expr(f"draw div {PAST_DAYS} + 1"), F.col("draw") % PAST_DAYS)
+
+    def first_quiet(rows: DataFrame, first: int, count: int) -> DataFrame:
+        draws = F.slice(in_order, first, count)
+        tried = rows.select("*", F.posexplode(draws).alias("turn", "draw"))
+        found = with_nearby_fires(materialize(tried.withColumn("time_ms", drawn)), detections)
+        quiet = found.where("nearby_detections = 0").groupBy("negative_id")
+        return materialize(quiet.agg(F.min_by("time_ms", "turn").alias("time_ms")))
+
+    settled = first_quiet(burning, 1, _FIRST_DRAWS)
+    unsettled = burning.join(settled, "negative_id", "left_anti")
+    if not unsettled.isEmpty():
+        settled = settled.union(first_quiet(unsettled, _FIRST_DRAWS + 1, every))
+    return burning.drop("time_ms").join(settled, "negative_id", "left")
+
+
 def negative_name_collisions(features: DataFrame) -> DataFrame:
     """The no-fire names that several rows would get, and from how many places and sources."""
     located = is_located()

@@ -12,19 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.names import unique_png_name
+from emberline.functions.times import epoch_millis_to_iso
 from emberline.operators.matching import nearest_scene
-from emberline.operators.negatives import project_negatives, scenes_of_negatives
+from emberline.operators.negatives import (
+    project_negatives,
+    redraw_burning_negatives,
+    scenes_of_negatives,
+)
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.schemas import NO_FIRE_LOG
-from emberline.session import lookup_table, materialize_counted
+from emberline.session import broadcast_if_small, lookup_table, materialize_counted
 from emberline.settings import THUMB_SIZE
-from emberline.sources.csv_tables import append_csv
+from emberline.sources.csv_tables import append_csv, scan_csv, write_csv
 from emberline.sources.files import Storage
 
 log = logging.getLogger(__name__)
 
 NO_FIRE_LOG_NAME = "no_fire_images.csv"
+SET_ASIDE_NAME = "no_quiet_date.csv"
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,7 @@ def sample_no_fire_images(
     """Draw an earlier date for each fire image, and collect the nearest image of its place.
 
     Rows whose thumbnail succeeds, or without ``blocks`` all that have a scene, are appended to the
-    folder's log under the name of their file.
+    folder's log under the name of their file. Those that it already has are not logged again.
     """
     drawn = project_negatives(features, seed, satellite)
     samples, total = materialize_counted(nearest_scene(drawn, scenes, satellite, how="left"))
@@ -64,10 +70,14 @@ def sample_no_fire_images(
         rendered = render_thumbnails(with_scene, blocks, [satellite], keys, size, folder=folder)
         samples = with_thumbnail_outcome(samples, lookup_table(rendered), keys)
     entries = samples.where("ok").withColumn("thumbnail_file", F.col("file_name"))
-    logged = append_csv(entries.select(*NO_FIRE_LOG), f"{output_dir}/{NO_FIRE_LOG_NAME}")
-    found = with_scene.count()
-    log.info("Logged %d samples; %d had no scene, %d failed", logged, total - found, found - logged)
-    return NoFireSample(samples, logged, total - found, found - logged)
+    path, entries = f"{output_dir}/{NO_FIRE_LOG_NAME}", entries.select(*NO_FIRE_LOG)
+    if Storage(features.sparkSession).exists(path):
+        known = scan_csv(features.sparkSession, path)
+        entries = entries.join(known, "thumbnail_file", "left_anti").select(*NO_FIRE_LOG)
+    logged = append_csv(entries, path)
+    found, done = samples.select(F.count("scene_id"), F.count_if("ok")).first()
+    log.info("Logged %d samples; %d had no scene, %d failed", logged, total - found, found - done)
+    return NoFireSample(samples, logged, total - found, found - done)
 
 
 def render_no_fire_thumbnails(
@@ -95,3 +105,44 @@ def render_no_fire_thumbnails(
     )
     log.info("Wrote %d no-fire thumbnails to %s; %d failed", written, output_dir, total - written)
     return rendered, total - written
+
+
+@dataclass(frozen=True)
+class Resampling:
+    """The samples that were near a fire with their new date and scene, and the log's row counts."""
+
+    rows: DataFrame
+    unchanged: int
+    resampled: int
+    set_aside: int
+
+
+def resample_burning_negatives(
+    no_fire_log: DataFrame,
+    detections: DataFrame,
+    scenes: DataFrame,
+    output_dir: str,
+    seed: int = 0,
+    satellite: Satellite = SENTINEL_2,
+) -> Resampling:
+    """Write the log anew with a quiet date for each sample that was near a fire.
+
+    Samples of places that burned at every date that can be drawn go to a table of their own.
+    """
+    redrawn = redraw_burning_negatives(no_fire_log, detections, seed)
+    redrawn = redrawn.withColumn("new_date", epoch_millis_to_iso("time_ms"))
+    dated, flagged = materialize_counted(redrawn)
+    dates = broadcast_if_small(dated.select("negative_id", "old_date", "new_date"), flagged)
+    rows = no_fire_log.join(dates, "negative_id", "left")
+    hopeless = F.expr("old_date IS NOT NULL AND new_date IS NULL")
+    corrected = rows.where(~hopeless).withColumn("image_date", F.coalesce("new_date", "image_date"))
+    aside = write_csv(rows.where(hopeless).select(*NO_FIRE_LOG), f"{output_dir}/{SET_ASIDE_NAME}")
+    written = write_csv(corrected.select(*NO_FIRE_LOG), f"{output_dir}/{NO_FIRE_LOG_NAME}")
+
+    counts = written - flagged + aside, flagged - aside, aside
+    log.info("Left %d samples unchanged, resampled %d and set aside %d", *counts)
+    outcome = nearest_scene(dated, scenes, satellite, how="left").selectExpr(
+        *("negative_id", "latitude", "longitude", "old_date"),
+        *("new_date IS NOT NULL AS resampled", "new_date AS image_date", "scene_id"),
+    )
+    return Resampling(outcome, *counts)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.operators import archive as operators
+from emberline.plans.archive_campaign import run_archive_campaign
 from emberline.plans.archives import match_archive, merge_archives
 from emberline.queries._inputs import archive_as_files, stored_archive
 from emberline.schemas import ARCHIVE_READINGS, LOG
 from emberline.session import new_workspace
+from emberline.settings import MatchSettings
 from emberline.sources import archive as sources
-from emberline.sources.tables import read_table
+from emberline.sources.tables import read_satellites, read_table, read_tables
 
 
 def merge_yearly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,20 @@ def match_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_archive(archive_as_files(spark, data_dir), scenes, output_dir).select(*LOG)
 
 
+def resume_archive_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the archive against all satellites, stop, restart with other settings; return all logs.
+
+    The stop leaves a third of the runs complete, a third half done and a third not begun. The saved
+    settings and exclusion points win, so the logs equal those of an unbroken campaign.
+    """
+    scenes, places = read_tables(spark, data_dir, "scenes", "exclusion_points")
+    job = archive_as_files(spark, data_dir), scenes, new_workspace(spark, "campaign")
+    satellites, settings = read_satellites(spark, data_dir), MatchSettings(max_images=3)
+    run_archive_campaign(*job, settings, places, satellites=satellites, shares=(1, 0.5, 0))
+    campaign = run_archive_campaign(*job, MatchSettings(max_hours=2), satellites=satellites)
+    return campaign.runs.logs().select(*LOG)
+
+
 def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded file as a merge would see it: its rows, or why it would be skipped."""
     judged = operators.judge_files(sources.scan_archive(spark, archive_as_files(spark, data_dir)))

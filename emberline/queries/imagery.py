@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import imagery, rasters, sketches
+from emberline.operators import burns, imagery, rasters, sketches
 from emberline.operators.detections import in_mission, usable_detections
 from emberline.operators.matching import match_scenes
 from emberline.plans.bulk_runs import render_every_satellite
 from emberline.plans.campaign import run_campaign
 from emberline.plans.match_runs import run_match
+from emberline.plans.sensor_audit import audit_sensors
 from emberline.profiles import SENTINEL_2
 from emberline.session import materialize, new_workspace
 from emberline.settings import MatchSettings
@@ -86,6 +87,17 @@ def burn_scars(spark: SparkSession, data_dir: str) -> DataFrame:
     return imagery.burn_scars(*_imagery(spark, data_dir))
 
 
+def burn_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pixel's burn ratio has fallen since imagery taken 30 to 420 days earlier."""
+    return burns.burn_severity(*_imagery(spark, data_dir))
+
+
+def scar_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the burn scars that no sensor saw; return each sensor's share of those of each size."""
+    detections, scenes, blocks = _inputs(spark, data_dir)
+    return audit_sensors(blocks, scenes, detections, new_workspace(spark, "sensor-audit"))
+
+
 def yearly_median_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A largely cloud-free background for each tile and year."""
     return imagery.yearly_median_composite(*_imagery(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators import logs
 from emberline.operators import runs as operators
-from emberline.plans import dataset
+from emberline.plans import dataset, repairs
 from emberline.plans.bulk_runs import resume_runs
 from emberline.schemas import LOG
 from emberline.session import new_workspace
@@ -57,6 +57,15 @@ def thumbnail_repair_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.thumbnail_repair_list(*read_tables(spark, data_dir, "feature_log", "run_files"))
 
 
+def repair_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the missing and empty thumbnails into their run folders; return each one's outcome."""
+    runs, log, files = read_tables(spark, data_dir, "runs", "feature_log", "run_files")
+    imagery = read_tables(spark, data_dir, "run_scenes", "run_blocks")
+    satellites, folder = read_satellites(spark, data_dir), new_workspace(spark, "runs")
+    settings = operators.read_settings(runs, satellites).where("sound")
+    return repairs.repair_thumbnails(log, files, settings, *imagery, folder, satellites).images
+
+
 def compact_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the logs without the rows that restarts wrote twice; return the rows kept."""
     (log,) = read_tables(spark, data_dir, "feature_log")

@@ -58,16 +58,21 @@ def test_preparing_detections_and_running_a_campaign(spark, tmp_path):
     flare = {"latitude": 10.8, "longitude": 20.5}
     table(spark, "exclusion_points", [flare]).write.parquet(str(places))
     (tmp_path / "downloads").mkdir()
-    (tmp_path / "downloads/modis_2021_Mu.csv").write_text(yearly_file(10.5, 10.8, 30.0))
+    (tmp_path / "downloads/modis_2021_Mu.csv").write_text(yearly_file(10.2, 10.5, 10.8, 30.0))
     (tmp_path / "run.json").write_text('{"THUMB_SIZE": 4}')
 
     run("merge", archive=tmp_path / "downloads", output=tmp_path, country="Mu")
     run("sector --box 11 -1 21 -1", detections=tmp_path / "modis_Mu.csv", output=tmp_path)
-    run("exclude", detections=tmp_path / "modis_Mu_filtered.csv", places=places, output=tmp_path)
+    filtered = tmp_path / "modis_Mu_filtered.csv"
+    run("exclude --place 10.2 20.5", detections=filtered, places=places, output=tmp_path)
     inputs = {"detections": tmp_path / "modis_Mu_filtered_cleaned.csv", "scenes": scenes}
     run("sensor-hours", modis=inputs["detections"], output=tmp_path)
     run("campaign", config=tmp_path / "run.json", blocks=blocks, output=tmp_path, **inputs)
     run("resume", runs=tmp_path / "runs", **inputs)
+    run("update", folder=tmp_path / "runs/fire", **inputs)
+    (tmp_path / "runs/fire/point_0.png").write_bytes(b"")
+    run("repair", runs=tmp_path / "runs", scenes=scenes, blocks=blocks)
+    assert (tmp_path / "runs/fire/point_0.png").stat().st_size > 0
 
     hours = scan_csv(spark, f"{tmp_path}/hourly_by_sensor.csv").where("modis <> '0'")
     assert rows_of(hours, "hour", "modis") == [("13", "1")]

@@ -122,6 +122,8 @@ def test_no_fire_images_of_one_name_get_a_file_each(spark, weekly_imagery, tmp_p
 
     sample = sample_no_fire_images(features, scenes, f"{tmp_path}/a", blocks, seed=5, size=4)
     assert (sample.logged, sample.failed_thumbnails, sample.without_scene) == (2, 1, 1)
+    again = sample_no_fire_images(features, scenes, f"{tmp_path}/a", blocks, seed=5, size=4)
+    assert (again.logged, again.failed_thumbnails) == (0, 1)
     log = scan_csv(spark, f"{tmp_path}/a/no_fire_images.csv")
     assert log.columns == list(NO_FIRE_LOG)
     files = sorted(path.name for path in tmp_path.glob("a/no_fire_Atlantis_point_1.*.png"))

@@ -26,6 +26,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _FAINT = 0.02
 # A sibling with this share of the heaviest one's text is too large to be left behind.
 _SUBSTANTIAL = 0.25
+# Prose counts this many times if it comes with a main heading, as comments do not.
+_TITLED = 4
 # Pages on which a text inside the article must be the same before it counts as template.
 _TEMPLATE_PAGES = 3
 
@@ -42,9 +44,10 @@ class _Region:
     def __init__(self, node: Node, peer: Node) -> None:
         self.node, self.peer = node, peer
         words = {node.tag}
-        if node.label != node.tag:
+        # The id of a heading is made of its text.
+        if node.label != node.tag and node.tag not in HEADINGS:
             words = set(map(str.lower, _WORD.findall(_MODIFIER.sub("", node.label))))
-        self.is_header = "header" in words and node.tag not in HEADINGS
+        self.is_header = "header" in words
         self.is_furniture = not _FURNITURE.isdisjoint(words) and not _wraps_page(node)
         self.children: list[_Region] = []
         self.weight, self.is_listing = 0.0, False
@@ -67,6 +70,22 @@ class _Region:
             return False
         return self.node.tag in ("article", "main") or any(c.landmark() for c in self.children)
 
+    def titles(self) -> Iterator[_Region]:
+        """The main headings in here, but for a lone page's header, which names the site."""
+        if self.node.tag == "h1":
+            yield self
+        for child in self.children:
+            if not (child.is_header and child.peer.pages == 1 and self.node.tag == "page"):
+                yield from child.titles()
+
+    def is_titled(self) -> bool:
+        """Whether this holds a changing main heading and more text besides."""
+        heading = sum(title.weight for title in self.titles() if not title.peer.is_constant())
+        return 0 < heading < self.weight / 2
+
+    def positions(self) -> list[int]:
+        return [position for text in self.texts() for position, _ in text.node.blocks]
+
     def texts(self, headings_only: bool = False) -> Iterator[_Region]:
         """The texts in here but for furniture, lists of links, and all of a header but headings."""
         if self.node.chars and not headings_only:
@@ -83,84 +102,93 @@ def main_text(html: str, wrapper: Node | None) -> str:
     """The blocks of a page's article, one per line. Without a wrapper, the page is its own."""
     page = page_expression(html)
     region = _Region(page, wrapper or page)
-    texts = [text for part in _article(region) for text in part.texts()]
+    texts = {text for part in _article(region) for text in part.texts()}
 
     often = max(_TEMPLATE_PAGES, max((text.peer.pages for text in texts), default=0) / 2)
-    slots = [text for text in texts if text.peer.pages < often or not text.peer.is_constant()]
+    slots = {text for text in texts if text.peer.pages < often or not text.peer.is_constant()}
     # If most of an article is constant, the host's pages are copies and it is no template.
     if 2 * sum(text.peer.chars for text in slots) > sum(text.peer.chars for text in texts):
         texts = slots
     return "\n".join(block for _, block in sorted(b for text in texts for b in text.node.blocks))
 
 
-def _article(region: _Region) -> list[_Region]:
-    """Descend while one container holds the text; return what is left, and the title passed."""
-    title: list[_Region] = []
+def _article(page: _Region) -> list[_Region]:
+    """Descend while one container holds the text; return what is left, with its title and lead."""
+    region, lead, titles = page, [], list(page.titles())
     while region.node.tag != "article":
-        prose = [child for child in region.children if child.is_prose()]
         boxes = [c for c in region.children if not c.is_prose() and not c.is_furniture]
         if not boxes:
             break
         marked = [box for box in boxes if box.landmark()]
-        best = max(marked or boxes, key=lambda box: box.weight)
-        least = _SUBSTANTIAL * best.weight
-        has_prose = sum(child.weight for child in prose if child.node.tag != "h1") > least
-        parts = [best] if not has_prose or marked else []
-        if not marked:
-            parts += [box for box in boxes if _continues(box, best, has_prose) and box not in parts]
-        if parts != [best] or best.peer.repeated and not marked:
-            region.children = _spanned(region.children, prose + parts)
+        best = max(marked or boxes, key=lambda b: b.weight * (_TITLED if b.is_titled() else 1))
+        core = [best] if marked else _core(region, boxes, best)
+        lead = _lead(region, best) or lead
+        if core != [best]:
+            region.children = _spanned(region.children, core)
             break
-        before = region.children[: region.children.index(best)]
-        passed = (found for sibling in before for found in _titles(sibling, region))
-        # A heading that never changes is the site's name, unless the article never does either.
-        title = [h for h in passed if best.peer.is_constant() or not h.peer.is_constant()] or title
         region = best
-    has_title = any(node.tag == "h1" for node in region.node.walk())
-    return [region] if has_title or region.node.tag == "article" else [*title[-1:], region]
-
-
-def _continues(box: _Region, best: _Region, has_prose: bool) -> bool:
-    """Whether a container carries on the text of the prose beside it, or of the ``best`` one."""
-    if box.is_listing or any(child.is_listing for child in box.children):
-        return False
-    if has_prose:
-        return box.node.tag in ("section", "table") or box.is_header and box.node.tag != "header"
-    return resemblance(box.node, best.node) == 1 and box.weight > _SUBSTANTIAL * best.weight
+    if region.node.tag == "article" or any(region.titles()):
+        return [region]
+    start = min(region.positions(), default=0)
+    earlier = [title for title in titles if any(at < start for at in title.positions())]
+    return [*_changing(earlier, region)[-1:], *lead, region]
+
+
+def _core(parent: _Region, boxes: list[_Region], best: _Region) -> list[_Region]:
+    """The children that hold the text: the ``best`` container alone, or several with the prose."""
+    prose, least = [c for c in parent.children if c.is_prose()], _SUBSTANTIAL * best.weight
+    own = sum(block.weight for block in prose if block.node.tag != "h1")
+    plain = [b for b in boxes if not b.is_listing and not any(c.is_listing for c in b.children)]
+    if own > least and not best.is_titled():
+        is_article = parent.node.tag != "page" and any(b.node.tag in HEADINGS for b in prose)
+        return prose + [
+            box
+            for box in plain
+            if box.weight > own
+            or box.node.tag in ("section", "table")
+            or is_article and any(child.node.tag in PROSE for child in box.children)
+        ]
+    alike = [
+        box
+        for box in plain
+        if box.node.tag == best.node.tag == "section"
+        or box.weight > least and resemblance(box.node, best.node) == 1
+    ]
+    return [best] if set(alike) <= {best} and not best.peer.repeated else [best, *alike, *prose]
+
+
+def _lead(parent: _Region, body: _Region) -> list[_Region]:
+    """The prose beside ``body`` from a heading on, if one comes before it."""
+    before = parent.children[: parent.children.index(body)]
+    for heading in _changing([child for child in before if child.node.tag in HEADINGS], body):
+        return [child for child in parent.children[before.index(heading) :] if child.is_prose()]
+    return []
+
+
+def _changing(headings: list[_Region], body: _Region) -> list[_Region]:
+    """A heading that never changes is the site's own, unless the body never does either."""
+    return [each for each in headings if not each.peer.is_constant() or body.peer.is_constant()]
 
 
 def _spanned(siblings: list[_Region], core: list[_Region]) -> list[_Region]:
     """The ``core``, and the siblings with text between its first and its last block."""
-
-    def positions(region: _Region) -> list[int]:
-        return [position for text in region.texts() for position, _ in text.node.blocks]
-
-    inside = [position for region in core for position in positions(region)]
+    inside = [position for region in core for position in region.positions()]
     first, last = min(inside, default=0), max(inside, default=0)
     chosen = set(core)
-    return [s for s in siblings if s in chosen or any(first < at < last for at in positions(s))]
-
-
-def _titles(region: _Region, parent: _Region) -> Iterator[_Region]:
-    """The main headings in here, but for those in the page's header if no other page is known."""
-    if region.node.tag == "h1":
-        yield region
-    elif not region.is_header or region.peer.pages > 1 or parent.node.tag != "page":
-        for child in region.children:
-            yield from _titles(child, region)
+    return [s for s in siblings if s in chosen or any(first < at < last for at in s.positions())]
 
 
 def _wraps_page(node: Node) -> bool:
     """Some sites put the whole page in a form, or in a container named after one of its parts."""
-    if node.label == node.tag != "form":
+    if node.tag in _FURNITURE and node.tag != "form":
         return False
     inside = {inner.tag for inner in node.walk()}
-    return "main" in inside or "h1" in inside and ("article" in inside or node.tag == "form")
+    return "main" in inside or "h1" in inside and not inside.isdisjoint(("article", "form", "p"))
 
 
 def _is_listing(node: Node) -> bool:
     """Whether this is a repeated record of several fields, as comments and teasers are."""
     if not node.repeated or node.tag not in ("div", "li", "article"):
         return False
-    fields = [n for n in node.walk() if any(child.chars for child in n.children)]
-    return len(fields) > 1 and any(field.label not in PROSE | {"li"} for field in fields)
+    holders = (inner for inner in node.walk() if any(child.chars for child in inner.children))
+    return sum(inner is node or inner.tag in ("div", "p", "footer") for inner in holders) > 1

@@ -11,6 +11,7 @@ OPEN, CLOSE, TEXT, LINK = "<", ">", "#text", "#link"
 
 # Elements nested deeper than this still separate blocks of text, but open no level of their own.
 MAX_DEPTH = 48
+_LABEL_CHARS = 96
 
 # The HTML elements that start a new block of text, by the part that they play.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -56,9 +57,7 @@ def tokens(html: str) -> Iterator[tuple[str, str]]:
     tags are supplied. A text has its references decoded and its white space folded. It is a
     ``LINK`` if most of it lies inside anchors.
     """
-    parts = _MARKUP.split(html)
-    stack: list[str] = []
-    is_open: Counter[str] = Counter()
+    parts, nesting = _MARKUP.split(html), _Nesting()
     run, linked, in_link = [parts[0]], 0, False
     tags = zip(parts[3::5], parts[4::5], parts[5::5])
     for name, attributes, following in (*tags, ("br", "", "")):
@@ -70,32 +69,46 @@ def tokens(html: str) -> Iterator[tuple[str, str]]:
             run, linked = [], 0
             if name != tag:
                 in_link = False
-                while is_open[tag]:
-                    is_open[closed := stack.pop()] -= 1
-                    if len(stack) < MAX_DEPTH:
-                        yield CLOSE, closed
-                    if closed == tag:
-                        break
+                yield from nesting.end(tag)
             elif tag in _BLOCKS:
-                while stack and stack[-1] in _ENDS.get(tag, _ENDED_BY_ANY):
-                    is_open[closed := stack.pop()] -= 1
-                    if len(stack) < MAX_DEPTH:
-                        yield CLOSE, closed
-                if len(stack) < MAX_DEPTH:
-                    yield OPEN, _label(tag, attributes) if attributes else tag
-                stack.append(tag)
-                is_open[tag] += 1
+                yield from nesting.start(tag, attributes)
         elif tag == "a":
             in_link = "href" in attributes.lower()
         if following:
             run.append(following)
             linked += len(following.strip()) if in_link else 0
-    for tag in reversed(stack[:MAX_DEPTH]):
-        yield CLOSE, tag
+    while nesting.open:
+        yield from nesting.end(nesting.open[-1])
+
+
+class _Nesting:
+    """The open elements, outermost first."""
+
+    def __init__(self) -> None:
+        self.open: list[str] = []
+        self._counts: Counter[str] = Counter()
+
+    def start(self, tag: str, attributes: str) -> Iterator[tuple[str, str]]:
+        while self.open and self.open[-1] in _ENDS.get(tag, _ENDED_BY_ANY):
+            yield from self.end(self.open[-1])
+        if len(self.open) < MAX_DEPTH:
+            yield OPEN, _label(tag, attributes) if attributes else tag
+        self.open.append(tag)
+        self._counts[tag] += 1
+
+    def end(self, tag: str) -> Iterator[tuple[str, str]]:
+        """Close the innermost such element, if there is one, and all that is open inside it."""
+        closed = None
+        while self._counts[tag] and closed != tag:
+            closed = self.open.pop()
+            self._counts[closed] -= 1
+            if len(self.open) < MAX_DEPTH:
+                yield CLOSE, closed
 
 
 def _label(tag: str, attributes: str) -> str:
     """The tag with its classes, id and role, as in ``div.post.wide``. Numbers vary, so they go."""
     names = " ".join("".join(values) for _, *values in _NAMES.findall(attributes))
     hidden = ["hidden"] if _HIDDEN.search(attributes) else []
-    return ".".join([tag, *hidden, *re.findall(r"[A-Za-z][\w-]*", re.sub(r"\d{2,}", "", names))])[:96]
+    words = re.findall(r"[A-Za-z][\w-]*", re.sub(r"\d{2,}", "", names), re.ASCII)
+    return ".".join([tag, *hidden, *words])[:_LABEL_CHARS]

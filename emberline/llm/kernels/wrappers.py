@@ -211,8 +211,8 @@ def _fold_runs(parent: Node) -> None:
         places = kinds[child.label]
         if child.tag not in _RUNS and len(places) < _MAX_ALIKE:
             nameless = child.label == child.tag and child.tag not in ITEMS
-            is_region = nameless and len(namesakes[child.label]) <= _MAX_ALIKE
-            places = [at for at in places if not is_region and resemblance(folded[at], child) >= 0.5]
+            earlier = [] if nameless and len(namesakes[child.label]) <= _MAX_ALIKE else places
+            places = [at for at in earlier if resemblance(folded[at], child) >= 0.5]
         if places:
             _repeat(folded[places[-1]], child)
             for between in folded[places[-1] :]:

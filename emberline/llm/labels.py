@@ -26,7 +26,7 @@ class HoldOut:
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:
-    """One ``label``, 0 or 1, per ``doc_id``. Nulls, other values and contradictions are left out."""
+    """One ``label``, 0 or 1, per ``doc_id``. Nulls, other values and conflicts are left out."""
     return (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")

@@ -24,12 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.kernels.arrays import column, starts_of
-from emberline.llm.frames import id_and_text, look_up, per_text, store, unused_name, with_fields
+from emberline.llm.frames import id_and_text, look_up, per_text, unused_name, with_fields
 from emberline.llm.kernels import minhash
 from emberline.llm.kernels.texts import chunks
 from emberline.operators.components import connected_components
 from emberline.operators.grouping import map_groups
-from emberline.session import lookup_table, materialize, materialize_counted
+from emberline.session import lookup_table, materialize, materialize_counted, store
 
 # About how many bytes of strays, and how many of other leaves, one task compares at a time.
 SLICE_BYTES = 8 << 20

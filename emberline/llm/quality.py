@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.kernels.arrays import list_matrix
-from emberline.llm.frames import per_text, store, whole_text
+from emberline.llm.frames import per_text, whole_text
 from emberline.llm.kernels.style import FEATURES, style_features
 from emberline.llm.labels import bounded_sample, usable_labels
-from emberline.session import materialize
+from emberline.session import materialize, store
 
 # The bound on the training sample: pairs, and labelled documents of each kind to draw them from.
 MAX_PAIRS = 50_000

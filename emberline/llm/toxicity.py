@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import id_and_text, per_text, store, whole_text
+from emberline.llm.frames import id_and_text, per_text, whole_text
 from emberline.llm.identities import IDENTITY_TERMS, counterfactuals
 from emberline.llm.kernels.logistic import SparseRows, fit_paired_logistic, sigmoid
 from emberline.llm.kernels.terms import STEM_LETTERS, find_terms
 from emberline.llm.kernels.texts import chunks
 from emberline.llm.labels import bounded_sample, usable_labels
-from emberline.session import materialize
+from emberline.session import materialize, store
 
 # The bounds on the training sample, and on the terms of a model.
 MAX_EXAMPLES = 50_000
@@ -57,7 +57,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``TOXIC_SCORE`` up. Nothing is shuffled.
+    """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``TOXIC_SCORE`` up, without a shuffle.
 
     Only the text enters a score. Null and empty texts get the lowest score that the model gives.
     Repeated rows get the same verdict, ids may be null, and an empty table stays empty.

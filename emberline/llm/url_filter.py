@@ -89,7 +89,7 @@ def judge_urls(
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``; null if none does."""
+    """Add ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, or nulls."""
     host, path, url = F.col("host"), F.col("path"), whole_text("url")
     parts = {
         "host": _lower_case(F.regexp_extract(url, "://([^/?#]*)", 1)),

@@ -24,7 +24,8 @@ from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, prose, rows_of, w
 
 
 def labels(spark, values: list, ids: list | None = None):
-    return small_table(spark, list(zip(ids or range(len(values)), values)), "doc_id long, label int")
+    rows = list(zip(ids or range(len(values)), values))
+    return small_table(spark, rows, "doc_id long, label int")
 
 
 @pytest.mark.parametrize(
@@ -42,7 +43,8 @@ def test_held_out_documents_are_judged_well(spark, large_data_dir, query, label,
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % fold[0] == fold[1])
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= cut)
     for kind in (0, 1):
-        assert np.mean([r.predicted == kind for r in rows if r.held_out and r[label] == kind]) > least
+        judged = [row.predicted for row in rows if row.held_out and row[label] == kind]
+        assert judged.count(kind) > least * len(judged)
 
 
 def test_held_out_and_unusable_labels_are_not_learnt_from(spark):

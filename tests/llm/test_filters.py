@@ -12,15 +12,7 @@ from emberline.llm import presets
 from emberline.llm.repetition import RepetitionRules, apply_repetition_rules
 from emberline.llm.url_filter import UrlRule, apply_rules, judge_urls, log_likelihood_ratios
 from emberline.sources.tables import small_table
-from tests.llm.corpora import (
-    LONG_TEXT,
-    ODD_TEXTS,
-    documents,
-    prose,
-    rows_of,
-    with_clashes,
-    words_of,
-)
+from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, rows_of, with_clashes, words_of
 
 
 def measures(text: str | None) -> dict:
@@ -114,9 +106,8 @@ def test_log_ratios_equal_witten_bell_models(spark):
             return 1 / len({each[-1] for url in taught for each in grams(url)})
         seen = (each for url in taught if taught[url] == side for each in grams(url))
         after = Counter(each[-1] for each in seen if each[:-1].endswith(gram[:-1]))
-        if after.total() < 2:
-            return chance(gram[1:], side)
-        return (after[gram[-1]] + len(after) * chance(gram[1:], side)) / (after.total() + len(after))
+        fallback, total, kinds = chance(gram[1:], side), after.total(), len(after)
+        return fallback if total < 2 else (after[gram[-1]] + kinds * fallback) / (total + kinds)
 
     rows = [(url, url, side) for url, side in taught.items()]
     urls = small_table(spark, rows, "key string, url string, teaches string")

@@ -18,22 +18,30 @@ NOTICE = "This site stores small files on your device, and by reading on you agr
 MENU = '<a href="/">Home</a> | <a href="/all">All our stories</a>'
 
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><div class=cookie-bar>{notice}</div>
-        <main><article><header><h1>{title}</h1></header>{first}<div class="ad slot">{advert}</div>
-        {rest}<footer>{advert}</footer></article><section id=comments>{comments}</section></main>
+    "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header>
+        <div class=cookie-bar>{notice}</div><main><article><header><h1>{title}</h1></header>{first}
+        <div class="ad slot">{advert}</div>{rest}<footer>{advert}</footer></article>
+        <section id=comments>{comments}</section></main>
         <aside><p>{advert}</aside><form><p>{notice}<button>Go</button></form>""",
     "named": """<div id=topMenu>{menu}</div><div class="page has-sidebar"><div class=story>
-        <h1>{title}</h1><div class=story-text>{first}{rest}</div><div class=share>Share it</div></div>
-        <div class=sidebar><p>{advert}</p></div><div class=comment-list>{comments}</div></div>""",
+        <h1>{title}</h1><div class=story-text>{first}{rest}</div><div class=share>Share it</div>
+        </div><div class=sidebar><p>{advert}</div><div class=comment-list>{comments}</div></div>""",
     "opaque": """<div class=xa>{menu}</div><div class=xb><p>{notice}</p></div><div class=xc>
         <div class=xd><h1>{title}</h1>{first}<div class=xe>Advertisement</div>{rest}
         <ul class=xf><li><a href=/more>{advert}</a></ul></div><div class=xg>{comments}</div></div>
         <div class=xh>{advert}</div>""",
-    "nameless": """<div>{menu}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{first}{rest}</div>
+    "nameless": """<div>{menu}</div><div><p>{notice}</div><div><h1>{title}</h1>{first}{rest}</div>
         <div>{comments}</div><div><p>{notice} All rights reserved.</p></div>""",
     "table": """<form><table><tr><td>{menu}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}
         <td>{advert}</table><p>{notice}</p></form>""",
-    "flat": """<div>{menu}</div><h1>{title}</h1>{first}{rest}<div>{comments}</div><div>{advert}</div>""",
+    "flat": """<header><h1>Site</h1>{menu}</header><h1>{title}</h1>{first}{rest}
+        <div>{comments}</div><div>{advert}</div>""",
+    "lead": """<div class=banner><h1>Site</h1><p>{notice}</div><div class=post><h2>{title}</h2>
+        {first}<div class=more>{rest}</div></div><div class=below>{comments}</div>""",
+    "chatty": """<div class="entry ads-on"><div class=top><h1>{title}</h1></div>{first}{rest}</div>
+        <div class=xk>{remarks}</div>""",
+    "sections": """<div>{menu}</div><div class=xm><div class=xn><h1>{title}</h1></div>
+        <section>{first}</section><section>{rest}</section><div class=xo>{advert}</div></div>""",
 }
 
 
@@ -56,6 +64,7 @@ def page(layout: str, seed: int) -> tuple[str, str]:
         rest="".join(map(str.format, tags, blocks)),
         advert=text(6),
         comments="".join(comment.format(text(2), text(50)) for _ in range(seed % 5)),
+        remarks="".join(f"<p>{text(50)}" for _ in range(6)),
     )
     head = f"<!DOCTYPE html><html><head><title>{title}</title></head>"
     return f"{head}<body>{body}</body></html>", "\n".join([title, first, *blocks])
@@ -74,7 +83,7 @@ def wrapper_of(*pages: str):
         (["<h1>A</h1><p>x", "<h1>A</h1><p>y"], "<h1>#constant</h1><p>#text</p>"),
         (["<h1>A</h1><p>x", "<p>y"], "(<h1>#text</h1>)?<p>#text</p>"),
         (["<div>a</div>", "<div>b</div><div>c</div><div>d</div>"], "(<div>#text</div>)+"),
-        (["<div>a</div><div>b</div>", "<div>a</div><div>c</div>"], "<div>#constant</div><div>#text</div>"),
+        (["<td>a<td>b", "<td>a<td>c"], "<td>#constant</td><td>#text</td>"),
         (["<dt>a<dd>b", "<dt>c<dd>d<dt>e<dd>f"], "((<dt>#text</dt>)?(<dd>#text</dd>)?)+"),
         (["<h2>a</h2><p>b", "<p>c<h2>d"], "((<h2>#text</h2>)?(<p>#text</p>)?)+"),
     ],
@@ -136,7 +145,7 @@ def test_a_wrapper_stays_small_and_still_loses_no_text():
     assert main_text(html, wrapper).split("\n") == names
 
 
-SOUP = ["<div>", "</div>", "<div class=a>", "<p>", "<li>", "<td>", "<h1>", "<a href>", "<", "x", "y"]
+SOUP = ["<div>", "</div>", "<div class=a>", "<p>", "<li>", "<td>", "<h1>", "<a href>", *"<xy"]
 
 
 @settings(max_examples=200, deadline=None, database=None)

@@ -39,7 +39,7 @@ _MARKUP = re.compile(
     rf"""<(?:
         (script|style|title|textarea)(?=[\s/>]) [^<]*(?:<(?!/\1[\s>])[^<]*)*
       | (button|iframe|noscript|object|select|svg|template|video)(?=[\s>])
-        [^<]*(?:<(?!/?\2[\s>])[^<]*)* (?=</)
+        [^<]*(?:<(?!/?\2[\s>])[^<]*)* (?=</\2[\s>])
       | (/?[a-z][^\s/>]*) ({_ATTRIBUTES}) >?
       | !--.*?(?:-->|\Z)
       | [!?/][^>]* >?
@@ -64,7 +64,7 @@ def tokens(html: str) -> Iterator[tuple[str, str]]:
         name = name.lower() if name else ""
         tag = name.lstrip("/")
         if tag in _BLOCKS or tag in _BREAKS:
-            if text := " ".join("".join(map(unescape, run)).split()):
+            if text := " ".join("".join(map(_decoded, run)).split()):
                 yield LINK if 3 * linked > 2 * len(text) else TEXT, text
             run, linked = [], 0
             if name != tag:
@@ -106,9 +106,16 @@ class _Nesting:
                 yield CLOSE, closed
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number of thousands of digits, which is no character anyway.
+    return unescape(re.sub(r"&#\d{99,};?", "\ufffd", text)) if "&" in text else text
+
+
 def _label(tag: str, attributes: str) -> str:
-    """The tag with its classes, id and role, as in ``div.post.wide``. Numbers vary, so they go."""
-    names = " ".join("".join(values) for _, *values in _NAMES.findall(attributes))
+    """The tag with its classes, id and role, as in ``div.post.wide``, less any serial numbers."""
+    names = " ".join(
+        re.sub(r"\d.*" if kind.lower() == "id" else r"(?<=[-_])\d{3,}\b", "", "".join(values))
+        for kind, *values in _NAMES.findall(attributes)
+    )
     hidden = ["hidden"] if _HIDDEN.search(attributes) else []
-    words = re.findall(r"[A-Za-z][\w-]*", re.sub(r"\d{2,}", "", names), re.ASCII)
-    return ".".join([tag, *hidden, *words])[:_LABEL_CHARS]
+    return ".".join([tag, *hidden, *re.findall(r"[A-Za-z][\w-]*", names, re.ASCII)])[:_LABEL_CHARS]

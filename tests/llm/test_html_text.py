@@ -128,10 +128,11 @@ def test_the_wrapper_knows_what_one_page_cannot_tell():
         ("<article><p>see <a href=x>it</a> here<p><a href=y>all</a></article>", "see it here\nall"),
         ("<article><table><tr><td>a<td>b<tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
+        ("<div><svg /><iframe src=x><p>&#" + "9" * 5000 + "; kept</p></div>", "\ufffd kept"),
         ("<p>cut <a href='x", "cut"),
         ("<div>" * 5000 + "deep" + "</div>" * 9000, "deep"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html, None) == text

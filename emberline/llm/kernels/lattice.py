@@ -57,7 +57,7 @@ class PieceModel:
 
     @cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """The child of each node by byte, 0 for none, and the piece that ends at it, -1 for none."""
+        """The child of each node by byte, 0 for none, and the piece that it ends, or -1."""
         nodes, pieces = {b"": 0}, {}
         for piece, spelling in zip(self._plain, self.spellings.take(self._plain).to_pylist()):
             pieces[spelling] = piece
@@ -68,6 +68,11 @@ class PieceModel:
             children[nodes[path[:-1]], path[-1]] = node
         return children, np.array([pieces.get(path, -1) for path in nodes], np.int32)
 
+    def prefixed(self, texts: pa.Array) -> pa.Array:
+        """The bytes to be spelt for each text: the model's prefix and itself, unless empty."""
+        joined = pc.binary_join_element_wise(self.prefix, texts.cast(pa.string()), "")
+        return pc.if_else(pc.equal(texts, ""), "", joined).cast(pa.large_binary())
+
     def spell(self, encoded: pa.Array) -> pa.Array:
         """The bytes that each run of ids spells. Control and unknown ids spell nothing."""
         data, bounds = flat_bytes(encoded)
@@ -87,8 +92,7 @@ class Lattice:
     """
 
     def __init__(self, model: PieceModel, texts: pa.Array, alpha: float) -> None:
-        prefixed = pc.binary_join_element_wise(model.prefix, texts.cast(pa.string()), "")
-        data, self.bounds = flat_bytes(pc.if_else(pc.equal(texts, ""), "", prefixed))
+        data, self.bounds = flat_bytes(model.prefixed(texts))
         self._cuts = _word_cuts(data, self.bounds)
         words = cut_values(data, self._cuts).dictionary_encode()
         letters, word_bounds = flat_bytes(words.dictionary)

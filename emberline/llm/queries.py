@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from emberline.llm import presets
 from emberline.llm.exact_dedup import find_exact_copies
-from emberline.llm.frames import id_and_text
 from emberline.llm.html_text import extract_main_text
 from emberline.llm.near_dedup import Similarity, find_near_copies
 from emberline.llm.packing import pack_documents, padded_length
 from emberline.llm.presets import read_table
 from emberline.llm.quality import fit_quality_model, quality_features, score_quality
 from emberline.llm.repetition import apply_repetition_rules
-from emberline.llm.sentence_pieces import decode_pieces, sample_segmentations
+from emberline.llm.sentence_pieces import sample_segmentations
 from emberline.llm.token_files import read_token_files, write_token_files
 from emberline.llm.toxicity import fit_toxicity_model, score_toxicity
 from emberline.llm.url_filter import judge_urls
@@ -85,10 +84,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three distinct segmentations of each document, and whether each decodes to its text."""
-    model = presets.piece_model()
-    sampled = sample_segmentations(id_and_text(read_table(spark, data_dir, "documents")), model)
-    decoded = decode_pieces(sampled, model)
-    return decoded.withColumn("round_trip", F.expr("decoded = text")).drop("text", "decoded")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sample_segmentations(docs, presets.piece_model(), verify=True).drop("text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

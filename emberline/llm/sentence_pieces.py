@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,12 @@ _SAMPLE = {"sample_rank": "int", "ids": "binary", "log_prob": "double", "log_inc
 
 
 def sample_segmentations(
-    docs: DataFrame, model_path: str, samples: int = SAMPLES, alpha: float = ALPHA, seed: int = 0
+    docs: DataFrame,
+    model_path: str,
+    samples: int = SAMPLES,
+    alpha: float = ALPHA,
+    seed: int = 0,
+    verify: bool = False,
 ) -> DataFrame:
     """Repeat each row for ``samples`` segmentations of its text, drawn without replacement.
 
@@ -34,21 +40,26 @@ def sample_segmentations(
     columns are ``sample_rank`` (the order of drawing, from 0), ``ids``, ``n_pieces``, ``log_prob``
     and ``log_inclusion``, the log of its chance to be in the sample. Draws depend only on ``seed``,
     ``doc_id`` and the text, so repeated rows, rows without an id and repeated tasks all agree.
+    With ``verify``, each sample is also decoded, and ``round_trip`` tells if that gave its text.
 
     A text with fewer segmentations gives all that it has, each with inclusion 1; a null or empty
-    text has one, without ids. An empty table stays empty. Nothing is shuffled.
+    text has one, without ids. A very long run without a space has a forced boundary about every
+    512 bytes. An empty table stays empty. Nothing is shuffled.
     """
     if samples < 1 or not 0 <= alpha <= 100:
         raise ValueError("samples must be positive, and alpha between 0 and 100")
     model = per_worker(docs.sparkSession, PieceModel, Path(model_path).read_bytes())
+    added = _SAMPLE | ({"round_trip": "boolean"} if verify else {})
 
     def kernel(texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
         lattice = Lattice(model(), texts, alpha)
-        text, *values = sample_paths(lattice, keys.to_numpy().view(np.uint64), samples)
+        text, *values = found = sample_paths(lattice, keys.to_numpy().view(np.uint64), samples)
+        if verify:
+            values.append(pc.equal(model().spell(found.ids), model().prefixed(texts).take(text)))
         offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(values, [*_SAMPLE]))]
+        return [pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(values, [*added]))]
 
-    sample = ", ".join(f"{name}: {kind}" for name, kind in _SAMPLE.items())
+    sample = ", ".join(f"{name}: {kind}" for name, kind in added.items())
     key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
     fields = f"samples array<struct<{sample}>>"
     drawn = per_text(kernel, fields, whole_text(), key, chunk_bytes=_CHUNK_BYTES)

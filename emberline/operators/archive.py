@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import ColumnOrName, all_of
 from emberline.profiles import ALL_INSTRUMENTS, SENSOR_CODES, find_instruments
 from emberline.schemas import DETECTION_CORE
-from emberline.session import lookup_table
+from emberline.session import lookup_table, materialize
 
 LAST_YEAR = 2024
 
@@ -81,11 +81,11 @@ def union_archives(archive: Archive, judged: DataFrame, columns: Mapping[str, st
     return records.select(*YEARLY_FILE, detection_id, *fields)
 
 
-def distinct_names(headers: Sequence[Sequence[str]]) -> dict[str, str]:
-    """Every column of ``headers``, the required ones first, under names that Spark tells apart."""
+def distinct_names(columns: Sequence[str]) -> dict[str, str]:
+    """Every one of ``columns``, the required ones first, under names that Spark tells apart."""
     taken = {"", "source", "detection_id", *YEARLY_FILE}
     names = {}
-    for column in dict.fromkeys([*DETECTION_CORE, *(name for each in headers for name in each)]):
+    for column in dict.fromkeys([*DETECTION_CORE, *columns]):
         name = column
         while name.lower() in taken:
             name += "_"
@@ -132,7 +132,7 @@ def archive_coverage(
 
 def archive_schema_drift(archive: Archive) -> DataFrame:
     """Per sensor and column name: which readable files have it, where, and how well filled."""
-    files = lookup_table(judge_files(archive).where("problem IS NULL"))
+    files = materialize(judge_files(archive).where("problem IS NULL"))
     filled = (
         archive.records()
         .selectExpr("file_id", "posexplode(fields) AS (position, field)")

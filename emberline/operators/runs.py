@@ -55,10 +55,11 @@ def read_settings(runs: DataFrame, satellites: Sequence[Satellite]) -> DataFrame
     starts = {each.name: F.lit(each.mission_start) for each in satellites}
     satellite, path = _text("satellite"), _text("csv_path")
     own_radius = lookup(satellite, {name: F.col("radii")[name] for name in starts})
+    radius = F.coalesce(F.when(~F.is_variant_null(own_radius), own_radius), "radii.default")
     settings = {
         "satellite": satellite,
         "mission_start": lookup(satellite, starts).cast("date"),
-        "buffer_m": _whole_number(F.coalesce(own_radius, F.col("radii.default")), "int"),
+        "buffer_m": _whole_number(radius, "int"),
         "firms_sensor": lookup(_text("instrument"), codes),
         "country": underscored(_text("country")),
         "csv_path": F.when(~F.lower(path).isin(*UNSET_PATHS), path),

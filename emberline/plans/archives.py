@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.names import source_label, source_name
-from emberline.operators.archive import (
-    Archive,
-    distinct_names,
-    judge_files,
-    union_archives,
-    yearly_name_parts,
-)
+from emberline.operators.archive import Archive, distinct_names, judge_files, union_archives
 from emberline.operators.scene_join import for_each_satellite
 from emberline.plans.bulk_runs import RunReport, advance_runs
 from emberline.plans.match_runs import work_columns
@@ -72,42 +67,48 @@ def merge_archives(
     """
     archive = scan_archive(spark, archive_dir, _wanted_files(instrument, country, leave))
     judged = materialize(judge_files(archive))
-    labels = {"source": source_name(), "shelf": shelf_of(F.col("file_name"))}
-    files = judged.withColumns(labels).collect()
-    files.sort(key=lambda file: file.file_name)
-    skipped = {file.file_name: file.problem for file in files if file.problem}
-    for name, problem in skipped.items():
+    faulty = judged.dropna(subset="problem").select("file_name", "problem")
+    skipped, sources = run_together(spark, faulty.collect, _per_source(judged).collect)
+    for name, problem in sorted(skipped):
         log.warning("Skipped %s: %s", name, problem)
-
-    readable = [file for file in files if not file.problem]
-    headers, sources_by_layout = defaultdict(list), defaultdict(list)
-    for file in readable:
-        headers[file.source].append(file.header)
-    for source, its_headers in headers.items():
-        sources_by_layout[frozenset().union(*its_headers)].append(source)
+    sources_by_layout = defaultdict(list)
+    for source in sorted(sources):
+        sources_by_layout[frozenset(source.columns)].append(source)
 
     def place(source: str, table: str) -> None:
         Storage(spark).replace(table, f"{merged_dir}/{source}.csv")
 
-    def write(sources: list[str]) -> int:
-        alike = judged.where(source_name().isin(sources))
-        shelves = {file.shelf for file in readable if file.source in sources}
+    def write(alike: list[Row]) -> int:
+        names, shelves = [each.source for each in alike], [each.shelf for each in alike]
         own = archive._replace(lines=archive.lines.where(F.col("shelf").isin(shelves)))
-        aligned = union_archives(own, alike, distinct_names(headers[sources[0]]))
+        files = judged.where(source_name().isin(names))
+        aligned = union_archives(own, files, distinct_names(alike[0].columns))
         labelled = aligned.withColumn("source", source_name()).drop("firms_sensor", "country")
-        return write_csv_per_key(labelled, "source", merged_dir, place, sources)
+        return write_csv_per_key(labelled, "source", merged_dir, place, names)
 
     rows = sum(run_together(spark, *(partial(write, each) for each in sources_by_layout.values())))
-    log.info("Merged %d rows of %d files into %s", rows, len(readable), merged_dir)
-    return MergedArchive(typed_readings(archive, judged), len(readable), rows, skipped)
+    files = sum(source.files for source in sources)
+    log.info("Merged %d rows of %d files into %s", rows, files, merged_dir)
+    return MergedArchive(typed_readings(archive, judged), files, rows, dict(skipped))
+
+
+def _per_source(judged: DataFrame) -> DataFrame:
+    """Each source's shelf, its number of readable files, and their columns as first met."""
+    headers = F.sort_array(F.collect_list(F.struct("file_name", "header")))["header"]
+    return (
+        judged.where("problem IS NULL")
+        .groupBy(source_name().alias("source"), shelf_of(F.col("file_name")).alias("shelf"))
+        .agg(F.count("*").alias("files"), F.array_distinct(F.flatten(headers)).alias("columns"))
+    )
 
 
 def _wanted_files(instrument: str, country: str | None, leave: Collection[str]) -> Column:
-    parts = yearly_name_parts()
-    wanted = parts["firms_sensor"].isin([each.code for each in find_instruments(instrument)])
-    if country is not None:
-        wanted &= parts["country"] == country.replace(" ", "_")
-    return wanted & ~source_name(parts["firms_sensor"], parts["country"]).isin(list(leave))
+    """True for the names of the yearly files to merge. The scan asks this before it opens one."""
+    name, codes = F.col("file_name"), "|".join(each.code for each in find_instruments(instrument))
+    place = ".+" if country is None else re.escape(country.replace(" ", "_"))
+    merged_name = F.regexp_replace(name, "^([^_]+)_[0-9]{4}", "$1")
+    is_left = merged_name.isin([f"{source}.csv" for source in leave])
+    return name.rlike(rf"^({codes})_[0-9]{{4}}_{place}\.csv$") & ~is_left
 
 
 def ensure_merged(

@@ -98,9 +98,16 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return materialize(observed), rows()
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Materialize a derived table of narrow rows for a join with a larger one."""
-    return broadcast_if_small(*materialize_counted(frame))
+def lookup_table(frame: DataFrame, free_text: str | None = None) -> DataFrame:
+    """Materialize a derived table of narrow rows for a join with a larger one.
+
+    If it has a column of ``free_text``, every hundred bytes of that count as another row.
+    """
+    if free_text is None:
+        return broadcast_if_small(*materialize_counted(frame))
+    seen = Observation()
+    size = F.expr(f"count(*) + nvl(sum(octet_length({free_text})), 0) div 100 AS rows")
+    return broadcast_if_small(materialize(frame.observe(seen, size)), seen.get["rows"])
 
 
 def is_small(rows: int) -> bool:

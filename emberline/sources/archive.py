@@ -89,10 +89,11 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_archive(spark: SparkSession, folder: str, wanted: Column | None = None) -> Archive:
     """Read the files below ``folder``; only those whose ``file_name`` is ``wanted`` are opened."""
-    listed = list_archive(spark, folder).where(F.lit(True) if wanted is None else wanted)
-    names = [row.file_name for row in listed.collect()]
-    files, lines = split_headers(scan_lines(spark.read, folder).where(file_name_of().isin(names)))
+    wanted = F.lit(True) if wanted is None else wanted
+    named = scan_lines(spark.read, folder).withColumn("file_name", file_name_of())
+    files, lines = split_headers(named.where(wanted).drop("file_name"))
     # An empty file yields no line, so only the listing knows of it.
+    listed = list_archive(spark, folder).where(wanted)
     return Archive(listed.join(files, "file_name", "left"), lines)
 
 
@@ -108,7 +109,8 @@ def write_archive(archive: Archive, folder: str, part_lines: int = PART_LINES) -
             F.concat_ws("/", "folder", apart, "file_name").alias("path"),
             head.alias("head"),
             "count",
-        )
+        ),
+        free_text="head",
     )
     lines = archive.lines.join(files, "file_id")
     is_large = F.col("count") > part_lines

@@ -129,10 +129,10 @@ def test_no_fire_names_have_defaults(apply):
 
 def test_unique_file_names_stay_inside_their_folder(apply):
     unique = names.unique_png_name("v", F.lit(3))
-    assert apply(unique, "string", ["côte_1.PNG", "../../x.png", "x" * 300, None]) == [
+    assert apply(unique, "string", ["côte_1.PNG", "../../x.png", "x" + "é" * 300, None]) == [
         "côte_1.3.png",
         "______x.3.png",
-        "image.3.png",
+        f"x{'é' * 99}.3.png",
         "image.3.png",
     ]
 

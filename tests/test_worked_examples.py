@@ -153,7 +153,8 @@ def test_large_numbers_and_repeated_keys_leave_a_config_sound(run):
         "MAX_TIME_DIFF_HOURS": 10,
         "CLOUD_FILTER_PERCENTAGE": 85,
     }
-    repeats = '"NUM_THREADS": 1, "NUM_THREADS": 2, "BUFFER_METERS": {"default": 1, "default": 7}'
+    radii = '{"sentinel-2": null, "default": 1, "default": 7}'
+    repeats = f'"NUM_THREADS": 1, "NUM_THREADS": 2, "BUFFER_METERS": {radii}'
     configs = [
         json.dumps(base | {"CSV_PATH": "NULL", "BUFFER_METERS": {"sentinel-2": 5, "default": 7}}),
         f'{{"COUNTRY": null, {repeats}, {json.dumps(base)[1:]}',

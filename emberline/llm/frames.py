@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.kernels.texts import CHUNK_BYTES, chunks
+from emberline.llm.kernels.texts import CHUNK_BYTES, in_chunks
 from emberline.session import materialize
 
 # Most keys that one join treats as hot, and so most rows that it broadcasts.
@@ -58,11 +58,8 @@ def per_text(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch.flatten()
-            for rows in chunks(columns[0], chunk_bytes):
-                arrays = kernel(*(values[rows] for values in columns))
-                yield pa.StructArray.from_arrays(arrays, names)
+        for chunk in in_chunks(map(pa.RecordBatch.from_struct_array, batches), "_0", chunk_bytes):
+            yield pa.StructArray.from_arrays(kernel(*chunk.columns), names)
 
     function = F.arrow_udf(apply, fields)
     names = function.returnType.names

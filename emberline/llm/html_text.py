@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.frames import look_up, per_text, unused_name, whole_text
 from emberline.llm.kernels.articles import main_text
-from emberline.llm.kernels.texts import chunks
+from emberline.llm.kernels.texts import in_chunks
 from emberline.llm.kernels.wrappers import Node, add_same_shape, generalise, page_expression, prune
 
 # Tasks among which the shapes of one host are divided.
@@ -72,24 +72,23 @@ def _host() -> Column:
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["html"]):
-            seen: dict[tuple[str, int], Node] = {}
-            for host, html in zip(*batch[rows].to_pydict().values()):
-                page = prune(page_expression(html))
-                key = host, xxhash.xxh3_64_intdigest(page.shape().encode()) >> 1
-                if seen.setdefault(key, page) is not page:
-                    add_same_shape(seen[key], page)
-            yield pa.RecordBatch.from_pylist([_row(*key, page) for key, page in seen.items()])
+    for chunk in in_chunks(batches, "html"):
+        seen: dict[tuple[str, int], Node] = {}
+        for host, html in zip(*chunk.to_pydict().values()):
+            page = prune(page_expression(html))
+            key = host, xxhash.xxh3_64_intdigest(page.shape().encode()) >> 1
+            if seen.setdefault(key, page) is not page:
+                add_same_shape(seen[key], page)
+        yield pa.RecordBatch.from_pylist([_row(*key, page) for key, page in seen.items()])
 
 
 def _aligned(partial: DataFrame) -> DataFrame:
     """Make one wrapper of the rows of each ``host`` and ``salt``, which becomes its ``shape``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in chunks(batch["wrapper"]))
+        parts = (row for chunk in in_chunks(batches, "wrapper") for row in chunk.to_pylist())
         done = []
-        for key, rows in groupby(_dicts(parts), itemgetter("host", "salt")):
+        for key, rows in groupby(parts, itemgetter("host", "salt")):
             shapes = (_summed(same) for _, same in groupby(rows, itemgetter("shape")))
             wrapper = next(shapes)
             for shape in shapes:
@@ -107,11 +106,6 @@ def _aligned(partial: DataFrame) -> DataFrame:
     return ordered.mapInArrow(align, f"{_PARTIAL}, pages long, expression string")
 
 
-def _dicts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
 def _summed(rows: Iterable[dict]) -> Node:
     nodes = (Node(*json.loads(row["wrapper"])) for row in rows)
     total = next(nodes)

@@ -12,11 +12,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from emberline.llm.kernels.texts import cut_values, flat_bytes
+from emberline.llm.kernels.texts import byte_lengths, chunks, cut_values, flat_bytes
 
-# The cache is emptied beyond this many words, about 100 MB, and never takes longer ones.
-_CACHE_WORDS = 600_000
+# The size of the cache, and of the longest word that it takes.
+_CACHE_BYTES = 24 << 20
 _CACHE_WORD_BYTES = 48
+# The tokenizer's results are bulky, so it gets this many bytes of words at a time.
+_CALL_BYTES = 1 << 15
 
 _SPACE, _LETTER, _MARK, _VISIBLE, _NON_ASCII, _IN_WIDE_SPACE = (1 << bit for bit in range(6))
 _MEMBERS = {
@@ -55,7 +57,7 @@ class Encoder:
         )
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._end_id = end_id
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = self._encode_words(pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the ``len(texts) + 1`` bounds between them."""
@@ -74,18 +76,29 @@ class Encoder:
         return np.insert(encoded.view("<u4"), ends[1:], self._end_id), ends + np.arange(len(ends))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._cache) > _CACHE_WORDS:
-            self._cache.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._cache.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        unseen = [words[at].decode() for at in new]
-        encodings = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        for at, encoding in zip(new, encodings):
-            found[at] = array("I", encoding.ids).tobytes()
-            if len(words[at]) <= _CACHE_WORD_BYTES:
-                self._cache[words[at]] = found[at]
-        return pa.array(found, pa.large_binary())
+        distinct = distinct.cast(pa.binary())
+        places = pc.index_in(self._cache["word"], distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        encoded = self._encode_words(distinct.take(new))
+        found = pa.concat_arrays([self._cache["ids"].filter(places.is_valid()), encoded["ids"]])
+
+        # The words that were met first are mostly the frequent ones, so the others make room.
+        is_full = self._cache.nbytes > _CACHE_BYTES
+        kept = self._cache[: len(self._cache) * 3 // 4] if is_full else self._cache
+        short = encoded.filter(byte_lengths(encoded["word"]) <= _CACHE_WORD_BYTES)
+        self._cache = pa.concat_batches([kept, short])
+        return found.take(np.argsort(np.r_[known, new]))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        ids, ends = array("I"), array("q", [0])
+        for rows in chunks(words, _CALL_BYTES):
+            texts = words[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                ends.append(len(ids))
+        encoded = cut_values(np.array(ids, "<u4"), np.array(ends)).cast(pa.binary())
+        return pa.record_batch({"word": words, "ids": encoded})
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

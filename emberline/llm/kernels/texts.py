@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,21 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return runs_within(np.r_[0, np.cumsum(byte_lengths(values))], limit)
 
 
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches by the bytes in ``column``, and hand back freed memory after each.
+
+    A worker outlives its task, and would otherwise keep its peak beside whatever runs next.
+    """
+    for batch in batches:
+        for rows in chunks(batch[column], limit):
+            yield batch[rows]
+        del batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def runs_within(bounds: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of the items between ``bounds`` that span at most ``limit``, or else one item."""
     start = 0

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from emberline.llm.frames import id_and_text
 from emberline.llm.kernels.encoder import Encoder
-from emberline.llm.kernels.texts import chunks
+from emberline.llm.kernels.texts import in_chunks
 from emberline.llm.kernels.windows import Piece, SumOfSquares, fill_gaps
 from emberline.llm.vocabulary import Vocabulary
 
@@ -92,12 +92,11 @@ def assemble_sequences(
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int, Piece]]:
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            ids, bounds = encoder.encode(batch["text"][rows])
-            keys = (batch[name][rows].to_pylist() for name in ("stream", "doc_id"))
-            for stream, doc_id, start, end in zip(*keys, bounds.tolist(), bounds[1:].tolist()):
-                yield stream, Piece(doc_id, end - start, 0, ids[start:end])
+    for chunk in in_chunks(batches, "text"):
+        ids, bounds = encoder.encode(chunk["text"])
+        keys = chunk["stream"].to_pylist(), chunk["doc_id"].to_pylist()
+        for stream, doc_id, start, end in zip(*keys, bounds.tolist(), bounds[1:].tolist()):
+            yield stream, Piece(doc_id, end - start, 0, ids[start:end])
 
 
 def _windows(

@@ -21,7 +21,7 @@ from emberline.kernels.folders import SharedFolder
 from emberline.llm.frames import id_and_text
 from emberline.llm.kernels.bit_files import BitFile, file_content
 from emberline.llm.kernels.encoder import Encoder
-from emberline.llm.kernels.texts import chunks, cut_values, runs_within
+from emberline.llm.kernels.texts import cut_values, in_chunks, runs_within
 from emberline.llm.vocabulary import Vocabulary
 from emberline.session import materialize
 from emberline.sources.files import Storage
@@ -116,16 +116,15 @@ def _files(
         lengths = np.array(list(map(len, documents)))
         return pa.array(doc_ids, pa.int64()), lengths, np.concatenate(documents)
 
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            ids, bounds = encoder.encode(batch["text"][rows])
-            for doc_id, start, end in zip(batch["doc_id"][rows].to_pylist(), bounds, bounds[1:]):
-                doc_ids.append(doc_id)
-                documents.append(ids[start:end])
-                tokens += end - start
-                if tokens >= file_tokens or len(documents) >= _FILE_DOCUMENTS:
-                    yield file()
-                    doc_ids, documents, tokens = [], [], 0
+    for chunk in in_chunks(batches, "text"):
+        ids, bounds = encoder.encode(chunk["text"])
+        for doc_id, start, end in zip(chunk["doc_id"].to_pylist(), bounds, bounds[1:]):
+            doc_ids.append(doc_id)
+            documents.append(ids[start:end])
+            tokens += end - start
+            if tokens >= file_tokens or len(documents) >= _FILE_DOCUMENTS:
+                yield file()
+                doc_ids, documents, tokens = [], [], 0
     if documents:
         yield file()
 

@@ -23,7 +23,7 @@ from emberline.llm.frames import id_and_text, per_text, whole_text
 from emberline.llm.identities import IDENTITY_TERMS, counterfactuals
 from emberline.llm.kernels.logistic import SparseRows, fit_paired_logistic, sigmoid
 from emberline.llm.kernels.terms import STEM_LETTERS, find_terms
-from emberline.llm.kernels.texts import chunks
+from emberline.llm.kernels.texts import in_chunks
 from emberline.llm.labels import bounded_sample, usable_labels
 from emberline.session import materialize, store
 
@@ -133,12 +133,11 @@ def _telling_terms(examples: DataFrame, odds: float, most: int) -> dict[str, flo
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            text, term, terms = find_terms(batch["text"][rows])
-            in_toxic = term[batch["label"][rows].to_numpy()[text] == 1]
-            counts = (np.bincount(found, minlength=len(terms)) for found in (in_toxic, term))
-            yield pa.record_batch([terms, *counts], ["term", "toxic", "texts"])
+    for chunk in in_chunks(batches, "text"):
+        text, term, terms = find_terms(chunk["text"])
+        in_toxic = term[chunk["label"].to_numpy()[text] == 1]
+        counts = (np.bincount(found, minlength=len(terms)) for found in (in_toxic, term))
+        yield pa.record_batch([terms, *counts], ["term", "toxic", "texts"])
 
 
 def _term_lists(texts: pa.Array, known: pa.Array) -> list[pa.Array]:

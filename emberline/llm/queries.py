@@ -17,7 +17,7 @@ from emberline.llm.near_dedup import Similarity, find_near_copies
 from emberline.llm.packing import pack_documents, padded_length
 from emberline.llm.presets import read_table
 from emberline.llm.quality import fit_quality_model, quality_features, score_quality
-from emberline.llm.repetition import apply_repetition_rules
+from emberline.llm.repetition import NGRAM_LIMITS, apply_repetition_rules
 from emberline.llm.sentence_pieces import sample_segmentations
 from emberline.llm.token_files import read_token_files, write_token_files
 from emberline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -43,7 +43,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats itself, and whether it passes the rules."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return apply_repetition_rules(docs).drop("text")
+    return apply_repetition_rules(docs).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "failed_rules", "line_coverage"),
+        *(f"ngram_coverage_{n}" for n in NGRAM_LIMITS),
+    )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,9 @@ WITH split AS (
     ] IF rule IS NOT NULL] AS failed_rules
     FROM shares
 )
-SELECT * EXCLUDE (share, failed_rules),
-    share[5] AS ngram_coverage_5, share[6] AS ngram_coverage_6, share[7] AS ngram_coverage_7,
-    share[8] AS ngram_coverage_8, share[9] AS ngram_coverage_9, share[10] AS ngram_coverage_10,
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-    failed_rules, len(failed_rules) = 0 AS kept
+    len(failed_rules) = 0 AS kept, failed_rules, line_coverage,
+    share[5] AS ngram_coverage_5, share[6] AS ngram_coverage_6, share[7] AS ngram_coverage_7,
+    share[8] AS ngram_coverage_8, share[9] AS ngram_coverage_9, share[10] AS ngram_coverage_10
 FROM judged

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 import string
 from array import array
@@ -12,13 +13,19 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from emberline.llm.kernels.texts import byte_lengths, chunks, cut_values, flat_bytes
+from emberline.llm.kernels.texts import byte_lengths, cut_values, flat_bytes
 
 # The size of the cache, and of the longest word that it takes.
 _CACHE_BYTES = 24 << 20
 _CACHE_WORD_BYTES = 48
-# The tokenizer's results are bulky, so it gets this many bytes of words at a time.
-_CALL_BYTES = 1 << 15
+
+# What the byte-level pattern leaves in one part.
+_PLAIN_WORD = r"^ ?\pL*$"
+# The character that stands for each byte in a byte-level vocabulary: itself if it is printable.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_ALPHABET = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 _SPACE, _LETTER, _MARK, _VISIBLE, _NON_ASCII, _IN_WIDE_SPACE = (1 << bit for bit in range(6))
 _MEMBERS = {
@@ -48,14 +55,15 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = specials_as_text
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splitter = tokenizer.pre_tokenizer
         self._by_word = (
             tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and not any(_are_plain(pa.array(self._added, pa.string())))
         )
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._end_id = end_id
         self._cache = self._encode_words(pa.array([], pa.binary()))
 
@@ -91,16 +99,25 @@ class Encoder:
         return found.take(np.argsort(np.r_[known, new]))
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """A plain word needs no splitting, so it goes straight to the tokenizer's model."""
         ids, ends = array("I"), array("q", [0])
-        for rows in chunks(words, _CALL_BYTES):
-            texts = words[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids.extend(encoding.ids)
-                ends.append(len(ids))
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        for word, is_plain in zip(words.to_numpy(zero_copy_only=False), _are_plain(words)):
+            if is_plain and self._by_word:
+                spelt, _ = codecs.charmap_decode(word, "strict", _ALPHABET)
+                ids.fromlist([token.id for token in merge(spelt)])
+            else:
+                ids.fromlist(encode([word.decode()], add_special_tokens=False)[0].ids)
+            ends.append(len(ids))
         encoded = cut_values(np.array(ids, "<u4"), np.array(ends)).cast(pa.binary())
         return pa.record_batch({"word": words, "ids": encoded})
 
 
+def _are_plain(words: pa.Array) -> list[bool]:
+    matches = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+    return matches.to_numpy(zero_copy_only=False).tolist()
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each byte from the fourth on, whether the byte-level pattern surely splits before it."""
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)

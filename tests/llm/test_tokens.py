@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate, chain
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,13 @@ def test_encoding_word_by_word_changes_no_id(name, specials_as_text):
     check()
 
 
+def test_every_character_is_encoded_as_the_tokenizer_does_it():
+    assigned = [c for c in map(chr, range(0x20000)) if category(c) not in ("Cs", "Co")]
+    texts = [" a".join(assigned)]
+    encoder = Encoder(Path(presets.vocabulary().path).read_text(encoding="utf-8"), 0)
+    assert encoder.encode(pa.array(texts))[0].tolist() == list(chain(*token_ids(texts)))
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     draw, packer = random.Random(0), SumOfSquares(12)
 

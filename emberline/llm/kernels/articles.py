@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 from emberline.llm.kernels.markup import HEADINGS, LINK, PROSE, TEXT
-from emberline.llm.kernels.wrappers import Node, align, page_expression, resemblance
+from emberline.llm.kernels.wrappers import REPEATED, Node, align, page_expression, resemblance
 
 # Words by which tags, classes, ids and roles mark what is not part of an article.
 _FURNITURE = {
@@ -22,7 +22,7 @@ _FURNITURE = {
 _MODIFIER = re.compile(r"\.(?:[\w-]*-)?(?:has|with|no|layout|tag|category)-[\w-]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# What constants, links and furniture weigh beside the slots of plain text.
+# What constants, links, listings and headers weigh beside the slots of plain text.
 _FAINT = 0.02
 # A sibling with this share of the heaviest one's text is too large to be left behind.
 _SUBSTANTIAL = 0.25
@@ -58,7 +58,7 @@ class _Region:
             partners = align(peer.children, node.children) if peer is not node else {}
             self.children = [_Region(child, partners.get(child, child)) for child in node.children]
             self.weight = sum(child.weight for child in self.children)
-            self.is_listing = _is_listing(peer)
+            self.is_listing = _is_listing(peer) or _is_widget(peer)
             self.weight *= _FAINT if self.is_listing or self.is_header else 1
 
     def is_prose(self) -> bool:
@@ -66,7 +66,7 @@ class _Region:
 
     def landmark(self) -> bool:
         """Whether this is, or leads to, an element that the page itself calls its article."""
-        if self.is_furniture or self.is_listing:
+        if self.is_furniture or self.peer.occurs == REPEATED:
             return False
         return self.node.tag in ("article", "main") or any(c.landmark() for c in self.children)
 
@@ -154,7 +154,8 @@ def _core(parent: _Region, boxes: list[_Region], best: _Region) -> list[_Region]
         if box.node.tag == best.node.tag == "section"
         or box.weight > least and resemblance(box.node, best.node) == 1
     ]
-    return [best] if set(alike) <= {best} and not best.peer.repeated else [best, *alike, *prose]
+    is_alone = set(alike) <= {best} and best.peer.occurs != REPEATED
+    return [best] if is_alone else [best, *alike, *prose]
 
 
 def _lead(parent: _Region, body: _Region) -> list[_Region]:
@@ -188,7 +189,17 @@ def _wraps_page(node: Node) -> bool:
 
 def _is_listing(node: Node) -> bool:
     """Whether this is a repeated record of several fields, as comments and teasers are."""
-    if not node.repeated or node.tag not in ("div", "li", "article"):
+    if node.occurs != REPEATED or node.tag not in ("div", "li", "article"):
         return False
     holders = (inner for inner in node.walk() if any(child.chars for child in inner.children))
-    return sum(inner is node or inner.tag in ("div", "p", "footer") for inner in holders) > 1
+    fields = sum(inner is node or inner.tag in ("div", "p", "footer") for inner in holders)
+    return fields > 1 or node.tag == "article" and any(inner.tag == LINK for inner in node.walk())
+
+
+def _is_widget(node: Node) -> bool:
+    """Whether this is a box of repeated boxes under a minor heading that never changes."""
+    if node.tag != "div" or len(node.children) != 2:
+        return False
+    heading, item = node.children
+    is_list = item.tag == "div" and item.occurs == REPEATED
+    return is_list and heading.tag in HEADINGS - {"h1"} and heading.is_constant()

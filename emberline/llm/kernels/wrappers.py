@@ -17,6 +17,9 @@ from emberline.llm.kernels.markup import CLOSE, ITEMS, LINK, OPEN, PROSE, TEXT,
 # The most nodes that a wrapper keeps. Beyond that, its rarest optional groups are forgotten.
 MAX_NODES = 600
 
+# How a node occurs among its siblings: once, once but inside a repeated group, or several times.
+ONCE, IN_GROUP, REPEATED = range(3)
+
 _VARIES = -1
 # More siblings of one label than this are a repeated group, whatever is in them.
 _MAX_ALIKE = 12
@@ -31,10 +34,10 @@ class Node:
     In the expression of a single page, ``blocks`` holds its texts and their positions.
     """
 
-    __slots__ = ("label", "tag", "repeated", "pages", "chars", "checksum", "children", "blocks")
+    __slots__ = ("label", "tag", "occurs", "pages", "chars", "checksum", "children", "blocks")
 
-    def __init__(self, label, repeated=False, pages=1, chars=0, checksum=0, children=()) -> None:
-        self.label, self.tag, self.repeated = label, label.partition(".")[0], repeated
+    def __init__(self, label, occurs=ONCE, pages=1, chars=0, checksum=0, children=()) -> None:
+        self.label, self.tag, self.occurs = label, label.partition(".")[0], occurs
         self.pages, self.chars, self.checksum = pages, chars, checksum
         self.children: list[Node] = [Node(*child) for child in children]
         self.blocks: list[tuple[int, str]] = []
@@ -42,7 +45,7 @@ class Node:
     def to_lists(self) -> list:
         """The arguments that make this node again, ready for JSON."""
         children = [child.to_lists() for child in self.children]
-        return [self.label, self.repeated, self.pages, self.chars, self.checksum, children]
+        return [self.label, self.occurs, self.pages, self.chars, self.checksum, children]
 
     def shape(self) -> str:
         """The nesting of the labels."""
@@ -73,7 +76,7 @@ class Node:
             terms = [t if t[-1] == "?" or len(nodes) == 1 else f"({t})?" for t in map(term, nodes)]
             return f"({''.join(terms)})+"
 
-        runs = groupby(self.children, lambda node: node.repeated)
+        runs = groupby(self.children, lambda node: node.occurs != ONCE)
         return "".join(group(list(run)) if loop else "".join(map(term, run)) for loop, run in runs)
 
 
@@ -99,7 +102,7 @@ def generalise(ours: Node, theirs: Node, same_pages: bool = False) -> None:
     """Widen ``ours`` to match ``theirs`` as well: from other pages, or another turn of a group."""
     ours.chars += theirs.chars
     if same_pages:
-        ours.pages, ours.repeated = max(ours.pages, theirs.pages), ours.repeated or theirs.repeated
+        ours.pages, ours.occurs = max(ours.pages, theirs.pages), max(ours.occurs, theirs.occurs)
         ours.blocks += theirs.blocks
         varies = _VARIES in (ours.checksum, theirs.checksum)
         ours.checksum = _VARIES if varies else (ours.checksum + theirs.checksum) % 2**32
@@ -119,8 +122,7 @@ def generalise(ours: Node, theirs: Node, same_pages: bool = False) -> None:
         generalise(partners[child], child, same_pages)
         place = merged.index(partners[child])
         # Siblings that come in either order can only be turns of one repeated group.
-        for overtaken in merged[place:at]:
-            overtaken.repeated = True
+        _group(merged[place:at])
         at = max(at, place + 1)
     ours.children = merged
 
@@ -159,6 +161,9 @@ def resemblance(a: Node, b: Node) -> float:
     if a.label != b.label:
         return 0.0
     own, other = ({inner.label for node in n.children for inner in node.walk()} for n in (a, b))
+    # A page has one main heading, so what holds it is no turn of a group.
+    if "h1" in {label.partition(".")[0] for label in own ^ other}:
+        return 0.0
     return len(own & other) / len(own | other) if own or other else 1.0
 
 
@@ -185,14 +190,19 @@ def _best_pairs(ours: list[Node], theirs: list[Node]) -> tuple[tuple[Node, Node]
 
 def _count_pages(ours: Node, theirs: Node) -> None:
     ours.pages += theirs.pages
-    ours.repeated |= theirs.repeated
+    ours.occurs = max(ours.occurs, theirs.occurs)
     if ours.checksum != theirs.checksum:
         ours.checksum = _VARIES
 
 
 def _repeat(first: Node, again: Node) -> None:
     generalise(first, again, same_pages=True)
-    first.repeated = True
+    first.occurs = REPEATED
+
+
+def _group(nodes: list[Node]) -> None:
+    for node in nodes:
+        node.occurs = max(node.occurs, IN_GROUP)
 
 
 def _fold_runs(parent: Node) -> None:
@@ -215,8 +225,7 @@ def _fold_runs(parent: Node) -> None:
             places = [at for at in earlier if resemblance(folded[at], child) >= 0.5]
         if places:
             _repeat(folded[places[-1]], child)
-            for between in folded[places[-1] :]:
-                between.repeated = True
+            _group(folded[places[-1] :])
         else:
             kinds[child.label].append(len(folded))
             folded.append(child)

@@ -38,8 +38,13 @@ LAYOUTS = {
         <div>{comments}</div><div>{advert}</div>""",
     "lead": """<div class=banner><h1>Site</h1><p>{notice}</div><div class=post><h2>{title}</h2>
         {first}<div class=more>{rest}</div></div><div class=below>{comments}</div>""",
-    "chatty": """<div class="entry ads-on"><div class=top><h1>{title}</h1></div>{first}{rest}</div>
-        <div class=xk>{remarks}</div>""",
+    "chatty": """<div class="entry ads-on"><div class=top><h1>{title}</h1></div>{first}{rest}
+        <div class=xs><h3>Replies</h3><div class=xt>{advert}</div><div class=xt>Yes</div></div>
+        </div><div class=xk>{remarks}</div>""",
+    "framed": """<div class=box><p>{notice}</div><div class=xp>{advert}</div><div class=box>
+        <h1>{title}</h1><div class=xq>{first}</div>{rest}</div><div class=xp>{advert}</div>
+        <div class=box><p>{advert}</div><div class=xr><article><h3><a href=/1>One</a></h3>
+        <p>{advert}</article><article><h3><a href=/2>Two</a></h3><p>{advert}</article></div>""",
     "sections": """<div>{menu}</div><div class=xm><div class=xn><h1>{title}</h1></div>
         <section>{first}</section><section>{rest}</section><div class=xo>{advert}</div></div>""",
 }

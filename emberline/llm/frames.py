@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.kernels.texts import CHUNK_BYTES, in_chunks
-from emberline.session import materialize
+from emberline.session import materialize_counted
 
 # Most keys that one join treats as hot, and so most rows that it broadcasts.
 HOT_KEYS = 10_000
 
+_TASK_ROWS = 200_000
+
 T = TypeVar("T")
 
 
@@ -82,6 +84,13 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *settings: Any) ->
     return get
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Materialize a table of narrow rows, to be read by no more tasks than its size calls for."""
+    stored, rows = materialize_counted(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, rows // _TASK_ROWS))
+
+
 def look_up(
     frame: DataFrame, key: Column, table: DataFrame, into: str, hot_keys: int = HOT_KEYS
 ) -> DataFrame:
@@ -93,7 +102,7 @@ def look_up(
     shuffled, so no key can swamp a task. ``frame`` is read twice and should be cheap to read.
     """
     seen = Observation()
-    table = materialize(table.observe(seen, F.sum("uses").alias("uses")))
+    table = settle(table.observe(seen, F.sum("uses").alias("uses")))
     is_hot = F.col("uses") > (seen.get["uses"] or 0) // hot_keys
     own = unused_name(frame, "key")
     columns = F.col("key").alias(own), F.col("value").alias(into)

@@ -82,11 +82,18 @@ def overlap(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
 
 
 def overlaps(texts: pa.Array, others: pa.Array, width: int) -> list[np.ndarray]:
-    """``overlap`` for pairs of texts, of which the ``others`` often repeat."""
+    """The size of each text's set, and its ``overlap`` with another's, which often repeats."""
     encoded = others.dictionary_encode()
     known = shingle_sets(encoded.dictionary, width)
     pairs = zip(shingle_sets(texts, width), encoded.indices.to_pylist())
-    return list(np.array([overlap(own, known[other]) for own, other in pairs]).T)
+    return list(np.array([(len(own), *overlap(own, known[other])) for own, other in pairs]).T)
+
+
+def shingle_lists(texts: pa.Array, width: int) -> list[pa.Array]:
+    """The ``shingle_sets`` as lists of signed numbers."""
+    sets = shingle_sets(texts, width)
+    offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+    return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
 
 
 def link_strays(

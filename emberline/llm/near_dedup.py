@@ -4,9 +4,10 @@
 2. Each bucket takes as its centre the member that collides with most others, which is usually the
    original of a family of copies. Only edges to the centre are candidates, so a bucket of n
    documents gives n - 1 of them. Each is confirmed on the full sets.
-3. A leaf that ends up outside its centre's component is a stray. It may still be linked with
-   another leaf, so each stray becomes a centre for the rest of its star, inside tasks of bounded
-   size that list no pairs and return only the links that join two components.
+3. A leaf that ends up outside its centre's component is a stray, and may still be linked with
+   another leaf. Most strays, such as pages that only share a template, have too many shingles that
+   no other leaf has. Each of the rest becomes a centre for its star, inside tasks of bounded size
+   that list no pairs and return only the links that join two components.
 
 So no link is false, and the components are those of all links between documents that share a
 bucket. With the default bands, a pair right at 80% shares none with a probability of about
@@ -24,15 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.kernels.arrays import column, starts_of
-from emberline.llm.frames import id_and_text, look_up, per_text, unused_name, with_fields
+from emberline.llm.frames import id_and_text, look_up, per_text, settle, unused_name, with_fields
 from emberline.llm.kernels import minhash
 from emberline.llm.kernels.texts import chunks
 from emberline.operators.components import connected_components
 from emberline.operators.grouping import map_groups
-from emberline.session import lookup_table, materialize, materialize_counted, store
+from emberline.session import lookup_table, materialize_counted, store
 
 # About how many bytes of strays, and how many of other leaves, one task compares at a time.
 SLICE_BYTES = 8 << 20
+# A shorter text counts as this long, so that a slice is bounded in documents too.
+_LEAST_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,7 @@ def star_edges(sets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("uses"), (F.count("*") - 1).alias("value"))
         .where("uses > 1")
     )
-    shared = materialize(
+    shared = settle(
         look_up(members, F.col("bucket"), sizes, "others")
         .where("others IS NOT NULL")
         .withColumn("collisions", F.sum("others").over(Window.partitionBy("doc_id")))
@@ -134,15 +137,16 @@ def star_edges(sets: DataFrame) -> DataFrame:
 
 def _link(docs: DataFrame, edges: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
     """The ``component_id`` of each ``doc_id`` that has a link."""
-    edges = materialize(edges)
+    edges = settle(edges)
     wanted = edges.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
     texts = store(docs.join(lookup_table(wanted), "doc_id", "left_semi"), "candidates")
     texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
 
-    leaves = materialize(_confirm(edges, texts, similarity))
+    leaves = settle(_confirm(edges, texts, similarity))
     links = leaves.where("linked").select("centre", "doc_id")
     components = _components(links)
-    cells = _stray_cells(leaves, components, similarity, slice_bytes).join(texts, "doc_id")
+    hopeful = _hopeful_leaves(leaves, texts, similarity)
+    cells = _stray_cells(hopeful, components, similarity, slice_bytes).join(texts, "doc_id")
     keys = ["centre", "stray_slice", "leaf_slice"]
     kernel = partial(_stray_links, width=similarity.shingle_words, percent=similarity.percent)
     more, found = materialize_counted(map_groups(cells, keys, kernel, "centre long, doc_id long"))
@@ -157,11 +161,13 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     centres = salted.drop("doc_id").distinct().join(texts.toDF("centre", "other"), "centre")
     pairs = salted.join(texts, "doc_id").join(centres, ["centre", "salt"])
     kernel = partial(minhash.overlaps, width=similarity.shingle_words)
-    sizes = per_text(kernel, "shared long, either long", F.col("text"), F.col("other"))
+    fields = "n_shingles long, shared long, either long"
+    sizes = per_text(kernel, fields, F.col("text"), F.col("other"))
     return with_fields(pairs, sizes).selectExpr(
         "centre",
         "doc_id",
-        "octet_length(text) AS bytes",
+        "n_shingles",
+        f"greatest(octet_length(text), {_LEAST_BYTES}) AS bytes",
         "1 - try_divide(shared, either) AS distance",
         f"shared > 0 AND 100 * shared >= {similarity.percent} * either AS linked",
     )
@@ -170,10 +176,10 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 def _components(links: DataFrame) -> DataFrame:
     """Fold each document into its least centre, which leaves only a graph of centres to label."""
     ends = links.select("centre", F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-    hubs = materialize(ends.withColumn("hub", F.min("centre").over(Window.partitionBy("doc_id"))))
+    hubs = settle(ends.withColumn("hub", F.min("centre").over(Window.partitionBy("doc_id"))))
     bridges = hubs.selectExpr("0L AS scope", "centre AS a", "hub AS b").where("a <> b").distinct()
     roots = lookup_table(connected_components(bridges).selectExpr("node AS hub", "root"))
-    labelled = materialize(
+    labelled = settle(
         hubs.where("centre = hub")
         .join(roots, "hub", "left")
         .selectExpr("doc_id", "coalesce(root, hub) AS root")
@@ -181,12 +187,32 @@ def _components(links: DataFrame) -> DataFrame:
     return _with_group_value(labelled, "root", F.min("doc_id"), "component_id").drop("root")
 
 
+def _hopeful_leaves(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The leaves of stars with a failed edge, but for those that cannot share enough with any."""
+    doubtful = settle(
+        _with_group_value(leaves, "centre", F.bool_and("linked"), "settled").where("NOT settled")
+    )
+    kernel = partial(minhash.shingle_lists, width=similarity.shingle_words)
+    shingles = per_text(kernel, "shingles array<long>", F.col("text"))["shingles"]
+    private = (
+        texts.join(doubtful, "doc_id", "left_semi")
+        .select("doc_id", F.explode_outer(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+    return doubtful.join(private, "doc_id", "left").where(
+        f"100 * (n_shingles - coalesce(private, 0)) >= {similarity.percent} * n_shingles"
+    )
+
+
 def _stray_cells(
     leaves: DataFrame, components: DataFrame, similarity: Similarity, slice_bytes: int
 ) -> DataFrame:
     """Deal the stars that may hide a link into cells of some strays and some leaves."""
     centres = leaves.selectExpr("centre", "centre AS doc_id").distinct()
-    members = materialize(
+    members = settle(
         leaves.unionByName(centres, allowMissingColumns=True)
         .join(components, "doc_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.exact_dedup import drop_exact_copies, find_exact_copies, frequent_winners
 from emberline.llm.frames import look_up
-from emberline.llm.kernels.minhash import shingle_sets, signatures
+from emberline.llm.kernels import minhash
 from emberline.llm.near_dedup import Similarity, drop_near_copies, find_near_copies, star_edges
 from tests.llm.corpora import (
     LONG_TEXT,
@@ -118,6 +118,15 @@ def test_leaves_are_linked_even_if_their_centre_is_unlike_them(spark):
     assert found.where("kept").count() == len(originals)
 
 
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    def refuse(*_arguments):
+        raise AssertionError("strays were compared")
+
+    monkeypatch.setattr(minhash, "link_strays", refuse)
+    texts = [f"{prose(4, 140)} {prose(seed, 60)}" for seed in range(100, 700)]
+    assert find_near_copies(documents(spark, texts), Similarity(2)).where("kept").count() == 600
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):
     texts = ["a b c d e", "a b c d", "p q r s", "p q r", "same", "same", "same", None, None]
     docs = with_clashes(documents(spark, texts, [1, 2, 3, 4, 5, 5, None, 6, 7]), "kept", "rows")
@@ -142,7 +151,7 @@ def test_a_bucket_gives_one_edge_per_leaf(spark):
 def test_signatures_agree_as_often_as_sets_overlap(words):
     pairs = [[f"{seed}-{n}" for n in range(words)] for seed in range(60)]
     texts = [" ".join(part) for p in pairs for part in (p[: 2 * words // 3], p[words // 3 :])]
-    rows = signatures(shingle_sets(pa.array(texts), 1), 256)
+    rows = minhash.signatures(minhash.shingle_sets(pa.array(texts), 1), 256)
     assert np.mean(rows[::2] == rows[1::2]) == pytest.approx(1 / 3, abs=0.02)
 
 

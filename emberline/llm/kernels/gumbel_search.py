@@ -45,13 +45,15 @@ class _Branches(NamedTuple):
     def pick(self, which: np.ndarray) -> _Branches:
         return _Branches(*(values[which] for values in self))
 
-    def pop(self, texts: int) -> tuple[_Branches, _Branches]:
-        """The best branch of each text that has one, and all the others."""
+    def pop(self, texts: int) -> _Branches:
+        """The best branch of each text that has one. It stays behind without a score."""
         top = np.full(texts, -np.inf)
         np.maximum.at(top, self.text, self.score)
-        tied = np.flatnonzero(self.score == top[self.text])
-        best = tied[np.unique(self.text[tied], return_index=True)[1]]
-        return self.pick(best), self.pick(np.delete(np.arange(len(self.text)), best))
+        tied = np.flatnonzero((self.score == top[self.text]) & (self.score > -np.inf))
+        chosen = tied[np.unique(self.text[tied], return_index=True)[1]]
+        best = self.pick(chosen)
+        self.score[chosen] = -np.inf
+        return best
 
 
 def sample_paths(lattice: Lattice, keys: np.ndarray, k: int) -> Samples:
@@ -75,7 +77,7 @@ def sample_paths(lattice: Lattice, keys: np.ndarray, k: int) -> Samples:
         paths.append(taken)
 
         at = np.flatnonzero(taken >= 0)
-        edges, steps = taken[at], np.searchsorted(at, lattice.bounds)
+        edges, steps = taken[at].astype(np.intp), np.searchsorted(at, lattice.bounds)
         spent = np.r_[0, np.cumsum(costs[edges])]
         alive = np.flatnonzero(scores > -np.inf)
         ids = cut_values(lattice.piece[edges], steps).take(alive)
@@ -92,7 +94,8 @@ def sample_paths(lattice: Lattice, keys: np.ndarray, k: int) -> Samples:
         noise = _gumbel(~keys[text], (at[step] - starts[text] << 16) + lattice.length[other])
         truncated = -np.logaddexp(-scores[text], -(log_prob + noise))
         branches = (text, truncated, np.full(len(text), rank), at[step], other)
-        best, queue = _Branches(*map(np.concatenate, zip(queue, branches))).pop(len(keys))
+        queue = _Branches(*map(np.concatenate, zip(queue, branches)))
+        best = queue.pop(len(keys))
 
         scores, origins = np.full(len(keys), -np.inf), ends.copy()
         scores[best.text], origins[best.text] = best.score, best.at + lattice.length[best.edge]
@@ -106,4 +109,4 @@ def sample_paths(lattice: Lattice, keys: np.ndarray, k: int) -> Samples:
 
 
 def _gumbel(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    return -np.log(-np.log(uniform(keys, counters)))
+    return -np.log(-np.log(uniform(keys.view(np.int64) + counters)))

@@ -16,9 +16,9 @@ from emberline.llm.kernels.texts import cut_values, flat_bytes, mix
 WORD_BYTES = 512
 
 
-def uniform(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """A number strictly between 0 and 1 that depends on nothing but a key and a counter."""
-    bits = mix(keys + counters.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def uniform(seeds: np.ndarray) -> np.ndarray:
+    """A number strictly between 0 and 1 for each 64-bit seed; consecutive seeds are unrelated."""
+    bits = mix(seeds.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return ((bits >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52
 
 
@@ -45,7 +45,7 @@ class PieceModel:
         for byte, piece in enumerate(self.byte_ids):
             spellings[piece] = bytes([byte])
         self.spellings = pa.array(spellings, pa.large_binary())
-        self.lengths = np.array(list(map(len, spellings)))
+        self.lengths = np.array(list(map(len, spellings)), np.int16)
         self.prefix = " " if model.normalize("a").startswith("▁") else ""
 
         scores = np.array(model.get_score(self._plain))
@@ -101,39 +101,47 @@ class Lattice:
 
         self.degree, self.piece = _edges(model, letters, word_bounds)
         self.first, self.node = starts_of(self.degree), owners_of(self.degree)
-        self.length = model.lengths[self.piece]
-        self.log_prob = self._normalised(alpha * model.log_probs[self.piece], word_bounds)
+        self.length = model.lengths.take(self.piece)
+        self.log_prob = self._normalised((alpha * model.log_probs).take(self.piece), word_bounds)
         self._chance = np.exp(self.log_prob)
         self._chance[self.first + self.degree - 1] = np.inf
 
     def _normalised(self, weights: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
         """The backward pass: weigh each edge by all the ways from it to the end of its word."""
-        rest = np.zeros(len(self.degree) + 1)
-        starts, ends, left = word_bounds[:-1], word_bounds[1:], 1
-        while len(ends):
-            nodes = ends - left
+        # The end of a word is the start of the next, whose own total is never needed and stays 0.
+        rest, target = np.zeros(len(self.degree) + 1), self.node + self.length
+        starts, nodes = word_bounds[:-1], word_bounds[1:] - 1
+        while len(nodes):
             owner, edges = expand_ranges(self.first[nodes], self.degree[nodes])
-            length = self.length[edges]
-            through = weights[edges] + np.where(length < left, rest[nodes[owner] + length], 0)
-            rest[nodes] = total = np.logaddexp.reduceat(through, starts_of(self.degree[nodes]))
-            weights[edges] = np.minimum(through - total[owner], 0)
-            starts, ends, left = starts[nodes > starts], ends[nodes > starts], left + 1
+            through = weights[edges] + rest[target[edges]]
+            total = np.full(len(nodes), -np.inf)
+            np.maximum.at(total, owner, through)
+            total += np.log(np.bincount(owner, np.exp(through - total[owner])))
+            weights[edges] = through - total[owner]
+            inner = np.flatnonzero(nodes > starts)
+            starts, nodes = starts[inner], nodes[inner]
+            rest[nodes] = total[inner]
+            nodes -= 1
         return weights
 
     def walk(self, keys: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """Draw a path from each text's origin to its end: the edge taken at each byte, or -1."""
         taken = np.full(self.bounds[-1], -1, np.int32)
-        at = np.maximum(self._cuts[:-1], origins[self._text])
-        word = np.arange(len(at))
-        while len(going := np.flatnonzero(at < self._cuts[1:][word])):
-            word, at = word[going], at[going]
-            text, edge = self._text[word], self.first[at + self._to_node[word]]
-            left = uniform(keys[text], at - self.bounds[text]) - self._chance[edge]
+        seeds = (keys.view(np.int64) - self.bounds[:-1])[self._text]
+        at, ends = np.maximum(self._cuts[:-1], origins[self._text]), self._cuts[1:]
+        to_node = self._to_node
+        while len(going := np.flatnonzero(at < ends)):
+            if len(going) < len(at):
+                at, ends, seeds, to_node = at[going], ends[going], seeds[going], to_node[going]
+            edge = self.first[at + to_node]
+            left = uniform(seeds + at) - self._chance[edge]
             moving = np.flatnonzero(left > 0)
+            left, further = left[moving], edge[moving]
             while len(moving):
-                edge[moving] += 1
-                left[moving] -= self._chance[edge[moving]]
-                moving = moving[left[moving] > 0]
+                edge[moving] = further = further + 1
+                left -= self._chance[further]
+                still = np.flatnonzero(left > 0)
+                moving, left, further = moving[still], left[still], further[still]
             taken[at] = edge
             at += self.length[edge]
         return taken
@@ -157,23 +165,24 @@ def _edges(
 ) -> tuple[np.ndarray, np.ndarray]:
     """How many pieces start at each byte, and all of them in order, the longest first."""
     children, ending = model.trie
-    room = np.repeat(word_bounds[1:], np.diff(word_bounds)) - np.arange(len(letters))
-    at, state = np.arange(len(letters)), np.zeros(len(letters), children.dtype)
-    degree, by_length = np.zeros(len(letters), int), []
-    while len(at):
-        state = children[state, letters[len(by_length) :][at]]
+    goes_on = np.ones(len(letters), bool)
+    goes_on[word_bounds[1:] - 1] = False
+    ahead, state = np.arange(len(letters)), np.zeros(len(letters), np.intp)
+    degree, by_length = np.zeros(len(letters), np.int16), []
+    while len(ahead):
+        state = children.ravel()[(state << 8) + letters[ahead]].astype(np.intp)
         piece = ending[state]
         found = np.flatnonzero(piece >= 0)
-        by_length.append((at[found], piece[found]))
-        degree[at[found]] += 1
-        going = np.flatnonzero((state > 0) & (room[at] > len(by_length)))
-        at, state = at[going], state[going]
+        at = ahead[found] - len(by_length)
+        degree[at] = place = degree[at] + 1
+        by_length.append((at, place, piece[found]))
+        going = np.flatnonzero((state > 0) & goes_on[ahead])
+        ahead, state = ahead[going] + 1, state[going]
     bare = np.flatnonzero(degree == 0)
-    by_length.append((bare, model.byte_ids[letters[bare]]))
-    degree[bare] = 1
+    by_length.append((bare, 1, model.byte_ids[letters[bare]]))
 
-    slot, pieces = starts_of(degree), np.zeros(degree.sum(), "<u4")
-    for at, piece in reversed(by_length):
-        pieces[slot[at]] = piece
-        slot[at] += 1
+    degree = np.maximum(degree, 1, dtype=np.intp)
+    ends, pieces = np.cumsum(degree), np.zeros(degree.sum(), "<u4")
+    for at, place, piece in by_length:
+        pieces[ends[at] - place] = piece
     return degree, pieces

@@ -22,7 +22,7 @@ SAMPLES = 3
 ALPHA = 0.5
 
 # A lattice takes over a hundred bytes per byte of text.
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 20
 _SAMPLE = {"sample_rank": "int", "ids": "binary", "log_prob": "double", "log_inclusion": "double"}
 
 

@@ -60,11 +60,12 @@ def pack_documents(
                 yield pa.record_batch(list(zip(*batch)), _PIECES)
 
     streams = docs.count() // stream_documents + 1
+    tasks = min(streams, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     return (
         id_and_text(docs)
         .withColumns({"draw": draw, "stream": F.pmod(draw, F.lit(streams))})
-        .repartition("stream")
+        .repartitionById(tasks, (F.col("stream") % tasks).cast("int"))
         .sortWithinPartitions("stream", "draw", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )

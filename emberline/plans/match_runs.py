@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from emberline.functions.names import source_name
@@ -94,8 +94,7 @@ def run_match(
         log.info("The run in %s is already complete", run_dir)
         return MatchRun(folder, settings)
 
-    detections = work_columns(detections)
-    audit = _audit_input(detections, satellite)
+    wanted, audit = _read_input(detections, satellite)
     log.info(
         "Matching %d detections; dropped %d older than the %s mission and %d undated",
         *(audit.points, audit.before_mission, satellite.name, audit.undated),
@@ -106,7 +105,7 @@ def run_match(
     elif json.loads(saved).get(FINGERPRINT_KEY, audit.fingerprint) != audit.fingerprint:
         raise InputChangedError(f"The input of the run in {run_dir} has changed")
 
-    work = index_detections(detections.where(in_mission([satellite])))
+    work = index_detections(wanted)
     if saved is not None:
         work = pending_points(work, folder.read_log())
     if share < 1:
@@ -125,18 +124,21 @@ def run_match(
     return MatchRun(folder, settings, outcome, audit.before_mission, audit.undated, logged, failed)
 
 
-def _audit_input(detections: DataFrame, satellite: Satellite) -> Row:
-    """Count the detections by their fate under the mission filter, and fingerprint them."""
-    return (
-        detections.withColumn("kept", in_mission([satellite]))
-        .select(
-            F.expr("count_if(kept) AS points"),
-            F.expr("count_if(NOT kept) AS before_mission"),
-            F.expr("count_if(kept IS NULL) AS undated"),
-            fingerprint(),
-        )
-        .first()
+def _read_input(detections: DataFrame, satellite: Satellite) -> tuple[DataFrame, Row]:
+    """Keep the detections of the mission; count all by their fate and fingerprint them.
+
+    This is a run's only pass over its input, so the rows it numbers are those it fingerprinted.
+    """
+    seen = Observation()
+    judged = work_columns(detections).withColumn("kept", in_mission([satellite]))
+    audited = judged.observe(
+        seen,
+        F.expr("count_if(kept) AS points"),
+        F.expr("count_if(NOT kept) AS before_mission"),
+        F.expr("count_if(kept IS NULL) AS undated"),
+        fingerprint(),
     )
+    return materialize(audited.where("kept").drop("kept")), Row(**seen.get)
 
 
 def _write_thumbnails(

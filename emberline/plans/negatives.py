@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberline.functions.names import unique_png_name
@@ -22,7 +22,7 @@ from emberline.operators.negatives import (
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.schemas import NO_FIRE_LOG
-from emberline.session import broadcast_if_small, lookup_table, materialize_counted
+from emberline.session import broadcast_if_small, materialize_counted
 from emberline.settings import THUMB_SIZE
 from emberline.sources.csv_tables import append_csv, scan_csv, write_csv
 from emberline.sources.files import Storage
@@ -58,24 +58,27 @@ def sample_no_fire_images(
     folder's log under the name of their file. Those that it already has are not logged again.
     """
     drawn = project_negatives(features, seed, satellite)
-    samples, total = materialize_counted(nearest_scene(drawn, scenes, satellite, how="left"))
+    matched, seen = nearest_scene(drawn, scenes, satellite, how="left"), Observation()
+    samples, total = materialize_counted(matched.observe(seen, F.count("scene_id").alias("found")))
+    found = seen.get["found"]
     row_id = F.concat_ws("-", "row_order", F.lit(seed))
     samples = samples.withColumn("file_name", unique_png_name("thumbnail_file", row_id))
     with_scene = samples.where("scene_id IS NOT NULL")
     if blocks is None:
-        samples = samples.withColumn("ok", F.isnotnull("scene_id"))
+        samples, done = samples.withColumn("ok", F.isnotnull("scene_id")), found
     else:
         folder = Storage(features.sparkSession).qualified(output_dir)
         keys = ["row_order"]
-        rendered = render_thumbnails(with_scene, blocks, [satellite], keys, size, folder=folder)
-        samples = with_thumbnail_outcome(samples, lookup_table(rendered), keys)
+        rendered, done = materialize_counted(
+            render_thumbnails(with_scene, blocks, [satellite], keys, size, folder=folder)
+        )
+        samples = with_thumbnail_outcome(samples, broadcast_if_small(rendered, done), keys)
     entries = samples.where("ok").withColumn("thumbnail_file", F.col("file_name"))
     path, entries = f"{output_dir}/{NO_FIRE_LOG_NAME}", entries.select(*NO_FIRE_LOG)
     if Storage(features.sparkSession).exists(path):
         known = scan_csv(features.sparkSession, path)
         entries = entries.join(known, "thumbnail_file", "left_anti").select(*NO_FIRE_LOG)
     logged = append_csv(entries, path)
-    found, done = samples.select(F.count("scene_id"), F.count_if("ok")).first()
     log.info("Logged %d samples; %d had no scene, %d failed", logged, total - found, found - done)
     return NoFireSample(samples, logged, total - found, found - done)
 

@@ -57,6 +57,24 @@ def test_a_run_writes_settings_log_thumbnails_and_marker(spark, detections, scen
         assert part.read_text().startswith(",".join(LOG))
 
 
+def test_a_run_reads_each_detection_once(spark, detections, scenes, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    run = run_match(detections.mapInArrow(counting, detections.schema), scenes, str(tmp_path))
+    assert (run.logged, read.value) == (5, 7)
+
+
+def test_a_run_without_detections_completes_with_an_empty_log(spark, scenes, tmp_path):
+    run = run_match(table(spark, "detections", []), scenes, str(tmp_path))
+    assert (run.logged, run.before_mission, run.undated) == (0, 0, 0)
+    assert run.folder.is_complete() and run.folder.read_log().isEmpty()
+
+
 def test_an_unknown_satellite_is_rejected_before_anything_is_written(detections, scenes, tmp_path):
     with pytest.raises(ValueError, match="Unknown satellite"):
         run_match(detections, scenes, str(tmp_path), MatchSettings(satellite="hubble"))

@@ -20,6 +20,7 @@ from emberline.plans.campaign import run_campaign
 from emberline.plans.repairs import repair_run_folders
 from emberline.plans.report import write_report
 from emberline.plans.run_updates import update_run
+from emberline.plans.thumbnail_updates import refresh_thumbnails
 from emberline.profiles import ALL_INSTRUMENTS, SENSOR_CODES, SENTINEL_2
 from emberline.queries import all_queries
 from emberline.session import build_session
@@ -87,8 +88,11 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
-    """Add detections to a finished run, and correct its matches by today's catalog."""
-    update_run(_detections(spark, args.detections), scan_scenes(spark, args.scenes), args.folder)
+    """Add detections to a finished run; correct its matches and, given blocks, its thumbnails."""
+    scenes = scan_scenes(spark, args.scenes)
+    update_run(_detections(spark, args.detections), scenes, args.folder)
+    if args.blocks:
+        refresh_thumbnails(scenes, _blocks(spark, args), args.folder)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -210,7 +214,7 @@ def _parser() -> ArgumentParser:
         )
     command("match", _match, "config scenes output", optional="blocks archive")
     command("resume", _resume, "runs detections scenes", optional="blocks")
-    command("update", _update, "folder detections scenes")
+    command("update", _update, "folder detections scenes", optional="blocks")
     command("repair", _repair, "runs scenes blocks")
     command("clean", _clean, "runs output")
     no_fire = command("no-fire", _no_fire, "dataset scenes output", optional="blocks")

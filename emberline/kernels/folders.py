@@ -36,9 +36,7 @@ class SharedFolder:
             raise ValueError(f"{name!r} does not name a file inside {self.root}")
         target = f"{self.root}/{name}"
         parent = posixpath.dirname(target)
-        if parent not in self._created:
-            self.storage.create_dir(parent)
-            self._created.add(parent)
+        self._make_folder(parent)
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
         try:
             with self.storage.open_output_stream(draft, compression=None) as stream:
@@ -63,6 +61,18 @@ class SharedFolder:
         self.storage.delete_file(f"{self.root}/{trial}")
         return False
 
+    def set_aside(self, name: str, into: str) -> None:
+        """Move a file to the subfolder ``into``, unless an earlier attempt has put it there."""
+        kept = f"{self.root}/{into}/{name}"
+        if not self.storage.get_file_info(kept).is_file:
+            self._make_folder(posixpath.dirname(kept))
+            self.storage.move(f"{self.root}/{name}", kept)
+
+    def _make_folder(self, path: str) -> None:
+        if path not in self._created:
+            self.storage.create_dir(path)
+            self._created.add(path)
+
     def files(self) -> Iterator[tuple[str, int, int]]:
         """The name, size and modification time in microseconds of each file directly inside."""
         if isinstance(self.storage, fs.LocalFileSystem):

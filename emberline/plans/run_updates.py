@@ -43,6 +43,12 @@ class RunUpdate:
     kept: int
 
 
+def points_table(folder: RunFolder) -> SnapshotTable:
+    """The run's numbered points with their scenes, as each update has left them."""
+    schema = f"{_POINT}, scene_id bigint, time_start_ms bigint, cloud_pct double"
+    return SnapshotTable(folder.spark, f"{folder.path}/{POINTS_NAME}", schema)
+
+
 def update_run(
     detections: DataFrame,
     scenes: DataFrame,
@@ -56,11 +62,10 @@ def update_run(
     that ``run_match`` made is taken over by first passing just the detections that it was made of.
 
     The points are stored as a new version, and then the log is swapped as a whole, so an update
-    that stopped can be run again. Thumbnails are not touched; ``changes`` tells which are outdated.
+    that stopped can be run again. Thumbnails are left to ``refresh_thumbnails``.
     """
     folder, work = RunFolder(detections.sparkSession, run_dir), work_columns(detections)
-    schema = f"{_POINT}, scene_id bigint, time_start_ms bigint, cloud_pct double"
-    table = SnapshotTable(folder.spark, f"{folder.path}/{POINTS_NAME}", schema)
+    table = points_table(folder)
     version = table.next_version()
     settings = _open_run(folder, settings, work, is_numbered=version > 0)
     satellites = [settings.profile()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
 
@@ -61,6 +62,11 @@ class RunFolder:
         """The nine log columns; no rows if nothing has been logged."""
         return _scan_logs(self.spark, self.path, _LOGS).select(*LOG)
 
+    def files(self) -> DataFrame:
+        """The name, size and time of the files directly in this folder."""
+        parent, name = posixpath.split(self.storage.qualified(self.path))
+        return RunCollection(self.spark, parent).files([name]).drop("run_id")
+
 
 class RunCollection:
     """A folder of run folders. In its DataFrames, ``run_id`` is the name of a run's folder."""
@@ -99,8 +105,8 @@ class RunCollection:
         rows = _scan_logs(self.spark, self.path, f"*/{_LOGS}", wanted)
         return rows if ordered else rows.drop("log_id")
 
-    def files(self) -> DataFrame:
-        """The name, size and time of the files directly in each run, empty ones included.
+    def files(self, run_ids: Iterable[str] | None = None) -> DataFrame:
+        """The name, size and time of the files directly in some or all runs, even empty ones.
 
         Tasks do the listing, as one machine could not hold that of all thumbnails.
         """
@@ -114,7 +120,8 @@ class RunCollection:
                     columns = dict(zip(names, zip(*page)))
                     yield pa.record_batch({"run_id": [run_id] * len(page), **columns})
 
-        folders = small_table(self.spark, [(name,) for name in self.run_ids()], "run_id string")
+        wanted = self.run_ids() if run_ids is None else run_ids
+        folders = small_table(self.spark, [(name,) for name in wanted], "run_id string")
         schema = "run_id string, file_name string, size_bytes bigint, modified_at bigint"
         listing = folders.mapInArrow(list_folders, schema)
         return listing.withColumn("modified_at", F.timestamp_micros("modified_at"))

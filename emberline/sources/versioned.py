@@ -68,6 +68,10 @@ class SnapshotTable(AppendTable):
         """The table, or what it was before a version."""
         return self._scan(map(self._folder, self._versions(before)[-1:]))
 
+    def history(self, since: int) -> DataFrame:
+        """The rows of all versions from that one on."""
+        return self._scan(map(self._folder, self._versions(None)[since:]))
+
 
 class PartitionedTable(AppendTable):
     """A table in which a version replaces the partitions it has rows for, and leaves the others.

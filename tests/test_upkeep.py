@@ -13,6 +13,7 @@ from emberline.plans.match_runs import InputChangedError, run_match
 from emberline.plans.negatives import resample_burning_negatives
 from emberline.plans.repairs import repair_run_folders
 from emberline.plans.run_updates import update_run
+from emberline.plans.thumbnail_updates import refresh_thumbnails
 from emberline.profiles import AQUA, SENTINEL_2
 from emberline.schemas import NO_FIRE_LOG
 from emberline.settings import MatchSettings
@@ -96,6 +97,42 @@ def test_an_update_corrects_matches_and_renames_nothing(spark, tmp_path, monkeyp
     assert logged() == [f"point_{n}.png" for n in (0, 1, 2, 5)]
 
 
+def test_after_an_update_no_image_shows_an_outdated_scene(spark, tmp_path, monkeypatch):
+    detections = table(spark, "detections", [detection(n, hours=-24 * n) for n in range(5)])
+    catalog = [scene(n, -24 * n) for n in range(4)]
+    first = table(spark, "scenes", catalog)
+    # Point 1 gets a brighter scene, 2 loses its match, 3 gets one without pixels, 4 its first.
+    catalog += [scene(11, -25), scene(12, -49, bands=[]), scene(13, -73), scene(14, -96)]
+    late = table(spark, "scenes", catalog)
+    white = [{**block, "samples": [6000] * 256} for block in grey_blocks(11)]
+    grey = [block for n in (0, 1, 2, 3, 14) for block in grey_blocks(n)]
+    blocks, run_dir = table(spark, "scene_blocks", white + grey), str(tmp_path)
+
+    def shades(pattern: str) -> dict[str, int]:
+        return {path.stem: decode_png(path.read_bytes()).max() for path in tmp_path.glob(pattern)}
+
+    def stop(*_arguments):
+        raise InterruptedError
+
+    run_match(detections, first, run_dir, MatchSettings(max_hours=2, thumb_size=4), blocks)
+    with pytest.raises(ValueError, match="never been updated"):
+        refresh_thumbnails(first, blocks, run_dir)
+    update_run(detections, first, run_dir)
+    update_run(detections, late, run_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "write_text", stop)
+        refresh_thumbnails(late, blocks, run_dir)
+
+    refresh_thumbnails(late, blocks, run_dir)
+    assert shades("*.png") == {"point_0": 128, "point_1": 255, "point_4": 128}
+    assert shades("_replaced/*/*.png") == {"point_1": 128, "point_2": 128, "point_3": 128}
+    before = snapshot(tmp_path)
+    again = refresh_thumbnails(late, blocks, run_dir)
+    assert (again.set_aside, again.rendered, again.failed) == (0, 0, 1)
+    assert rows_of(again.images, "thumbnail_file", "scene_id", "ok") == [("point_3.png", 13, False)]
+    assert snapshot(tmp_path) == before
+
+
 def test_a_campaign_continues_with_its_saved_settings_and_places(spark, tmp_path):
     header = "latitude,longitude,acq_date,acq_time\n"
     text = header + "".join(f"10.{n},20.5,2021-06-15,{n}00\n" for n in (5, 6, 7))

@@ -81,19 +81,21 @@ def overlap(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return shared, len(a) + len(b) - shared
 
 
-def overlaps(texts: pa.Array, others: pa.Array, width: int) -> list[np.ndarray]:
-    """The size of each text's set, and its ``overlap`` with another's, which often repeats."""
-    encoded = others.dictionary_encode()
-    known = shingle_sets(encoded.dictionary, width)
-    pairs = zip(shingle_sets(texts, width), encoded.indices.to_pylist())
-    return list(np.array([(len(own), *overlap(own, known[other])) for own, other in pairs]).T)
-
+def differences(texts: pa.Array, others: pa.Array, width: int) -> list:
+    """Compare each text's set with another's, which often repeats.
 
-def shingle_lists(texts: pa.Array, width: int) -> list[pa.Array]:
-    """The ``shingle_sets`` as lists of signed numbers."""
-    sets = shingle_sets(texts, width)
-    offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-    return [pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))]
+    Gives the size of both sets and, as signed numbers, the shingles that the other lacks.
+    """
+    encoded = others.dictionary_encode()
+    sets, known = shingle_sets(texts, width), shingle_sets(encoded.dictionary, width)
+    partners = [known[other] for other in encoded.indices.to_pylist()]
+    added = [np.setdiff1d(own, other, assume_unique=True) for own, other in zip(sets, partners)]
+    offsets = np.cumsum([0, *map(len, added)], dtype=np.int32)
+    return [
+        pa.array(map(len, sets), pa.int64()),
+        pa.array(map(len, partners), pa.int64()),
+        pa.ListArray.from_arrays(offsets, np.concatenate(added).view(np.int64)),
+    ]
 
 
 def link_strays(

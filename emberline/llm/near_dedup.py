@@ -5,9 +5,10 @@
    original of a family of copies. Only edges to the centre are candidates, so a bucket of n
    documents gives n - 1 of them. Each is confirmed on the full sets.
 3. A leaf that ends up outside its centre's component is a stray, and may still be linked with
-   another leaf. Most strays, such as pages that only share a template, have too many shingles that
-   no other leaf has. Each of the rest becomes a centre for its star, inside tasks of bounded size
-   that list no pairs and return only the links that join two components.
+   another leaf, but only with one that suits it better than the centre does. How leaves differ
+   from their centre rules that out for most, such as pages that fill in one template. Each stray
+   that is left becomes a centre for its star, inside tasks of bounded size that list no pairs and
+   return only the links that join two components.
 
 So no link is false, and the components are those of all links between documents that share a
 bucket. With the default bands, a pair right at 80% shares none with a probability of about
@@ -142,11 +143,11 @@ def _link(docs: DataFrame, edges: DataFrame, similarity: Similarity, slice_bytes
     texts = store(docs.join(lookup_table(wanted), "doc_id", "left_semi"), "candidates")
     texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
 
-    leaves = settle(_confirm(edges, texts, similarity))
+    leaves = store(_confirm(edges, texts, similarity), "leaves")
     links = leaves.where("linked").select("centre", "doc_id")
     components = _components(links)
-    hopeful = _hopeful_leaves(leaves, texts, similarity)
-    cells = _stray_cells(hopeful, components, similarity, slice_bytes).join(texts, "doc_id")
+    undecided = _undecided_leaves(_hopeful_leaves(leaves, similarity.percent), components)
+    cells = _stray_cells(undecided, slice_bytes).join(texts, "doc_id")
     keys = ["centre", "stray_slice", "leaf_slice"]
     kernel = partial(_stray_links, width=similarity.shingle_words, percent=similarity.percent)
     more, found = materialize_counted(map_groups(cells, keys, kernel, "centre long, doc_id long"))
@@ -154,22 +155,28 @@ def _link(docs: DataFrame, edges: DataFrame, similarity: Similarity, slice_bytes
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets of each edge. A centre's text is copied once per 256 of its leaves."""
+    """Compare the full sets of each edge. A centre's text is copied once per 256 of its leaves.
+
+    A pair's ``shortfall`` is ``percent`` times its union less 100 times its intersection, so a
+    link has none above 0. ``added`` lists the leaf's shingles that the centre lacks, and
+    ``removed`` counts the centre's that the leaf lacks.
+    """
     salted = _with_group_value(edges, "centre", F.ceil(F.count("*") / 256), "salts").select(
         "centre", "doc_id", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt")
     )
     centres = salted.drop("doc_id").distinct().join(texts.toDF("centre", "other"), "centre")
     pairs = salted.join(texts, "doc_id").join(centres, ["centre", "salt"])
-    kernel = partial(minhash.overlaps, width=similarity.shingle_words)
-    fields = "n_shingles long, shared long, either long"
-    sizes = per_text(kernel, fields, F.col("text"), F.col("other"))
-    return with_fields(pairs, sizes).selectExpr(
-        "centre",
-        "doc_id",
-        "n_shingles",
-        f"greatest(octet_length(text), {_LEAST_BYTES}) AS bytes",
-        "1 - try_divide(shared, either) AS distance",
-        f"shared > 0 AND 100 * shared >= {similarity.percent} * either AS linked",
+    kernel = partial(minhash.differences, width=similarity.shingle_words)
+    fields = "n_shingles long, n_centre long, added array<long>"
+    compared = with_fields(pairs, per_text(kernel, fields, F.col("text"), F.col("other")))
+    shared, either = F.expr("n_shingles - size(added)"), F.expr("n_centre + size(added)")
+    shortfall = similarity.percent * either - 100 * shared
+    return compared.select(
+        *("centre", "doc_id", "n_shingles", "added"),
+        (F.col("n_centre") - shared).alias("removed"),
+        F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)).alias("bytes"),
+        shortfall.alias("shortfall"),
+        ((shared > 0) & (shortfall <= 0)).alias("linked"),
     )
 
 
@@ -187,30 +194,36 @@ def _components(links: DataFrame) -> DataFrame:
     return _with_group_value(labelled, "root", F.min("doc_id"), "component_id").drop("root")
 
 
-def _hopeful_leaves(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The leaves of stars with a failed edge, but for those that cannot share enough with any."""
-    doubtful = settle(
-        _with_group_value(leaves, "centre", F.bool_and("linked"), "settled").where("NOT settled")
-    )
-    kernel = partial(minhash.shingle_lists, width=similarity.shingle_words)
-    shingles = per_text(kernel, "shingles array<long>", F.col("text"))["shingles"]
-    private = (
-        texts.join(doubtful, "doc_id", "left_semi")
-        .select("doc_id", F.explode_outer(shingles).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.when(F.count("*") == 1, F.min("doc_id")).alias("doc_id"))
-        .groupBy("doc_id")
+def _hopeful_leaves(leaves: DataFrame, percent: int) -> DataFrame:
+    """The leaves that may share enough with another of their star, each with its ``gain``.
+
+    That is the most by which another leaf's shortfall drops if this one takes the centre's place.
+    At best, each removed shingle leaves the union and each added one enters the intersection. But
+    a private shingle, which no other leaf of the star has, only enlarges the union.
+    """
+    counts = (
+        leaves.select("centre", "doc_id", F.explode("added").alias("shingle"))
+        .groupBy("centre", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+        .where("holders = 1")
+        .groupBy("centre", "doc_id")
         .agg(F.count("*").alias("private"))
     )
-    return doubtful.join(private, "doc_id", "left").where(
-        f"100 * (n_shingles - coalesce(private, 0)) >= {similarity.percent} * n_shingles"
+    private = F.coalesce("private", F.lit(0))
+    gain = percent * (F.col("removed") - private) + 100 * (F.col("added") - private)
+    return (
+        leaves.withColumn("added", F.size("added"))
+        .join(counts, ["centre", "doc_id"], "left")
+        .where(100 * (F.col("n_shingles") - private) >= percent * F.col("n_shingles"))
+        .select("centre", "doc_id", "bytes", "shortfall", gain.alias("gain"))
     )
 
 
-def _stray_cells(
-    leaves: DataFrame, components: DataFrame, similarity: Similarity, slice_bytes: int
-) -> DataFrame:
-    """Deal the stars that may hide a link into cells of some strays and some leaves."""
+def _undecided_leaves(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """The strays whose shortfall some leaf's gain makes up, and the leaves with such a gain.
+
+    ``is_stray`` tells the two parts apart, and a document that plays both has two rows.
+    """
     centres = leaves.selectExpr("centre", "centre AS doc_id").distinct()
     members = settle(
         leaves.unionByName(centres, allowMissingColumns=True)
@@ -219,42 +232,50 @@ def _stray_cells(
     )
     parts = members.groupBy("centre", "component_id").agg(
         F.max(F.expr("doc_id = centre")).alias("is_home"),
-        F.min("distance").alias("distance"),
-        F.sum("bytes").alias("bytes"),
+        F.min("shortfall").alias("shortfall"),
+        F.max("gain").alias("gain"),
         F.count("*").alias("uses"),
     )
     summary = F.struct(
         F.expr("max(if(is_home, component_id, NULL)) AS home"),
         F.expr("count_if(NOT is_home) AS stray_components"),
-        F.expr("min(if(is_home, NULL, distance)) AS nearest_stray"),
-        F.expr(f"ceil(sum(if(is_home, 0, bytes)) / {slice_bytes}) AS stray_slices"),
-        F.expr(f"ceil(sum(bytes) / {slice_bytes}) AS leaf_slices"),
+        F.expr("min(if(is_home, NULL, shortfall)) AS least_shortfall"),
+        F.expr("max(gain) AS best_gain"),
     )
     stars = parts.groupBy(F.col("centre").alias("key")).agg(
         F.sum("uses").alias("uses"), summary.alias("value")
     )
-    open_leaves = look_up(members, F.col("centre"), stars, "star").where(
-        "doc_id <> centre AND star.stray_components > 0"
+    seeks = F.expr("component_id <> star.home AND shortfall <= star.best_gain")
+    offers = F.expr(
+        "gain >= star.least_shortfall AND (component_id = star.home OR star.stray_components > 1)"
     )
+    return settle(
+        look_up(members, F.col("centre"), stars, "star")
+        .where("doc_id <> centre")
+        .withColumn("is_stray", F.explode(F.lit([True, False])))
+        .where(F.when(F.col("is_stray"), seeks).otherwise(offers))
+        .select("centre", "doc_id", "component_id", "is_stray", "bytes")
+    )
+
+
+def _stray_cells(undecided: DataFrame, slice_bytes: int) -> DataFrame:
+    """Deal each star's undecided documents into cells of some strays and some leaves."""
+    slices = F.struct(
+        F.expr(f"ceil(sum(if(is_stray, bytes, 0)) / {slice_bytes}) AS stray"),
+        F.expr(f"ceil(sum(if(is_stray, 0, bytes)) / {slice_bytes}) AS leaf"),
+    )
+
+    def dealt(side: str, is_own: str) -> Column:
+        one, every = f"pmod(xxhash64(doc_id), slices.{side})", f"sequence(0, slices.{side} - 1)"
+        return F.expr(f"explode(if({is_own}, array({one}), {every}))")
 
-    # Jaccard distance is a metric: leaves much nearer the centre than a stray are far from it.
-    reach = 1 - similarity.percent / 100 + 1e-9
-    is_stray = F.expr("component_id <> star.home")
-    in_reach = F.col("distance") >= F.col("star.nearest_stray") - reach
-    is_target = F.when(is_stray, F.col("star.stray_components") > 1).otherwise(in_reach)
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            "centre",
-            "doc_id",
-            "component_id",
-            f"{own == 'stray'} AS is_stray",
-            f"pmod(xxhash64(doc_id), star.{own}_slices) AS {own}_slice",
-            f"explode(sequence(0, star.{other}_slices - 1)) AS {other}_slice",
-        )
-
-    strays = dealt(open_leaves.where(is_stray), "stray", "leaf")
-    return strays.unionByName(dealt(open_leaves.where(is_target), "leaf", "stray"))
+    return (
+        _with_group_value(undecided, "centre", slices, "slices")
+        .where("slices.stray > 0 AND slices.leaf > 0")
+        .withColumn("stray_slice", dealt("stray", "is_stray"))
+        .withColumn("leaf_slice", dealt("leaf", "NOT is_stray"))
+        .drop("slices", "bytes")
+    )
 
 
 def _stray_links(

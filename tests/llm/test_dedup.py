@@ -11,8 +11,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from emberline.llm import near_dedup
 from emberline.llm.exact_dedup import drop_exact_copies, find_exact_copies, frequent_winners
 from emberline.llm.frames import look_up
 from emberline.llm.kernels import minhash
@@ -127,6 +129,39 @@ def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark
     assert find_near_copies(documents(spark, texts), Similarity(2)).where("kept").count() == 600
 
 
+def filled_in(template: str, page: int, words: int) -> str:
+    return " ".join([template, *(f"slot{page}-{n}" for n in range(words))])
+
+
+def test_a_family_just_under_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    dealt, deal = [], near_dedup._stray_cells
+
+    def counting(undecided, slice_bytes):
+        cells = deal(undecided, slice_bytes)
+        dealt.append(cells.count())
+        return cells
+
+    monkeypatch.setattr(near_dedup, "_stray_cells", counting)
+    # Any two of these share 139 of their 175 shingles, which is 79.4%.
+    texts = [filled_in(filled_in("", -1, 140), page, 18) for page in range(1500)]
+    assert find_near_copies(documents(spark, texts), Similarity(2)).where("kept").count() == 1500
+    assert dealt == [0]
+
+
+def test_ruling_out_leaves_loses_no_link_whatever_the_centre(spark, monkeypatch):
+    def one_star_per_family(sets):
+        first = F.min("doc_id").over(Window.partitionBy(F.expr("doc_id div 6")))
+        return sets.select(first.alias("centre"), "doc_id").where("centre <> doc_id")
+
+    monkeypatch.setattr(near_dedup, "star_edges", one_star_per_family)
+    draw, texts = random.Random(0), []
+    for page in range(900):
+        common = " ".join(f"{page // 6}-{n}" for n in range(12) if draw.random() < 0.88)
+        texts.append(filled_in(common, page, draw.randint(0, 2)))
+    found = find_near_copies(documents(spark, texts), Similarity(1), 1 << 16)
+    assert rows_of(found) == brute_force(texts, 1)
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):
     texts = ["a b c d e", "a b c d", "p q r s", "p q r", "same", "same", "same", None, None]
     docs = with_clashes(documents(spark, texts, [1, 2, 3, 4, 5, 5, None, 6, 7]), "kept", "rows")

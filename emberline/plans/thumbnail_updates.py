@@ -43,7 +43,8 @@ def refresh_thumbnails(scenes: DataFrame, blocks: DataFrame, run_dir: str) -> Re
     An image is outdated if its point has had a scene other than its present one since the last
     finished refresh, so updates may pile up and a stopped refresh can be run again. Such images
     are kept under ``_replaced``. A match whose pixels have not arrived has no image, and is tried
-    again by the next refresh.
+    again by the next refresh. Images that ``run_match`` made are taken to show the scenes of the
+    run's first update, which should therefore be given the catalog that the run was made with.
     """
     folder = RunFolder(scenes.sparkSession, run_dir)
     table = points_table(folder)

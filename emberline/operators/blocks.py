@@ -11,15 +11,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.pruning import prune
 from emberline.profiles import Satellite
-from emberline.session import (
-    broadcast_if_small,
-    is_small,
-    lookup_table,
-    materialize,
-    materialize_counted,
-    prefilter,
-)
+from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 
 BLOCK = ["scene_id", "block_x", "block_y"]
 TILE = ["scene_id", "tile_x", "tile_y", "salt"]
@@ -73,9 +67,8 @@ def fetch_blocks(
     The needed stacks are materialized so that the join shuffles them afresh, which lets adaptive
     execution split the rows of a much-wanted block.
     """
-    needed = lookup_table(wanted.select(*BLOCK).distinct())
-    of_scenes = prefilter(blocks, needed.select("scene_id"))
-    stacks = materialize(stack_blocks(of_scenes, bands).join(needed, BLOCK, "left_semi"))
+    needed, rows = materialize_counted(wanted.select(*BLOCK).distinct())
+    stacks = materialize(stack_blocks(prune(blocks, needed, rows, BLOCK), bands))
     return wanted.join(stacks.hint("merge"), BLOCK)
 
 
@@ -97,12 +90,9 @@ def blocks_for_tiles(
 ) -> DataFrame:
     """One copy of each stored block's ``layers`` for each ``TILE`` that wants its position.
 
-    Unwanted positions are dropped before any pixel is shuffled, or unwanted scenes if the
-    positions are too many to broadcast. ``carry`` names columns of the scene to keep.
+    Unwanted positions are dropped before any pixel is shuffled. ``carry`` names columns of the
+    scene to keep.
     """
     needed, rows = materialize_counted(wanted.select(*TILE, *BLOCK[1:], *carry).distinct())
-    if is_small(rows):
-        blocks = blocks.join(F.broadcast(needed), BLOCK, "left_semi")
-    else:
-        blocks = prefilter(blocks, needed.select("scene_id"))
-    return stack_blocks(blocks, bands).join(broadcast_if_small(needed, rows), BLOCK)
+    stacks = stack_blocks(prune(blocks, needed, rows, BLOCK), bands)
+    return stacks.join(broadcast_if_small(needed, rows), BLOCK)

@@ -28,8 +28,8 @@ from emberline.operators.blocks import (
     stack_scenes,
 )
 from emberline.operators.grouping import extended_schema, map_groups
+from emberline.operators.pruning import prefilter
 from emberline.profiles import DEFAULT_BUFFER_M, SENTINEL_2, Satellite
-from emberline.session import prefilter
 
 CHANNEL_SUMS = [f"{channel}_sum" for channel in CHANNELS]
 

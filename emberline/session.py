@@ -120,17 +120,6 @@ def broadcast_if_small(stored: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(stored) if is_small(rows) else stored.hint("merge")
 
 
-def prefilter(frame: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop early the rows that a later join would drop, those not among ``keys``, if that is cheap.
-
-    With too many distinct keys to broadcast, ``frame`` is returned as it is.
-    """
-    stored, rows = materialize_counted(keys.distinct())
-    if not is_small(rows):
-        return frame
-    return frame.join(F.broadcast(stored), keys.columns, "left_semi")
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

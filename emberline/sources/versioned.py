@@ -48,6 +48,10 @@ class AppendTable:
         """The table, or what it was before a version."""
         return self._scan(map(self._folder, self._versions(before)))
 
+    def only(self, version: int) -> DataFrame:
+        """The rows that were stored as one version."""
+        return self._scan([self._folder(version)])
+
     def _versions(self, before: int | None) -> range:
         return range(self.next_version() if before is None else before)
 

@@ -89,6 +89,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in every task."""
+    values = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 class Parts(NamedTuple):
     """The words or lines of some texts, in order. Equal parts share an entry of ``distinct``."""
 
@@ -99,8 +105,7 @@ class Parts(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each part, the same in every task."""
-        values = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))[self.code]
+        return hash_values(self.distinct)[self.code]
 
     def lengths(self) -> np.ndarray:
         """The code points of each part."""
@@ -122,6 +127,12 @@ def split_words(texts: pa.Array) -> Parts:
     return _parts(lists, byte_lengths(lists.flatten()) > 0)
 
 
+def split_runs(texts: pa.Array, characters: str) -> Parts:
+    """The longest runs of ``characters``, which are given as the inside of a character class."""
+    lists = pc.split_pattern_regex(texts, f"[^{characters}]+")
+    return _parts(lists, byte_lengths(lists.flatten()) > 0)
+
+
 def split_lines(texts: pa.Array) -> Parts:
     """The pieces between line feeds that hold a word."""
     lists = pc.split_pattern(texts, "\n")

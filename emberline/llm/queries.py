@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import presets
+from emberline.llm.collocations import mine_collocations, top_collocations
 from emberline.llm.exact_dedup import find_exact_copies
 from emberline.llm.html_text import extract_main_text
+from emberline.llm.line_dedup import drop_common_lines
 from emberline.llm.near_dedup import Similarity, find_near_copies
 from emberline.llm.packing import pack_documents, padded_length
 from emberline.llm.presets import read_table
@@ -106,3 +108,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity_model(docs, presets.toxicity_labels(spark, data_dir))
     held_out = presets.TOXICITY_HOLD_OUT.flag().alias("held_out")
     return score_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts keep the closest company."""
+    return top_collocations(mine_collocations(read_table(spark, data_dir, "documents")), top=2000)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many common lines each document loses, and the digest of the text that is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = drop_common_lines(docs, new_workspace(spark, "line-index"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.names import thumbnail_name
+from emberline.functions.pixels import eastward
 from emberline.functions.times import HOUR_MS, date_diff_hours, epoch_millis_to_iso
-from emberline.operators.scene_join import SAME_VIEW, distinct_views, join_scene_candidates
+from emberline.operators.scene_index import SceneIndex
+from emberline.operators.scene_join import CELL, SAME_VIEW, distinct_views, join_scene_candidates
 from emberline.operators.scenes import BOX, filter_cloud, filter_required_bands, flatten_scenes
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.session import lookup_table
@@ -29,7 +31,7 @@ _SCENE_COLUMNS = [*SAME_VIEW, "scene_id", "grid_size", "cloud_pct", "has_bands"]
 
 def match_scenes(
     points: DataFrame,
-    scenes: DataFrame,
+    scenes: DataFrame | SceneIndex,
     satellites: Sequence[Satellite],
     settings: MatchSettings = MatchSettings(),
     keys: Sequence[str] = ("detection_id",),
@@ -44,15 +46,23 @@ def match_scenes(
 
 def rank_scenes(
     points: DataFrame,
-    scenes: DataFrame,
+    scenes: DataFrame | SceneIndex,
     satellites: Sequence[Satellite],
     settings: MatchSettings = MatchSettings(),
     keys: Sequence[str] = ("detection_id",),
 ) -> DataFrame:
     """The pairs that ``match_scenes`` chooses, before their bands are checked."""
-    clear = filter_cloud(flatten_scenes(scenes, satellites), settings.cloud_limit)
-    candidates = _first_copies(clear.select(*_SCENE_COLUMNS), settings.max_images)
-    pairs = join_scene_candidates(points, candidates, satellites, hours_to_ms(settings.max_hours))
+
+    def candidates(flat: DataFrame, *within: str) -> DataFrame:
+        clear = filter_cloud(flat, settings.cloud_limit).select(*_SCENE_COLUMNS, *within)
+        return _first_copies(clear, settings.max_images, within)
+
+    window = int(settings.max_hours * HOUR_MS)
+    if isinstance(scenes, SceneIndex):
+        pairs = scenes.join(points, candidates(scenes.listed(satellites), CELL), satellites, window)
+    else:
+        flat = candidates(flatten_scenes(scenes, satellites))
+        pairs = join_scene_candidates(points, flat, satellites, window)
     per = [*keys, "satellite"] if len(satellites) > 1 else keys
     return earliest_k_scenes(pairs, per, settings.max_images)
 
@@ -90,7 +100,7 @@ def hours_to_ms(hours: float) -> Column:
 
 def _first_copies(flat: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
     """Drop scenes that ``k`` others with the same box and start outrank for every point."""
-    rank = F.row_number().over(Window.partitionBy(*SAME_VIEW, *per).orderBy("scene_id"))
+    rank = F.row_number().over(Window.partitionBy(*per, *SAME_VIEW).orderBy("scene_id"))
     return flat.withColumn("_copy", rank).where(f"_copy <= {k}").drop("_copy")
 
 
@@ -178,3 +188,27 @@ def before_after_scenes(
             "after.hours AS after_hours",
         )
     )
+
+
+def sharpest_scenes(
+    points: DataFrame, scenes: DataFrame, key: str, max_hours: float = MAX_HOURS
+) -> DataFrame:
+    """For each point that any scene shows within ``max_hours``, whatever its satellite or quality:
+    how many do, and the one with the narrowest pixels; the earliest and then the smallest id.
+
+    Tiles, swaths and full discs all meet the points in one join, each in cells of its own size.
+    """
+    flat = scenes.where("grid_size > 0").select(
+        *("scene_id", *BOX, F.expr("properties.time_start AS time_start_ms")),
+        (eastward("west", "east") / F.col("grid_size")).alias("pixel_degrees"),
+        F.col("satellite").alias("operator"),
+        F.lit(SENTINEL_2.name).alias("satellite"),
+    )
+    views = distinct_views(flat, "operator", per=["pixel_degrees"])
+    choice = F.struct("pixel_degrees", "time_start_ms", "scene_id", "operator")
+    return (
+        join_scene_candidates(points, views, [SENTINEL_2], hours_to_ms(max_hours))
+        .groupBy(key)
+        .agg(F.sum("copies").alias("scenes"), F.min(choice).alias("best"))
+        .selectExpr(key, "scenes", "best.scene_id", "best.operator satellite", "best.pixel_degrees")
+    )

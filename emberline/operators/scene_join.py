@@ -1,21 +1,36 @@
-"""Joining points to the scenes that show their place at about their time."""
+"""Joining points and chips to the scenes that show their place at about their time.
+
+These are equi-joins. A point lies in one map cell and one time bucket, and a scene is listed under
+every cell and bucket that it can serve, so each pair meets once. Adaptive execution splits the
+partitions of busy cells.
+
+Cells come in levels of growing size, and a scene is listed at the finest in which it spans only a
+few, so even a box around the world gives a bounded number of rows. Points, the larger side, are
+copied only for the coarser cells in which some scene is in fact listed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import lookup_profile
+from emberline.functions.columns import lookup
+from emberline.operators.pruning import prefilter
 from emberline.operators.scenes import BOX
 from emberline.profiles import Satellite
 
-GRID_KEYS = ["satellite", "_cell_x", "_cell_y", "_bucket"]
+# One number for a satellite, a level, a map cell and a time bucket.
+CELL = "_cell"
 
 # Scenes that agree in these columns pair with exactly the same points.
 SAME_VIEW = ["satellite", *BOX, "time_start_ms"]
 
+# Each level's cells are this many times as wide as those before, and a scene spans at most so many.
+_LEVELS, _LEVEL_FACTOR, _SPAN = 3, 8, 5
+
 # NaN sorts above every number, so it is ruled out by name. The bound on the start, some 30,000
 # years, keeps the time arithmetic from overflowing on nonsense.
 _CAN_COVER = """
@@ -23,13 +38,63 @@ _CAN_COVER = """
     AND south <= north AND time_start_ms BETWEEN -1000000000000000 AND 1000000000000000
 """
 
-_SHOWS_POINT = """
-    time_start_ms >= time_ms - _window_ms AND time_start_ms < time_ms + _window_ms
-    AND latitude >= south AND latitude <= north
-    AND if(west <= east,
-           longitude >= west AND longitude <= east,
-           longitude >= west OR longitude <= east)
-"""
+_WORKING = ["_number", "_degrees", "_window_ms", "_level", "_cell_x", "_cell_y", "_bucket"]
+
+
+@dataclass(frozen=True)
+class SceneGrid:
+    """The cells for time windows of up to ``window_ms`` either way, and for satellites whose finest
+    cells are so many ``degrees`` wide; at least one."""
+
+    degrees: Mapping[str, float]
+    window_ms: int | Column
+
+    @classmethod
+    def of(cls, satellites: Sequence[Satellite], window_ms: int | Column) -> SceneGrid:
+        return cls({each.name: 2 * each.scene_degrees for each in satellites}, window_ms)
+
+    def list_scenes(self, flat: DataFrame) -> DataFrame:
+        """One row for each ``CELL`` in which a flat scene may show something."""
+        first, last = _bucket("time_start_ms - _window_ms"), _bucket("time_start_ms + _window_ms")
+        listed = _under_cells(self._levelled(flat))
+        return _numbered(listed.selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket"))
+
+    def levels_of(self, flat: DataFrame) -> list[int]:
+        """The finest level, and the others at which some of these scenes are listed."""
+        if flat.isStreaming:
+            return list(range(_LEVELS))
+        coarse = self._levelled(flat).where("_level > 0").select("_level").distinct()
+        return [0, *sorted(level for (level,) in coarse.collect())]
+
+    def place_points(self, points: DataFrame, levels: Sequence[int]) -> DataFrame:
+        """One row for the ``CELL`` of each point at each level."""
+        cell = f"{_cell('longitude', 180)} AS _cell_x", f"{_cell('latitude', 90)} AS _cell_y"
+        return _numbered(self._timed(points, levels).selectExpr("*", *cell))
+
+    def place_chips(self, chips: DataFrame, levels: Sequence[int]) -> DataFrame:
+        """One row for each ``CELL`` that a ``chip`` touches, with what that number is made of."""
+        return _under_cells(self._timed(chips, levels), "chip.").withColumn(CELL, _cell_number())
+
+    def _with_settings(self, frame: DataFrame) -> DataFrame:
+        numbers = {name: number for number, name in enumerate(self.degrees)}
+        return frame.withColumns(
+            {
+                "_number": lookup("satellite", numbers).cast("int"),
+                "_degrees": lookup("satellite", self.degrees).cast("double"),
+                "_window_ms": F.lit(self.window_ms).cast("bigint"),
+            }
+        )
+
+    def _levelled(self, flat: DataFrame) -> DataFrame:
+        span = "greatest(east - west + if(west > east, 360, 0), north - south)"
+        limits = (_SPAN * _LEVEL_FACTOR**level for level in range(_LEVELS - 1))
+        level = " + ".join(f"int({span} > {limit} * _degrees)" for limit in limits)
+        return self._with_settings(flat.where(_CAN_COVER)).withColumn("_level", F.expr(level))
+
+    def _timed(self, frame: DataFrame, levels: Sequence[int]) -> DataFrame:
+        level = F.lit(levels[0]) if len(levels) == 1 else F.explode(F.lit(list(levels)))
+        timed = self._with_settings(frame).withColumn("_bucket", F.expr(_bucket("time_ms")))
+        return timed.withColumn("_level", level)
 
 
 def for_each_satellite(points: DataFrame, satellites: Sequence[Satellite]) -> DataFrame:
@@ -45,39 +110,49 @@ def join_scene_candidates(
     satellites: Sequence[Satellite],
     window_ms: int | Column,
     on: Sequence[str] = (),
-    how: str = "inner",
 ) -> DataFrame:
     """Pair each point with the flat scenes whose box covers it and that start in its window.
 
     ``points`` have ``latitude``, ``longitude`` and ``time_ms``; the window is ``[time_ms -
     window_ms, time_ms + window_ms)``. They pair with scenes of their ``satellite``, or of all
-    ``satellites`` if they name none, that also agree in the ``on`` columns. Under ``how="left"``
-    a point without a scene keeps one row. Either side may be a stream.
-
-    This is an equi-join. A point lies in one map cell and one time bucket, and a scene is listed
-    under every cell and bucket it can serve, so each pair meets once and the points, the larger
-    side, are never copied. Adaptive execution splits the partitions of busy cells.
+    ``satellites`` if they name none, that also agree in the ``on`` columns. Either side may be a
+    stream.
     """
     if "satellite" not in points.columns:
         points = for_each_satellite(points, satellites)
-    grid = {
-        "_degrees": lookup_profile(satellites, lambda each: 2 * each.scene_degrees),
-        "_window_ms": F.lit(window_ms),
-    }
-    gridded = points.withColumns(grid).selectExpr(
-        "*",
-        f"{_cell('longitude', 180)} AS _cell_x",
-        f"{_cell('latitude', 90)} AS _cell_y",
-        f"{_bucket('time_ms')} AS _bucket",
-    )
-    keys = {key: f"_scene_{key}" for key in (*GRID_KEYS, *on)}
-    listed = _list_under_cells(flat.withColumns(grid)).drop(*grid).withColumnsRenamed(keys)
-    if not listed.isStreaming:
-        # Spark's size estimate ignores the copies, so it must not decide on a broadcast.
-        listed = listed.hint("merge")
-    same_keys = " AND ".join(f"{ours} = {theirs}" for ours, theirs in keys.items())
-    pairs = gridded.join(listed, F.expr(f"{same_keys} AND {_SHOWS_POINT}"), how)
-    return pairs.drop(*grid, *GRID_KEYS[1:], *keys.values())
+    grid = SceneGrid.of(satellites, window_ms)
+    listed, levels = grid.list_scenes(flat), grid.levels_of(flat)
+    placed = grid.place_points(points, levels)
+    if len(levels) > 1 and not listed.isStreaming:
+        placed = prefilter(placed, listed.select(CELL))
+    return pair_in_cells(placed, _never_broadcast(listed), window_ms, on)
+
+
+def pair_in_cells(
+    placed: DataFrame, listed: DataFrame, window_ms: int | Column, on: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of ``join_scene_candidates`` among points and scenes that have their ``CELL``."""
+    covers = f"latitude >= south AND latitude <= north AND {_spans('longitude')}"
+    return _join_cells(placed, listed, covers, window_ms, on)
+
+
+def join_overlapping_scenes(
+    chips: DataFrame, flat: DataFrame, satellites: Sequence[Satellite], window_ms: int | Column
+) -> DataFrame:
+    """Pair each row with the flat scenes of its ``satellite`` and window that touch its ``chip``.
+
+    Two boxes may share several cells. They pair only in the one that has the south-west corner of
+    their overlap, so no pair need be weeded out afterwards.
+    """
+    grid = SceneGrid.of(satellites, window_ms)
+    corner_x = _cell(f"if({_spans('chip.west')}, chip.west, west)", 180)
+    overlaps = f"""
+        chip.south <= north AND chip.north >= south
+        AND ({_spans("chip.west")} OR {_spans("west", "chip.")})
+        AND _cell_x = {corner_x} AND _cell_y = {_cell("greatest(chip.south, south)", 90)}
+    """
+    placed, listed = grid.place_chips(chips, grid.levels_of(flat)), grid.list_scenes(flat)
+    return _join_cells(placed, _never_broadcast(listed), overlaps, window_ms).drop(*_WORKING)
 
 
 def distinct_views(flat: DataFrame, *columns: str, per: Sequence[str] = ()) -> DataFrame:
@@ -93,8 +168,30 @@ def distinct_views(flat: DataFrame, *columns: str, per: Sequence[str] = ()) -> D
     )
 
 
+def _never_broadcast(listed: DataFrame) -> DataFrame:
+    """Spark's size estimate ignores the copies of a scene, so it must not decide on a broadcast."""
+    return listed if listed.isStreaming else listed.hint("merge")
+
+
+def _join_cells(
+    placed: DataFrame, listed: DataFrame, shows: str, window: int | Column, on: Sequence[str] = ()
+) -> DataFrame:
+    keys = {key: f"_scene_{key}" for key in (CELL, *on)}
+    same_keys = " AND ".join(f"{ours} = {theirs}" for ours, theirs in keys.items())
+    start, time = F.col("time_start_ms"), F.col("time_ms")
+    pairs = F.expr(f"{same_keys} AND {shows}") & (start >= time - window) & (start < time + window)
+    scenes = listed.drop("satellite").withColumnsRenamed(keys)
+    return placed.join(scenes, pairs).drop(CELL, *keys.values())
+
+
+def _spans(longitude: str, box: str = "") -> str:
+    from_west, to_east = f"{longitude} >= {box}west", f"{longitude} <= {box}east"
+    return f"if({box}west <= {box}east, {from_west} AND {to_east}, {from_west} OR {to_east})"
+
+
 def _cell(coordinate: str, limit: int) -> str:
-    return f"int(floor(least(greatest({coordinate}, -{limit}), {limit}) / _degrees))"
+    side = f"_degrees * pow({_LEVEL_FACTOR}, _level)"
+    return f"int(floor(least(greatest({coordinate}, -{limit}), {limit}) / ({side})))"
 
 
 def _bucket(millis: str) -> str:
@@ -102,14 +199,22 @@ def _bucket(millis: str) -> str:
     return f"floor(({millis}) / greatest(4 * _window_ms, 1))"
 
 
-def _list_under_cells(flat: DataFrame) -> DataFrame:
-    west, east = _cell("west", 180), _cell("east", 180)
+def _under_cells(frame: DataFrame, box: str = "") -> DataFrame:
+    """One row for each map cell that a box touches; ``box`` is the prefix of its four edges."""
+    west, east = _cell(f"{box}west", 180), _cell(f"{box}east", 180)
+    south, north = _cell(f"{box}south", 90), _cell(f"{box}north", 90)
     far_west, far_east = _cell("-180", 180), _cell("180", 180)
     wrapped = f"array_union(sequence({west}, {far_east}), sequence({far_west}, {east}))"
-    first, last = _bucket("time_start_ms - _window_ms"), _bucket("time_start_ms + _window_ms")
-    return (
-        flat.where(_CAN_COVER)
-        .selectExpr("*", f"explode(if(west <= east, sequence({west}, {east}), {wrapped})) _cell_x")
-        .selectExpr("*", f"explode(sequence({_cell('south', 90)}, {_cell('north', 90)})) _cell_y")
-        .selectExpr("*", f"explode(sequence({first}, {last})) _bucket")
-    )
+    across = f"explode(if({box}west <= {box}east, sequence({west}, {east}), {wrapped})) AS _cell_x"
+    down = f"explode(sequence({south}, {north})) AS _cell_y"
+    return frame.selectExpr("*", across).selectExpr("*", down)
+
+
+def _cell_number() -> Column:
+    """Buckets that share a number lie too far apart for any pair to pass the test of its times."""
+    place = f"((_number * {_LEVELS}L + _level) * 361 + _cell_x + 180) * 181 + _cell_y + 90"
+    return F.expr(f"shiftleft({place}, 32) + pmod(_bucket, {2**32})")
+
+
+def _numbered(cells: DataFrame) -> DataFrame:
+    return cells.withColumn(CELL, _cell_number()).drop(*_WORKING)

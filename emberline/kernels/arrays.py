@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,12 @@ def whole_groups(
         yield pa.concat_batches(held)
 
 
+def from_rows(rows: Iterator[dict], schema: pa.Schema, size: int = 128) -> Iterator[pa.RecordBatch]:
+    """Batches of a few large rows each. Entries that ``schema`` does not name are left out."""
+    while some := list(islice(rows, size)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """The first position of each of consecutive groups."""
     return np.cumsum(sizes) - sizes

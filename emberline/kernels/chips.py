@@ -5,14 +5,15 @@ A *tile* is a group of rows: some requests, and once each the blocks that any of
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from emberline.kernels.arrays import column, list_matrix, matrix, starts_of
-from emberline.kernels.folders import SharedFolder
+from emberline.kernels.arrays import column, from_rows, list_matrix, matrix, starts_of
+from emberline.kernels.folders import ImageFolder
 from emberline.kernels.png import PngEncoder
 
 BLOCK_SIDE = 16
@@ -23,6 +24,12 @@ MAX_SIDE = 65_535
 
 _RESULTS_PER_BATCH = 128
 
+# Gives the red, green and blue samples at ascending rows and columns, with NaN for missing ones.
+Reader = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+# Turns a request into the columns of its result, or into ``None`` for no row.
+ChipKernel = Callable[[dict, Reader], dict | None]
+
 
 def block_samples(blocks: pa.RecordBatch, name: str) -> np.ndarray:
     """A column of sample lists as blocks x rows x columns, with NaN for missing samples."""
@@ -67,6 +74,35 @@ def crop_windows(
         yield kept.append_column("band", pa.array(band)).append_column("samples", lists)
 
 
+def cut_chips(
+    tiles: pa.RecordBatch, sizes: np.ndarray, kernel: ChipKernel, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The result of ``kernel`` for each request whose tile has blocks, beside its own columns."""
+    requests, blocks, spans = _split_tiles(tiles, sizes)
+    samples = np.stack([block_samples(blocks, name) for name in CHANNELS], axis=-1)
+    at, served = matrix(blocks, ("block_y", "block_x")), np.flatnonzero(spans[:, 0] < spans[:, 1])
+
+    def results() -> Iterator[dict]:
+        for (start, stop), request in zip(spans[served], requests.take(served).to_pylist()):
+            if result := kernel(request, partial(gather, samples[start:stop], at[start:stop])):
+                yield request | result
+
+    return from_rows(results(), schema)
+
+
+def display_levels(samples: np.ndarray, request: dict) -> np.ndarray:
+    """Raw values as colour levels, by the ``gain``, ``bias`` and ``stretch_max`` of a request."""
+    share = (samples * request["gain"] + request["bias"]) / request["stretch_max"]
+    return np.floor(255 * share.clip(0, 1) + 0.5).astype(np.uint8)
+
+
+def to_rgba(samples: np.ndarray, filled: np.ndarray, request: dict) -> np.ndarray:
+    """Opaque colour levels where ``filled``, and zeros elsewhere."""
+    image = np.zeros((*filled.shape, 4), np.uint8)
+    image[filled, :3], image[filled, 3] = display_levels(samples[filled], request), 255
+    return image
+
+
 class ThumbnailRenderer:
     """Turns each request into its ``keep`` columns, channel sums and ``png``.
 
@@ -85,7 +121,7 @@ class ThumbnailRenderer:
         requests, blocks, spans = _split_tiles(tiles, sizes)
         samples = np.stack([block_samples(blocks, name) for name in CHANNELS], axis=-1)
         at = matrix(blocks, ("block_y", "block_x"))
-        folder = SharedFolder(self.folder) if self.folder else None
+        folder = ImageFolder(self.folder) if self.folder else None
 
         def images() -> Iterator[tuple]:
             served = np.flatnonzero(spans[:, 0] < spans[:, 1])
@@ -100,6 +136,8 @@ class ThumbnailRenderer:
         for rows, *added in _in_batches(images()):
             kept = requests.select(self.keep).take(rows)
             yield pa.record_batch([*kept.columns, *added], [*self.keep, *names])
+        if folder:
+            folder.record()
 
     def _render(
         self, request: dict, samples: np.ndarray, at: np.ndarray
@@ -107,15 +145,14 @@ class ThumbnailRenderer:
         cells = request["cells"]
         if not 0 < cells <= MAX_SIDE:
             return None
-        (ys, heights), (xs, widths) = map(_runs, _pixels_under_cells(request))
+        (ys, heights), (xs, widths) = map(runs_of, pixels_under_cells(request))
         if min(ys.min(), xs.min()) < 0 or max(ys.max(), xs.max()) >= request["grid_size"]:
             return None
         ascending, shown = np.unique(xs, return_inverse=True)
         window = gather(samples, at, ys, ascending)[:, shown]
         if np.isnan(window).any():
             return None
-        share = (window * request["gain"] + request["bias"]) / request["stretch_max"]
-        levels = np.floor(255 * share.clip(0, 1) + 0.5).astype(np.uint8)
+        levels = display_levels(window, request)
         encoder = self._encoders.setdefault(cells, PngEncoder(cells))
         png = encoder.encode(levels.repeat(widths, axis=1), heights)
         return np.einsum("y,yxc,x->c", heights, levels, widths), png
@@ -137,24 +174,31 @@ def _in_batches(rows: Iterator[tuple]) -> Iterator[list[list]]:
         yield list(map(list, zip(*some)))
 
 
-def _pixels_under_cells(request: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The scene's pixel row under each row of cells, and its column under each column."""
+def cell_centres(request: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The latitude of each row of a chip's cells, and the longitude of each column."""
     chip, cells = request["chip"], request["cells"]
     centres = np.arange(cells) + 0.5
     latitude = chip["north"] - centres * (chip["north"] - chip["south"]) / cells
-    longitude = chip["west"] + centres * _eastward(chip["west"], chip["east"]) / cells
+    longitude = chip["west"] + centres * eastward(chip["west"], chip["east"]) / cells
     longitude[longitude > 180] -= 360
+    return latitude, longitude
+
+
+def pixels_under_cells(request: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The scene's pixel row under each row of cells, and its column under each column."""
+    latitude, longitude = cell_centres(request)
     down = (request["north"] - latitude) / (request["north"] - request["south"])
-    across = _eastward(request["west"], longitude) / _eastward(request["west"], request["east"])
+    across = eastward(request["west"], longitude) / eastward(request["west"], request["east"])
     ys, xs = np.floor(np.array([down, across]) * request["grid_size"]).astype(np.int64)
     return ys, xs
 
 
-def _eastward(start: float, end: np.ndarray | float) -> np.ndarray | float:
+def eastward(start: float, end: np.ndarray | float) -> np.ndarray | float:
+    """Degrees from ``start`` eastward to ``end``, across the antimeridian if need be."""
     return end - start + 360 * (end < start)
 
 
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The value and length of each run of equal values."""
     edges = np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
     return values[edges[:-1]], edges[1:] - edges[:-1]

@@ -1,4 +1,4 @@
-"""Writing and listing files from inside tasks."""
+"""Writing, reading and listing files from inside tasks."""
 
 from __future__ import annotations
 
@@ -7,16 +7,23 @@ import os
 import posixpath
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 
 from emberline.kernels.arrays import group_sizes, starts_of
 
+# The table, in a folder of images, to which tasks add the name and size of each that they write.
+MANIFEST_NAME = "_manifest"
+
+# Most bytes that a name may have on common file systems.
+_NAME_BYTES = 255
+
 # Seconds to wait before each attempt at writing a file that may fail.
 _PAUSES = (0, 0.05, 0.25)
 
@@ -61,12 +68,29 @@ class SharedFolder:
         self.storage.delete_file(f"{self.root}/{trial}")
         return False
 
-    def set_aside(self, name: str, into: str) -> None:
-        """Move a file to the subfolder ``into``, unless an earlier attempt has put it there."""
+    def describe(self, name: str) -> tuple[int, int] | None:
+        """The size and modification time in microseconds of a file, if there is one."""
+        parts = name.split("/")
+        if "\0" in name or ".." in parts or any(len(p.encode()) > _NAME_BYTES for p in parts):
+            return None
+        info = self.storage.get_file_info(f"{self.root}/{name}")
+        return (info.size, info.mtime_ns // 1000) if info.is_file else None
+
+    def read(self, name: str) -> bytes | None:
+        """The content of a file, if there is one."""
+        if self.describe(name) is None:
+            return None
+        with self.storage.open_input_stream(f"{self.root}/{name}", compression=None) as stream:
+            return stream.read()
+
+    def set_aside(self, name: str, into: str) -> bool:
+        """Move a file to the subfolder ``into``, unless it is gone or was put there before."""
+        if self.describe(f"{into}/{name}") or not self.describe(name):
+            return False
         kept = f"{self.root}/{into}/{name}"
-        if not self.storage.get_file_info(kept).is_file:
-            self._make_folder(posixpath.dirname(kept))
-            self.storage.move(f"{self.root}/{name}", kept)
+        self._make_folder(posixpath.dirname(kept))
+        self.storage.move(f"{self.root}/{name}", kept)
+        return True
 
     def _make_folder(self, path: str) -> None:
         if path not in self._created:
@@ -86,6 +110,31 @@ class SharedFolder:
                     yield info.base_name, info.size, info.mtime_ns // 1000
 
 
+class ImageFolder(SharedFolder):
+    """A folder that records the images written to it, each in the manifest that lies beside it.
+
+    A task that dies before it has done so is run again, and then records the same names.
+    """
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        self._unrecorded: dict[str, list[dict]] = defaultdict(list)
+
+    def try_write(self, name: str, content: bytes) -> bool:
+        if written := super().try_write(name, content):
+            parent, file_name = posixpath.split(name)
+            self._unrecorded[parent].append({"file_name": file_name, "size_bytes": len(content)})
+        return written
+
+    def record(self) -> None:
+        """Add a part to each manifest for the images written since the last call."""
+        while self._unrecorded:
+            (parent, files), part = self._unrecorded.popitem(), pa.BufferOutputStream()
+            parquet.write_table(pa.Table.from_pylist(files), part)
+            name = posixpath.join(parent, MANIFEST_NAME, f"part-{uuid.uuid4().hex}.parquet")
+            self.write(name, [part.getvalue()])
+
+
 def write_text_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """From rows sorted by ``path``, write each file as its ``head`` and then each ``line``."""
     target = SharedFolder(folder)

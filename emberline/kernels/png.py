@@ -1,4 +1,4 @@
-"""Encoding 8-bit RGB images as PNG."""
+"""Encoding 8-bit RGB and RGBA images as PNG."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 
-_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _ZLIB_HEADER = b"\x78\x01"
 _ADLER_MODULUS = 65521
 
@@ -22,12 +22,13 @@ class PngEncoder:
     are compressed once and reused, so the cost follows the distinct lines, not the image height.
     """
 
-    def __init__(self, width: int) -> None:
+    def __init__(self, width: int, alpha: bool = False) -> None:
         self.width = width
+        self.channels, self._colour_type = (4, 6) if alpha else (3, 2)
         self._stretches: dict[int, tuple[bytes, int, int]] = {}
 
     def encode(self, lines: np.ndarray, repeats: np.ndarray) -> bytes:
-        """Return the image that shows each of ``lines`` (n x width x 3 bytes) ``repeats`` times."""
+        """Return the image that shows each of ``lines`` (width x channels) ``repeats`` times."""
         deflate = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
         parts, checksum = [_ZLIB_HEADER], zlib.adler32(b"")
         for line, count in zip(lines, repeats.tolist()):
@@ -39,14 +40,14 @@ class PngEncoder:
                 parts += deflate.flush(zlib.Z_FULL_FLUSH), packed
                 checksum = _join_checksums(checksum, stretch_checksum, length)
         parts += deflate.flush(), struct.pack(">I", checksum)
-        header = struct.pack(">IIBBBBB", self.width, repeats.sum(), 8, 2, 0, 0, 0)
+        header = struct.pack(">IIBBBBB", self.width, repeats.sum(), 8, self._colour_type, 0, 0, 0)
         chunks = _chunk(b"IHDR", header), _chunk(b"IDAT", b"".join(parts)), _chunk(b"IEND", b"")
-        return _SIGNATURE + b"".join(chunks)
+        return SIGNATURE + b"".join(chunks)
 
     def _stretch(self, count: int) -> tuple[bytes, int, int]:
         """The compressed bytes, checksum and length of ``count`` repeated lines."""
         if count not in self._stretches:
-            data = (_LIKE_ABOVE + bytes(3 * self.width)) * count
+            data = (_LIKE_ABOVE + bytes(self.channels * self.width)) * count
             deflate = zlib.compressobj(6, wbits=-zlib.MAX_WBITS, strategy=zlib.Z_RLE)
             packed = deflate.compress(data) + deflate.flush(zlib.Z_FULL_FLUSH)
             self._stretches[count] = packed, zlib.adler32(data), len(data)

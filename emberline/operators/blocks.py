@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.operators.pruning import prune
+from emberline.operators.pruning import BloomFilter, prune
 from emberline.profiles import Satellite
 from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 
@@ -23,19 +23,23 @@ TILE_PIXELS = 512
 TILE_WINDOWS = 256
 
 
-def stack_blocks(blocks: DataFrame, bands: Iterable[str] | None = None) -> DataFrame:
+def stack_blocks(
+    blocks: DataFrame, bands: Iterable[str] | None = None, keys: Sequence[str] = BLOCK
+) -> DataFrame:
     """One row per block position, with its distinct ``layers`` (band, samples) of ``bands``."""
     stored = blocks if bands is None else blocks.where(F.col("band").isin(list(bands)))
-    return stored.groupBy(*BLOCK).agg(F.expr("collect_set(struct(band, samples)) AS layers"))
+    return stored.groupBy(*keys).agg(F.expr("collect_set(struct(band, samples)) AS layers"))
 
 
-def pick_bands(stacked: DataFrame, bands: Mapping[str, str | Column]) -> DataFrame:
-    """Keep the stacks that have all ``bands``, with each one's samples as a column."""
+def pick_bands(
+    stacked: DataFrame, bands: Mapping[str, str | Column], how: str = "any"
+) -> DataFrame:
+    """Give each of ``bands`` a column of samples; drop stacks that lack ``any`` or ``all``."""
     samples = {
         name: F.get("layers", F.array_position("layers.band", band).cast("int") - 1).samples
         for name, band in bands.items()
     }
-    return stacked.withColumns(samples).dropna(subset=list(bands)).drop("layers")
+    return stacked.withColumns(samples).dropna(how, subset=list(bands)).drop("layers")
 
 
 def positions_in(blocks: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -87,12 +91,27 @@ def blocks_for_tiles(
     blocks: DataFrame,
     bands: Iterable[str] | None = None,
     carry: Sequence[str] = (),
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """One copy of each stored block's ``layers`` for each ``TILE`` that wants its position.
 
     Unwanted positions are dropped before any pixel is shuffled. ``carry`` names columns of the
-    scene to keep.
+    scene to keep, and ``per`` further columns in which a block must be the one wanted.
+    """
+    keys = ["scene_id", *per, *BLOCK[1:]]
+    needed, rows = materialize_counted(wanted.select(*TILE, *keys[1:], *carry).distinct())
+    stacks = stack_blocks(prune(blocks, needed, rows, keys), bands, keys)
+    return stacks.join(broadcast_if_small(needed, rows), keys)
+
+
+def blocks_at(blocks: DataFrame, positions: DataFrame) -> DataFrame:
+    """One copy of each stored block, of any band, whose position is among ``positions``.
+
+    Made for extracts, whose positions are far too many to broadcast: a Bloom filter drops nearly
+    all other blocks in the scan, and the exact join then sees only what is left.
     """
-    needed, rows = materialize_counted(wanted.select(*TILE, *BLOCK[1:], *carry).distinct())
-    stacks = stack_blocks(prune(blocks, needed, rows, BLOCK), bands)
-    return stacks.join(broadcast_if_small(needed, rows), BLOCK)
+    needed, rows = materialize_counted(positions.select(*BLOCK).distinct())
+    bloom = BloomFilter.of(needed, F.xxhash64(*BLOCK), rows)
+    stacks = stack_blocks(bloom.keep(blocks, F.xxhash64(*BLOCK)))
+    exact = stacks.join(needed.hint("merge"), BLOCK, "left_semi")
+    return exact.selectExpr(*BLOCK, "inline(layers)").select(*blocks.columns)

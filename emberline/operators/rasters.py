@@ -64,13 +64,14 @@ def display_settings(satellites: Sequence[Satellite]) -> dict[str, Column]:
     }
 
 
-def _display_bands(satellites: Sequence[Satellite]) -> set[str]:
+def display_bands(satellites: Sequence[Satellite]) -> set[str]:
+    """The bands that any of the satellites shows."""
     return {band for each in satellites for band in each.rgb_bands}
 
 
 def stretch_rgb(blocks: DataFrame, scenes: DataFrame, satellites: Sequence[Satellite]) -> DataFrame:
     """Every block position that has its satellite's three display bands, as colour levels."""
-    stacked = stack_scenes(blocks, scenes_of(scenes, satellites), _display_bands(satellites))
+    stacked = stack_scenes(blocks, scenes_of(scenes, satellites), display_bands(satellites))
     settings = display_settings(satellites)
     levels = (
         F.transform(channel, lambda v: display_level(v, *map(F.col, settings))).alias(channel)
@@ -176,7 +177,7 @@ def render_thumbnails(
     requests = windows.withColumns(settings).select(*columns)
 
     wanted = _blocks_of_windows(windows, wrap=True)
-    stacks = blocks_for_tiles(wanted, blocks, _display_bands(satellites), carry=["satellite"])
+    stacks = blocks_for_tiles(wanted, blocks, display_bands(satellites), carry=["satellite"])
     channels = pick_bands(stacks, rgb_bands(satellites))
     tiles = requests.unionByName(channels, allowMissingColumns=True)
     image = "written boolean" if folder else "png binary"

@@ -130,8 +130,8 @@ def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6371.0088 * math.asin(min(1, math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across)))
 
 
-def decode_png(data: bytes) -> np.ndarray:
-    """The pixels of an 8-bit RGB PNG, after checking every checksum in it."""
+def decode_png(data: bytes, channels: int = 3) -> np.ndarray:
+    """The pixels of an 8-bit RGB or RGBA PNG, after checking every checksum in it."""
     assert data[:8] == b"\x89PNG\r\n\x1a\n"
     chunks, position = {}, 8
     while position < len(data):
@@ -140,12 +140,12 @@ def decode_png(data: bytes) -> np.ndarray:
         chunks[data[position + 4 : position + 8]] = data[position + 8 : end]
         position = end + 4
     width, height, *form = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    assert form == [8, 2, 0, 0, 0] and b"IEND" in chunks
+    assert form == [8, {3: 2, 4: 6}[channels], 0, 0, 0] and b"IEND" in chunks
     lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1).copy()
     for above, line in zip(lines, lines[1:]):
         assert line[0] in (0, 2)
         line[1:] += above[1:] * (line[0] == 2)
-    return lines[:, 1:].reshape(height, width, 3)
+    return lines[:, 1:].reshape(height, width, channels)
 
 
 @contextmanager

@@ -49,8 +49,8 @@ def test_unwanted_blocks_of_wanted_scenes_never_reach_a_shuffle(spark, no_broadc
     )
     seen, stack = Observation(), blocks.stack_blocks
 
-    def counting_stack(frame, bands):
-        return stack(frame.observe(seen, F.count("*").alias("shuffled")), bands)
+    def counting_stack(frame, *others):
+        return stack(frame.observe(seen, F.count("*").alias("shuffled")), *others)
 
     monkeypatch.setattr(blocks, "stack_blocks", counting_stack)
     assert len(blocks.blocks_for_tiles(wanted, stored).collect()) == 500

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from emberline.operators.proximity import RADIUS_KM
-from emberline.plans.archives import ensure_merged, run_sources, scan_merged
+from emberline.plans.archives import archive_fingerprints, ensure_merged, run_sources, scan_merged
 from emberline.plans.bulk_runs import RunReport
 from emberline.plans.detections import exclude_places
 from emberline.profiles import ALL_INSTRUMENTS, SATELLITES, Satellite, find_satellite
@@ -23,6 +23,7 @@ from emberline.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 SETTINGS_NAME = "campaign.json"
+FINGERPRINTS_NAME = "input_fingerprints.json"
 PLACES_NAME = "exclusion_points.parquet"
 
 
@@ -51,6 +52,9 @@ def run_archive_campaign(
     The first call saves the settings, the places, their radius and the choice of satellites. Those
     win in every later call, also for runs that have not begun, so calling this again continues a
     campaign that stopped. ``shares`` can stop it early, as ``advance_runs`` describes.
+
+    If a source's yearly files have changed since they were merged, its unfinished runs are refused
+    and reported, while all others go on.
     """
     spark = scenes.sparkSession
     storage = Storage(spark)
@@ -64,6 +68,8 @@ def run_archive_campaign(
     satellites = [find_satellite(name, satellites) for name in scope["SATELLITES"]]
 
     sources = settings.instrument or ALL_INSTRUMENTS, settings.country
+    marks = archive_fingerprints(spark, archive_dir, *sources)
+    changed = _changed_sources(storage, campaign_dir, marks)
     paths = ensure_merged(spark, archive_dir, f"{campaign_dir}/merged", *sources)
     detections, excluded = exclude_places(
         scan_merged(spark, list(paths.values())),
@@ -71,5 +77,17 @@ def run_archive_campaign(
         scope["EXCLUSION_RADIUS_KM"],
     )
     runs = RunCollection(spark, f"{campaign_dir}/runs")
-    report = run_sources(detections, paths, scenes, runs.path, settings, satellites, blocks, shares)
-    return ArchiveCampaign(runs, report, excluded)
+    job = detections, paths, scenes, runs.path, settings, satellites
+    return ArchiveCampaign(runs, run_sources(*job, blocks, shares, changed), excluded)
+
+
+def _changed_sources(storage: Storage, campaign_dir: str, marks: Mapping[str, str]) -> set[str]:
+    """The merged sources whose ``marks`` are not the saved ones. Those of others are saved now."""
+    path = f"{campaign_dir}/{FINGERPRINTS_NAME}"
+    saved = json.loads(storage.read_text(storage.latest(path) or path) or "{}")
+    merged = {name.removesuffix(".csv") for name in storage.find(f"{campaign_dir}/merged", "*.csv")}
+    binding = {source: mark for source, mark in saved.items() if source in merged}
+    if {**marks, **binding} != saved:
+        with storage.replacing(path) as target:
+            storage.write_text(target, json.dumps({**marks, **binding}, indent=2))
+    return {source for source, mark in binding.items() if marks.get(source) != mark}

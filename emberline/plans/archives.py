@@ -11,18 +11,26 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-
-from emberline.functions.names import source_label, source_name
-from emberline.operators.archive import Archive, distinct_names, judge_files, union_archives
+from pyspark.sql.types import StringType, StructField, StructType
+
+from emberline.functions.names import source_label, source_name, split_source
+from emberline.operators.archive import (
+    Archive,
+    distinct_names,
+    judge_files,
+    union_archives,
+    yearly_name_parts,
+)
 from emberline.operators.scene_join import for_each_satellite
 from emberline.plans.bulk_runs import RunReport, advance_runs
 from emberline.plans.match_runs import work_columns
 from emberline.profiles import ALL_INSTRUMENTS, Satellite, find_instruments
 from emberline.schemas import ARCHIVE_READINGS, DETECTION_CORE, ddl
-from emberline.session import materialize, run_together
+from emberline.session import materialize, run_together, scratch_folder
 from emberline.settings import MatchSettings
-from emberline.sources.archive import file_name_of, scan_archive, shelf_of
+from emberline.sources.archive import file_name_of, scan_archive, scan_lines, shelf_of
 from emberline.sources.csv_tables import (
+    DIALECT,
     scan_by_layout,
     typed,
     union_by_name,
@@ -34,6 +42,14 @@ from emberline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+_MERGED = {
+    "firms_sensor": "string",
+    "country": "string",
+    "file_year": "int",
+    "detection_id": "bigint",
+    **ARCHIVE_READINGS,
+}
+
 
 @dataclass(frozen=True)
 class MergedArchive:
@@ -65,7 +81,13 @@ def merge_archives(
     touched. Unreadable files are reported and skipped. Only yearly files are opened, so earlier
     output is never read, even if ``merged_dir`` lies inside ``archive_dir``.
     """
-    archive = scan_archive(spark, archive_dir, _wanted_files(instrument, country, leave))
+    with scratch_folder(spark) as scratch:
+        wanted = _wanted_files(instrument, country, leave)
+        return _merge(scan_archive(spark, archive_dir, wanted, scratch), merged_dir)
+
+
+def _merge(archive: Archive, merged_dir: str) -> MergedArchive:
+    spark = archive.lines.sparkSession
     judged = materialize(judge_files(archive))
     faulty = judged.dropna(subset="problem").select("file_name", "problem")
     skipped, sources = run_together(spark, faulty.collect, _per_source(judged).collect)
@@ -89,7 +111,35 @@ def merge_archives(
     rows = sum(run_together(spark, *(partial(write, each) for each in sources_by_layout.values())))
     files = sum(source.files for source in sources)
     log.info("Merged %d rows of %d files into %s", rows, files, merged_dir)
-    return MergedArchive(typed_readings(archive, judged), files, rows, dict(skipped))
+    written = (_read_back(spark, merged_dir, alike) for alike in sources_by_layout.values())
+    detections = union_by_name([small_table(spark, [], ddl(_MERGED)), *written])
+    return MergedArchive(detections, files, rows, dict(skipped))
+
+
+def _read_back(spark: SparkSession, merged_dir: str, alike: list[Row]) -> DataFrame:
+    """The typed readings in the merged tables of sources that have the same columns."""
+    names = distinct_names(alike[0].columns)
+    fields = [StructField(name, StringType()) for name in ("file_year", "detection_id", *names)]
+    paths = [glob_escape(f"{merged_dir}/{each.source}.csv") for each in alike]
+    text = spark.read.csv(paths, StructType(fields), **DIALECT)
+    source = split_source(source_label(file_name_of("_metadata.file_path")))
+    readings = {header: F.col(name) for name, header in names.items() if header in ARCHIVE_READINGS}
+    named = (value.alias(name) for name, value in (source | readings).items())
+    return typed(text.select("file_year", "detection_id", *named), _MERGED).select(*_MERGED)
+
+
+def archive_fingerprints(
+    spark: SparkSession,
+    archive_dir: str,
+    instrument: str = ALL_INSTRUMENTS,
+    country: str | None = None,
+) -> dict[str, str]:
+    """For each source, a text that changes with any line of its yearly files."""
+    lines = scan_lines(spark.read, archive_dir).withColumn("file_name", file_name_of())
+    content = F.sum(F.xxhash64("file_name", "line_text").cast("decimal(28)")).alias("content")
+    files = lines.where(_wanted_files(instrument, country, ())).groupBy("file_name").agg(content)
+    sources = files.withColumns(yearly_name_parts()).groupBy(source_name())
+    return dict(sources.agg(F.sum("content").cast("string")).collect())
 
 
 def _per_source(judged: DataFrame) -> DataFrame:
@@ -176,8 +226,12 @@ def run_sources(
     satellites: Sequence[Satellite],
     blocks: DataFrame | None = None,
     shares: Sequence[float] = (1.0,),
+    changed: Collection[str] = (),
 ) -> RunReport:
-    """Advance the run ``{source}_{satellite}`` of each merged table in ``paths`` and satellite."""
+    """Advance the run ``{source}_{satellite}`` of each merged table in ``paths`` and satellite.
+
+    The unfinished runs of ``changed`` sources are refused.
+    """
     runs = {}
     for source, path in paths.items():
         sensor, _, country = source.partition("_")
@@ -187,7 +241,8 @@ def run_sources(
             runs[f"{source}_{each.name}"] = replace(settings, csv_path=path, **origin, **imagery)
     work = for_each_satellite(work_columns(detections), satellites)
     named = work.withColumn("run_id", F.concat_ws("_", "detecion_source", "satellite"))
-    return advance_runs(named, scenes, runs_dir, runs, satellites, blocks, shares)
+    outdated = {f"{source}_{each.name}" for source in changed for each in satellites}
+    return advance_runs(named, scenes, runs_dir, runs, satellites, blocks, shares, outdated)
 
 
 def scan_merged(spark: SparkSession, paths: list[str]) -> DataFrame:

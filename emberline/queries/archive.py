@@ -9,7 +9,7 @@ from emberline.plans.archive_campaign import run_archive_campaign
 from emberline.plans.archives import match_archive, merge_archives
 from emberline.queries._inputs import archive_as_files, stored_archive
 from emberline.schemas import ARCHIVE_READINGS, LOG
-from emberline.session import new_workspace
+from emberline.session import materialize, new_workspace, scratch_folder
 from emberline.settings import MatchSettings
 from emberline.sources import archive as sources
 from emberline.sources.tables import read_satellites, read_table, read_tables
@@ -45,7 +45,9 @@ def resume_archive_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded file as a merge would see it: its rows, or why it would be skipped."""
-    judged = operators.judge_files(sources.scan_archive(spark, archive_as_files(spark, data_dir)))
+    with scratch_folder(spark) as scratch:
+        archive = sources.scan_archive(spark, archive_as_files(spark, data_dir), scratch=scratch)
+        judged = materialize(operators.judge_files(archive))
     return judged.select("file_name", *operators.YEARLY_FILE, "row_count", "problem")
 
 

@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.sources.files import Storage
+
 # Most rows that a lookup table may have to be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 300_000
 
@@ -72,10 +75,20 @@ def _unused_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def store(frame: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that readers skip columns and ``by`` folders."""
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder for a job's working tables, which is removed when its block ends."""
+    return Storage(spark).staging(shared_folder(spark))
+
+
+def store(
+    frame: DataFrame, label: str, by: Sequence[str] = (), scratch: str | None = None
+) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that readers skip columns and ``by`` folders.
+
+    The table lasts as long as the ``scratch_folder`` given, or else as the application's folder.
+    """
     spark = frame.sparkSession
-    path = _unused_path(shared_folder(spark), label)
+    path = _unused_path(scratch or shared_folder(spark), label)
     frame.write.parquet(path, partitionBy=list(by))
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -46,13 +46,14 @@ def shelf_of(file_name: Column) -> Column:
     return F.hash(F.regexp_replace(file_name, "_[0-9]{4}_", "_"))
 
 
-def split_headers(text: DataFrame) -> Archive:
+def split_headers(text: DataFrame, scratch: str | None = None) -> Archive:
     """Separate the output of ``scan_lines`` into files with their headers, and numbered lines.
 
     The lines are stored once, divided by ``shelf``, so a filter on that reads only those sources.
+    Given a ``scratch`` folder, they go when it does.
     """
     placed = {"row": F.monotonically_increasing_id(), "shelf": shelf_of(file_name_of())}
-    text = store(text.withColumns(placed), "lines", by=["shelf"])
+    text = store(text.withColumns(placed), "lines", by=["shelf"], scratch=scratch)
     same_file = Window.partitionBy(F.regexp_replace("path", _PART, ""))
     same_name = Window.partitionBy("file_name").orderBy("path", "block")
     blocks, block_count = materialize_counted(
@@ -87,11 +88,13 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, names, "path string").select(file_name_of().alias("file_name"))
 
 
-def scan_archive(spark: SparkSession, folder: str, wanted: Column | None = None) -> Archive:
+def scan_archive(
+    spark: SparkSession, folder: str, wanted: Column | None = None, scratch: str | None = None
+) -> Archive:
     """Read the files below ``folder``; only those whose ``file_name`` is ``wanted`` are opened."""
     wanted = F.lit(True) if wanted is None else wanted
     named = scan_lines(spark.read, folder).withColumn("file_name", file_name_of())
-    files, lines = split_headers(named.where(wanted).drop("file_name"))
+    files, lines = split_headers(named.where(wanted).drop("file_name"), scratch)
     # An empty file yields no line, so only the listing knows of it.
     listed = list_archive(spark, folder).where(wanted)
     return Archive(listed.join(files, "file_name", "left"), lines)

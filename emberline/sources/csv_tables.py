@@ -90,14 +90,15 @@ def write_csv_per_key(
     return rows
 
 
-def scan_csv(spark: SparkSession, *paths: str) -> DataFrame:
+def scan_csv(spark: SparkSession, *paths: str, multi_line: bool = False) -> DataFrame:
     """Read tables with the same header as text. An empty field is null unless it is quoted.
 
-    A single file is read in parallel, so its fields cannot hold line breaks; those of parts can.
+    Quoted fields of parts can hold line breaks. Those of a single file can only with
+    ``multi_line``, which has one task read all of it.
     """
     return spark.read.csv(
         [glob_escape(path) for path in paths],
-        multiLine=not Storage(spark).is_file(paths[0]),
+        multiLine=multi_line or not Storage(spark).is_file(paths[0]),
         nullValue="\0",
         **DIALECT,
     )
@@ -153,13 +154,13 @@ def with_file_order(text: DataFrame, name: str) -> DataFrame:
     return number_rows(placed, name, order).drop(*order)
 
 
-def scan_detections(spark: SparkSession, path: str) -> DataFrame:
+def scan_detections(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a detection table, keeping any further columns.
 
     Unless it has them, ``detection_id`` is the position in the file, and ``firms_sensor``,
     ``country`` and ``detecion_source`` come from its name, as in ``modis_Kembara.csv``.
     """
-    text = with_file_order(scan_csv(spark, path), "detection_id")
+    text = with_file_order(scan_csv(spark, path, multi_line=multi_line), "detection_id")
     if not {"firms_sensor", "country"} <= set(text.columns):
         label = F.lit(table_name(path))
         named = {"detecion_source": label, **split_source(label)}
@@ -167,9 +168,9 @@ def scan_detections(spark: SparkSession, path: str) -> DataFrame:
     return typed(text, DETECTIONS, required=DETECTION_CORE)
 
 
-def scan_features(spark: SparkSession, path: str) -> DataFrame:
+def scan_features(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a merged dataset. Unless it has a ``row_order``, that is the position in the file."""
-    text = with_file_order(scan_csv(spark, path), "row_order")
+    text = with_file_order(scan_csv(spark, path, multi_line=multi_line), "row_order")
     return typed(text, FEATURES, required=("latitude", "longitude", "firms_date"))
 
 

@@ -109,6 +109,14 @@ class Storage:
         self.move(path, kept)
         return kept
 
+    def latest(self, path: str) -> str | None:
+        """``path``, or else where it was last set aside, as by a swap that was cut short."""
+        if self.exists(path):
+            return path
+        parent, name = posixpath.split(path)
+        kept = self.find(parent, f"_replaced/*[0-9]_{glob_escape(name)}")
+        return f"{parent}/{kept[-1]}" if kept else None
+
     def replace(self, source: str, target: str) -> None:
         """Put ``source`` at ``target``. What was there is set aside, or put back if this fails."""
         kept = self.set_aside(target)

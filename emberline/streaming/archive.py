@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberline.operators.archive import Archive, judge_files
 from emberline.plans.archives import typed_readings
 from emberline.schemas import ARCHIVE_READINGS, ddl
-from emberline.session import materialize, run_together
+from emberline.session import materialize, run_together, scratch_folder
 from emberline.sources.archive import file_name_of, scan_lines, split_headers
 from emberline.sources.files import glob_escape
 from emberline.sources.versioned import AppendTable
@@ -39,8 +39,11 @@ class ArchiveIngest(StreamingJob):
         return lines.writeStream.foreachBatch(self._ingest)
 
     def _ingest(self, text: DataFrame, batch: int) -> None:
-        files, lines = split_headers(text)
-        empty = self._names_in(text.sparkSession, batch).join(files, "file_name", "left_anti")
+        with scratch_folder(self.spark) as scratch:
+            self._append(*split_headers(text, scratch), batch)
+
+    def _append(self, files: DataFrame, lines: DataFrame, batch: int) -> None:
+        empty = self._names_in(lines.sparkSession, batch).join(files, "file_name", "left_anti")
         archive = Archive(files.unionByName(empty, allowMissingColumns=True), lines)
         judged = materialize(judge_files(archive))
         skipped = judged.select("file_name", "problem").where(F.isnotnull("problem"))

@@ -10,11 +10,13 @@ import pytest
 from emberline.operators.archive import Archive, archive_coverage
 from emberline.plans.archives import match_archive, merge_archives
 from emberline.plans.detections import compare_sensor_hours, cut_sector
+from emberline.session import shared_folder
 from emberline.settings import MatchSettings
 from emberline.sources.archive import scan_archive, write_archive
 from emberline.sources.csv_tables import scan_detections
 from emberline.sources.run_folders import RunCollection
 from emberline.sources.tables import read_tables
+from emberline.streaming.archive import ArchiveIngest
 from tests.builders import rows_of, scene, spark_settings, table
 
 CORE = "latitude,longitude,acq_date,acq_time"
@@ -168,3 +170,22 @@ def test_a_sensor_without_a_file_counts_zero(spark, tmp_path, caplog):
     counts = [tuple(row) for row in compare_sensor_hours(spark, paths).collect()]
     assert counts == [(hour, {0: 1, 9: 2}.get(hour, 0), 0, 0) for hour in range(24)]
     assert "viirs-snpp" in caplog.text and "viirs-jpss1" in caplog.text
+
+
+def test_merges_and_stream_batches_leave_no_copy_of_their_lines(spark, downloads, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+
+    def copies() -> set[Path]:
+        return {*shared.glob("lines-*"), *shared.glob("_staging-*")}
+
+    before, merged = copies(), merge_archives(spark, downloads, f"{tmp_path}/merged")
+    job = ArchiveIngest(spark, downloads, f"{tmp_path}/job", batch_bytes=200)
+    job.start().awaitTermination()
+    assert copies() == before and job.detections.next_version() > 1
+    assert merged.detections.count() == job.detections.read().count() == 4
+
+
+def test_a_plain_file_may_hold_quoted_line_breaks_if_it_is_read_so(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'note,{CORE}\n"two\nlines",1,2,2020-01-01,5\n')
+    detections = scan_detections(spark, f"{tmp_path}/a.csv", multi_line=True)
+    assert rows_of(detections, "note", "acq_time") == [("two\nlines", 5)]

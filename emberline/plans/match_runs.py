@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from emberline.functions.columns import row_hash
 from emberline.functions.names import source_name
 from emberline.operators.detections import (
     in_mission,
@@ -21,11 +22,14 @@ from emberline.operators.detections import (
 from emberline.operators.logs import pending_points
 from emberline.operators.matching import match_scenes, project_features
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
+from emberline.operators.scene_index import SceneIndex
 from emberline.profiles import SATELLITES, Satellite
-from emberline.schemas import DETECTION_CORE
-from emberline.session import broadcast_if_small, materialize, materialize_counted
+from emberline.schemas import DETECTION_CORE, PLACE
+from emberline.session import broadcast_if_small, materialize, materialize_counted, run_together
 from emberline.settings import FINGERPRINT_KEY, MatchSettings
 from emberline.sources.run_folders import RunFolder
+from emberline.sources.tables import write_table
+from emberline.sources.versioned import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +38,18 @@ _INPUT = ["detection_id", *DETECTION_CORE, "detecion_source"]
 # What a match must keep of its work list's row to become a log row.
 POINT = ["detection_id", "point_idx", "detecion_source"]
 
+# The tables in a run's folder from which an update learns its indexes and the scenes it chose.
+NUMBERED_NAME, MATCHED_NAME = "_numbered", "_matched"
+NUMBERED = {
+    "detection_id": "bigint",
+    "content": "bigint",
+    "point_idx": "bigint",
+    **PLACE,
+    "day": "date",
+    "time_ms": "bigint",
+    "detecion_source": "string",
+}
+
 
 class InputChangedError(ValueError):
     """The detections differ from those the run was started with, so its indexes no longer hold."""
@@ -70,9 +86,14 @@ def fingerprint() -> Column:
     return F.concat_ws("-", F.count("*"), F.hex(content)).alias("fingerprint")
 
 
+def with_content(work: DataFrame) -> DataFrame:
+    """Add to ``work_columns`` their hash, ``content``, which tells apart detections of one id."""
+    return work.withColumn("content", row_hash(*_INPUT, "day", "time_ms"))
+
+
 def run_match(
     detections: DataFrame,
-    scenes: DataFrame,
+    scenes: DataFrame | SceneIndex,
     run_dir: str,
     settings: MatchSettings = MatchSettings(),
     blocks: DataFrame | None = None,
@@ -105,13 +126,17 @@ def run_match(
     elif json.loads(saved).get(FINGERPRINT_KEY, audit.fingerprint) != audit.fingerprint:
         raise InputChangedError(f"The input of the run in {run_dir} has changed")
 
-    work = index_detections(wanted)
+    work = numbered = index_detections(wanted)
     if saved is not None:
         work = pending_points(work, folder.read_log())
     if share < 1:
         work = work.where(F.col("point_idx") < share * audit.points)
     points = keep_usable(work, *POINT)
-    matches = materialize(project_features(match_scenes(points, scenes, [satellite], settings)))
+    matches, _ = run_together(
+        folder.spark,
+        lambda: _store_matches(folder, match_scenes(points, scenes, [satellite], settings)),
+        lambda: _store_numbering(folder, numbered),
+    )
 
     outcome, written = matches, None
     if blocks is not None:
@@ -141,6 +166,21 @@ def _read_input(detections: DataFrame, satellite: Satellite) -> tuple[DataFrame,
     return materialize(audited.where("kept").drop("kept")), Row(**seen.get)
 
 
+def _store_matches(folder: RunFolder, pairs: DataFrame) -> DataFrame:
+    """Keep the matches of one call in the run's folder, and read them from there."""
+    matches = project_features(pairs)
+    table = AppendTable(folder.spark, f"{folder.path}/{MATCHED_NAME}", matches.schema)
+    version = table.next_version()
+    table.write(matches.withColumn("attempt", F.lit(version)), version)
+    return table.only(version)
+
+
+def _store_numbering(folder: RunFolder, numbered: DataFrame) -> None:
+    path = f"{folder.path}/{NUMBERED_NAME}"
+    if not folder.storage.is_committed(path):
+        write_table(with_content(numbered).select(*NUMBERED), path)
+
+
 def _write_thumbnails(
     matches: DataFrame,
     blocks: DataFrame,

@@ -47,7 +47,7 @@ def repair_run_folders(
     """
     collection = RunCollection(scenes.sparkSession, runs_dir)
     settings = read_settings(collection.runs(), satellites).dropna(subset="mission_start")
-    inventory = collection.logs(ordered=True), collection.files(), settings
+    inventory = collection.logs(ordered=True), collection.list_thumbnails(), settings
     return repair_thumbnails(*inventory, scenes, blocks, runs_dir, satellites)
 
 

@@ -13,22 +13,29 @@ from emberline.functions.columns import row_hash
 from emberline.functions.names import thumbnail_name
 from emberline.operators.detections import in_mission, index_detections, keep_usable
 from emberline.operators.matching import match_scenes, project_features
-from emberline.plans.match_runs import InputChangedError, fingerprint, work_columns
-from emberline.schemas import LOG
+from emberline.plans.match_runs import (
+    MATCHED_NAME,
+    NUMBERED,
+    NUMBERED_NAME,
+    InputChangedError,
+    fingerprint,
+    with_content,
+    work_columns,
+)
+from emberline.schemas import LOG, ddl
 from emberline.session import materialize
 from emberline.settings import FINGERPRINT_KEY, MatchSettings
 from emberline.sources.csv_tables import write_csv
+from emberline.sources.files import glob_escape
 from emberline.sources.run_folders import CONTINUED_LOG_NAME, LOG_NAME, RunFolder
-from emberline.sources.versioned import SnapshotTable
+from emberline.sources.versioned import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 # The table in a run's folder that holds its numbered points, each with its scene if it has one.
 POINTS_NAME = "_points"
 
-_POINT = """detection_id bigint, content bigint, point_idx bigint, latitude double,
-    longitude double, day date, time_ms bigint, detecion_source string"""
-_MATCH = ["scene_id", "time_start_ms", "cloud_pct"]
+_MATCH = {"scene_id": "bigint", "time_start_ms": "bigint", "cloud_pct": "double"}
 _CHANGES = ("added", "replaced", "removed", "kept")
 
 
@@ -45,8 +52,7 @@ class RunUpdate:
 
 def points_table(folder: RunFolder) -> SnapshotTable:
     """The run's numbered points with their scenes, as each update has left them."""
-    schema = f"{_POINT}, scene_id bigint, time_start_ms bigint, cloud_pct double"
-    return SnapshotTable(folder.spark, f"{folder.path}/{POINTS_NAME}", schema)
+    return SnapshotTable(folder.spark, f"{folder.path}/{POINTS_NAME}", ddl(NUMBERED | _MATCH))
 
 
 def update_run(
@@ -57,17 +63,21 @@ def update_run(
 ) -> RunUpdate:
     """Add ``detections`` to the run in ``run_dir``, and match all its points with today's catalog.
 
-    The first call makes the run; later ones use its saved settings. Known detections may be passed
-    again and keep their index, so no image is renamed, and new ones are numbered after them. A run
-    that ``run_match`` made is taken over by first passing just the detections that it was made of.
+    The run is one that ``run_match`` or an earlier call made, whose saved settings are used, or
+    else a new one. Known detections may be passed again and keep their index, so no image is
+    renamed, and new ones are numbered after them. A run of another origin, which has not stored its
+    indexes, is taken over by first passing just the detections that it was made of.
 
     The points are stored as a new version, and then the log is swapped as a whole, so an update
     that stopped can be run again. Thumbnails are left to ``refresh_thumbnails``.
     """
     folder, work = RunFolder(detections.sparkSession, run_dir), work_columns(detections)
     table = points_table(folder)
-    version = table.next_version()
-    settings = _open_run(folder, settings, work, is_numbered=version > 0)
+    version, was_matched = table.next_version(), folder.storage.is_committed(_numbering(folder))
+    settings = _open_run(folder, settings, work, is_numbered=version > 0 or was_matched)
+    if was_matched and not version:
+        table.write(_as_first_matched(folder), version)
+        version += 1
     satellites = [settings.profile()]
 
     known = table.read(before=version)
@@ -97,6 +107,19 @@ def update_run(
     return RunUpdate(current.dropna(subset="change").select(*columns), *counts)
 
 
+def _numbering(folder: RunFolder) -> str:
+    return f"{folder.path}/{NUMBERED_NAME}"
+
+
+def _as_first_matched(folder: RunFolder) -> DataFrame:
+    """The points that ``run_match`` numbered, each with the scene that it chose for it last."""
+    points = folder.spark.read.schema(ddl(NUMBERED)).parquet(glob_escape(_numbering(folder)))
+    schema = f"point_idx bigint, attempt int, {ddl(_MATCH)}"
+    matches = AppendTable(folder.spark, f"{folder.path}/{MATCHED_NAME}", schema).read()
+    last = matches.groupBy("point_idx").agg(*(F.max_by(n, "attempt").alias(n) for n in _MATCH))
+    return points.join(last.hint("merge"), "point_idx", "left")
+
+
 def _open_run(
     folder: RunFolder, settings: MatchSettings, work: DataFrame, is_numbered: bool
 ) -> MatchSettings:
@@ -118,7 +141,7 @@ def _open_run(
 def _with_new_points(known: DataFrame, work: DataFrame) -> DataFrame:
     """The known points with their old match, and the others of ``work`` numbered after them."""
     identity = ["detection_id", "content"]
-    unseen = work.withColumn("content", row_hash(*work.columns)).join(known, identity, "left_anti")
+    unseen = with_content(work).join(known, identity, "left_anti")
     new = index_detections(unseen).withColumn("point_idx", F.col("point_idx") + known.count())
     old = known.withColumns({"old_scene_id": F.col("scene_id"), "old_match": row_hash(*_MATCH)})
     both = old.unionByName(new, allowMissingColumns=True)

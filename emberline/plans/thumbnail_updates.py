@@ -7,21 +7,19 @@ would enter the dataset under the date and cloud cover of a scene that it does n
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberline.functions.names import thumbnail_name
-from emberline.kernels.folders import SharedFolder
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
 from emberline.operators.scenes import BOX, flatten_scenes
 from emberline.plans.run_updates import points_table
 from emberline.schemas import PLACE
 from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 from emberline.settings import MatchSettings
+from emberline.sources.images import set_aside_files
 from emberline.sources.run_folders import RunFolder
 
 log = logging.getLogger(__name__)
@@ -43,8 +41,7 @@ def refresh_thumbnails(scenes: DataFrame, blocks: DataFrame, run_dir: str) -> Re
     An image is outdated if its point has had a scene other than its present one since the last
     finished refresh, so updates may pile up and a stopped refresh can be run again. Such images
     are kept under ``_replaced``. A match whose pixels have not arrived has no image, and is tried
-    again by the next refresh. Images that ``run_match`` made are taken to show the scenes of the
-    run's first update, which should therefore be given the catalog that the run was made with.
+    again by the next refresh.
     """
     folder = RunFolder(scenes.sparkSession, run_dir)
     table = points_table(folder)
@@ -56,11 +53,12 @@ def refresh_thumbnails(scenes: DataFrame, blocks: DataFrame, run_dir: str) -> Re
 
     seen = Observation()
     counts = F.count_if("set_aside").alias("outdated"), F.count("scene_id").alias("wanted")
-    due = _due_images(table.read(), table.history(since), folder.files())
+    due = _due_images(table.read(), table.history(since), folder.list_thumbnails())
     due = materialize(due.observe(seen, *counts))
     outdated, wanted = seen.get["outdated"], seen.get["wanted"]
     if outdated:
-        _set_aside(due.where("set_aside"), folder, f"_replaced/thumbnails-before-{newest}")
+        aside = f"_replaced/thumbnails-before-{newest}"
+        set_aside_files(due.where("set_aside"), folder.path, F.col("thumbnail_file"), aside)
     rendered, written = materialize_counted(_render(due, scenes, blocks, folder))
     if not folder.storage.exists(stamps[newest]):
         folder.storage.write_text(stamps[newest], "")
@@ -87,20 +85,6 @@ def _due_images(points: DataFrame, history: DataFrame, files: DataFrame) -> Data
     )
 
 
-def _set_aside(images: DataFrame, folder: RunFolder, into: str) -> None:
-    root = folder.storage.qualified(folder.path)
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = SharedFolder(root)
-        for batch in batches:
-            for name in batch["thumbnail_file"].to_pylist():
-                shared.set_aside(name, into)
-            yield batch
-
-    names = images.select("thumbnail_file")
-    names.mapInArrow(move, names.schema).write.format("noop").mode("append").save()
-
-
 def _render(due: DataFrame, scenes: DataFrame, blocks: DataFrame, folder: RunFolder) -> DataFrame:
     settings = MatchSettings.from_json(folder.saved_config())
     satellites = [settings.profile()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from emberline.functions.names import is_thumbnail
 from emberline.functions.numbers import without_nan
-from emberline.kernels.folders import SharedFolder
+from emberline.kernels.folders import MANIFEST_NAME, SharedFolder
 from emberline.schemas import LOG, ddl
 from emberline.sources.csv_tables import DIALECT, append_csv, union_by_name, write_csv_per_key
 from emberline.sources.files import Storage, decoded, glob_escape
+from emberline.sources.images import describe_files, spread_files
 from emberline.sources.tables import small_table
 
 # The names of the settings, the completion marker and the log in a run folder.
@@ -26,7 +28,12 @@ LOG_NAME = "firms_features.csv"
 # Spark appends by adding parts to a folder. A log that is a plain file continues in this one.
 CONTINUED_LOG_NAME = "firms_features.resumed.csv"
 
+# Marks a manifest that has been there since before the run's first image.
+_WHOLE_MANIFEST = f"{MANIFEST_NAME}/_whole"
+
 _LOGS = f"{{{LOG_NAME},{CONTINUED_LOG_NAME}}}"
+_SET_ASIDE = r"_replaced/[^/]*$"
+_INSIDE_RUN = rf"/(_replaced/[0-9_]*)?({LOG_NAME}|{CONTINUED_LOG_NAME})(/[^/]*)?$"
 
 
 class RunFolder:
@@ -41,6 +48,8 @@ class RunFolder:
 
     def save_config(self, text: str) -> None:
         """Start the run. This fails if the folder already holds one."""
+        if not self.storage.exists(self.path):
+            self.storage.write_text(f"{self.path}/{_WHOLE_MANIFEST}", "")
         self.storage.write_text(f"{self.path}/{CONFIG_NAME}", text)
 
     def is_complete(self) -> bool:
@@ -62,10 +71,10 @@ class RunFolder:
         """The nine log columns; no rows if nothing has been logged."""
         return _scan_logs(self.spark, self.path, _LOGS).select(*LOG)
 
-    def files(self) -> DataFrame:
-        """The name, size and time of the files directly in this folder."""
+    def list_thumbnails(self) -> DataFrame:
+        """The name, size and time of this run's thumbnails."""
         parent, name = posixpath.split(self.storage.qualified(self.path))
-        return RunCollection(self.spark, parent).files([name]).drop("run_id")
+        return RunCollection(self.spark, parent).list_thumbnails([name]).drop("run_id")
 
 
 class RunCollection:
@@ -126,9 +135,29 @@ class RunCollection:
         listing = folders.mapInArrow(list_folders, schema)
         return listing.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
-    def list_thumbnails(self) -> DataFrame:
-        """The ``files`` that are thumbnails."""
-        return self.files().where(is_thumbnail())
+    def list_thumbnails(self, run_ids: Iterable[str] | None = None) -> DataFrame:
+        """The ``files`` of some or all runs that are thumbnails, as they are right now.
+
+        One task must list a whole folder, so a run that has always had a manifest is not listed.
+        All tasks instead ask the storage about a share of the names in its manifest and its log.
+        That notices deleted and changed images, and misses only unlogged ones put there by hand.
+        """
+        wanted = set(self.run_ids() if run_ids is None else run_ids)
+        recorded = wanted & set(self._having(_WHOLE_MANIFEST))
+        found = [self.files(sorted(wanted - recorded))] if wanted - recorded or not wanted else []
+        if recorded:
+            logged = self.logs(recorded).select("run_id", "thumbnail_file")
+            names = self.manifests(recorded).drop("size_bytes").union(logged).where(is_thumbnail())
+            files = describe_files(spread_files(names), self.path, F.concat_ws("/", *names.columns))
+            found.append(files.dropna(subset="size_bytes"))
+        return union_by_name(found).where(is_thumbnail())
+
+    def manifests(self, run_ids: Iterable[str]) -> DataFrame:
+        """The ``file_name`` and ``size_bytes`` of an image, each time it was written to a run."""
+        tables = [glob_escape(f"{self.path}/{run_id}/{MANIFEST_NAME}") for run_id in run_ids]
+        entries = self.spark.read.schema("file_name string, size_bytes bigint").parquet(*tables)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+        return entries.select(decoded(folder).alias("run_id"), "*")
 
     def append_logs(self, rows: DataFrame, run_ids: Iterable[str] = ()) -> int:
         """Append each row to the log of its ``run_id`` in one job, and return their number.
@@ -158,9 +187,13 @@ def _scan_logs(
 ) -> DataFrame:
     """A plain file is read by many tasks, so unlike a part it cannot hold line breaks in fields."""
     storage = Storage(spark)
-    in_parts = set(storage.find(root, pattern, folders_only=True))
-    logs = [p for p in storage.find(root, pattern) if run_ids is None or p.split("/")[0] in run_ids]
-    run_path = F.substring_index("_metadata.file_path", f"/{LOG_NAME.removesuffix('csv')}", 1)
+    replaced = pattern.replace(_LOGS, f"_replaced/*[0-9]_{LOG_NAME}")
+    # If an update was killed between its two renames, the log that it set aside still counts.
+    places = {re.sub(_SET_ASIDE, LOG_NAME, path): path for path in storage.find(root, replaced)}
+    places |= {path: path for path in storage.find(root, pattern)}
+    logs = [path for path in places.values() if run_ids is None or path.split("/")[0] in run_ids]
+    in_parts = {p for by in (pattern, replaced) for p in storage.find(root, by, folders_only=True)}
+    run_path = F.regexp_replace("_metadata.file_path", _INSIDE_RUN, "")
     run_id = decoded(F.substring_index(run_path, "/", -1)).alias("run_id")
     written = F.unix_micros("_metadata.file_modification_time")
     log_id = F.array(written, "_metadata.file_block_start", F.monotonically_increasing_id())

@@ -52,7 +52,8 @@ def test_a_run_gets_its_lacking_thumbnails_as_their_blocks_arrive(spark, tmp_pat
     assert (after := snapshot(tmp_path)).items() > before.items()
 
     assert repair_run_folders(str(tmp_path), scenes, blocks(0, 1, 2, 3)).lacking == {"a run": 0}
-    assert [path.name for path, _ in snapshot(tmp_path).items() - after.items()] == ["point_3.png"]
+    entry, image = sorted(path for path, _ in snapshot(tmp_path).items() - after.items())
+    assert (entry.parent.name, image.name) == ("_manifest", "point_3.png")
 
 
 def test_an_update_corrects_matches_and_renames_nothing(spark, tmp_path, monkeypatch):
@@ -64,9 +65,6 @@ def test_an_update_corrects_matches_and_renames_nothing(spark, tmp_path, monkeyp
     catalog += [scene(11, -25), scene(12, -49, bands=[]), scene(13, -72)]
     late = table(spark, "scenes", catalog)
     run_match(old, first, str(tmp_path), MatchSettings(max_hours=2))
-    with pytest.raises(InputChangedError):
-        update_run(new, late, str(tmp_path))
-    update_run(old, first, str(tmp_path))
 
     def logged() -> list[str]:
         return rows_of(RunFolder(spark, str(tmp_path)).read_log(), "thumbnail_file")
@@ -97,6 +95,24 @@ def test_an_update_corrects_matches_and_renames_nothing(spark, tmp_path, monkeyp
     assert logged() == [f"point_{n}.png" for n in (0, 1, 2, 5)]
 
 
+def test_a_run_without_stored_indexes_must_first_be_given_its_own_input(spark, tmp_path):
+    RunFolder(spark, str(tmp_path)).save_config(MatchSettings().to_json(INPUT_FINGERPRINT="7-AB"))
+    inputs = table(spark, "detections", [detection(0)]), table(spark, "scenes", [scene(0)])
+    with pytest.raises(InputChangedError):
+        update_run(*inputs, str(tmp_path))
+
+
+def test_a_log_that_a_killed_swap_left_aside_is_still_read(spark, tmp_path):
+    folder = RunFolder(spark, f"{tmp_path}/run")
+    for name in ("older.png", "old.png"):
+        folder.append_log(table(spark, "feature_log", [{"thumbnail_file": name}]))
+        folder.storage.set_aside(folder.log_folder())
+    logs = RunCollection(spark, str(tmp_path)).logs()
+    assert rows_of(logs, "run_id", "thumbnail_file") == [("run", "old.png")]
+    folder.append_log(table(spark, "feature_log", [{"thumbnail_file": "new.png"}]))
+    assert rows_of(folder.read_log(), "thumbnail_file") == ["new.png"]
+
+
 def test_after_an_update_no_image_shows_an_outdated_scene(spark, tmp_path, monkeypatch):
     detections = table(spark, "detections", [detection(n, hours=-24 * n) for n in range(5)])
     catalog = [scene(n, -24 * n) for n in range(4)]
@@ -162,6 +178,20 @@ def test_a_campaign_continues_with_its_saved_settings_and_places(spark, tmp_path
     assert logged == [("point_0.png", 10.7)] * 6 + [("point_1.png", 10.5)] * 5
 
 
+def test_a_changed_yearly_file_has_only_its_own_open_runs_refused(spark, tmp_path):
+    text = "latitude,longitude,acq_date,acq_time\n" + "10.5,20.5,2021-06-15,1200\n" * 4
+    (tmp_path / "downloads").mkdir()
+    for country in "AB":
+        (tmp_path / f"downloads/modis_2021_{country}.csv").write_text(text)
+    job = f"{tmp_path}/downloads", table(spark, "scenes", [scene(1)]), f"{tmp_path}/work"
+    run_archive_campaign(*job, satellites=[SENTINEL_2], shares=[0.5])
+    (tmp_path / "downloads/modis_2021_A.csv").write_text(text + "10.9,20.5,2021-06-15,900\n")
+
+    resumed = run_archive_campaign(*job)
+    assert resumed.report.refused == {"modis_A_sentinel-2": "its input has changed"}
+    assert rows_of(resumed.runs.logs(), "detecion_source") == ["modis_A"] * 2 + ["modis_B"] * 4
+
+
 def test_samples_near_fires_get_a_quiet_date_if_there_is_one(spark, tmp_path):
     logged = "2021-06-15T12:00:00.500"
     rows = [{**feature(0, 10.0 + n), "negative_id": n, "image_date": logged} for n in range(4)]

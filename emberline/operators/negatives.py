@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import is_located
-from emberline.functions.names import negative_name
+from emberline.functions.names import negative_name, unique_png_name
 from emberline.functions.times import (
     PAST_DAYS,
     PAST_MONTHS,
@@ -16,6 +16,7 @@ from emberline.functions.times import (
 )
 from emberline.operators.logs import usable_rows
 from emberline.operators.matching import nearest_scene
+from emberline.operators.numbering import number_repeats
 from emberline.operators.proximity import with_nearby_fires
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.session import materialize
@@ -23,23 +24,45 @@ from emberline.session import materialize
 # Nearly every sample finds a quiet date within this many draws.
 _FIRST_DRAWS = 4
 
+# With the coordinates, these tell which fire image a dataset row is, wherever it stands.
+_IMAGE = ["firms_date", "thumbnail_file", "satellite_image_source", "detecion_source"]
+
+
+def identify_samples(features: DataFrame, seed: int, *columns: str) -> DataFrame:
+    """The usable dataset rows with their ``row_order``, further ``columns`` and a ``sample_id``.
+
+    The id depends on the seed, on what a row holds and on which ``repeat`` of that it is, but not
+    on its position. It thus stays the same when a dataset grows or is numbered anew.
+    """
+    # Adding zero makes the two zeros of floating point one.
+    place = (F.expr(f"{name} + 0D AS {name}") for name in ("latitude", "longitude"))
+    rows = usable_rows(features, "row_order", *_IMAGE, *columns)
+    alike = rows.withColumn("sample_id", F.md5(F.to_json(F.struct(*place, *_IMAGE))))
+    numbered = number_repeats(alike, "repeat", "sample_id", "row_order")
+    own = F.md5(F.concat_ws(":", "sample_id", "repeat", F.lit(seed)))
+    return numbered.withColumns({"sample_id": own, "seed": F.lit(seed).cast("bigint")})
+
 
 def project_negatives(
     features: DataFrame, seed: int, satellite: Satellite = SENTINEL_2
 ) -> DataFrame:
-    """A no-fire log row for each usable dataset row, with its ``row_order`` and drawn ``time_ms``.
+    """A no-fire log row for each usable dataset row, with its ``row_order``, ``sample_id``, drawn
+    ``time_ms`` and a ``file_name`` that no other sample has.
 
-    ``image_date`` is the drawn time, not that of a scene.
+    ``image_date`` is the drawn time, not that of a scene. Like the id, it ignores row positions.
     """
-    rows = usable_rows(features, "row_order", "thumbnail_file", "country", "firms_sensor")
-    drawn = rows.drop("day").withColumn("time_ms", random_past_date("time_ms", "row_order", seed))
-    return drawn.withColumns(
+    rows = identify_samples(features, seed, "country", "firms_sensor")
+    place = (F.floor(F.col(name) * 1e9) for name in ("latitude", "longitude"))
+    draw = random_past_date("time_ms", F.concat_ws(":", *place, *_IMAGE, "repeat"), seed)
+    named = rows.withColumn("time_ms", draw).withColumns(
         {
             "image_date": epoch_millis_to_iso("time_ms"),
             "thumbnail_file": negative_name(),
+            "file_name": unique_png_name(negative_name(row_order=F.lit(None)), "sample_id"),
             "satellite_image_source": F.lit(satellite.name),
         }
     )
+    return named.drop("day", "repeat", "firms_date", "detecion_source")
 
 
 def scenes_of_negatives(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import ColumnOrName
 from emberline.session import lookup_table, materialize
 
+# Repeats are counted within stretches of this many positions.
+_STRETCH = 1 << 20
+
 
 def number_rows(
     frame: DataFrame, name: str, order: Sequence[ColumnOrName], per: Sequence[str] = ()
@@ -42,3 +45,22 @@ def number_rows(
         .withColumn(name, F.expr("_position + _shift"))
         .drop("_position", "_slice", "_whole", "_shift")
     )
+
+
+def number_repeats(frame: DataFrame, name: str, key: str, position: str) -> DataFrame:
+    """Add column ``name``, which counts the rows of each ``key`` from 0 by a unique ``position``.
+
+    This suits keys that mostly have one row. A window covers only a stretch of the positions, so
+    even a key with most of the rows is spread over many tasks. ``frame`` is read twice.
+    """
+    group = [key, "_stretch"]
+    placed = frame.withColumn("_stretch", F.expr(f"{position} div {_STRETCH}"))
+    rows_so_far = F.sum("count").over(Window.partitionBy(key).orderBy("_stretch"))
+    sizes = placed.groupBy(*group).count().withColumn("_shift", rows_so_far - F.col("count"))
+    shifts = sizes.drop("count").where("_shift > 0")
+    within = F.row_number().over(Window.partitionBy(*group).orderBy(position))
+    return (
+        placed.join(shifts.hint("merge"), group, "left")
+        .withColumn(name, within - 1 + F.expr("nvl(_shift, 0)"))
+        .drop("_stretch", "_shift")
+    )

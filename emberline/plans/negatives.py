@@ -1,6 +1,6 @@
 """Jobs that collect no-fire images.
 
-Their plain names recur between runs, so each file also carries the id of its row.
+Their plain names recur between runs, so each file also carries the id of its sample.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ from emberline.operators.negatives import (
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.schemas import NO_FIRE_LOG
-from emberline.session import broadcast_if_small, materialize_counted
+from emberline.session import broadcast_if_small, materialize, materialize_counted
 from emberline.settings import THUMB_SIZE
-from emberline.sources.csv_tables import append_csv, scan_csv, write_csv
+from emberline.sources.csv_tables import write_csv
 from emberline.sources.files import Storage
+from emberline.sources.sample_folders import NO_FIRE_LOG_NAME, SampleFolder
 
 log = logging.getLogger(__name__)
 
-NO_FIRE_LOG_NAME = "no_fire_images.csv"
 SET_ASIDE_NAME = "no_quiet_date.csv"
 
 
@@ -55,32 +55,95 @@ def sample_no_fire_images(
     """Draw an earlier date for each fire image, and collect the nearest image of its place.
 
     Rows whose thumbnail succeeds, or without ``blocks`` all that have a scene, are appended to the
-    folder's log under the name of their file. Those that it already has are not logged again.
+    folder's log under the name of their file. A sample that the folder already has is neither
+    rendered nor logged again, whatever its row's position, and those of other datasets stay.
     """
-    drawn = project_negatives(features, seed, satellite)
-    matched, seen = nearest_scene(drawn, scenes, satellite, how="left"), Observation()
+    folder = SampleFolder(features.sparkSession, output_dir)
+    imagery = scenes, blocks, folder, size, satellite
+    drawn, known = project_negatives(features, seed, satellite), folder.samples()
+    if folder.is_new():
+        rows, *lost = _collect(drawn, *imagery)
+        folder.record(rows)
+        return NoFireSample(folder.samples(), folder.publish(), *lost)
+    done = known.where("ok").select("sample_id", "scene_id", "ok")
+    drawn = materialize(drawn.join(done, "sample_id", "left"))
+    new, *lost = _collect(drawn.where("ok IS NULL").drop("scene_id", "ok"), *imagery)
+    folder.record(new.unionByName(known.join(new, "sample_id", "left_anti")))
+    return NoFireSample(new.union(drawn.where("ok").select(new.columns)), folder.publish(), *lost)
+
+
+@dataclass(frozen=True)
+class NoFireRefresh:
+    """Every sample that the folder had or has with its ``change``, and how many there are of each.
+
+    ``row_order`` is that in the new dataset, or for a removed sample in the one it was drawn from.
+    """
+
+    rows: DataFrame
+    kept: int = 0
+    added: int = 0
+    removed: int = 0
+
+
+def refresh_no_fire_samples(
+    features: DataFrame,
+    scenes: DataFrame,
+    output_dir: str,
+    blocks: DataFrame | None = None,
+    seed: int = 0,
+    size: int = THUMB_SIZE,
+    satellite: Satellite = SENTINEL_2,
+) -> NoFireRefresh:
+    """Make the folder's samples of this ``seed`` those of a dataset that has changed.
+
+    A row that the dataset still has, anywhere, keeps its date, scene, image and log row untouched.
+    New rows are sampled. The images and log rows of the others are set aside under ``_replaced``.
+    After a stop this can be run again, and running it again changes nothing.
+    """
+    folder = SampleFolder(features.sparkSession, output_dir)
+    drawn, known = materialize(project_negatives(features, seed, satellite)), folder.samples()
+    unknown = drawn.join(known, "sample_id", "left_anti")
+    added, *_ = _collect(unknown, scenes, blocks, folder, size, satellite)
+    places = drawn.selectExpr("sample_id", "row_order AS new_order", "'kept' AS change")
+    old = known.where(F.col("seed") == seed).join(places, "sample_id", "left")
+    old = old.withColumn("row_order", F.coalesce("new_order", "row_order")).drop("new_order")
+    both = old.fillna("removed", "change").unionByName(added.withColumn("change", F.lit("added")))
+    rows = materialize(both)
+    counts = dict(rows.groupBy("change").count().collect())
+    if counts.keys() - {"kept"} or folder.is_new():
+        staying = rows.where("change <> 'removed'").drop("change")
+        others = known.where(F.col("seed") != seed)
+        folder.record(staying.unionByName(others), removed=rows.where("change = 'removed'"))
+        folder.publish()
+    log.info("Refreshed the samples in %s: %s", output_dir, counts)
+    return NoFireRefresh(rows, **counts)
+
+
+def _collect(
+    drawn: DataFrame,
+    scenes: DataFrame,
+    blocks: DataFrame | None,
+    folder: SampleFolder,
+    size: int,
+    satellite: Satellite,
+) -> tuple[DataFrame, int, int]:
+    """Write the images of drawn samples. Returns all of them with their ``scene_id`` and ``ok``,
+    the number without a scene, and the number whose thumbnail failed."""
+    matched, seen = nearest_scene(materialize(drawn), scenes, satellite, how="left"), Observation()
     samples, total = materialize_counted(matched.observe(seen, F.count("scene_id").alias("found")))
     found = seen.get["found"]
-    row_id = F.concat_ws("-", "row_order", F.lit(seed))
-    samples = samples.withColumn("file_name", unique_png_name("thumbnail_file", row_id))
-    with_scene = samples.where("scene_id IS NOT NULL")
     if blocks is None:
         samples, done = samples.withColumn("ok", F.isnotnull("scene_id")), found
     else:
-        folder = Storage(features.sparkSession).qualified(output_dir)
-        keys = ["row_order"]
+        with_scene, keys = samples.dropna(subset="scene_id"), ["sample_id"]
+        target = folder.storage.qualified(folder.path)
         rendered, done = materialize_counted(
-            render_thumbnails(with_scene, blocks, [satellite], keys, size, folder=folder)
+            render_thumbnails(with_scene, blocks, [satellite], keys, size, folder=target)
         )
         samples = with_thumbnail_outcome(samples, broadcast_if_small(rendered, done), keys)
-    entries = samples.where("ok").withColumn("thumbnail_file", F.col("file_name"))
-    path, entries = f"{output_dir}/{NO_FIRE_LOG_NAME}", entries.select(*NO_FIRE_LOG)
-    if Storage(features.sparkSession).exists(path):
-        known = scan_csv(features.sparkSession, path)
-        entries = entries.join(known, "thumbnail_file", "left_anti").select(*NO_FIRE_LOG)
-    logged = append_csv(entries, path)
-    log.info("Logged %d samples; %d had no scene, %d failed", logged, total - found, found - done)
-    return NoFireSample(samples, logged, total - found, found - done)
+    log.info("Drew %d samples; %d had no scene, %d failed", total, total - found, found - done)
+    kept = samples.select(*drawn.drop("time_ms").columns, "scene_id", "ok")
+    return kept, total - found, found - done
 
 
 def render_no_fire_thumbnails(

@@ -14,17 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators.detections import DEFAULT_SECTOR, Sector
 from emberline.operators.fires import LINK_KM
 from emberline.operators.proximity import RADIUS_KM
+from emberline.operators.scene_index import SceneIndex
 from emberline.plans import archives, bulk_runs, dataset, detections, match_runs, negatives
 from emberline.plans.archive_campaign import run_archive_campaign
 from emberline.plans.campaign import run_campaign
+from emberline.plans.image_audit import audit_thumbnails
+from emberline.plans.mosaic_runs import collect_mosaics
+from emberline.plans.previews import (
+    PREVIEW_RADIUS_M,
+    PREVIEW_SIZE,
+    build_overviews,
+    read_overviews,
+    write_previews,
+)
 from emberline.plans.repairs import repair_run_folders
 from emberline.plans.report import write_report
 from emberline.plans.run_updates import update_run
 from emberline.plans.thumbnail_updates import refresh_thumbnails
-from emberline.profiles import ALL_INSTRUMENTS, SENSOR_CODES, SENTINEL_2
+from emberline.profiles import ALL_INSTRUMENTS, SATELLITES, SENSOR_CODES, SENTINEL_2, Satellite
 from emberline.queries import all_queries
 from emberline.session import build_session
-from emberline.settings import THUMB_SIZE, MatchSettings
+from emberline.settings import MAX_HOURS, THUMB_SIZE, MatchSettings
 from emberline.sources.csv_tables import (
     scan_detections,
     scan_features,
@@ -77,10 +87,40 @@ def _match(spark: SparkSession, args: Namespace) -> None:
     path = archives.detections_path(spark, settings, args.archive, f"{args.output}/merged")
     if saved is None:
         run_dir = f"{args.output}/runs/{match_runs.run_name(table_name(path), satellite.name)}"
-    scenes = scan_scenes(spark, args.scenes)
+    scenes = SceneIndex(spark, args.scenes) if args.indexed else scan_scenes(spark, args.scenes)
     match_runs.run_match(_detections(spark, path), scenes, run_dir, settings, _blocks(spark, args))
 
 
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Store a scene catalog as an index, which matching runs read without a shuffle."""
+    scenes = scan_scenes(spark, args.scenes)
+    SceneIndex.build(scenes, args.output, max_hours=args.max_hours, buckets=args.buckets)
+
+
+def _mosaic(spark: SparkSession, args: Namespace) -> None:
+    """Give every satellite a run whose thumbnails are completed from neighbouring scenes."""
+    inputs = _detections(spark, args.detections), scan_scenes(spark, args.scenes)
+    collect_mosaics(*inputs, _blocks(spark, args), args.output, *_per_satellite(args))
+
+
+def _overviews(spark: SparkSession, args: Namespace) -> None:
+    """Store the pixels of all scenes at successively halved resolutions."""
+    build_overviews(_blocks(spark, args), scan_scenes(spark, args.scenes), args.output)
+
+
+def _previews(spark: SparkSession, args: Namespace) -> None:
+    """Show the wider surroundings of every satellite's matches in small images."""
+    inputs = _detections(spark, args.detections), scan_scenes(spark, args.scenes)
+    matches = bulk_runs.match_every_satellite(*inputs, *_per_satellite(args))
+    pixels = _blocks(spark, args), read_overviews(spark, args.overviews)
+    write_previews(matches, *pixels, args.output, radius_m=args.radius_m, size=args.size)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Check the bytes of all logged thumbnails, and list the broken ones and the lookalikes."""
+    audit_thumbnails(spark, args.runs, args.output)
+
+
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Finish all interrupted runs in a folder, each by its saved settings."""
     inputs = _detections(spark, args.detections), scan_scenes(spark, args.scenes)
@@ -114,7 +154,8 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 def _no_fire(spark: SparkSession, args: Namespace) -> None:
     """Collect an earlier image of the same place for each image of a dataset."""
-    negatives.sample_no_fire_images(
+    collect = negatives.refresh_no_fire_samples if args.refresh else negatives.sample_no_fire_images
+    collect(
         scan_features(spark, args.dataset),
         scan_scenes(spark, args.scenes),
         args.output,
@@ -158,6 +199,14 @@ def _detections(spark: SparkSession, path: str) -> DataFrame:
     return scan_detections(spark, path)
 
 
+def _per_satellite(args: Namespace) -> tuple[MatchSettings, list[Satellite]]:
+    """The settings of a config file, and all satellites with the radius that it gives each."""
+    config = json.loads(Path(args.config).read_text(encoding="utf-8"))
+    texts = (json.dumps({**config, "IMAGES_SATELLITE": each.name}) for each in SATELLITES)
+    every = [MatchSettings.from_json(text) for text in texts]
+    return replace(every[0], buffer_m=None), [settings.profile() for settings in every]
+
+
 def _places(spark: SparkSession, args: Namespace) -> DataFrame:
     listed = scan_places(spark, args.place)
     return listed.union(scan_places(spark, args.places)) if args.places else listed
@@ -176,6 +225,7 @@ _PATHS = {
     "detections": "detections, as CSV or as a table whose name ends in .parquet",
     "folder": "folder of one run",
     "output": "folder for the results",
+    "overviews": "table that the overviews command has stored",
     "places": "latitudes and longitudes to exclude, as CSV or Parquet",
     "runs": "folder of run folders",
     "scenes": "scene catalog, as Parquet or as JSON lines",
@@ -212,12 +262,23 @@ def _parser() -> ArgumentParser:
         excluding.add_argument(
             "--place", nargs=2, type=float, action="append", default=[], metavar=("LAT", "LON")
         )
-    command("match", _match, "config scenes output", optional="blocks archive")
+    match = command("match", _match, "config scenes output", optional="blocks archive")
+    match.add_argument("--indexed", action="store_true", help="--scenes names a stored index")
+    index = command("index", _index, "scenes output")
+    index.add_argument("--max-hours", type=float, default=MAX_HOURS)
+    index.add_argument("--buckets", type=int)
+    command("mosaic", _mosaic, "config detections scenes blocks output")
+    command("overviews", _overviews, "scenes blocks output")
+    previews = command("previews", _previews, "config detections scenes blocks overviews output")
+    previews.add_argument("--radius-m", type=float, default=PREVIEW_RADIUS_M)
+    previews.add_argument("--size", type=int, default=PREVIEW_SIZE)
+    command("audit", _audit, "runs output")
     command("resume", _resume, "runs detections scenes", optional="blocks")
     command("update", _update, "folder detections scenes", optional="blocks")
     command("repair", _repair, "runs scenes blocks")
     command("clean", _clean, "runs output")
     no_fire = command("no-fire", _no_fire, "dataset scenes output", optional="blocks")
+    no_fire.add_argument("--refresh", action="store_true", help="set aside samples of other rows")
     no_fire.add_argument("--seed", type=int, default=0)
     no_fire.add_argument("--size", type=int, default=THUMB_SIZE)
     no_fire.add_argument("--buffer-m", type=int, default=SENTINEL_2.buffer_m)

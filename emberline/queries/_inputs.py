@@ -7,14 +7,20 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from emberline.operators.archive import Archive
+from emberline.plans.bulk_runs import run_every_satellite
 from emberline.session import new_workspace
+from emberline.settings import MatchSettings
 from emberline.sources.archive import write_archive
 from emberline.sources.csv_tables import write_csv
-from emberline.sources.tables import read_table, read_tables
+from emberline.sources.run_folders import RunCollection
+from emberline.sources.tables import read_satellites, read_table, read_tables
 
 # The upsert queries load what arrived before this moment first, and then merge in the rest.
 FIRST_LOAD_UNTIL = datetime(2020, 9, 10, tzinfo=timezone.utc)
 
+# The settings of the queries that collect images from all satellites at once.
+EVERY_SATELLITE = MatchSettings(max_images=3, thumb_size=256)
+
 
 def stored_archive(spark: SparkSession, data_dir: str) -> Archive:
     """The archive as the data folder holds it, in two tables."""
@@ -33,3 +39,11 @@ def table_as_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     path = f"{new_workspace(spark, 'export')}/{name}.csv"
     write_csv(read_table(spark, data_dir, name), path)
     return path
+
+
+def collected_runs(spark: SparkSession, data_dir: str) -> RunCollection:
+    """Give every satellite a run with thumbnails, and return their folders."""
+    *inputs, blocks = read_tables(spark, data_dir, "detections", "scenes", "scene_blocks")
+    folder, satellites = new_workspace(spark, "runs"), read_satellites(spark, data_dir)
+    run_every_satellite(*inputs, folder, EVERY_SATELLITE, satellites, blocks)
+    return RunCollection(spark, folder)

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.operators import burns, imagery, rasters, sketches
+from emberline.functions.columns import lookup_profile, with_column_once
+from emberline.functions.geo import buffer_bounds
+from emberline.operators import burns, chips, footprints, imagery, rasters, sketches
+from emberline.operators.blocks import blocks_at
 from emberline.operators.detections import in_mission, usable_detections
 from emberline.operators.matching import match_scenes
-from emberline.plans.bulk_runs import render_every_satellite
+from emberline.operators.scene_join import for_each_satellite
+from emberline.plans.bulk_runs import match_every_satellite, render_every_satellite
 from emberline.plans.campaign import run_campaign
 from emberline.plans.match_runs import run_match
+from emberline.plans.mosaic_runs import collect_mosaics
+from emberline.plans.previews import build_overviews, write_previews
 from emberline.plans.sensor_audit import audit_sensors
 from emberline.profiles import SENTINEL_2
-from emberline.session import materialize, new_workspace
+from emberline.queries._inputs import EVERY_SATELLITE
+from emberline.session import materialize, new_workspace, run_together
 from emberline.settings import MatchSettings
-from emberline.sources.tables import read_satellites, read_table, read_tables
+from emberline.sources.tables import read_satellites, read_table, read_tables, write_table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -31,6 +39,16 @@ def _matches(detections: DataFrame, scenes: DataFrame) -> DataFrame:
     return match_scenes(points, scenes, [SENTINEL_2])
 
 
+def _all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unnamed pairs of a run on every satellite, with that satellite's ``buffer_m``."""
+    detections, scenes = read_tables(spark, data_dir, "detections", "scenes")
+    satellites = read_satellites(spark, data_dir)
+    points = for_each_satellite(usable_detections(detections), satellites)
+    pairs = match_scenes(points.where(in_mission(satellites)), scenes, satellites, EVERY_SATELLITE)
+    radius = lookup_profile(satellites, lambda each: each.buffer_m).cast("int")
+    return materialize(pairs.withColumn("buffer_m", radius))
+
+
 def collect_fire_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the matcher through to PNG files; return each match's outcome and channel sums."""
     detections, scenes, blocks = _inputs(spark, data_dir)
@@ -47,12 +65,54 @@ def detections_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_all_satellite_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PNG images of a run on all satellites, each with its own radius, bands and stretch."""
-    settings = MatchSettings(max_images=3, thumb_size=256)
     satellites = read_satellites(spark, data_dir)
-    images, _ = render_every_satellite(*_inputs(spark, data_dir), settings, satellites)
+    images, _ = render_every_satellite(*_inputs(spark, data_dir), EVERY_SATELLITE, satellites)
     return images
 
 
+def mosaic_fire_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run per satellite whose images other scenes complete; each match's sources and sums."""
+    folder, satellites = new_workspace(spark, "mosaics"), read_satellites(spark, data_dir)
+    return collect_mosaics(*_inputs(spark, data_dir), folder, EVERY_SATELLITE, satellites).select(
+        *("satellite", "thumbnail_file", "detection_id", "scene_id"),
+        *("source_ids", "source_cells", "filled_cells", *rasters.CHANNEL_SUMS),
+    )
+
+
+def build_scene_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all scenes at successively halved resolutions, and return that table."""
+    return build_overviews(*_imagery(spark, data_dir), new_workspace(spark, "overviews"))
+
+
+def render_wide_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a small image of the 30 km around each match, from the overviews; return its means."""
+    detections, scenes, blocks = _inputs(spark, data_dir)
+    folder, satellites = new_workspace(spark, "previews"), read_satellites(spark, data_dir)
+    matches, overviews = run_together(
+        spark,
+        lambda: match_every_satellite(detections, scenes, EVERY_SATELLITE, satellites),
+        lambda: build_scene_overviews(spark, data_dir),
+    )
+    return write_previews(matches, blocks, overviews, folder, satellites).drop("written")
+
+
+def chip_imaged_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each match on any satellite, the share of its chip in the scene's box and footprint."""
+    matches, keys = _all_matches(spark, data_dir), ["satellite", "detection_id", "image_rank"]
+    scenes = read_table(spark, data_dir, "scenes")
+    return footprints.imaged_shares(matches, scenes, keys, F.col("buffer_m"))
+
+
+def extract_chip_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stored blocks under any match's chip to a table that suffices to render them."""
+    chip, path = buffer_bounds(F.col("buffer_m")), new_workspace(spark, "chip-blocks")
+    requests = with_column_once(_all_matches(spark, data_dir), "chip", chip).dropna(subset="chip")
+    spans = chips.with_block_spans(requests.withColumn("pixels", F.col("grid_size")))
+    blocks = read_table(spark, data_dir, "scene_blocks")
+    write_table(blocks_at(blocks, chips.each_block(spans)), path)
+    return spark.read.parquet(path)
+
+
 def chip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geographic box of each image in the dataset."""
     features = read_table(spark, data_dir, "fire_features")

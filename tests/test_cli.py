@@ -79,6 +79,26 @@ def test_preparing_detections_and_running_a_campaign(spark, tmp_path):
     assert rows_of(scan_csv(spark, f"{tmp_path}/country_report.csv"), "count_total") == ["1"]
 
 
+def test_indexed_runs_mosaics_previews_and_their_audit(spark, tmp_path):
+    catalog = {"scenes": tmp_path / "scenes"}
+    imagery = {**catalog, "blocks": tmp_path / "blocks"}
+    inputs = {**imagery, "config": tmp_path / "run.json", "detections": tmp_path / "modis_Mu.csv"}
+    table(spark, "scenes", [scene(0)]).write.parquet(str(inputs["scenes"]))
+    table(spark, "scene_blocks", grey_blocks(0)).write.parquet(str(inputs["blocks"]))
+    inputs["detections"].write_text(yearly_file(10.0, 10.5))
+    inputs["config"].write_text(f'{{"THUMB_SIZE": 4, "CSV_PATH": "{inputs["detections"]}"}}')
+
+    run("index", output=tmp_path / "index", **catalog)
+    run("match --indexed", config=inputs["config"], scenes=tmp_path / "index", output=tmp_path)
+    run("mosaic", output=tmp_path / "runs", **inputs)
+    run("overviews", output=tmp_path / "overviews", **imagery)
+    run("previews", overviews=tmp_path / "overviews", output=tmp_path / "previews", **inputs)
+    run("audit", runs=tmp_path / "runs", output=tmp_path)
+    assert len(list(tmp_path.glob("previews/sentinel-2/*.png"))) == 2
+    filtered = sorted(tmp_path.glob("runs/*/firms_features_filtered.csv"))
+    assert [scan_csv(spark, str(path)).count() for path in filtered] == [0, 2]
+
+
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
     run("query hourly_counts", data=data_dir, output=tmp_path / "hours")
     assert spark.read.parquet(f"{tmp_path}/hours").count() == 24

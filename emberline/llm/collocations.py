@@ -37,8 +37,9 @@ UNDETERMINED = "und"
 # A task counts this much text into one set of stripes before it sends them.
 CHUNK_BYTES = 8 << 20
 
-# A stripe is divided until no shard has over one part in this many of a partition's usual load.
-_SHARDS_PER_PARTITION = 8
+# About how many uses of prefixes one bucket adds up in memory, and most buckets for one task.
+BUCKET_USES = 1_000_000
+_TASK_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -101,18 +102,24 @@ def phrase_stripes(docs: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFram
     Each row has a ``lang``, a ``prefix``, its ``total`` and its frequent ``extensions``, each a
     ``word`` with its count ``a``. A very common prefix has several rows, whose totals add up.
     """
-    spark = docs.sparkSession
     named = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
-    lang = F.make_valid_utf8(F.coalesce(named, F.lit(UNDETERMINED)))
-    texts = docs.select(whole_text().alias("text"), lang.alias("lang"))
-    shards = _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    levels = [_stripes_of(texts, 0, kernel.Guide(other_bits=shards.bit_length()), rule.min_count)]
-    for length in range(1, rule.max_words):
-        levels.append(_stripes_of(texts, length, _guide_from(levels[-1], shards), rule.min_count))
-    return reduce(DataFrame.union, levels)
+    tag = F.hex(F.coalesce(named, F.lit(UNDETERMINED)))
+    texts = docs.select(whole_text().alias("text"), tag.alias("tag"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = []
+    for length in range(rule.max_words):
+        guide = _guide_from(levels[-1], tasks) if levels else kernel.Guide(buckets=tasks)
+        levels.append(_stripes_of(texts, length, guide, tasks, rule.min_count))
+    return reduce(DataFrame.union, levels).selectExpr(
+        "string(unhex(substring_index(prefix, ' ', 1))) AS lang",
+        "substr(prefix, len(substring_index(prefix, ' ', 1)) + 2) AS prefix",
+        *("total", "extensions"),
+    )
 
 
-def _stripes_of(texts: DataFrame, length: int, guide: kernel.Guide, min_count: int) -> DataFrame:
+def _stripes_of(
+    texts: DataFrame, length: int, guide: kernel.Guide, tasks: int, min_count: int
+) -> DataFrame:
     """One pass over the texts, for the prefixes of ``length`` words."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(guide))
 
@@ -126,28 +133,29 @@ def _stripes_of(texts: DataFrame, length: int, guide: kernel.Guide, min_count: i
 
     extensions = "array<struct<word: string, a: long, key: long>>"
     merged = settle(
-        texts.mapInArrow(count, kernel.STRIPE)
-        .repartition("key", "shard")
-        .sortWithinPartitions(*kernel.STRIPE_KEYS)
-        .mapInArrow(merge, f"lang string, prefix string, total long, extensions {extensions}")
+        texts.mapInArrow(count, kernel.BLOCK)
+        .repartitionById(max(tasks, guide.buckets // _TASK_BUCKETS), "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(merge, f"prefix string, total long, extensions {extensions}")
     )
     shared.unpersist()
     return merged
 
 
-def _guide_from(stripes: DataFrame, shards: int) -> kernel.Guide:
-    """Summarise the extensions of one pass, which are the prefixes of the next.
-
-    The filter has a fixed largest size, and fewer than ``shards`` phrases can be hot.
-    """
+def _guide_from(stripes: DataFrame, tasks: int) -> kernel.Guide:
+    """Sum up the extensions of one pass, the prefixes of the next, in filters of bounded size."""
     phrases = stripes.selectExpr("inline(extensions)")
     count, uses = phrases.selectExpr("count(*)", "nvl(sum(a), 0)").first()
-    bloom, share = BloomFilter.of(phrases, F.col("key"), count), uses // shards + 1
+    buckets = tasks * (uses // (tasks * BUCKET_USES) + 1)
+    hot = phrases.where(F.col("a") > uses // (4 * buckets))
+    return kernel.Guide(buckets, _filter_of(phrases, count), _filter_of(hot, 4 * buckets))
+
+
+def _filter_of(phrases: DataFrame, count: int) -> np.ndarray:
+    bloom = BloomFilter.of(phrases, F.col("key"), count)
     filled, blocks = bloom.table.toArrow(), np.zeros((bloom.blocks, len(LANES)), np.int64)
     blocks[filled["_block"].to_numpy()] = np.column_stack([filled[lane] for lane in LANES])
-    bits = F.ceil(F.log2(F.col("a") / share))
-    hot = phrases.where(F.col("a") > share).select("key", bits).toArrow().sort_by("key")
-    return kernel.Guide(blocks, *(values.to_numpy() for values in hot.columns))
+    return blocks
 
 
 def _without_subsumed(candidates: DataFrame, totals: DataFrame, percent: int) -> DataFrame:

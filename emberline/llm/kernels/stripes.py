@@ -1,159 +1,182 @@
 """Stripes: for each prefix of words, a counter of the words that follow it.
 
-A stripe is a row of ``STRIPE``. Its ``END`` entry counts the uses of the prefix that no counted
-word follows, so its entries add up to the prefix's own count. The stripe of a very common prefix
-is divided into shards by the hash of the next word. Hashes only route and prune: entries are told
-apart by their text, so all counts are exact.
+A prefix starts with a tag for its language. A stripe's ``END`` entry counts the uses of its prefix
+that no counted word follows, so its entries add up to the prefix's own count. Hashes only route
+and prune: prefixes and words are told apart by their text, so all counts are exact.
+
+Stripes travel in compressed blocks, one for each bucket of prefixes, as lines such as
+``656e of the:world,12 day,3 rest``. No word holds any of those separators.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from emberline.kernels.arrays import column, group_sizes, owners_of, starts_of
+from emberline.kernels.arrays import owners_of
 from emberline.llm.kernels.texts import cut_values, flat_bytes, hash_values, mix, split_words
 
-STRIPE = "key long, shard int, lang string, prefix string, words array<string>, counts array<long>"
-STRIPE_KEYS = ["key", "shard", "lang", "prefix"]
+BLOCK = "bucket int, size long, packed binary"
 
-END = ""
+END = "."
 
 # The characters that no phrase crosses.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TO_LINE_FEEDS = bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS))
 
+# A bucket's running sum takes in its blocks whenever they come to this many bytes.
+_MERGE_BYTES = 16 << 20
+
 
 class Guide(NamedTuple):
-    """What the pass before has found out about the prefixes, by their keys.
+    """How a pass deals its prefixes to ``buckets``, by two Bloom filters of their keys.
 
-    ``bloom`` has the blocks of a Bloom filter of the frequent ones, or is ``None`` if all count.
-    Those in the sorted ``hot`` have ``2 ** hot_bits`` shards, and all others ``2 ** other_bits``.
+    Only the ``frequent`` ones get a stripe. That of a ``hot`` one is divided among all buckets by
+    its next words. A filter that is ``None`` holds every key.
     """
 
-    bloom: np.ndarray | None = None
-    hot: np.ndarray = np.zeros(0, np.int64)
-    hot_bits: np.ndarray = np.zeros(0, np.int64)
-    other_bits: int = 0
+    buckets: int
+    frequent: np.ndarray | None = None
+    hot: np.ndarray | None = None
 
-    def may_be_frequent(self, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Those of the positions ``at`` whose key passes the filter."""
-        if self.bloom is None:
-            return at
-        keys = keys[at]
-        blocks = keys % len(self.bloom)
-        passes = np.ones(len(at), np.int64)
-        for lane in range(self.bloom.shape[1]):
-            passes &= self.bloom[blocks, lane] >> ((keys >> 6 * lane) & 63)
-        return at[passes > 0]
 
-    def shard_bits(self, keys: np.ndarray) -> np.ndarray:
-        bits = np.full(len(keys), self.other_bits, np.uint64)
-        is_hot = np.isin(keys, self.hot)
-        bits[is_hot] = self.hot_bits[np.searchsorted(self.hot, keys[is_hot])]
-        return bits
+class Stripes(NamedTuple):
+    """Some stripes: their ``prefixes`` and ``sizes``, and all their entries in a row."""
 
+    prefixes: pa.Array
+    sizes: np.ndarray
+    words: pa.Array
+    counts: np.ndarray
 
-def extend_keys(keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    """The key of each phrase, from that of its prefix and the hash of its last word."""
-    return mix(keys.view(np.uint64) + word_hashes).view(np.int64)
 
-
-def count_stripes(texts: pa.Array, langs: pa.Array, length: int, guide: Guide) -> pa.RecordBatch:
-    """The stripes that some texts give to the prefixes of ``length`` words that may be frequent.
+def count_stripes(texts: pa.Array, tags: pa.Array, length: int, guide: Guide) -> pa.RecordBatch:
+    """The blocks of stripes that some texts give to the frequent prefixes of ``length`` words.
 
     A next word gets its own entry only if the phrase may be frequent without its first word too.
     """
     data, bounds = flat_bytes(pc.ascii_lower(texts))
     broken = np.frombuffer(data.tobytes().translate(_TO_LINE_FEEDS), np.uint8)
     pieces = pc.split_pattern(cut_values(broken, bounds).cast(pa.large_string()), "\n")
-    words, languages = split_words(pieces.flatten()), langs.dictionary_encode()
-    lang = languages.indices.to_numpy()[pieces.value_parent_indices()][words.text]
-
-    # In the order of their hashes, the words of a shard are neighbours.
+    words, tags = split_words(pieces.flatten()), tags.dictionary_encode()
+    tag = tags.indices.to_numpy()[pieces.value_parent_indices()][words.text]
     vocabulary = pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([END])])
-    hashes = hash_values(vocabulary)
-    order = np.argsort(hashes)
-    rank = np.argsort(order)
-    vocabulary, hashes, code = vocabulary.take(order), hashes[order], rank[words.code]
+    hashes, code, remaining = hash_values(vocabulary), words.code, words.remaining()
 
-    keys, remaining = hash_values(languages.dictionary).view(np.int64)[lang], words.remaining()
+    keys = mix(hash_values(tags.dictionary))[tag]
     for ahead in range(length):
-        keys = extend_keys(keys, np.roll(hashes[code], -ahead))
-    at = guide.may_be_frequent(keys, np.flatnonzero(remaining >= length))
+        keys = mix(keys + np.roll(hashes[code], -ahead))
+    at = np.flatnonzero((remaining >= length) & _may_hold(guide.frequent, keys))
     goes_on = (remaining[at] > length) & ((np.diff(at, append=-1) == 1) | (length == 0))
-    following = np.where(goes_on, code.take(at + length, mode="clip"), rank[-1])
+    following = np.where(goes_on, code.take(at + length, mode="clip"), len(words.distinct))
 
-    prefix = lang[at].astype(np.int64)
+    prefix = tag[at].astype(np.int64)
     for ahead in range(length):
         numbered = pa.array(prefix * len(vocabulary) + code[at + ahead]).dictionary_encode()
         prefix = numbered.indices.to_numpy().astype(np.int64)
-    example = np.zeros(prefix.max(initial=0) + 1, np.int64)
+    example = np.zeros(prefix.max(initial=-1) + 1, np.int64)
     example[prefix] = at
     entries, counts = np.unique(prefix * len(vocabulary) + following, return_counts=True)
     prefix, following = np.divmod(entries, len(vocabulary))
-    at = example[prefix]
-    shard = (hashes[following] >> np.uint64(32)) >> (np.uint64(32) - guide.shard_bits(keys[at]))
-
-    shard = shard.astype(np.int32)
-    firsts = np.flatnonzero((np.diff(prefix, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0))
-    at, offsets = at[firsts], np.r_[firsts, len(entries)].astype(np.int32)
-    spelt = [vocabulary.take(code[at + ahead]) for ahead in range(length)]
-    return pa.record_batch(
-        {
-            "key": keys[at],
-            "shard": shard[firsts],
-            "lang": languages.dictionary.take(lang[at]),
-            "prefix": pc.binary_join_element_wise(*spelt or [pa.repeat("", len(at))], " "),
-            "words": pa.ListArray.from_arrays(offsets, vocabulary.take(following)),
-            "counts": pa.ListArray.from_arrays(offsets, counts),
-        }
-    )
-
-
-def merge_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up, entry by entry, the neighbouring stripes that have the same ``STRIPE_KEYS``.
-
-    Only the running sum of the last stripe is held from one batch to the next.
-    """
-    held: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        merged = _add_up(pa.concat_batches([*held, batch]))
-        yield merged[:-1]
-        held = [merged[-1:]]
-    yield from held
-
-
-def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    sizes, words = group_sizes(stripes, STRIPE_KEYS), stripes["words"].flatten().dictionary_encode()
-    stripe = owners_of(sizes).repeat(stripes["words"].value_lengths())
-    entries, sums_to = np.unique(
-        stripe * len(words.dictionary) + words.indices.to_numpy(), return_inverse=True
-    )
-    counts = np.zeros(len(entries), np.int64)
-    np.add.at(counts, sums_to, stripes["counts"].flatten().to_numpy())
-    stripe, word = np.divmod(entries, len(words.dictionary))
-    offsets = np.searchsorted(stripe, np.arange(len(sizes) + 1)).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(offsets, v) for v in (words.dictionary.take(word), counts))
-    keys = stripes.select(STRIPE_KEYS).take(starts_of(sizes))
-    return pa.record_batch([*keys.columns, *lists], schema=stripes.schema)
-
-
-def frequent_entries(stripes: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
+    route = keys[example][prefix] + hashes[following] * _may_hold(guide.hot, keys[example])[prefix]
+    bucket = (route % np.uint64(guide.buckets)).astype(np.min_scalar_type(-guide.buckets))
+
+    order = np.argsort(bucket, kind="stable")
+    bucket, at = bucket[order].astype(np.int32), example[prefix[order]]
+    firsts = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0))
+    spelt = (vocabulary.take(code[at[firsts] + ahead]) for ahead in range(length))
+    prefixes = pc.binary_join_element_wise(tags.dictionary.take(tag[at[firsts]]), *spelt, " ")
+    sizes, next_words = np.diff(firsts, append=len(order)), vocabulary.take(following[order])
+    return _pack(Stripes(prefixes, sizes, next_words, counts[order]), bucket[firsts])
+
+
+def merge_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[Stripes]:
+    """From blocks sorted by bucket, each bucket's stripes added up entry by entry."""
+    blocks = (block for batch in batches for block in zip(*batch.to_pydict().values()))
+    for _, own in groupby(blocks, key=lambda block: block[0]):
+        merged, waiting = [], bytearray()
+        for _, size, packed in own:
+            if len(waiting) >= _MERGE_BYTES:
+                merged, waiting = [_add_up(*merged, _unpack(waiting))], bytearray()
+            waiting += pa.decompress(packed, size, "zstd", asbytes=True)
+        yield _add_up(*merged, _unpack(waiting))
+
+
+def frequent_entries(stripes: Stripes, min_count: int) -> pa.RecordBatch:
     """Each merged stripe's ``total``, and as ``extensions`` its words of at least ``min_count``."""
-    sizes = stripes["words"].value_lengths().to_numpy()
-    words, counts = stripes["words"].flatten(), stripes["counts"].flatten().to_numpy()
+    prefixes, sizes, words, counts = stripes
     kept = np.flatnonzero((counts >= min_count) & np.asarray(pc.not_equal(words, END)))
     stripe, words = owners_of(sizes)[kept], words.take(kept)
-    keys = extend_keys(column(stripes, "key")[stripe], hash_values(words))
+    keys = _keys_of(pc.binary_join_element_wise(prefixes.take(stripe), words, " "))
     extensions = pa.StructArray.from_arrays([words, counts[kept], keys], ["word", "a", "key"])
-    offsets = np.searchsorted(stripe, np.arange(len(sizes) + 1)).astype(np.int32)
-    totals = np.diff(np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(sizes)]])
-    return pa.record_batch(
-        [stripes["lang"], stripes["prefix"], totals, pa.ListArray.from_arrays(offsets, extensions)],
-        ["lang", "prefix", "total", "extensions"],
+    totals = np.add.reduceat(counts, np.cumsum(sizes) - sizes)
+    lists = _lists(np.bincount(stripe, minlength=len(sizes)), extensions)
+    return pa.record_batch([prefixes, totals, lists], ["prefix", "total", "extensions"])
+
+
+def _may_hold(bloom: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
+    """Probe the blocks of a split-block Bloom filter, given as one row of words each."""
+    passes, keys = np.ones(len(keys), np.int64), keys.view(np.int64)
+    if bloom is not None:
+        first = keys % len(bloom) * bloom.shape[1]
+        for lane in range(bloom.shape[1]):
+            passes &= bloom.take(first + lane) >> ((keys >> 6 * lane) & 63)
+    return passes > 0
+
+
+def _keys_of(phrases: pa.Array) -> np.ndarray:
+    """The keys that ``count_stripes`` computes for these tagged phrases."""
+    words = pc.split_pattern(phrases, " ")
+    sizes, hashes = words.value_lengths().to_numpy(), hash_values(words.flatten())
+    keys, first = np.zeros(len(phrases), np.uint64), np.cumsum(sizes) - sizes
+    for ahead in range(sizes.max(initial=0)):
+        keys = mix(keys + hashes[first + ahead])
+    return keys.view(np.int64)
+
+
+def _pack(stripes: Stripes, buckets: np.ndarray) -> pa.RecordBatch:
+    counts = pa.array(stripes.counts, mask=stripes.counts == 1).cast(pa.string())
+    entries = pc.binary_join_element_wise(stripes.words, counts, ",", null_handling="skip")
+    listed = pc.binary_join(_lists(stripes.sizes, entries), " ")
+    data, bounds = flat_bytes(pc.binary_join_element_wise(stripes.prefixes, ":", listed, "\n", ""))
+    buckets, firsts = np.unique(buckets, return_index=True)
+    bounds = bounds[np.r_[firsts, len(listed)]]
+    codec = pa.Codec("zstd", compression_level=5)
+    packed = [codec.compress(data[a:b], asbytes=True) for a, b in zip(bounds, bounds[1:])]
+    columns = buckets, np.diff(bounds), pa.array(packed, pa.binary())
+    return pa.record_batch(list(columns), ["bucket", "size", "packed"])
+
+
+def _unpack(text: bytearray) -> Stripes:
+    lines = pc.split_pattern(pa.array([bytes(text)], pa.string()), "\n").flatten()[:-1]
+    sides = pc.split_pattern(lines, ":")
+    entries = pc.split_pattern(pc.list_element(sides, 1), " ")
+    distinct = entries.flatten().dictionary_encode()
+    parts = pc.split_pattern(pc.binary_join_element_wise(distinct.dictionary, "1", ","), ",")
+    words, counts = pc.list_element(parts, 0), pc.list_element(parts, 1).cast(pa.int64())
+    return Stripes(
+        pc.list_element(sides, 0),
+        entries.value_lengths().to_numpy(),
+        words.take(distinct.indices),
+        counts.take(distinct.indices).to_numpy(),
     )
+
+
+def _add_up(*parts: Stripes) -> Stripes:
+    prefixes, sizes, words, counts = zip(*parts)
+    prefixes, words = (pa.concat_arrays(texts).dictionary_encode() for texts in (prefixes, words))
+    stripe = prefixes.indices.to_numpy().astype(np.int64).repeat(np.concatenate(sizes))
+    cells = stripe * len(words.dictionary) + words.indices.to_numpy()
+    cells, sums_to = np.unique(cells, return_inverse=True)
+    sums = np.zeros(len(cells), np.int64)
+    np.add.at(sums, sums_to, np.concatenate(counts))
+    stripe, word = np.divmod(cells, len(words.dictionary))
+    return Stripes(prefixes.dictionary, np.bincount(stripe), words.dictionary.take(word), sums)
+
+
+def _lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), values)

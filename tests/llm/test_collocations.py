@@ -6,7 +6,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -91,14 +90,12 @@ def test_scores_are_exact_where_products_pass_64_bits(spark):
     assert scored.score == 2_000_000 * a // (left + right)
 
 
-def test_the_shards_of_a_hot_stripe_add_up_across_batches():
-    texts, langs = pa.array([" ".join(f"the w{n % 50}" for n in range(500))]), pa.array(["en"])
-    whole = stripes.count_stripes(texts, langs, 1, stripes.Guide()).to_pylist()
-    hot = np.array([row["key"] for row in whole if row["prefix"] == "the"])
-    sent = stripes.count_stripes(texts, langs, 1, stripes.Guide(None, hot, np.array([2])))
-    order = [("key", "ascending"), ("shard", "ascending")]
-    arrived = pa.Table.from_batches([sent] * 3).sort_by(order)
-    merged = pa.Table.from_batches(stripes.merge_stripes(arrived.to_batches(2))).to_pylist()
-    shards = [dict(zip(row["words"], row["counts"])) for row in merged if row["prefix"] == "the"]
-    assert len(shards) == 4 and sum(map(len, shards)) == 50
-    assert {count for shard in shards for count in shard.values()} == {30}
+def test_a_hot_stripe_is_divided_among_buckets_and_adds_up_across_batches(monkeypatch):
+    monkeypatch.setattr(stripes, "_MERGE_BYTES", 1)
+    texts, tags = pa.array([" ".join(f"the w{n % 50}" for n in range(500))]), pa.array(["en"])
+    sent = stripes.count_stripes(texts, tags, 1, stripes.Guide(buckets=4))
+    arrived = pa.Table.from_batches([sent] * 3).sort_by("bucket").to_batches(2)
+    merged = (stripes.frequent_entries(bucket, 1) for bucket in stripes.merge_stripes(arrived))
+    parts = [row for rows in merged for row in rows.to_pylist() if row["prefix"] == "en the"]
+    assert len(parts) == 4 and sum(part["total"] for part in parts) == 1500
+    assert [entry["a"] for part in parts for entry in part["extensions"]] == [30] * 50

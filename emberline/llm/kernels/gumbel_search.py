@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 from emberline.kernels.arrays import expand_ranges
-from emberline.llm.kernels.lattice import Lattice, uniform
-from emberline.llm.kernels.texts import cut_values, mix
+from emberline.llm.kernels.lattice import Lattice, PieceModel, uniform
+from emberline.llm.kernels.texts import cut_values, flat_bytes, mix
 
 # Costs are added up as whole multiples of this, so that a text's do not depend on its neighbours.
 _UNIT = 2.0**-32
@@ -62,11 +62,41 @@ def sample_paths(lattice: Lattice, keys: np.ndarray, k: int) -> Samples:
     That chance is conditional on the score of the next best path, so ``probability / inclusion``
     is an unbiased importance weight (Kool, van Hoof and Welling, "Stochastic beams", 2019).
     """
+    (text, *found, _), following = _search(lattice, keys, k, _gumbel(keys, 0))
+    return Samples(text, *found, _log_inclusion(found[-1] - following[text]))
+
+
+def sample_long_text(
+    model: PieceModel, text: pa.Array, key: np.ndarray, alpha: float, k: int, stretch_bytes: int
+) -> Samples:
+    """Like ``sample_paths`` for one text, holding the lattice of only one stretch at a time.
+
+    A partial path scores as its best completion does, so the ``k + 1`` best at the end of a
+    stretch are the beginnings of all the ``k + 1`` best paths.
+    """
+    paths, log_probs, scores = [()], np.zeros(1), _gumbel(key, 0)
+    for stretch in model.stretches(flat_bytes(model.prefixed(text))[0], stretch_bytes):
+        lattice, key = Lattice(model, pa.array([stretch] * len(paths)), alpha), mix(~key)
+        keys = mix(key + np.arange(len(paths), dtype=np.uint64))
+        (parent, _, ids, *found), _ = _search(lattice, keys, k + 1, scores - log_probs)
+        found = np.array(found) + log_probs[parent]
+        best = np.argsort(-found[1], kind="stable")[: k + 1]
+        log_probs, scores = found[:, best]
+        paths = [(*paths[parent[at]], ids[at].as_py()) for at in best]
+    ranks, ids = np.arange(len(paths[:k])), pa.array(map(b"".join, paths[:k]), pa.large_binary())
+    inclusion = _log_inclusion(log_probs[:k] - scores[k:].max(initial=-np.inf))
+    return Samples(np.zeros_like(ranks), ranks, ids, log_probs[:k], inclusion)
+
+
+def _search(
+    lattice: Lattice, keys: np.ndarray, k: int, scores: np.ndarray
+) -> tuple[tuple, np.ndarray]:
+    """Given the ``scores`` of the best paths: the text, rank, ids, log probability and score of the
+    ``k`` best, and each text's next best score."""
     starts, ends = lattice.bounds[:-1], lattice.bounds[1:]
     costs = np.rint(-lattice.log_prob / _UNIT).astype(np.int64)
     best = queue = _Branches(*(np.zeros(0, kind) for kind in (int, float, int, int, int)))
-    scores, origins = _gumbel(keys, np.zeros_like(starts)), starts
-    paths, found = [], []
+    origins, paths, found = starts, [], []
     for rank in range(k):
         keys = mix(keys + np.uint64(1))
         taken = lattice.walk(keys, origins)
@@ -81,7 +111,8 @@ def sample_paths(lattice: Lattice, keys: np.ndarray, k: int) -> Samples:
         spent = np.r_[0, np.cumsum(costs[edges])]
         alive = np.flatnonzero(scores > -np.inf)
         ids = cut_values(lattice.piece[edges], steps).take(alive)
-        found.append((alive, np.full(len(alive), rank), ids, -_UNIT * np.diff(spent[steps])[alive]))
+        log_prob = -_UNIT * np.diff(spent[steps])[alive]
+        found.append((ids, alive, np.full(len(alive), rank), log_prob, scores[alive]))
 
         fresh = np.searchsorted(at, origins)
         horizon = np.minimum(np.searchsorted(spent, spent[fresh] + _HORIZON), steps[1:])
@@ -100,13 +131,15 @@ def sample_paths(lattice: Lattice, keys: np.ndarray, k: int) -> Samples:
         scores, origins = np.full(len(keys), -np.inf), ends.copy()
         scores[best.text], origins[best.text] = best.score, best.at + lattice.length[best.edge]
 
-    texts, ranks, ids, log_probs = zip(*found)
-    order = np.argsort(np.concatenate(texts), kind="stable")
-    text, rank, log_prob = (np.concatenate(values)[order] for values in (texts, ranks, log_probs))
-    margin = log_prob - scores[text]
-    inclusion = np.where(margin < -40, margin, np.log(-np.expm1(-np.exp(margin.clip(-40, 40)))))
-    return Samples(text, rank, pa.concat_arrays(ids).take(order), log_prob, inclusion)
+    ids, *numbers = zip(*found)
+    order = np.argsort(np.concatenate(numbers[0]), kind="stable")
+    text, rank, *values = (np.concatenate(values)[order] for values in numbers)
+    return (text, rank, pa.concat_arrays(ids).take(order), *values), scores
+
+
+def _log_inclusion(margin: np.ndarray) -> np.ndarray:
+    return np.where(margin < -40, margin, np.log(-np.expm1(-np.exp(margin.clip(-40, 40)))))
 
 
-def _gumbel(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
+def _gumbel(keys: np.ndarray, counters: np.ndarray | int) -> np.ndarray:
     return -np.log(-np.log(uniform(keys.view(np.int64) + counters)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import deque
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -12,8 +15,8 @@ from sentencepiece import SentencePieceProcessor
 from emberline.kernels.arrays import expand_ranges, owners_of, starts_of
 from emberline.llm.kernels.texts import cut_values, flat_bytes, mix
 
-# A longer run without a space is cut about this often, which bounds the passes over a chunk.
-WORD_BYTES = 512
+# Words of up to this many bytes advance together. Longer ones are gone through one at a time.
+_LOCKSTEP_BYTES = 512
 
 
 def uniform(seeds: np.ndarray) -> np.ndarray:
@@ -68,6 +71,27 @@ class PieceModel:
             children[nodes[path[:-1]], path[-1]] = node
         return children, np.array([pieces.get(path, -1) for path in nodes], np.int32)
 
+    @cached_property
+    def _joins(self) -> np.ndarray:
+        """For each two bytes, whether a piece has them in a row."""
+        data, bounds = flat_bytes(self.spellings)
+        inner, joins = np.setdiff1d(np.arange(len(data)), bounds), np.zeros(1 << 16, bool)
+        joins[data[inner - 1].astype(np.uint16) << 8 | data[inner]] = True
+        return joins
+
+    def is_gap(self, data: np.ndarray) -> np.ndarray:
+        """For each byte but the first, whether it starts a piece in every segmentation."""
+        return ~self._joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+    def stretches(self, data: np.ndarray, size: int) -> Iterator[bytes]:
+        """Parts of about ``size`` bytes, or of more where no gap ends them sooner."""
+        start = 0
+        for at in range(size, len(data), size):
+            for gap in np.flatnonzero(self.is_gap(data[at - 1 : at + size]))[:1]:
+                yield data[start : at + gap].tobytes()
+                start = at + gap
+        yield data[start:].tobytes()
+
     def prefixed(self, texts: pa.Array) -> pa.Array:
         """The bytes to be spelt for each text: the model's prefix and itself, unless empty."""
         joined = pc.binary_join_element_wise(self.prefix, texts.cast(pa.string()), "")
@@ -85,15 +109,20 @@ class PieceModel:
 class Lattice:
     """The pieces that can start at each byte of the texts, which lie between ``bounds``.
 
-    No piece spans words, so the lattice of a text is a chain of those of its words, and equal words
-    share one. Its nodes are the bytes of the distinct words. Edge ``e`` leaves ``node[e]`` with
-    ``piece[e]``, and ``log_prob[e]`` is the chance that a path which gets there takes it. The edges
-    of a node are the ``degree`` many from ``first`` on.
+    A word lies between two gaps that no piece spans, so the lattice of a text is a chain of those
+    of its words, and equal words share one. Binary texts are spelt without the model's prefix.
+
+    The nodes are the bytes of the distinct words. Edge ``e`` leaves ``node[e]`` with ``piece[e]``,
+    and ``log_prob[e]`` is the chance that a path which gets there takes it. The edges of a node are
+    the ``degree`` many from ``first`` on.
     """
 
     def __init__(self, model: PieceModel, texts: pa.Array, alpha: float) -> None:
-        data, self.bounds = flat_bytes(model.prefixed(texts))
-        self._cuts = _word_cuts(data, self.bounds)
+        is_spelt = pa.types.is_binary(texts.type)
+        data, self.bounds = flat_bytes(texts if is_spelt else model.prefixed(texts))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1], is_cut[self.bounds] = model.is_gap(data), True
+        self._cuts = np.flatnonzero(is_cut)
         words = cut_values(data, self._cuts).dictionary_encode()
         letters, word_bounds = flat_bytes(words.dictionary)
         self._to_node = word_bounds[words.indices.to_numpy()] - self._cuts[:-1]
@@ -110,7 +139,10 @@ class Lattice:
         """The backward pass: weigh each edge by all the ways from it to the end of its word."""
         # The end of a word is the start of the next, whose own total is never needed and stays 0.
         rest, target = np.zeros(len(self.degree) + 1), self.node + self.length
-        starts, nodes = word_bounds[:-1], word_bounds[1:] - 1
+        is_long = np.diff(word_bounds) > _LOCKSTEP_BYTES
+        for word in np.flatnonzero(is_long):
+            self._normalise_word(weights, *word_bounds[word : word + 2])
+        starts, nodes = word_bounds[:-1][~is_long], word_bounds[1:][~is_long] - 1
         while len(nodes):
             owner, edges = expand_ranges(self.first[nodes], self.degree[nodes])
             through = weights[edges] + rest[target[edges]]
@@ -124,40 +156,51 @@ class Lattice:
             nodes -= 1
         return weights
 
+    def _normalise_word(self, weights: np.ndarray, start: int, stop: int) -> None:
+        rest = deque([0.0], maxlen=np.iinfo(self.length.dtype).max)
+        arrays = self.first, self.degree, self.length, weights
+        first, degree, length, weight = map(memoryview, arrays)
+        for node in reversed(range(start, stop)):
+            edges = range(first[node], first[node] + degree[node])
+            through = [weight[edge] + rest[length[edge] - 1] for edge in edges]
+            top = max(through)
+            rest.appendleft(top + math.log(sum(math.exp(each - top) for each in through)))
+            for edge, each in zip(edges, through):
+                weight[edge] = each - rest[0]
+
     def walk(self, keys: np.ndarray, origins: np.ndarray) -> np.ndarray:
         """Draw a path from each text's origin to its end: the edge taken at each byte, or -1."""
         taken = np.full(self.bounds[-1], -1, np.int32)
         seeds = (keys.view(np.int64) - self.bounds[:-1])[self._text]
         at, ends = np.maximum(self._cuts[:-1], origins[self._text]), self._cuts[1:]
         to_node = self._to_node
+        for word in np.flatnonzero(ends - at > _LOCKSTEP_BYTES):
+            every = np.arange(at[word], ends[word])
+            edges = self._draw(every + to_node[word], every + seeds[word])
+            step, lengths = 0, memoryview(self.length[edges])
+            while step < len(edges):
+                taken[every[step]] = edges[step]
+                step += lengths[step]
+            at[word] = ends[word]
         while len(going := np.flatnonzero(at < ends)):
             if len(going) < len(at):
                 at, ends, seeds, to_node = at[going], ends[going], seeds[going], to_node[going]
-            edge = self.first[at + to_node]
-            left = uniform(seeds + at) - self._chance[edge]
-            moving = np.flatnonzero(left > 0)
-            left, further = left[moving], edge[moving]
-            while len(moving):
-                edge[moving] = further = further + 1
-                left -= self._chance[further]
-                still = np.flatnonzero(left > 0)
-                moving, left, further = moving[still], left[still], further[still]
-            taken[at] = edge
-            at += self.length[edge]
+            taken[at] = edges = self._draw(at + to_node, at + seeds)
+            at += self.length[edges]
         return taken
 
-
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where words begin and end. Spaces belong to the word that follows them."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    word, part = expand_ranges(np.ones(len(cuts) - 1, int), (np.diff(cuts) - 1) // WORD_BYTES)
-    forced = cuts[word] + part * WORD_BYTES
-    while (inside_character := data[forced] & 0xC0 == 0x80).any():
-        forced -= inside_character
-    return np.insert(cuts, word + 1, forced)
+    def _draw(self, nodes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """One edge out of each node, by its chance."""
+        edge = self.first[nodes]
+        left = uniform(seeds) - self._chance[edge]
+        moving = np.flatnonzero(left > 0)
+        left, further = left[moving], edge[moving]
+        while len(moving):
+            edge[moving] = further = further + 1
+            left -= self._chance[further]
+            still = np.flatnonzero(left > 0)
+            moving, left, further = moving[still], left[still], further[still]
+        return edge
 
 
 def _edges(

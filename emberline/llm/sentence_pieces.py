@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.frames import per_text, per_worker, whole_text, with_fields
-from emberline.llm.kernels.gumbel_search import sample_paths
+from emberline.llm.kernels.gumbel_search import sample_long_text, sample_paths
 from emberline.llm.kernels.lattice import Lattice, PieceModel
+from emberline.llm.kernels.texts import byte_lengths
 
 SAMPLES = 3
 ALPHA = 0.5
@@ -43,8 +44,8 @@ def sample_segmentations(
     With ``verify``, each sample is also decoded, and ``round_trip`` tells if that gave its text.
 
     A text with fewer segmentations gives all that it has, each with inclusion 1; a null or empty
-    text has one, without ids. A very long run without a space has a forced boundary about every
-    512 bytes. An empty table stays empty. Nothing is shuffled.
+    text has one, without ids. A very long text is searched stretch by stretch, between places that
+    no piece spans, with the same distribution. An empty table stays empty. Nothing is shuffled.
     """
     if samples < 1 or not 0 <= alpha <= 100:
         raise ValueError("samples must be positive, and alpha between 0 and 100")
@@ -52,8 +53,14 @@ def sample_segmentations(
     added = _SAMPLE | ({"round_trip": "boolean"} if verify else {})
 
     def kernel(texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
-        lattice = Lattice(model(), texts, alpha)
-        text, *values = found = sample_paths(lattice, keys.to_numpy().view(np.uint64), samples)
+        keys = keys.to_numpy().view(np.uint64)
+        # A text longer than a chunk always comes alone.
+        if byte_lengths(texts).max() > _CHUNK_BYTES:
+            stretch = _CHUNK_BYTES // (samples + 1) + 1
+            found = sample_long_text(model(), texts, keys, alpha, samples, stretch)
+        else:
+            found = sample_paths(Lattice(model(), texts, alpha), keys, samples)
+        text, *values = found
         if verify:
             values.append(pc.equal(model().spell(found.ids), model().prefixed(texts).take(text)))
         offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)

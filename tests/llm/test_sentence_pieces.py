@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from emberline.llm import presets
-from emberline.llm.kernels.gumbel_search import sample_paths
+from emberline.llm.kernels.gumbel_search import sample_long_text, sample_paths
 from emberline.llm.kernels.lattice import Lattice, PieceModel
 from emberline.llm.kernels.texts import mix
 from emberline.llm.sentence_pieces import decode_pieces, sample_segmentations
@@ -76,6 +77,49 @@ def test_draws_are_without_replacement_and_weights_unbiased(library, model):
         assert estimate[path] == pytest.approx(chance, abs=0.015)
 
 
+def test_a_long_run_without_spaces_follows_a_plain_forward_backward_pass(library, model):
+    text, rows = "▁" + "information" * 182, 400
+    spans = ((a, b) for a in range(len(text)) for b in range(a + 1, min(a + 20, len(text)) + 1))
+    pieces = ((a, b, library.piece_to_id(text[a:b])) for a, b in spans)
+    edges = [(a, b, 0.5 * model.log_probs[piece]) for a, b, piece in pieces if piece]
+    forward, backward = np.full((2, len(text) + 1), -np.inf)
+    forward[0] = backward[-1] = 0
+    for (a, b, weight), (c, d, later) in zip(edges, reversed(edges)):
+        forward[b] = np.logaddexp(forward[b], forward[a] + weight)
+        backward[c] = np.logaddexp(backward[c], backward[d] + later)
+
+    samples, paths = draw(model, text[1:], 0.5, rows, k=1)
+    exact = [0.5 * model.log_probs[list(path)].sum() - forward[-1] for path in paths]
+    assert samples.log_prob == pytest.approx(exact)
+    ends = np.concatenate([np.cumsum(model.lengths[list(path)]) for path in paths])
+    chances = np.exp(forward + backward - forward[-1])
+    assert np.bincount(ends)[1:] / rows == pytest.approx(chances[1:], abs=0.1)
+
+
+def test_searching_stretch_by_stretch_draws_from_the_same_distribution(library, model):
+    rows, exact = 400, all_segmentations(library, model, "a a a", 0.1)
+    first, estimate = Counter(), Counter()
+    for key in mix(np.arange(rows, dtype=np.uint64))[:, None]:
+        found = sample_long_text(model, pa.array(["a a a"]), key, 0.1, k=2, stretch_bytes=2)
+        paths = [tuple(unpacked(ids)) for ids in found.ids.to_pylist()]
+        assert np.exp(found.log_prob) == pytest.approx([exact[path] for path in paths])
+        assert len(set(paths)) == 2
+        first[paths[0]] += 1 / rows
+        estimate.update(dict(zip(paths, np.exp(found.log_prob - found.log_inclusion) / rows)))
+    for path, chance in exact.items():
+        assert (first[path], estimate[path]) == pytest.approx((chance, chance), abs=0.06)
+
+
+def test_the_memory_for_a_long_text_follows_its_ids_and_not_its_lattice(model):
+    text, key = pa.array([LONG_TEXT[:1_000_000]]), np.ones(1, np.uint64)
+    sample_long_text(model, pa.array(["Builds the tables"]), key, 0.5, 3, 20_000)
+    tracemalloc.start()
+    sample_long_text(model, text, key, 0.5, 3, 20_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25 * text.nbytes
+
+
 def test_samples_are_distinct_and_decode_to_their_text(spark, library):
     texts = [*ODD_TEXTS, LONG_TEXT, *map(prose, range(20))]
     docs = with_clashes(documents(spark, texts), "ids", "decoded", "sample_rank")

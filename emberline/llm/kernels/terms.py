@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from emberline.llm.kernels.texts import cut_values, flat_bytes, sorted_distinct, split_words
+from emberline.kernels.arrays import starts_of
+from emberline.llm.kernels.texts import Parts, cut_values, flat_bytes, sorted_distinct, split_words
 
 # A stem is written as that many first letters and a star.
 STEM_LETTERS = 5
@@ -27,6 +28,30 @@ def find_terms(
 
     With ``known`` terms, only those are looked for.
     """
+    words, found, terms = _terms_of_words(texts, known)
+    pairs = sorted_distinct((words.text * len(terms) + found)[found >= 0])
+    return *np.divmod(pairs, max(len(terms), 1)), terms
+
+
+def heaviest_windows(
+    texts: pa.Array, known: pa.Array, weights: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the most that the distinct terms of a window weigh, and its number of windows.
+
+    Windows have ``width`` words, overlap by half and cover the whole text.
+    """
+    words, found, _ = _terms_of_words(texts, known)
+    stride, at = width // 2, np.nonzero(found >= 0)[1]
+    windows, text = np.maximum((words.counts - 1) // stride, 1), words.text[at]
+    half, first = (at - starts_of(words.counts)[text]) // stride, starts_of(windows)
+    both = first[text] + np.clip([half - 1, half], 0, windows[text] - 1)
+    pairs = sorted_distinct((both * len(known) + found[found >= 0]).ravel())
+    window, term = np.divmod(pairs, max(len(known), 1))
+    return np.maximum.reduceat(np.bincount(window, weights[term], windows.sum()), first), windows
+
+
+def _terms_of_words(texts: pa.Array, known: pa.Array | None) -> tuple[Parts, np.ndarray, pa.Array]:
+    """The words, the numbers of their two terms or -1, and the terms by number."""
     data, bounds = flat_bytes(texts)
     folded = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
     words = split_words(cut_values(folded, bounds).cast(pa.string()))
@@ -41,6 +66,4 @@ def find_terms(
     )
     terms = forms.drop_null().unique() if known is None else known
     numbers = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(2, len(whole))
-    found = numbers[:, words.code]
-    pairs = sorted_distinct((words.text * len(terms) + found)[found >= 0])
-    return *np.divmod(pairs, max(len(terms), 1)), terms
+    return words, numbers[:, words.code], terms

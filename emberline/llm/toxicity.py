@@ -5,6 +5,8 @@ towards toxicity, so clean text around an insult does not dilute it. Abuse often
 that it targets, which teaches a plain classifier to flag neutral mentions as well. Here the
 identity terms of the labelled sentences are swapped, and any change in score is penalised (Garg et
 al., "Counterfactual fairness in text classification through robustness", 2019).
+
+A long text is judged by its worst window, so that faint hints do not add up over a whole book.
 """
 
 from __future__ import annotations
@@ -22,15 +24,15 @@ from pyspark.sql import functions as F
 from emberline.llm.frames import id_and_text, per_text, whole_text
 from emberline.llm.identities import IDENTITY_TERMS, counterfactuals
 from emberline.llm.kernels.logistic import SparseRows, fit_paired_logistic, sigmoid
-from emberline.llm.kernels.terms import STEM_LETTERS, find_terms
+from emberline.llm.kernels.terms import STEM_LETTERS, find_terms, heaviest_windows
 from emberline.llm.kernels.texts import in_chunks
 from emberline.llm.labels import bounded_sample, usable_labels
 from emberline.session import materialize, store
 
-# The bounds on the training sample, and on the terms of a model.
+# The bound on the training sample.
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 20_000
 TOXIC_SCORE = 0.5
+WINDOW_WORDS = 1024
 
 _RIDGE = 0.01
 _DROPOUT_COPIES = 4
@@ -39,19 +41,24 @@ _STANDARD_ERRORS = 2
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is ``bias`` plus the weight of each distinct term that it contains."""
+    """The logit of a text is ``bias`` plus the weights of the distinct terms in its worst window.
+
+    ``noise`` is what terms weigh on average in a clean text that has any. By chance alone, the
+    worst of n windows weighs about ``noise * log(n)`` more than one does, so that is taken off.
+    """
 
     weights: dict[str, float]
     bias: float
+    noise: float = 0.0
 
     def score(self) -> Column:
         """The probability that a row's ``text`` is toxic."""
         terms = pa.array(list(self.weights), pa.string())
-        weights, bias = np.array(list(self.weights.values())), self.bias
+        weights, bias, noise = np.array(list(self.weights.values())), self.bias, self.noise
 
         def kernel(texts: pa.Array) -> list[np.ndarray]:
-            text, term, _ = find_terms(texts, terms)
-            return [sigmoid(bias + np.bincount(text, weights[term], len(texts)))]
+            worst, windows = heaviest_windows(texts, terms, weights, WINDOW_WORDS)
+            return [sigmoid(bias + np.maximum(worst - noise * np.log(windows), 0))]
 
         return per_text(kernel, "score double", whole_text())["score"]
 
@@ -60,7 +67,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``TOXIC_SCORE`` up, without a shuffle.
 
     Only the text enters a score. Null and empty texts get the lowest score that the model gives.
-    Repeated rows get the same verdict, ids may be null, and an empty table stays empty.
+    Every window of a long text is scored, and length alone makes none toxic. Repeated rows get the
+    same verdict, ids may be null, and an empty table stays empty.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
@@ -77,7 +85,6 @@ def fit_toxicity_model(
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that have a ``label``; 1 is toxic.
@@ -92,7 +99,7 @@ def fit_toxicity_model(
     if not n_toxic or not n_clean:
         return ToxicityModel({}, -math.log(n_clean + 2))
 
-    evidence = _telling_terms(examples, n_toxic / n_clean, max_terms)
+    evidence = _telling_terms(examples, n_toxic / n_clean)
     kernel = partial(_term_lists, known=pa.array(list(evidence), pa.string()))
 
     def terms_of(name: str) -> Column:
@@ -101,18 +108,22 @@ def fit_toxicity_model(
     rows = _tally(examples.select(terms_of("text"), "label"))
     swaps = counterfactuals(examples, identity_terms)
     pairs = _tally(swaps.select(terms_of("sentence"), terms_of("swapped")))
+    sample = SparseRows.from_lists(rows["text"], rows["count"])
     weights, bias = fit_paired_logistic(
         # Insults come in company. Dropout teaches that each of them suffices alone.
-        SparseRows.from_lists(rows["text"], rows["count"]).with_dropout(_DROPOUT_COPIES, seed),
+        sample.with_dropout(_DROPOUT_COPIES, seed),
         np.tile(rows["label"].to_numpy(), _DROPOUT_COPIES + 1),
         _RIDGE / np.array(list(evidence.values())) ** 4,
         tuple(SparseRows.from_lists(pairs[name], pairs["count"]) for name in swaps.columns),
         pairing,
     )
-    return ToxicityModel({t: w for t, w in zip(evidence, weights.tolist()) if w > 0}, bias)
+    sums = sample.times(weights)
+    hinted = sample.weight * ((rows["label"].to_numpy() == 0) & (sums > 0) & (sums < -bias))
+    noise = float(sums @ hinted / max(hinted.sum(), 1))
+    return ToxicityModel({t: w for t, w in zip(evidence, weights.tolist()) if w > 0}, bias, noise)
 
 
-def _telling_terms(examples: DataFrame, odds: float, most: int) -> dict[str, float]:
+def _telling_terms(examples: DataFrame, odds: float) -> dict[str, float]:
     """The terms that surely double the ``odds`` of toxicity, with the least share they suggest."""
     toxic, texts, z = F.col("toxic"), F.col("texts"), _STANDARD_ERRORS
     spread = z * F.sqrt(toxic * (texts - toxic) / texts + z * z / 4)
@@ -123,10 +134,9 @@ def _telling_terms(examples: DataFrame, odds: float, most: int) -> dict[str, flo
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         .withColumn("share", wilson_bound)
         .where((toxic > 1) & (F.col("share") > 2 * odds / (1 + 2 * odds)))
-        .orderBy(F.desc("share"), "term")
-        .limit(most)
         .collect()
     )
+    found.sort(key=lambda row: (-row.share, row.term))
     # A stem seen only as one word is no evidence about the other words that begin like it.
     as_stems = {(f"{row.term[:STEM_LETTERS]}*", row.toxic) for row in found if row.term[-1] != "*"}
     return {row.term: row.share for row in found if (row.term, row.toxic) not in as_stems}

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from emberline.llm import presets, queries
 from emberline.llm.identities import counterfactuals
+from emberline.llm.kernels.logistic import SparseRows, fit_paired_logistic
+from emberline.llm.kernels.style import style_features
 from emberline.llm.labels import bounded_sample, usable_labels
 from emberline.llm.quality import (
     bradley_terry,
@@ -18,9 +23,17 @@ from emberline.llm.quality import (
     quality_features,
     score_quality,
 )
-from emberline.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from emberline.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 from emberline.sources.tables import small_table
-from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, prose, rows_of, with_clashes
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_of,
+    with_clashes,
+    words_of,
+)
 
 
 def labels(spark, values: list, ids: list | None = None):
@@ -128,3 +141,62 @@ def test_pairing_stops_false_alarms_on_neutral_mentions(spark):
 
     assert verdicts(pairing=0) == [1, 1, 1, 1, 1, 1] + [0] * len(ODD_TEXTS)
     assert verdicts(pairing=1) == [0, 0, 0, 1, 1, 1] + [0] * len(ODD_TEXTS)
+
+
+def test_a_book_of_clean_texts_is_clean_until_a_toxic_one_is_put_in(spark, large_data_dir):
+    docs, known = (presets.read_table(spark, large_data_dir, n) for n in ("documents", "labels"))
+    model = fit_toxicity_model(docs, presets.toxicity_labels(spark, large_data_dir))
+    unseen = docs.where(presets.TOXICITY_HOLD_OUT.flag()).join(known, "doc_id")
+    rows = rows_of(score_toxicity(unseen, model).where("predicted = toxic"))
+    clean, toxic = ([row["text"] for row in rows if row["toxic"] == kind] for kind in (0, 1))
+    books = ["\n".join([*clean[:200], inner, *clean[200:400]]) for inner in ("", *toxic[:10])]
+    verdicts = [row["predicted"] for row in rows_of(score_toxicity(documents(spark, books), model))]
+    assert verdicts == [0] + [1] * 10
+
+
+def test_toxicity_scores_equal_a_plain_pass_over_all_windows(spark):
+    texts = ["", prose(1, 1024), prose(1, 1025), prose(2, 6000)]
+    words = re.findall("[a-z]+", " ".join(texts).lower())
+    terms = [*words[::300], words[2048], *(f"{word[:5]}*" for word in words[7::500])]
+    model = ToxicityModel({term: 0.1 + n % 7 / 5 for n, term in enumerate(terms)}, -5.0, 0.3)
+    for row in rows_of(score_toxicity(documents(spark, texts), model)):
+        own = re.findall("[a-z]+", row["text"].lower())
+        windows = [own[at : at + 1024] for at in range(0, max(len(own) - 512, 1), 512)]
+        held = [{*some, *(f"{word[:5]}*" for word in some if len(word) > 4)} for some in windows]
+        worst = max(sum(model.weights.get(term, 0) for term in some) for some in held)
+        logit = -5 + max(worst - 0.3 * math.log(len(windows)), 0)
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
+def test_no_small_step_lowers_the_plain_loss_of_a_paired_fit():
+    draw = np.random.default_rng(0)
+    texts, before, after = (draw.random((rows, 4)) < 0.3 for rows in (300, 20, 20))
+    toxic = draw.random(300) < 1 / (1 + np.exp(2 - texts @ [3, 2, 0, -2]))
+
+    def loss(weights: np.ndarray, bias: float) -> float:
+        misfit = np.log1p(np.exp(np.where(toxic, -1, 1) * (texts @ weights + bias))).sum()
+        changes = before @ weights - after @ weights
+        return misfit + weights @ weights / 2 + 0.2 * changes @ changes
+
+    rows, *pairs = (SparseRows(*np.nonzero(x), np.ones(len(x))) for x in (texts, before, after))
+    weights, bias = fit_paired_logistic(rows, toxic, np.ones(4), pairs, pairing=0.4)
+    for *step, shift in 0.01 * np.r_[np.eye(5), -np.eye(5)]:
+        assert loss(np.maximum(weights + step, 0), bias + shift) >= loss(weights, bias)
+
+
+@pytest.mark.parametrize("text", [*ODD_TEXTS[1:10], "So so so! -- a b c a b c a b, 12 #\nb\nb\nb"])
+def test_style_features_equal_plain_counts(text):
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    n_words, n_bytes = len(words) + 8, len(text.encode()) + 48
+    phrases = list(zip(words, words[1:], words[2:]))
+    again = {at + k for at, own in enumerate(phrases) if own in phrases[:at] for k in range(3)}
+    in_lines = sum(len(line) for at, line in enumerate(lines) if line in lines[:at]) / n_bytes
+    classes = "A-Z", "0-9", ".,;:", "!?", r"#$%&*<>\\^|~"
+    shares = [
+        *(len(re.findall(f"[{members}]", text)) / n_bytes for members in classes),
+        sum(bool(re.fullmatch(r"[!-/:-@\[-`{-~]+", word)) for word in words) / n_words,
+        sum(a == b for a, b in zip(words, words[1:])) / n_words,
+        *(max(len(again) / n_words - in_lines, 0), in_lines, len(lines) / n_words),
+    ]
+    expected = [*map(math.sqrt, shares), n_bytes / n_words / 20, math.log(n_words) / 20]
+    assert style_features(pa.array([text]))[0][0].as_py() == pytest.approx(expected, abs=1e-6)

@@ -16,6 +16,7 @@ from emberline.llm.kernels.encoder import Encoder
 from emberline.llm.kernels.texts import in_chunks
 from emberline.llm.kernels.windows import Piece, SumOfSquares, fill_gaps
 from emberline.llm.vocabulary import Vocabulary
+from emberline.session import broadcast_if_small, materialize
 
 SEQUENCE_TOKENS = 1024
 STREAM_DOCUMENTS = 2048
@@ -23,6 +24,7 @@ STREAM_DOCUMENTS = 2048
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _TOKENS_PER_BATCH = 1 << 21
+_TASK_STREAMS = 32
 
 
 def pack_documents(
@@ -55,16 +57,17 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stream, members in groupby(_encoded(batches, encoder()), key=itemgetter(0)):
             documents = map(itemgetter(1), members)
-            rows = _rows(stream, _windows(documents, capacity, top_up, 2 * stream_documents))
+            rows = _rows(stream, _windows(documents, capacity, top_up))
             while batch := list(islice(rows, _TOKENS_PER_BATCH // capacity + 1)):
                 yield pa.record_batch(list(zip(*batch)), _PIECES)
 
-    streams = docs.count() // stream_documents + 1
-    tasks = min(streams, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    copies, rows = _numbered_copies(id_and_text(docs), stream_documents)
+    streams = rows // stream_documents + 1
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(streams, usual), streams // _TASK_STREAMS)
+    draw = F.xxhash64(F.lit(seed), "doc_id", "copy", F.when(F.isnotnull("copy"), F.col("text")))
     return (
-        id_and_text(docs)
-        .withColumns({"draw": draw, "stream": F.pmod(draw, F.lit(streams))})
+        copies.withColumns({"draw": draw, "stream": F.pmod(draw, F.lit(streams))})
         .repartitionById(tasks, (F.col("stream") % tasks).cast("int"))
         .sortWithinPartitions("stream", "draw", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
@@ -92,6 +95,29 @@ def assemble_sequences(
     )
 
 
+def _numbered_copies(docs: DataFrame, batch: int) -> tuple[DataFrame, int]:
+    """Count the rows, and give those that share an id a ``copy`` number that tells them apart.
+
+    Equal rows are folded into one and unfolded again by many tasks, a ``batch`` at a time.
+    """
+    ids = docs.groupBy("doc_id").count()
+    rows, shared = ids.selectExpr("nvl(sum(count), 0)", "count_if(count > 1)").first()
+    single = docs.withColumn("copy", F.lit(None).cast("long"))
+    if not shared:
+        return single, rows
+    repeated = materialize(ids.where("count > 1").selectExpr("doc_id AS shared_id"))
+    repeated, same = broadcast_if_small(repeated, shared), F.expr("doc_id <=> shared_id")
+    numbered = (
+        docs.join(repeated, same, "left_semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, count - 1, {batch})) AS first")
+        .repartition("doc_id", "text", "first")
+        .selectExpr(*docs.columns, f"explode(sequence(first, least(first + {batch}, count) - 1))")
+    )
+    return single.join(repeated, same, "left_anti").union(numbered), rows
+
+
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int, Piece]]:
     for chunk in in_chunks(batches, "text"):
         ids, bounds = encoder.encode(chunk["text"])
@@ -100,25 +126,17 @@ def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tu
             yield stream, Piece(doc_id, end - start, 0, ids[start:end])
 
 
-def _windows(
-    documents: Iterable[Piece], capacity: int, top_up: bool, close_every: int
-) -> Iterator[list[Piece]]:
-    """The windows of one stream. Closing them now and then bounds the memory of a long one."""
+def _windows(documents: Iterable[Piece], capacity: int, top_up: bool) -> Iterator[list[Piece]]:
+    """The windows of one stream."""
     packer = SumOfSquares(capacity)
-
-    def close() -> list[list[Piece]]:
-        return fill_gaps(packer.close(), capacity) if top_up else packer.close()
-
-    for number, piece in enumerate(documents, 1):
+    for piece in documents:
         while len(piece.ids) > capacity:
             full, piece = piece.cut(capacity)
             yield [full]
         # The copy lets go of the chunk that the ids were encoded with.
         if window := packer.place(piece._replace(ids=piece.ids.copy())):
             yield window
-        if number % close_every == 0:
-            yield from close()
-    yield from close()
+    yield from fill_gaps(packer.close(), capacity) if top_up else packer.close()
 
 
 def _rows(stream: int, windows: Iterable[list[Piece]]) -> Iterator[tuple]:

@@ -15,6 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from pyspark.sql import functions as F
 
 from emberline.llm import presets
 from emberline.llm.kernels.bit_files import BitFile, pack_bits, unpack_bits
@@ -170,3 +171,10 @@ def test_a_larger_id_takes_another_bit_and_an_empty_table_no_file(spark, tmp_pat
         write_token_files(documents(spark, texts), str(tmp_path / name), wide)
         read = read_token_files(spark, str(tmp_path / name)).collect()
         assert [unpacked(row.ids) for row in read] == [[2**16]] * len(texts)
+
+
+def test_copies_of_one_row_are_spread_over_streams(spark):
+    docs = documents(spark, [prose(1, 5)] * 600 + ["other", "single"], [7] * 601 + [8])
+    pieces = pack_documents(docs, presets.vocabulary(), stream_documents=50).where("start = 0")
+    sizes = [row[1] for row in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) == 602 and max(sizes) < 100

@@ -48,7 +48,7 @@ class RunFolder:
 
     def save_config(self, text: str) -> None:
         """Start the run. This fails if the folder already holds one."""
-        if not self.storage.exists(self.path):
+        if not self.storage.find(self.path, "*"):
             self.storage.write_text(f"{self.path}/{_WHOLE_MANIFEST}", "")
         self.storage.write_text(f"{self.path}/{CONFIG_NAME}", text)
 

@@ -144,6 +144,7 @@ def test_logged_samples_without_a_name_are_rendered_too(spark, weekly_imagery, t
     log = table(spark, "no_fire_log", samples)
     written, failed = render_no_fire_thumbnails(log, *weekly_imagery, str(tmp_path), size=4)
     assert failed == 1
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["image.0.png", "image.1.png"]
+    names = sorted(path.name for path in tmp_path.iterdir())
+    assert names == ["_manifest", "image.0.png", "image.1.png"]
     for name, red_sum in rows_of(written, "file_name", "red_sum"):
         assert decode_png((tmp_path / name).read_bytes())[..., 0].sum() == red_sum == 16 * 128

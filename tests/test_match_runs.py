@@ -43,6 +43,7 @@ def test_a_run_writes_settings_log_thumbnails_and_marker(spark, detections, scen
 
     assert (run.logged, run.failed_thumbnails, run.before_mission, run.undated) == (5, 1, 1, 1)
     assert sorted(path.name for path in tmp_path.iterdir()) == [
+        *("_manifest", "_matched", "_numbered"),
         *("config.json", "firms_features.csv", "job_completed"),
         *NAMES[:4],
     ]
@@ -86,7 +87,8 @@ def test_a_stopped_run_continues_with_its_saved_settings(detections, scenes, tmp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(RunFolder, "append_log", stop)
         run_match(detections, scenes, str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["config.json"]
+    names = sorted(path.name for path in tmp_path.iterdir())
+    assert names == ["_manifest", "_matched", "_numbered", "config.json"]
 
     partial = run_match(detections, scenes, str(tmp_path), other, share=0.4)
     assert partial.logged == 2 and not partial.folder.is_complete()

@@ -2,30 +2,35 @@
 
 Every page contributes to its host's wrapper, yet no page is shuffled for it. Pages of one shape are
 summed up where they are read. A host's distinct shapes are then aligned in several tasks, and the
-few wrappers that those make are aligned with each other.
+few wrappers that those make are aligned with each other. Pages then meet their host's wrapper in
+one shuffle, in groups that each read it once. A large host has many such groups.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from emberline.llm.frames import look_up, per_text, unused_name, whole_text
+from emberline.llm.frames import whole_text
 from emberline.llm.kernels.articles import main_text
 from emberline.llm.kernels.texts import in_chunks
 from emberline.llm.kernels.wrappers import Node, add_same_shape, generalise, page_expression, prune
+from emberline.operators.grouping import extended_schema
+from emberline.session import materialize
 
 # Tasks among which the shapes of one host are divided.
 SALTS = 32
-# Most wrappers that are broadcast, each of at most ``MAX_NODES`` nodes or about 100 KB.
-HOT_HOSTS = 500
+# About how many pages of a divided host share a copy of its wrapper, and most hosts to divide.
+GROUP_PAGES = 256
+_DIVIDED_HOSTS = 200_000
 
 _PARTIAL = "host string, shape long, wrapper string"
 _ROWS_PER_BATCH = 256
@@ -52,43 +57,55 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     A page, or part of one, that no wrapper knows is judged by its own markup. Null or empty HTML
     gives an empty text. Pages without a host in their URL share one wrapper. Repeated rows get the
-    same text, and an empty table stays empty. The pages of large hosts are not shuffled.
+    same text, and an empty table stays empty. Pages may be of any length and depth.
     """
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    table = wrappers.selectExpr("host AS key", "pages AS uses", "wrapper AS value")
-    wrapper = unused_name(pages, "wrapper")
-    text = per_text(_extract, "text string", whole_text("html"), F.col(wrapper))["text"]
+    wrappers, seen = infer_wrappers(pages) if wrappers is None else wrappers, Observation()
+    known = materialize(wrappers.drop("expression").observe(seen, F.sum("pages").alias("pages")))
+    is_large = F.col("pages") > max(GROUP_PAGES, (seen.get["pages"] or 0) // _DIVIDED_HOSTS)
+    salts = F.when(is_large, F.ceil(F.col("pages") / GROUP_PAGES)).otherwise(1)
+    copies = known.select("host", F.explode(F.sequence(F.lit(0), salts - 1)), "wrapper")
+    divided = known.where(is_large).groupBy(F.xxhash64("host")).agg(F.min(salts))
+
+    # Under their positions as names, the caller's columns can clash with nothing.
+    pages = pages.drop("text")
+    own = {f"c{at}": pages[f"`{name.replace('`', '``')}`"] for at, name in enumerate(pages.columns)}
+    rows = pages.select(*(value.alias(name) for name, value in own.items()), _host().alias("host"))
+    plain = (name for name, kind in rows.dtypes if kind in ("string", "int", "bigint"))
+    extract = partial(_extract, html=[name.lower() for name in pages.columns].index("html"))
     return (
-        look_up(pages, _host(), table, wrapper, HOT_HOSTS)
-        .withColumn("text", text)
+        rows.join(F.broadcast(divided.toDF("tag", "salts")), F.expr("tag = xxhash64(host)"), "left")
+        .select(*own, "host", F.nvl(F.pmod(F.xxhash64(*plain), "salts"), F.lit(0)).alias("salt"))
+        .unionByName(copies.toDF("host", "salt", "wrapper"), allowMissingColumns=True)
+        .repartition("host", "salt")
+        .sortWithinPartitions("host", "salt", F.isnull("wrapper"))
+        .mapInArrow(extract, extended_schema(rows.drop("host"), "text string"))
+        .toDF(*pages.columns, "text")
         .withColumn("n_chars", F.length("text").cast("long"))
-        .drop(wrapper)
     )
 
 
 def _host() -> Column:
-    # A host name has at most 253 characters, which also bounds the keys that are broadcast.
-    return F.lower(F.regexp_extract(whole_text("url"), "://([^/?#]{0,300})", 1))
+    return F.lower(F.regexp_extract(whole_text("url"), "://([^/?#]*)", 1))
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, "html"):
         seen: dict[tuple[str, int], Node] = {}
         for host, html in zip(*chunk.to_pydict().values()):
-            page = prune(page_expression(html))
+            page = page_expression(html)
             key = host, xxhash.xxh3_64_intdigest(page.shape().encode()) >> 1
             if seen.setdefault(key, page) is not page:
                 add_same_shape(seen[key], page)
         yield pa.RecordBatch.from_pylist([_row(*key, page) for key, page in seen.items()])
 
 
-def _aligned(partial: DataFrame) -> DataFrame:
+def _aligned(parts: DataFrame) -> DataFrame:
     """Make one wrapper of the rows of each ``host`` and ``salt``, which becomes its ``shape``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (row for chunk in in_chunks(batches, "wrapper") for row in chunk.to_pylist())
+        stored = (row for chunk in in_chunks(batches, "wrapper") for row in chunk.to_pylist())
         done = []
-        for key, rows in groupby(parts, itemgetter("host", "salt")):
+        for key, rows in groupby(stored, itemgetter("host", "salt")):
             shapes = (_summed(same) for _, same in groupby(rows, itemgetter("shape")))
             wrapper = next(shapes)
             for shape in shapes:
@@ -102,12 +119,12 @@ def _aligned(partial: DataFrame) -> DataFrame:
         if done:
             yield pa.RecordBatch.from_pylist(done)
 
-    ordered = partial.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
+    ordered = parts.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
     return ordered.mapInArrow(align, f"{_PARTIAL}, pages long, expression string")
 
 
 def _summed(rows: Iterable[dict]) -> Node:
-    nodes = (Node(*json.loads(row["wrapper"])) for row in rows)
+    nodes = (Node.from_rows(json.loads(row["wrapper"])) for row in rows)
     total = next(nodes)
     for node in nodes:
         add_same_shape(total, node)
@@ -115,11 +132,19 @@ def _summed(rows: Iterable[dict]) -> Node:
 
 
 def _row(host: str, shape: int, wrapper: Node) -> dict:
-    stored = json.dumps(wrapper.to_lists(), separators=(",", ":"))
+    stored = json.dumps(wrapper.to_rows(), separators=(",", ":"))
     return {"host": host, "shape": shape, "wrapper": stored}
 
 
-def _extract(pages: pa.Array, wrappers: pa.Array) -> list[list[str]]:
-    encoded = wrappers.dictionary_encode()
-    known = {at: Node(*json.loads(text)) for at, text in enumerate(encoded.dictionary.to_pylist())}
-    return [list(map(main_text, pages.to_pylist(), map(known.get, encoded.indices.to_pylist())))]
+def _extract(batches: Iterator[pa.RecordBatch], html: int) -> Iterator[pa.RecordBatch]:
+    """Add the text to each page, whose host's wrapper, if it has one, is in a row before it."""
+    current = {}
+    for chunk in in_chunks(batches, html):
+        texts, columns = [], (chunk["host"], chunk["wrapper"], chunk[html].cast(pa.large_binary()))
+        for host, wrapper, page in zip(*(values.to_pylist() for values in columns)):
+            if wrapper:
+                current = {host: Node.from_rows(json.loads(wrapper))}
+            else:
+                texts.append(main_text(str(page or b"", errors="replace"), current.get(host)))
+        pages = chunk.filter(chunk["wrapper"].is_null()).drop_columns(["host", "salt", "wrapper"])
+        yield pages.append_column("text", pa.array(texts, pa.string()))

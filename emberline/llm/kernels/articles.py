@@ -16,10 +16,12 @@ _FURNITURE = {
     "notice", "cookie", "cookies", "consent", "gdpr", "alert", "dialog", "modal", "popup", "hidden",
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
     "form", "search", "login", "signup", "subscribe", "newsletter", "share", "sharing", "social",
-    "comment", "comments", "reply", "replies", "respond", "discussion", "disqus",
+    "comment", "comments", "reply", "replies", "respond", "disqus",
 }
-# Classes such as "has-sidebar" or "category-social" say nothing about what the element is.
-_MODIFIER = re.compile(r"\.(?:[\w-]*-)?(?:has|with|no|layout|tag|category)-[\w-]*")
+# Classes such as "has-sidebar" or "comments-open" say nothing about what the element is.
+_MODIFIER = re.compile(
+    r"\.(?:[\w-]*-)?(?:has|with|no|layout|tag|category)-[\w-]*|\.comments-(?:open|closed)\b"
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # What constants, links, listings and headers weigh beside the slots of plain text.
@@ -28,19 +30,18 @@ _FAINT = 0.02
 _SUBSTANTIAL = 0.25
 # Prose counts this many times if it comes with a main heading, as comments do not.
 _TITLED = 4
-# Pages on which a text inside the article must be the same before it counts as template.
-_TEMPLATE_PAGES = 3
+# In these, a text that every page repeats still belongs to the article, like "Ingredients".
+_SCAFFOLDING = HEADINGS - {"h1"} | {"table", "dl"}
 
 
 class _Region:
     """A node of the page beside its partner in the wrapper, or beside itself if it has none.
 
     ``weight`` is how much changing text the host's pages have there on average. It is the host's
-    and not the page's, so a short article still wins against long comments.
+    and not the page's, so a short article still wins against long comments. Furniture weighs
+    nothing and shows no ``children``; ``full_weight`` and ``parts`` ignore marks by name.
     """
 
-    __slots__ = ("node", "peer", "is_furniture", "is_header", "children", "weight", "is_listing")
-
     def __init__(self, node: Node, peer: Node) -> None:
         self.node, self.peer = node, peer
         words = {node.tag}
@@ -49,85 +50,137 @@ class _Region:
             words = set(map(str.lower, _WORD.findall(_MODIFIER.sub("", node.label))))
         self.is_header = "header" in words
         self.is_furniture = not _FURNITURE.isdisjoint(words) and not _wraps_page(node)
+        self.is_barred = self.is_furniture and (node.tag in _FURNITURE or "hidden" in words)
+        self.parts: list[_Region] = []
         self.children: list[_Region] = []
-        self.weight, self.is_listing = 0.0, False
+        self.titles: list[_Region] = []
+        self.weight = self.full_weight = 0.0
+        self.is_listing = self.is_landmark = self.has_heading = self.shows_heading = False
         if node.chars:
-            faint = node.tag == LINK or peer.is_constant()
-            self.weight = peer.chars / peer.pages * (_FAINT if faint else 1)
-        elif not self.is_furniture:
-            partners = align(peer.children, node.children) if peer is not node else {}
-            self.children = [_Region(child, partners.get(child, child)) for child in node.children]
-            self.weight = sum(child.weight for child in self.children)
-            self.is_listing = _is_listing(peer) or _is_widget(peer)
-            self.weight *= _FAINT if self.is_listing or self.is_header else 1
+            faintness = (node.tag == LINK) + peer.is_constant()
+            self.weight = self.full_weight = peer.chars / peer.pages * _FAINT**faintness
+
+    def sum_up(self) -> None:
+        """Derive from the ``parts``, which must be summed up already, what lies in this element.
+
+        A landmark is, or leads to, what the page itself calls its article. ``titles`` are the main
+        headings, but for that in a lone page's header, which names the site.
+        """
+        tag, peer = self.node.tag, self.peer
+        self.children = [] if self.is_furniture else self.parts
+        self.is_listing = not self.is_barred and (_is_listing(peer) or _is_widget(peer))
+        scale = _FAINT if self.is_listing or self.is_header else 1
+        self.weight = scale * sum([child.weight for child in self.children])
+        self.full_weight = scale * sum([part.full_weight for part in self.parts])
+        is_heading = tag in HEADINGS and not peer.is_constant()
+        self.has_heading = is_heading or any([part.has_heading for part in self.parts])
+        self.shows_heading = is_heading or any([child.shows_heading for child in self.children])
+        if self.is_furniture:
+            self.is_listing = False
+            return
+        leads_on = tag in ("article", "main") or any([c.is_landmark for c in self.children])
+        self.is_landmark = leads_on and peer.occurs != REPEATED
+        self.titles = [self] if tag == "h1" else []
+        for child in self.children:
+            if not (child.is_header and child.peer.pages == 1 and tag == "page"):
+                self.titles += child.titles
 
     def is_prose(self) -> bool:
         return self.node.tag in (TEXT, LINK) or self.node.tag in PROSE
 
-    def landmark(self) -> bool:
-        """Whether this is, or leads to, an element that the page itself calls its article."""
-        if self.is_furniture or self.peer.occurs == REPEATED:
-            return False
-        return self.node.tag in ("article", "main") or any(c.landmark() for c in self.children)
-
-    def titles(self) -> Iterator[_Region]:
-        """The main headings in here, but for a lone page's header, which names the site."""
-        if self.node.tag == "h1":
-            yield self
-        for child in self.children:
-            if not (child.is_header and child.peer.pages == 1 and self.node.tag == "page"):
-                yield from child.titles()
-
     def is_titled(self) -> bool:
         """Whether this holds a changing main heading and more text besides."""
-        heading = sum(title.weight for title in self.titles() if not title.peer.is_constant())
+        heading = sum(title.weight for title in self.titles if title.shows_heading)
         return 0 < heading < self.weight / 2
 
     def positions(self) -> list[int]:
-        return [position for text in self.texts() for position, _ in text.node.blocks]
-
-    def texts(self, headings_only: bool = False) -> Iterator[_Region]:
-        """The texts in here but for furniture, lists of links, and all of a header but headings."""
-        if self.node.chars and not headings_only:
-            yield self
-        is_heading = self.node.tag in HEADINGS
-        headings_only = (headings_only or self.is_header) and not is_heading
-        plain = sum(inner.chars for inner in self.peer.children if inner.tag == TEXT)
-        for child in self.children:
-            if child.node.tag != LINK or child.peer.chars < plain or is_heading:
-                yield from child.texts(headings_only)
+        return [position for text, _ in self.texts() for position, _ in text.node.blocks]
+
+    def texts(self) -> Iterator[tuple[_Region, bool]]:
+        """The texts in here, each with whether it belongs even if it never changes.
+
+        Furniture and lists of links are left out. A header gives only its headings and, unless it
+        is the page's, its paragraphs.
+        """
+        exempt = HEADINGS if self.node.tag == "page" else HEADINGS | {"p"}
+        lasting = _SCAFFOLDING | (PROSE if self.node.tag == "article" else set())
+        pending = [(self, False, False)]
+        while pending:
+            region, is_muted, belongs = pending.pop()
+            tag = region.node.tag
+            if region.node.chars and not is_muted:
+                yield region, belongs
+            is_muted = (is_muted or region.is_header) and tag not in exempt
+            belongs = belongs or tag in lasting
+            plain = sum(inner.chars for inner in region.peer.children if inner.tag == TEXT)
+            takes_links = tag in HEADINGS or belongs and tag in ("td", "th")
+            for child in region.children:
+                if child.node.tag != LINK or child.peer.chars < plain or takes_links:
+                    pending.append((child, is_muted, belongs))
 
 
 def main_text(html: str, wrapper: Node | None) -> str:
     """The blocks of a page's article, one per line. Without a wrapper, the page is its own."""
     page = page_expression(html)
-    region = _Region(page, wrapper or page)
-    texts = {text for part in _article(region) for text in part.texts()}
+    parts = _article(_regions(page, wrapper or page))
+    texts = dict(pair for part in parts for pair in part.texts())
 
-    often = max(_TEMPLATE_PAGES, max((text.peer.pages for text in texts), default=0) / 2)
-    slots = {text for text in texts if text.peer.pages < often or not text.peer.is_constant()}
+    often = max((text.peer.pages for text in texts), default=0) / 2
+    template = {text for text in texts if text.peer.pages >= often and text.peer.is_constant()}
     # If most of an article is constant, the host's pages are copies and it is no template.
-    if 2 * sum(text.peer.chars for text in slots) > sum(text.peer.chars for text in texts):
-        texts = slots
+    if 2 * sum(text.peer.chars for text in template) < sum(text.peer.chars for text in texts):
+        texts = [text for text, belongs in texts.items() if belongs or text not in template]
     return "\n".join(block for _, block in sorted(b for text in texts for b in text.node.blocks))
 
 
+def _regions(page: Node, wrapper: Node) -> _Region:
+    regions = [_Region(page, wrapper)]
+    for region in regions:
+        node, peer = region.node, region.peer
+        if node.children and not region.is_barred:
+            partners = align(peer.children, node.children) if peer is not node else {}
+            region.parts = [_Region(child, partners.get(child, child)) for child in node.children]
+            regions += [part for part in region.parts if not part.node.chars]
+    for region in reversed(regions):
+        region.sum_up()
+    for region in reversed(_way_to_main_slot(regions[0])):
+        region.is_furniture = False
+        region.sum_up()
+    return regions[0]
+
+
+def _way_to_main_slot(page: _Region) -> list[_Region]:
+    """The containers of the host's heaviest slots, as far as no unmarked article lies beside them.
+
+    A class such as "widget" must not hide the only changing text that has a changing heading.
+    """
+    way = [page]
+    while way[-1].parts and not way[-1].is_titled():
+        heaviest = max(way[-1].parts, key=lambda part: part.full_weight)
+        rivals = (part.weight for part in way[-1].parts if part.shows_heading or part.is_landmark)
+        if not heaviest.has_heading or max(rivals, default=0) > _FAINT * heaviest.full_weight:
+            break
+        way.append(heaviest)
+    return way
+
+
 def _article(page: _Region) -> list[_Region]:
     """Descend while one container holds the text; return what is left, with its title and lead."""
-    region, lead, titles = page, [], list(page.titles())
+    region, lead, titles = page, [], page.titles
     while region.node.tag != "article":
         boxes = [c for c in region.children if not c.is_prose() and not c.is_furniture]
         if not boxes:
             break
-        marked = [box for box in boxes if box.landmark()]
+        marked = [box for box in boxes if box.is_landmark]
         best = max(marked or boxes, key=lambda b: b.weight * (_TITLED if b.is_titled() else 1))
         core = [best] if marked else _core(region, boxes, best)
         lead = _lead(region, best) or lead
         if core != [best]:
-            region.children = _spanned(region.children, core)
+            region.parts = _spanned(region.children, core)
+            region.sum_up()
             break
         region = best
-    if region.node.tag == "article" or any(region.titles()):
+    if region.node.tag == "article" or region.titles:
         return [region]
     start = min(region.positions(), default=0)
     earlier = [title for title in titles if any(at < start for at in title.positions())]
@@ -152,7 +205,7 @@ def _core(parent: _Region, boxes: list[_Region], best: _Region) -> list[_Region]
         box
         for box in plain
         if box.node.tag == best.node.tag == "section"
-        or box.weight > least and resemblance(box.node, best.node) == 1
+        or box is not best and box.weight > least and resemblance(box.node, best.node) == 1
     ]
     is_alone = set(alike) <= {best} and best.peer.occurs != REPEATED
     return [best] if is_alone else [best, *alike, *prose]

@@ -9,10 +9,6 @@ from html import unescape
 
 OPEN, CLOSE, TEXT, LINK = "<", ">", "#text", "#link"
 
-# Elements nested deeper than this still separate blocks of text, but open no level of their own.
-MAX_DEPTH = 48
-_LABEL_CHARS = 96
-
 # The HTML elements that start a new block of text, by the part that they play.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PROSE = HEADINGS | {"p", "pre", "blockquote", "ul", "ol", "dl", "figure", "hgroup", "details"}
@@ -46,8 +42,8 @@ _MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_NAMES = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""")
-_HIDDEN = re.compile(r"(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*.?true")
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+_NOT_DISPLAYED = re.compile(r"(?i)display\s*:\s*none")
 
 
 def tokens(html: str) -> Iterator[tuple[str, str]]:
@@ -91,8 +87,7 @@ class _Nesting:
     def start(self, tag: str, attributes: str) -> Iterator[tuple[str, str]]:
         while self.open and self.open[-1] in _ENDS.get(tag, _ENDED_BY_ANY):
             yield from self.end(self.open[-1])
-        if len(self.open) < MAX_DEPTH:
-            yield OPEN, _label(tag, attributes) if attributes else tag
+        yield OPEN, _label(tag, attributes) if attributes else tag
         self.open.append(tag)
         self._counts[tag] += 1
 
@@ -102,8 +97,7 @@ class _Nesting:
         while self._counts[tag] and closed != tag:
             closed = self.open.pop()
             self._counts[closed] -= 1
-            if len(self.open) < MAX_DEPTH:
-                yield CLOSE, closed
+            yield CLOSE, closed
 
 
 def _decoded(text: str) -> str:
@@ -113,9 +107,12 @@ def _decoded(text: str) -> str:
 
 def _label(tag: str, attributes: str) -> str:
     """The tag with its classes, id and role, as in ``div.post.wide``, less any serial numbers."""
+    given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
     names = " ".join(
-        re.sub(r"\d.*" if kind.lower() == "id" else r"(?<=[-_])\d{3,}\b", "", "".join(values))
-        for kind, *values in _NAMES.findall(attributes)
+        re.sub(r"\d.*" if name == "id" else r"(?<=[-_])\d{3,}\b", "", value)
+        for name, value in given.items()
+        if name in ("class", "id", "role")
     )
-    hidden = ["hidden"] if _HIDDEN.search(attributes) else []
-    return ".".join([tag, *hidden, *re.findall(r"[A-Za-z][\w-]*", names, re.ASCII)])[:_LABEL_CHARS]
+    is_hidden = "hidden" in given or given.get("aria-hidden", "").lower() == "true"
+    hidden = ["hidden"] if is_hidden or _NOT_DISPLAYED.search(given.get("style", "")) else []
+    return ".".join([tag, *hidden, *re.findall(r"[A-Za-z][\w-]*", names, re.ASCII)])

@@ -3,26 +3,27 @@
 A wrapper starts as one page and is aligned with the others in turn (Crescenzi, Mecca and Merialdo,
 "RoadRunner", 2001). Where two texts differ, the constant becomes a slot. Where tags differ, the
 surplus becomes a repeated group if it looks like its neighbour, and an optional group if not.
+Nothing here recurses, so pages may be of any depth.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
 from emberline.llm.kernels.markup import CLOSE, ITEMS, LINK, OPEN, PROSE, TEXT, tokens
 
-# The most nodes that a wrapper keeps. Beyond that, its rarest optional groups are forgotten.
-MAX_NODES = 600
+# An optional group on fewer than one in this many pages is no part of their template.
+RARE = 32
 
 # How a node occurs among its siblings: once, once but inside a repeated group, or several times.
 ONCE, IN_GROUP, REPEATED = range(3)
 
 _VARIES = -1
-# More siblings of one label than this are a repeated group, whatever is in them.
-_MAX_ALIKE = 12
+# A node looks for its partner this many namesakes either way from its own place among them.
+_REACH = 12
 _RUNS = PROSE | {TEXT, LINK}
 
 
@@ -36,20 +37,32 @@ class Node:
 
     __slots__ = ("label", "tag", "occurs", "pages", "chars", "checksum", "children", "blocks")
 
-    def __init__(self, label, occurs=ONCE, pages=1, chars=0, checksum=0, children=()) -> None:
+    def __init__(self, label, occurs=ONCE, pages=1, chars=0, checksum=0) -> None:
         self.label, self.tag, self.occurs = label, label.partition(".")[0], occurs
         self.pages, self.chars, self.checksum = pages, chars, checksum
-        self.children: list[Node] = [Node(*child) for child in children]
+        self.children: list[Node] = []
         self.blocks: list[tuple[int, str]] = []
 
-    def to_lists(self) -> list:
-        """The arguments that make this node again, ready for JSON."""
-        children = [child.to_lists() for child in self.children]
-        return [self.label, self.occurs, self.pages, self.chars, self.checksum, children]
+    def to_rows(self) -> list[list]:
+        """The nodes level by level, each with its number of children, ready for JSON."""
+        return [
+            [node.label, node.occurs, node.pages, node.chars, node.checksum, len(node.children)]
+            for node in self.walk()
+        ]
+
+    @classmethod
+    def from_rows(cls, rows: list[list]) -> Node:
+        nodes, first = [cls(*row[:-1]) for row in rows], 1
+        for node, row in zip(nodes, rows):
+            node.children, first = nodes[first : first + row[-1]], first + row[-1]
+        return nodes[0]
 
     def shape(self) -> str:
         """The nesting of the labels."""
-        return f"{self.label}({''.join([child.shape() for child in self.children])})"
+        return " ".join([f"{node.label} {len(node.children)}" for node in self.walk()])
+
+    def inner_labels(self) -> frozenset[str]:
+        return frozenset(inner.label for child in self.children for inner in child.walk())
 
     def walk(self) -> Iterator[Node]:
         """This node and all below it, level by level."""
@@ -65,19 +78,10 @@ class Node:
 
     def expression(self) -> str:
         """The regular expression for what this node contains."""
-
-        def term(node: Node) -> str:
-            inner = f"<{node.label}>{node.expression()}</{node.tag}>"
-            if node.chars:
-                inner = "#constant" if node.is_constant() else node.label
-            return f"({inner})?" if node.pages < self.pages else inner
-
-        def group(nodes: list[Node]) -> str:
-            terms = [t if t[-1] == "?" or len(nodes) == 1 else f"({t})?" for t in map(term, nodes)]
-            return f"({''.join(terms)})+"
-
-        runs = groupby(self.children, lambda node: node.occurs != ONCE)
-        return "".join(group(list(run)) if loop else "".join(map(term, run)) for loop, run in runs)
+        contents: dict[Node, str] = {}
+        for node in reversed(list(self.walk())):
+            contents[node] = _sequence(node, contents)
+        return contents[self]
 
 
 def page_expression(html: str) -> Node:
@@ -100,6 +104,13 @@ def page_expression(html: str) -> Node:
 
 def generalise(ours: Node, theirs: Node, same_pages: bool = False) -> None:
     """Widen ``ours`` to match ``theirs`` as well: from other pages, or another turn of a group."""
+    pending = [(ours, theirs, same_pages)]
+    while pending:
+        pending += reversed(_widen(*pending.pop()))
+
+
+def _widen(ours: Node, theirs: Node, same_pages: bool) -> list[tuple[Node, Node, bool]]:
+    """Generalise one node, and return what is then to be generalised inside it, in order."""
     ours.chars += theirs.chars
     if same_pages:
         ours.pages, ours.occurs = max(ours.pages, theirs.pages), max(ours.occurs, theirs.occurs)
@@ -109,22 +120,23 @@ def generalise(ours: Node, theirs: Node, same_pages: bool = False) -> None:
     else:
         _count_pages(ours, theirs)
     if not theirs.children:
-        return
+        return []
 
-    partners = align(ours.children, theirs.children)
-    merged = _fold_surplus(ours.children, set(partners.values()))
+    partners, inner = align(ours.children, theirs.children), []
+    merged = _fold_surplus(ours.children, set(partners.values()), inner)
     at = 0
-    for child in _fold_surplus(theirs.children, set(partners)):
+    for child in _fold_surplus(theirs.children, set(partners), inner):
         if child not in partners:
             merged.insert(at, child)
             at += 1
             continue
-        generalise(partners[child], child, same_pages)
-        place = merged.index(partners[child])
+        inner.append((partners[child], child, same_pages))
+        place = at if merged[at : at + 1] == [partners[child]] else merged.index(partners[child])
         # Siblings that come in either order can only be turns of one repeated group.
         _group(merged[place:at])
         at = max(at, place + 1)
     ours.children = merged
+    return inner
 
 
 def add_same_shape(ours: Node, theirs: Node) -> None:
@@ -135,12 +147,14 @@ def add_same_shape(ours: Node, theirs: Node) -> None:
 
 
 def prune(wrapper: Node) -> Node:
-    """Keep the ``MAX_NODES`` nodes that most pages have."""
+    """Forget the ``RARE`` groups once they make up most of a wrapper, as ids unique to a page do.
+
+    What is left has at most ``RARE`` times the nodes of an average page, however large that is.
+    """
     nodes = list(wrapper.walk())
-    if len(nodes) > MAX_NODES:
-        kept = set(sorted(nodes, key=lambda node: -node.pages)[:MAX_NODES])
-        for node in kept | {wrapper}:
-            node.children = [child for child in node.children if child in kept]
+    if len(nodes) * wrapper.pages > 2 * RARE * sum(node.pages for node in nodes):
+        for node in nodes:
+            node.children = [one for one in node.children if RARE * one.pages >= wrapper.pages]
     return wrapper
 
 
@@ -158,34 +172,60 @@ def align(ours: list[Node], theirs: list[Node]) -> dict[Node, Node]:
 
 def resemblance(a: Node, b: Node) -> float:
     """The share of the labels inside either node that both have; 0 if their own labels differ."""
-    if a.label != b.label:
-        return 0.0
-    own, other = ({inner.label for node in n.children for inner in node.walk()} for n in (a, b))
+    return _overlap(a.inner_labels(), b.inner_labels()) if a.label == b.label else 0.0
+
+
+def _overlap(own: frozenset[str], other: frozenset[str]) -> float:
     # A page has one main heading, so what holds it is no turn of a group.
     if "h1" in {label.partition(".")[0] for label in own ^ other}:
         return 0.0
     return len(own & other) / len(own | other) if own or other else 1.0
 
 
-def _best_pairs(ours: list[Node], theirs: list[Node]) -> tuple[tuple[Node, Node], ...]:
+def _best_pairs(ours: list[Node], theirs: list[Node]) -> Iterator[tuple[Node, Node]]:
     """Pair namesakes, in order, so that they agree best in structure, text and length."""
-    if len(ours) == len(theirs) == 1:
-        return ((theirs[0], ours[0]),)
+    if len(ours) * len(theirs) <= 1:
+        yield from zip(theirs, ours)
+        return
 
-    def texts(node: Node) -> tuple[set[int], float]:
+    def traits(node: Node) -> tuple[frozenset[str], set[int], float]:
         inside = [inner for inner in node.walk() if inner.chars]
-        return {n.checksum for n in inside} - {_VARIES}, sum(n.chars for n in inside) / node.pages
-
-    others = list(zip(theirs, map(texts, theirs)))
-    row: list[tuple[float, tuple]] = [(0.0, ())] * (len(theirs) + 1)
-    for own, (known, size) in zip(ours, map(texts, ours)):
-        above, row = row, row[:1]
-        for column, (other, (seen, length)) in enumerate(others):
-            gain = resemblance(own, other) + 2 * bool(known & seen)
+        size = sum(inner.chars for inner in inside) / node.pages
+        return node.inner_labels(), {inner.checksum for inner in inside} - {_VARIES}, size
+
+    # The best gain with so many of theirs, and its pairs as a chain from the last to the first.
+    best, others = [(0.0, None)], list(map(traits, theirs))
+    for number, (own, (labels, known, size)) in enumerate(zip(ours, map(traits, ours))):
+        low = max(number * len(theirs) // len(ours) - _REACH, 0)
+        high = min((number + 1) * len(theirs) // len(ours) + _REACH, len(theirs))
+        best += best[-1:] * (high + 1 - len(best))
+        for column, (gain, chain) in enumerate(best[low:high], low):
+            inside, seen, length = others[column]
+            gain += _overlap(labels, inside) + 2 * bool(known & seen)
             gain += (min(size, length) + 1) / (max(size, length) + 1)
-            paired = above[column][0] + gain, (*above[column][1], (other, own))
-            row.append(max(paired, above[column + 1], row[-1], key=lambda option: option[0]))
-    return row[-1][1]
+            options = (gain, (theirs[column], own, chain)), best[column + 1], best[column]
+            best[column + 1] = max(options, key=lambda option: option[0])
+    chain = best[-1][1]
+    while chain:
+        *pair, chain = chain
+        yield pair
+
+
+def _sequence(parent: Node, contents: dict[Node, str]) -> str:
+    """The expression for a node's children, given the ``contents`` of each."""
+
+    def term(node: Node) -> str:
+        inner = f"<{node.label}>{contents.pop(node)}</{node.tag}>"
+        if node.chars:
+            inner = "#constant" if node.is_constant() else node.label
+        return f"({inner})?" if node.pages < parent.pages else inner
+
+    def group(nodes: list[Node]) -> str:
+        terms = [t if t[-1] == "?" or len(nodes) == 1 else f"({t})?" for t in map(term, nodes)]
+        return f"({''.join(terms)})+"
+
+    runs = groupby(parent.children, lambda node: node.occurs != ONCE)
+    return "".join(group(list(run)) if loop else "".join(map(term, run)) for loop, run in runs)
 
 
 def _count_pages(ours: Node, theirs: Node) -> None:
@@ -195,11 +235,6 @@ def _count_pages(ours: Node, theirs: Node) -> None:
         ours.checksum = _VARIES
 
 
-def _repeat(first: Node, again: Node) -> None:
-    generalise(first, again, same_pages=True)
-    first.occurs = REPEATED
-
-
 def _group(nodes: list[Node]) -> None:
     for node in nodes:
         node.occurs = max(node.occurs, IN_GROUP)
@@ -208,32 +243,39 @@ def _group(nodes: list[Node]) -> None:
 def _fold_runs(parent: Node) -> None:
     """Fold each child into an earlier one of its kind; all from there on become one group.
 
-    A few nameless containers stay apart, since they are as likely the regions of a page.
+    Nameless containers are as likely the regions of a page. They stay apart unless their parent is
+    a plain list: an element whose containers are all of one kind.
     """
-    if len(parent.children) < 2:
+    labels = [child.label for child in parent.children]
+    if len(set(labels)) == len(labels):
         return
-    namesakes: defaultdict[str, list[Node]] = defaultdict(list)
-    for child in parent.children:
-        namesakes[child.label].append(child)
-    kinds: defaultdict[str, list[int]] = defaultdict(list)
-    folded: list[Node] = []
+    namesakes = Counter(labels)
+    boxes = [child for child in parent.children if child.tag not in _RUNS]
+    inside = {box: box.inner_labels() for box in boxes if namesakes[box.label] > 1}
+    is_list = parent.tag != "page" and len({(box.label, inside.get(box)) for box in boxes}) == 1
+    folded, place_of, latest, group_ends = [], {}, {}, {}
     for child in parent.children:
-        places = kinds[child.label]
-        if child.tag not in _RUNS and len(places) < _MAX_ALIKE:
-            nameless = child.label == child.tag and child.tag not in ITEMS
-            earlier = [] if nameless and len(namesakes[child.label]) <= _MAX_ALIKE else places
-            places = [at for at in earlier if resemblance(folded[at], child) >= 0.5]
-        if places:
-            _repeat(folded[places[-1]], child)
-            _group(folded[places[-1] :])
-        else:
-            kinds[child.label].append(len(folded))
+        kind = child.label, inside.get(child)
+        place = place_of.get(kind)
+        if child in inside and child.label == child.tag not in ITEMS and not is_list:
+            place = None
+        elif place is None and (last := latest.get(child.label)):
+            place = place_of[last] if _overlap(last[1], kind[1]) >= 0.5 else None
+        if place is None:
+            place_of[kind], latest[child.label] = len(folded), kind
             folded.append(child)
+        else:
+            generalise(folded[place], child, same_pages=True)
+            folded[place].occurs, group_ends[place] = REPEATED, len(folded)
+    reached = 0
+    for start, end in sorted(group_ends.items()):
+        _group(folded[max(start, reached) : end])
+        reached = max(reached, end)
     parent.children = folded
 
 
-def _fold_surplus(nodes: list[Node], paired: set[Node]) -> list[Node]:
-    """Fold each node without a partner into a neighbour that looks like it, if it has one."""
+def _fold_surplus(nodes: list[Node], paired: set[Node], turns: list) -> list[Node]:
+    """Take out each node without a partner that looks like a neighbour, and add it to ``turns``."""
     if len(paired) == len(nodes):
         return nodes
     folded: list[Node] = []
@@ -241,7 +283,8 @@ def _fold_surplus(nodes: list[Node], paired: set[Node]) -> list[Node]:
         neighbours = () if node in paired else (*folded[-1:], *nodes[at + 1 : at + 2])
         twins = [other for other in neighbours if resemblance(other, node) == 1]
         if twins and not node.is_constant() and not twins[0].is_constant():
-            _repeat(twins[0], node)
+            twins[0].occurs = REPEATED
+            turns.append((twins[0], node, True))
         else:
             folded.append(node)
     return folded

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from emberline.llm import html_text
 from emberline.llm.html_text import extract_main_text, infer_wrappers
 from emberline.llm.kernels.articles import main_text
-from emberline.llm.kernels.wrappers import MAX_NODES, generalise, page_expression, prune
+from emberline.llm.kernels.markup import CLOSE, OPEN, tokens
+from emberline.llm.kernels.wrappers import RARE, generalise, page_expression, prune
 from emberline.sources.tables import small_table
 from tests.llm.corpora import LONG_TEXT, prose, rows_of, with_clashes
 
 NOTICE = "This site stores small files on your device, and by reading on you agree to all of that."
 MENU = '<a href="/">Home</a> | <a href="/all">All our stories</a>'
+NAMES = ["".join(random.Random(n).choices("bcfghjk", k=9)) for n in range(2000)]
 
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header>
@@ -47,7 +51,21 @@ LAYOUTS = {
         <p>{advert}</article><article><h3><a href=/2>Two</a></h3><p>{advert}</article></div>""",
     "sections": """<div>{menu}</div><div class=xm><div class=xn><h1>{title}</h1></div>
         <section>{first}</section><section>{rest}</section><div class=xo>{advert}</div></div>""",
+    "widgets": """<div>{menu}</div><div class="widget Blog"><div class=widget-content>
+        <h3>{title}</h3>{first}{rest}</div><div class=comments><h4>{advert}</h4>{remarks}</div>
+        </div><div class="widget Profile"><h2>About us</h2><p>{notice}</div>""",
+    "open": """<nav>{menu}</nav><article class="post comments-open"><h2>{title}</h2>{first}{rest}
+        </article><div id=comments><h3>{advert}</h3>{remarks}{remarks}</div>""",
+    "paper": """<article><header><h1>{title}</h1><div>{advert}</div>{first}</header>
+        <section id=discussion title="the hidden cost">{rest}</section></article>""",
+    "classy": "<article><h1>{title}</h1>{first}<div class='%s ad'>{advert}</div>{rest}</article>"
+    % " ".join(NAMES[:30]),
 }
+LAYOUTS["deep"] = "<div>" * 1500 + LAYOUTS["opaque"]
+LAYOUTS["crowded"] = (
+    f"<div>{''.join(f'<div class={name}><a href=/>{name}</a></div>' for name in NAMES[:700])}</div>"
+    + LAYOUTS["opaque"]
+)
 
 
 def page(layout: str, seed: int) -> tuple[str, str]:
@@ -97,7 +115,8 @@ def test_mismatches_become_slots_optionals_and_repeats(pages, expression):
     assert wrapper_of(*pages).expression() == expression
 
 
-def test_articles_are_found_in_every_layout(spark):
+def test_articles_are_found_in_every_layout(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "GROUP_PAGES", 8)
     built = [(f"https://{name}.test/{n}", *page(name, n)) for name in LAYOUTS for n in range(30)]
     built += [
         ("https://alone.test/", *page("semantic", 3)),
@@ -143,12 +162,36 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html, None) == text
 
 
+@pytest.mark.parametrize("pages", [1, 2, 3, 20])
+def test_constant_headings_and_linked_cells_stay_in_the_article(pages):
+    recipe = """<div>{}</div><div class=xa><h1>{}</h1><h2>{}</h2><table><tr><td><a href=/x>{}</a>
+        <td>{}</table><h2>{}</h2><p>{}</div>"""
+    parts = [
+        (prose(n, 4), "Ingredients", prose(n, 1), "1 cup", "Method", prose(n)) for n in range(pages)
+    ]
+    built = [recipe.format(MENU, *blocks) for blocks in parts]
+    assert main_text(built[0], wrapper_of(*built)) == "\n".join(parts[0])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_expression_matches_every_page_that_it_was_inferred_from(layout):
+    pages = [page(layout, seed)[0] for seed in range(15)]
+    expression = wrapper_of(*pages).expression().replace("#constant", "(#text|#link)")
+    pattern = re.compile(expression.replace(".", r"\.").replace(")+", ")++"))
+    for html in pages:
+        forms = {OPEN: "<{}>", CLOSE: "</{}>"}
+        assert pattern.fullmatch("".join(forms.get(k, k).format(v) for k, v in tokens(html)))
+
+
 def test_a_wrapper_stays_small_and_still_loses_no_text():
-    names = ["".join(random.Random(n).choices("bcfghjk", k=9)) for n in range(2000)]
-    html = "<article>" + "".join(f"<p id={name}>{name}" for name in names)
-    wrapper = prune(wrapper_of(html))
-    assert len(list(wrapper.walk())) <= MAX_NODES
-    assert main_text(html, wrapper).split("\n") == names
+    pages = [f"<article><h1>{name}</h1><p id={name}>{name}" for name in NAMES]
+    wrapper = wrapper_of(pages[0])
+    for html in pages[1:]:
+        generalise(wrapper, page_expression(html))
+        assert len(list(prune(wrapper).walk())) <= 2 * RARE * 6
+    html = "<article>" + "".join(f"<p id={name}>{name}" for name in NAMES)
+    assert main_text(html, wrapper).split("\n") == NAMES
+    assert main_text(html, prune(wrapper_of(html))).split("\n") == NAMES
 
 
 SOUP = ["<div>", "</div>", "<div class=a>", "<p>", "<li>", "<td>", "<h1>", "<a href>", *"<xy"]

@@ -4,13 +4,17 @@ Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return t
 they keep, with all their columns. The classifiers learn from the folder's labelled documents, and
 judge whatever documents their stage is given.
 
-A null text counts as empty, an empty table stays empty, and of repeated rows one is left after the
-exact duplicates are gone. The operators' docstrings have the details.
+In every stage, a null text counts as empty, a long text is read whole, an empty table stays empty,
+and extra columns pass unchanged, whatever their names. Ties go to the smallest id, and of repeated
+rows one is left after the exact duplicates are gone. The operators' docstrings have the details.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.llm import presets
 from emberline.llm.exact_dedup import drop_exact_copies
@@ -64,13 +68,24 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Pass the folder's documents through all stages and return the packed pieces.
 
     Each stage is stored as a Parquet table of its name in ``output_dir``, by default a new folder
-    under ``spark.checkpoint.dir``. Given the folder of a stopped run, the finished stages are kept.
+    under ``spark.checkpoint.dir``. Given the folder of an earlier run, a finished stage is kept
+    unless the files that it was made from have changed.
     """
-    output_dir = output_dir or new_workspace(spark, "corpus")
-    docs = presets.read_table(spark, sf_dir, "documents")
+    output_dir, storage = output_dir or new_workspace(spark, "corpus"), Storage(spark)
+    given = [presets.read_table(spark, sf_dir, name) for name in ("documents", "labels")]
+    docs = given[0]
     for name, stage in STAGES:
         table = f"{output_dir}/{name}"
-        if not Storage(spark).is_committed(table):
+        stamp = f"{table}/_made-from-{_fingerprint(docs, *given)}"
+        if not storage.exists(stamp):
             write_table(stage(spark, docs, sf_dir), table)
+            storage.write_text(stamp, "")
         docs = spark.read.parquet(table)
     return docs
+
+
+def _fingerprint(*tables: DataFrame) -> str:
+    """Changes with the name, size or time of any file of the tables, whose columns are not read."""
+    file = F.xxhash64(*(f"_metadata.file_{part}" for part in ("name", "size", "modification_time")))
+    files = reduce(DataFrame.union, (table.select(file.alias("file")) for table in tables))
+    return files.distinct().selectExpr("hex(nvl(bit_xor(file), 0))").first()[0]

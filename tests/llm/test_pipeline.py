@@ -86,3 +86,12 @@ def test_each_stage_removes_its_own_cases_and_a_stopped_run_continues(spark, tmp
         assert [row["doc_id"] for row in rows_of(table)] == sorted(kept)
     tokens = dict(pieces.groupBy("doc_id").sum("length").collect())
     assert tokens == dict(enumerate(map(len, token_ids(clean))))
+
+
+def test_finished_stages_are_made_again_once_the_documents_change(spark, tmp_path, monkeypatch):
+    stages = [(name, lambda _spark, docs, _folder: docs) for name in ("first", "second")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    spark.range(1).write.parquet(str(tmp_path / "labels.parquet"))
+    for rows in (1, 2):
+        documents(spark, ["more"]).write.parquet(str(tmp_path / "documents.parquet"), "append")
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output").count() == rows

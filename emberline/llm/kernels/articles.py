@@ -8,15 +8,16 @@ from collections.abc import Iterator
 from emberline.llm.kernels.markup import HEADINGS, LINK, PROSE, TEXT
 from emberline.llm.kernels.wrappers import REPEATED, Node, align, page_expression, resemblance
 
-# Words by which tags, classes, ids and roles mark what is not part of an article.
-_FURNITURE = {
+# Words by which tags, classes, ids and roles mark what is not part of an article. The first are
+# trusted even where they hide most of a host's text.
+_NEVER_ARTICLE = {"hidden", "comment", "comments", "reply", "replies", "respond", "disqus"}
+_FURNITURE = _NEVER_ARTICLE | {
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager",
     "masthead", "banner", "topbar", "toolbar", "footer", "contentinfo", "copyright",
     "aside", "sidebar", "complementary", "widget", "related", "recommended", "tags",
-    "notice", "cookie", "cookies", "consent", "gdpr", "alert", "dialog", "modal", "popup", "hidden",
+    "notice", "cookie", "cookies", "consent", "gdpr", "alert", "dialog", "modal", "popup",
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
     "form", "search", "login", "signup", "subscribe", "newsletter", "share", "sharing", "social",
-    "comment", "comments", "reply", "replies", "respond", "disqus",
 }
 # Classes such as "has-sidebar" or "comments-open" say nothing about what the element is.
 _MODIFIER = re.compile(
@@ -39,7 +40,7 @@ class _Region:
 
     ``weight`` is how much changing text the host's pages have there on average. It is the host's
     and not the page's, so a short article still wins against long comments. Furniture weighs
-    nothing and shows no ``children``; ``full_weight`` and ``parts`` ignore marks by name.
+    nothing and shows no ``children``; ``full_weight`` and ``parts`` ignore marks that may mislead.
     """
 
     def __init__(self, node: Node, peer: Node) -> None:
@@ -50,7 +51,8 @@ class _Region:
             words = set(map(str.lower, _WORD.findall(_MODIFIER.sub("", node.label))))
         self.is_header = "header" in words
         self.is_furniture = not _FURNITURE.isdisjoint(words) and not _wraps_page(node)
-        self.is_barred = self.is_furniture and (node.tag in _FURNITURE or "hidden" in words)
+        is_certain = node.tag in _FURNITURE or not _NEVER_ARTICLE.isdisjoint(words)
+        self.is_barred = self.is_furniture and is_certain
         self.parts: list[_Region] = []
         self.children: list[_Region] = []
         self.titles: list[_Region] = []

@@ -49,6 +49,8 @@ EXPECTED = {
     queries.repetition_rules: {"kept": 5, "base_failed": 3},
     queries.packed_sequences: {"start = 0": 8, "doc_tokens = 1": 3},
     queries.bit_packed_tokens: {"n_tokens > 1": 5, "n_tokens = 1": 3},
+    queries.collocations: {"a >= 30": 0},
+    queries.deduplicated_lines: {"n_lines = 1": 8, "n_dropped = 0": 8},
     corpus_pipeline.run: {"start = 0": 4, "doc_tokens = 1": 1},
 }
 

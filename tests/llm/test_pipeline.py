@@ -95,3 +95,20 @@ def test_finished_stages_are_made_again_once_the_documents_change(spark, tmp_pat
     for rows in (1, 2):
         documents(spark, ["more"]).write.parquet(str(tmp_path / "documents.parquet"), "append")
         assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output").count() == rows
+
+
+def test_classifier_stages_learn_from_awkward_tables_with_labels_of_both_kinds(spark, tmp_path):
+    # Made up: "blorf" stands for an insult.
+    toxic = [f"{prose(seed)} blorf" for seed in range(40, 52)]
+    junk = [prose(seed).replace(" ", "### ") for seed in range(52, 64)]
+    texts = [*map(prose, range(40)), *toxic, *junk, None, "", prose(0, 50_000), prose(99)]
+    docs = with_clashes(documents(spark, texts * 2, [*range(67), None] * 2), "label", "features")
+    labels = [(n, int(not 52 <= n < 66), int(40 <= n < 52)) for n in range(67)]
+    odd = [(0, None, None), (None, 0, 1), (500, 0, 1), labels[1]]
+    known = small_table(spark, labels + odd, "doc_id long, quality int, toxic int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    known.write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, str(tmp_path))
+    kept = [row["doc_id"] for row in rows_of(docs)]
+    assert kept == [*sorted([*range(40), 66] * 2), None, None]

@@ -61,8 +61,8 @@ def rank_scenes(
     if isinstance(scenes, SceneIndex):
         pairs = scenes.join(points, candidates(scenes.listed(satellites), CELL), satellites, window)
     else:
-        flat = candidates(flatten_scenes(scenes, satellites))
-        pairs = join_scene_candidates(points, flat, satellites, window)
+        flat = flatten_scenes(scenes, satellites)
+        pairs = join_scene_candidates(points, candidates(flat), satellites, window, source=flat)
     per = [*keys, "satellite"] if len(satellites) > 1 else keys
     return earliest_k_scenes(pairs, per, settings.max_images)
 
@@ -139,7 +139,7 @@ def nearest_scene(
     """
     flat = filter_required_bands(flatten_scenes(scenes, [satellite]), satellite.rgb_bands)
     views, window = distinct_views(flat, "grid_size"), hours_to_ms(24 * max_days)
-    pairs = join_scene_candidates(points, views, [satellite], window)
+    pairs = join_scene_candidates(points, views, [satellite], window, source=flat)
     if how == "left":
         pairs = _with_every_point(pairs, points)
     distance = F.expr("abs(time_start_ms - time_ms) AS _distance_ms")
@@ -198,17 +198,18 @@ def sharpest_scenes(
 
     Tiles, swaths and full discs all meet the points in one join, each in cells of its own size.
     """
+    # All scenes pass for those of one satellite, whose finest cells are then their common grid.
     flat = scenes.where("grid_size > 0").select(
         *("scene_id", *BOX, F.expr("properties.time_start AS time_start_ms")),
         (eastward("west", "east") / F.col("grid_size")).alias("pixel_degrees"),
-        F.col("satellite").alias("operator"),
+        F.col("satellite").alias("owner"),
         F.lit(SENTINEL_2.name).alias("satellite"),
     )
-    views = distinct_views(flat, "operator", per=["pixel_degrees"])
-    choice = F.struct("pixel_degrees", "time_start_ms", "scene_id", "operator")
+    views = distinct_views(flat, "owner", per=["pixel_degrees"])
+    choice = F.struct("pixel_degrees", "time_start_ms", "scene_id", "owner")
     return (
         join_scene_candidates(points, views, [SENTINEL_2], hours_to_ms(max_hours))
         .groupBy(key)
         .agg(F.sum("copies").alias("scenes"), F.min(choice).alias("best"))
-        .selectExpr(key, "scenes", "best.scene_id", "best.operator satellite", "best.pixel_degrees")
+        .selectExpr(key, "scenes", "best.scene_id", "best.owner AS satellite", "best.pixel_degrees")
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import lookup
@@ -63,8 +63,10 @@ class SceneGrid:
         """The finest level, and the others at which some of these scenes are listed."""
         if flat.isStreaming:
             return list(range(_LEVELS))
-        coarse = self._levelled(flat).where("_level > 0").select("_level").distinct()
-        return [0, *sorted(level for (level,) in coarse.collect())]
+        coarse, seen = self._levelled(flat).where("_level > 0").select("_level"), Observation()
+        used = coarse.observe(seen, F.expr("nvl(bit_or(shiftleft(1, _level)), 0) | 1 AS bits"))
+        used.write.format("noop").mode("append").save()
+        return [level for level in range(_LEVELS) if seen.get["bits"] >> level & 1]
 
     def place_points(self, points: DataFrame, levels: Sequence[int]) -> DataFrame:
         """One row for the ``CELL`` of each point at each level."""
@@ -110,18 +112,19 @@ def join_scene_candidates(
     satellites: Sequence[Satellite],
     window_ms: int | Column,
     on: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each point with the flat scenes whose box covers it and that start in its window.
 
     ``points`` have ``latitude``, ``longitude`` and ``time_ms``; the window is ``[time_ms -
     window_ms, time_ms + window_ms)``. They pair with scenes of their ``satellite``, or of all
     ``satellites`` if they name none, that also agree in the ``on`` columns. Either side may be a
-    stream.
+    stream. The scenes' boxes are read twice; if ``flat`` comes from a cheaper ``source``, name it.
     """
     if "satellite" not in points.columns:
         points = for_each_satellite(points, satellites)
     grid = SceneGrid.of(satellites, window_ms)
-    listed, levels = grid.list_scenes(flat), grid.levels_of(flat)
+    listed, levels = grid.list_scenes(flat), grid.levels_of(flat if source is None else source)
     placed = grid.place_points(points, levels)
     if len(levels) > 1 and not listed.isStreaming:
         placed = prefilter(placed, listed.select(CELL))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.names import unique_png_name
@@ -21,7 +21,7 @@ from emberline.operators.negatives import (
 )
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
 from emberline.profiles import SENTINEL_2, Satellite
-from emberline.schemas import NO_FIRE_LOG
+from emberline.schemas import NO_FIRE_LOG, PLACE
 from emberline.session import broadcast_if_small, materialize, materialize_counted
 from emberline.settings import THUMB_SIZE
 from emberline.sources.csv_tables import write_csv
@@ -129,17 +129,16 @@ def _collect(
 ) -> tuple[DataFrame, int, int]:
     """Write the images of drawn samples. Returns all of them with their ``scene_id`` and ``ok``,
     the number without a scene, and the number whose thumbnail failed."""
-    matched, seen = nearest_scene(materialize(drawn), scenes, satellite, how="left"), Observation()
-    samples, total = materialize_counted(matched.observe(seen, F.count("scene_id").alias("found")))
-    found = seen.get["found"]
+    drawn, total = materialize_counted(drawn)
+    points, keys = drawn.select("sample_id", *PLACE, "time_ms"), ["sample_id"]
+    matches, found = materialize_counted(nearest_scene(points, scenes, satellite))
+    samples = drawn.join(broadcast_if_small(matches.drop(*PLACE, "time_ms"), found), keys, "left")
     if blocks is None:
         samples, done = samples.withColumn("ok", F.isnotnull("scene_id")), found
     else:
-        with_scene, keys = samples.dropna(subset="scene_id"), ["sample_id"]
         target = folder.storage.qualified(folder.path)
-        rendered, done = materialize_counted(
-            render_thumbnails(with_scene, blocks, [satellite], keys, size, folder=target)
-        )
+        images = samples.dropna(subset="scene_id"), blocks, [satellite], keys, size
+        rendered, done = materialize_counted(render_thumbnails(*images, folder=target))
         samples = with_thumbnail_outcome(samples, broadcast_if_small(rendered, done), keys)
     log.info("Drew %d samples; %d had no scene, %d failed", total, total - found, found - done)
     kept = samples.select(*drawn.drop("time_ms").columns, "scene_id", "ok")

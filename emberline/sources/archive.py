@@ -17,7 +17,13 @@ from pyspark.sql.streaming import DataStreamReader
 from emberline.kernels.folders import write_text_files
 from emberline.operators.archive import Archive
 from emberline.operators.numbering import number_rows
-from emberline.session import broadcast_if_small, lookup_table, materialize_counted, store
+from emberline.session import (
+    broadcast_if_small,
+    lookup_table,
+    materialize_counted,
+    run_together,
+    store,
+)
 from emberline.sources.files import Storage, decoded, glob_escape
 from emberline.sources.tables import small_table
 
@@ -94,9 +100,12 @@ def scan_archive(
     """Read the files below ``folder``; only those whose ``file_name`` is ``wanted`` are opened."""
     wanted = F.lit(True) if wanted is None else wanted
     named = scan_lines(spark.read, folder).withColumn("file_name", file_name_of())
-    files, lines = split_headers(named.where(wanted).drop("file_name"), scratch)
     # An empty file yields no line, so only the listing knows of it.
-    listed = list_archive(spark, folder).where(wanted)
+    (files, lines), listed = run_together(
+        spark,
+        lambda: split_headers(named.where(wanted).drop("file_name"), scratch),
+        lambda: list_archive(spark, folder).where(wanted),
+    )
     return Archive(listed.join(files, "file_name", "left"), lines)
 
 

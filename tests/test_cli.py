@@ -96,7 +96,7 @@ def test_indexed_runs_mosaics_previews_and_their_audit(spark, tmp_path):
     run("audit", runs=tmp_path / "runs", output=tmp_path)
     assert len(list(tmp_path.glob("previews/sentinel-2/*.png"))) == 2
     filtered = sorted(tmp_path.glob("runs/*/firms_features_filtered.csv"))
-    assert [scan_csv(spark, str(path)).count() for path in filtered] == [0, 2]
+    assert [scan_csv(spark, str(path)).count() for path in filtered] == [0, 0, 0, 0, 2]
 
 
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):

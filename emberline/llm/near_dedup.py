@@ -9,14 +9,20 @@
    from their centre rules that out for most, such as pages that fill in one template. Each stray
    that is left becomes a centre for its star, inside tasks of bounded size that list no pairs and
    return only the links that join two components.
-
-So no link is false, and the components are those of all links between documents that share a
-bucket. With the default bands, a pair right at 80% shares none with a probability of about
-1.2e-5, and a pair at 85% with one of 1e-8.
+4. Where that would send each text to many tasks, stars that share documents are pooled, so that a
+   document counts once and not once per star. Crowded pools are then dealt out at random, one task
+   per document. That merges most of a family, and only what is still apart is compared in full.
+
+So no link is false, and none is lost between documents that share a bucket. With the default
+bands, a pair right at 80% shares none with a probability of about 1.2e-5, and a pair at 85% with
+one of 1e-8. A family whose members share their edits but have hardly any links cannot be merged,
+and still sends each text to two tasks per thousand members.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,12 +37,14 @@ from emberline.llm.kernels import minhash
 from emberline.llm.kernels.texts import chunks
 from emberline.operators.components import connected_components
 from emberline.operators.grouping import map_groups
-from emberline.session import lookup_table, materialize_counted, store
+from emberline.session import lookup_table, materialize_counted, scratch_folder, store
 
 # About how many bytes of strays, and how many of other leaves, one task compares at a time.
 SLICE_BYTES = 8 << 20
 # A shorter text counts as this long, so that a slice is bounded in documents too.
-_LEAST_BYTES = 32 << 10
+_LEAST_BYTES = 8 << 10
+# To how many tasks the average undecided text may go before it pays to thin them out.
+_COPIES = 4
 
 
 @dataclass(frozen=True)
@@ -65,15 +73,20 @@ def find_near_copies(
     ``component_id`` is the smallest id that links lead to, and that document is kept. A text with
     fewer words than a shingle is one shingle. A text that is null or has no word, and a row without
     an id, is linked with nothing and kept. Repeated rows are one document and get the same result.
-    Other columns are ignored, and an empty table gives an empty result.
+    Other columns are ignored, and an empty table gives an empty result. The working tables are
+    removed once the result is stored.
     """
-    docs = id_and_text(docs)
+    with scratch_folder(docs.sparkSession) as scratch:
+        return settle(_label(id_and_text(docs), similarity, slice_bytes, scratch))
+
+
+def _label(docs: DataFrame, similarity: Similarity, slice_bytes: int, scratch: str) -> DataFrame:
     kernel = partial(
         minhash.sketch, width=similarity.shingle_words, bands=similarity.bands, rows=similarity.rows
     )
     fields = "n_shingles long, fingerprint binary, buckets array<long>"
     sketched = with_fields(docs, per_text(kernel, fields, F.col("text")))
-    sketches = store(sketched.drop("text"), "sketches")
+    sketches = store(sketched.drop("text"), "sketches", scratch=scratch)
     linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = store(
         sketches.where(linkable)
@@ -84,9 +97,10 @@ def find_near_copies(
             F.first("buckets").alias("buckets"),
         ),
         "sets",
+        scratch=scratch,
     )
 
-    components = _link(docs, star_edges(sets), similarity, slice_bytes)
+    components = _link(docs, star_edges(sets), similarity, slice_bytes, scratch)
     by_set = sets.join(components, "doc_id", "left").selectExpr(
         "fingerprint AS key", "uses", "coalesce(component_id, doc_id) AS value"
     )
@@ -136,22 +150,26 @@ def star_edges(sets: DataFrame) -> DataFrame:
     )
 
 
-def _link(docs: DataFrame, edges: DataFrame, similarity: Similarity, slice_bytes: int) -> DataFrame:
+def _link(
+    docs: DataFrame, edges: DataFrame, similarity: Similarity, slice_bytes: int, scratch: str
+) -> DataFrame:
     """The ``component_id`` of each ``doc_id`` that has a link."""
     edges = settle(edges)
     wanted = edges.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-    texts = store(docs.join(lookup_table(wanted), "doc_id", "left_semi"), "candidates")
+    candidates = docs.join(lookup_table(wanted), "doc_id", "left_semi")
+    texts = store(candidates, "candidates", scratch=scratch)
     texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    kernel = partial(_stray_links, width=similarity.shingle_words, percent=similarity.percent)
+
+    def compare(cells: DataFrame) -> DataFrame:
+        keys = ["centre", "stray_slice", "leaf_slice"]
+        return map_groups(cells.join(texts, "doc_id"), keys, kernel, "centre long, doc_id long")
 
-    leaves = store(_confirm(edges, texts, similarity), "leaves")
-    links = leaves.where("linked").select("centre", "doc_id")
-    components = _components(links)
+    leaves = store(_confirm(edges, texts, similarity), "leaves", scratch=scratch)
+    components = _components(leaves.where("linked").select("centre", "doc_id"))
     undecided = _undecided_leaves(_hopeful_leaves(leaves, similarity.percent), components)
-    cells = _stray_cells(undecided, slice_bytes).join(texts, "doc_id")
-    keys = ["centre", "stray_slice", "leaf_slice"]
-    kernel = partial(_stray_links, width=similarity.shingle_words, percent=similarity.percent)
-    more, found = materialize_counted(map_groups(cells, keys, kernel, "centre long, doc_id long"))
-    return _components(links.union(more)) if found else components
+    undecided, components = _thin_out(undecided, components, compare, slice_bytes)
+    return _joined(components, compare(_stray_cells(undecided, slice_bytes)))
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,6 +212,13 @@ def _components(links: DataFrame) -> DataFrame:
     return _with_group_value(labelled, "root", F.min("doc_id"), "component_id").drop("root")
 
 
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links."""
+    links, found = materialize_counted(links)
+    known = components.selectExpr("component_id AS centre", "doc_id")
+    return _components(known.union(links)) if found else components
+
+
 def _hopeful_leaves(leaves: DataFrame, percent: int) -> DataFrame:
     """The leaves that may share enough with another of their star, each with its ``gain``.
 
@@ -258,19 +283,116 @@ def _undecided_leaves(leaves: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _stray_cells(undecided: DataFrame, slice_bytes: int) -> DataFrame:
-    """Deal each star's undecided documents into cells of some strays and some leaves."""
-    slices = F.struct(
+def _thin_out(
+    undecided: DataFrame,
+    components: DataFrame,
+    compare: Callable[[DataFrame], DataFrame],
+    slice_bytes: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Find links in passes of linear cost; return what is still undecided, and the components.
+
+    Passes go on while comparing all that is left would be dear, and each makes it a third cheaper.
+    """
+
+    def cost(rows: DataFrame) -> float:
+        stars = rows.groupBy("centre").agg(_traffic(slice_bytes).alias("bytes"))
+        return stars.agg(F.sum("bytes")).first()[0] or 0
+
+    once = undecided.select("doc_id", "bytes").distinct().agg(F.sum("bytes")).first()[0] or 0
+    if not once or cost(undecided) <= _COPIES * once:
+        return undecided, components
+    pools = undecided = _pool_stars(undecided, slice_bytes)
+    before, seed = math.inf, 0
+    while _COPIES * once < (now := cost(undecided)) <= before * 2 / 3:
+        components = _joined(components, compare(_random_cells(undecided, slice_bytes, seed)))
+        undecided, before, seed = _still_apart(pools, components), now, seed + 1
+    return undecided, components
+
+
+def _pool_stars(undecided: DataFrame, slice_bytes: int) -> DataFrame:
+    """Give the stars that documents connect one ``centre``, and each document one row per part.
+
+    A long chain of small stars is cheaper star by star, and is left as it is.
+    """
+    families = _components(undecided).selectExpr("doc_id", "component_id AS family")
+    by_star = settle(undecided.join(families, "doc_id"))
+    pooled = by_star.withColumn("centre", F.col("family")).distinct()
+    plans = settle(
+        by_star.withColumn("pooled", F.lit(False)).union(pooled.withColumn("pooled", F.lit(True)))
+    )
+    cheaper = (
+        plans.groupBy("family", "pooled", "centre")
+        .agg(F.count("*").alias("uses"), _traffic(slice_bytes).alias("bytes"))
+        .groupBy(F.col("family").alias("key"))
+        .agg(F.sum("uses").alias("uses"), F.expr("sum(if(pooled, bytes, -bytes)) < 0 AS value"))
+    )
+    chosen = look_up(plans, F.col("family"), cheaper, "pays").where("pooled = pays")
+    return settle(chosen.select(*undecided.columns))
+
+
+def _still_apart(undecided: DataFrame, components: DataFrame) -> DataFrame:
+    """Split each star in two, which leave out just the pairs within its largest component.
+
+    One has the strays outside that component with all leaves, and the other the strays inside it
+    with the leaves outside.
+    """
+    members = settle(
+        undecided.drop("component_id")
+        .join(components, "doc_id", "left")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    )
+    largest = (
+        members.groupBy("centre", "component_id")
+        .agg(F.count("*").alias("uses"))
+        .groupBy(F.col("centre").alias("key"))
+        .agg(F.sum("uses").alias("uses"), F.expr("max((uses, component_id)).component_id AS value"))
+    )
+    halves = """CASE
+        WHEN is_stray THEN array(component_id = home)
+        WHEN component_id = home THEN array(false)
+        ELSE array(false, true) END"""
+    return settle(
+        look_up(members, F.col("centre"), largest, "home")
+        .withColumn("half", F.explode(F.expr(halves)))
+        .withColumn("centre", F.xxhash64("centre", "half"))
+        .select(*undecided.columns)
+    )
+
+
+def _slices(slice_bytes: int) -> Column:
+    """An aggregate over a star: how many slices its strays fill, and how many its leaves."""
+    return F.struct(
         F.expr(f"ceil(sum(if(is_stray, bytes, 0)) / {slice_bytes}) AS stray"),
         F.expr(f"ceil(sum(if(is_stray, 0, bytes)) / {slice_bytes}) AS leaf"),
     )
 
+
+def _traffic(slice_bytes: int) -> Column:
+    """An aggregate over a star: the bytes in all of its ``_stray_cells``."""
+    strays, leaves = F.expr("sum(if(is_stray, bytes, 0D))"), F.expr("sum(if(is_stray, 0D, bytes))")
+    return strays * _slices(slice_bytes)["leaf"] + leaves * _slices(slice_bytes)["stray"]
+
+
+def _random_cells(undecided: DataFrame, slice_bytes: int, seed: int) -> DataFrame:
+    """Deal each document of a crowded star into just one cell, where it meets a random few."""
+    cell = F.expr(f"pmod(xxhash64(doc_id, {seed}), greatest(slices.stray, slices.leaf))")
+    return (
+        _with_group_value(undecided, "centre", _slices(slice_bytes), "slices")
+        .where("slices.stray > 1 AND slices.leaf > 1")
+        .withColumns({"stray_slice": cell, "leaf_slice": cell})
+        .drop("slices", "bytes")
+    )
+
+
+def _stray_cells(undecided: DataFrame, slice_bytes: int) -> DataFrame:
+    """Deal each star's undecided documents into cells, so that each stray meets each leaf."""
+
     def dealt(side: str, is_own: str) -> Column:
         one, every = f"pmod(xxhash64(doc_id), slices.{side})", f"sequence(0, slices.{side} - 1)"
         return F.expr(f"explode(if({is_own}, array({one}), {every}))")
 
     return (
-        _with_group_value(undecided, "centre", slices, "slices")
+        _with_group_value(undecided, "centre", _slices(slice_bytes), "slices")
         .where("slices.stray > 0 AND slices.leaf > 0")
         .withColumn("stray_slice", dealt("stray", "is_stray"))
         .withColumn("leaf_slice", dealt("leaf", "NOT is_stray"))

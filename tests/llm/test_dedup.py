@@ -19,6 +19,8 @@ from emberline.llm.exact_dedup import drop_exact_copies, find_exact_copies, freq
 from emberline.llm.frames import look_up
 from emberline.llm.kernels import minhash
 from emberline.llm.near_dedup import Similarity, drop_near_copies, find_near_copies, star_edges
+from emberline.session import shared_folder
+from emberline.sources.files import Storage
 from tests.llm.corpora import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -162,6 +164,62 @@ def test_ruling_out_leaves_loses_no_link_whatever_the_centre(spark, monkeypatch)
     assert rows_of(found) == brute_force(texts, 1)
 
 
+def forms(count: int, slots: int = 40) -> list[str]:
+    """Pages of one 200-word template, in which each slot holds one of two words."""
+    draw, step = random.Random(count), 200 // slots
+    return [
+        " ".join(f"w{n}-{draw.randrange(2) if n % step == 1 else 0}" for n in range(200))
+        for _ in range(count)
+    ]
+
+
+@pytest.fixture
+def dealt_rows(monkeypatch) -> Counter:
+    """How many texts are sent to cells, by the function that deals them."""
+    rows = Counter()
+    for name in ("_random_cells", "_stray_cells"):
+
+        def counting(*arguments, name=name, deal=getattr(near_dedup, name)):
+            cells = deal(*arguments)
+            rows[name] += cells.count()
+            return cells
+
+        monkeypatch.setattr(near_dedup, name, counting)
+    return rows
+
+
+def test_thinning_out_a_family_of_forms_loses_no_link(spark, dealt_rows):
+    texts = forms(700)
+    found = find_near_copies(documents(spark, texts), Similarity(2), 1 << 20)
+    assert rows_of(found) == brute_force(texts, 2)
+    assert dealt_rows["_random_cells"] > 0
+
+
+def test_a_large_family_of_forms_sends_each_text_to_few_tasks(spark, dealt_rows):
+    found = find_near_copies(documents(spark, forms(8000)), Similarity(2))
+    assert found.where("kept").count() == 1
+    assert dealt_rows.total() <= 6 * 8000
+
+
+def test_a_chain_of_small_stars_is_not_pooled(spark):
+    parts = "explode(array(true, false)) AS is_stray", "1 AS bytes"
+    chain = spark.range(100).selectExpr("id + 1000 AS centre", "explode(array(id, id + 1)) doc_id")
+    heap = spark.range(60).selectExpr("id div 6 + 2000 AS centre", "id % 6 + 500 AS doc_id")
+    undecided = chain.union(heap).selectExpr("*", "doc_id AS component_id", *parts)
+    sizes = Counter(row.centre for row in near_dedup._pool_stars(undecided, 8).collect())
+    assert sizes == {500: 12} | dict.fromkeys(range(1000, 1100), 4)
+
+
+def test_no_working_table_is_left(spark):
+    def tables() -> list[str]:
+        return Storage(spark).find(shared_folder(spark), "{_staging,sketches,sets,cand,leaves}*")
+
+    before = tables()
+    found = find_near_copies(documents(spark, ["a b", "a b"]))
+    assert tables() == before
+    assert [row["kept"] for row in rows_of(found)] == [True, False]
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):
     texts = ["a b c d e", "a b c d", "p q r s", "p q r", "same", "same", "same", None, None]
     docs = with_clashes(documents(spark, texts, [1, 2, 3, 4, 5, 5, None, 6, 7]), "kept", "rows")

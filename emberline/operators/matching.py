@@ -26,7 +26,8 @@ RUN_LIMITS = ["max_hours", "cloud_limit", "max_images"]
 # A window this wide reaches every scene, and a wider one would overflow.
 _ALL_TIME_HOURS = 10**9
 
-_SCENE_COLUMNS = [*SAME_VIEW, "scene_id", "grid_size", "cloud_pct", "has_bands"]
+# All that a match depends on, or records, of a clear scene.
+SCENE_COLUMNS = [*SAME_VIEW, "scene_id", "grid_size", "cloud_pct", "has_bands"]
 
 
 def match_scenes(
@@ -54,7 +55,7 @@ def rank_scenes(
     """The pairs that ``match_scenes`` chooses, before their bands are checked."""
 
     def candidates(flat: DataFrame, *within: str) -> DataFrame:
-        clear = filter_cloud(flat, settings.cloud_limit).select(*_SCENE_COLUMNS, *within)
+        clear = filter_cloud(flat, settings.cloud_limit).select(*SCENE_COLUMNS, *within)
         return _first_copies(clear, settings.max_images, within)
 
     window = int(settings.max_hours * HOUR_MS)
@@ -78,7 +79,7 @@ def match_scenes_per_run(
     most_images = limits.agg(F.max("max_images")).first()[0] or 1
     variants = lookup_table(limits.drop("run_id").distinct())
     flat = flatten_scenes(scenes, satellites).join(variants, "satellite")
-    clear = filter_cloud(flat, F.col("cloud_limit")).select(*_SCENE_COLUMNS, *RUN_LIMITS)
+    clear = filter_cloud(flat, F.col("cloud_limit")).select(*SCENE_COLUMNS, *RUN_LIMITS)
     pairs = join_scene_candidates(
         points.join(limits, "run_id"),
         _first_copies(clear, most_images, RUN_LIMITS),

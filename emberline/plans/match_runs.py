@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import row_hash
 from emberline.functions.names import source_name
+from emberline.operators.catalog_changes import daily_digests
 from emberline.operators.detections import (
     in_mission,
     index_detections,
@@ -40,6 +41,8 @@ POINT = ["detection_id", "point_idx", "detecion_source"]
 
 # The tables in a run's folder from which an update learns its indexes and the scenes it chose.
 NUMBERED_NAME, MATCHED_NAME = "_numbered", "_matched"
+# The digests of the catalog behind those scenes, if one call chose them for all of the run's points.
+DIGESTS_NAME = f"{MATCHED_NAME}/_catalog.json"
 NUMBERED = {
     "detection_id": "bigint",
     "content": "bigint",
@@ -132,11 +135,15 @@ def run_match(
     if share < 1:
         work = work.where(F.col("point_idx") < share * audit.points)
     points = keep_usable(work, *POINT)
-    matches, _ = run_together(
+    is_whole = work is numbered and isinstance(scenes, DataFrame)
+    matches, _, digests = run_together(
         folder.spark,
         lambda: _store_matches(folder, match_scenes(points, scenes, [satellite], settings)),
         lambda: _store_numbering(folder, numbered),
+        lambda: is_whole and daily_digests(scenes, [satellite], settings.cloud_limit),
     )
+    if is_whole:
+        folder.storage.write_text(f"{folder.path}/{DIGESTS_NAME}", json.dumps(digests))
 
     outcome, written = matches, None
     if blocks is not None:

@@ -1,4 +1,9 @@
-"""Keeping a finished run current as detections and scenes go on arriving."""
+"""Keeping a finished run current as detections and scenes go on arriving.
+
+A run's points are stored by period, beside digests of the catalog that they were matched with. An
+update matches only the new points and the periods that a changed scene can reach, and rewrites only
+the periods in which something then differs.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +16,12 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import row_hash
 from emberline.functions.names import thumbnail_name
+from emberline.functions.times import DAY_MS, HOUR_MS
+from emberline.operators.catalog_changes import CatalogChanges, daily_digests
 from emberline.operators.detections import in_mission, index_detections, keep_usable
 from emberline.operators.matching import match_scenes, project_features
 from emberline.plans.match_runs import (
+    DIGESTS_NAME,
     MATCHED_NAME,
     NUMBERED,
     NUMBERED_NAME,
@@ -23,36 +31,44 @@ from emberline.plans.match_runs import (
     work_columns,
 )
 from emberline.schemas import LOG, ddl
-from emberline.session import materialize
+from emberline.session import materialize, run_together
 from emberline.settings import FINGERPRINT_KEY, MatchSettings
 from emberline.sources.csv_tables import write_csv
 from emberline.sources.files import glob_escape
 from emberline.sources.run_folders import CONTINUED_LOG_NAME, LOG_NAME, RunFolder
-from emberline.sources.versioned import AppendTable, SnapshotTable
+from emberline.sources.versioned import AppendTable, PartitionedTable
 
 log = logging.getLogger(__name__)
 
 # The table in a run's folder that holds its numbered points, each with its scene if it has one.
 POINTS_NAME = "_points"
 
+# The days of one partition of that table.
+PERIOD_DAYS = 30
+
 _MATCH = {"scene_id": "bigint", "time_start_ms": "bigint", "cloud_pct": "double"}
 _CHANGES = ("added", "replaced", "removed", "kept")
 
 
 @dataclass(frozen=True)
 class RunUpdate:
-    """Each point that had or has a match, with its ``change``, and how many there are of each."""
+    """Each point that had or has a match, with its ``change``, and how many there are of each.
+
+    ``examined`` counts the points, new or old, that were held against the catalog.
+    """
 
     changes: DataFrame
     added: int
     replaced: int
     removed: int
     kept: int
+    examined: int
 
 
-def points_table(folder: RunFolder) -> SnapshotTable:
+def points_table(folder: RunFolder) -> PartitionedTable:
     """The run's numbered points with their scenes, as each update has left them."""
-    return SnapshotTable(folder.spark, f"{folder.path}/{POINTS_NAME}", ddl(NUMBERED | _MATCH))
+    period, schema = F.expr(f"floor(unix_date(day) / {PERIOD_DAYS})"), ddl(NUMBERED | _MATCH)
+    return PartitionedTable(folder.spark, f"{folder.path}/{POINTS_NAME}", period, schema)
 
 
 def update_run(
@@ -61,7 +77,7 @@ def update_run(
     run_dir: str,
     settings: MatchSettings = MatchSettings(),
 ) -> RunUpdate:
-    """Add ``detections`` to the run in ``run_dir``, and match all its points with today's catalog.
+    """Add ``detections`` to the run in ``run_dir``, and correct its matches by today's catalog.
 
     The run is one that ``run_match`` or an earlier call made, whose saved settings are used, or
     else a new one. Known detections may be passed again and keep their index, so no image is
@@ -76,48 +92,64 @@ def update_run(
     version, was_matched = table.next_version(), folder.storage.is_committed(_numbering(folder))
     settings = _open_run(folder, settings, work, is_numbered=version > 0 or was_matched)
     if was_matched and not version:
-        table.write(_as_first_matched(folder), version)
+        _adopt_first_matches(folder, table)
         version += 1
     satellites = [settings.profile()]
 
-    known = table.read(before=version)
-    points = materialize(_with_new_points(known, work.where(in_mission(satellites))))
-    usable = keep_usable(points, "point_idx")
-    matches = match_scenes(usable, scenes, satellites, settings, keys=["point_idx"])
-    change = (
-        F.when(F.isnull("old_scene_id"), F.when(F.isnotnull("scene_id"), "added"))
-        .when(F.isnull("scene_id"), "removed")
-        .when(F.expr("scene_id <> old_scene_id"), "replaced")
-        .otherwise("kept")
+    new, digests = run_together(
+        folder.spark,
+        lambda: _new_points(table, work.where(in_mission(satellites))),
+        lambda: daily_digests(scenes, satellites, settings.cloud_limit),
     )
-    rematched = points.join(matches.select("point_idx", *_MATCH), "point_idx", "left")
-    current = materialize(rematched.withColumn("change", change))
+    earlier = json.loads(folder.storage.read_text(_digests_path(table, version - 1)) or "null")
+    changed, periods = CatalogChanges(earlier, digests), table.partitions()
+    stale = {period for period in periods if changed.any_between(*_reach(period, settings))}
+    near = _scenes_in_reach(scenes, stale | table.partitions_of(new), settings)
+    current = materialize(_rematch(table.read(only=stale), new, near, settings))
+    columns = "detection_id", "point_idx", "old_scene_id", "scene_id"
+    unchanged = table.read(only=periods - stale).withColumn("old_scene_id", F.col("scene_id"))
+    changes = _describe(current.select(*columns).union(unchanged.select(*columns)))
 
-    differs = F.col("is_new") | (F.col("old_match") != row_hash(*_MATCH))
     tallies = (F.count_if(F.col("change") == kind) for kind in _CHANGES)
-    altered, *counts = current.select(F.count_if(differs), *tallies).first()
+    differing = F.collect_set(F.when(F.col("differs"), table.partition))
+    counts, (examined, altered) = run_together(
+        folder.spark, changes.select(*tallies).first, current.select(F.count("*"), differing).first
+    )
     if altered or not version:
-        table.write(current.select(*known.columns), version)
+        others = table.read(only=set(altered) - stale)
+        redone = current.where(table.partition.isin(altered)).select(*others.columns)
+        table.write(redone.union(others), version)
         version += 1
-    _publish_log(folder, current, settings, version - 1)
-    log.info("Updated %s: %s", run_dir, dict(zip(_CHANGES, counts)))
-
-    name = thumbnail_name("point_idx", F.lit(1), F.lit(1)).alias("thumbnail_file")
-    columns = "detection_id", "point_idx", name, "old_scene_id", "scene_id", "change"
-    return RunUpdate(current.dropna(subset="change").select(*columns), *counts)
+    if not folder.storage.exists(_digests_path(table, version - 1)):
+        folder.storage.write_text(_digests_path(table, version - 1), json.dumps(digests))
+    _publish_log(folder, table, settings, version - 1)
+    log.info("Updated %s, examining %d points: %s", run_dir, examined, dict(zip(_CHANGES, counts)))
+    return RunUpdate(changes, *counts, examined)
 
 
 def _numbering(folder: RunFolder) -> str:
     return f"{folder.path}/{NUMBERED_NAME}"
 
 
-def _as_first_matched(folder: RunFolder) -> DataFrame:
-    """The points that ``run_match`` numbered, each with the scene that it chose for it last."""
+def _digests_path(table: PartitionedTable, version: int) -> str:
+    """The file with the digests of a catalog by which that version's matches are all right."""
+    return f"{table.path}/_catalog-{version}.json"
+
+
+def _adopt_first_matches(folder: RunFolder, table: PartitionedTable) -> None:
+    """Store the points that ``run_match`` numbered, each with the scene that it chose for it last.
+
+    An interrupted run may have seen several catalogs or skipped points, so it gets no digests.
+    """
     points = folder.spark.read.schema(ddl(NUMBERED)).parquet(glob_escape(_numbering(folder)))
     schema = f"point_idx bigint, attempt int, {ddl(_MATCH)}"
-    matches = AppendTable(folder.spark, f"{folder.path}/{MATCHED_NAME}", schema).read()
-    last = matches.groupBy("point_idx").agg(*(F.max_by(n, "attempt").alias(n) for n in _MATCH))
-    return points.join(last.hint("merge"), "point_idx", "left")
+    matches = AppendTable(folder.spark, f"{folder.path}/{MATCHED_NAME}", schema)
+    latest = (F.max_by(name, "attempt").alias(name) for name in _MATCH)
+    last = matches.read().groupBy("point_idx").agg(*latest)
+    table.write(points.join(last.hint("merge"), "point_idx", "left"), 0)
+    digests = folder.storage.read_text(f"{folder.path}/{DIGESTS_NAME}")
+    if digests and matches.next_version() == 1:
+        folder.storage.write_text(_digests_path(table, 0), digests)
 
 
 def _open_run(
@@ -138,24 +170,60 @@ def _open_run(
     return settings
 
 
-def _with_new_points(known: DataFrame, work: DataFrame) -> DataFrame:
-    """The known points with their old match, and the others of ``work`` numbered after them."""
-    identity = ["detection_id", "content"]
-    unseen = with_content(work).join(known, identity, "left_anti")
-    new = index_detections(unseen).withColumn("point_idx", F.col("point_idx") + known.count())
+def _new_points(table: PartitionedTable, work: DataFrame) -> DataFrame:
+    """The rows of ``work`` that the table lacks, numbered after those that it has."""
+    known = table.read(only=table.partitions_of(work))
+    unseen = with_content(work).join(known, ["detection_id", "content"], "left_anti")
+    after_known = F.col("point_idx") + table.read().count()
+    return index_detections(unseen).withColumn("point_idx", after_known).select(*NUMBERED)
+
+
+def _reach(period: str, settings: MatchSettings) -> tuple[int, int]:
+    """The earliest and latest start of a scene that can show a point of the period."""
+    start, window = int(period) * PERIOD_DAYS * DAY_MS, int(settings.max_hours * HOUR_MS)
+    return start - window, start + PERIOD_DAYS * DAY_MS + window
+
+
+def _scenes_in_reach(scenes: DataFrame, periods: set[str], settings: MatchSettings) -> DataFrame:
+    """The scenes from the first of the periods to the last, by a filter that the scan can use."""
+    limits = [limit for period in periods for limit in _reach(period, settings)] or [0]
+    return scenes.where(F.col("properties.time_start").between(min(limits), max(limits)))
+
+
+def _rematch(
+    known: DataFrame, new: DataFrame, scenes: DataFrame, settings: MatchSettings
+) -> DataFrame:
+    """The points with their match, their ``old_scene_id``, and whether their row ``differs``."""
     old = known.withColumns({"old_scene_id": F.col("scene_id"), "old_match": row_hash(*_MATCH)})
-    both = old.unionByName(new, allowMissingColumns=True)
-    return both.withColumn("is_new", F.isnull("old_match")).drop(*_MATCH, "acq_date", "acq_time")
+    points = old.drop(*_MATCH).unionByName(new, allowMissingColumns=True)
+    usable = keep_usable(points, "point_idx")
+    matches = match_scenes(usable, scenes, [settings.profile()], settings, keys=["point_idx"])
+    rematched = points.join(matches.select("point_idx", *_MATCH), "point_idx", "left")
+    return rematched.withColumn("differs", ~F.col("old_match").eqNullSafe(row_hash(*_MATCH)))
+
+
+def _describe(points: DataFrame) -> DataFrame:
+    """The points that had or have a scene, with their image's name and their ``change``."""
+    change = (
+        F.when(F.isnull("old_scene_id"), "added")
+        .when(F.isnull("scene_id"), "removed")
+        .when(F.expr("scene_id <> old_scene_id"), "replaced")
+        .otherwise("kept")
+    )
+    name = thumbnail_name("point_idx", F.lit(1), F.lit(1)).alias("thumbnail_file")
+    return points.dropna("all", subset=["old_scene_id", "scene_id"]).select(
+        "detection_id", "point_idx", name, "old_scene_id", "scene_id", change.alias("change")
+    )
 
 
 def _publish_log(
-    folder: RunFolder, points: DataFrame, settings: MatchSettings, version: int
+    folder: RunFolder, table: PartitionedTable, settings: MatchSettings, version: int
 ) -> None:
-    """Make the log that of a version of the points, unless its stamp says that it already is."""
+    """Make the log that of the points' newest version, unless its stamp says that it already is."""
     storage, path, stamp = folder.storage, f"{folder.path}/{LOG_NAME}", f"_version-{version}"
     if not storage.exists(f"{path}/{stamp}"):
         only_image = {"image_rank": F.lit(1), "n_images": F.lit(1)}
-        matched = points.dropna(subset="scene_id").withColumns(only_image)
+        matched = table.read().dropna(subset="scene_id").withColumns(only_image)
         rows = project_features(matched.withColumn("satellite", F.lit(settings.satellite)))
         with storage.staging(folder.path) as staging:
             write_csv(rows.select(*LOG), f"{staging}/log")

@@ -72,10 +72,6 @@ class SnapshotTable(AppendTable):
         """The table, or what it was before a version."""
         return self._scan(map(self._folder, self._versions(before)[-1:]))
 
-    def history(self, since: int) -> DataFrame:
-        """The rows of all versions from that one on."""
-        return self._scan(map(self._folder, self._versions(None)[since:]))
-
 
 class PartitionedTable(AppendTable):
     """A table in which a version replaces the partitions it has rows for, and leaves the others.
@@ -112,6 +108,16 @@ class PartitionedTable(AppendTable):
         index = self._index(before)
         return self._scan_parts(index if only is None else {n: index.get(n, []) for n in only})
 
+    def partitions(self) -> set[str]:
+        """The partitions that have rows."""
+        return set(self._index(None))
+
+    def history(self, since: int) -> DataFrame:
+        """All rows that the table has held from that version on."""
+        later = (self._index(version + 1) for version in self._versions(None)[since:])
+        held = {(version, name) for index in later for name in index for version, _ in index[name]}
+        return self._scan(f"{self._folder(version)}/part={name}" for version, name in sorted(held))
+
     def _index(self, before: int | None) -> dict[str, list]:
         """Per partition, the versions that hold it, each with how many writes it contains."""
         for newest in self._versions(before)[-1:]:

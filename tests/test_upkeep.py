@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from emberline.functions.times import DAY_MS
 from emberline.operators.proximity import negatives_near_fires
 from emberline.plans.archive_campaign import run_archive_campaign
 from emberline.plans.match_runs import InputChangedError, run_match
 from emberline.plans.negatives import resample_burning_negatives
 from emberline.plans.repairs import repair_run_folders
-from emberline.plans.run_updates import update_run
+from emberline.plans.run_updates import PERIOD_DAYS, update_run
 from emberline.plans.thumbnail_updates import refresh_thumbnails
 from emberline.profiles import AQUA, SENTINEL_2
 from emberline.schemas import NO_FIRE_LOG
@@ -20,7 +21,17 @@ from emberline.settings import MatchSettings
 from emberline.sources.csv_tables import scan_csv, typed
 from emberline.sources.files import Storage
 from emberline.sources.run_folders import RunCollection, RunFolder
-from tests.builders import decode_png, detection, feature, grey_blocks, rows_of, scene, table
+from tests.builders import (
+    at,
+    decode_png,
+    detection,
+    feature,
+    grey_blocks,
+    millis,
+    rows_of,
+    scene,
+    table,
+)
 
 
 def snapshot(folder: Path) -> dict[Path, tuple]:
@@ -95,6 +106,45 @@ def test_an_update_corrects_matches_and_renames_nothing(spark, tmp_path, monkeyp
     assert logged() == [f"point_{n}.png" for n in (0, 1, 2, 5)]
 
 
+def test_an_update_redoes_only_the_periods_that_a_change_reaches(spark, tmp_path):
+    # Point 0 lies at 23:00 on the last day of a period, and the others 50 days apart before it.
+    days_left = PERIOD_DAYS - 1 - millis(at(0)) // DAY_MS % PERIOD_DAYS
+    hours = [11 + 24 * (days_left - 50 * n) for n in range(6)]
+    points = [detection(n, hours=each) for n, each in enumerate(hours)]
+    catalog = {n: scene(n, hours[n]) for n in range(1, 6)}
+
+    def given(*detections: dict) -> tuple:
+        return table(spark, "detections", detections), table(spark, "scenes", catalog.values())
+
+    def update(*detections: dict) -> tuple:
+        done = update_run(*given(*detections), f"{tmp_path}/run")
+        return done.examined, done.added, done.replaced, done.removed, done.kept
+
+    def logged(run: str) -> list:
+        log = RunFolder(spark, f"{tmp_path}/{run}").read_log()
+        return rows_of(log, "firms_date", "image_date", "cloud_pct")
+
+    run_match(*given(*points), f"{tmp_path}/run")
+    points.append(detection(6, hours=hours[1] + 1))
+    assert update(points[-1]) == (1, 1, 0, 0, 5)
+    # A scene in the next period, a corrected cloud cover, a withdrawn scene and a cloudy new one.
+    catalog |= {0: scene(0, hours[0] + 2), 2: scene(2, hours[2], 20.0), 4: scene(9, hours[5], 90.0)}
+    assert update() == (3, 1, 0, 1, 5)
+    assert update(*points) == (0, 0, 0, 0, 6)
+    versions = sorted(tmp_path.glob("run/_points/version=*"))
+    assert [len(list(version.glob("part=*"))) for version in versions] == [6, 1, 3]
+    run_match(*given(*points), f"{tmp_path}/afresh")
+    assert logged("run") == logged("afresh")
+
+
+def test_a_run_that_stopped_halfway_is_examined_whole(spark, tmp_path):
+    points = table(spark, "detections", [detection(n, hours=-2400 * n) for n in range(2)])
+    scenes = table(spark, "scenes", [scene(n, -2400 * n) for n in range(2)])
+    run_match(points, scenes, str(tmp_path), share=0.5)
+    update = update_run(points, scenes, str(tmp_path))
+    assert (update.examined, update.added, update.kept) == (2, 1, 1)
+
+
 def test_a_run_without_stored_indexes_must_first_be_given_its_own_input(spark, tmp_path):
     RunFolder(spark, str(tmp_path)).save_config(MatchSettings().to_json(INPUT_FINGERPRINT="7-AB"))
     inputs = table(spark, "detections", [detection(0)]), table(spark, "scenes", [scene(0)])

@@ -90,6 +90,23 @@ def test_preferences_rank_documents_and_the_quantile_cuts_them(spark):
     assert model.quantile == 0.3
 
 
+def test_no_other_quality_cut_misjudges_fewer_labelled_documents(spark):
+    texts = [prose(1, 100).replace(" ", " ### ", spoilt) for spoilt in range(0, 100, 2)]
+    noise = np.random.default_rng(0).normal(0, 8, 45)
+    marks = [int(n + error < 25) for n, error in enumerate(noise)]
+    featured = quality_features(documents(spark, texts))
+    model = fit_quality_model(featured, labels(spark, marks))
+    strengths = [np.dot(row["features"], model.weights) for row in rows_of(featured)]
+
+    def misjudged(cut: float) -> int:
+        return sum((strength >= cut) != mark for strength, mark in zip(strengths, marks))
+
+    assert 0 < misjudged(model.cut) == min(map(misjudged, [*strengths, math.inf]))
+    assert model.quantile == sum(strength < model.cut for strength in strengths) / len(texts)
+    verdicts = [row["predicted"] for row in rows_of(score_quality(featured, model))]
+    assert verdicts == [strength >= model.cut for strength in strengths]
+
+
 def test_quality_judges_whole_and_odd_texts(spark):
     training = [*map(prose, range(30)), *(prose(n).replace(" ", "$$$ ") for n in range(30, 40))]
     featured = quality_features(documents(spark, training))

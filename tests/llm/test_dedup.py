@@ -164,11 +164,11 @@ def test_ruling_out_leaves_loses_no_link_whatever_the_centre(spark, monkeypatch)
     assert rows_of(found) == brute_force(texts, 1)
 
 
-def forms(count: int, slots: int = 40) -> list[str]:
-    """Pages of one 200-word template, in which each slot holds one of two words."""
-    draw, step = random.Random(count), 200 // slots
+def forms(count: int) -> list[str]:
+    """Pages of one 200-word template, in which each of 40 slots holds one of two words."""
+    draw = random.Random(count)
     return [
-        " ".join(f"w{n}-{draw.randrange(2) if n % step == 1 else 0}" for n in range(200))
+        " ".join(f"w{n}-{draw.randrange(2) if n % 5 == 1 else 0}" for n in range(200))
         for _ in range(count)
     ]
 

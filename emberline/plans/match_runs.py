@@ -41,7 +41,7 @@ POINT = ["detection_id", "point_idx", "detecion_source"]
 
 # The tables in a run's folder from which an update learns its indexes and the scenes it chose.
 NUMBERED_NAME, MATCHED_NAME = "_numbered", "_matched"
-# The digests of the catalog behind those scenes, if one call chose them for all of the run's points.
+# The digests of the catalog behind those scenes, if one call chose them for all points.
 DIGESTS_NAME = f"{MATCHED_NAME}/_catalog.json"
 NUMBERED = {
     "detection_id": "bigint",

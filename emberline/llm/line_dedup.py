@@ -138,6 +138,31 @@ class LineIndex:
         cleaned = per_text(kernel, _CLEANED, whole_text(), F.col(unwanted))
         return with_fields(marked, cleaned).drop(holder, unwanted)
 
+    def compact(self, folder: str, rule: LineRule | None = None) -> LineIndex:
+        """A copy of the index in a new ``folder``, as one version and without reading any text.
+
+        It holds no trace of deleted documents, and its filters are sized for the keys that are
+        common now. Another ``rule`` may give it more shards or another ``min_documents``. This
+        index stays as it is, and a compaction that stopped can be made again.
+        """
+        rule = rule or self.rule
+        if rule.min_chars != self.rule.min_chars:
+            raise ValueError("Another min_chars needs the texts, so insert them into a new index")
+        copy = LineIndex(self.spark, folder, rule)
+        if copy._filters.next_version():
+            raise FileExistsError(f"{folder} already holds an index")
+
+        def reshard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                shards = pa.array(shards_of(batch["digest"], rule.shards), pa.int32())
+                yield batch.set_column(0, "shard", shards)
+
+        held = self._standing(self._references.read(self._filters.next_version()))
+        if rule.shards != self.rule.shards:
+            held = held.mapInArrow(reshard, held.schema)
+        copy._apply(held.withColumn("change", F.lit(1)), 0)
+        return copy
+
     def counts(self) -> DataFrame:
         """Each held key's ``digest``, its number of ``documents`` and its ``owner``."""
         version = self._filters.next_version()
@@ -168,14 +193,14 @@ class LineIndex:
 
     def _held(self, wanted: DataFrame, before: int) -> DataFrame:
         """The references that stand before a version, of the ``wanted`` documents or digests."""
-        return (
-            prefilter(self._references.read(before), wanted)
-            .groupBy("shard", "digest", "doc_id")
-            .agg(F.sum("change").alias("change"))
-            .where("change > 0")
-            .join(wanted.distinct(), wanted.columns, "left_semi")
-            .select("shard", "digest", "doc_id")
-        )
+        nearly = self._standing(prefilter(self._references.read(before), wanted))
+        return nearly.join(wanted.distinct(), wanted.columns, "left_semi").select(*nearly.columns)
+
+    @staticmethod
+    def _standing(references: DataFrame) -> DataFrame:
+        """The references that no deletion has cancelled."""
+        totals = references.groupBy("shard", "digest", "doc_id").agg(F.sum("change").alias("held"))
+        return totals.where("held > 0").drop("held")
 
     @staticmethod
     def _latest(counts: DataFrame, versions: int) -> DataFrame:

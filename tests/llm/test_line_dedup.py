@@ -84,6 +84,26 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     assert cleaned(index, texts, filter_bytes=300) == plain_clean(texts, inserted)
 
 
+def test_a_compacted_index_forgets_deletions_and_goes_on_in_more_shards(spark, tmp_path):
+    dice = random.Random(7)
+    pool = [f"Made-up shared line number {number}" for number in range(60)]
+    texts = {number: "\n".join(dice.choices(pool, k=8)) for number in range(40)}
+    index = LineIndex(spark, f"{tmp_path}/old", RULE)
+    index.insert(corpus(spark, texts, range(35)))
+    index.delete(corpus(spark, texts, range(25, 35)))
+    compacted = index.compact(f"{tmp_path}/new", LineRule(shards=7))
+
+    stored = rows_of(spark.read.parquet(f"{tmp_path}/new/references"))
+    assert {(row["doc_id"], row["version"]) for row in stored} == {(n, 0) for n in range(25)}
+    assert compacted.filters().count() == 7
+    compacted.insert(corpus(spark, texts, [0, *range(35, 40)]))
+    assert cleaned(compacted, texts) == plain_clean(texts, [*range(25), *range(35, 40)]) != texts
+    with pytest.raises(FileExistsError):
+        index.compact(f"{tmp_path}/old")
+    with pytest.raises(ValueError, match="needs the texts"):
+        index.compact(f"{tmp_path}/other", LineRule(min_chars=5))
+
+
 def test_a_stopped_insertion_counts_for_nothing_and_can_be_made_again(spark, tmp_path, monkeypatch):
     texts, index = dict.fromkeys(range(3), FOOTER), LineIndex(spark, str(tmp_path), RULE)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import HOUR_MS
+from emberline.operators.pruning import prune
 from emberline.operators.scene_join import (
     CELL,
     SAME_VIEW,
@@ -19,15 +20,19 @@ from emberline.operators.scene_join import (
 )
 from emberline.operators.scenes import flatten_scenes
 from emberline.profiles import SATELLITES, Satellite
-from emberline.session import broadcast_if_small, lookup_table, materialize_counted
+from emberline.session import broadcast_if_small, lookup_table, materialize, materialize_counted
 from emberline.settings import MAX_HOURS
 from emberline.sources.files import Storage
+from emberline.sources.versioned import next_version
 
 INDEX_NAME = "_scene_index.json"
 
 # A cell with more points than this does not send them to the one task that reads its bucket.
 BUSY_POINTS = 1_000_000
 
+# Most versions that an index is read from, and so most files in a bucket.
+MOST_DELIVERIES = 32
+
 _STORED = [*SAME_VIEW, "scene_id", "grid_size", "cloud_pct", "cloud", "filters_cloud", "has_bands"]
 
 
@@ -36,22 +41,30 @@ class SceneIndex:
 
     Opening the folder makes it a table of the session's catalog, from which Spark learns how its
     rows are divided. It serves any cloud limit and any window up to the one it was built for.
+
+    Each delivery of scenes is a partition ``version=N``, which counts once it has its description.
+    No stored file changes, so an open index stays as it was. Use one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         storage = Storage(spark)
-        if (text := storage.read_text(f"{path}/{INDEX_NAME}")) is None:
+        if not (versions := next_version(storage, path, INDEX_NAME)):
             raise FileNotFoundError(f"There is no complete scene index in {path}")
-        saved, location = json.loads(text), storage.qualified(path)
+        saved = json.loads(storage.read_text(f"{path}/version={versions - 1}/{INDEX_NAME}"))
         self.grid, self.levels = SceneGrid(saved["degrees"], saved["window_ms"]), saved["levels"]
-        name = f"scene_index_{uuid.uuid5(uuid.UUID(saved['build']), location).hex}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        self.path, self.buckets = storage.qualified(path), saved["buckets"]
+        self.versions = range(saved["since"], versions)
+        name = f"scene_index_{uuid.uuid5(uuid.UUID(saved['build']), self.path).hex}"
+        quoted = self.path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({saved["columns"]}) USING parquet
-            CLUSTERED BY ({CELL}) SORTED BY ({CELL}) INTO {saved["buckets"]} BUCKETS
+            f"""CREATE TABLE IF NOT EXISTS {name} ({saved["columns"]}, version int) USING parquet
+            PARTITIONED BY (version)
+            CLUSTERED BY ({CELL}) SORTED BY ({CELL}) INTO {self.buckets} BUCKETS
             LOCATION '{quoted}'"""
         )
-        self._table = spark.table(name)
+        partitions = " ".join(f"PARTITION (version = {version})" for version in self.versions)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        self._table = spark.table(name).drop("version")
 
     @classmethod
     def build(
@@ -62,22 +75,81 @@ class SceneIndex:
         max_hours: float = MAX_HOURS,
         buckets: int | None = None,
     ) -> SceneIndex:
-        """Store the index in place of any earlier one. A join has one task for each of its
+        """Store the index, superseding any earlier one. A join has one task for each of its
         ``buckets``, which are by default as many as the session's shuffle partitions."""
-        spark, build = scenes.sparkSession, uuid.uuid4().hex
-        storage, grid = Storage(spark), SceneGrid.of(satellites, int(max_hours * HOUR_MS))
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        grid = SceneGrid.of(satellites, int(max_hours * HOUR_MS))
+        buckets = buckets or int(scenes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         flat = flatten_scenes(scenes, satellites).select(*_STORED)
-        listed = grid.list_scenes(flat).repartition(buckets, CELL)
-        layout = {"build": build, "buckets": buckets, "columns": listed.schema.toNullable().toDDL()}
-        cells = {"degrees": grid.degrees, "window_ms": grid.window_ms}
-        with storage.replacing(path) as target:
-            writer = listed.write.bucketBy(buckets, CELL).sortBy(CELL)
+        return cls._store(grid.list_scenes(flat), path, grid, grid.levels_of(flat), buckets)
+
+    def update(
+        self,
+        scenes: DataFrame,
+        satellites: Sequence[Satellite] = SATELLITES,
+        withdrawn: DataFrame | None = None,
+    ) -> SceneIndex:
+        """The index after a delivery of ``scenes``, and without the ``withdrawn`` scene ids.
+
+        A scene replaces any stored one of its id. New scenes are appended, and no other is shuffled
+        or written; delivering one again changes nothing. Only a correction, a withdrawal or
+        ``MOST_DELIVERIES`` has all rows written anew, as one version. Scenes of satellites that
+        the index was built without are ignored.
+        """
+        served = [each for each in satellites if each.name in self.grid.degrees]
+        if lacking := sorted(set(self.grid.degrees) - {each.name for each in served}):
+            raise ValueError(f"Updating the scene index needs the settings of {', '.join(lacking)}")
+        flat, ids = flatten_scenes(scenes, served).select(*_STORED), scenes.select("scene_id")
+        levels = sorted({*self.levels, *self.grid.levels_of(flat)})
+        if withdrawn is not None:
+            gone = withdrawn.select("scene_id")
+            flat, ids = flat.join(gone.hint("merge"), "scene_id", "left_anti"), ids.union(gone)
+        ids, count = materialize_counted(ids.distinct())
+        named = broadcast_if_small(ids, count)
+        nearly = prune(self._table, ids, count, ["scene_id"]).select(*_STORED).distinct()
+        known = materialize(nearly.join(named, "scene_id", "left_semi").select(*_STORED))
+        flat, layout = flat.select(*_STORED), (self.path, self.grid, levels, self.buckets)
+
+        if known.subtract(flat).isEmpty():
+            added, rows = materialize_counted(self.grid.list_scenes(flat.subtract(known)))
+            if not rows:
+                return self
+            if len(self.versions) < MOST_DELIVERIES:
+                return self._store(added, *layout, self.versions)
+        others = self._table.join(named, "scene_id", "left_anti")
+        listed = self.grid.list_scenes(flat.distinct()).unionByName(others)
+        return self._store(listed, *layout, range(self.versions.stop, self.versions.stop))
+
+    @classmethod
+    def _store(
+        cls,
+        listed: DataFrame,
+        path: str,
+        grid: SceneGrid,
+        levels: Sequence[int],
+        buckets: int,
+        kept: range | None = None,
+    ) -> SceneIndex:
+        """Write the next version, which continues the ``kept`` ones and supersedes all others."""
+        spark, build = listed.sparkSession, uuid.uuid4().hex
+        storage = Storage(spark)
+        version = next_version(storage, path, INDEX_NAME)
+        if kept is not None and kept.stop != version:
+            raise ValueError(f"The scene index in {path} has changed since it was opened")
+        saved = {
+            "build": build,
+            "since": version if kept is None else kept.start,
+            "buckets": buckets,
+            "columns": listed.schema.toNullable().toDDL(),
+            "degrees": grid.degrees,
+            "window_ms": grid.window_ms,
+            "levels": levels,
+        }
+        with storage.replacing(f"{path}/version={version}") as target:
+            writer = listed.repartition(buckets, CELL).write.bucketBy(buckets, CELL).sortBy(CELL)
             writer.saveAsTable(f"draft_{build}", "parquet", path=storage.qualified(target))
             # The table has a path of its own, so this forgets only its name.
             spark.sql(f"DROP TABLE draft_{build}")
-            saved = json.dumps({**layout, **cells, "levels": grid.levels_of(flat)}, indent=2)
-            storage.write_text(f"{target}/{INDEX_NAME}", saved)
+            storage.write_text(f"{target}/{INDEX_NAME}", json.dumps(saved, indent=2))
         return cls(spark, path)
 
     def listed(self, satellites: Sequence[Satellite]) -> DataFrame:

@@ -18,7 +18,7 @@ from emberline.schemas import LOG, ddl
 from emberline.sources.csv_tables import DIALECT, append_csv, union_by_name, write_csv_per_key
 from emberline.sources.files import Storage, decoded, glob_escape
 from emberline.sources.images import describe_files, spread_files
-from emberline.sources.tables import small_table
+from emberline.sources.tables import small_table, write_table
 
 # The names of the settings, the completion marker and the log in a run folder.
 CONFIG_NAME = "config.json"
@@ -28,7 +28,7 @@ LOG_NAME = "firms_features.csv"
 # Spark appends by adding parts to a folder. A log that is a plain file continues in this one.
 CONTINUED_LOG_NAME = "firms_features.resumed.csv"
 
-# Marks a manifest that has been there since before the run's first image.
+# Marks a manifest that lacks no image: it is older than the first, or began with a listing.
 _WHOLE_MANIFEST = f"{MANIFEST_NAME}/_whole"
 
 _LOGS = f"{{{LOG_NAME},{CONTINUED_LOG_NAME}}}"
@@ -138,7 +138,7 @@ class RunCollection:
     def list_thumbnails(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """The ``files`` of some or all runs that are thumbnails, as they are right now.
 
-        One task must list a whole folder, so a run that has always had a manifest is not listed.
+        One task must list a whole folder, so a run that has a whole manifest is not listed.
         All tasks instead ask the storage about a share of the names in its manifest and its log.
         That notices deleted and changed images, and misses only unlogged ones put there by hand.
         """
@@ -159,6 +159,28 @@ class RunCollection:
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
         return entries.select(decoded(folder).alias("run_id"), "*")
 
+    def record_manifests(self, run_ids: Iterable[str] | None = None) -> int:
+        """List runs once and add the thumbnails that their manifests lack; return their number.
+
+        From then on, all tasks share the work on each of these runs. By default they are those
+        without a whole manifest, such as another tool's; name one to take in images that were put
+        there by hand. A manifest counts only once it is whole, so a stopped call can be made again.
+        """
+        whole = set(self._having(_WHOLE_MANIFEST))
+        wanted = set(self.run_ids()) - whole if run_ids is None else set(run_ids)
+        if not wanted:
+            return 0
+        found = self.files(sorted(wanted)).where(is_thumbnail()).drop("modified_at")
+        if begun := wanted & set(self._having(MANIFEST_NAME)):
+            found = found.join(self.manifests(begun).hint("merge"), found.columns, "left_anti")
+        with self.storage.staging(self.path) as staging:
+            added = write_table(found, f"{staging}/entries", by=["run_id"])
+            for run_id, parts in self.storage.partitions(f"{staging}/entries", "run_id").items():
+                self.storage.add_parts(parts, f"{self.path}/{run_id}/{MANIFEST_NAME}")
+        for run_id in wanted - whole:
+            self.storage.write_text(f"{self.path}/{run_id}/{_WHOLE_MANIFEST}", "")
+        return added
+
     def append_logs(self, rows: DataFrame, run_ids: Iterable[str] = ()) -> int:
         """Append each row to the log of its ``run_id`` in one job, and return their number.
 

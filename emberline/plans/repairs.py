@@ -74,7 +74,8 @@ def repair_thumbnails(
         .join(rows, IMAGE)
         .join(lookup_table(looks.select("run_id", *_LOOK)), "run_id", "left")
     )
-    matches = materialize(_with_logged_scene(wanted.dropna(subset="satellite"), scenes, satellites))
+    settled, flat = wanted.dropna(subset="satellite"), flatten_scenes(scenes, satellites)
+    matches = materialize(with_logged_scene(settled, flat, satellites, [*IMAGE, *_LOOK]))
     well_named = matches.where(is_thumbnail("thumbnail_file"))
     rendered = render_thumbnails(
         well_named.withColumn("file_name", F.concat_ws("/", *IMAGE)),
@@ -109,13 +110,13 @@ def repair_thumbnails(
     return Repair(images, repaired, lacking)
 
 
-def _with_logged_scene(
-    rows: DataFrame, scenes: DataFrame, satellites: Sequence[Satellite]
+def with_logged_scene(
+    rows: DataFrame, flat: DataFrame, satellites: Sequence[Satellite], keep: Sequence[str]
 ) -> DataFrame:
     """The rows that a scene of their satellite shows at just their image time; the first by id."""
     whole_millisecond = rows.where(~F.col("image_date").rlike(r"\.\d{3}0*[1-9]"))
-    points = usable_rows(whole_millisecond, *IMAGE, *_LOOK, time="image_date")
-    views = distinct_views(flatten_scenes(scenes, satellites), "grid_size")
+    points = usable_rows(whole_millisecond, *keep, time="image_date")
+    views = distinct_views(flat, "grid_size")
     return (
         join_scene_candidates(points, views, satellites, window_ms=1)
         .where("time_start_ms = time_ms")

@@ -15,7 +15,7 @@ from emberline.operators.scene_join import for_each_satellite
 from emberline.plans.bulk_runs import match_every_satellite, render_every_satellite
 from emberline.plans.campaign import run_campaign
 from emberline.plans.match_runs import run_match
-from emberline.plans.mosaic_runs import collect_mosaics
+from emberline.plans.mosaic_runs import collect_mosaics, fill_thumbnails
 from emberline.plans.previews import build_overviews, write_previews
 from emberline.plans.sensor_audit import audit_sensors
 from emberline.profiles import SENTINEL_2
@@ -79,6 +79,13 @@ def mosaic_fire_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fill_edge_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a plain run, fill in its failed thumbnails as mosaics, and return their sources."""
+    (detections, scenes, blocks), run_dir = _inputs(spark, data_dir), new_workspace(spark, "run")
+    run_match(detections, scenes, run_dir, MatchSettings(thumb_size=256), blocks)
+    return fill_thumbnails(scenes, blocks, run_dir).drop("written")
+
+
 def build_scene_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all scenes at successively halved resolutions, and return that table."""
     return build_overviews(*_imagery(spark, data_dir), new_workspace(spark, "overviews"))

@@ -19,7 +19,7 @@ from emberline.plans import archives, bulk_runs, dataset, detections, match_runs
 from emberline.plans.archive_campaign import run_archive_campaign
 from emberline.plans.campaign import run_campaign
 from emberline.plans.image_audit import audit_thumbnails
-from emberline.plans.mosaic_runs import collect_mosaics
+from emberline.plans.mosaic_runs import collect_mosaics, fill_thumbnails
 from emberline.plans.previews import (
     PREVIEW_RADIUS_M,
     PREVIEW_SIZE,
@@ -42,7 +42,7 @@ from emberline.sources.csv_tables import (
     table_name,
     write_csv,
 )
-from emberline.sources.run_folders import RunFolder
+from emberline.sources.run_folders import RunCollection, RunFolder
 from emberline.sources.tables import scan_parquet, scan_scenes
 
 log = logging.getLogger(__name__)
@@ -97,12 +97,23 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     SceneIndex.build(scenes, args.output, max_hours=args.max_hours, buckets=args.buckets)
 
 
+def _update_index(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery of new and corrected scenes to a stored index, and remove withdrawn ones."""
+    withdrawn = scan_scenes(spark, args.withdrawn) if args.withdrawn else None
+    SceneIndex(spark, args.index).update(scan_scenes(spark, args.scenes), withdrawn=withdrawn)
+
+
 def _mosaic(spark: SparkSession, args: Namespace) -> None:
     """Give every satellite a run whose thumbnails are completed from neighbouring scenes."""
     inputs = _detections(spark, args.detections), scan_scenes(spark, args.scenes)
     collect_mosaics(*inputs, _blocks(spark, args), args.output, *_per_satellite(args))
 
 
+def _fill(spark: SparkSession, args: Namespace) -> None:
+    """Render as mosaics the thumbnails that a run lacks, such as those at a scene's edge."""
+    fill_thumbnails(scan_scenes(spark, args.scenes), _blocks(spark, args), args.folder)
+
+
 def _overviews(spark: SparkSession, args: Namespace) -> None:
     """Store the pixels of all scenes at successively halved resolutions."""
     build_overviews(_blocks(spark, args), scan_scenes(spark, args.scenes), args.output)
@@ -121,6 +132,12 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     audit_thumbnails(spark, args.runs, args.output)
 
 
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """List the runs that have no manifest once, so that later jobs need not list them."""
+    added = RunCollection(spark, args.runs).record_manifests(args.only)
+    log.info("Recorded %d thumbnails", added)
+
+
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Finish all interrupted runs in a folder, each by its saved settings."""
     inputs = _detections(spark, args.detections), scan_scenes(spark, args.scenes)
@@ -224,11 +241,13 @@ _PATHS = {
     "dataset": "merged dataset, as CSV",
     "detections": "detections, as CSV or as a table whose name ends in .parquet",
     "folder": "folder of one run",
+    "index": "folder that the index command has stored",
     "output": "folder for the results",
     "overviews": "table that the overviews command has stored",
     "places": "latitudes and longitudes to exclude, as CSV or Parquet",
     "runs": "folder of run folders",
     "scenes": "scene catalog, as Parquet or as JSON lines",
+    "withdrawn": "the scene_id of each scene to remove, as Parquet or as JSON lines",
 }
 
 
@@ -267,12 +286,16 @@ def _parser() -> ArgumentParser:
     index = command("index", _index, "scenes output")
     index.add_argument("--max-hours", type=float, default=MAX_HOURS)
     index.add_argument("--buckets", type=int)
+    command("update-index", _update_index, "index scenes", optional="withdrawn")
     command("mosaic", _mosaic, "config detections scenes blocks output")
+    command("fill", _fill, "folder scenes blocks")
     command("overviews", _overviews, "scenes blocks output")
     previews = command("previews", _previews, "config detections scenes blocks overviews output")
     previews.add_argument("--radius-m", type=float, default=PREVIEW_RADIUS_M)
     previews.add_argument("--size", type=int, default=PREVIEW_SIZE)
     command("audit", _audit, "runs output")
+    manifest = command("manifest", _manifest, "runs")
+    manifest.add_argument("--only", nargs="+", metavar="RUN", help="list these, manifest or not")
     command("resume", _resume, "runs detections scenes", optional="blocks")
     command("update", _update, "folder detections scenes", optional="blocks")
     command("repair", _repair, "runs scenes blocks")

@@ -17,9 +17,11 @@ from emberline.plans.image_audit import BROKEN_NAME, audit_thumbnails
 from emberline.plans.match_runs import run_match
 from emberline.settings import MatchSettings
 from emberline.sources.csv_tables import scan_csv
+from emberline.sources.files import Storage
 from emberline.sources.run_folders import RunCollection
 from emberline.sources.tables import small_table
 from tests.builders import detection, grey_blocks, rows_of, scene, table
+from tests.test_cli import run
 from tests.test_upkeep import snapshot
 
 # From the PNG standard: which pass of an interlaced image holds each pixel of an 8 by 8 square.
@@ -128,6 +130,29 @@ def test_a_manifest_spreads_a_run_over_tasks_and_equals_a_real_listing(spark, ru
     assert len({row.task for row in listed if row.run_id == "a run"}) == 4
 
 
+def test_a_folder_of_another_tool_is_listed_once_and_then_shared(spark, tmp_path, monkeypatch):
+    # Made-up files, which are thumbnails only by their names.
+    foreign, collection = tmp_path / "50% of a=run", RunCollection(spark, str(tmp_path))
+    foreign.mkdir()
+    (tmp_path / "empty").mkdir()
+    for size, name in enumerate([*(f"point_{n}.png" for n in range(30)), "x.PNG", "notes.txt"]):
+        (foreign / name).write_bytes(bytes(size))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Storage, "write_text", lambda *_: 1 / 0)
+        collection.record_manifests()
+    run("manifest", runs=tmp_path)
+    assert collection.manifests([foreign.name, "empty"]).count() == 31
+
+    (foreign / "by hand.png").write_bytes(bytes(3))
+    (foreign / "point_7.png").unlink()
+    assert (collection.record_manifests(), collection.record_manifests([foreign.name])) == (0, 1)
+    monkeypatch.setattr(RunCollection, "files", lambda *_: pytest.fail("A folder was listed"))
+    listed = collection.list_thumbnails().withColumn("task", F.spark_partition_id()).collect()
+    real = [(foreign.name, p.name, p.stat().st_size) for p in foreign.glob("*.[pP][nN][gG]")]
+    assert sorted(row[:3] for row in listed) == sorted(real) and len(real) == 31
+    assert len({row.task for row in listed}) == 4
+
+
 def test_an_audit_reports_broken_files_and_changes_none(spark, runs, tmp_path):
     before, audit = snapshot(runs), audit_thumbnails(spark, str(runs), str(tmp_path))
     assert snapshot(runs).items() > before.items()

@@ -18,8 +18,10 @@ from emberline.operators.scene_join import SceneGrid, join_overlapping_scenes, j
 from emberline.operators.scenes import flatten_scenes
 from emberline.profiles import AQUA, SATELLITES, SENTINEL_2
 from emberline.settings import MatchSettings
+from emberline.sources.files import Storage
 from emberline.sources.tables import read_tables
 from tests.builders import box, detection, rows_of, scene, table
+from tests.test_cli import run
 from tests.test_scaling import plan_of
 
 WINDOW = 10 * HOUR_MS
@@ -97,3 +99,48 @@ def test_an_index_gives_the_same_matches_unshuffled(spark, awkward_dir, tmp_path
 
     monkeypatch.setattr(scene_index, "BUSY_POINTS", 20)
     assert rows_of(match_scenes(points, index, SATELLITES, settings), *plain.columns) == expected
+
+
+def contents(index: SceneIndex) -> list[tuple]:
+    listed = index.listed([SENTINEL_2])
+    return rows_of(listed, *sorted(listed.columns))
+
+
+def test_a_delivery_is_appended_once_and_joined_unshuffled(spark, tmp_path, monkeypatch):
+    first = [scene(1, 2), scene(2, cloud=None), scene(3, cloud=float("nan")), scene(4, west=None)]
+    later = [scene(5, 1), scene(6, 3, **box(-180.0, -90.0, 180.0, 90.0))]
+    path, delivery = str(tmp_path), table(spark, "scenes", first + later * 2)
+    old = SceneIndex.build(table(spark, "scenes", first), path, [SENTINEL_2])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Storage, "write_text", lambda *_: 1 / 0)
+        old.update(delivery)
+    assert SceneIndex(spark, path).versions == range(1)
+
+    index = old.update(delivery)
+    assert index.update(delivery).versions == range(2)
+    assert set(rows_of(spark.read.parquet(f"{path}/version=1"), "scene_id")) == {5, 6}
+    assert set(rows_of(old.listed([SENTINEL_2]), "scene_id")) == {1, 2, 3}
+    points = usable_detections(table(spark, "detections", [detection(0), detection(1, -40, 100)]))
+    matches = match_scenes(points, index, [SENTINEL_2])
+    scene_side = plan_of(matches).split("\n\n")[0].rpartition(":")[2]
+    assert re.search("Scan parquet .*scene_index", scene_side) and "Exchange" not in scene_side
+    assert rows_of(matches, "detection_id", "scene_id") == [(0, 5), (1, 6)]
+    with pytest.raises(ValueError, match="changed since it was opened"):
+        old.update(delivery)
+
+
+def test_corrections_withdrawals_and_merges_equal_a_fresh_index(spark, tmp_path, monkeypatch):
+    moved, path = scene(2, 30, **box(50.0, 50.0, 51.0, 51.0)), f"{tmp_path}/index"
+    SceneIndex.build(table(spark, "scenes", map(scene, range(4))), path)
+    delivery, withdrawn = tmp_path / "delivery", tmp_path / "withdrawn.json"
+    table(spark, "scenes", [scene(1), moved, scene(3, west=None)]).write.parquet(str(delivery))
+    withdrawn.write_text('{"scene_id": 1}')
+    run("update-index", index=path, scenes=delivery, withdrawn=withdrawn)
+    monkeypatch.setattr(scene_index, "MOST_DELIVERIES", 1)
+    index = SceneIndex(spark, path).update(table(spark, "scenes", [scene(9)]))
+
+    catalog = table(spark, "scenes", [scene(0), moved, scene(9)])
+    assert contents(index) == contents(SceneIndex.build(catalog, f"{tmp_path}/fresh")) != []
+    assert list(index.versions) == [2]
+    with pytest.raises(ValueError, match="needs the settings of aqua"):
+        index.update(catalog, [SENTINEL_2])

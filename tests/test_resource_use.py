@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import buffer_bounds
 from emberline.functions.times import HOUR_MS
+from emberline.kernels.png import PngEncoder
 from emberline.operators.detections import usable_detections
+from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.scene_join import join_overlapping_scenes
 from emberline.operators.scenes import flatten_scenes
+from emberline.plans.image_audit import audit_thumbnails
 from emberline.profiles import SENTINEL_2
+from emberline.sources.run_folders import RunCollection
 from tests.builders import detection, rows_of, scene, table
 
 
@@ -39,3 +44,23 @@ def test_chips_far_from_any_scene_are_not_shuffled(spark):
     pairs = join_overlapping_scenes(chips, flat, [SENTINEL_2], 10 * HOUR_MS)
     assert shuffled_rows(pairs, "chip") == 1
     assert rows_of(pairs, "detection_id", "scene_id") == [(0, 7)]
+
+
+def test_an_audit_groups_only_the_files_that_are_there(spark, tmp_path, monkeypatch):
+    grouped = []
+
+    def recording(images, *others):
+        grouped.append(images.count())
+        return group_lookalikes(images, *others)
+
+    monkeypatch.setattr("emberline.plans.image_audit.group_lookalikes", recording)
+    names = ["point_0.png", None, *(f"point_{n}.png" for n in range(50))]
+    log = table(spark, "feature_log", [{"thumbnail_file": name} for name in names])
+    RunCollection(spark, f"{tmp_path}/runs").append_logs(log.withColumn("run_id", F.lit("a")))
+    png = PngEncoder(16).encode(np.zeros((1, 16, 3), np.uint8), np.array([16]))
+    (tmp_path / "runs/a/point_0.png").write_bytes(png)
+    (tmp_path / "runs/a/point_1.png").touch()
+    audit = audit_thumbnails(spark, f"{tmp_path}/runs", f"{tmp_path}/audit")
+    assert grouped == [2]
+    assert audit.statuses == {"a": {"empty": 1, "missing": 49, "sound": 2}}
+    assert rows_of(audit.rows, "status") == ["empty", *["missing"] * 49, "sound", "sound"]

@@ -22,6 +22,9 @@ BLOCK_STATISTICS = (
     "mean_visible",
 )
 
+# Most blocks that are unpacked at once. Each takes 2 KB per band and per intermediate result.
+BLOCKS_AT_ONCE = 256
+
 _KEYS = ["scene_id", "block_x", "block_y"]
 
 

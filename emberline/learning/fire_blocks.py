@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions.pixels import block_of, pixel_x, pixel_y
 from emberline.functions.times import utc_day
-from emberline.kernels.blocks import BLOCK_STATISTICS, block_statistics
+from emberline.kernels.arrays import in_slices
+from emberline.kernels.blocks import BLOCK_STATISTICS, BLOCKS_AT_ONCE, block_statistics
 from emberline.learning.classifier import HELD_OUT_FROM, Classifier, Training, train_and_score
 from emberline.operators.blocks import BLOCK, pick_bands, stack_blocks
 from emberline.operators.detections import usable_detections
@@ -31,7 +32,7 @@ def block_features(blocks: DataFrame) -> DataFrame:
     """Statistics of the samples at each block position that is stored in all five bands."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(block_statistics, batches)
+        return map(block_statistics, in_slices(batches, BLOCKS_AT_ONCE))
 
     statistics = ", ".join(f"{name} double" for name in BLOCK_STATISTICS)
     schema = extended_schema(blocks.select(*BLOCK), statistics)

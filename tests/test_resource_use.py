@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from emberline.functions.geo import buffer_bounds
 from emberline.functions.times import HOUR_MS
+from emberline.kernels.blocks import block_statistics
 from emberline.kernels.png import PngEncoder
+from emberline.learning.fire_blocks import block_features
 from emberline.operators.detections import usable_detections
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.scene_join import join_overlapping_scenes
@@ -64,3 +66,17 @@ def test_an_audit_groups_only_the_files_that_are_there(spark, tmp_path, monkeypa
     assert grouped == [2]
     assert audit.statuses == {"a": {"empty": 1, "missing": 49, "sound": 2}}
     assert rows_of(audit.rows, "status") == ["empty", *["missing"] * 49, "sound", "sound"]
+
+
+def test_block_features_unpack_few_blocks_at_a_time(spark, monkeypatch):
+    def bounded(batch):
+        if len(batch) > 256:
+            raise MemoryError(f"{len(batch)} blocks at once")
+        return block_statistics(batch)
+
+    monkeypatch.setattr("emberline.learning.fire_blocks.block_statistics", bounded)
+    stored = spark.range(2000).selectExpr(
+        *("id AS scene_id", "0 AS block_x", "0 AS block_y", "array(int(id)) AS samples"),
+        "explode(array('B2', 'B3', 'B4', 'B8', 'B12')) AS band",
+    )
+    assert rows_of(block_features(stored), "scene_id", "mean_nir") == [(n, n) for n in range(2000)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,11 @@ from emberline.operators.detections import usable_detections
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.scene_join import join_overlapping_scenes
 from emberline.operators.scenes import flatten_scenes
+from emberline.plans.bulk_runs import run_every_satellite
 from emberline.plans.image_audit import audit_thumbnails
 from emberline.profiles import SENTINEL_2
-from emberline.sources.run_folders import RunCollection
+from emberline.sources.images import spread_files
+from emberline.sources.run_folders import LOG_NAME, RunCollection
 from tests.builders import detection, rows_of, scene, table
 
 
@@ -80,3 +83,17 @@ def test_block_features_unpack_few_blocks_at_a_time(spark, monkeypatch):
         "explode(array('B2', 'B3', 'B4', 'B8', 'B12')) AS band",
     )
     assert rows_of(block_features(stored), "scene_id", "mean_nir") == [(n, n) for n in range(2000)]
+
+
+def test_the_logs_of_a_few_runs_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RunCollection, "append_logs", lambda *_: pytest.fail("Logs were shuffled"))
+    points = table(spark, "detections", map(detection, range(3)))
+    run_every_satellite(points, table(spark, "scenes", [scene(1)]), str(tmp_path))
+    logged = rows_of(RunCollection(spark, str(tmp_path)).logs(), "run_id", "thumbnail_file")
+    assert logged == [("sentinel-2", f"point_{n}.png") for n in range(3)]
+    (empty_log,) = (tmp_path / "aqua" / LOG_NAME).glob("part-*")
+    assert empty_log.read_text().startswith("latitude,")
+
+
+def test_file_names_are_dealt_out_in_one_shuffle(spark):
+    assert shuffled_rows(spread_files(spark.range(100).selectExpr("hex(id) name")), "name") == 100

@@ -12,13 +12,16 @@ from emberline.functions.times import HOUR_MS
 from emberline.kernels.blocks import block_statistics
 from emberline.kernels.png import PngEncoder
 from emberline.learning.fire_blocks import block_features
-from emberline.operators.detections import usable_detections
+from emberline.operators.detections import index_for_each_satellite, usable_detections
 from emberline.operators.lookalikes import group_lookalikes
+from emberline.operators.matching import match_scenes
 from emberline.operators.scene_join import join_overlapping_scenes
 from emberline.operators.scenes import flatten_scenes
 from emberline.plans.bulk_runs import run_every_satellite
 from emberline.plans.image_audit import audit_thumbnails
-from emberline.profiles import SENTINEL_2
+from emberline.plans.match_runs import work_columns
+from emberline.profiles import SATELLITES, SENTINEL_2
+from emberline.settings import MatchSettings
 from emberline.sources.images import spread_files
 from emberline.sources.run_folders import LOG_NAME, RunCollection
 from tests.builders import detection, rows_of, scene, table
@@ -97,3 +100,30 @@ def test_the_logs_of_a_few_runs_are_written_without_a_shuffle(spark, tmp_path, m
 
 def test_file_names_are_dealt_out_in_one_shuffle(spark):
     assert shuffled_rows(spread_files(spark.range(100).selectExpr("hex(id) name")), "name") == 100
+
+
+def test_one_sort_indexes_every_mission_also_where_dates_sort_out_of_order(spark):
+    # As text, June sorts before December, and only June is too early for sentinel-2.
+    dates = ["2015-7-1", "2015-6-30", "2015-6-30", "2015-12-01", "1999-01-01", None]
+    points = table(spark, "detections", [detection(n, acq_date=d) for n, d in enumerate(dates)])
+    indexed = index_for_each_satellite(work_columns(points), SATELLITES)
+    assert rows_of(indexed, "satellite", "detection_id", "point_idx") == [
+        *((name, n, n) for name in ("aqua", "landsat-8") for n in range(4)),
+        *[("sentinel-2", 0, 0), ("sentinel-2", 3, 1)],
+    ]
+
+
+def test_several_satellites_shuffle_pairs_only_if_a_cell_is_crowded(spark, monkeypatch):
+    points = usable_detections(table(spark, "detections", [detection(0), detection(1, hours=-10)]))
+    starts = {1: 0, 2: -10, 3: -11, 4: 1, 5: 10}
+    catalog = table(spark, "scenes", [*map(scene, starts, starts.values()), scene(0, bands=[])])
+
+    def extra_rows_shuffled() -> int:
+        matches = match_scenes(points, catalog, SATELLITES, MatchSettings(max_images=3))
+        chosen = rows_of(matches, "detection_id", "image_rank", "scene_id", "n_images")
+        assert chosen == [(0, 1, 2, 3), (0, 3, 1, 3), (1, 1, 3, 2), (1, 2, 2, 2)]
+        return shuffled_rows(matches, "detection_id") - 2
+
+    assert extra_rows_shuffled() == 0
+    monkeypatch.setattr("emberline.operators.scene_join.CELL_SCENES", 2)
+    assert extra_rows_shuffled() > 0

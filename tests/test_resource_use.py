@@ -12,6 +12,7 @@ from emberline.functions.times import HOUR_MS
 from emberline.kernels.blocks import block_statistics
 from emberline.kernels.png import PngEncoder
 from emberline.learning.fire_blocks import block_features
+from emberline.operators.chips import each_block, with_block_spans
 from emberline.operators.detections import index_for_each_satellite, usable_detections
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.matching import match_scenes
@@ -25,6 +26,7 @@ from emberline.settings import MatchSettings
 from emberline.sources.images import spread_files
 from emberline.sources.run_folders import LOG_NAME, RunCollection
 from tests.builders import detection, rows_of, scene, table
+from tests.test_scaling import plan_of
 
 
 def shuffled_rows(frame: DataFrame, column: str) -> int:
@@ -127,3 +129,13 @@ def test_several_satellites_shuffle_pairs_only_if_a_cell_is_crowded(spark, monke
     assert extra_rows_shuffled() == 0
     monkeypatch.setattr("emberline.operators.scene_join.CELL_SCENES", 2)
     assert extra_rows_shuffled() > 0
+
+
+def test_the_blocks_under_a_chip_are_worked_out_once(spark):
+    requests = spark.range(2).selectExpr(
+        *("id", "179D west", "10D south", "-179D east", "12D north", "64 pixels"),
+        "struct(179.9D - id * 90 west, 11.1D south, id * 270 - 179.9D east, 11.2D north) chip",
+    )
+    positions = each_block(with_block_spans(requests))
+    assert rows_of(positions, "id", "block_x", "block_y") == [(0, 1, 1), (0, 2, 1)]
+    assert plan_of(positions).count("pmod(") == 1

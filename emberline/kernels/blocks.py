@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from emberline.kernels.arrays import column, list_matrix, starts_of
+from emberline.kernels.arrays import column, in_slices, list_matrix, starts_of
 from emberline.kernels.chips import BLOCK_SIDE, block_samples
 from emberline.kernels.graphs import merge_components
 
@@ -116,7 +116,7 @@ def severities_in_time(
 ) -> Iterator[pa.RecordBatch]:
     """Compare each ``judged`` block with the newest earlier rows of its ``place`` that are not."""
     here = baseline = since = None
-    for blocks in batches:
+    for blocks in in_slices(batches, BLOCKS_AT_ONCE):
         nir, swir = (list_matrix(blocks[band], BLOCK_SIDE**2) for band in ("nir", "swir"))
         ratios = (nir - swir) / np.where((nir > 0) & (swir > 0), nir + swir, np.nan)
         severities = np.full_like(ratios, np.nan)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import buffer_bounds
 from emberline.functions.times import HOUR_MS
-from emberline.kernels.blocks import block_statistics
+from emberline.kernels.blocks import block_statistics, severities_in_time
 from emberline.kernels.png import PngEncoder
 from emberline.learning.fire_blocks import block_features
 from emberline.operators.chips import each_block, with_block_spans
@@ -139,3 +142,28 @@ def test_the_blocks_under_a_chip_are_worked_out_once(spark):
     positions = each_block(with_block_spans(requests))
     assert rows_of(positions, "id", "block_x", "block_y") == [(0, 1, 1), (0, 2, 1)]
     assert plan_of(positions).count("pmod(") == 1
+
+
+def test_severities_of_a_large_batch_need_little_memory():
+    count = 10_000
+    offsets, judged = np.arange(count + 1) * 256, np.arange(count) > 0
+    batch = pa.record_batch(
+        {
+            **dict.fromkeys(["block_x", "block_y"], np.zeros(count, np.int32)),
+            **dict.fromkeys(["scene_id", "time_start_ms"], np.arange(count)),
+            "judged": judged,
+            "nir": pa.ListArray.from_arrays(offsets, np.where(judged, 100, 300).repeat(256)),
+            "swir": pa.ListArray.from_arrays(offsets, np.full(count * 256, 100)),
+        }
+    )
+    # The first call imports what it needs, which is not to be counted.
+    list(severities_in_time(iter([batch[:2]]), ["block_x"], count, 0.5))
+    tracemalloc.start()
+    try:
+        results = severities_in_time(iter([batch]), ["block_x"], count, 0.5)
+        burned = sum(sum(result["burned_pixels"].to_pylist()) for result in results)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert burned == (count - 1) * 256
+    assert peak < 10_000_000

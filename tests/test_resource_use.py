@@ -23,12 +23,13 @@ from emberline.operators.scene_join import join_overlapping_scenes
 from emberline.operators.scenes import flatten_scenes
 from emberline.plans.bulk_runs import run_every_satellite
 from emberline.plans.image_audit import audit_thumbnails
-from emberline.plans.match_runs import work_columns
+from emberline.plans.match_runs import run_match, work_columns
+from emberline.plans.mosaic_runs import fill_thumbnails
 from emberline.profiles import SATELLITES, SENTINEL_2
 from emberline.settings import MatchSettings
 from emberline.sources.images import spread_files
 from emberline.sources.run_folders import LOG_NAME, RunCollection
-from tests.builders import detection, rows_of, scene, table
+from tests.builders import detection, grey_blocks, rows_of, scene, table
 from tests.test_scaling import plan_of
 
 
@@ -167,3 +168,21 @@ def test_severities_of_a_large_batch_need_little_memory():
         tracemalloc.stop()
     assert burned == (count - 1) * 256
     assert peak < 10_000_000
+
+
+def test_filling_a_run_reads_its_log_once(spark, tmp_path, monkeypatch):
+    catalog = table(spark, "scenes", [scene(1)])
+    points = table(spark, "detections", map(detection, range(3)))
+    run_match(points, catalog, str(tmp_path), MatchSettings(thumb_size=4))
+    (tmp_path / "point_0.png").write_bytes(b"made up")
+    (tmp_path / "point_1.png").touch()
+    reads, logs = [], RunCollection.logs
+
+    def recording(*arguments, **options):
+        reads.append(arguments)
+        return logs(*arguments, **options)
+
+    monkeypatch.setattr(RunCollection, "logs", recording)
+    filled = fill_thumbnails(catalog, table(spark, "scene_blocks", grey_blocks(1)), str(tmp_path))
+    assert rows_of(filled.where("written"), "thumbnail_file") == ["point_1.png", "point_2.png"]
+    assert len(reads) == 1

@@ -17,6 +17,7 @@ from emberline.kernels.png import PngEncoder
 from emberline.learning.fire_blocks import block_features
 from emberline.operators.chips import each_block, with_block_spans
 from emberline.operators.detections import index_for_each_satellite, usable_detections
+from emberline.operators.footprints import imaged_shares
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.matching import match_scenes
 from emberline.operators.scene_join import join_overlapping_scenes
@@ -186,3 +187,11 @@ def test_filling_a_run_reads_its_log_once(spark, tmp_path, monkeypatch):
     filled = fill_thumbnails(catalog, table(spark, "scene_blocks", grey_blocks(1)), str(tmp_path))
     assert rows_of(filled.where("written"), "thumbnail_file") == ["point_1.png", "point_2.png"]
     assert len(reads) == 1
+
+
+def test_chips_are_made_after_their_points_have_met_the_footprints(spark):
+    catalog = table(spark, "scenes", [scene(1)])
+    matches = catalog.selectExpr("*", "10.5D AS latitude", "21D AS longitude")
+    shares = imaged_shares(matches, catalog, ["scene_id"], F.lit(2000))
+    assert shuffled_rows(shares, "chip") == shuffled_rows(shares, "parts") == 0
+    assert rows_of(shares, "box_share", "imaged_share") == [pytest.approx((0.5, 0.5))]

@@ -13,7 +13,12 @@ from emberline.functions.rings import footprint_edges, ring_holds
 from emberline.functions.times import HOUR_MS
 from emberline.operators.detections import in_mission, usable_detections, with_detection_time
 from emberline.operators.matching import hours_to_ms
-from emberline.operators.scene_join import distinct_views, for_each_satellite, join_scene_candidates
+from emberline.operators.scene_join import (
+    by_point,
+    distinct_views,
+    for_each_satellite,
+    join_scene_candidates,
+)
 from emberline.operators.scenes import filter_cloud, flatten_scenes, is_clear
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.settings import CLOUD_LIMIT, MAX_HOURS
@@ -119,27 +124,34 @@ def match_parameter_sweep(
     points = usable_detections(detections).where(in_mission([satellite]))
     pairs = join_scene_candidates(points, views, [satellite], hours_to_ms(max(hours)))
     choices = ", ".join(_earliest_under(*each) for each in settings)
-    setting = ["max_hours", "cloud_limit"]
-    yields = (
-        pairs.withColumn("offset_ms", F.expr("time_start_ms - time_ms"))
-        .groupBy("detection_id")
+    wins = F.expr("transform(choices.scene_id, id -> id <=> chosen.scene_id) AS wins")
+    # A scene mostly wins under many settings at once, and is counted once for all of them.
+    winners = (
+        by_point(pairs.withColumn("offset_ms", F.expr("time_start_ms - time_ms")), "detection_id")
         .agg(F.expr(f"array({choices}) AS choices"))
-        .select(F.inline_outer("choices"))
+        .withColumn("chosen", F.explode_outer(F.array_distinct("choices")))
         .where("chosen.has_bands")
-        .groupBy(*setting)
+        .groupBy(F.expr("chosen.scene_id AS scene_id"), wins)
+        .agg(F.expr("count(*) AS n"), F.sum(F.abs("chosen.offset_ms") / HOUR_MS).alias("hours"))
+    )
+    yields = (
+        winners.selectExpr("*", "posexplode(wins) AS (setting, won)")
+        .where("won")
+        .groupBy("setting")
         .agg(
-            F.count("*").alias("matches"),
-            F.count_distinct("chosen.scene_id").alias("scenes_used"),
-            F.avg(F.abs("chosen.offset_ms") / HOUR_MS).alias("mean_abs_hours"),
+            F.sum("n").alias("matches"),
+            F.count_distinct("scene_id").alias("scenes_used"),
+            (F.sum("hours") / F.sum("n")).alias("mean_abs_hours"),
         )
     )
-    grid = small_table(detections.sparkSession, settings, "max_hours int, cloud_limit int")
-    return grid.join(yields, setting, "left").fillna(0, subset=["matches", "scenes_used"])
+    numbered = [(number, *each) for number, each in enumerate(settings)]
+    grid = small_table(scenes.sparkSession, numbered, "setting int, max_hours int, cloud_limit int")
+    every = grid.join(yields, "setting", "left").drop("setting")
+    return every.fillna(0, subset=["matches", "scenes_used"])
 
 
 def _earliest_under(max_hours: int, cloud_limit: int) -> str:
-    """An aggregate over a detection's pairs: the setting, and the scene ``chosen`` under it."""
+    """An aggregate over a detection's pairs: the scene that is chosen under one setting."""
     window = max_hours * HOUR_MS
     allowed = f"clear_under <= {cloud_limit} AND offset_ms >= {-window} AND offset_ms < {window}"
-    chosen = f"min(struct(offset_ms, scene_id, has_bands)) FILTER (WHERE {allowed})"
-    return f"struct({max_hours} AS max_hours, {cloud_limit} AS cloud_limit, {chosen} AS chosen)"
+    return f"min(struct(offset_ms, scene_id, has_bands)) FILTER (WHERE {allowed})"

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import lookup, with_column_once
@@ -213,6 +213,16 @@ def join_overlapping_scenes(
     return _join_cells(placed, _never_broadcast(listed), overlaps, window_ms).drop(*_WORKING)
 
 
+def by_point(pairs: DataFrame, key: str) -> GroupedData:
+    """Group pairs by their point's ``key``, for aggregates that choose a struct among them.
+
+    Spark must sort for those. Left to itself, it would sort all pairs in the tasks that also hold
+    both sides of the join, and then sort the partial choices again. Shuffled first, the bare pairs
+    are sorted once, in tasks that adaptive execution sizes by the pairs that there really are.
+    """
+    return pairs.repartition(key).groupBy(key)
+
+
 def distinct_views(flat: DataFrame, *columns: str, per: Sequence[str] = ()) -> DataFrame:
     """Fold reprocessed scenes, which share box and start, into one row before they are joined.
 

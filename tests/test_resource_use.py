@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -19,6 +20,7 @@ from emberline.operators.chips import each_block, with_block_spans
 from emberline.operators.detections import index_for_each_satellite, usable_detections
 from emberline.operators.footprints import imaged_shares
 from emberline.operators.lookalikes import group_lookalikes
+from emberline.operators.match_analysis import match_parameter_sweep
 from emberline.operators.matching import match_scenes
 from emberline.operators.scene_join import join_overlapping_scenes
 from emberline.operators.scenes import flatten_scenes
@@ -195,3 +197,16 @@ def test_chips_are_made_after_their_points_have_met_the_footprints(spark):
     shares = imaged_shares(matches, catalog, ["scene_id"], F.lit(2000))
     assert shuffled_rows(shares, "chip") == shuffled_rows(shares, "parts") == 0
     assert rows_of(shares, "box_share", "imaged_share") == [pytest.approx((0.5, 0.5))]
+
+
+def sorts_by(frame: DataFrame, column: str) -> int:
+    """How many sorts by ``column`` alone the plan of ``frame`` has."""
+    return len(re.findall(rf"Arguments: \[{column}#\w+ ASC NULLS FIRST\]", plan_of(frame)))
+
+
+def test_a_sweep_sorts_bare_pairs_and_not_twenty_choices_per_detection(spark):
+    points = table(spark, "detections", map(detection, range(3)))
+    sweep = match_parameter_sweep(points, table(spark, "scenes", [scene(1, 2), scene(2, -30)]))
+    assert sorts_by(sweep, "detection_id") == 1
+    yields = rows_of(sweep.where("cloud_limit = 30"), "max_hours", "matches", "mean_abs_hours")
+    assert yields == [(1, 0, None), (4, 3, 2.0), (10, 3, 2.0), (24, 3, 2.0), (72, 3, 30.0)]

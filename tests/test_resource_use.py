@@ -21,7 +21,7 @@ from emberline.operators.detections import index_for_each_satellite, usable_dete
 from emberline.operators.footprints import imaged_shares
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.match_analysis import match_parameter_sweep
-from emberline.operators.matching import match_scenes
+from emberline.operators.matching import match_scenes, sharpest_scenes
 from emberline.operators.scene_join import join_overlapping_scenes
 from emberline.operators.scenes import flatten_scenes
 from emberline.plans.bulk_runs import run_every_satellite
@@ -210,3 +210,11 @@ def test_a_sweep_sorts_bare_pairs_and_not_twenty_choices_per_detection(spark):
     assert sorts_by(sweep, "detection_id") == 1
     yields = rows_of(sweep.where("cloud_limit = 30"), "max_hours", "matches", "mean_abs_hours")
     assert yields == [(1, 0, None), (4, 3, 2.0), (10, 3, 2.0), (24, 3, 2.0), (72, 3, 30.0)]
+
+
+def test_the_sharpest_scene_is_chosen_in_one_sort(spark):
+    points = usable_detections(table(spark, "detections", map(detection, range(2))))
+    catalog = table(spark, "scenes", [scene(1), scene(2, grid_size=64), scene(3, 1, grid_size=64)])
+    sharpest = sharpest_scenes(points, catalog, "detection_id")
+    assert sorts_by(sharpest, "detection_id") == 1
+    assert rows_of(sharpest, "detection_id", "scenes", "scene_id") == [(0, 3, 2), (1, 3, 2)]

@@ -15,7 +15,7 @@ from emberline.operators.detections import in_mission, usable_detections
 from emberline.operators.fires import LINK_KM
 from emberline.operators.grouping import map_groups
 from emberline.operators.matching import match_scenes
-from emberline.session import lookup_table
+from emberline.session import lookup_table, materialize
 from emberline.settings import MatchSettings
 
 # Pixel sides straight below the sensor in km, for detections that report no size.
@@ -68,7 +68,7 @@ def fire_event_growth(
 ) -> DataFrame:
     """For each day of each event of several days: the map cells it newly reached, and how far it
     has come from its earliest detection."""
-    rows = cluster_detections(usable_detections(detections), max_km, day_gap=1)
+    rows = materialize(cluster_detections(usable_detections(detections), max_km, day_gap=1))
     origins = (
         rows.groupBy("first_id")
         .agg(
@@ -79,20 +79,22 @@ def fire_event_growth(
         .selectExpr("first_id", "origin.latitude AS origin_lat", "origin.longitude AS origin_lon")
     )
     distance = haversine_km("origin_lat", "origin_lon", "latitude", "longitude")
-    # Both windows hold one row per day, however large the event.
-    days_of_cell = Window.partitionBy("event_id", "cell_y", "cell_x")
+    event = F.col("first_id").alias("event_id")
+    # Cells are counted apart from the join, so those of a large event spread over all tasks.
+    reached = (
+        rows.groupBy(event, *map_cell(cells_per_degree))
+        .agg(F.min("day").alias("day"))
+        .groupBy("event_id", "day")
+        .agg(F.count("*").alias("new_cells"))
+    )
+    # The window holds one row per day, however large the event.
     days_so_far = Window.partitionBy("event_id").orderBy("day")
     return (
         rows.join(lookup_table(origins), "first_id")
-        .groupBy(F.col("first_id").alias("event_id"), *map_cell(cells_per_degree), "day")
+        .groupBy(event, "day")
         .agg(F.count("*").alias("detections"), F.max(distance).alias("farthest_km"))
-        .withColumn("is_new", F.col("day") == F.min("day").over(days_of_cell))
-        .groupBy("event_id", "day")
-        .agg(
-            F.sum("detections").alias("detections"),
-            F.count_if("is_new").alias("new_cells"),
-            F.max("farthest_km").alias("farthest_km"),
-        )
+        .join(reached.hint("merge"), ["event_id", "day"], "left")
+        .fillna(0, "new_cells")
         .withColumn("total_cells", F.sum("new_cells").over(days_so_far))
         .withColumn("reach_km", F.max("farthest_km").over(days_so_far))
         .drop("farthest_km")

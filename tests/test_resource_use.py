@@ -18,6 +18,7 @@ from emberline.kernels.png import PngEncoder
 from emberline.learning.fire_blocks import block_features
 from emberline.operators.chips import each_block, with_block_spans
 from emberline.operators.detections import index_for_each_satellite, usable_detections
+from emberline.operators.fire_events import fire_event_growth
 from emberline.operators.footprints import imaged_shares
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.match_analysis import match_parameter_sweep
@@ -218,3 +219,12 @@ def test_the_sharpest_scene_is_chosen_in_one_sort(spark):
     sharpest = sharpest_scenes(points, catalog, "detection_id")
     assert sorts_by(sharpest, "detection_id") == 1
     assert rows_of(sharpest, "detection_id", "scenes", "scene_id") == [(0, 3, 2), (1, 3, 2)]
+
+
+def test_the_cells_of_an_event_pass_through_no_window(spark):
+    visits = [(10.505, 0), (10.505, 24), (10.505, 48), (10.515, 48)]
+    points = [detection(n, latitude, hours=hours) for n, (latitude, hours) in enumerate(visits)]
+    growth = fire_event_growth(table(spark, "detections", points))
+    assert not re.search(r"windowspecdefinition\([^)]*cell_x", plan_of(growth))
+    days = growth.orderBy("day").select("detections", "new_cells", "total_cells")
+    assert days.collect() == [(1, 1, 1), (1, 0, 1), (2, 1, 2)]

@@ -23,9 +23,10 @@ from emberline.operators.footprints import imaged_shares
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.match_analysis import match_parameter_sweep
 from emberline.operators.matching import match_scenes, sharpest_scenes
+from emberline.operators.numbering import number_rows
 from emberline.operators.scene_join import join_overlapping_scenes
 from emberline.operators.scenes import flatten_scenes
-from emberline.plans.bulk_runs import run_every_satellite
+from emberline.plans.bulk_runs import match_every_satellite, run_every_satellite
 from emberline.plans.image_audit import audit_thumbnails
 from emberline.plans.match_runs import run_match, work_columns
 from emberline.plans.mosaic_runs import fill_thumbnails
@@ -228,3 +229,17 @@ def test_the_cells_of_an_event_pass_through_no_window(spark):
     assert not re.search(r"windowspecdefinition\([^)]*cell_x", plan_of(growth))
     days = growth.orderBy("day").select("detections", "new_cells", "total_cells")
     assert days.collect() == [(1, 1, 1), (1, 0, 1), (2, 1, 2)]
+
+
+def test_named_matches_of_all_satellites_sort_each_detection_once(spark, monkeypatch):
+    numbered = []
+
+    def recording(frame, *others):
+        numbered.append(frame.count())
+        return number_rows(frame, *others)
+
+    monkeypatch.setattr("emberline.operators.detections.number_rows", recording)
+    points = table(spark, "detections", map(detection, range(3)))
+    matches = match_every_satellite(points, table(spark, "scenes", [scene(1)]))
+    assert rows_of(matches, "thumbnail_file") == [f"point_{n}.png" for n in range(3)]
+    assert numbered == [3]

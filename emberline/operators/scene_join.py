@@ -117,6 +117,7 @@ def join_scene_candidates(
     window_ms: int | Column,
     on: Sequence[str] = (),
     source: DataFrame | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Pair each point with the flat scenes whose box covers it and that start in its window.
 
@@ -124,15 +125,17 @@ def join_scene_candidates(
     window_ms, time_ms + window_ms)``. They pair with scenes of their ``satellite``, or of all
     ``satellites`` if they name none, that also agree in the ``on`` columns. Either side may be a
     stream. The scenes' boxes are read twice; if ``flat`` comes from a cheaper ``source``, name it.
+    ``sparse`` points, which leave most cells empty, are read twice to keep those from the shuffle.
     """
     if "satellite" not in points.columns:
         points = for_each_satellite(points, satellites)
     grid = SceneGrid.of(satellites, window_ms)
     listed, levels = grid.list_scenes(flat), grid.levels_of(flat if source is None else source)
     placed = grid.place_points(points, levels)
+    wanted = prefilter(listed, placed.select(CELL)) if sparse else listed
     if len(levels) > 1 and not listed.isStreaming:
         placed = prefilter(placed, listed.select(CELL))
-    return pair_in_cells(placed, _never_broadcast(listed), window_ms, on)
+    return pair_in_cells(placed, _never_broadcast(wanted), window_ms, on)
 
 
 def pair_in_cells(

@@ -19,6 +19,7 @@ from emberline.operators.negatives import (
     redraw_burning_negatives,
     scenes_of_negatives,
 )
+from emberline.operators.pruning import prefilter
 from emberline.operators.rasters import render_thumbnails, with_thumbnail_outcome
 from emberline.profiles import SENTINEL_2, Satellite
 from emberline.schemas import NO_FIRE_LOG, PLACE
@@ -137,7 +138,10 @@ def _collect(
         samples, done = samples.withColumn("ok", F.isnotnull("scene_id")), found
     else:
         target = folder.storage.qualified(folder.path)
-        images = samples.dropna(subset="scene_id"), blocks, [satellite], keys, size
+        # Rendering reads its matches several times, so they are given their names only once.
+        stored = prefilter(matches, blocks.select("scene_id"))
+        names = prefilter(drawn.select(*keys, "file_name"), stored.select(*keys))
+        images = materialize(stored.join(names, keys)), blocks, [satellite], keys, size
         rendered, done = materialize_counted(render_thumbnails(*images, folder=target))
         samples = with_thumbnail_outcome(samples, broadcast_if_small(rendered, done), keys)
     log.info("Drew %d samples; %d had no scene, %d failed", total, total - found, found - done)

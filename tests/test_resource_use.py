@@ -24,17 +24,19 @@ from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.match_analysis import match_parameter_sweep
 from emberline.operators.matching import match_scenes, sharpest_scenes
 from emberline.operators.numbering import number_rows
-from emberline.operators.scene_join import join_overlapping_scenes
+from emberline.operators.rasters import render_thumbnails
+from emberline.operators.scene_join import join_overlapping_scenes, join_scene_candidates
 from emberline.operators.scenes import flatten_scenes
 from emberline.plans.bulk_runs import match_every_satellite, run_every_satellite
 from emberline.plans.image_audit import audit_thumbnails
 from emberline.plans.match_runs import run_match, work_columns
 from emberline.plans.mosaic_runs import fill_thumbnails
+from emberline.plans.negatives import sample_no_fire_images
 from emberline.profiles import SATELLITES, SENTINEL_2
 from emberline.settings import MatchSettings
 from emberline.sources.images import spread_files
 from emberline.sources.run_folders import LOG_NAME, RunCollection
-from tests.builders import detection, grey_blocks, rows_of, scene, table
+from tests.builders import detection, feature, grey_blocks, rows_of, scene, table
 from tests.test_scaling import plan_of
 
 
@@ -243,3 +245,26 @@ def test_named_matches_of_all_satellites_sort_each_detection_once(spark, monkeyp
     matches = match_every_satellite(points, table(spark, "scenes", [scene(1)]))
     assert rows_of(matches, "thumbnail_file") == [f"point_{n}.png" for n in range(3)]
     assert numbered == [3]
+
+
+def test_no_fire_samples_are_joined_with_their_names_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(matches, *others, **options):
+        plans.append(plan_of(matches))
+        return render_thumbnails(matches, *others, **options)
+
+    monkeypatch.setattr("emberline.plans.negatives.render_thumbnails", recording)
+    catalog = table(spark, "scenes", [scene(n, -240 * n) for n in range(50)])
+    stored = table(spark, "scene_blocks", [block for n in range(50) for block in grey_blocks(n)])
+    rows = table(spark, "fire_features", map(feature, range(3)))
+    assert sample_no_fire_images(rows, catalog, str(tmp_path), stored, size=4).logged == 3
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_scenes_far_from_sparse_points_are_not_shuffled(spark):
+    points = usable_detections(table(spark, "detections", [detection(0)]))
+    catalog = table(spark, "scenes", [scene(n, 240 * n) for n in range(50)])
+    flat = flatten_scenes(catalog, [SENTINEL_2])
+    pairs = join_scene_candidates(points, flat, [SENTINEL_2], HOUR_MS, sparse=True)
+    assert shuffled_rows(pairs, "scene_id") == 1 and rows_of(pairs, "scene_id") == [0]

@@ -22,7 +22,7 @@ from emberline.operators.fire_events import fire_event_growth
 from emberline.operators.footprints import imaged_shares
 from emberline.operators.lookalikes import group_lookalikes
 from emberline.operators.match_analysis import match_parameter_sweep
-from emberline.operators.matching import match_scenes, sharpest_scenes
+from emberline.operators.matching import before_after_scenes, match_scenes, sharpest_scenes
 from emberline.operators.numbering import number_rows
 from emberline.operators.rasters import render_thumbnails
 from emberline.operators.scene_join import join_overlapping_scenes, join_scene_candidates
@@ -36,7 +36,7 @@ from emberline.profiles import SATELLITES, SENTINEL_2
 from emberline.settings import MatchSettings
 from emberline.sources.images import spread_files
 from emberline.sources.run_folders import LOG_NAME, RunCollection
-from tests.builders import detection, feature, grey_blocks, rows_of, scene, table
+from tests.builders import box, detection, feature, grey_blocks, rows_of, scene, table
 from tests.test_scaling import plan_of
 
 
@@ -268,3 +268,14 @@ def test_scenes_far_from_sparse_points_are_not_shuffled(spark):
     flat = flatten_scenes(catalog, [SENTINEL_2])
     pairs = join_scene_candidates(points, flat, [SENTINEL_2], HOUR_MS, sparse=True)
     assert shuffled_rows(pairs, "scene_id") == 1 and rows_of(pairs, "scene_id") == [0]
+
+
+def test_scenes_before_and_after_are_chosen_exactly_without_sorting_pairs(spark):
+    least, most = -(2**63), 2**63 - 1
+    starts = {most: -11, most - 1: -11, least: -11 - 1 / HOUR_MS, least + 2: 10, least + 1: 10}
+    wider = ((n, hours, box(20.0, 10.0, 21.0 + n % 2, 11.0)) for n, hours in starts.items())
+    catalog = table(spark, "scenes", [scene(n, hours, **edges) for n, hours, edges in wider])
+    points = usable_detections(table(spark, "detections", [detection(0), detection(1, 50.5)]))
+    chosen = before_after_scenes(points, catalog, "detection_id")
+    assert sorts_by(chosen, "detection_id") == 0
+    assert sorted(chosen.collect()) == [(0, most - 1, -11.0, least + 1, 10.0), (1, *[None] * 4)]

@@ -102,7 +102,8 @@ def test_block_features_unpack_few_blocks_at_a_time(spark, monkeypatch):
 
 
 def test_the_logs_of_a_few_runs_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(RunCollection, "append_logs", lambda *_: pytest.fail("Logs were shuffled"))
+    per_key = "emberline.sources.run_folders.write_csv_per_key"
+    monkeypatch.setattr(per_key, lambda *_: pytest.fail("Logs were shuffled"))
     points = table(spark, "detections", map(detection, range(3)))
     run_every_satellite(points, table(spark, "scenes", [scene(1)]), str(tmp_path))
     logged = rows_of(RunCollection(spark, str(tmp_path)).logs(), "run_id", "thumbnail_file")
